@@ -1,23 +1,30 @@
 """Helpers that keep jobs safe on a cluster: shared scratch space and checked sizes."""
 
+import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any
+from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 250_000
-SALTS = 32
 MAX_PARALLEL_JOBS = 8
+# How many partial sums are added up in one place.
+FAN_IN = 16
+
+T = TypeVar("T")
+Sums = Sequence[np.ndarray]
 
 
 class TooLargeError(ValueError):
@@ -30,14 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="riskweave-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
@@ -53,75 +62,67 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of ``frame``, or a ``TooLargeError`` if there are more than ``limit``."""
-    rows = frame.limit(limit + 1).collect()
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise TooLargeError(f"Expected at most {limit:,} {what}, but found more.")
     return rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of fitted parameters. It goes through Arrow, so reading it needs no Python."""
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """Fitted parameters as a DataFrame of one partition, which is stored as one file."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table with this many rows may be sent to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
 
 
-def sized(keys: DataFrame) -> DataFrame:
-    """Count a stored table of keys, and mark it for broadcasting if it is small."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+def broadcast_model(spark: SparkSession, model: T) -> Callable[[], T]:
+    """Broadcast a model of checked size. Tasks call the result to get their copy."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(pickled.value)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys``, with null as a key like any other. The left side's key columns are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal: list[Column] = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
+def aggregate(frame: DataFrame, keys: Sequence[Column | str], /, **named: str) -> DataFrame:
+    """Group by ``keys`` and compute the ``named`` SQL aggregates."""
+    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a narrow table of ``lookup_rows`` rows.
 
-    A small lookup is broadcast. A larger one is repeated under several salts, so that the rows of
-    one key spread over several tasks.
-    """
-    if lookup_rows <= MAX_BROADCAST_ROWS:
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, with columns matched by name."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def sum_over_batches(
-    frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up an array of fixed ``shape``, such as a gradient, over all batches of ``frame``.
+def sum_over_batches(frame: DataFrame, measure: Callable[[pa.RecordBatch], Sums]) -> Sums:
+    """Add up arrays of fixed shapes, such as a gradient, over all batches of a stored ``frame``.
 
-    Each task adds its own batches and a shuffle adds the tasks' sums cell by cell, so one array is
-    collected however many tasks there are.
+    Each task adds its own batches, and the tasks' sums are added in a tree. The result is empty if
+    there are no rows.
     """
 
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            total += measure(batch)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
+    def adding(terms_of: Callable[[pa.RecordBatch], Iterable[Sums]]) -> Callable:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if total := _add(term for batch in batches for term in terms_of(batch)):
+                yield pa.record_batch({"sums": [pickle.dumps(total)]})
+
+        return task
 
-    partial = frame.mapInArrow(task_sum, "cell bigint, total double")
-    sums = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    result = np.zeros(shape)
-    result.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    return result
+    def unpacked(batch: pa.RecordBatch | pa.Table) -> Iterator[Sums]:
+        return (pickle.loads(sums.as_py()) for sums in batch["sums"])
+
+    partial = frame.mapInArrow(adding(lambda batch: [measure(batch)]), "sums binary")
+    tasks = frame.rdd.getNumPartitions()
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        partial = partial.repartition(tasks).mapInArrow(adding(unpacked), "sums binary")
+    return _add(unpacked(partial.toArrow()))
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
@@ -129,3 +130,10 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
+
+
+def _add(terms: Iterable[Sums]) -> Sums:
+    total: Sums = ()
+    for term in terms:
+        total = [left + right for left, right in zip(total, term)] if total else list(term)
+    return total

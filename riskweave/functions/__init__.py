@@ -1 +1 @@
-"""Column expressions: calendar fields, bin lookups, guarded statistics and constants."""
+"""Builders of SQL expressions: calendar fields, bin lookups, guarded statistics and constants."""

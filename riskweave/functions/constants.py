@@ -1,17 +1,23 @@
-"""Fitted parameters as column expressions."""
+"""Fitted parameters as SQL expressions."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def constant(value: Sequence | Mapping, data_type: str) -> str:
+    """A nested list or dict as one literal, which Catalyst parses once per query.
 
-def constant(value: object, data_type: str) -> Column:
-    """A nested list or dict as one literal, whatever its size; Catalyst parses it only once."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    Quotes and dollar signs are escaped, so text from the data is never read as SQL or as a variable.
+    """
+    text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', '{data_type}')"
 
 
-def by_slot(values: Sequence, element_type: str, slot: str = "slot") -> Column:
-    """The element of ``values`` at the position held in the column ``slot``."""
-    return constant(list(values), f"array<{element_type}>")[F.col(slot)]
+def by_slot(values: Sequence, element_type: str, slot: str = "slot") -> str:
+    """The element of ``values`` at the position that the expression ``slot`` gives."""
+    return f"{constant(list(values), f'array<{element_type}>')}[{slot}]"
+
+
+def text_constant(text: str) -> str:
+    """Any text as a literal."""
+    return by_slot([text], "string", "0")

@@ -1,40 +1,41 @@
 """Arithmetic that stays defined on empty and constant data, and the search for a value's bin."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _MAX_UNROLLED_CUTS = 63
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def sum_or_zero(column: Column | str) -> Column:
+def sum_or_zero(value: str) -> str:
     """The sum of the non-null values, or 0 if there are none."""
-    return F.coalesce(F.sum(column), F.lit(0))
+    return f"coalesce(sum({value}), 0)"
 
 
-def spread_aggregates(column: str | None) -> list[Column]:
-    """Count, mean, sample deviation, minimum and maximum of a column's non-null values.
+def spread(value: str) -> dict[str, str]:
+    """Aggregates for the mean, sample deviation, minimum and maximum of the non-null values.
 
     The deviation of equal values is exactly 0, where merged partial sums would leave noise.
-    ``None`` stands for a column without numbers.
     """
-    value = f"double(`{column}`)" if column else "double(NULL)"
-    std = f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))"
-    return [
-        F.expr(f"count({value}) AS value_count"),
-        F.expr(f"avg({value}) AS mean"),
-        F.expr(f"{std} AS std"),
-        F.expr(f"min({value}) AS min_value"),
-        F.expr(f"max({value}) AS max_value"),
-    ]
+    x = f"double({value})"
+    return {
+        "mean": f"avg({x})",
+        "std": f"if(count({x}) > 1 AND min({x}) = max({x}), 0D, stddev_samp({x}))",
+        "min_value": f"min({x})",
+        "max_value": f"max({x})",
+    }
+
+
+def six_decimals(value: str) -> str:
+    """``round(value, 6)``. Only values near a half or very large take its slow, decimal route."""
+    millionths = f"rint({value} * 1e6)"
+    is_clear = f"abs({value}) < 1e7 AND abs({value} * 1e6 - {millionths}) < 0.49D"
+    return f"if({is_clear}, {millionths} / 1e6 + 0D, round({value}, 6))"
 
 
 def cuts_below(value: str, cuts: str, most_cuts: int) -> str:
-    """SQL for the number of ascending ``cuts`` below ``value``: its bin, counted from 0.
+    """The number of ascending ``cuts`` below ``value``: its bin, counted from 0.
 
     Short lists are searched by nested conditions, which stay inside generated code.
     """

@@ -1,31 +1,42 @@
 """Calendar arithmetic on zone-less UTC times. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def calendar_fields(time: str = "start_time") -> dict[str, Column]:
-    """Hour, day of month, month, weekday (Monday is 0) and day of year."""
-    return {
-        "hour_of_day": F.hour(time),
-        "day_of_month": F.dayofmonth(time),
-        "month_of_year": F.month(time),
-        "day_of_week": F.weekday(time),
-        "day_of_year": F.dayofyear(time),
-    }
-
-
-def recency_days(last_start: Column, latest: Column) -> Column:
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_ZONE = rf"(?:Z|[+-]{_CLOCK})?"
+# A date and time to the second, and the same with optional time, seconds and fractions.
+TIME_TO_THE_SECOND = rf"\A{_DATE}[T ]{_CLOCK}:[0-5]\d{_ZONE}\z"
+ANY_ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?{_ZONE})?\z"
+
+# The calendar fields of a transaction. Monday is weekday 0.
+CALENDAR_FIELDS = {
+    "hour_of_day": "hour(start_time)",
+    "day_of_month": "dayofmonth(start_time)",
+    "month_of_year": "month(start_time)",
+    "day_of_week": "weekday(start_time)",
+    "day_of_year": "dayofyear(start_time)",
+}
+
+
+def utc_time(text: str, pattern: str) -> str:
+    """The UTC time that ``text`` spells, or null unless it fits ``pattern`` and the day exists."""
+    has_offset = f"length({text}) > 16 AND substring({text}, -6, 1) IN ('+', '-')"
+    local = f"if({has_offset}, left({text}, length({text}) - 6), btrim({text}, 'Z'))"
+    sign = f"if(substring({text}, -6, 1) = '-', -1, 1)"
+    minutes = f"int(substring({text}, -5, 2)) * 60 + int(substring({text}, -2))"
+    offset = f"make_dt_interval(0, 0, if({has_offset}, {sign} * ({minutes}), 0))"
+    return f"if({text} RLIKE r'{pattern}', try_cast({local} AS timestamp_ntz) - {offset}, NULL)"
+
+
+def recency_days(last_start: str, latest: str) -> str:
     """Full 24-hour periods from ``last_start`` to one day after ``latest``."""
-    return F.extract(F.lit("DAY"), latest - last_start) + 1
+    return f"extract(DAY FROM {latest} - {last_start}) + 1"
 
 
-def start_of_hour(time: str) -> Column:
+def start_of_hour(time: str) -> str:
     """The beginning of the clock hour. ``date_trunc`` would pass through the session's zone."""
-    midnight = F.col(time).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(time))
+    return f"CAST(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))"
 
 
-def start_of_month(time: str) -> Column:
+def start_of_month(time: str) -> str:
     """The first day of the month, as a date."""
-    return F.trunc(F.col(time).cast("date"), "month")
+    return f"trunc(date({time}), 'month')"

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from riskweave.execution import materialize
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.splits import require_both_classes
-from riskweave.schemas import LABEL
+from riskweave.schemas import LABEL, SEED
 
 _ROWS_PER_PARTITION = 50_000
-_MAX_PARTITIONS = 20_000
+_MIN_PARTITIONS, _MAX_PARTITIONS = 8, 20_000
 
 
 def fit_boosted_trees(
-    training: FeatureSet, trees: int = 20, depth: int = 4, learning_rate: float = 0.2, seed: int = 42
+    training: FeatureSet,
+    trees: int = 20,
+    depth: int = 4,
+    learning_rate: float = 0.2,
+    seed: int = SEED,
 ) -> GBTClassificationModel:
     """Fit on labelled customers.
 
@@ -22,9 +26,12 @@ def fit_boosted_trees(
     customer alone. Any cluster then fits the same trees.
     """
     customers = require_both_classes(training.rows)
-    partitions = min(customers // _ROWS_PER_PARTITION + 1, _MAX_PARTITIONS)
-    laid_out = training.rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    examples = materialize(laid_out).select(LABEL, array_to_vector("features").alias("features"))
+    partitions = min(max(customers // _ROWS_PER_PARTITION, _MIN_PARTITIONS), _MAX_PARTITIONS)
+    examples = materialize(
+        training.rows.repartition(partitions, "customer_id")
+        .sortWithinPartitions("customer_id")
+        .select(LABEL, array_to_vector("features").alias("features"))
+    )
     return GBTClassifier(
         labelCol=LABEL, maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=seed
     ).fit(examples)

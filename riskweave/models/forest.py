@@ -5,128 +5,129 @@ The table has one row per ``tree_id`` and ``node_path``: ``T`` is a root, and a
 
 A forest of checked size is broadcast, and scoring then shuffles nothing. Deep forests grow with
 their training data, though. Of such a forest only the *crown* is broadcast: the nodes above its
-*branches*, which are subtrees of bounded size. Rows walk the crown and are then shuffled to the
-branches they reach.
+*branches*, which are subtrees of bounded size. The branches stay on the cluster, in *bundles*. Rows
+walk the crown and are then shuffled to the bundles they reach.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import TooLargeError, materialize
+from riskweave.execution import TooLargeError, aggregate, broadcast_model, materialize
 from riskweave.functions.constants import constant
-from riskweave.models.trees import ROOT, ForestShape, Parcels, Splits, link, node_shares, unpack
+from riskweave.models.trees import ROOT, Trees, mean_share, node_keys, positions
 from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
+from riskweave.operators.running_totals import running_totals
 
 MAX_BROADCAST_NODES = 1_000_000
 MAX_CROWN_NODES = 8_000_000
-ROWS_PER_TASK = 250_000
+NODES_PER_BUNDLE = 500_000
+ROWS_PER_BUNDLE_COPY = 100_000
 # The ``branch`` of a node above all branches; other nodes hold the path of their branch's top.
 IN_CROWN = ""
-# Shares cross a shuffle as multiples of this, so that their sum does not depend on their order.
-_SHARE_UNIT = 2.0**-44
+_NODE_COLUMNS = ("tree_id", "node_path", "feature", "threshold", "risk_share")
 
 
 class Forest:
-    """A stored table of ``nodes`` that tests the features ``names``.
-
-    With ``shapes``, rows get one probability per shape: that of the forest cut down to it.
-    """
-
-    def __init__(self, nodes: DataFrame, names: Sequence[str], shapes: Sequence[ForestShape] = ()):
-        if "branch" not in nodes.columns:
-            nodes = nodes.withColumn("branch", F.lit(ROOT))
-        self.nodes, self.names, self._shapes = nodes, tuple(names), tuple(shapes)
-        self._is_small = nodes.count() <= MAX_BROADCAST_NODES
-        self._top = (nodes if self._is_small else _checked_crown(nodes)).drop("branch").toArrow()
-        splits, roots = link(self._top, self.names)
-        rooted = self._top["tree_id"].to_numpy()[roots]
-        self.tree_count = len(rooted)
-        self._divisors = [int(sum(rooted < s.n_estimators)) for s in shapes] or [self.tree_count]
-        shares = node_shares(self._top, splits, shapes) if self._is_small else None
-        paths = None if self._is_small else self._top.select(["tree_id", "node_path"])
-        self._shared = nodes.sparkSession.sparkContext.broadcast((*splits, roots, shares, paths))
-
-    def probabilities(self, features: FeatureSet, key: str) -> DataFrame:
-        """Replace each row's features by its ``probabilities``. ``key`` must be unique."""
-        rows = features.select(self.names).rows
-        if self._is_small:
-            summed = rows.withColumn("sums", self._sum_in_place()("features"))
-        else:
-            rows = materialize(rows)
-            summed = rows.drop("features").join(self._sum_by_branch(rows, key), key)
-        means = F.zip_with("sums", constant(self._divisors, "array<int>"), F.try_divide)
-        return summed.select(*features.other_columns, means.alias("probabilities"))
-
-    def _sum_in_place(self) -> Callable[[str], Column]:
+    """A stored table of ``nodes`` that tests the features ``names``."""
+
+    def __init__(self, nodes: DataFrame, names: Sequence[str]):
+        self.names = tuple(names)
+        self.nodes = nodes if "branch" in nodes.columns else nodes.withColumn("branch", F.lit(ROOT))
+        self._crown = None if nodes.count() <= MAX_BROADCAST_NODES else _checked_crown(self.nodes)
+        top = (nodes.select(*_NODE_COLUMNS) if self._crown is None else self._crown).toArrow()
+        if top["risk_share"].null_count:
+            raise ValueError("a node has no risk share")
+        trees = Trees.link(top, self.names)
+        self.tree_count = len(trees.roots)
+        index = None if self._crown is None else top.select(["tree_id", "node_path", "bundle"])
+        self._shared = broadcast_model(nodes.sparkSession, (trees, index))
+
+    def probabilities(self, features: FeatureSet) -> DataFrame:
+        """Replace each row's features by its ``probability`` of high risk."""
         shared, width = self._shared, len(self.names)
 
-        @F.arrow_udf("array<double>")
-        def sum_shares(features: pa.Array) -> pa.Array:
-            *splits, roots, shares, _ = shared.value
-            sums = Splits(*splits).sum_shares(_values(features, width), roots, shares)
-            return as_lists(sums)
-
-        return sum_shares
-
-    def _sum_by_branch(self, rows: DataFrame, key: str) -> DataFrame:
-        shared, names, shapes = self._shared, self.names, self._shapes
-        key_type = rows.schema[key].dataType.simpleString()
-
-        def walk_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            *splits, roots, _, paths = shared.value
-            for batch in batches:
-                values = _values(batch["features"], len(names))
-                for root in roots:
-                    parcels = Parcels.by_node(Splits(*splits).walk(values, root))
-                    sent = paths.take(parcels.nodes).rename_columns(["tree_id", "branch"])
-                    sent = sent.append_column("keys", parcels.pack_keys(batch[key]))
-                    yield from sent.append_column("parcel", parcels.pack(values)).to_batches()
-
-        def walk_branch(arrived: pa.Table, nodes: pa.Table) -> pa.Table:
-            splits, roots = link(nodes, names)
-            units = np.rint(node_shares(nodes, splits, shapes) / _SHARE_UNIT).astype(np.int64)
-            values = unpack(arrived["parcel"], np.float64, max(len(names), 1))
-            sums = as_lists(splits.sum_shares(values, roots, units))
-            return pa.table({key: arrived["keys"].combine_chunks().flatten(), "units": sums})
-
-        parcels = rows.select(key, "features").mapInArrow(
-            walk_crown, f"tree_id bigint, branch string, keys array<{key_type}>, parcel binary"
+        @F.arrow_udf("bigint")
+        def votes_at_top(batch: pa.Array) -> pa.Array:
+            (trees, _), values = shared(), _values(batch, width)
+            return pa.array(sum(trees.votes[trees.ends(values, root)] for root in trees.roots))
+
+        voted = features.select(self.names).rows.withColumn("votes", votes_at_top("features"))
+        if self._crown is not None:
+            voted = self._add_votes_of_branches(voted)
+        probability = mean_share("votes", self.tree_count)
+        return voted.selectExpr(*features.other_columns, f"{probability} AS probability")
+
+    def _add_votes_of_branches(self, rows: DataFrame) -> DataFrame:
+        shared, names = self._shared, self.names
+
+        @F.arrow_udf("array<bigint>")
+        def bundles_reached(batch: pa.Array) -> pa.Array:
+            (crown, index), values = shared(), _values(batch, len(names))
+            ends = np.column_stack([crown.ends(values, root) for root in crown.roots])
+            return as_lists(index["bundle"].to_numpy()[ends])
+
+        def walk_bundle(arrived: pa.Table, nodes: pa.Table) -> pa.Table:
+            (crown, index), bundle = shared(), Trees.link(nodes, names)
+            values = _values(arrived["features"].combine_chunks(), len(names))
+            entrance = positions(node_keys(index), node_keys(nodes))
+            is_present = np.isin(index["tree_id"].take(crown.roots), nodes["tree_id"].unique())
+            votes = np.zeros(len(values), np.int64)
+            for root in crown.roots[is_present]:
+                starts = entrance[crown.ends(values, root)]
+                entering = np.flatnonzero(starts >= 0)
+                ends = bundle.splits.walk(values, entering, starts[entering])
+                votes[entering] += bundle.votes[ends]
+            return pa.table({"_row": arrived["_row"], "votes": votes})
+
+        bundles = F.array_remove(F.array_distinct(bundles_reached("features")), -1)
+        routes = {"_row": F.monotonically_increasing_id(), "bundles": bundles}
+        routed = materialize(rows.withColumns(routes))
+        votes = self._meet_bundles(routed).applyInArrow(walk_bundle, "_row bigint, votes bigint")
+        below = aggregate(votes, ["_row"], below="sum(votes)")
+        summed = F.expr("votes + coalesce(below, 0)")
+        return routed.join(below, "_row", "left").withColumn("votes", summed)
+
+    def _meet_bundles(self, routed: DataFrame):
+        """Cogroup the rows with the bundles they reach. A busy bundle is copied to more tasks."""
+        sent = routed.selectExpr("_row", "features", "explode(bundles) AS bundle")
+        # There are fewer bundles than nodes in the checked crown.
+        loads = sent.groupBy("bundle").count().collect()
+        needed = {bundle: math.ceil(load / ROWS_PER_BUNDLE_COPY) for bundle, load in loads}
+        copies = f"{constant(needed, 'map<string, int>')}[string(bundle)]"
+        tops = self._crown.where("bundle >= 0").selectExpr("tree_id", "node_path AS branch", "bundle")
+        bundled = self.nodes.join(tops, ["tree_id", "branch"]).selectExpr(
+            *_NODE_COLUMNS, "bundle", f"explode(sequence(0, {copies} - 1)) AS copy"
         )
-        units = _cogroup_by_branch(parcels, self.nodes).applyInArrow(
-            walk_branch, f"{key} {key_type}, units array<bigint>"
-        )
-        sums = (F.sum(F.col("units")[i]) * _SHARE_UNIT for i in range(len(self._divisors)))
-        return units.groupBy(key).agg(F.array(*sums).alias("sums"))
+        dealt = sent.selectExpr("*", f"int(pmod(xxhash64(_row), {copies})) AS copy")
+        return dealt.groupBy("bundle", "copy").cogroup(bundled.groupBy("bundle", "copy"))
 
 
 def _checked_crown(nodes: DataFrame) -> DataFrame:
-    """The crown with the top node of every branch, once it and all branches are known to fit."""
-    in_crown = (F.col("branch") == IN_CROWN) | (F.col("branch") == F.col("node_path"))
-    sizes = nodes.groupBy("tree_id", "branch").agg(
-        F.count_if(in_crown).alias("crown"), F.count("*").alias("nodes")
+    """The crown, with a leaf in place of every branch that does not vote but names its ``bundle``."""
+    in_crown = f"branch = '{IN_CROWN}'"
+    branches = aggregate(
+        nodes.where(f"NOT {in_crown}"),
+        ["tree_id", "branch"],
+        size="count(*)",
+        has_top="any(node_path = branch)",
+    ).where("has_top")
+    stubs = running_totals(branches, [], ["tree_id", "branch"], ["size"]).selectExpr(
+        "tree_id",
+        "branch AS node_path",
+        "0D AS risk_share",
+        "size",
+        f"(size_running - size) div {NODES_PER_BUNDLE} AS bundle",
     )
-    if max(sizes.agg(F.sum("crown"), F.max("nodes")).first()) > MAX_CROWN_NODES:
+    above = nodes.where(in_crown).selectExpr(*_NODE_COLUMNS, "1L AS size", "-1L AS bundle")
+    crown = materialize(above.unionByName(stubs, allowMissingColumns=True))
+    if max(crown.selectExpr("count(*)", "max(size)").first()) > MAX_CROWN_NODES:
         raise TooLargeError(f"A forest's crown or branch exceeds {MAX_CROWN_NODES:,} nodes.")
-    return nodes.where(in_crown)
-
-
-def _cogroup_by_branch(parcels: DataFrame, nodes: DataFrame):
-    """Pair each branch, and the nodes above it, with its parcels. A busy branch is copied."""
-    branch = ["tree_id", "branch"]
-    load = F.ceil(F.sum(F.size("keys")) / ROWS_PER_TASK).alias("copies")
-    # There are fewer branches than nodes in the checked crown.
-    copies = F.broadcast(materialize(parcels.groupBy(*branch).agg(load)))
-    above = "explode(transform(sequence(0, length(branch) - 1), n -> left(branch, n))) AS node_path"
-    crown = nodes.where(F.col("branch") == IN_CROWN).drop("branch")
-    ancestors = materialize(copies.selectExpr("*", above)).join(crown, ["tree_id", "node_path"])
-    subtrees = nodes.join(copies, branch).unionByName(ancestors)
-    subtrees = subtrees.withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-    dealt = parcels.join(copies, branch).withColumn("copy", F.expr("pmod(xxhash64(keys[0]), copies)"))
-    return dealt.groupBy(*branch, "copy").cogroup(subtrees.groupBy(*branch, "copy"))
+    return crown
 
 
 def _values(features: pa.Array, width: int) -> np.ndarray:

@@ -1,7 +1,7 @@
-"""Grow a random forest on binned features into a table of nodes.
+"""Grow random forests on binned features.
 
 A forest of depth 20 has about twenty nodes per training row. Spark ML builds all of them on one
-machine, and has no limit on the size of a node that may split. This follows PLANET (Panda et al.,
+machine, and cannot limit the size of a node that may split. This follows PLANET (Panda et al.,
 2009) instead:
 
 1. While a node holds too many rows for a task, a pass over all rows counts its classes, and the
@@ -13,173 +13,234 @@ A large node that cannot split, such as a crowd of identical customers, stays a
 and its rows are never gathered.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from riskweave.execution import TooLargeError, collect_bounded, sum_over_batches
+from pyspark.sql import DataFrame
+
+from riskweave.execution import (
+    Sums,
+    TooLargeError,
+    aggregate,
+    broadcast_model,
+    materialize,
+    sum_over_batches,
+)
 from riskweave.functions.constants import by_slot
-from riskweave.models.forest import IN_CROWN, MAX_CROWN_NODES, ROWS_PER_TASK
-from riskweave.models.tree_growth import Growth, bootstrap, count_classes
-from riskweave.models.trees import ROOT, ForestShape, Parcels, Splits, unpack
-from riskweave.operators.feature_set import FeatureSet, as_matrix
-from riskweave.schemas import LABEL
-
-SEED = 42
+from riskweave.models.forest import IN_CROWN, MAX_CROWN_NODES
+from riskweave.models.tree_growth import Growth, Rules
+from riskweave.models.trees import ROOT, ForestShape, mean_share
+from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
+from riskweave.operators.woe import WoeCoding
+from riskweave.schemas import LABEL, SEED
+
+ROWS_PER_BRANCH = 1_000_000
 MAX_LEVELS = 256
-_MAX_DEPTH = 62
-_MAX_COUNTS_PER_PASS = 4_000_000
-_GROWN = "tree_id bigint, number bigint, slot int, cut int, risk_share double, rows bigint"
+MAX_DEPTH = 62
+MAX_COUNTS_PER_PASS = 2_000_000
+_MAX_TREES_PER_GROUP = 16
+_MAX_TASKS = 100_000
+# Small samples of several trees are grown together, in arrays of about this length.
+_ROWS_PER_STEP = 60_000
 
 
-@dataclass(frozen=True)
-class Levels:
-    """The ascending distinct ``values`` of each binned feature. A value's *code* is its position."""
+class ForestTrainer:
+    """Labelled, ``coded`` customers, packed into stored blocks of one byte per feature.
 
-    values: list[list[float]]
-
-    @classmethod
-    def of(cls, features: FeatureSet) -> "Levels":
-        width = len(features.names)
-        distinct = features.by_slot().select("slot", "value").distinct()
-        values = [[] for _ in range(width)]
-        for slot, value in collect_bounded(distinct, width * MAX_LEVELS, "feature levels"):
-            values[slot].append(value)
-        if any(len(found) > MAX_LEVELS or None in found for found in values):
-            raise ValueError(f"A forest needs features without nulls, in {MAX_LEVELS} bins at most.")
-        return cls([sorted(found) for found in values])
+    The forests depend on the customers and the seed, not on how the work is divided.
+    """
 
-    @property
-    def most(self) -> int:
-        return max([1, *map(len, self.values)])
+    def __init__(self, coded: FeatureSet, coding: WoeCoding, seed: int = SEED):
+        self._names, self._seed = coded.names, seed
+        self._thresholds = [
+            [(low + high) / 2 for low, high in pairwise(sorted(set(code.woes)))]
+            for code in coding.of(coded.names)
+        ]
+        self._levels = max([1, *map(len, self._thresholds)]) + 1
+        if self._levels > MAX_LEVELS:
+            raise ValueError(f"A forest's features can have {MAX_LEVELS} bins at most.")
+        self._blocks = materialize(_pack(coded, self._thresholds, seed))
+        self._rows = self._blocks.selectExpr("coalesce(sum(rows), 0)").first()[0]
+
+    def grow(self, shape: ForestShape = ForestShape()) -> DataFrame:
+        """The node table of a forest on all customers; see ``Forest`` for its layout."""
+        crown = self._grow_crown([shape], np.arange(shape.n_estimators))
+        schema = "tree_id bigint, number bigint, slot int, cut int, risk_share double"
+        above = self._blocks.sparkSession.createDataFrame(crown.to_table(), schema)
+        below = self._grow_branches(crown, _nodes_of, f"{schema}, top bigint")
+        return below.unionByName(above, allowMissingColumns=True).selectExpr(
+            "tree_id",
+            f"{_path('number')} AS node_path",
+            f"{by_slot(self._names, 'string')} AS feature",
+            f"{by_slot(self._thresholds, 'array<double>')}[cut] AS threshold",
+            "risk_share",
+            f"coalesce({_path('top')}, '{IN_CROWN}') AS branch",
+        )
+
+    def cross_validate(self, shapes: Sequence[ForestShape], folds: int) -> DataFrame:
+        """Each customer's ``probabilities``, one per shape, from forests grown without their fold.
+
+        All folds and shapes share their passes. Left-out rows travel to the branches along with the
+        samples and are scored on the spot, so these forests are never stored.
+        """
+        per_fold = max(shape.n_estimators for shape in shapes)
+        crown = self._grow_crown(shapes, np.arange(per_fold, (folds + 1) * per_fold))
+        schema = f"id bigint, fold int, {LABEL} int, votes array<bigint>"
+        votes = self._grow_branches(crown, _votes_of, schema)
+        if self._needs_crown:
+            shared = broadcast_model(votes.sparkSession, crown)
+
+            def votes_in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                grown = shared()
+                for batch in batches:
+                    yield from _votes_of([grown], _unpack(batch, grown.rules.width)).to_batches()
+
+            votes = votes.unionByName(self._blocks.mapInArrow(votes_in_crown, schema))
+        means = (mean_share(f"sum(votes[{i}])", s.n_estimators) for i, s in enumerate(shapes))
+        return aggregate(votes, ["id", "fold", LABEL], probabilities=f"array({', '.join(means)})")
 
     @property
-    def width(self) -> int:
-        """The number of code columns. Without features there is one constant column."""
-        return max(len(self.values), 1)
-
-    def samples(self, batch: pa.RecordBatch, trees: int) -> Iterator[np.ndarray]:
-        """Every tree's bootstrap sample of a batch."""
-        matrix = as_matrix(batch["features"], len(self.values))
-        coded = np.zeros((len(matrix), self.width + 1), np.uint8)
-        for slot, levels in enumerate(self.values):
-            coded[:, slot] = np.searchsorted(levels, matrix[:, slot])
-        coded[:, -1] = batch[LABEL].to_numpy()
-        return (bootstrap(coded, batch["row_hash"].to_numpy(), tree) for tree in range(trees))
-
-
-def grow_forest(
-    training: FeatureSet,
-    shape: ForestShape = ForestShape(),
-    seed: int = SEED,
-    levels: Levels | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """The node table of a forest on stored, labelled customers; see ``Forest`` for its layout.
-
-    It depends on the customers and the seed, not on their partitioning or on ``rows_per_task``.
-    """
-    if shape.max_depth > _MAX_DEPTH:
-        raise ValueError(f"Trees can be {_MAX_DEPTH} levels deep at most.")
-    levels = levels or Levels.of(training)
-    row_hash = F.xxhash64("customer_id", F.lit(seed)).alias("row_hash")
-    rows = training.rows.select("features", LABEL, row_hash)
-
-    crown = Growth(np.arange(shape.n_estimators), 1, levels.width, shape, seed, rows_per_task)
-    if rows.count() > rows_per_task:
-        _grow_crown(crown, rows, levels, shape)
-    else:
-        crown.pending[:] = True
-    crown_nodes = rows.sparkSession.createDataFrame(crown.to_table())
-    crown_nodes = crown_nodes.withColumn("top", F.expr("if(slot IS NULL, number, NULL)"))
-
-    midpoints = [[(low + high) / 2 for low, high in pairwise(found)] for found in levels.values]
-    return crown_nodes.unionByName(_grow_branches(crown, rows, levels, shape, seed)).select(
-        "tree_id",
-        _path("number").alias("node_path"),
-        by_slot(training.names, "string").alias("feature"),
-        by_slot(midpoints, "array<double>")[F.col("cut")].alias("threshold"),
-        "risk_share",
-        "rows",
-        F.coalesce(_path("top"), F.lit(IN_CROWN)).alias("branch"),
+    def _needs_crown(self) -> bool:
+        return self._rows > ROWS_PER_BRANCH
+
+    def _grow_crown(self, shapes: Sequence[ForestShape], trees: np.ndarray) -> Growth:
+        rules = Rules(shapes, max(len(self._names), 1), self._levels, self._seed)
+        if rules.largest.max_depth > MAX_DEPTH:
+            raise ValueError(f"Trees can be {MAX_DEPTH} levels deep at most.")
+        crown = Growth.of_trees(rules, trees)
+        if not self._needs_crown:
+            crown.open, crown.pending = crown.pending, crown.open
+        nodes_per_pass = max(MAX_COUNTS_PER_PASS // (2 * rules.levels * rules.per_split), 1)
+        while len(crown.open):
+            if len(crown.tree) > MAX_CROWN_NODES:
+                raise TooLargeError(f"The forest's crown exceeds {MAX_CROWN_NODES:,} nodes.")
+            counts = _count_in_crown(self._blocks, crown, crown.open[:nodes_per_pass])
+            crown.split(*counts, hand_over=ROWS_PER_BRANCH)
+        return crown
+
+    def _grow_branches(self, crown: Growth, report: Callable, schema: str) -> DataFrame:
+        """Send the rows to the crown's pending nodes, grow the branches, and ``report`` on them."""
+        spark = self._blocks.sparkSession
+        if self._needs_crown:
+            groups = max(len(crown.pending), 1)
+            dealt = _deal(self._blocks, crown)
+        else:
+            # Every branch is a whole tree, so several can share one copy of the rows.
+            fewest = math.ceil(len(crown.pending) / _MAX_TREES_PER_GROUP)
+            groups = min(max(fewest, spark.sparkContext.defaultParallelism), len(crown.pending))
+            dealt = self._blocks.selectExpr(f"explode(sequence(0, {groups - 1})) AS group", "records")
+        shared = broadcast_model(spark, crown)
+
+        def grow(parcels: pa.Table) -> pa.Table:
+            above, group = shared(), parcels["group"][0].as_py()
+            first, end = (len(above.pending) * at // groups for at in (group, group + 1))
+            records = _unpack(parcels, above.rules.width)
+            steps = _in_steps(above.pending[first:end], len(records))
+            return report((above.below(tops).finish(records) for tops in steps), records)
+
+        spread = dealt.repartitionById(min(groups, _MAX_TASKS), "group")
+        return spread.groupBy("group").applyInArrow(grow, schema)
+
+
+def _record_type(width: int) -> np.dtype:
+    codes = ("codes", np.uint8, (max(width, 1),))
+    return np.dtype([("id", "i8"), ("hash", "i8"), ("label", "u1"), ("fold", "u1"), codes])
+
+
+def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -> DataFrame:
+    """Blocks of ``records``, in which a value's *code* is the number of thresholds below it."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = np.zeros(len(batch), _record_type(len(thresholds)))
+            for column in ("id", "hash", "label", "fold"):
+                records[column] = batch[column].to_numpy()
+            for slot, values in enumerate(as_matrix(batch["features"], len(thresholds)).T):
+                records["codes"][:, slot] = np.searchsorted(thresholds[slot], values)
+            yield pa.record_batch({"rows": [len(records)], "records": [records.tobytes()]})
+
+    columns = coded.rows.selectExpr(
+        "monotonically_increasing_id() AS id",
+        f"xxhash64(customer_id, {seed}) AS hash",
+        f"{LABEL} AS label",
+        "fold" if "fold" in coded.rows.columns else "1 AS fold",
+        "features",
     )
+    return columns.mapInArrow(pack, "rows bigint, records binary")
+
+
+def _unpack(blocks: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks["records"].to_pylist()), _record_type(width))
+
+
+def _in_steps(tops: np.ndarray, rows: int) -> list[np.ndarray]:
+    return np.array_split(tops, min(len(tops) * rows // _ROWS_PER_STEP + 1, len(tops)))
+
+
+def _count_in_crown(blocks: DataFrame, crown: Growth, nodes: np.ndarray) -> Sums:
+    """One pass over all rows: the class counts of the open ``nodes``."""
+    shared = broadcast_model(blocks.sparkSession, (crown, nodes))
+
+    def count(batch: pa.RecordBatch) -> Sums:
+        growth, wanted = shared()
+        records = _unpack(batch, growth.rules.width)
+        codes, place_of = np.ascontiguousarray(records["codes"]), growth.places(wanted)
+        top_of = growth.tree[wanted] - growth.tree[0]
+        counts = []
+        for tops in _in_steps(np.unique(top_of), len(records)):
+            first, end = top_of.searchsorted([tops[0], tops[-1] + 1])
+            sample = growth.sample(records, tops)
+            places = place_of[growth.splits.walk(codes, sample.row, sample.node)]
+            sample, places = sample.only(places >= 0), places[places >= 0]
+            counts.append(growth.count(wanted[first:end], codes, sample, places - first))
+        classes, rows = zip(*counts)
+        return np.concatenate(classes, axis=1), np.concatenate(rows)
+
+    return sum_over_batches(blocks, count)
 
 
-def _grow_crown(crown: Growth, rows: DataFrame, levels: Levels, shape: ForestShape) -> None:
-    nodes_per_pass = max(_MAX_COUNTS_PER_PASS // (3 * levels.most * crown.candidates(1).size), 1)
-    while len(crown.open):
-        if len(crown.tree) > MAX_CROWN_NODES:
-            raise TooLargeError("The forest's crown is too large to share; raise rows_per_task.")
-        candidates = crown.candidates(nodes_per_pass)
-        crown.split(candidates, _count_in_crown(crown, candidates, rows, levels, shape))
-
-
-def _count_in_crown(
-    crown: Growth, candidates: np.ndarray, rows: DataFrame, levels: Levels, shape: ForestShape
-) -> np.ndarray:
-    """One pass over all rows: the class counts of the first open nodes of all trees."""
-    state = (*crown.splits, crown.places(candidates), candidates)
-    shared = rows.sparkSession.sparkContext.broadcast(state)
-    size = (3, levels.most, *candidates.shape)
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        *splits, place_of, features = shared.value
-        counts = np.zeros(size)
-        for root, sample in enumerate(levels.samples(batch, shape.n_estimators)):
-            places = place_of[Splits(*splits).walk(sample, root)]
-            counted = np.flatnonzero(places >= 0)
-            reached, local = np.unique(places[counted], return_inverse=True)
-            if len(reached):
-                found = count_classes(sample, counted, local, features[reached], levels.most)
-                counts[:, :, reached] = found
-        return counts
-
-    totals = sum_over_batches(rows, count, size)
-    shared.destroy()
-    return totals
-
-
-def _grow_branches(
-    crown: Growth, rows: DataFrame, levels: Levels, shape: ForestShape, seed: int
-) -> DataFrame:
-    """Send each tree's sample to the pending nodes it reaches, and grow a branch under each."""
-    state = (*crown.splits, crown.pending, crown.tree, crown.number)
-    shared = rows.sparkSession.sparkContext.broadcast(state)
+def _deal(blocks: DataFrame, crown: Growth) -> DataFrame:
+    """Parcels of the ``records`` that reach a pending node, whose position is the ``group``."""
+    shared = broadcast_model(blocks.sparkSession, crown)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *splits, pending, tree, number = shared.value
+        growth = shared()
+        group_of = growth.places(growth.pending).astype(np.int32)
         for batch in batches:
-            for root, sample in enumerate(levels.samples(batch, shape.n_estimators)):
-                reached = Splits(*splits).walk(sample, root)
-                sent = pending[reached]
-                parcels = Parcels.by_node(reached[sent])
-                columns = [tree[parcels.nodes], number[parcels.nodes], parcels.pack(sample[sent])]
-                yield pa.record_batch(columns, names=["tree_id", "top", "parcel"])
-
-    def grow(parcels: pa.Table) -> pa.Table:
-        tree, top = parcels["tree_id"][0].as_py(), parcels["top"][0].as_py()
-        sample = unpack(parcels["parcel"], np.uint8, levels.width + 2)
-        branch = Growth(np.array([tree]), top, levels.width, shape, seed, hand_over=0)
-        active, at = np.arange(len(sample)), np.zeros(len(sample), np.intp)
-        while len(branch.open):
-            candidates = branch.candidates()
-            places = branch.places(candidates)[at]
-            is_open = places >= 0
-            active, at, places = active[is_open], at[is_open], places[is_open]
-            branch.split(candidates, count_classes(sample, active, places, candidates, levels.most))
-            at = branch.splits.step(sample, active, at)
-        nodes = branch.to_table()
-        return nodes.append_column("top", pa.array(np.full(len(nodes), top)))
-
-    dealt = rows.mapInArrow(deal, "tree_id bigint, top bigint, parcel binary")
-    return dealt.groupBy("tree_id", "top").applyInArrow(grow, f"{_GROWN}, top bigint")
-
-
-def _path(number: str) -> Column:
-    """The path of the node with this heap number: its binary digits, spelled as turns."""
-    return F.expr(f"concat('{ROOT}', translate(substring(bin({number}), 2), '01', 'LR'))")
+            records = _unpack(batch, growth.rules.width)
+            codes = np.ascontiguousarray(records["codes"])
+            for top in growth.tops[:, None]:
+                rows = growth.sample(records, top).row
+                groups = group_of[growth.splits.walk(codes, rows, top)]
+                order = groups.argsort(kind="stable")[np.count_nonzero(groups < 0) :]
+                found, starts = np.unique(groups[order], return_index=True)
+                parcels = [p.tobytes() for p in np.split(records.take(rows[order]), starts)[1:]]
+                yield pa.record_batch({"group": found, "records": pa.array(parcels, pa.binary())})
+
+    return blocks.mapInArrow(deal, "group int, records binary")
+
+
+def _nodes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:
+    """The nodes of grown branches, each with the number of its branch's ``top``."""
+    tables = ((growth.to_table(), growth.number[0]) for growth in growths)
+    return pa.concat_tables(t.append_column("top", [np.full(len(t), top)]) for t, top in tables)
+
+
+def _votes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:
+    """The summed votes for those ``records`` that any of the trees has left out."""
+    votes, folds = 0, set()
+    for growth in growths:
+        votes += growth.held_out_votes(records)
+        folds.update(growth.rules.left_out(growth.tree[growth.tops]))
+    rows = np.flatnonzero(np.isin(records["fold"], list(folds)))
+    fold, label = (records[column][rows].astype(np.int32) for column in ("fold", "label"))
+    columns = [records["id"][rows], fold, label, as_lists(votes[rows])]
+    return pa.table(columns, names=["id", "fold", LABEL, "votes"])
+
+
+def _path(number: str) -> str:
+    """SQL for the path of the node with this heap number: its binary digits, spelled as turns."""
+    return f"concat('{ROOT}', replace(replace(substring(bin({number}), 2), '0', 'L'), '1', 'R'))"

@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from riskweave.execution import TooLargeError, sum_over_batches
+from riskweave.execution import Sums, TooLargeError, sum_over_batches
 from riskweave.operators.feature_set import FeatureSet, as_matrix
 from riskweave.schemas import LABEL
 
-MAX_FEATURES = 2_000
-_MAX_SUMS_PER_PASS = 5_000_000
+MAX_FEATURES = 1_400
+MAX_SUMS_PER_PASS = 2_000_000
 _TOLERANCE = 1e-12
 
 
@@ -65,16 +66,16 @@ def fit_logistic(
     """Fit every pair of settings and left-out ``fold``, or ``None``, to stored, labelled rows."""
     if len(training.names) > MAX_FEATURES:
         raise TooLargeError(f"A scorecard can have {MAX_FEATURES:,} features at most.")
+    rows = training.rows.select("features", LABEL, *({"fold"} & set(training.other_columns)))
     start = np.zeros(len(training.names) + 1)
     fits = [LogisticFit(settings, left_out, start, trial=start) for settings, left_out in problems]
-    per_pass = max(_MAX_SUMS_PER_PASS // len(start) ** 2, 1)
+    per_pass = MAX_SUMS_PER_PASS // len(start) ** 2
     while running := [fit for fit in fits if fit.trial is not None][:per_pass]:
         # Fits that stand at the same point, as those differing only in max_iter do, share the sums.
         points = list(dict.fromkeys((fit.left_out, *fit.trial) for fit in running))
-        sums = dict(zip(points, _loss_and_derivatives(training, points)))
+        sums = dict(zip(points, zip(*_loss_and_derivatives(rows, points))))
         for fit in running:
-            found = sums[fit.left_out, *fit.trial]
-            fit.advance(loss=found[0, 0], gradient=found[1], hessian=found[2:])
+            fit.advance(*sums[(fit.left_out, *fit.trial)])
     return fits
 
 
@@ -83,23 +84,29 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _loss_and_derivatives(training: FeatureSet, points: list[tuple]) -> np.ndarray:
-    """Per left-out fold and coefficients: a row with the loss, the gradient, then the Hessian."""
-    width = len(training.names)
-    shape = (len(points), width + 3, width + 1)
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        x = np.column_stack([as_matrix(batch["features"], width), np.ones(len(batch))])
-        label = batch[LABEL].to_numpy()
-        sums = np.zeros(shape)
-        for found, (left_out, *coefficients) in zip(sums, points):
-            used = 1 if left_out is None else batch["fold"].to_numpy() != left_out
-            log_odds = x @ coefficients
-            risk = sigmoid(log_odds)
-            scaled = x * np.sqrt(used * risk * (1 - risk))[:, None]
-            found[0, 0] = np.sum(used * np.logaddexp(0, np.where(label, -log_odds, log_odds)))
-            found[1], found[2:] = (used * (risk - label)) @ x, scaled.T @ scaled
-        return sums
-
-    columns = [c for c in ("features", LABEL, "fold") if c in training.rows.columns]
-    return sum_over_batches(training.rows.select(*columns), measure, shape)
+def with_intercept(features: pa.Array, coefficients: int) -> np.ndarray:
+    """A batch of feature arrays as a matrix whose last column is 1."""
+    return np.column_stack([as_matrix(features, coefficients - 1), np.ones(len(features))])
+
+
+def _loss_and_derivatives(rows: DataFrame, points: Sequence[tuple]) -> Sums:
+    """The losses, gradients and Hessians at ``points``: a left-out fold, then coefficients."""
+    folds, trials = [point[0] for point in points], np.array([point[1:] for point in points])
+
+    def at_point(x: np.ndarray, label: np.ndarray, coefficients: np.ndarray) -> tuple:
+        log_odds = x @ coefficients
+        losses = np.logaddexp(0, np.where(label, -log_odds, log_odds))
+        doubt = -np.expm1(-losses)
+        scaled = x * np.sqrt(doubt * (1 - doubt))[:, None]
+        return losses.sum(), np.where(label, -doubt, doubt) @ x, scaled.T @ scaled
+
+    def measure(batch: pa.RecordBatch) -> Sums:
+        x, label = with_intercept(batch["features"], trials.shape[1]), batch[LABEL].to_numpy()
+        used = {None: (x, label)}
+        for fold in set(folds) - {None}:
+            is_used = batch["fold"].to_numpy() != fold
+            used[fold] = x[is_used], label[is_used]
+        found = (at_point(*used[fold], trial) for fold, trial in zip(folds, trials))
+        return [np.array(part) for part in zip(*found)]
+
+    return sum_over_batches(rows, measure)

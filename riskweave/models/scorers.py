@@ -2,17 +2,18 @@
 
 import logging
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.execution import small_frame
 from riskweave.functions.constants import constant
 from riskweave.models.forest import Forest
 from riskweave.models.logistic import LogisticFit
+from riskweave.operators.binning import Distribution, Edges, count_bins
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.metrics import predicted_label
 from riskweave.operators.woe import WoeCoding
@@ -28,7 +29,7 @@ POINTS_TO_HALVE_ODDS = 20
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Logistic regression on WOE-coded features. A feature without a weight counts as 0."""
+    """Logistic regression on WOE-coded features."""
 
     name: ClassVar[str] = LOGISTIC_REGRESSION
     coding: WoeCoding
@@ -40,42 +41,57 @@ class Scorecard:
         *weights, intercept = fit.coefficients.tolist()
         return cls(coding, dict(zip(names, weights, strict=True)), intercept)
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.weights)
+
     def weight_table(self, spark: SparkSession) -> DataFrame:
         rows = [*self.weights.items(), (INTERCEPT, self.intercept)]
         return small_frame(spark, rows, "feature string, weight double")
 
-    def code(self, features: FeatureSet) -> FeatureSet:
-        _warn_of_absent(self.weights, features)
-        return self.coding.transform(features)
-
-    def score_coded(self, coded: FeatureSet, key: str) -> DataFrame:
-        """Replace each row's coded features by its ``probability`` and ``log_odds``."""
-        log_odds = F.aggregate(self._contributions(coded), F.lit(self.intercept), lambda a, b: a + b)
-        scored = coded.rows.select(*coded.other_columns, log_odds.alias("log_odds"))
-        return scored.withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
+    def score_coded(self, coded: FeatureSet) -> DataFrame:
+        """Replace each row's coded features by its ``log_odds`` and ``probability``."""
+        log_odds = f"aggregate({self._contributions}, {self.intercept}D, (sum, term) -> sum + term)"
+        rows = coded.select(self.features).rows
+        scored = rows.selectExpr(*coded.other_columns, f"{log_odds} AS log_odds")
+        return scored.selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability")
 
     def risk_factors(self, features: FeatureSet, count: int = 3) -> DataFrame:
         """Per row, the features that add most to its log-odds; ties go to the first name."""
-        values = features.with_rows(features.rows.withColumn("raw", F.col("features")))
-        coded = self.code(values)
-        factors = F.arrays_zip(
-            F.transform(self._contributions(coded), lambda amount: -amount).alias("negated"),
-            constant(features.names, "array<string>").alias("feature"),
-            F.col("raw"),
-        )
-        largest = F.slice(F.sort_array(F.filter(factors, lambda f: f.negated < 0)), 1, count)
-        ranked = coded.rows.select(*features.other_columns, F.posexplode(largest).alias("at", "f"))
-        return ranked.selectExpr(
+        coded = self.coding.transform(_inputs(self, features).with_column("raw", F.col("features")))
+        name = f"{constant(self.features, 'array<string>')}[slot]"
+        factor = f"named_struct('negated', -term, 'feature', {name}, 'value', raw[slot])"
+        factors = f"transform({self._contributions}, (term, slot) -> {factor})"
+        largest = f"slice(sort_array(filter({factors}, factor -> factor.negated < 0)), 1, {count})"
+        return coded.rows.selectExpr("*", f"posexplode({largest}) AS (place, factor)").selectExpr(
             *features.other_columns,
-            "at + 1 AS factor_rank",
-            "f.feature",
-            "f.raw AS feature_value",
-            "-f.negated AS contribution",
+            "place + 1 AS factor_rank",
+            "factor.feature",
+            "factor.value AS feature_value",
+            "-factor.negated AS contribution",
+        )
+
+    def points_table(self, labelled: FeatureSet) -> DataFrame:
+        """What each bin adds to a credit score, and how the ``labelled`` customers fill the bins."""
+        codes = dict(zip(self.features, self.coding.of(self.features)))
+        edges = {
+            slot: Edges([None, *code.cuts, None], code.cuts)
+            for slot, code in enumerate(codes.values())
+            if code.upper_edges
+        }
+        terms = {name: [self.weights[name] * woe for woe in codes[name].woes] for name in codes}
+        term = f"{constant(terms, 'map<string, array<double>>')}[feature][bin_no - 1]"
+        return count_bins(Distribution.of(_inputs(self, labelled)), edges).selectExpr(
+            "* EXCEPT (weight, bad)",
+            f"{points(term)} AS points",
+            "weight AS customers",
+            "try_divide(bad, weight) AS bad_rate",
         )
 
-    def _contributions(self, coded: FeatureSet) -> Column:
-        weights = constant([self.weights.get(name, 0.0) for name in coded.names], "array<double>")
-        return F.zip_with("features", weights, lambda woe, weight: weight * woe)
+    @property
+    def _contributions(self) -> str:
+        weights = constant(list(self.weights.values()), "array<double>")
+        return f"zip_with(features, {weights}, (woe, weight) -> weight * woe)"
 
 
 @dataclass(frozen=True)
@@ -86,54 +102,54 @@ class ForestScorer:
     forest: Forest
     coding: WoeCoding | None = None
 
-    def code(self, features: FeatureSet) -> FeatureSet:
-        _warn_of_absent(self.forest.names, features)
-        inputs = features.select(self.forest.names)
-        return self.coding.transform(inputs) if self.coding else inputs
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.forest.names
 
-    def score_coded(self, coded: FeatureSet, key: str) -> DataFrame:
-        """Replace each row's coded features by its ``probability``. ``key`` must be unique."""
-        scored = self.forest.probabilities(coded, key)
-        return scored.selectExpr(*coded.other_columns, "probabilities[0] AS probability")
+    def score_coded(self, coded: FeatureSet) -> DataFrame:
+        """Replace each row's coded features by its ``probability``."""
+        return self.forest.probabilities(coded)
 
 
-type Scorer = Scorecard | ForestScorer
+Scorer = Scorecard | ForestScorer
 
 
-def score(model: Scorer, features: FeatureSet, key: str) -> DataFrame:
+def score(model: Scorer, features: FeatureSet) -> DataFrame:
     """Replace each row's raw features by its ``probability`` of high risk."""
-    return model.score_coded(model.code(features), key)
+    inputs = _inputs(model, features)
+    return model.score_coded(model.coding.transform(inputs) if model.coding else inputs)
 
 
-def answer(model: Scorer | None, requests: FeatureSet, key: str) -> DataFrame:
+def answer(model: Scorer | None, requests: FeatureSet) -> DataFrame:
     """Reply to every row with ``is_high_risk``, ``risk_probability`` and ``error``.
 
     A row that comes with an ``error`` keeps it and gets -1 twice; so do all rows without a model.
     """
-    rows = requests.rows
-    if "error" not in rows.columns:
-        rows = rows.withColumn("error", F.lit(None).cast("string"))
+    if "error" not in requests.other_columns:
+        requests = requests.with_column("error", F.expr("string(NULL)"))
     if model is None:
         error = F.coalesce("error", F.lit(MODEL_NOT_LOADED))
-        scored = rows.drop("features").withColumns({"error": error, "probability": F.lit(-1.0)})
+        scored = requests.rows.withColumns({"error": error, "probability": F.lit(-1.0)})
     else:
         # Failed rows are scored on zeros and overruled below, which spares a second scan.
-        zeros = F.array_repeat(F.lit(0.0), len(requests.names))
-        usable = F.when(F.isnull("error"), F.col("features")).otherwise(zeros)
-        scored = score(model, requests.with_rows(rows).with_values(usable), key)
-    failed = F.isnotnull("error")
-    replies = {
-        LABEL: F.when(failed, -1).otherwise(predicted_label("probability")),
-        "risk_probability": F.when(failed, -1.0).otherwise(F.col("probability")),
-    }
-    return scored.withColumns(replies).drop("probability")
+        usable = f"if(error IS NULL, features, array_repeat(0D, {len(requests.names)}))"
+        scored = score(model, requests.with_values(usable))
+    return scored.selectExpr(
+        "* EXCEPT (probability)",
+        f"if(error IS NULL, {predicted_label('probability')}, -1) AS {LABEL}",
+        "if(error IS NULL, probability, -1D) AS risk_probability",
+    )
 
 
-def credit_score(log_odds: str) -> Column:
-    """Log-odds of high risk as points: 600 at even odds, 20 more whenever the odds halve."""
-    return POINTS_AT_EVEN_ODDS - POINTS_TO_HALVE_ODDS * F.col(log_odds) / math.log(2)
+def points(log_odds: str) -> str:
+    """SQL for what log-odds of high risk add to a credit score: 20 whenever the odds halve."""
+    return f"-{POINTS_TO_HALVE_ODDS} * {log_odds} / {math.log(2)}D"
 
 
-def _warn_of_absent(wanted: Iterable[str], features: FeatureSet) -> None:
-    if absent := sorted(set(wanted) - set(features.names)):
+def _inputs(model: Scorer, features: FeatureSet) -> FeatureSet:
+    slots = zip(model.features, features.slots_of(model.features))
+    if absent := [name for name, slot in slots if slot is None]:
+        if model.coding is None:
+            raise ValueError(f"The model needs the features {', '.join(absent)}.")
         log.warning("Scoring without evidence from the absent features %s", ", ".join(absent))
+    return features.select(model.features)

@@ -2,7 +2,7 @@
 
 A *model location* is either where a training job has published, or a folder that directly holds
 the tables ``saved_forest``, ``saved_woe_bins`` and ``saved_weights``. In such a folder the bins
-belong to the scorecard, and the forest reads the raw request features.
+belong to the scorecard, a missing weight counts as 0, and the forest reads raw request features.
 """
 
 import logging
@@ -34,8 +34,8 @@ def save_scorecard(release: Release, scorecard: Scorecard) -> None:
         SAVED_BINS.path(LOGISTIC_REGRESSION): scorecard.coding.to_table(release.spark),
         SAVED_WEIGHTS.path(LOGISTIC_REGRESSION): scorecard.weight_table(release.spark),
     }
-    release.write_all({name: table.coalesce(1) for name, table in tables.items()})
-    _note_model(release, LOGISTIC_REGRESSION, scorecard.weights)
+    release.write_all(tables)
+    _note_model(release, LOGISTIC_REGRESSION, scorecard.features)
 
 
 def save_forest(
@@ -43,7 +43,7 @@ def save_forest(
 ) -> DataFrame:
     """Add a forest and the coding of its features to ``release``; return the stored nodes."""
     forest, bins = SAVED_FOREST.path(RANDOM_FOREST), SAVED_BINS.path(RANDOM_FOREST)
-    release.write_all({forest: nodes, bins: coding.to_table(release.spark).coalesce(1)})
+    release.write_all({forest: nodes, bins: coding.to_table(release.spark)})
     _note_model(release, RANDOM_FOREST, names)
     return release.read(forest)
 
@@ -61,12 +61,12 @@ def load_scorecard(spark: SparkSession, location: str) -> Scorecard:
         table = SAVED_WEIGHTS.read(spark, folder)
         weights = {f: float(w) for f, w in collect_bounded(table, MAX_BROADCAST_ROWS, "weights")}
         coding = WoeCoding.from_table(SAVED_BINS.read(spark, folder))
+        features = release.notes[LOGISTIC_REGRESSION] if release else REQUEST_FEATURES
         if release:
-            features = release.notes[LOGISTIC_REGRESSION]
             _require(features, coding.codes, "bins")
             _require([*features, INTERCEPT], weights, "weights")
-        intercept = weights.pop(INTERCEPT, 0.0)
-        return Scorecard(coding, weights, intercept)
+        by_feature = {feature: weights.get(feature, 0.0) for feature in features}
+        return Scorecard(coding, by_feature, weights.get(INTERCEPT, 0.0))
 
 
 def load_forest(spark: SparkSession, location: str) -> ForestScorer:

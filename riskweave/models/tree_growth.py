@@ -1,150 +1,224 @@
 """Choose Gini splits from class counts, one tree level at a time.
 
-Where the counts come from is left to the caller: from a Spark pass over all rows, or from the rows
-of one branch within a task. Random choices are hashes of the seed, tree, node and row, so both ways
-grow the same trees, and so does a task that is run again.
+The counts come from a Spark pass over all rows, or from the rows of one branch within a task. Random
+choices are hashes of the seed, tree, node and row, so both ways grow the same trees, and so does a
+task that is run again.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from riskweave.models.trees import ForestShape, Splits
+from riskweave.models.trees import ForestShape, Splits, as_votes
 
-GOOD, BAD, ROWS = range(3)
+_FEATURE_ORDERS = 1 << 10
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+# How often a row is drawn into a bootstrap sample, for each of 2^16 equally likely hashes.
+_DRAWS = _POISSON_CDF.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
-def _mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """SplitMix64 (Steele et al., 2014): output number ``salt`` of the streams seeded by ``keys``."""
-    x = keys.astype(np.uint64) + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
-    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9
-    x = (x ^ (x >> 27)) * 0x94D049BB133111EB
-    return x ^ (x >> 31)
+class Rules:
+    """How trees grow on ``width`` features of ``levels`` codes, to contain all ``shapes``.
 
+    A smaller forest is the first trees of the ``largest``, cut off where its own limits would have
+    stopped the growth. Tree ``t`` leaves out the fold ``t // n_estimators``; there is no fold 0.
+    """
 
-def bootstrap(labelled_codes: np.ndarray, row_hashes: np.ndarray, tree: int) -> np.ndarray:
-    """A tree's *sample* of a batch: per drawn row its feature codes, label and times drawn."""
-    draws = _POISSON_CDF.searchsorted(_mix(row_hashes, tree) / 2.0**64).astype(np.uint8)
-    drawn = np.flatnonzero(draws)
-    return np.column_stack([labelled_codes.take(drawn, axis=0), draws[drawn]])
+    def __init__(self, shapes: Sequence[ForestShape], width: int, levels: int, seed: int):
+        depths, smallest_splits, self.sizes = np.array(shapes).T
+        self.largest = ForestShape(depths.max(), smallest_splits.min(), self.sizes.max())
+        limits = list(dict.fromkeys(shape[:2] for shape in (self.largest, *shapes)))
+        self.limit_of_shape = [limits.index(shape[:2]) for shape in shapes]
+        self.depths, self.smallest_splits = np.array(limits).T
+        self.width, self.levels, self.seed = width, levels, seed
+        self.per_split = math.isqrt(width)
+        self.feature_orders = _mix(np.arange(_FEATURE_ORDERS)[:, None], np.arange(width)).argsort()
 
+    def left_out(self, trees: np.ndarray) -> np.ndarray:
+        return trees // self.largest.n_estimators
 
-def count_classes(
-    sample: np.ndarray, rows: np.ndarray, places: np.ndarray, candidates: np.ndarray, levels: int
-) -> np.ndarray:
-    """Good draws, bad draws and rows per level, node and candidate feature.
+    def rank(self, trees: np.ndarray) -> np.ndarray:
+        """Each tree's position in its own forest, which is what seeds its draws."""
+        return trees % self.largest.n_estimators
 
-    ``places`` says for each of the sample's ``rows`` which row of ``candidates`` is its node's.
-    """
-    starts = rows * sample.shape[1]
-    label, draws = (sample.take(starts + sample.shape[1] - back) for back in (2, 1))
-    cells, draws, size = 2 * places + label, draws.astype(float), 2 * len(candidates)
-    counts = np.empty((3, levels, *candidates.shape))
-    for i, features in enumerate(candidates.T):
-        index = sample.take(starts + features[places]).astype(np.intp) * size + cells
-        weighted = np.bincount(index, draws, levels * size).reshape(levels, -1, 2)
-        counts[:ROWS, :, :, i] = weighted.transpose(2, 0, 1)
-        counts[ROWS, :, :, i] = np.bincount(index >> 1, None, levels * size // 2).reshape(levels, -1)
-    return counts
+    def may_split(self, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Per node and limit, the largest shape's first, whether the node may have children."""
+        return (numbers[:, None] >> self.depths == 0) & (rows[:, None] >= self.smallest_splits)
+
+
+class Sample(NamedTuple):
+    """Rows on their way through trees: the ``node`` each has reached, and how often it counts."""
+
+    node: np.ndarray
+    row: np.ndarray
+    label: np.ndarray
+    draws: np.ndarray
+
+    def only(self, is_kept: np.ndarray) -> "Sample":
+        kept = np.flatnonzero(is_kept)
+        return Sample(*(column.take(kept) for column in self))
 
 
 class Growth:
-    """Trees or branches under construction.
+    """Trees or branches under construction; the first nodes are their tops.
 
-    Nodes are numbered as in a heap: the root is 1, and node n has children 2n and 2n + 1. ``open``
-    queues the nodes to split. A new node with at most ``hand_over`` rows is not queued, but left
-    ``pending`` for someone else to grow.
+    Nodes are numbered as in a heap: a root is 1, and node n has children 2n and 2n + 1. ``shares``
+    holds what a walk that ends at a node yields under each limit. ``open`` lists the nodes that are
+    still to be decided, by tree, and ``pending`` those that are left for another task to grow.
     """
 
-    def __init__(
-        self, trees: np.ndarray, number: int, width: int, shape: ForestShape, seed: int, hand_over: int
-    ):
-        self._width, self._shape, self._seed, self._hand_over = width, shape, seed, hand_over
-        self.tree, self.number = trees, np.full(len(trees), number)
-        self.open = np.arange(len(trees))
-        self.splits = _leaves(self.open)
-        self.pending = np.zeros(len(trees), bool)
-        self._totals = np.zeros((3, len(trees)))
-        self._attempts = np.zeros(len(trees), np.intp)
-
-    def candidates(self, most_nodes: int | None = None) -> np.ndarray:
-        """For the first open nodes, the square root of all features, drawn at random."""
-        nodes = self.open[:most_nodes]
-        seeds = _mix(_mix(self.tree[nodes], self._seed), self.number[nodes])
-        shuffled = _mix(seeds[:, None], np.arange(self._width)).argsort(axis=1)
-        count = math.isqrt(self._width)
-        turn = self._attempts[nodes, None] * count + np.arange(count)
-        return np.take_along_axis(shuffled, turn % self._width, axis=1)
-
-    def places(self, candidates: np.ndarray) -> np.ndarray:
-        """For every node its row in ``candidates``, or -1."""
+    def __init__(self, rules: Rules, tree: np.ndarray, number: np.ndarray, shares: np.ndarray):
+        self.rules, self.tree, self.number, self.shares = rules, tree, number, shares
+        self.tops = self.open = np.arange(len(tree))
+        self.pending = np.arange(0)
+        self.splits = _leaves(self.tops)
+        self._attempts = np.zeros_like(self.tops)
+
+    @classmethod
+    def of_trees(cls, rules: Rules, trees: np.ndarray) -> "Growth":
+        return cls(rules, trees, np.ones_like(trees), np.zeros((len(trees), len(rules.depths))))
+
+    def below(self, nodes: np.ndarray) -> "Growth":
+        """The branches that start at pending ``nodes``."""
+        return Growth(self.rules, self.tree[nodes], self.number[nodes], self.shares[nodes])
+
+    def sample(self, records: np.ndarray, tops: np.ndarray) -> Sample:
+        """The bootstrap samples of the trees of ``tops``, and with no draws their left-out rows."""
+        trees = self.tree[tops, None]
+        is_left_out = records["fold"] == self.rules.left_out(trees)
+        luck = _mix(records["hash"], self.rules.rank(trees)) >> 48
+        draws = _DRAWS.take(luck.view(np.intp)) * ~is_left_out
+        top, row = np.nonzero((draws > 0) | is_left_out)
+        return Sample(tops[top], row, records["label"][row], draws[top, row].astype(float))
+
+    def places(self, nodes: np.ndarray) -> np.ndarray:
+        """For every node its position among ``nodes``, or -1."""
         places = np.full(len(self.tree), -1)
-        places[self.open[: len(candidates)]] = np.arange(len(candidates))
+        places[nodes] = np.arange(len(nodes))
         return places
 
-    def split(self, candidates: np.ndarray, counts: np.ndarray) -> None:
-        """Split those nodes. One whose candidates are all constant queues again, for others."""
-        nodes, waiting = np.split(self.open, [len(candidates)])
-        through = counts.cumsum(axis=1)
-        left, right = through, through[:, -1:] - through
-        self._totals[:, nodes] = totals = through[:, -1, :, 0]
-        purity = np.where((left[ROWS] > 0) & (right[ROWS] > 0), _purity(left) + _purity(right), -1)
-        may_split, found = self._may_split(totals, self.number[nodes]), purity.max(axis=0)
-        can_split = found.max(axis=1) > 0
+    def count(self, nodes: np.ndarray, codes: np.ndarray, sample: Sample, places: np.ndarray):
+        """For ``nodes``, the draws per candidate feature, class and code, and the rows present.
+
+        ``places`` says which of the nodes each row of the sample is at.
+        """
+        shape = (len(nodes), 2, self.rules.levels)
+        cells, starts = (2 * places + sample.label) * shape[2], sample.row * codes.shape[1]
+        classes = [
+            np.bincount(cells + codes.take(starts + at.take(places)), sample.draws, math.prod(shape))
+            for at in self._candidates(nodes)
+        ]
+        rows = np.bincount(2 * places + (sample.draws > 0), minlength=2 * len(nodes))
+        return np.reshape(classes, (len(classes), *shape)), rows.reshape(-1, 2)
+
+    def split(self, classes: np.ndarray, rows: np.ndarray, hand_over: int = 0) -> None:
+        """Decide the first open nodes, given their ``count``.
+
+        A node whose candidates are all constant stays open, to try others. The children of a node
+        with at most ``hand_over`` rows become pending.
+        """
+        nodes, waiting = np.split(self.open, [len(rows)])
+        left = np.ascontiguousarray(classes.transpose(2, 0, 3, 1), float).cumsum(axis=2)
+        totals, right = left[:, 0, -1], left[:, :, -1:] - left
+        is_root = self.number[nodes] == 1
+        self.shares[nodes[is_root]] = _share(totals[:, is_root])[:, None]
+
+        purity = (_purity(left[:, :, :-1]) + _purity(right[:, :, :-1])).reshape(-1, len(nodes))
+        may_split = self.rules.may_split(self.number[nodes], rows[:, 1])
+        is_wanted, is_possible = may_split[:, 0] & totals.all(axis=0), purity.max(axis=0) >= 0
+        chosen = np.flatnonzero(is_wanted & is_possible)
+        best, cut = np.divmod(purity.argmax(axis=0)[chosen], self.rules.levels - 1)
+        sides = np.stack([side[:, best, cut, chosen] for side in (left, right)], axis=2)
+        feature = self._candidates(nodes)[best, chosen]
+        children = self._add_children(nodes[chosen], feature, cut, sides, may_split[chosen])
 
         self._attempts[nodes] += 1
-        has_untried = self._attempts[nodes] * candidates.shape[1] < self._width
-        self.open = np.concatenate([waiting, nodes[may_split & ~can_split & has_untried]])
-
-        chosen = np.flatnonzero(may_split & can_split)
-        best = found[chosen].argmax(axis=1)
-        cut = purity[:, chosen, best].argmax(axis=0)
-        sides = np.stack([left[:, cut, chosen, best], right[:, cut, chosen, best]], axis=2)
-        self._add_children(nodes[chosen], candidates[chosen, best], cut, sides.reshape(3, -1))
+        has_untried = self._attempts[nodes] * self.rules.per_split < self.rules.width
+        is_mixed = sides.all(axis=0)
+        is_small = (rows[chosen].sum(axis=1) <= hand_over)[:, None]
+        retrying = nodes[is_wanted & ~is_possible & has_untried]
+        still_open = np.concatenate([waiting, retrying, children[is_mixed & ~is_small]])
+        self.open = still_open[self.tree[still_open].argsort(kind="stable")]
+        self.pending = np.concatenate([self.pending, children[is_mixed & is_small]])
+
+    def finish(self, records: np.ndarray) -> "Growth":
+        """Grow to the end on ``records``, which are all the rows that reach the tops."""
+        codes = np.ascontiguousarray(records["codes"])
+        sample = self.sample(records, self.tops)
+        sample = sample.only(sample.draws > 0)
+        while len(self.open):
+            place_of = self.places(self.open)
+            sample = sample.only(place_of.take(sample.node) >= 0)
+            self.split(*self.count(self.open, codes, sample, place_of.take(sample.node)))
+            sample = sample._replace(node=self.splits.step(codes, sample.row, sample.node))
+        return self
+
+    def held_out_votes(self, records: np.ndarray) -> np.ndarray:
+        """Per row and shape, the votes of the trees that left the row out."""
+        codes, node_votes = np.ascontiguousarray(records["codes"]), as_votes(self.shares)
+        node_votes[self.pending] = 0
+        rules, votes = self.rules, np.zeros((len(records), len(self.rules.sizes)), np.int64)
+        for top, tree in zip(self.tops, self.tree):
+            rows = np.flatnonzero(records["fold"] == rules.left_out(tree))
+            by_limit = node_votes.take(self.splits.walk(codes, rows, top), axis=0)
+            votes[rows] += by_limit[:, rules.limit_of_shape] * (rules.rank(tree) < rules.sizes)
+        return votes
 
     def to_table(self) -> pa.Table:
-        """The finished nodes, with each test as a feature's ``slot`` and the last code on the left."""
+        """The decided nodes, with each test as a feature's ``slot`` and the last code to go left."""
         is_leaf = self.splits.children[:, 0] == np.arange(len(self.tree))
-        good, bad, rows = self._totals
         nodes = {
             "tree_id": self.tree,
             "number": self.number,
             "slot": pa.array(self.splits.feature, pa.int32(), mask=is_leaf),
             "cut": pa.array(self.splits.threshold, pa.int32(), mask=is_leaf),
-            "risk_share": bad / (good + bad).clip(1),
-            "rows": rows.astype(np.int64),
+            "risk_share": self.shares[:, 0],
         }
-        return pa.table(nodes).filter(~self.pending & (rows > 0))
-
-    def _may_split(self, totals: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        is_mixed = (totals[GOOD] > 0) & (totals[BAD] > 0)
-        is_shallow = numbers >> self._shape.max_depth == 0
-        return is_mixed & is_shallow & (totals[ROWS] >= self._shape.min_samples_split)
-
-    def _add_children(
-        self, parents: np.ndarray, features: np.ndarray, cuts: np.ndarray, totals: np.ndarray
-    ) -> None:
-        new = len(self.tree) + np.arange(2 * len(parents))
-        numbers = (2 * self.number[parents, None] + [0, 1]).ravel()
-        growing, is_small = self._may_split(totals, numbers), totals[ROWS] <= self._hand_over
-        for column, values in zip(self.splits, (features, cuts, new.reshape(-1, 2))):
+        return pa.table(nodes).filter(self.places(self.pending) < 0)
+
+    def _candidates(self, nodes: np.ndarray) -> np.ndarray:
+        """One column per node: the square root of all features, drawn at random."""
+        rules = self.rules
+        luck = _mix(_mix(rules.rank(self.tree[nodes]), rules.seed), self.number[nodes])
+        turns = self._attempts[nodes] * rules.per_split + np.arange(rules.per_split)[:, None]
+        return rules.feature_orders[luck % _FEATURE_ORDERS, turns % rules.width]
+
+    def _add_children(self, parents, feature, cut, sides, may_split) -> np.ndarray:
+        children = len(self.tree) + np.arange(2 * len(parents))
+        for column, values in zip(self.splits, (feature, cut, children.reshape(-1, 2))):
             column[parents] = values
-        self.splits = Splits(*map(np.concatenate, zip(self.splits, _leaves(new))))
+        numbers = 2 * self.number[parents, None] + [0, 1]
+        shares = np.where(may_split[:, None], _share(sides)[..., None], self.shares[parents, None])
+        self.splits = Splits(*map(np.concatenate, zip(self.splits, _leaves(children))))
         self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
-        self.number = np.concatenate([self.number, numbers])
-        self.open = np.concatenate([self.open, new[growing & ~is_small]])
-        self.pending = np.concatenate([self.pending, growing & is_small])
-        self._totals = np.concatenate([self._totals, totals], axis=1)
-        self._attempts = np.concatenate([self._attempts, np.zeros_like(new)])
+        self.number = np.concatenate([self.number, numbers.ravel()])
+        self.shares = np.concatenate([self.shares, shares.reshape(-1, self.shares.shape[1])])
+        self._attempts = np.concatenate([self._attempts, np.zeros_like(children)])
+        return children.reshape(-1, 2)
+
+
+def _mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+    """SplitMix64 (Steele et al., 2014): output number ``salt`` of the streams seeded by ``keys``."""
+    x = keys.astype(np.uint64) + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB
+    return x ^ (x >> 31)
 
 
 def _leaves(nodes: np.ndarray) -> Splits:
-    return Splits(np.zeros_like(nodes), np.zeros(len(nodes), np.uint8), np.column_stack([nodes] * 2))
+    return Splits(np.zeros_like(nodes), np.zeros_like(nodes, np.uint8), np.stack([nodes] * 2, 1))
+
+
+def _share(draws: np.ndarray) -> np.ndarray:
+    """The bad share of good and bad ``draws``; one half where there are none."""
+    good, bad = draws
+    return np.where(good + bad > 0, bad / np.maximum(good + bad, 1), 0.5)
 
 
-def _purity(side: np.ndarray) -> np.ndarray:
-    """The side's draws times one minus its Gini impurity."""
-    return (side[GOOD] ** 2 + side[BAD] ** 2) / (side[GOOD] + side[BAD]).clip(1)
+def _purity(draws: np.ndarray) -> np.ndarray:
+    """A side's term in the sum that the split of least Gini impurity maximises."""
+    good, bad = draws
+    return np.where(good + bad > 0, bad * bad / np.maximum(good + bad, 1), -np.inf)

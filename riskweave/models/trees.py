@@ -1,4 +1,4 @@
-"""Array forms of decision trees, for the work that one task does on one batch of rows."""
+"""Decision trees as arrays, so that a task can walk a whole batch of rows at once."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ROOT = "T"
+# Trees vote in whole multiples of this, so that a sum of votes does not depend on their order.
+VOTE_UNIT = 2.0**-44
+_STEPS_BETWEEN_CHECKS = 3
 
 
 class ForestShape(NamedTuple):
@@ -26,99 +29,67 @@ class Splits(NamedTuple):
     children: np.ndarray
 
     def step(self, values: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Move ``rows`` one level down: left if the value is at most the threshold."""
-        tested = values.take(rows * values.shape[1] + self.feature[at])
-        return self.children.take(2 * at + ~(tested <= self.threshold[at]))
-
-    def walk(self, values: np.ndarray, root: int) -> np.ndarray:
-        """The node at which each row's walk from ``root`` ends."""
-        ends = np.full(len(values), root)
-        rows, at = np.arange(len(values)), ends.copy()
-        while len(rows):
-            ends[rows] = reached = self.step(values, rows, at)
-            moved = reached != at
-            rows, at = rows[moved], reached[moved]
+        """Move ``rows`` one level down from ``at``: left if the value is at most the threshold."""
+        tested = values.take(rows * values.shape[1] + self.feature.take(at))
+        return self.children.take(2 * at + (tested > self.threshold.take(at)))
+
+    def walk(self, values: np.ndarray, rows: np.ndarray, start: np.ndarray | int) -> np.ndarray:
+        """The nodes at which the walks of ``rows`` from ``start`` end."""
+        at = ends = np.full(len(rows), start)
+        walking = np.arange(len(rows))
+        while len(walking):
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                before, at = at, self.step(values, rows, at)
+            ends[walking] = at
+            moving = np.flatnonzero(at != before)
+            walking, rows, at = walking.take(moving), rows.take(moving), at.take(moving)
         return ends
 
-    def sum_shares(self, values: np.ndarray, roots: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Per row, the ``shares`` of its final nodes added over the trees."""
-        total = np.zeros((len(values), shares.shape[1]), shares.dtype)
-        for root in roots:
-            total += shares[self.walk(values, root)]
-        return total
-
-
-def link(nodes: pa.Table, names: Sequence[str]) -> tuple[Splits, np.ndarray]:
-    """The splits of a node table, and its roots in tree order.
-
-    A walk ends at a node that lacks a threshold, a feature among ``names``, or the wanted child.
-    """
-
-    def positions(wanted: pa.Array, among: pa.Array) -> np.ndarray:
-        return pc.index_in(wanted, value_set=among).fill_null(-1).to_numpy().astype(np.intp)
-
-    paths = nodes["node_path"].cast(pa.string())
-    keys = pc.binary_join_element_wise(nodes["tree_id"].cast(pa.string()), paths, ":")
-    feature = positions(nodes["feature"].cast(pa.string()), pa.array(names, pa.string()))
-    threshold = nodes["threshold"].to_numpy()
-    children = np.column_stack(
-        [positions(pc.binary_join_element_wise(keys, side, ""), keys) for side in "LR"]
-    )
-    leads_on = (children >= 0) & ((feature >= 0) & ~np.isnan(threshold))[:, None]
-    children = np.where(leads_on, children, np.arange(len(nodes))[:, None])
-    roots = np.flatnonzero(pc.equal(paths, ROOT).to_numpy())
-    roots = roots[np.argsort(nodes["tree_id"].to_numpy()[roots])]
-    return Splits(feature.clip(0), threshold, children), roots
-
-
-def node_shares(nodes: pa.Table, splits: Splits, shapes: Sequence[ForestShape]) -> np.ndarray:
-    """What a walk that ends at each node would yield had the forest been grown to each shape.
-
-    A smaller forest is the first trees of a larger one, cut off where its own limits would have
-    stopped the growth. Without ``shapes`` the forest is taken as it is.
-    """
-    share = nodes["risk_share"].to_numpy()
-    if not shapes:
-        return share[:, None]
-    own = np.arange(len(nodes))
-    parent = own.copy()
-    inner, side = np.nonzero(splits.children != own[:, None])
-    parent[splits.children[inner, side]] = inner
-    depth = pc.binary_length(nodes["node_path"]).to_numpy() - 1
-    parent_rows, tree = nodes["rows"].to_numpy()[parent], nodes["tree_id"].to_numpy()
-
-    def cut_to(shape: ForestShape) -> np.ndarray:
-        grown = (depth <= shape.max_depth) & (parent_rows >= shape.min_samples_split)
-        last_grown = np.where(grown, own, parent)
-        for _ in range(int(depth.max(initial=0)).bit_length()):
-            last_grown = last_grown[last_grown]
-        return share[last_grown] * (tree < shape.n_estimators)
-
-    return np.column_stack([cut_to(shape) for shape in shapes])
-
-
-class Parcels(NamedTuple):
-    """Rows sorted by the node they reached, so that each node's rows are shuffled as one value."""
-
-    nodes: np.ndarray
-    order: np.ndarray
-    offsets: np.ndarray
+
+class Trees(NamedTuple):
+    """A table of nodes, linked up: its ``splits``, each node's ``votes``, and the ``roots``."""
+
+    splits: Splits
+    votes: np.ndarray
+    roots: np.ndarray
 
     @classmethod
-    def by_node(cls, reached: np.ndarray) -> "Parcels":
-        order = np.argsort(reached, kind="stable")
-        starts = np.flatnonzero(np.diff(reached[order], prepend=-1))
-        return cls(reached[order[starts]], order, np.append(starts, len(order)).astype(np.int32))
+    def link(cls, nodes: pa.Table, names: Sequence[str]) -> "Trees":
+        """A walk ends at a node that lacks a threshold, a feature in ``names``, or that child."""
+        feature = positions(nodes["feature"], pa.array(names, pa.string()))
+        threshold = nodes["threshold"].to_numpy()
+        keys = node_keys(nodes)
+        children = np.column_stack([positions(node_keys(nodes, turn), keys) for turn in "LR"])
+        leads_on = (children >= 0) & ((feature >= 0) & ~np.isnan(threshold))[:, None]
+        children = np.where(leads_on, children, np.arange(len(nodes))[:, None])
+        return cls(
+            Splits(feature.clip(0), threshold, children),
+            as_votes(nodes["risk_share"].to_numpy()),
+            np.flatnonzero(pc.equal(nodes["node_path"], ROOT).to_numpy()),
+        )
+
+    def ends(self, values: np.ndarray, root: int) -> np.ndarray:
+        """Where every row's walk through one tree ends."""
+        return self.splits.walk(values, np.arange(len(values)), root)
+
+
+def as_votes(shares: np.ndarray) -> np.ndarray:
+    """Shares of high risk as whole numbers of ``VOTE_UNIT``."""
+    return np.rint(shares / VOTE_UNIT).astype(np.int64)
+
+
+def mean_share(votes: str, trees: int) -> str:
+    """SQL for the mean share behind summed ``votes``, to twelve decimals."""
+    return f"rint({votes} * {VOTE_UNIT}D / {trees} * 1e12) / 1e12"
 
-    def pack(self, matrix: np.ndarray) -> pa.Array:
-        offsets = self.offsets * matrix.shape[1] * matrix.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.take(self.order, axis=0))]
-        return pa.Array.from_buffers(pa.binary(), len(self.nodes), buffers)
 
-    def pack_keys(self, keys: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(self.offsets, keys.take(self.order))
+def node_keys(nodes: pa.Table, turn: str = "") -> pa.ChunkedArray:
+    """A text that identifies each node, or with a ``turn`` that child of it."""
+    parts = (nodes[column].cast(pa.string()) for column in ("tree_id", "node_path"))
+    return pc.binary_join_element_wise(pc.binary_join_element_wise(*parts, ":"), turn, "")
 
 
-def unpack(parcels: pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
-    """The rows of several packed parcels as one matrix."""
-    return np.frombuffer(b"".join(parcels.to_pylist()), dtype).reshape(-1, width)
+def positions(wanted: pa.ChunkedArray, among: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Where each ``wanted`` text is found, or -1."""
+    found = pc.index_in(wanted.cast(pa.string()), value_set=among)
+    return found.fill_null(-1).to_numpy().astype(np.intp)

@@ -1,24 +1,29 @@
-"""Grid searches by cross-validated ROC-AUC, on stored customers that have a ``fold``."""
+"""Grid searches by cross-validated ROC-AUC, on coded customers that have a ``fold``."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 from statistics import fmean
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import in_parallel, materialize, union_all
-from riskweave.models.forest import Forest
-from riskweave.models.forest_training import Levels, grow_forest
-from riskweave.models.logistic import LogisticFit, LogisticSettings, fit_logistic, sigmoid
+from riskweave.models.forest_training import ForestTrainer
+from riskweave.models.logistic import (
+    LogisticFit,
+    LogisticSettings,
+    fit_logistic,
+    sigmoid,
+    with_intercept,
+)
 from riskweave.models.trees import ForestShape
-from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
+from riskweave.operators.feature_set import FeatureSet, as_lists
 from riskweave.operators.metrics import roc_auc
 from riskweave.operators.splits import FOLDS, require_both_classes
+from riskweave.operators.woe import WoeCoding
 from riskweave.schemas import LABEL
 
 # The candidate settings of both searches. Depth 30 stands for unlimited.
@@ -29,9 +34,11 @@ FOREST_GRID = tuple(ForestShape(*point) for point in product((10, 20, 30), (2, 5
 
 _FOLD_NUMBERS = range(1, FOLDS + 1)
 
+Settings = TypeVar("Settings", LogisticSettings, ForestShape)
+
 
 @dataclass(frozen=True)
-class Search[Settings]:
+class Search(Generic[Settings]):
     """Every candidate's held-out ROC-AUC in each fold, and the folds' sizes."""
 
     fold_aucs: dict[Settings, list[float]]
@@ -53,52 +60,45 @@ def tune_logistic(
 
     Fitting every candidate on all folds as well costs no further pass over the rows.
     """
+    training = training.keeping(LABEL, "fold").materialized()
     require_both_classes(training.rows, at_least=FOLDS)
     problems = list(product(grid, (*_FOLD_NUMBERS, None)))
     fits = dict(zip(problems, fit_logistic(training, problems)))
-    by_fold = {f: np.array([fits[c, f].coefficients for c in grid]) for f in _FOLD_NUMBERS}
-    width, candidates = len(training.names), len(grid)
+    # Candidates that arrived at the same coefficients are scored once.
+    coefficients = [[fits[settings, f].coefficients for f in _FOLD_NUMBERS] for settings in grid]
+    models, model_of = np.unique(coefficients, axis=0, return_inverse=True)
 
     @F.arrow_udf("array<double>")
     def held_out(features: pa.Array, folds: pa.Array) -> pa.Array:
-        x, log_odds = as_matrix(features, width), np.empty((len(features), candidates))
-        for fold, fitted in by_fold.items():
-            rows = folds.to_numpy() == fold
-            log_odds[rows] = np.einsum("rf,cf->rc", x[rows], fitted[:, :-1]) + fitted[:, -1]
+        x = with_intercept(features, models.shape[2])
+        log_odds = np.empty((len(x), len(models)))
+        for index in range(models.shape[1]):
+            rows = folds.to_numpy() == index + 1
+            log_odds[rows] = np.einsum("rf,mf->rm", x[rows], models[:, index])
         return as_lists(sigmoid(log_odds))
 
-    search = _evaluate(training.rows.withColumn("probabilities", held_out("features", "fold")), grid)
+    scores = training.rows.withColumn("probabilities", held_out("features", "fold"))
+    search = _evaluate(scores, dict(zip(grid, model_of.ravel().tolist())))
     return search, fits[search.best, None]
 
 
 def tune_forest(
-    training: FeatureSet, grid: Sequence[ForestShape] = FOREST_GRID
+    training: FeatureSet, coding: WoeCoding, grid: Sequence[ForestShape] = FOREST_GRID
 ) -> tuple[Search[ForestShape], DataFrame]:
-    """The search, and the node table of the best candidate grown on all folds.
-
-    Each fold grows one forest that contains all candidates, and one walk scores them all.
-    """
+    """The search, and the node table of the best candidate grown on all folds."""
     require_both_classes(training.rows, at_least=FOLDS)
-    depths, smallest_splits, sizes = zip(*grid)
-    largest = ForestShape(max(depths), min(smallest_splits), max(sizes))
-    levels = Levels.of(training)
-
-    def held_out(fold: int) -> DataFrame:
-        nodes = grow_forest(training.where(f"fold != {fold}"), largest, levels=levels)
-        forest = Forest(materialize(nodes), training.names, grid)
-        return forest.probabilities(training.where(f"fold = {fold}"), "customer_id")
-
-    scores = in_parallel(training.rows.sparkSession, *(partial(held_out, f) for f in _FOLD_NUMBERS))
-    search = _evaluate(union_all(scores), grid)
-    return search, grow_forest(training, search.best, levels=levels)
+    trainer = ForestTrainer(training, coding)
+    scores = trainer.cross_validate(grid, FOLDS)
+    search = _evaluate(scores, {shape: position for position, shape in enumerate(grid)})
+    return search, trainer.grow(search.best)
 
 
-def _evaluate[Settings](scores: DataFrame, grid: Sequence[Settings]) -> Search[Settings]:
-    """Judge held-out rows that have one of ``probabilities`` per candidate."""
-    each = F.posexplode("probabilities").alias("candidate", "probability")
-    aucs = roc_auc(scores.select("fold", LABEL, each), ["candidate", "fold"])
-    found = {(row.candidate, row.fold): row for row in aucs.collect()}
+def _evaluate(scores: DataFrame, positions: dict[Settings, int]) -> Search[Settings]:
+    """Judge held-out rows, whose ``probabilities`` hold each candidate's at its position."""
+    probabilities = F.posexplode_outer("probabilities").alias("position", "probability")
+    aucs = roc_auc(scores.select("fold", LABEL, probabilities), ["position", "fold"])
+    found = {(row.position, row.fold): row for row in aucs.collect()}
     return Search(
-        {c: [found[i, fold].roc_auc for fold in _FOLD_NUMBERS] for i, c in enumerate(grid)},
+        {c: [found[at, fold].roc_auc for fold in _FOLD_NUMBERS] for c, at in positions.items()},
         [found[0, fold].positives + found[0, fold].negatives for fold in _FOLD_NUMBERS],
     )

@@ -1,22 +1,28 @@
-"""Cut many numeric features into bins at once, and count the rows in each bin."""
+"""Cut many numeric features into bins at once, and count the rows in each bin.
+
+Every kind of binning returns one row per ``feature`` and ``bin_no`` from 1, empty bins too, with
+its ``lower_edge`` and ``upper_edge``, its ``weight`` in rows, and how many of these are ``bad``.
+"""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskweave.execution import materialize, small_frame
+from riskweave.execution import aggregate, materialize, small_frame
 from riskweave.functions.constants import by_slot
 from riskweave.functions.numbers import cuts_below
 from riskweave.operators.feature_set import FeatureSet
-from riskweave.operators.quantiles import HAS_VALUE, SKETCH_ACCURACY, exact_quantiles
+from riskweave.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
 from riskweave.schemas import LABEL
 
 BINS = 5
+_SUMS = {"weight": "sum(weight)", "bad": "sum(bad)"}
+_BIN_SCHEMA = "feature string, bin_no int, lower_edge double, upper_edge double"
 
 
 @dataclass(frozen=True)
@@ -24,8 +30,7 @@ class Distribution:
     """The non-null values of several features.
 
     ``rows`` holds a feature's ``slot`` in ``names``, a ``value``, and the number of rows it stands
-    for as ``weight``. If those rows are labelled, ``bad`` counts the high-risk ones. Whatever is
-    collected from a distribution has one row per feature.
+    for as ``weight``. If those rows are labelled, ``bad`` counts the high-risk ones.
     """
 
     rows: DataFrame
@@ -33,46 +38,45 @@ class Distribution:
 
     @classmethod
     def of(cls, features: FeatureSet) -> "Distribution":
-        bad = [f"{LABEL} AS bad"] if LABEL in features.rows.columns else []
-        values = features.by_slot().where(HAS_VALUE)
-        return cls(values.selectExpr("slot", "value", "1 AS weight", *bad), features.names)
-
-    @property
-    def measures(self) -> list[str]:
-        return [column for column in ("weight", "bad") if column in self.rows.columns]
+        bad = LABEL if LABEL in features.rows.columns else "0"
+        values = features.by_slot().where("value IS NOT NULL AND NOT isnan(value)")
+        return cls(values.selectExpr("*", "1 AS weight", f"{bad} AS bad"), features.names)
 
     def condensed(self) -> "Distribution":
         """Store one row per distinct value, so that later passes need not read the source again."""
-        sums = [F.sum(measure).alias(measure) for measure in self.measures]
-        return Distribution(materialize(self.rows.groupBy("slot", "value").agg(*sums)), self.names)
+        distinct = aggregate(self.rows, ["slot", "value"], **_SUMS)
+        return Distribution(materialize(distinct), self.names)
 
-    def per_feature[T](self, found: Iterable[tuple[int, T]], default: T) -> list[T]:
-        """Arrange ``(slot, item)`` pairs by slot, with ``default`` for features without values."""
-        items = dict(found)
-        return [items.get(slot, default) for slot in range(len(self.names))]
+    def per_feature(self, **aggregates: str) -> list[Row]:
+        """One row of ``slot`` and SQL aggregates for each feature that has values."""
+        return aggregate(self.rows, ["slot"], **aggregates).collect()
 
     def quantiles(self, parts: int) -> list[list[float] | None]:
         """Each feature's exact cuts into equal ``parts``, from minimum to maximum."""
-        return self.per_feature(exact_quantiles(self.rows, ["slot"], parts).collect(), None)
+        found = exact_quantiles(self.rows, parts)
+        return [
+            [quantile.value for quantile in found[slot]] if slot in found else None
+            for slot in range(len(self.names))
+        ]
 
 
 @dataclass(frozen=True)
-class Bins:
-    """One feature's bin ``edges`` as reported, and as ``cuts`` each inner bin's largest value."""
+class Edges:
+    """One feature's bin edges as ``reported``, and as ``cuts`` each inner bin's largest value."""
 
-    edges: Sequence[float] = ()
-    cuts: Sequence[float] = ()
+    reported: Sequence[float | None]
+    cuts: Sequence[float]
 
     @classmethod
-    def between(cls, points: Iterable[float]) -> "Bins":
+    def between(cls, points: Iterable[float]) -> "Edges":
         """Bins between the distinct ``points``, each with its upper edge. One point is one bin."""
-        edges = sorted(set(_finite(points)))
+        edges = sorted(set(map(_finite, points)))
         return cls(edges * 2 if len(edges) == 1 else edges, edges[1:-1])
 
     @classmethod
-    def equal_width(cls, low: float, high: float, count: int, upper_included: bool) -> "Bins":
+    def equal_width(cls, low: float, high: float, count: int, upper_included: bool) -> "Edges":
         """``count`` bins of one width. Values meet edges as decimals: 3.6 is on 6 * 3 / 5."""
-        start, end = (_as_decimal(bound) for bound in _finite([low, high]))
+        start, end = _as_decimal(low), _as_decimal(high)
         if start == end:
             start, end = start - Fraction(1, 2), end + Fraction(1, 2)
         edges = [start + (end - start) * step / count for step in range(count + 1)]
@@ -86,82 +90,88 @@ class Bins:
         return cls([float(e) for e in edges], [largest_value_under(e) for e in edges[1:-1]])
 
 
-def quantile_bins(distribution: Distribution, count: int = BINS) -> list[Bins]:
-    """Bins between exact quantiles. Equal edges merge, so tied values always share a bin."""
-    return [Bins.between(points or ()) for points in distribution.quantiles(count)]
-
+def quantile_bins(distribution: Distribution, count: int = BINS) -> DataFrame:
+    """Bins between exact quantiles. Equal edges merge, so tied values always share a bin.
 
-def sketched_quantile_bins(features: FeatureSet, count: int = BINS) -> list[Bins]:
-    """Bins between the exact extremes and sketched quantiles, found in one pass."""
+    The search for the quantiles has already counted the rows up to each, so no pass is added.
+    """
+    bins = []
+    for slot, (lowest, *others) in exact_quantiles(distribution.rows, count).items():
+        uppers = sorted({upper for upper in others if upper.value > lowest.value}) or others[-1:]
+        for bin_no, (lower, upper) in enumerate(pairwise([lowest, *uppers]), 1):
+            edges = _finite(lower.value), _finite(upper.value)
+            counts = upper.weight - lower.weight, upper.bad - lower.bad
+            bins.append((distribution.names[slot], bin_no, *edges, *counts))
+    schema = f"{_BIN_SCHEMA}, weight bigint, bad bigint"
+    return small_frame(distribution.rows.sparkSession, bins, schema)
+
+
+def sketched_quantile_bins(distribution: Distribution, count: int = BINS) -> DataFrame:
+    """Bins between the exact extremes and sketched quantiles: two passes, whatever the size."""
     shares = ", ".join(f"{step / count}D" for step in range(1, count))
-    points = [
-        F.expr(
-            f"concat(array(min(features[{slot}]), max(features[{slot}])), "
-            f"percentile_approx(features[{slot}], array({shares}), {SKETCH_ACCURACY}))"
-        )
-        for slot in range(len(features.names))
-    ]
-    return [Bins.between(found or ()) for found in features.rows.agg(*points).first()]
+    sketches = distribution.per_feature(
+        low="min(value)",
+        inner=f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})",
+        high="max(value)",
+    )
+    edges = {slot: Edges.between([low, *inner, high]) for slot, low, inner, high in sketches}
+    return count_bins(distribution, edges)
 
 
-def equal_width_bins(distribution: Distribution, count: int = BINS) -> list[Bins]:
+def equal_width_bins(distribution: Distribution, count: int = BINS) -> DataFrame:
     """Equal-width bins, no more than a feature has values, with the first edge lowered by 0.1%."""
-    # A theta sketch keeps every hash until it has seen thousands, so small counts are exact.
-    distinct = F.theta_sketch_estimate(F.theta_sketch_agg("value"))
-    ranges = distribution.rows.groupBy("slot").agg(F.min("value"), F.max("value"), distinct)
 
-    def bins(low: float, high: float, values: int) -> Bins:
-        even = Bins.equal_width(low, high, min(count, values), upper_included=True)
-        return Bins([low - (high - low) * 0.001, *even.edges[1:]], even.cuts)
+    def edges(low: float, high: float, values: int) -> Edges:
+        even = Edges.equal_width(low, high, min(count, values), upper_included=True)
+        return Edges([low - (high - low) * 0.001, *even.reported[1:]], even.cuts)
 
-    found = [(slot, bins(low, high, n)) for slot, low, high, n in ranges.collect() if n > 1]
-    return distribution.per_feature(found, Bins())
+    # A theta sketch keeps every hash until it has seen thousands, so small counts are exact.
+    ranges = distribution.per_feature(
+        low="min(value)", high="max(value)", n="theta_sketch_estimate(theta_sketch_agg(value))"
+    )
+    varying = {slot: edges(low, high, n) for slot, low, high, n in ranges if low < high}
+    return count_bins(distribution, varying)
 
 
-def histogram_bins(distribution: Distribution, count: int) -> list[Bins]:
+def histogram_bins(distribution: Distribution, count: int) -> DataFrame:
     """Equal-width bins that include their lower edge; the last includes both."""
-    ranges = distribution.rows.groupBy("slot").agg(F.min("value"), F.max("value")).collect()
-    found = [
-        (slot, Bins.equal_width(low, high, count, upper_included=False))
-        for slot, low, high in ranges
-    ]
-    return distribution.per_feature(found, Bins())
+    edges = {
+        slot: Edges.equal_width(low, high, count, upper_included=False)
+        for slot, low, high in distribution.per_feature(low="min(value)", high="max(value)")
+    }
+    return count_bins(distribution, edges)
 
 
 def with_bin(values: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
     """Add the ``bin``, from 0, of each ``value`` among the cuts of its ``slot``."""
     search = cuts_below("value", "_cuts", max(map(len, cuts), default=0))
-    with_cuts = values.withColumn("_cuts", by_slot(cuts, "array<double>"))
-    return with_cuts.withColumn("bin", F.expr(search)).drop("_cuts")
+    with_cuts = values.selectExpr("*", f"{by_slot(cuts, 'array<double>')} AS _cuts")
+    return with_cuts.selectExpr("* EXCEPT (_cuts)", f"{search} AS bin")
 
 
-def count_bins(distribution: Distribution, bins: Sequence[Bins]) -> DataFrame:
-    """One row per ``feature`` and ``bin_no`` from 1, empty bins too, with edges and counts."""
+def count_bins(distribution: Distribution, edges: Mapping[int, Edges]) -> DataFrame:
+    """Count the rows between the ``edges`` of each slot that has some."""
     layout = small_frame(
         distribution.rows.sparkSession,
         (
-            (slot, index, name, index + 1, lower, upper)
-            for slot, name in enumerate(distribution.names)
-            for index, (lower, upper) in enumerate(pairwise(bins[slot].edges))
+            (slot, index, distribution.names[slot], index + 1, lower, upper)
+            for slot, feature in edges.items()
+            for index, (lower, upper) in enumerate(pairwise(feature.reported))
         ),
-        "slot int, bin int, feature string, bin_no int, lower_edge double, upper_edge double",
-    )
-    counts = (
-        with_bin(distribution.rows, [feature.cuts for feature in bins])
-        .groupBy("slot", "bin")
-        .agg(*(F.sum(measure).alias(measure) for measure in distribution.measures))
+        f"slot int, bin int, {_BIN_SCHEMA}",
     )
-    # There are no more counts than rows in the layout.
+    cuts = [edges[slot].cuts if slot in edges else () for slot in range(len(distribution.names))]
+    counts = aggregate(with_bin(distribution.rows, cuts), ["slot", "bin"], **_SUMS)
+    # There is at most one count per feature and bin.
     counted = layout.join(F.broadcast(counts), ["slot", "bin"], "left")
-    return counted.fillna(0, distribution.measures).drop("slot", "bin")
+    return counted.fillna(0, list(_SUMS)).drop("slot", "bin")
 
 
 def _as_decimal(value: float) -> Fraction:
-    return Fraction(repr(value))
+    return Fraction(repr(_finite(value)))
 
 
-def _finite(values: Iterable[float]) -> list[float]:
-    values = list(values)
-    if not all(map(math.isfinite, values)):
+def _finite(value: float) -> float:
+    if not math.isfinite(value):
         raise ValueError("A feature with infinite values cannot be cut into bins.")
-    return values
+    return value

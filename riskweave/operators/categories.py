@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import MAX_BROADCAST_ROWS
+from riskweave.execution import aggregate, fits_broadcast
+from riskweave.functions.constants import constant
 from riskweave.operators.running_totals import ranked
 from riskweave.schemas import CATEGORY_COLUMNS
 
@@ -14,34 +15,38 @@ SLOT_COLUMNS = {
     "channel_id": "channel_slot",
     "pricing_strategy": "pricing_slot",
 }
+# By column and then by code point; pricing strategies are ordered as numbers.
+VOCABULARY_ORDER = ("column_no", "as_number", "category")
+# A value is frequent if it holds more than one part in this many of its column's rows.
+MAX_FREQUENT_VALUES = 100_000
 
 
 def category_values(transactions: DataFrame, *keep: str) -> DataFrame:
     """One row per transaction and non-null category column: ``column_name`` and ``category``."""
-    as_text = [F.col(column).cast("string").alias(column) for column in CATEGORY_COLUMNS]
+    as_text = [F.expr(f"string({column}) AS {column}") for column in CATEGORY_COLUMNS]
     values = transactions.unpivot(list(keep), as_text, "column_name", "category")
     return values.where("category IS NOT NULL")
 
 
-def fit_vocabulary(transactions: DataFrame) -> DataFrame:
-    """Every category value with its ``feature`` name, ``slot`` and number of transactions.
+def category_counts(transactions: DataFrame) -> DataFrame:
+    """Every category value with its ``feature`` name, ``transactions`` and ``VOCABULARY_ORDER``.
 
-    Slots run from 0 by column and then by code point; pricing strategies are ordered as numbers.
+    Combinations of values are counted first, which takes one lookup per transaction, not five.
     """
-    column_no = F.array_position(F.lit(list(CATEGORY_COLUMNS)), F.col("column_name"))
-    as_number = F.expr("if(column_name = 'pricing_strategy', int(category), NULL)")
-    counts = (
-        category_values(transactions)
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("transactions"))
-        .withColumns({"column_no": column_no, "as_number": as_number})
-    )
-    return ranked(counts, [], ["column_no", "as_number", "category"]).selectExpr(
-        "column_name",
-        "category",
+    combinations = aggregate(transactions, CATEGORY_COLUMNS, uses="count(*)")
+    values = category_values(combinations, "uses")
+    return aggregate(values, ["column_name", "category"], transactions="sum(uses)").selectExpr(
+        "*",
         "concat(column_name, '_', category) AS feature",
-        "int(rank - 1) AS slot",
-        "transactions",
+        f"array_position({constant(CATEGORY_COLUMNS, 'array<string>')}, column_name) AS column_no",
+        "if(column_name = 'pricing_strategy', int(category), 0) AS as_number",
+    )
+
+
+def fit_vocabulary(transactions: DataFrame) -> DataFrame:
+    """Every category value with its ``feature`` name, ``slot`` from 0, and ``transactions``."""
+    return ranked(category_counts(transactions), [], VOCABULARY_ORDER).selectExpr(
+        "column_name", "category", "feature", "int(rank - 1) AS slot", "transactions"
     )
 
 
@@ -50,28 +55,27 @@ def one_hot(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     A null or unknown value has a null slot.
     """
-    totals = vocabulary.groupBy("column_name").agg(F.count("*"), F.sum("transactions")).collect()
-    sizes = {column: (values, rows) for column, values, rows in totals}
+    totals = aggregate(vocabulary, ["column_name"], entries="count(*)", uses="sum(transactions)")
+    sizes = {column: (entries, uses) for column, entries, uses in totals.collect()}
     encoded = transactions
     for column in CATEGORY_COLUMNS:
-        entries = vocabulary.where(F.col("column_name") == column)
+        entries = vocabulary.where(f"column_name = '{column}'")
         encoded = _with_slot(encoded, column, entries, *sizes.get(column, (0, 0)))
-    return encoded.withColumn("width", F.lit(sum(values for values, _ in sizes.values())))
+    return encoded.withColumn("width", F.lit(sum(entries for entries, _ in sizes.values())))
 
 
-def _with_slot(rows: DataFrame, column: str, entries: DataFrame, values: int, total: int) -> DataFrame:
-    """Look up one column among its ``values`` entries, which were counted in ``total`` rows."""
+def _with_slot(rows: DataFrame, column: str, entries: DataFrame, size: int, uses: int) -> DataFrame:
+    """Look up one column among its ``size`` entries, which were counted in ``uses`` rows."""
     slot = SLOT_COLUMNS[column]
 
     def look_up(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.select(F.col("category").alias("_category"), F.col("slot").alias(slot))
-        same = F.col(column).cast("string") == F.col("_category")
-        return left.join(right, same, "left").drop("_category")
+        right = right.selectExpr("category AS _category", f"slot AS {slot}")
+        return left.join(right, F.expr(f"string({column}) = _category"), "left").drop("_category")
 
-    if values <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(size):
         return look_up(rows, F.broadcast(entries))
-    # Only so many values can each hold more than this share. The others are too rare to be hot.
-    frequent = entries.where(F.col("transactions") > total / MAX_BROADCAST_ROWS)
+    # Frequent values are few enough to broadcast, and the others too rare to be hot keys.
+    frequent = entries.where(F.col("transactions") > uses / MAX_FREQUENT_VALUES)
     tried = look_up(rows, F.broadcast(frequent))
     is_rare = F.isnull(slot) & F.isnotnull(column)
     return tried.where(~is_rare).unionByName(look_up(tried.where(is_rare).drop(slot), entries))

@@ -1,13 +1,16 @@
-"""The full customer feature table: fixed statistics plus one count per category value."""
+"""Customer features: the fixed statistics, plus counts of the category values a customer used."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, small_frame
+from riskweave.execution import aggregate, collect_bounded, small_frame
 from riskweave.operators import rfm
-from riskweave.operators.categories import category_values, fit_vocabulary
-from riskweave.operators.customer_totals import STATISTICS, customer_totals
-from riskweave.operators.feature_set import FeatureSet
+from riskweave.operators.categories import VOCABULARY_ORDER, category_counts, category_values
+from riskweave.operators.customer_totals import STATISTICS, Category, customer_totals
+from riskweave.operators.feature_set import FeatureSet, feature_array
+from riskweave.schemas import CATEGORY_COLUMNS, built_name
 
 # A value per customer and category stops making sense well before this. The sparse forms in
 # ``categories`` have no limit.
@@ -16,50 +19,64 @@ MAX_DENSE_CATEGORIES = 50_000
 MAX_COUNTED_IN_PLACE = 256
 
 
-def customer_features(transactions: DataFrame, vocabulary: DataFrame | None = None) -> FeatureSet:
-    """Every customer's features, with their recency, frequency and monetary value beside them.
+def feature_names(transactions: DataFrame) -> tuple[str, ...]:
+    """The features that ``transactions`` give rise to: statistics, category counts, row count."""
+    values = category_counts(transactions).select(*VOCABULARY_ORDER, "feature")
+    found = sorted(collect_bounded(values, MAX_DENSE_CATEGORIES, "category values"))
+    *leading, last = STATISTICS
+    return (*leading, *(value.feature for value in found), last)
+
+
+def customer_features(transactions: DataFrame, names: Sequence[str] | None = None) -> FeatureSet:
+    """Every customer's features, beside ``last_start``, ``frequency`` and ``monetary``.
 
-    Without a stored ``vocabulary`` the categories are those found in ``transactions``.
+    By default these are all features of ``transactions``. The ``names`` of an earlier run lay out
+    later data in the same way; with them, this works on streams too.
     """
-    vocabulary = fit_vocabulary(transactions) if vocabulary is None else vocabulary
-    entries = vocabulary.select("slot", "column_name", "category", "feature")
-    entries = sorted(collect_bounded(entries, MAX_DENSE_CATEGORIES, "category values"))
-    categories = [(entry.column_name, entry.category) for entry in entries]
+    names = feature_names(transactions) if names is None else tuple(names)
+    counted = [name for name in names if name not in STATISTICS]
+    categories = [_category_of(name) for name in counted]
     if len(categories) <= MAX_COUNTED_IN_PLACE:
-        totals = customer_totals(transactions, categories)
+        totals, count = customer_totals(transactions, categories), "category_{}"
     else:
-        totals = _join_category_counts(customer_totals(transactions), transactions, categories)
-
-    *leading, last = STATISTICS
-    leading_values = ", ".join(STATISTICS[name] for name in leading)
+        used = _used_categories(transactions, categories)
+        totals = customer_totals(transactions).join(used, "customer_id", "left")
+        count = "coalesce(used[{}], 0)"
+    formulas = STATISTICS | {name: count.format(i) for i, name in enumerate(counted)}
     customers = totals.selectExpr(
         "customer_id",
         "time_max AS last_start",
         "row_count AS frequency",
         "value_total AS monetary",
-        f"concat(array({leading_values}), category_counts, array({STATISTICS[last]})) AS features",
+        f"{feature_array([formulas[name] for name in names])} AS features",
     )
-    rows = rfm.with_recency(customers, transactions.select("start_time"))
-    names = (*leading, *(entry.feature for entry in entries), last)
-    return FeatureSet(rows.select("customer_id", *rfm.MEASURES, "features"), names)
+    return FeatureSet(customers, names)
 
 
-def _join_category_counts(
-    totals: DataFrame, transactions: DataFrame, categories: list[tuple[str, str]]
-) -> DataFrame:
-    """Count only the categories that a customer used, and fill in the zeros afterwards."""
-    slots = small_frame(
-        totals.sparkSession,
-        ((*category, slot) for slot, category in enumerate(categories)),
-        "column_name string, category string, slot int",
-    )
-    used = (
-        category_values(transactions.where("customer_id IS NOT NULL"), "customer_id")
-        .join(F.broadcast(slots), ["column_name", "category"])
-        .groupBy("customer_id", "slot")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, count))) AS used"))
+def features_with_rfm(transactions: DataFrame) -> FeatureSet:
+    """All features, rounded, beside the measures that a customer's segment is found from."""
+    features = customer_features(transactions).rounded()
+    measured = rfm.with_recency(features.rows, transactions.select("start_time"))
+    return features.with_rows(measured).keeping("customer_id", *rfm.MEASURES)
+
+
+def _category_of(feature: str) -> Category:
+    name = built_name(feature)
+    for column in CATEGORY_COLUMNS:
+        if name.startswith(f"{column}_"):
+            return column, name.removeprefix(f"{column}_")
+    raise ValueError(f"The feature {feature!r} cannot be computed from transactions.")
+
+
+def _used_categories(transactions: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """Per customer, a map from a position in ``categories`` to its count, without zeros."""
+    positions = small_frame(
+        transactions.sparkSession,
+        ((*category, position) for position, category in enumerate(categories)),
+        "column_name string, category string, position int",
     )
-    dense = f"transform(sequence(0, {len(categories) - 1}), slot -> coalesce(used[slot], 0))"
-    return totals.join(used, "customer_id", "left").withColumn("category_counts", F.expr(dense))
+    values = category_values(transactions.where("customer_id IS NOT NULL"), "customer_id")
+    known = values.join(F.broadcast(positions), ["column_name", "category"])
+    counts = aggregate(known, ["customer_id", "position"], uses="count(*)")
+    entries = "collect_list(struct(position, uses))"
+    return aggregate(counts, ["customer_id"], used=f"map_from_entries({entries})")

@@ -7,11 +7,13 @@ before the shuffle, so a customer with a third of all rows costs one row per tas
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskweave.functions.times import calendar_fields
-from riskweave.schemas import REQUEST_CATEGORIES, REQUEST_FEATURES, REQUEST_MEASURES, TRANSACTION
+from riskweave.execution import aggregate
+from riskweave.functions.constants import text_constant
+from riskweave.functions.numbers import sum_or_zero
+from riskweave.functions.times import CALENDAR_FIELDS
+from riskweave.schemas import TRANSACTION
 
 # The prefix of each group of statistics, and the column that it describes.
 _MONEY = {"amount": "amount", "value": "txn_value"}
@@ -23,6 +25,9 @@ _CALENDAR = {
     "dayofyear": "day_of_year",
 }
 
+# A category column's name and one of its values, as text.
+Category = tuple[str, str]
+
 
 def _totals() -> dict[str, str]:
     totals = {
@@ -30,17 +35,17 @@ def _totals() -> dict[str, str]:
         "time_count": "count(start_time)",
         "time_max": "max(start_time)",
         "fraud_count": "count(fraud_result)",
-        "fraud_total": "coalesce(sum(fraud_result), 0)",
+        "fraud_total": sum_or_zero("fraud_result"),
     }
     for name, column in _MONEY.items():
         totals[f"{name}_count"] = f"count({column})"
-        totals[f"{name}_total"] = f"coalesce(sum({column}), 0)"
+        totals[f"{name}_total"] = sum_or_zero(column)
         totals[f"{name}_min"] = f"min({column})"
         totals[f"{name}_max"] = f"max({column})"
-        totals[f"{name}_scatter"] = f"coalesce(regr_sxx({column}, {column}), 0)"
+        totals[f"{name}_scatter"] = f"coalesce(var_pop({column}) * count({column}), 0)"
     for name, column in _CALENDAR.items():
-        totals[f"{name}_total"] = f"coalesce(sum({column}), 0)"
-        totals[f"{name}_squares"] = f"coalesce(sum({column} * {column}), 0)"
+        totals[f"{name}_total"] = sum_or_zero(column)
+        totals[f"{name}_squares"] = sum_or_zero(f"{column} * {column}")
     return totals
 
 
@@ -49,20 +54,23 @@ def _statistics() -> dict[str, str]:
     for name in _MONEY:
         std = f"sqrt({name}_scatter / ({name}_count - 1))"
         formulas[f"{name}_sum"] = f"{name}_total"
-        formulas[f"{name}_mean"] = f"try_divide({name}_total, {name}_count)"
+        formulas[f"{name}_mean"] = f"{name}_total / greatest({name}_count, 1)"
         formulas[f"{name}_std"] = f"if({name}_min < {name}_max, {std}, 0)"
-        formulas[f"{name}_min"] = f"{name}_min"
-        formulas[f"{name}_max"] = f"{name}_max"
+        formulas[f"{name}_min"] = f"coalesce({name}_min, 0)"
+        formulas[f"{name}_max"] = f"coalesce({name}_max, 0)"
     for name in _CALENDAR:
-        # Calendar fields are whole numbers, so this difference is exact.
-        total, squares = (f"CAST({name}_{part} AS decimal(19))" for part in ("total", "squares"))
-        scatter = f"double({squares} * time_count - {total} * {total}) / time_count"
-        formulas[f"{name}_mean"] = f"try_divide({name}_total, time_count)"
-        formulas[f"{name}_std"] = f"if(time_count > 1, sqrt({scatter} / (time_count - 1)), 0)"
-    formulas["fraudresult_sum"] = "fraud_total"
-    formulas["fraudresult_mean"] = "try_divide(fraud_total, fraud_count)"
-    formulas["transaction_count"] = "row_count"
-    return {name: f"coalesce(double({formula}), 0D)" for name, formula in formulas.items()}
+        # Whole numbers have exact squared distances to a whole centre, so nothing cancels.
+        mean = f"{name}_total / greatest(time_count, 1)"
+        centre = f"floor({mean} + 0.5D)"
+        rest = f"({name}_total - {centre} * time_count)"
+        around_centre = f"{name}_squares - {centre} * ({name}_total + {rest})"
+        variance = f"({around_centre} - pow({rest}, 2) / time_count) / (time_count - 1)"
+        formulas[f"{name}_mean"] = mean
+        formulas[f"{name}_std"] = f"if(time_count > 1, sqrt({variance}), 0)"
+    formulas["fraudresult_sum"] = "double(fraud_total)"
+    formulas["fraudresult_mean"] = "fraud_total / greatest(fraud_count, 1)"
+    formulas["transaction_count"] = "double(row_count)"
+    return formulas
 
 
 _TOTALS = _totals()
@@ -70,20 +78,15 @@ _TOTALS = _totals()
 STATISTICS = _statistics()
 
 
-def customer_totals(
-    transactions: DataFrame, categories: Sequence[tuple[str, str]] | None = None
-) -> DataFrame:
-    """One row of totals per customer.
+def customer_totals(transactions: DataFrame, categories: Sequence[Category] = ()) -> DataFrame:
+    """One row of totals per customer; works on streams too.
 
-    Given ``categories``, pairs of a column and a value, ``category_counts`` holds the customer's
-    number of rows with each.
+    ``category_0``, ``category_1`` and so on count the customer's rows in the given ``categories``.
     """
-    aggregates = [F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()]
-    if categories is not None:
-        counts = F.array(*(_count_of(column, value) for column, value in categories))
-        aggregates.append(counts.cast("array<bigint>").alias("category_counts"))
-    known = transactions.where("customer_id IS NOT NULL").withColumns(calendar_fields())
-    return known.groupBy("customer_id").agg(*aggregates)
+    counts = {f"category_{i}": _count_of(*category) for i, category in enumerate(categories)}
+    fields = (f"{field} AS {name}" for name, field in CALENDAR_FIELDS.items())
+    known = transactions.where("customer_id IS NOT NULL").selectExpr("*", *fields)
+    return aggregate(known, ["customer_id"], **_TOTALS, **counts)
 
 
 def add_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,8 +101,8 @@ def add_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
             return added
         # Squared deviations also grow by the distance between the two means (Chan et al., 1979).
         n, m = f"new.{prefix}_count", f"old.{prefix}_count"
-        gap = f"(new.{prefix}_total / {n} - old.{prefix}_total / {m})"
-        return f"{added} + if({n} > 0 AND {m} > 0, {gap} * {gap} * {n} * {m} / ({n} + {m}), 0)"
+        gap = f"new.{prefix}_total / {n} - old.{prefix}_total / {m}"
+        return f"{added} + if({n} > 0 AND {m} > 0, pow({gap}, 2) * {n} * {m} / ({n} + {m}), 0)"
 
     both = new.alias("new").join(stored.alias("old"), "customer_id", "left")
     return both.selectExpr("customer_id", *(f"{merged(name)} AS {name}" for name in _TOTALS))
@@ -111,16 +114,6 @@ def statistics(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("customer_id", *columns)
 
 
-def request_features(transactions: DataFrame) -> DataFrame:
-    """Each customer's 35 request features and ``last_start``; works on streams too."""
-    counts = [f"category_counts[{slot}]" for slot in range(len(REQUEST_CATEGORIES))]
-    formulas = [*(STATISTICS[name.lower()] for name in REQUEST_MEASURES), *counts, "row_count"]
-    return customer_totals(transactions, list(REQUEST_CATEGORIES.values())).selectExpr(
-        "customer_id",
-        *(f"{formula} AS {name}" for name, formula in zip(REQUEST_FEATURES, formulas, strict=True)),
-        "time_max AS last_start",
-    )
-
-
-def _count_of(column: str, value: str) -> Column:
-    return F.count_if(F.col(column) == F.lit(value).cast(TRANSACTION[column].dataType))
+def _count_of(column: str, value: str) -> str:
+    typed = f"CAST({text_constant(value)} AS {TRANSACTION[column].dataType.simpleString()})"
+    return f"count(*) FILTER (WHERE {column} = {typed})"

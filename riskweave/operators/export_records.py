@@ -4,19 +4,27 @@ Spark's CSV reader repairs stray quotes and pads short records without telling.
 be rejected instead, with a reason, so the format is checked here with column expressions.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField
 
+from riskweave.functions.times import TIME_TO_THE_SECOND, utc_time
 from riskweave.schemas import DOUBLE, EXPORT_RECORD, INT, TIME
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _HEADER_OR_BLANK = r"\A(?:TransactionId,|[ \t\r]*+\z)"
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]{_CLOCK}:[0-5][0-9](?:Z|[+-]{_CLOCK})?\z"
 _NUMBERS = {DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?\z", INT: r"\A-?[0-9]++\z"}
 
+_WITHOUT_RETURN = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+# A record's unquoted fields, or null if a quote is out of place.
+_FIELDS = f"""
+CASE WHEN NOT contains(record, '"') THEN split(record, ',')
+WHEN record RLIKE r'{_RECORD}' THEN transform(
+    regexp_extract_all(concat(record, ','), r'({_FIELD}),'),
+    f -> if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)
+) END
+"""
+
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Give every line a ``status`` and an ``outcome``; type the accepted, keep the others' text.
@@ -25,40 +33,31 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     ``bad_time``, ``bad_number`` and ``ok``. The outcome is ``accepted``, ``skipped`` or
     ``quarantined``; storing the lines partitioned by it yields all outputs in one pass.
     """
-    line = ["line_id", "file_name", "line_text"]
-    trimmed = "if(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text)"
-    texts = (
-        lines.selectExpr(*line, f"{trimmed} AS record")
-        .select(*line, _fields(F.col("record")).alias("fields"))
+    names = EXPORT_RECORD.names
+    texts = (f"nullif(get(fields, {i}), '') AS {name}_text" for i, name in enumerate(names))
+    status = f"""
+        CASE WHEN line_text RLIKE r'{_HEADER_OR_BLANK}' THEN 'skipped'
+        WHEN fields IS NULL OR size(fields) != {len(names)} THEN 'bad_shape'
+        WHEN transaction_id IS NULL THEN 'no_id'
+        WHEN {_any_unreadable(TIME)} THEN 'bad_time'
+        WHEN {_any_unreadable(DOUBLE, INT)} THEN 'bad_number'
+        ELSE 'ok' END
+    """
+    return (
+        lines.selectExpr("*", f"{_WITHOUT_RETURN} AS record")
+        .selectExpr("*", f"{_FIELDS} AS fields")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in EXPORT_RECORD))
+        .selectExpr("*", f"{status} AS status")
         .selectExpr(
-            *line,
-            f"size(fields) <=> {len(EXPORT_RECORD)} AS has_shape",
-            *(
-                f"nullif(get(fields, {position}), '') AS {name}_text"
-                for position, name in enumerate(EXPORT_RECORD.names)
-            ),
+            "line_id",
+            "file_name",
+            "if(status = 'ok', NULL, line_text) AS line_text",
+            "status",
+            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in names),
+            "decode(status, 'ok', 'accepted', 'skipped', 'skipped', 'quarantined') AS outcome",
         )
     )
-    typed = texts.withColumns(
-        {f.name: _typed(F.col(f"{f.name}_text"), f.dataType) for f in EXPORT_RECORD}
-    )
-    status = (
-        F.when(F.col("line_text").rlike(_HEADER_OR_BLANK), "skipped")
-        .when(~F.col("has_shape"), "bad_shape")
-        .when(F.isnull("transaction_id"), "no_id")
-        .when(_any_unreadable(TIME), "bad_time")
-        .when(_any_unreadable(DOUBLE, INT), "bad_number")
-        .otherwise("ok")
-    )
-    return typed.withColumn("status", status).selectExpr(
-        "line_id",
-        "file_name",
-        "if(status = 'ok', NULL, line_text) AS line_text",
-        "status",
-        *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in EXPORT_RECORD.names),
-        "CASE status WHEN 'ok' THEN 'accepted' WHEN 'skipped' THEN 'skipped' "
-        "ELSE 'quarantined' END AS outcome",
-    )
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -72,39 +71,17 @@ def quarantined(judged: DataFrame) -> DataFrame:
     return rejected.select("line_id", "file_name", "line_text", "status")
 
 
-def parse_strictly(lines: DataFrame) -> DataFrame:
-    """The typed transactions of lines that must all fit; one that does not fails the job."""
-    judged = judge_lines(lines.where(~F.col("line_text").rlike(_HEADER_OR_BLANK)))
-    problem = F.format_string("%s in %s: %s", "status", "file_name", "line_text")
-    record = F.when(F.col("status") == "ok", F.struct(*EXPORT_RECORD.names))
-    return judged.select(F.inline(F.array(record.otherwise(F.raise_error(problem)))))
-
-
-def _fields(record: Column) -> Column:
-    """The record's unquoted fields, or null if a quote is out of place."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain = F.when(~record.contains('"'), F.split(record, ","))
-    return plain.when(record.rlike(_RECORD), F.transform(quoted, unquote))
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
+def _typed(field: StructField) -> str:
     """The field's value, or null if its text is not written as the type demands."""
-    if data_type == TIME:
-        sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-        minutes = F.substring(text, 21, 2).cast(INT) * 60 + F.substring(text, 24, 2).cast(INT)
-        offset = F.when(F.length(text) > 20, sign * minutes).otherwise(0)
-        local = F.substring(text, 1, 19).try_cast(TIME)
-        return F.when(text.rlike(_TIME), local - F.make_dt_interval(mins=offset))
-    if data_type in _NUMBERS:
-        return F.when(text.rlike(_NUMBERS[data_type]), text.try_cast(data_type))
+    text = f"{field.name}_text"
+    if field.dataType == TIME:
+        return utc_time(text, TIME_TO_THE_SECOND)
+    if field.dataType in _NUMBERS:
+        number = f"try_cast({text} AS {field.dataType.simpleString()})"
+        return f"if({text} RLIKE r'{_NUMBERS[field.dataType]}', {number}, NULL)"
     return text
 
 
-def _any_unreadable(*data_types: DataType) -> Column:
+def _any_unreadable(*data_types: DataType) -> str:
     names = [field.name for field in EXPORT_RECORD if field.dataType in data_types]
-    return F.expr(" OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names))
+    return " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names)

@@ -1,7 +1,7 @@
 """Rows with a vector of named numbers: the form in which features pass between operators.
 
 Feature names come from the data. They may differ only in case, or hold commas and quotes, which
-Spark column names cannot. One array column also keeps plans the same size for any number of
+makes them unfit as column names. One array column also keeps plans small for any number of
 features.
 """
 
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.execution import materialize, small_frame
-from riskweave.functions.constants import by_slot, constant
+from riskweave.functions.constants import by_slot
+from riskweave.functions.numbers import six_decimals
+from riskweave.schemas import built_name
 
 _MAX_COLUMN_NAME = 80
 
@@ -34,9 +36,13 @@ class FeatureSet:
         cls, frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     ) -> "FeatureSet":
         """Gather numeric ``columns`` into features, beside the ``keep`` columns."""
-        values = ", ".join(f"double(`{column}`)" for column in columns)
-        rows = frame.selectExpr(*keep, f"CAST(array({values}) AS array<double>) AS features")
-        return cls(rows, tuple(columns))
+        values = feature_array([f"`{column}`" for column in columns])
+        return cls(frame.selectExpr(*keep, f"{values} AS features"), tuple(columns))
+
+    @classmethod
+    def from_wide(cls, frame: DataFrame, names: Sequence[str], keep: Sequence[str]) -> "FeatureSet":
+        """Gather the features ``names`` from a table that ``wide`` has laid out."""
+        return cls(cls.from_columns(frame, column_names(names), keep).rows, tuple(names))
 
     @property
     def other_columns(self) -> list[str]:
@@ -45,8 +51,11 @@ class FeatureSet:
     def with_rows(self, rows: DataFrame) -> "FeatureSet":
         return FeatureSet(rows, self.names)
 
-    def with_values(self, values: Column) -> "FeatureSet":
-        return self.with_rows(self.rows.withColumn("features", values))
+    def with_column(self, name: str, column: Column) -> "FeatureSet":
+        return self.with_rows(self.rows.withColumn(name, column))
+
+    def with_values(self, expression: str) -> "FeatureSet":
+        return self.with_column("features", F.expr(expression))
 
     def where(self, condition: Column | str) -> "FeatureSet":
         return self.with_rows(self.rows.where(condition))
@@ -57,28 +66,34 @@ class FeatureSet:
     def materialized(self) -> "FeatureSet":
         return self.with_rows(materialize(self.rows))
 
+    def slots_of(self, names: Sequence[str]) -> list[int | None]:
+        """Where each of ``names`` is, under either spelling of a category count."""
+        slot_of = {built_name(name): slot for slot, name in enumerate(self.names)}
+        return [slot_of.get(built_name(name)) for name in names]
+
     def select(self, names: Sequence[str]) -> "FeatureSet":
         """The features ``names``, in that order. One that this set lacks is null."""
         if tuple(names) == self.names:
             return self
-        slot_of = {name: slot for slot, name in enumerate(self.names)}
-        slots = constant([slot_of.get(name) for name in names], "array<int>")
-        values = F.transform(slots, lambda slot: F.col("features")[slot])
-        return FeatureSet(self.with_values(values).rows, tuple(names))
+        values = ["NULL" if slot is None else f"features[{slot}]" for slot in self.slots_of(names)]
+        return FeatureSet(self.with_values(feature_array(values)).rows, tuple(names))
 
-    def rounded(self, decimals: int = 6) -> "FeatureSet":
+    def rounded(self) -> "FeatureSet":
         """Round away summation noise, which could move a value across an edge or a threshold."""
-        rounding = f"if(value = rint(value), value, round(value, {decimals}))"
-        return self.with_values(F.expr(f"transform(features, value -> {rounding})"))
+        return self.with_values(f"transform(features, value -> {six_decimals('value')})")
 
     def by_slot(self) -> DataFrame:
         """One row per input row and feature, with its ``slot`` and ``value``."""
-        return self.rows.select(*self.other_columns, F.posexplode("features").alias("slot", "value"))
+        # The inner form would compute the array twice more, to filter out empty ones beforehand.
+        explode = "posexplode_outer" if self.names else "posexplode"
+        return self.rows.selectExpr(*self.other_columns, f"{explode}(features) AS (slot, value)")
 
     def long(self, value_name: str) -> DataFrame:
         """One row per input row and feature, with its ``slot``, ``feature`` name and value."""
-        named = self.by_slot().withColumn("feature", by_slot(self.names, "string"))
-        return named.withColumnRenamed("value", value_name)
+        name = by_slot(self.names, "string")
+        return self.by_slot().selectExpr(
+            *self.other_columns, "slot", f"{name} AS feature", f"value AS {value_name}"
+        )
 
     def wide(self) -> DataFrame:
         """One column per feature, named as ``dictionary`` lists."""
@@ -93,6 +108,11 @@ class FeatureSet:
         return small_frame(self.rows.sparkSession, entries, schema)
 
 
+def feature_array(values: Sequence[str]) -> str:
+    """SQL for the ``features`` column that holds these numeric expressions."""
+    return f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
+
+
 def column_names(names: Sequence[str]) -> list[str]:
     """A distinct plain column name for every feature.
 

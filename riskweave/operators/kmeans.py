@@ -19,11 +19,11 @@ from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.rfm import MEASURES
 from riskweave.operators.scaling import Scale, Scaler
 from riskweave.operators.segments import MAX_ITERATIONS, Assignment, Centres, Point, assign_all
+from riskweave.schemas import SEED
 
 log = logging.getLogger(__name__)
 
 SEGMENTS = 3
-SEED = 42
 MAX_GRID_CELLS = 20_000
 _CELLS_PER_DEVIATION = 12.0
 _SEEDINGS = 4
@@ -69,7 +69,9 @@ def fit_kmeans(
 
     unsettled = list(range(len(counts)))
     for _ in range(MAX_ITERATIONS):
-        steps = [(fits[i].centres, _advance(customers, space, fits[i], counts[i])) for i in unsettled]
+        steps = [
+            (fits[i].centres, _advance(customers, space, fits[i], counts[i])) for i in unsettled
+        ]
         following = dict(zip(unsettled, assign_all(customers, steps)))
         unsettled = [i for i in unsettled if not _is_settled(space, fits[i], following[i])]
         if not unsettled:
@@ -111,7 +113,7 @@ def _grid(points: FeatureSet) -> tuple[np.ndarray, np.ndarray]:
     while True:
         cells = points.rows.groupBy(*(F.expr(f"rint(asinh({z}) * {resolution}D)") for z in axes))
         summary = cells.agg(*(F.expr(f"round(avg({z}), 9)") for z in axes), F.count("*"))
-        rows = summary.limit(MAX_GRID_CELLS + 1).collect()
+        rows = summary.take(MAX_GRID_CELLS + 1)
         if len(rows) <= MAX_GRID_CELLS:
             table = np.array(sorted(rows), dtype=float).reshape(-1, 2 * len(axes) + 1)
             return table[:, len(axes) : -1], table[:, -1]

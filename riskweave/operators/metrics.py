@@ -6,71 +6,107 @@ Input rows hold the group keys, the outcome ``is_high_risk``, and a ``prediction
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import materialize
+from riskweave.execution import aggregate, materialize
+from riskweave.functions.constants import constant
 from riskweave.functions.numbers import ratio
 from riskweave.operators.quantiles import SKETCH_ACCURACY
-from riskweave.operators.running_totals import running_totals
+from riskweave.operators.running_totals import SLICE, in_slices, running_totals
 from riskweave.schemas import LABEL, RANDOM_FOREST
 
-_USABLE = f"{LABEL} IN (0, 1) AND probability BETWEEN 0 AND 1"
-_CLASSES = {"positives": f"{_USABLE} AND {LABEL} = 1", "negatives": f"{_USABLE} AND {LABEL} = 0"}
+_USABLE = f"{LABEL} IN (0, 1) AND probability >= 0 AND probability <= 1"
+_CLASSES = {"positives": 1, "negatives": 0}
+_CLASS_SUMS = {name: f"sum({name})" for name in _CLASSES}
 _OUTCOME_AND_PREDICTION = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
+_RATES = (
+    f"{ratio('tp + tn', 'tp + fp + tn + fn')} AS accuracy",
+    f"{ratio('tp', 'tp + fp')} AS precision",
+    f"{ratio('tp', 'tp + fn')} AS recall",
+    f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1",
+)
 _SKETCH_POINTS = 2_000
 _BANDS = 10
 
 
+def predicted_label(probability: str) -> str:
+    """SQL for 1 above even odds, else 0."""
+    return f"int({probability} > 0.5D)"
+
+
 def confusion_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Confusion counts, accuracy, and class 1's precision, recall and F1, 0 where undefined."""
-    cells = [
-        F.expr(f"count_if({LABEL} = {outcome} AND prediction = {prediction}) AS {name}")
+    cells = {
+        name: f"count(*) FILTER (WHERE {LABEL} = {outcome} AND prediction = {prediction})"
         for name, (outcome, prediction) in _OUTCOME_AND_PREDICTION.items()
-    ]
-    tp, fp, tn, fn = map(F.col, _OUTCOME_AND_PREDICTION)
-    usable = tp + fp + tn + fn
-    counts = predictions.groupBy(*keys).agg(*cells, F.count("*").alias("rows"))
-    return counts.select(
-        *keys,
-        *_OUTCOME_AND_PREDICTION,
-        (F.col("rows") - usable).alias("skipped"),
-        ratio(tp + tn, usable).alias("accuracy"),
-        ratio(tp, tp + fp).alias("precision"),
-        ratio(tp, tp + fn).alias("recall"),
-        ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
-    )
+    }
+    counts = aggregate(predictions, keys, **cells, scored="count(*)")
+    return counts.selectExpr(*keys, *cells, "scored - (tp + fp + tn + fn) AS skipped", *_RATES)
 
 
 def roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What flagging all rows at or above each distinct probability would catch."""
-    tp, fp = F.col("positives_running"), F.col("negatives_running")
-    return _by_threshold(scores.where(_USABLE), keys).select(
+    counts = count_by_threshold(scores.where(_USABLE), keys, "probability")
+    tp, fp = "positives_running", "negatives_running"
+    return running_totals(counts, keys, [F.desc("threshold")], list(_CLASSES)).selectExpr(
         *keys,
         "threshold",
-        tp.alias("tp"),
-        fp.alias("fp"),
-        ratio(tp, "positives_total").alias("recall"),
-        ratio(fp, "negatives_total").alias("false_positive_rate"),
-        ratio(tp, tp + fp).alias("precision"),
+        f"{tp} AS tp",
+        f"{fp} AS fp",
+        f"{ratio(tp, 'positives_total')} AS recall",
+        f"{ratio(fp, 'negatives_total')} AS false_positive_rate",
+        f"{tp} / ({tp} + {fp}) AS precision",
     )
 
 
+def best_cutoffs(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The point of a ``roc_curve`` that separates the classes best, the highest one on ties.
+
+    The gap there between the flagged shares of both classes is the Kolmogorov-Smirnov statistic.
+    """
+    gap = "round(recall - false_positive_rate, 12) AS ks_statistic"
+    point = f"struct({gap}, threshold, tp, fp, recall, false_positive_rate, precision)"
+    return aggregate(curve, keys, best=f"max({point})").select(*keys, "best.*")
+
+
 def roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact share of positive-negative pairs ranked right, ties counting half.
+    """The exact share of positive-negative pairs ranked right; null if a class is absent."""
+    return area_under_curve(_count_by_probability(scores, keys), keys)
+
+
+def count_by_threshold(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """The ``positives`` and ``negatives`` at each distinct ``score``; a null score counts none."""
+    counts = {
+        name: f"count(threshold) FILTER (WHERE {LABEL} = {label})"
+        for name, label in _CLASSES.items()
+    }
+    return aggregate(rows.withColumn("threshold", F.expr(score)), [*keys, "threshold"], **counts)
+
+
+def area_under_curve(counts: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+    """The ``roc_auc`` of ``count_by_threshold``, ties counting half, and sums of the ``totals``.
 
-    Pairs are counted from running totals, never formed. The share is null if a class is absent.
+    Pairs are counted, never formed: first those within each slice of the sorted thresholds, then
+    those between slices.
     """
-    half_wins = "CAST(negatives AS decimal(18)) * (2 * positives_running - positives)"
-    half_pairs = "2D * sum(positives) * sum(negatives)"
-    return (
-        _by_threshold(scores, keys)
-        .groupBy(*keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in _CLASSES),
-            F.expr(f"try_divide(double(sum({half_wins})), {half_pairs}) AS roc_auc"),
-        )
+    groups = ", ".join(keys)
+    above = f"sum(positives) OVER (PARTITION BY {groups}, {SLICE} ORDER BY threshold DESC)"
+    slices = aggregate(
+        in_slices(counts, keys, [F.desc("threshold")]).selectExpr("*", f"{above} AS through"),
+        [*keys, SLICE],
+        **_CLASS_SUMS,
+        **{name: f"sum({term})" for name, term in totals.items()},
+        wins="sum(negatives * (through - positives / 2))",
+    )
+    earlier = f"sum(positives) OVER (PARTITION BY {groups} ORDER BY {SLICE}) - positives"
+    pairs = "double(sum(positives)) * sum(negatives)"
+    return aggregate(
+        slices.selectExpr("*", f"double({earlier}) AS earlier"),
+        keys,
+        **_CLASS_SUMS,
+        **{name: f"sum({name})" for name in totals},
+        roc_auc=f"try_divide(sum(wins + negatives * earlier), {pairs})",
     )
 
 
@@ -80,73 +116,84 @@ def sketched_roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each class is stood in for by evenly spaced quantiles of its probabilities. That misplaces its
     distribution by at most half a step plus the sketch's rank error, however the values crowd.
     """
-    shares = F.lit((np.arange(_SKETCH_POINTS) + 0.5) / _SKETCH_POINTS)
-    sketches = scores.groupBy(*keys).agg(
-        *(F.expr(f"count_if({member}) AS {name}") for name, member in _CLASSES.items()),
-        *(
-            F.percentile_approx(
-                F.expr(f"if({member}, probability, NULL)"), shares, SKETCH_ACCURACY
-            ).alias(f"{name}_at")
-            for name, member in _CLASSES.items()
-        ),
+    shares = constant([(i + 0.5) / _SKETCH_POINTS for i in range(_SKETCH_POINTS)], "array<double>")
+    sketch = f"percentile_approx(probability, {shares}, {SKETCH_ACCURACY})"
+    members = {name: f"FILTER (WHERE {_USABLE} AND {LABEL} = {y})" for name, y in _CLASSES.items()}
+    sketches = aggregate(
+        scores,
+        keys,
+        **{name: f"count(*) {member}" for name, member in members.items()},
+        points=f"concat({sketch} {members['positives']}, {sketch} {members['negatives']})",
+    )
+    counts = aggregate(
+        sketches.selectExpr(*keys, *_CLASSES, "posexplode_outer(points) AS (place, threshold)"),
+        [*keys, *_CLASSES, "threshold"],
+        hits=f"sum(int(place < {_SKETCH_POINTS}))",
+        misses=f"sum(int(place >= {_SKETCH_POINTS}))",
     )
-    points = F.posexplode_outer(F.concat("positives_at", "negatives_at")).alias("place", "threshold")
-    above = F.sum("hits").over(Window.partitionBy(*keys).orderBy(F.desc("threshold")))
-    estimate = F.sum(F.expr("misses * (above - hits / 2)")) / _SKETCH_POINTS**2
-    return (
-        sketches.select(*keys, *_CLASSES, points)
-        .groupBy(*keys, *_CLASSES, "threshold")
-        .agg(
-            F.expr(f"sum(int(place < {_SKETCH_POINTS})) AS hits"),
-            F.expr(f"sum(int(place >= {_SKETCH_POINTS})) AS misses"),
-        )
-        .withColumn("above", above)
-        .groupBy(*keys, *_CLASSES)
-        .agg(estimate.alias("auc_estimate"))
+    above = f"sum(hits) OVER (PARTITION BY {', '.join(keys)} ORDER BY threshold DESC)"
+    return aggregate(
+        counts.selectExpr("*", f"{above} AS through"),
+        [*keys, *_CLASSES],
+        auc_estimate=f"sum(misses * (through - hits / 2)) / {_SKETCH_POINTS**2}",
     )
 
 
 def calibration_bands(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean probability against the observed share of bad outcomes, in bands of a tenth."""
-    band = F.expr(f"int(least(floor(probability * {_BANDS}), {_BANDS - 1})) AS band")
-    return (
-        scores.where(_USABLE)
-        .groupBy(*keys, band)
-        .agg(
-            F.count("*").alias("scored"),
-            F.sum(LABEL).alias("bad"),
-            F.avg("probability").alias("mean_probability"),
-            F.avg(LABEL).alias("observed_rate"),
-        )
+    return aggregate(
+        scores.where(_USABLE),
+        [*keys, F.expr(f"int(least(floor(probability * {_BANDS}), {_BANDS - 1})) AS band")],
+        scored="count(*)",
+        bad=f"sum({LABEL})",
+        mean_probability="avg(probability)",
+        observed_rate=f"avg({LABEL})",
+    )
+
+
+def swap_sets(predictions: DataFrame, first: str, second: str) -> DataFrame:
+    """Customers and their outcomes by the predictions of two models, among those both have judged.
+
+    A customer whom a model has judged more than once counts with its most cautious prediction.
+    """
+    verdicts = {
+        f"{model}_prediction": f"max(prediction) FILTER (WHERE model_name = '{model}')"
+        for model in (first, second)
+    }
+    answered = predictions.where("prediction IN (0, 1)")
+    outcome = f"max({LABEL}) FILTER (WHERE {LABEL} IN (0, 1))"
+    customers = aggregate(answered, ["customer_id"], **verdicts, outcome=outcome)
+    return aggregate(
+        customers.dropna(subset=list(verdicts)),
+        list(verdicts),
+        customers="count(*)",
+        known_outcomes="count(outcome)",
+        bad="count_if(outcome = 1)",
+        bad_rate="avg(outcome)",
     )
 
 
 def with_best_model(models: DataFrame) -> DataFrame:
-    """Mark the model with the highest ``roc_auc``. Ties go to the forest, then to the first name."""
+    """Mark the model with the highest ``roc_auc``. Ties go to the forest, then the first name."""
     models = materialize(models)
     best_first = [F.desc("roc_auc"), F.col("model_name") != RANDOM_FOREST, "model_name"]
-    best = models.orderBy(*best_first).limit(1).select(F.col("model_name").alias("best")).scalar()
+    best = models.orderBy(*best_first).limit(1).selectExpr("model_name AS best").scalar()
     return models.withColumn("is_best", F.col("model_name") == best)
 
 
 def compare_models(scores: DataFrame) -> DataFrame:
-    """All metrics of each ``model_name`` from its probabilities, and which model is best."""
-    scores = materialize(scores.select("model_name", LABEL, "probability"))
-    predictions = scores.withColumn("prediction", predicted_label("probability"))
-    counts = confusion_metrics(predictions, ["model_name"]).drop("skipped")
-    aucs = roc_auc(scores, ["model_name"]).select("model_name", "roc_auc")
-    return with_best_model(counts.join(aucs, "model_name"))
-
-
-def predicted_label(probability: str) -> Column:
-    """1 above even odds, else 0."""
-    return (F.col(probability) > 0.5).cast("int")
+    """All metrics of each ``model_name``, and which is best, from one pass over the scores."""
+    keys, flagged = ["model_name"], predicted_label("threshold")
+    models = area_under_curve(
+        _count_by_probability(scores, keys),
+        keys,
+        tp=f"positives * {flagged}",
+        fp=f"negatives * {flagged}",
+        tn=f"negatives * (1 - {flagged})",
+        fn=f"positives * (1 - {flagged})",
+    )
+    return with_best_model(models.selectExpr(*keys, *_OUTCOME_AND_PREDICTION, *_RATES, "roc_auc"))
 
 
-def _by_threshold(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Class counts per distinct probability, with running totals from the highest down."""
-    threshold = F.expr(f"if({_USABLE}, probability, NULL) AS threshold")
-    counts = scores.groupBy(*keys, threshold).agg(
-        *(F.expr(f"count_if({member}) AS {name}") for name, member in _CLASSES.items())
-    )
-    return running_totals(counts, keys, [F.desc("threshold")], list(_CLASSES))
+def _count_by_probability(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return count_by_threshold(scores, keys, f"if({_USABLE}, probability, NULL)")

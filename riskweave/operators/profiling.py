@@ -1,39 +1,22 @@
-"""Describe a table: missing values, summary statistics, and the data behind exploratory charts."""
+"""Describe the columns of a table: missing values, summary statistics and correlations."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskweave.execution import join_null_safe, materialize, small_frame
-from riskweave.functions.constants import by_slot, constant
-from riskweave.functions.numbers import ratio, spread_aggregates
-from riskweave.operators.binning import Distribution, count_bins, histogram_bins
-from riskweave.operators.feature_set import FeatureSet
-from riskweave.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from riskweave.execution import aggregate, small_frame
+from riskweave.functions.constants import constant, text_constant
+from riskweave.functions.numbers import ratio, spread
+from riskweave.functions.records import records
+from riskweave.operators.quantiles import SKETCH_ACCURACY
+from riskweave.operators.running_totals import running_totals
 
-HISTOGRAM_BINS = 30
-CURVE_POINTS = 200
-_FENCE_IN_IQRS = 1.5
-# Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
-_KERNEL_REACH = 39
-_NEGLIGIBLE_COUNT = 1e-9
 # 2^15 registers give distinct counts a standard error of 0.6%.
 _LOG_REGISTERS = 15
-_SUMMARY = (
-    "mean",
-    "std",
-    "min_value",
-    "quantiles[1] AS q25",
-    "quantiles[2] AS median",
-    "quantiles[3] AS q75",
-    "max_value",
-)
-
-type Quartiles = list[list[float] | None]
+_QUARTILES = {"q25": 1, "median": 2, "q75": 3}
 
 
 def numeric_columns(frame: DataFrame) -> list[str]:
@@ -41,224 +24,139 @@ def numeric_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
 
 
-def numeric_distribution(frame: DataFrame) -> Distribution:
-    """Count the distinct values of all numeric columns in one scan; every chart starts from it."""
-    return Distribution.of(FeatureSet.from_columns(frame, numeric_columns(frame))).condensed()
-
-
-def null_counts(frame: DataFrame, more: Callable[[str], list[Column]] = lambda _: []) -> DataFrame:
-    """Every column's position, type and nulls, and any ``more`` aggregates of it."""
-
-    def describe(position: int, name: str, data_type: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_no"),
-            F.lit(data_type).alias("data_type"),
-            F.expr("count(*) AS total_rows"),
-            F.expr(f"count(*) - count(`{name}`) AS null_count"),
-            *more(name),
-        )
-
-    columns = [describe(position, *column) for position, column in enumerate(frame.dtypes, 1)]
-    counts = _one_row_each(frame, columns)
-    return counts.withColumn("null_percent", ratio(100 * F.col("null_count"), "total_rows"))
+def column_overview(frame: DataFrame, described: Sequence[str] = ()) -> DataFrame:
+    """Every column's position, type and nulls, and the ``spread`` of the ``described`` ones."""
 
+    def describe(position: int, name: str, data_type: str) -> dict[str, str]:
+        nulls, statistics = f"(count(*) - count(`{name}`))", spread(f"`{name}`")
+        return {
+            "column_name": text_constant(name),
+            "column_no": str(position),
+            "data_type": text_constant(data_type),
+            "total_rows": "count(*)",
+            "null_count": nulls,
+            "null_percent": ratio(f"100 * {nulls}", "count(*)"),
+            **(statistics if name in described else dict.fromkeys(statistics, "double(NULL)")),
+        }
 
-def column_overview(frame: DataFrame) -> DataFrame:
-    """``null_counts`` together with the spread of the numeric columns."""
-    numeric = numeric_columns(frame)
-    return null_counts(frame, lambda name: spread_aggregates(name if name in numeric else None))
+    return _in_one_scan(frame, (describe(no, *column) for no, column in enumerate(frame.dtypes, 1)))
 
 
 def missing_values(overview: DataFrame) -> DataFrame:
     """The columns of an overview that hold nulls, ranked worst first."""
     # One row per column is all that this window sees.
-    rank = F.row_number().over(Window.orderBy(F.desc("null_count"), "column_name"))
+    rank = "row_number() OVER (ORDER BY null_count DESC, column_name)"
     missing = overview.where("null_count > 0")
-    return missing.select("column_name", "null_count", "null_percent", rank.alias("missing_rank"))
+    return missing.selectExpr("column_name", "null_count", "null_percent", f"{rank} AS missing_rank")
 
 
-def column_summary(overview: DataFrame, numbers: Distribution, quartiles: Quartiles) -> DataFrame:
-    """An overview together with the exact quartiles of the numeric columns."""
-    by_name = constant(dict(zip(numbers.names, quartiles)), "map<string, array<double>>")
-    return overview.withColumn("quantiles", by_name[F.col("column_name")]).selectExpr(
-        *"column_name column_no data_type total_rows null_count null_percent".split(), *_SUMMARY
-    )
+def with_quartiles(overview: DataFrame, quartiles: Mapping[str, list[float] | None]) -> DataFrame:
+    """An overview with the inner ``quartiles`` of its columns between minimum and maximum."""
+    cuts = f"{constant(quartiles, 'map<string, array<double>>')}[column_name]"
+    inner = (f"{cuts}[{part}] AS {name}" for name, part in _QUARTILES.items())
+    return overview.selectExpr("* EXCEPT (max_value)", *inner, "max_value")
 
 
 def summary_by_group(frame: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of ``columns`` within each group."""
-    keys = [group, "column_name"]
-    values = frame.unpivot(group, list(columns), "column_name", "value")
-    spread = values.groupBy(*keys).agg(*spread_aggregates("value"))
-    counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
-    summary = join_null_safe(spread, exact_quantiles(counts, keys, parts=4), keys, "left")
-    return summary.selectExpr(*keys, "value_count", *_SUMMARY)
-
-
-def histograms(numbers: Distribution, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width histograms with ``bin_no`` from 0 and each bin's ``weight``."""
-    counts = count_bins(numbers, histogram_bins(numbers, bins))
-    return counts.selectExpr(
-        "feature AS column_name", "bin_no - 1 AS bin_no", "lower_edge", "upper_edge", "weight"
-    )
-
+    """Count, mean, deviation, extremes and exact quartiles of ``columns`` within each group.
 
-def density_curves(numbers: Distribution, points: int = CURVE_POINTS) -> DataFrame:
-    """Gaussian kernel densities with Scott's bandwidth, also at the scale of the histograms.
-
-    Each distinct value is expanded only to the points that its kernel reaches.
+    Equal values are counted first. Running totals then rank them, for any number and size of groups.
     """
-    curves = _curve_parameters(numbers)
-    x = f"low + (high - low) * point_no / {points - 1}"
-
-    def point_at(offset: int) -> str:
-        return f"(value + {offset} * bandwidth - low) / (high - low) * {points - 1}"
-
-    first = f"int(greatest(floor({point_at(-_KERNEL_REACH)}), 0))"
-    last = f"int(least(ceil({point_at(_KERNEL_REACH)}), {points - 1}))"
-    masses = (
-        numbers.rows.join(F.broadcast(curves), "slot")
-        .withColumn("point_no", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn("z", F.expr(f"({x} - value) / bandwidth"))
-        .groupBy("slot", "point_no")
-        .agg(F.expr("sum(weight * exp(-z * z / 2)) AS mass"))
-    )
-    visible = f"expected_count >= {_NEGLIGIBLE_COUNT}"
-    return (
-        curves.withColumn("point_no", F.expr(f"explode(sequence(0, {points - 1}))"))
-        .join(F.broadcast(masses), ["slot", "point_no"], "left")
-        .withColumn("density", F.expr("mass / (n * bandwidth * sqrt(2 * pi()))"))
-        .withColumn("expected_count", F.expr(f"density * n * (high - low) / {HISTOGRAM_BINS}"))
-        .selectExpr(
-            "column_name",
-            "point_no",
-            f"{x} AS x",
-            f"if({visible}, density, 0D) AS density",
-            f"if({visible}, expected_count, 0D) AS expected_count",
-        )
-    )
-
-
-def box_plots(numbers: Distribution, quartiles: Quartiles) -> DataFrame:
-    """Each column's quartiles, whiskers, and number of values beyond either fence."""
-    return (
-        _with_fences(numbers.rows, numbers.names, quartiles)
-        .groupBy("column_name", "q25", "median", "q75")
-        .agg(
-            F.expr("least(min(value) FILTER (WHERE value >= low_fence), q25) AS low_whisker"),
-            F.expr("greatest(max(value) FILTER (WHERE value <= high_fence), q75) AS high_whisker"),
-            F.expr("sum(if(value < low_fence, weight, 0)) AS low_outliers"),
-            F.expr("sum(if(value > high_fence, weight, 0)) AS high_outliers"),
-        )
-    )
-
-
-def outlier_rows(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of every row with a number beyond a box plot's fence, per such number."""
-    numbers = numeric_distribution(frame)
-    values = FeatureSet.from_columns(frame, numbers.names, keep).by_slot()
-    return (
-        _with_fences(values, numbers.names, numbers.quantiles(4))
-        .where("value < low_fence OR value > high_fence")
-        .selectExpr(
-            *keep,
-            "column_name",
-            "value AS outlier_value",
-            "if(value < low_fence, 'low', 'high') AS side",
+    keys = [group, "column_name"]
+    values = frame.unpivot(group, list(columns), "column_name", "value")
+    counts = aggregate(values, [*keys, "value"], weight="count(value)", mass="sum(value)")
+    ranked = running_totals(counts, keys, ["value"], ["weight", "mass"])
+
+    def quartile(part: int) -> str:
+        position = f"(weight_total - 1) * {part}"
+        lower, upper = (
+            f"max(value) FILTER (WHERE weight_running - weight <= ({position} + {up}) div 4)"
+            for up in (0, 3)
         )
+        return f"{lower} + ({upper} - {lower}) * max({position} % 4 / 4)"
+
+    scatter = "sum(weight * pow(value - try_divide(mass_total, weight_total), 2))"
+    variance = f"if(min(value) = max(value), 0, {scatter}) / (sum(weight) - 1)"
+    return aggregate(
+        ranked,
+        keys,
+        value_count="sum(weight)",
+        mean="try_divide(sum(mass), sum(weight))",
+        std=f"if(sum(weight) > 1, sqrt({variance}), NULL)",
+        min_value="min(value)",
+        **{name: quartile(part) for name, part in _QUARTILES.items()},
+        max_value="max(value)",
     )
 
 
 def pairwise_correlations(frame: DataFrame) -> DataFrame:
     """Pearson's coefficient of all numeric columns, each pair over the rows where both are set."""
-
-    def describe(a: str, b: str) -> Column:
-        x, y = (f"if(`{q}` IS NULL, NULL, double(`{p}`))" for p, q in ((a, b), (b, a)))
-        both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        correlation = "1D" if a == b else f"greatest(-1D, least(1D, {pearson}))"
-        return F.struct(
-            constant(sorted({(a, b), (b, a)}), "array<array<string>>").alias("orders"),
-            F.expr(f"count({x}) AS pair_rows"),
-            F.expr(f"if({both_vary}, {correlation}, NULL) AS correlation"),
-        )
-
-    pairs = combinations_with_replacement(numeric_columns(frame), 2)
-    return (
-        _one_row_each(frame, [describe(a, b) for a, b in pairs])
-        .withColumn("names", F.explode("orders"))
-        .selectExpr("names[0] AS column_a", "names[1] AS column_b", "pair_rows", "correlation")
+    pairs = list(combinations_with_replacement(numeric_columns(frame), 2))
+    points = records({"x": f"double(`{a}`)", "y": f"double(`{b}`)"} for a, b in pairs)
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    found = aggregate(
+        frame.selectExpr(f"posexplode({points}) AS (pair, at)").select("pair", "at.*").dropna(),
+        ["pair"],
+        n="count(*)",
+        both_vary="min(x) < max(x) AND min(y) < max(y)",
+        pearson=f"greatest(-1D, least(1D, {pearson}))",
+    )
+    matrix = small_frame(
+        frame.sparkSession,
+        ((pair, *names) for pair, (a, b) in enumerate(pairs) for names in {(a, b), (b, a)}),
+        "pair int, column_a string, column_b string",
+    )
+    # There is at most one row per pair of columns.
+    return matrix.join(F.broadcast(found), "pair", "left").selectExpr(
+        "column_a",
+        "column_b",
+        "coalesce(n, 0) AS pair_rows",
+        "if(both_vary, if(column_a = column_b, 1D, pearson), NULL) AS correlation",
     )
 
 
 def sketched_quantiles(frame: DataFrame, percents: Sequence[int]) -> DataFrame:
     """One-pass estimates of the numeric columns' quantiles, with a bounded rank error."""
-    shares = [percent / 100 for percent in percents]
-
-    def describe(name: str) -> Column:
-        estimates = F.percentile_approx(frame[name].cast("double"), shares, SKETCH_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(frame[name]).alias("value_count"),
-            F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
-        )
-
-    sketches = _one_row_each(frame, [describe(name) for name in numeric_columns(frame)])
-    estimates = sketches.select("*", F.explode("estimates").alias("pct", "estimate"))
+    shares = constant([percent / 100 for percent in percents], "array<double>")
+    sketches = (
+        {
+            "column_name": text_constant(name),
+            "value_count": f"count(`{name}`)",
+            "estimates": f"percentile_approx(double(`{name}`), {shares}, {SKETCH_ACCURACY})",
+        }
+        for name in numeric_columns(frame)
+    )
+    each = f"explode(map_from_arrays({constant(percents, 'array<int>')}, estimates))"
+    estimates = _in_one_scan(frame, sketches).selectExpr("*", f"{each} AS (pct, estimate)")
     return estimates.select("column_name", "pct", "value_count", "estimate")
 
 
 def sketched_distinct_counts(frame: DataFrame) -> DataFrame:
-    """One-pass estimates of every column's distinct values, and exactly whether it is constant."""
-
-    def describe(name: str) -> Column:
-        hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_LOG_REGISTERS}))"
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"count(`{name}`) AS value_count"),
-            F.expr(f"{estimate} AS distinct_estimate"),
-            F.expr(f"min(`{name}`) <=> max(`{name}`) AS is_constant"),
-        )
-
-    return _one_row_each(frame, [describe(name) for name in frame.columns])
-
-
-def _one_row_each(frame: DataFrame, summaries: Sequence[Column]) -> DataFrame:
-    """Compute structs of aggregates in one scan, and return each as a row."""
-    return frame.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    """Estimates of every column's distinct values, and exactly whether it is constant.
 
+    Two different hashes prove that a column varies. Only the others are read a second time.
+    """
 
-def _with_fences(values: DataFrame, names: Sequence[str], quartiles: Quartiles) -> DataFrame:
-    box = by_slot(quartiles, "array<double>")
-    reach = _FENCE_IN_IQRS * (box[3] - box[1])
-    return values.withColumns(
-        {
-            "column_name": by_slot(names, "string"),
-            "q25": box[1],
-            "median": box[2],
-            "q75": box[3],
-            "low_fence": box[1] - reach,
-            "high_fence": box[3] + reach,
+    def sketch(name: str) -> dict[str, str]:
+        hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
+        return {
+            "column_name": text_constant(name),
+            "value_count": f"count(`{name}`)",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_LOG_REGISTERS}))",
         }
-    )
-
 
-def _curve_parameters(numbers: Distribution) -> DataFrame:
-    """The size, range and bandwidth of each column with more than one value."""
-    weighted = F.expr("sum(weight * value) / sum(weight) AS mean")
-    means = numbers.per_feature(numbers.rows.groupBy("slot").agg(weighted).collect(), None)
-    gap = F.col("value") - by_slot(means, "double")
-    spreads = numbers.rows.groupBy("slot").agg(
-        F.sum("weight"), F.min("value"), F.max("value"), F.sum(F.col("weight") * gap * gap)
-    )
+    columns = _in_one_scan(frame, map(sketch, frame.columns)).collect()
+    is_constant = {name: estimate == 0 for name, _, estimate in columns}
+    if doubtful := [name for name, _, estimate in columns if estimate == 1]:
+        [verdicts] = frame.selectExpr(*(f"min(`{c}`) = max(`{c}`)" for c in doubtful)).collect()
+        is_constant.update(zip(doubtful, verdicts))
     return small_frame(
-        numbers.rows.sparkSession,
-        (
-            (slot, numbers.names[slot], n, low, high, math.sqrt(scatter / (n - 1)) * n**-0.2)
-            for slot, n, low, high, scatter in spreads.collect()
-            if low < high
-        ),
-        "slot int, column_name string, n bigint, low double, high double, bandwidth double",
+        frame.sparkSession,
+        ((*column, is_constant[column.column_name]) for column in columns),
+        "column_name string, value_count bigint, distinct_estimate bigint, is_constant boolean",
     )
+
+
+def _in_one_scan(frame: DataFrame, summaries: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One row per set of named aggregates."""
+    return frame.selectExpr(f"{records(summaries)} AS summaries").selectExpr("inline(summaries)")

@@ -1,93 +1,127 @@
-"""Exact quantiles of groups of any size, without sorting or gathering a group.
+"""Exact quantiles of many features at once, without sorting or gathering their values.
 
-Spark's ``percentile`` keeps all distinct values of a group in one task. Here values are only
+Spark's ``percentile`` keeps all distinct values of a feature in one task. Here values are only
 counted. A first pass counts them in cells on a logarithmic scale, which shows the cell that holds
-each wanted rank. Further passes count inside those cells alone, until every wanted rank is the
-lowest or highest value of its cell. Two passes are usual, three or four on very large tables.
-
-The input is a *distribution*: rows of group keys, a ``value`` and the ``weight`` or number of rows
-that it stands for.
+each wanted rank. Further passes count inside those cells alone, until each holds a single value.
+Two passes are usual, three or four on very large tables. Only the cells that hold a wanted rank,
+two per quantile at most, leave the cluster.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import join_lookup, materialize
+from riskweave.execution import aggregate, small_frame
 
-HAS_VALUE = "value IS NOT NULL AND NOT isnan(value)"
-CELLS_PER_PASS = 65_536
-_CELLS_PER_LOG_UNIT = 32
 # Sketched quantiles are off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 5_000
+SKETCH_ACCURACY = 4_000
+# A cell with up to this many rows is counted value by value; a larger one in equal parts.
+MAX_ROWS_BY_VALUE = 65_536
+PARTS_PER_CELL = 4_096
+_LOG_CELL = "floor(signum(value) * log1p(abs(value)) * 32)"
 
 
-def exact_quantiles(distribution: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """Per group, the ``quantiles`` that cut it into equal ``parts``, minimum and maximum included.
+class Quantile(NamedTuple):
+    """A cut point, with the ``weight`` and the ``bad`` rows of all parts up to it."""
+
+    value: float
+    weight: int
+    bad: int
 
-    Quantile q is interpolated linearly at the zero-based sorted position (n - 1) * q, which is
-    worked out in whole numbers. Nulls and NaNs are ignored; a group without values has no row.
-    """
-    values = distribution.select(*keys, "value", "weight").where(HAS_VALUE)
-    scale = F.signum("value") * F.rint(F.log1p(F.abs("value")) * _CELLS_PER_LOG_UNIT)
-    counted = _count_cells(values.withColumn("below", F.lit(0)), keys, scale)
-    sized = counted.withColumn("n", F.sum("size").over(Window.partitionBy(*keys, "parent")))
-    cells = _holding_wanted_ranks(sized, keys, parts)
-
-    is_open = F.expr("low < high AND exists(ranks, rank -> rank NOT IN (below, below + size - 1))")
-    while True:
-        cells = materialize(cells)
-        open_cells, largest = cells.where(is_open).agg(F.count("*"), F.max("size")).first()
-        if not open_cells:
-            break
-        inside = join_lookup(values, cells.where(is_open).drop("ranks"), keys, open_cells)
-        finer = _count_cells(inside.where("value BETWEEN low AND high"), [*keys, "n"], _finer_cell())
-        cells = cells.where(~is_open).unionByName(_holding_wanted_ranks(finer, keys, parts))
-        if largest <= CELLS_PER_PASS:
-            break
-    return _interpolate(cells, keys, parts)
-
-
-def _finer_cell() -> Column:
-    """The value itself in a small cell; in a large one, which of its equal parts holds it."""
-    part = f"rint((value - low) / (high - low) * {CELLS_PER_PASS})"
-    return F.expr(f"if(size <= {CELLS_PER_PASS}, value, {part})")
-
-
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    """The ``size``, ``low`` and ``high`` value of each cell, and how many values lie ``below``."""
-    cells = values.groupBy(*keys, F.col("below").alias("parent"), cell.alias("cell")).agg(
-        F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    through = F.sum("size").over(Window.partitionBy(*keys, "parent").orderBy("low"))
-    return cells.withColumn("below", F.col("parent") + through - F.col("size"))
 
+class _Cell(NamedTuple):
+    """The values from ``low`` to ``high``, at ranks ``start`` to ``end - 1`` of a feature's ``n``."""
 
-def _holding_wanted_ranks(cells: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    neighbours = ", ".join(rank for part in range(parts + 1) for rank in _neighbours(part, parts))
-    ranks = f"filter(array_distinct(array({neighbours})), r -> r >= below AND r < below + size)"
-    holding = cells.select(*keys, "n", "below", "size", "low", "high", F.expr(f"{ranks} AS ranks"))
-    return holding.where("size(ranks) > 0")
+    slot: int
+    n: int
+    low: float
+    high: float
+    start: int
+    end: int
+    bad_before: int
+    bad_through: int
 
+    def is_open(self, parts: int) -> bool:
+        """Whether an inner quantile depends on how the values lie within this cell."""
+        ranks = (rank for part in range(1, parts) for rank in _neighbours(self.n, part, parts))
+        return self.low < self.high and any(self.start <= rank < self.end for rank in ranks)
 
-def _neighbours(part: int, parts: int) -> tuple[str, str]:
-    """SQL for the ranks just below and above a quantile's position."""
-    return f"(n - 1) * {part} div {parts}", f"((n - 1) * {part} + {parts - 1}) div {parts}"
 
+_CELL_SCHEMA = (
+    "slot int, n bigint, low double, high double, "
+    "start bigint, end bigint, bad_before bigint, bad_through bigint"
+)
 
-def _interpolate(cells: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    def quantile(part: int) -> str:
-        lower, upper = (f"at_rank[{rank}]" for rank in _neighbours(part, parts))
-        fraction = f"((n - 1) * {part} % {parts} / {parts})"
-        return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})"
 
-    # A group has at most two ranks per quantile.
-    at_rank = "map_from_entries(collect_list(struct(rank, if(rank = below, low, high))))"
-    groups = (
-        cells.withColumn("rank", F.explode("ranks"))
-        .groupBy(*keys, "n")
-        .agg(F.expr(at_rank).alias("at_rank"))
+def exact_quantiles(values: DataFrame, parts: int) -> dict[int, list[Quantile]]:
+    """Per ``slot``, the quantiles that cut it into equal ``parts``, from minimum to maximum.
+
+    ``values`` has rows of ``slot``, a ``value`` that is a number, the ``weight`` or number of rows
+    that it stands for, and how many of these are ``bad``. Quantile q is interpolated linearly at
+    the zero-based sorted position (n - 1) * q, which is worked out in whole numbers.
+    """
+    whole = values.selectExpr("*", "bigint(NULL) AS n", "0L AS start", "0L AS bad_before")
+    cells = _wanted_cells(whole, _LOG_CELL, parts)
+    finer_cell = (
+        f"if(end - start <= {MAX_ROWS_BY_VALUE}, value, "
+        f"floor((value - low) / (high - low) * {PARTS_PER_CELL}))"
+    )
+    while open_cells := [cell for cell in cells if cell.is_open(parts)]:
+        bounds = F.broadcast(small_frame(values.sparkSession, open_cells, _CELL_SCHEMA))
+        inside = values.join(bounds, "slot").where("value >= low AND value <= high")
+        cells = [cell for cell in cells if not cell.is_open(parts)]
+        cells += _wanted_cells(inside, finer_cell, parts)
+
+    by_feature = defaultdict(list)
+    for cell in sorted(cells):
+        by_feature[cell.slot].append(cell)
+    return {slot: _interpolate(found, parts) for slot, found in by_feature.items()}
+
+
+def _wanted_cells(values: DataFrame, cell: str, parts: int) -> list[_Cell]:
+    """Count ``values`` per finer ``cell``, and keep the cells next to a quantile's position."""
+    counts = aggregate(
+        values,
+        ["slot", "n", "start", "bad_before", F.expr(cell)],
+        size="sum(weight)",
+        bad="sum(bad)",
+        low="min(value)",
+        high="max(value)",
+    )
+    in_parent = "PARTITION BY slot, start ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    placed = counts.selectExpr(
+        *("slot", "size", "bad", "low", "high"),
+        f"coalesce(n, sum(size) OVER ({in_parent} UNBOUNDED FOLLOWING)) AS n",
+        f"start + sum(size) OVER ({in_parent} CURRENT ROW) AS end",
+        f"bad_before + sum(bad) OVER ({in_parent} CURRENT ROW) AS bad_through",
     )
-    quantiles = ", ".join(quantile(part) for part in range(parts + 1))
-    return groups.selectExpr(*keys, f"array({quantiles}) AS quantiles")
+    is_next_to = f"(n - 1) * part > (end - size - 1) * {parts} AND (n - 1) * part < end * {parts}"
+    wanted = placed.where(f"exists(sequence(0, {parts}), part -> {is_next_to})").selectExpr(
+        "slot", "n", "low", "high", "end - size", "end", "bad_through - bad", "bad_through"
+    )
+    return [_Cell(*row) for row in wanted.collect()]
+
+
+def _neighbours(n: int, part: int, parts: int) -> tuple[int, int]:
+    """The ranks just below and above a quantile's position."""
+    return (n - 1) * part // parts, -(-(n - 1) * part // parts)
+
+
+def _interpolate(cells: Sequence[_Cell], parts: int) -> list[Quantile]:
+    n = cells[0].n
+
+    def quantile(part: int) -> Quantile:
+        lower, upper = (
+            next(cell for cell in cells if rank < cell.end) for rank in _neighbours(n, part, parts)
+        )
+        value = lower.high
+        if upper is not lower:
+            value += (upper.low - value) * ((n - 1) * part % parts / parts)
+            value = min(value, math.nextafter(upper.low, -math.inf))
+        return Quantile(value, lower.end, lower.bad_through)
+
+    return [Quantile(cells[0].low, 0, 0), *map(quantile, range(1, parts + 1))]

@@ -1,29 +1,34 @@
 """Check JSON scoring requests against the request schema, and write customers as requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from riskweave.functions.constants import by_slot, constant
+from riskweave.functions.constants import constant
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.schemas import (
     REQUEST_COUNTS,
     REQUEST_FEATURES,
     REQUEST_FIELDS,
     REQUEST_MEASURES,
-    STRING,
-    struct,
+    REQUEST_TYPES,
 )
 
 MALFORMED = "malformed"
 
-_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_NUMBER = rf"{_INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NUMBER_IN_SPACES = rf"\A *+{_NUMBER} *+\z"
-_NUMBER_AFTER_NAME = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})(?=[\s,}}])'
+_COUNT_FIELD = rf'("(?:{"|".join(REQUEST_COUNTS)})"\s*+:\s*+)(?=-?\d++[.eE])({_NUMBER})(?=[\s,}}])'
+# The joined fields of a request that plainly passes, as most do. They need no check one by one.
+_SHORT = r"-?(?:0|[1-9]\d{0,17}+)"
+_PLAINLY_VALID = (
+    rf"\A(?:{_SHORT}(?:\.\d++)?+(?:E-?\d\d?)?+,){{{len(REQUEST_MEASURES)}}}"
+    rf"{_SHORT}(?:,{_SHORT}){{{len(REQUEST_COUNTS) - 1}}}\z"
+)
 
-_OBJECT = struct(**dict.fromkeys(REQUEST_FIELDS, STRING), mark=STRING)
-_ENVELOPE = struct(objects=ArrayType(_OBJECT), unreadable=STRING)
+_FIELD_NAMES = constant(REQUEST_FIELDS, "array<string>")
+_OBJECT = ", ".join(f"{name}: string" for name in (*REQUEST_FIELDS, "mark"))
+_ENVELOPE = f"objects array<struct<{_OBJECT}>>, unreadable string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,19 +42,19 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     A field passes if it is a finite JSON number, or a string holding one; a count must also be
     whole and fit 64 bits. A failing field is null among the features and named in the error.
     """
-    measures = F.slice("texts", 1, len(REQUEST_MEASURES))
-    counts = F.slice("texts", len(REQUEST_MEASURES) + 1, len(REQUEST_COUNTS))
-    failing = F.zip_with(
-        "features",
-        constant(REQUEST_FIELDS, "array<string>"),
-        lambda value, name: F.when(value.isNull(), name),
-    )
-    error = F.when(F.isnull("texts"), MALFORMED).otherwise(F.array_join(failing, ","))
+    measure_texts = f"slice(texts, 1, {len(REQUEST_MEASURES)})"
+    count_texts = f"slice(texts, {len(REQUEST_MEASURES) + 1}, {len(REQUEST_COUNTS)})"
+    measures = f"transform({measure_texts}, text -> {_finite_number('text')})"
+    counts = f"transform({count_texts}, text -> {_whole_number('text')})"
+    features = f"concat({measures}, counts)"
+    failing = f"zip_with(features, {_FIELD_NAMES}, (value, name) -> if(value IS NULL, name, NULL))"
+    error = f"coalesce(array_join({failing}, ','), '{MALFORMED}')"
     return (
         _with_field_texts(requests)
-        .withColumn("counts", F.transform(counts, _whole_number))
-        .withColumn("features", F.concat(F.transform(measures, _finite_number), F.col("counts")))
-        .withColumn("error", F.nullif(error, F.lit("")))
+        .selectExpr("*", f"array_join(texts, ',', '?') RLIKE r'{_PLAINLY_VALID}' AS is_plain")
+        .selectExpr("*", f"if(is_plain, CAST({count_texts} AS array<bigint>), {counts}) AS counts")
+        .selectExpr("*", f"if(is_plain, CAST(texts AS array<double>), {features}) AS features")
+        .selectExpr("*", f"if(is_plain, NULL, nullif({error}, '')) AS error")
     )
 
 
@@ -59,103 +64,97 @@ def as_features(requests: DataFrame) -> FeatureSet:
     return FeatureSet(rows, REQUEST_FEATURES)
 
 
-def distinct_requests(requests: DataFrame) -> FeatureSet:
-    """``as_features`` once per request. Repeats go after parsing, so no body is shuffled."""
-    parsed = as_features(requests)
-    return parsed.with_rows(parsed.rows.dropDuplicates(["request_id"]))
+def once_each(rows: DataFrame) -> DataFrame:
+    """One row per request. Jobs drop repeats late, so that no valid body is shuffled."""
+    return rows.dropDuplicates(["request_id"])
 
 
 def valid_requests(requests: DataFrame) -> FeatureSet:
     """The id and features of every request that passes, once each."""
-    valid = distinct_requests(requests).where("error IS NULL")
-    return valid.with_rows(valid.rows.select("request_id", "features"))
+    checked = as_features(requests)
+    return checked.with_rows(once_each(checked.rows)).where("error IS NULL").keeping("request_id")
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:
     """One row per request, with a typed column per field. Invalid ones keep their body."""
-    typed = check_bodies(requests).selectExpr(
-        "request_id",
-        "received_at",
-        "error",
-        "if(error IS NULL, NULL, body) AS body",
+    checked = check_bodies(requests).withColumn("body", F.expr("if(error IS NULL, NULL, body)"))
+    return once_each(checked).selectExpr(
+        *("request_id", "received_at", "error", "body"),
         *(f"features[{slot}] AS {name.lower()}" for slot, name in enumerate(REQUEST_MEASURES)),
         *(f"counts[{slot}] AS {name.lower()}" for slot, name in enumerate(REQUEST_COUNTS)),
     )
-    return typed.dropDuplicates(["request_id"])
 
 
 def field_problems(requests: DataFrame) -> DataFrame:
     """One row per request and failing ``field``, with the ``problem`` and the request's time."""
-    slots = F.expr("transform(features, (value, slot) -> if(value IS NULL, slot, NULL))")
-    invalid = (
-        check_bodies(requests)
-        .select("*", F.explode_outer(F.array(F.array_compact(slots))).alias("slots"))
-        .where("slots IS NULL OR size(slots) > 0")
-        .select("request_id", "received_at", "texts", "slots", "body")
-        .dropDuplicates(["request_id"])
-    )
-    name, text = by_slot(REQUEST_FIELDS, "string"), F.expr("texts[slot]")
-    problem = (
-        F.when(F.isnull("texts"), MALFORMED)
-        .when(_finite_number(text).isNotNull(), "not_whole")
-        .when(text.isNotNull(), "not_a_number")
-        .when(F.array_contains("names", name), "null")
-        .otherwise("missing")
-    )
-    return (
-        invalid.withColumn("names", F.when(F.isnotnull("texts"), F.json_object_keys("body")))
-        .withColumn("slot", F.explode_outer("slots"))
-        .select(
-            "received_at", F.coalesce(name, F.lit("body")).alias("field"), problem.alias("problem")
-        )
-    )
+    problem = f"""
+        CASE WHEN features[slot] IS NOT NULL THEN NULL
+        WHEN {_finite_number("texts[slot]")} IS NOT NULL THEN 'not_whole'
+        WHEN texts[slot] IS NOT NULL THEN 'not_a_number'
+        WHEN array_contains(json_object_keys(body), name) THEN 'null'
+        ELSE 'missing' END
+    """
+    verdict = f"named_struct('field', name, 'problem', {problem})"
+    verdicts = f"""
+        CASE WHEN texts IS NULL THEN array(named_struct('field', 'body', 'problem', '{MALFORMED}'))
+        WHEN error IS NOT NULL THEN transform({_FIELD_NAMES}, (name, slot) -> {verdict}) END
+    """
+    judged = check_bodies(requests).selectExpr("request_id", "received_at", f"{verdicts} AS verdicts")
+    fields = once_each(judged).selectExpr("received_at", "inline(verdicts)")
+    return fields.where("problem IS NOT NULL")
 
 
-def request_body() -> Column:
-    """The JSON request of a row that has the request features as columns."""
-    return F.to_json(F.struct(*(F.col(name.lower()).alias(name) for name in REQUEST_FIELDS)))
+def as_requests(customers: FeatureSet) -> DataFrame:
+    """Each row's request features as typed columns, and as the JSON ``body`` of a request."""
+    typed = (
+        f"CAST(features[{slot}] AS {data_type.simpleString()}) AS {name}"
+        for slot, (name, data_type) in enumerate(REQUEST_TYPES.items())
+    )
+    columns = customers.select(REQUEST_FEATURES).rows.selectExpr(*customers.other_columns, *typed)
+    fields = ", ".join(f"'{name}', {name.lower()}" for name in REQUEST_FIELDS)
+    return columns.selectExpr("*", f"to_json(named_struct({fields})) AS body")
 
 
 def _with_field_texts(requests: DataFrame) -> DataFrame:
-    """Add ``texts``: each field as it was written, or null unless the body is one JSON object.
+    """Add ``texts``: each field's value as text, or null unless the body is one JSON object.
 
-    ``from_json`` stops after the first value and rounds numbers to doubles. So numbers are quoted
-    first, and the body is parsed between two objects marked with its own hash, which it cannot
-    imitate: anything other than one object between the marks is malformed.
+    ``from_json`` stops after the first value, so the body is parsed between two objects marked with
+    its own hash, which it cannot imitate: anything but one object between the marks is malformed.
+    Counts written with a fraction or exponent are quoted first, or they would be rounded to doubles.
     """
-    mark = F.xxhash64("body").cast(STRING)
-    marker = F.concat(F.lit('{"mark":"'), mark, F.lit('"}'))
-    body = F.regexp_replace("body", _NUMBER_AFTER_NAME, '$1"$2"')
-    comma = F.lit(",")
-    envelope = F.concat(F.lit('{"objects":['), marker, comma, body, comma, marker, F.lit("]}"))
-    parsed = requests.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    is_one_object = (
-        F.expr("parsed.unreadable IS NULL AND size(parsed.objects) = 3")
-        & F.expr("get(parsed.objects, 1) IS NOT NULL")
-        & (F.expr("get(parsed.objects, 0).mark") == mark)
-        & (F.expr("get(parsed.objects, 2).mark") == mark)
+    body = f"""regexp_replace(body, r'{_COUNT_FIELD}', '$1"$2"')"""
+    marker = """concat('{"mark":"', mark, '"}')"""
+    envelope = F.expr(f"""concat('{{"objects":[', {marker}, ',', {body}, ',', {marker}, ']}}')""")
+    is_one_object = """
+        parsed.unreadable IS NULL AND size(parsed.objects) = 3 AND get(parsed.objects, 1) IS NOT NULL
+        AND get(parsed.objects, 0).mark = mark AND get(parsed.objects, 2).mark = mark
+    """
+    fields = ", ".join(f"request.{name}" for name in REQUEST_FIELDS)
+    return (
+        requests.selectExpr("*", "string(xxhash64(body)) AS mark")
+        .withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+        .selectExpr(*requests.columns, f"if({is_one_object}, get(parsed.objects, 1), NULL) AS request")
+        .selectExpr(*requests.columns, f"if(request IS NULL, NULL, array({fields})) AS texts")
     )
-    fields = ", ".join(f"get(parsed.objects, 1).{name}" for name in REQUEST_FIELDS)
-    texts = F.when(is_one_object, F.expr(f"array({fields})"))
-    return parsed.withColumn("texts", texts).drop("parsed")
 
 
-def _finite_number(text: Column) -> Column:
-    value = F.when(text.rlike(_NUMBER_IN_SPACES), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+def _finite_number(text: str) -> str:
+    value = f"try_cast({text} AS double)"
+    is_finite = f"{text} RLIKE r'{_NUMBER_IN_SPACES}' AND abs({value}) < double('Infinity')"
+    return f"if({is_finite}, {value}, NULL)"
 
 
-def _whole_number(text: Column) -> Column:
+def _whole_number(text: str) -> str:
     """The exact value of a count. A number is whole if rounding keeps its significant digits."""
 
-    def digits(number: Column) -> Column:
-        return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
+    def digits(number: str) -> str:
+        return rf"btrim(regexp_replace(string({number}), r'[eE].*|\D', ''), '0')"
 
-    in_range = F.abs(text.try_cast("double")).between(1, 1e19)
-    rounded = F.when(in_range, text.try_cast("decimal(38, 0)").try_cast("bigint"))
-    return (
-        F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER_IN_SPACES), None)
-        .when(digits(text) == "", 0)
-        .when(digits(text) == digits(rounded.cast(STRING)), rounded)
-    )
+    in_range = f"abs(try_cast({text} AS double)) >= 1 AND abs(try_cast({text} AS double)) <= 1e19"
+    rounded = f"if({in_range}, try_cast(try_cast({text} AS decimal(38, 0)) AS bigint), NULL)"
+    return rf"""
+        CASE WHEN {text} RLIKE r'\A{_INTEGER}\z' THEN try_cast({text} AS bigint)
+        WHEN {text} NOT RLIKE r'{_NUMBER_IN_SPACES}' THEN NULL
+        WHEN {digits(text)} = '' THEN 0
+        WHEN {digits(text)} = {digits(rounded)} THEN {rounded} END
+    """

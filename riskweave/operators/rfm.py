@@ -1,42 +1,39 @@
 """Recency, frequency and monetary value of customers, now and at past month ends."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, small_frame
+from riskweave.execution import aggregate, collect_bounded, small_frame
 from riskweave.functions.numbers import sum_or_zero
 from riskweave.functions.times import recency_days, start_of_month
 
 MEASURES = ("recency", "frequency", "monetary")
+# A group's latest start time, row count and money total. All combine before the shuffle.
+ACTIVITY = {
+    "last_start": "max(start_time)",
+    "frequency": "count(*)",
+    "monetary": sum_or_zero("txn_value"),
+}
+_RECENCY = f"{recency_days('last_start', 'latest')} AS recency"
 _MONTHS_IN_CALENDAR = 12 * 9999
 
 
-def activity_aggregates() -> list[Column]:
-    """A group's latest start time, row count and money total. All combine before the shuffle."""
-    return [
-        F.max("start_time").alias("last_start"),
-        F.count("*").alias("frequency"),
-        sum_or_zero("txn_value").alias("monetary"),
-    ]
-
-
 def with_recency(activity: DataFrame, times: DataFrame) -> DataFrame:
     """The customers of ``activity`` with their recency, one day after the latest of ``times``."""
-    latest = times.toDF("time").agg(F.max("time")).scalar()
-    return activity.where("customer_id IS NOT NULL").withColumn(
-        "recency", recency_days(F.col("last_start"), latest)
-    )
+    latest = times.toDF("time").selectExpr("max(time)").scalar()
+    customers = activity.where("customer_id IS NOT NULL").withColumn("latest", latest)
+    return customers.selectExpr("* EXCEPT (latest)", _RECENCY)
 
 
 def customer_rfm(transactions: DataFrame) -> DataFrame:
     """One row per customer. Rows without customer still count towards the latest time."""
-    activity = transactions.groupBy("customer_id").agg(*activity_aggregates())
-    return with_recency(activity, transactions.select("start_time")).select("customer_id", *MEASURES)
+    return _rfm(aggregate(transactions, ["customer_id"], **ACTIVITY), transactions)
 
 
 def dated_customers(transactions: DataFrame) -> DataFrame:
     """The rows of ``customer_rfm`` that have a recency, and so can be clustered."""
-    return customer_rfm(transactions).where("recency IS NOT NULL")
+    activity = aggregate(transactions, ["customer_id"], **ACTIVITY)
+    return _rfm(activity.where("last_start IS NOT NULL"), transactions)
 
 
 def monthly_snapshots(transactions: DataFrame) -> DataFrame:
@@ -46,8 +43,8 @@ def monthly_snapshots(transactions: DataFrame) -> DataFrame:
     through their idle months, so no transaction is repeated per snapshot.
     """
     dated = transactions.where("start_time IS NOT NULL")
-    dated = dated.withColumn("snapshot_month", start_of_month("start_time"))
-    month_ends = dated.groupBy("snapshot_month").agg(F.max("start_time"))
+    dated = dated.selectExpr("*", f"{start_of_month('start_time')} AS snapshot_month")
+    month_ends = aggregate(dated, ["snapshot_month"], latest="max(start_time)")
     month_ends = sorted(collect_bounded(month_ends, _MONTHS_IN_CALENDAR, "months"))
     months = small_frame(
         transactions.sparkSession,
@@ -55,24 +52,28 @@ def monthly_snapshots(transactions: DataFrame) -> DataFrame:
         "snapshot int, snapshot_month date, latest timestamp_ntz",
     )
 
-    history = Window.partitionBy("customer_id").orderBy("snapshot")
-    until_next_active = F.lead("snapshot", default=len(month_ends)).over(history) - 1
+    # A customer has one row per active month here, however many transactions they made.
+    history = "OVER (PARTITION BY customer_id ORDER BY snapshot)"
     spans = (
-        dated.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "snapshot_month")
-        .agg(*activity_aggregates())
+        aggregate(dated, ["customer_id", "snapshot_month"], **ACTIVITY)
+        .where("customer_id IS NOT NULL")
         .join(F.broadcast(months), "snapshot_month")
-        .select(
+        .selectExpr(
             "customer_id",
             "last_start",
-            F.sum("frequency").over(history).alias("frequency"),
-            F.sum("monetary").over(history).alias("monetary"),
-            F.sequence("snapshot", until_next_active).alias("snapshots"),
+            f"sum(frequency) {history} AS frequency",
+            f"sum(monetary) {history} AS monetary",
+            "snapshot AS active",
+            f"lead(snapshot, 1, {len(month_ends)}) {history} AS next_active",
         )
     )
     return (
-        spans.withColumn("snapshot", F.explode("snapshots"))
+        spans.selectExpr("*", "explode(sequence(active, next_active - 1)) AS snapshot")
         .join(F.broadcast(months), "snapshot")
-        .withColumn("recency", recency_days(F.col("last_start"), F.col("latest")))
-        .select("snapshot", "snapshot_month", "customer_id", *MEASURES)
+        .selectExpr("snapshot", "snapshot_month", "customer_id", _RECENCY, "frequency", "monetary")
     )
+
+
+def _rfm(activity: DataFrame, transactions: DataFrame) -> DataFrame:
+    customers = with_recency(activity, transactions.select("start_time"))
+    return customers.select("customer_id", *MEASURES)

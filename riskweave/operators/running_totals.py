@@ -1,44 +1,54 @@
-"""Running sums over groups that are too large for one task."""
+"""Running sums over groups that are too large for one task.
+
+A window would put each group, such as a class or a model, in one task. Here the rows are cut into
+ordered slices instead; each slice is summed on its own and then shifted by the slices before it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.execution import join_null_safe, materialize
+from riskweave.execution import aggregate, materialize
+
+SLICE = "_slice"
+
+Order = Sequence[Column | str]
+
+
+def in_slices(frame: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Add the column ``SLICE``, which cuts the sorted rows into runs of about one task's size."""
+    return frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
+    frame: DataFrame, groups: Sequence[str], order: Order, measures: Sequence[str]
 ) -> DataFrame:
     """Add ``<measure>_running`` (up to and including the row) and ``<measure>_total`` per group.
 
-    A window would put each group, such as a class or a model, in one task. Here the rows are cut
-    into ordered slices instead; each slice is summed on its own and then shifted by the slices
-    before it. ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart.
     """
-    ranged = frame.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     # The ranges come from a sample, so the slices are stored before they are read twice.
-    sliced = materialize(ranged)
-    piece = ["_slice", *groups]
+    sliced = materialize(in_slices(frame, groups, order))
+    slices = sliced.rdd.getNumPartitions()
+    piece = [SLICE, *groups]
 
-    in_slice = Window.partitionBy(*piece).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {f"{measure}_running": F.sum(measure).over(so_far) for measure in measures}
     sums |= {f"{measure}_total": F.sum(measure).over(whole) for measure in measures}
-    summed = sliced.withColumns(sums)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return summed.drop("_slice")
+    if slices <= 1:
+        return sliced.withColumns(sums).drop(SLICE)
 
-    shifted = join_null_safe(summed, F.broadcast(_carries(sliced, groups, measures)), piece, "left")
-    return shifted.selectExpr(
+    summed = sliced.repartitionById(slices, SLICE).withColumns({**sums, "_piece": F.struct(*piece)})
+    return summed.join(F.broadcast(_carries(sliced, groups, measures)), "_piece", "left").selectExpr(
         *(f"`{column}`" for column in frame.columns),
         *(f"{name} + coalesce({name}_carry, 0) AS {name}" for name in sums),
     )
 
 
-def ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def ranked(frame: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``rank`` from 1 within its group, and the ``group_size``."""
     totals = running_totals(frame.withColumn("_row", F.lit(1)), groups, order, ["_row"])
     names = {"_row_running": "rank", "_row_total": "group_size"}
@@ -50,13 +60,12 @@ def _carries(sliced: DataFrame, groups: Sequence[str], measures: Sequence[str])
 
     Only a slice's first and last group reach beyond it, so there are at most two rows per slice.
     """
-    subtotals = sliced.groupBy("_slice", *groups).agg(*(F.sum(m).alias(m) for m in measures))
-    in_group = Window.partitionBy(*groups).orderBy("_slice")
+    subtotals = aggregate(sliced, [SLICE, *groups], **{m: f"sum({m})" for m in measures})
+    in_group = Window.partitionBy(*groups).orderBy(SLICE)
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carries = subtotals.select(
-        "_slice",
-        *groups,
+        F.struct(SLICE, *groups).alias("_piece"),
         *(F.sum(m).over(earlier).alias(f"{m}_running_carry") for m in measures),
         *((F.sum(m).over(whole) - F.col(m)).alias(f"{m}_total_carry") for m in measures),
         F.count("*").over(whole).alias("_slices"),

@@ -4,34 +4,33 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskweave.execution import MAX_BROADCAST_ROWS, collect_bounded
+from riskweave.execution import MAX_BROADCAST_ROWS, aggregate, collect_bounded
 from riskweave.functions.constants import by_slot, constant
 from riskweave.operators.feature_set import FeatureSet
 
-# Values this close, relative to their size, differ only by the order in which they were summed.
-_ROUNDING_NOISE = 1e-14
+# Values that lie closer together than this differ only by the order in which they were summed.
+_ROUNDING_NOISE = "1e-12 + 1e-14 * abs(max(value))"
 
 
 class Scale(NamedTuple):
+    """A feature's mean and population deviation, which is 0 for a constant."""
+
     mean: float = 0.0
     std: float = 0.0
 
 
 def scaler_statistics(features: FeatureSet) -> DataFrame:
-    """Each feature's number of ``customers``, ``mean`` and ``std``, which is 0 for a constant."""
-    varies = f"max(value) - min(value) > {_ROUNDING_NOISE} * abs(max(value))"
-    return (
-        features.by_slot()
-        .groupBy("slot")
-        .agg(
-            F.count("value").alias("customers"),
-            F.avg("value").alias("mean"),
-            F.expr(f"if({varies}, stddev_pop(value), 0D)").alias("std"),
-        )
-        .select(by_slot(features.names, "string").alias("feature"), "customers", "mean", "std")
+    """Each feature's number of ``customers``, ``mean`` and ``std``."""
+    statistics = aggregate(
+        features.by_slot(),
+        ["slot"],
+        customers="count(value)",
+        mean="avg(value)",
+        std=f"if(max(value) - min(value) > {_ROUNDING_NOISE}, stddev_pop(value), 0D)",
     )
+    name = by_slot(features.names, "string")
+    return statistics.selectExpr(f"{name} AS feature", "customers", "mean", "std")
 
 
 @dataclass(frozen=True)
@@ -52,11 +51,9 @@ class Scaler:
 
     def transform(self, features: FeatureSet) -> FeatureSet:
         """Replace values by z-scores. A feature that was constant or absent in the fit gives 0."""
-        scales = [self.scales.get(name, Scale())._asdict() for name in features.names]
-        return features.with_values(
-            F.zip_with(
-                "features",
-                constant(scales, "array<struct<mean: double, std: double>>"),
-                lambda value, by: F.when(by.std > 0, (value - by.mean) / by.std).otherwise(0.0),
-            )
+        scales = constant(
+            [self.scales.get(name, Scale())._asdict() for name in features.names],
+            "array<struct<mean: double, std: double>>",
         )
+        z = "if(scale.std > 0, (value - scale.mean) / scale.std, 0D)"
+        return features.with_values(f"zip_with(features, {scales}, (value, scale) -> {z})")

@@ -1,4 +1,4 @@
-"""Find features that are constant, too sparse to bin, or redundant."""
+"""Find features that are constant, too sparse to bin, redundant, or too good to be true."""
 
 from itertools import combinations
 
@@ -7,27 +7,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import small_frame, sum_over_batches
+from riskweave.execution import Sums, aggregate, small_frame, sum_over_batches
 from riskweave.functions.constants import by_slot
-from riskweave.operators.binning import Distribution, count_bins, quantile_bins
+from riskweave.operators.binning import Distribution, quantile_bins
 from riskweave.operators.feature_set import FeatureSet, as_matrix
-from riskweave.operators.scaling import Scale, Scaler
+from riskweave.operators.metrics import area_under_curve, count_by_threshold
 
 
 def constant_screen(features: FeatureSet) -> DataFrame:
     """Each feature's distinct values, share of zeros, and populated quantile bins."""
     values = Distribution.of(features).condensed()
-    variety = values.rows.groupBy(by_slot(values.names, "string").alias("feature")).agg(
-        F.count("*").alias("distinct_values"),
-        F.expr("sum(if(value = 0, weight, 0)) / sum(weight) AS zero_share"),
+    variety = aggregate(
+        values.rows,
+        [F.expr(f"{by_slot(values.names, 'string')} AS feature")],
+        distinct_values="count(*)",
+        zero_share="sum(if(value = 0, weight, 0)) / sum(weight)",
     )
-    populated = (
-        count_bins(values, quantile_bins(values))
-        .groupBy("feature")
-        .agg(F.expr("int(count_if(weight > 0)) AS populated_bins"))
+    populated = aggregate(
+        quantile_bins(values), ["feature"], populated_bins="int(count_if(weight > 0))"
     )
+    # Both sides have one row per feature.
     screen = variety.join(F.broadcast(populated), "feature")
-    return screen.withColumn("is_constant", F.col("populated_bins") == 1)
+    return screen.selectExpr("*", "populated_bins = 1 AS is_constant")
+
+
+def separating_power(labelled: FeatureSet) -> DataFrame:
+    """The exact ROC-AUC and Gini coefficient that each feature reaches as a score on its own."""
+    counts = count_by_threshold(labelled.by_slot(), ["slot"], "value")
+    return area_under_curve(counts, ["slot"]).selectExpr(
+        f"{by_slot(labelled.names, 'string')} AS feature", "roc_auc", "abs(2 * roc_auc - 1) AS gini"
+    )
 
 
 def correlations(features: FeatureSet) -> DataFrame:
@@ -36,23 +45,24 @@ def correlations(features: FeatureSet) -> DataFrame:
     One pass finds the means and a second adds up the matrix of centred products, which is far
     cheaper than one aggregate per pair.
     """
-    scales = Scaler.fit(features).scales
-    means, stds = np.array([scales.get(name, Scale()) for name in features.names]).T
-    width = len(features.names)
+    names, width = features.names, len(features.names)
+    means, varies = np.zeros(width), np.zeros(width, bool)
+    found = Distribution.of(features).per_feature(mean="avg(value)", varies="min(value) < max(value)")
+    for feature in found:
+        means[feature.slot], varies[feature.slot] = feature.mean, feature.varies
 
-    def centred_products(batch: pa.RecordBatch) -> np.ndarray:
+    def centred_products(batch: pa.RecordBatch) -> Sums:
         centred = as_matrix(batch["features"], width) - means
-        return centred.T @ centred
+        return [centred.T @ centred]
 
-    products = sum_over_batches(features.rows.select("features"), centred_products, (width, width))
-    norms = np.sqrt(products.diagonal())
+    sums = sum_over_batches(features.rows.select("features"), centred_products)
 
     def coefficient(a: int, b: int) -> float | None:
-        if not (stds[a] and stds[b]):
+        if not (varies[a] and varies[b]):
             return None
-        return float(np.clip(products[a, b] / (norms[a] * norms[b]), -1, 1))
+        [products] = sums
+        return float(np.clip(products[a, b] / products[a, a] ** 0.5 / products[b, b] ** 0.5, -1, 1))
 
-    names = features.names
     pairs = combinations(sorted(range(width), key=names.__getitem__), 2)
     return small_frame(
         features.rows.sparkSession,

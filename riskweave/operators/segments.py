@@ -1,21 +1,24 @@
 """Assign customers to segment centres, move the centres, and pick the high-risk segment."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, small_frame
-from riskweave.functions.constants import by_slot
+from riskweave.execution import aggregate, collect_bounded, materialize, small_frame
+from riskweave.functions.constants import by_slot, constant
 from riskweave.operators.rfm import MEASURES
 from riskweave.schemas import LABEL
 
+log = logging.getLogger(__name__)
+
 MAX_CENTRES = 256
 MAX_ITERATIONS = 300
 _SCALES = tuple(f"{measure}_scale" for measure in MEASURES)
 
-type Point = tuple[float, ...]
+Point = tuple[float, ...]
 
 
 @dataclass(frozen=True)
@@ -41,18 +44,24 @@ class Centres:
         doubles = ", ".join(f"{column} double" for column in (*MEASURES, *_SCALES))
         return small_frame(spark, rows, f"cluster_id bigint, {doubles}")
 
+    @property
+    def flat(self) -> list[float]:
+        """Each centre's position and scales in turn.
+
+        Read from a literal array, new centres leave the generated code as it is, so the code is
+        compiled once for all iterations.
+        """
+        return [x for at, scale in zip(self.positions, self.scales) for x in (*at, *scale)]
+
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the nearest centre's ``cluster_id``, the lowest on ties, and ``squared_distance``."""
-        distances = _distances("centres", len(self.ids))
         return (
-            customers.withColumn("solution", F.lit(0))
-            .withColumn("centres", _by_solution([self]))
-            .withColumn("ids", by_slot([self.ids], "array<bigint>", "solution"))
-            .withColumn("distances", F.expr(distances))
-            .where(F.lit(bool(self.ids)))
+            customers.where(F.lit(bool(self.ids)))
+            .selectExpr("*", f"{constant(self.flat, 'array<double>')} AS centres")
+            .selectExpr("*", f"{_distances('centres', len(self.ids))} AS distances")
             .selectExpr(
                 *customers.columns,
-                f"ids[{_nearest('distances')}] AS cluster_id",
+                f"{by_slot(self.ids, 'bigint', _nearest('distances'))} AS cluster_id",
                 "array_min(distances) AS squared_distance",
             )
         )
@@ -72,6 +81,15 @@ class Assignment:
     squared_distances: tuple[float, ...]
     switched: int
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Each segment's number of ``customers`` and its moved centre."""
+        segments = zip(self.moved.ids, self.sizes, self.moved.positions)
+        return small_frame(
+            spark,
+            ((cluster_id, size, *mean) for cluster_id, size, mean in segments),
+            "cluster_id bigint, customers bigint, recency double, frequency double, monetary double",
+        )
+
 
 def assign_all(customers: DataFrame, steps: Sequence[tuple[Centres, Centres]]) -> list[Assignment]:
     """One k-means iteration for several pairs of earlier and current centres, in a single pass.
@@ -80,23 +98,20 @@ def assign_all(customers: DataFrame, steps: Sequence[tuple[Centres, Centres]]) -
     nothing and shuffles one row per task and centre.
     """
     most = max(len(centres.ids) for step in steps for centres in step)
-    earlier, current = zip(*steps)
-    summary = (
-        customers.selectExpr(*MEASURES, f"explode(sequence(0, {len(steps) - 1})) AS solution")
-        .withColumns({"earlier": _by_solution(earlier), "centres": _by_solution(current)})
-        .selectExpr(
-            "solution",
-            *MEASURES,
-            f"{_distances('earlier', most)} AS before",
-            f"{_distances('centres', most)} AS distances",
-        )
-        .groupBy("solution", F.expr(f"{_nearest('distances')} AS nearest"))
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"array({', '.join(f'avg({measure})' for measure in MEASURES)}) AS mean"),
-            F.expr("sum(array_min(distances)) AS squared_distance"),
-            F.expr(f"count_if({_nearest('before')} != {_nearest('distances')}) AS switched"),
-        )
+    solutions = constant(
+        [{"solution": i, "earlier": a.flat, "centres": b.flat} for i, (a, b) in enumerate(steps)],
+        "array<struct<solution: int, earlier: array<double>, centres: array<double>>>",
+    )
+    measured = customers.selectExpr(*MEASURES, f"inline({solutions})").selectExpr(
+        "*", f"{_distances('earlier', most)} AS before", f"{_distances('centres', most)} AS now"
+    )
+    summary = aggregate(
+        measured,
+        ["solution", F.expr(f"{_nearest('now')} AS nearest")],
+        size="count(*)",
+        mean=f"array({', '.join(f'avg({measure})' for measure in MEASURES)})",
+        squared_distance="sum(array_min(now))",
+        switched=f"sum(int({_nearest('before')} != {_nearest('now')}))",
     )
     found = {(row.solution, row.nearest): row for row in summary.collect()}
 
@@ -111,11 +126,11 @@ def assign_all(customers: DataFrame, steps: Sequence[tuple[Centres, Centres]]) -
             switched=sum(row.switched for row in rows if row),
         )
 
-    return [assignment(solution, centres) for solution, centres in enumerate(current)]
+    return [assignment(solution, centres) for solution, (_, centres) in enumerate(steps)]
 
 
 def refine(customers: DataFrame, centres: Centres) -> Assignment:
-    """Move the centres to their members' means until no customer switches."""
+    """Move the centres to their members' means until no customer of a stored table switches."""
     [last] = assign_all(customers, [(centres, centres)])
     for _ in range(MAX_ITERATIONS - 1):
         [last] = assign_all(customers, [(last.centres, last.moved)])
@@ -124,53 +139,67 @@ def refine(customers: DataFrame, centres: Centres) -> Assignment:
     return last
 
 
-def segment_profile(
-    members: DataFrame, within: Sequence[str] = (), weight: Column | None = None
-) -> DataFrame:
+def segment_profile(members: DataFrame, within: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Each populated segment's size, unscaled means, risk score and label.
 
     The high-risk segment is the least engaged: long absent, rarely buying and spending little. It
     is chosen anew for every value of the ``within`` columns. With a ``weight``, a row holds the
-    summed measures of that many members.
+    mean measures of that many members.
     """
-    size = F.count("*") if weight is None else F.sum(weight)
-    means = [(F.sum(measure) / size).alias(f"mean_{measure}") for measure in MEASURES]
+    means = {f"mean_{m}": f"sum({weight} * {m}) / sum({weight})" for m in MEASURES}
+    populated = members.where(f"{weight} > 0")
+    segments = aggregate(populated, [*within, "cluster_id"], customers=f"sum({weight})", **means)
+    scored = segments.selectExpr("*", "mean_recency - mean_frequency - mean_monetary AS risk_score")
     # This window sees at most MAX_CENTRES rows at a time.
-    riskiest_first = Window.partitionBy(*within).orderBy(F.desc("risk_score"), "cluster_id")
-    return (
-        members.groupBy(*within, "cluster_id")
-        .agg(size.alias("customers"), *means)
-        .withColumn("risk_score", F.expr("mean_recency - mean_frequency - mean_monetary"))
-        .withColumn(LABEL, (F.row_number().over(riskiest_first) == 1).cast("int"))
-    )
+    partition = f"PARTITION BY {', '.join(within)}" if within else ""
+    rank = f"row_number() OVER ({partition} ORDER BY risk_score DESC, cluster_id)"
+    return scored.selectExpr("*", f"int({rank} = 1) AS {LABEL}")
 
 
-def with_label(members: DataFrame, profile: Sequence[Row]) -> DataFrame:
-    """Give every member the label that the rows of a ``segment_profile`` give its segment."""
-    riskiest = [segment.cluster_id for segment in profile if segment[LABEL]]
+def with_label(members: DataFrame, profile: DataFrame) -> DataFrame:
+    """Give every member the label that a ``segment_profile`` gives its segment."""
+    segments = collect_bounded(profile, MAX_CENTRES, "segments")
+    for segment in segments:
+        log.info("Segment %s", segment.asDict())
+    riskiest = [segment.cluster_id for segment in segments if segment[LABEL]]
     return members.withColumn(LABEL, F.col("cluster_id").isin(riskiest).cast("int"))
 
 
-def _by_solution(solutions: Sequence[Centres]) -> Column:
-    """The positions and scales of the row's ``solution``, as one flat array.
+def label_migration(members: DataFrame) -> DataFrame:
+    """Count customers by their state in each monthly snapshot and in the one before.
 
-    Read from a literal array, new centres leave the generated code as it is, so the code is
-    compiled once for all iterations.
+    Moves between segments are counted first. The months' labels then follow from that small table.
     """
-    flat = [
-        [number for at, scale in zip(c.positions, c.scales) for number in (*at, *scale)]
-        for c in solutions
-    ]
-    return by_slot(flat, "array<double>", "solution")
+    # A customer has one row per snapshot.
+    earlier = "lag(cluster_id) OVER (PARTITION BY customer_id ORDER BY snapshot)"
+    moves = aggregate(
+        members.selectExpr("*", f"{earlier} AS earlier_id"),
+        ["snapshot", "snapshot_month", "earlier_id", "cluster_id"],
+        moved="count(*)",
+        **{measure: f"avg({measure})" for measure in MEASURES},
+    )
+    moves = materialize(moves)
+    riskiest = segment_profile(moves, within=["snapshot"], weight="moved").where(f"{LABEL} = 1")
+    now = riskiest.selectExpr("snapshot", "cluster_id AS riskiest")
+    before = riskiest.selectExpr("snapshot + 1 AS snapshot", "cluster_id AS earlier_riskiest")
+    states = (
+        moves.join(now, "snapshot")
+        .join(before, "snapshot", "left")
+        .selectExpr(
+            "*",
+            "decode(earlier_id, NULL, 'new', earlier_riskiest, 'high', 'other') AS from_state",
+            "if(cluster_id = riskiest, 'high', 'other') AS to_state",
+        )
+    )
+    return aggregate(states, ["snapshot_month", "from_state", "to_state"], customers="sum(moved)")
 
 
 def _distances(centres: str, count: int) -> str:
-    """SQL for the squared scaled distances to ``count`` centres; null beyond the last one."""
+    """SQL for the squared scaled distances to ``count`` flat centres; null beyond the last one."""
     width = len(MEASURES)
 
     def square(index: int, measure: str) -> str:
-        gap = f"(({measure} - get({centres}, {index})) / get({centres}, {index + width}))"
-        return f"{gap} * {gap}"
+        return f"pow(({measure} - get({centres}, {index})) / get({centres}, {index + width}), 2D)"
 
     sums = (
         " + ".join(square(2 * width * centre + axis, m) for axis, m in enumerate(MEASURES))

@@ -1,45 +1,43 @@
 """Stratified splits and folds with exact class shares.
 
-Only the customer ids are ranked. That yields a few boundary ids per class, which label the full
-rows by comparison, so the features are never shuffled.
+Only the customer ids are ranked. That yields a few boundary ids per class, and a column expression
+that places any row by comparing it with them, so the features are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, small_frame
+from riskweave.execution import collect_bounded
+from riskweave.functions.constants import constant
 from riskweave.operators.running_totals import ranked
-from riskweave.schemas import LABEL
+from riskweave.schemas import LABEL, SEED
 
 FOLDS = 5
 TEST_PERCENT = 20
-SEED = 42
-_MAX_CLASSES = 1_000
+_MAX_BOUNDARIES = 1_000
 
 
-def with_split(customers: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``test`` for this share of each class, rounded to nearest, else ``train``.
+def split_of(customers: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> Column:
+    """``test`` for this share of each class of ``customers``, rounded to nearest, else ``train``.
 
     The draw is a seeded hash of the unique ``customer_id``, so row order and layout do not matter.
     """
-    draw = F.struct(F.xxhash64(F.lit(seed), "customer_id").alias("draw"), "customer_id")
     first_train = f"array((group_size * {test_percent} + 50) div 100 + 1)"
-    blocks = _with_block(customers, draw, first_train)
-    return blocks.withColumn("split", F.expr("if(_block = 0, 'test', 'train')")).drop("_block")
+    block = _block(customers, f"xxhash64({seed}, customer_id)", first_train)
+    return F.expr(f"if({block} = 0, 'test', 'train')")
 
 
-def with_fold(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``fold``: each class in ``customer_id`` order, cut into even blocks, the larger first."""
+def fold_of(customers: DataFrame, folds: int = FOLDS) -> Column:
+    """The fold from 1: each class in ``customer_id`` order, in even blocks, the larger first."""
     start = f"k * (group_size div {folds}) + least(k, group_size % {folds}) + 1"
     starts = f"transform(sequence(1, {folds - 1}), k -> {start})"
-    blocks = _with_block(customers, F.col("customer_id"), starts)
-    return blocks.withColumn("fold", F.col("_block") + 1).drop("_block")
+    return F.expr(f"{_block(customers, '0L', starts)} + 1")
 
 
 def require_both_classes(customers: DataFrame, at_least: int = 1) -> int:
     """The number of customers, or an error unless all are labelled and each class is big enough."""
-    classes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
-    total, good, bad = customers.agg(F.count("*"), *classes).first()
+    counts = customers.selectExpr("count(*)", f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)")
+    [(total, good, bad)] = counts.collect()
     if min(good, bad) < at_least or good + bad < total:
         raise ValueError(
             f"Training needs {LABEL} to be 0 or 1, with at least {at_least} of each; "
@@ -48,17 +46,15 @@ def require_both_classes(customers: DataFrame, at_least: int = 1) -> int:
     return total
 
 
-def _with_block(customers: DataFrame, position: Column, starts: str) -> DataFrame:
-    """Add ``_block``: how many of the ranks ``starts`` the row's rank in its class has reached."""
-    firsts = (
-        ranked(customers.select(LABEL, position.alias("position")), [LABEL], ["position"])
-        .where(f"array_contains({starts}, rank)")
-        .groupBy(LABEL)
-        .agg(F.collect_list("position").alias("_firsts"))
-    )
-    per_class = collect_bounded(firsts, _MAX_CLASSES, "classes")
-    firsts = small_frame(customers.sparkSession, per_class, firsts.schema)
-    reached = F.array_size(F.filter("_firsts", lambda first: first <= position))
-    return customers.join(F.broadcast(firsts), LABEL, "left").select(
-        *customers.columns, F.coalesce(reached, F.lit(0)).alias("_block")
+def _block(customers: DataFrame, draw: str, starts: str) -> str:
+    """SQL for how many of the ranks ``starts`` a row has reached, by ``draw`` and id in its class."""
+    order = ["draw", "customer_id"]
+    positions = customers.selectExpr(f"int({LABEL}) AS class", f"{draw} AS draw", "customer_id")
+    firsts = ranked(positions, ["class"], order).where(f"array_contains({starts}, rank)")
+    found = collect_bounded(firsts.select("class", *order), _MAX_BOUNDARIES, "class boundaries")
+    boundaries = constant(
+        [first.asDict() for first in found],
+        "array<struct<class: int, draw: bigint, customer_id: string>>",
     )
+    is_reached = f"if(b.draw = {draw}, b.customer_id <= customer_id, b.draw < {draw})"
+    return f"size(filter({boundaries}, b -> b.class = {LABEL} AND {is_reached}))"

@@ -7,55 +7,53 @@ deliveries matters, and copies of one id are combined before the shuffle.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from riskweave.execution import aggregate
 from riskweave.schemas import TRANSACTION
 
 COLUMNS = (*TRANSACTION.names, "first_load_date")
 
 _DECIDING = ("load_date", "fraud_result", "txn_value")
 _PRECEDENCE = (*_DECIDING, *(name for name in TRANSACTION.names[1:] if name not in _DECIDING))
+_VERSION = f"struct({', '.join(_PRECEDENCE)})"
+# Ids share their first letters, which makes sorting by them slow. A leading hash tells them apart.
+_ID_HASH = "xxhash64(transaction_id) AS id_hash"
+_ID = ["id_hash", "transaction_id"]
 
 
-def latest_versions(transactions: DataFrame) -> DataFrame:
-    """One row per id: the greatest of its latest delivery, and when the id first came."""
-    winners = transactions.groupBy("transaction_id").agg(
-        F.max(F.struct(*_PRECEDENCE)).alias("version"), F.min("load_date").alias("first_load_date")
-    )
-    return winners.select("transaction_id", "version.*", "first_load_date").select(*COLUMNS)
-
+def changes(delivered: DataFrame, stored: DataFrame | None, earliest: date) -> DataFrame:
+    """The rows to insert or update so that ``stored`` also reflects the ``delivered`` rows.
 
-def changes(incoming: DataFrame, stored: DataFrame, earliest: date) -> DataFrame:
-    """The rows to upsert so that ``stored`` also reflects the versions ``incoming``.
-
-    ``is_new`` marks inserts; the others name the ``previous_customer_id``. A stored version older
-    than the ``earliest`` incoming delivery loses anyway, so only four of its columns are read.
+    ``action`` says which; an update names the ``previous_customer_id``. A stored version older than
+    the ``earliest`` of the deliveries loses anyway, so only four of its columns are read.
     """
-    is_older = F.col("load_date") < F.lit(earliest)
-    older = stored.where(is_older).select("transaction_id", "customer_id", *COLUMNS[-2:])
-    rivals = stored.where(~is_older).unionByName(older, allowMissingColumns=True)
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        first = F.col("first_load_date").alias(f"{side}_first")
-        return rows.select("transaction_id", F.struct(*_PRECEDENCE).alias(side), first)
-
+    incoming = aggregate(
+        delivered.selectExpr("*", _ID_HASH), _ID, new=f"max({_VERSION})", new_first="min(load_date)"
+    )
+    if stored is None:
+        both = incoming.selectExpr("*", "if(false, new, NULL) AS old", "date(NULL) AS old_first")
+    else:
+        is_older = f"load_date < DATE '{earliest}'"
+        older = stored.where(is_older).select("transaction_id", "customer_id", *COLUMNS[-2:])
+        rivals = stored.where(f"NOT {is_older}").unionByName(older, allowMissingColumns=True)
+        rivals = rivals.selectExpr(
+            _ID_HASH, "transaction_id", f"{_VERSION} AS old", "first_load_date AS old_first"
+        )
+        both = incoming.join(rivals, _ID, "left")
     return (
-        packed(incoming, "new")
-        .join(packed(rivals, "old"), "transaction_id", "left")
-        .where("old IS NULL OR new > old OR new_first < old_first")
-        .withColumn("version", F.greatest("new", "old"))
+        both.where("old IS NULL OR new > old OR new_first < old_first")
+        .selectExpr("*", "greatest(new, old) AS version")
         .selectExpr(
             "transaction_id",
-            "version.*",
+            *(f"version.{name}" for name in TRANSACTION.names[1:]),
             "least(new_first, old_first) AS first_load_date",
-            "old IS NULL AS is_new",
             "old.customer_id AS previous_customer_id",
+            "if(old IS NULL, 'insert', 'update') AS action",
         )
-        .select(*COLUMNS, "is_new", "previous_customer_id")
     )
 
 
 def corrected_customers(changed: DataFrame) -> DataFrame:
     """The customers that ``changes`` takes a stored transaction from, or gives one to."""
-    both = F.explode(F.array("customer_id", "previous_customer_id")).alias("customer_id")
-    return changed.where("NOT is_new").select(both).dropna().distinct()
+    both = "explode(array(customer_id, previous_customer_id)) AS customer_id"
+    return changed.where("action = 'update'").selectExpr(both).dropna().distinct()

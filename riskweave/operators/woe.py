@@ -5,69 +5,67 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, materialize, small_frame
+from riskweave.execution import aggregate, collect_bounded, small_frame
 from riskweave.functions.constants import by_slot, constant
 from riskweave.functions.numbers import cuts_below
-from riskweave.operators.binning import Bins, Distribution, count_bins, quantile_bins, with_bin
+from riskweave.operators.binning import BINS, Distribution, quantile_bins, with_bin
 from riskweave.operators.feature_set import FeatureSet
-from riskweave.operators.quantiles import HAS_VALUE
-from riskweave.schemas import LABEL
 
 MIN_INFORMATION_VALUE = 0.02
 MAX_CODED_BINS = 500_000
 _EPSILON = 1e-10
+_IN_FEATURE = "OVER (PARTITION BY feature)"
 
 
-def woe_table(distribution: Distribution, bins: Sequence[Bins] | None = None) -> DataFrame:
-    """Counts, class shares and WOE of every bin; by default the five exact quantile bins.
+def weigh(bins: DataFrame) -> DataFrame:
+    """The WOE table of counted ``bins``: class counts and shares, WOE and information value.
 
     A bin without bad customers has WOE 0, and one with only bad customers about -23. A feature
     with fewer than two populated bins says nothing and has no rows.
     """
-    counts = count_bins(distribution, quantile_bins(distribution) if bins is None else bins)
-    in_feature = "OVER (PARTITION BY feature)"
-    return (
-        counts.selectExpr(
-            "feature",
-            "bin_no",
-            "lower_edge",
-            "upper_edge",
-            "weight AS customers",
-            "weight - bad AS good",
-            "bad",
-            f"(weight - bad) / (sum(weight - bad) {in_feature} + {_EPSILON}) AS dist_good",
-            f"bad / (sum(bad) {in_feature} + {_EPSILON}) AS dist_bad",
-            f"count_if(weight > 0) {in_feature} AS populated_bins",
-        )
-        .where("populated_bins > 1")
-        .drop("populated_bins")
-        .withColumn("woe", F.expr(f"if(bad = 0, 0D, ln(dist_good / dist_bad + {_EPSILON}))"))
-        .withColumn("iv_term", F.expr("(dist_good - dist_bad) * woe"))
+    shares = bins.selectExpr(
+        *("feature", "bin_no", "lower_edge", "upper_edge"),
+        "weight AS customers",
+        "weight - bad AS good",
+        "bad",
+        f"(weight - bad) / (sum(weight - bad) {_IN_FEATURE} + {_EPSILON}) AS dist_good",
+        f"bad / (sum(bad) {_IN_FEATURE} + {_EPSILON}) AS dist_bad",
+        f"sum(int(weight > 0)) {_IN_FEATURE} AS populated_bins",
+    )
+    woe = f"if(bad = 0, 0D, ln(dist_good / dist_bad + {_EPSILON}))"
+    return shares.where("populated_bins > 1").selectExpr(
+        "* EXCEPT (populated_bins)", f"{woe} AS woe", f"(dist_good - dist_bad) * {woe} AS iv_term"
     )
 
 
+def woe_table(labelled: FeatureSet, bins: int = BINS) -> DataFrame:
+    """The WOE table of every feature's exact quantile bins."""
+    return weigh(quantile_bins(Distribution.of(labelled), bins))
+
+
 def information_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rank the features ``names`` by the information value that a WOE ``table`` gives them."""
     features = small_frame(table.sparkSession, zip(names), "feature string")
-    sums = table.groupBy("feature").agg(F.sum("iv_term").alias("total"))
-    values = features.join(F.broadcast(sums), "feature", "left").selectExpr(
-        "feature",
-        "coalesce(total, 0D) AS information_value",
-        "total IS NULL AS is_constant",
-        f"coalesce(total, 0D) > {MIN_INFORMATION_VALUE}D AS selected",
+    terms = features.unionByName(table.select("feature", "iv_term"), allowMissingColumns=True)
+    values = aggregate(
+        terms,
+        ["feature"],
+        information_value="coalesce(sum(iv_term), 0D)",
+        is_constant="count(iv_term) = 0",
     )
     # One row per feature is all that this window sees.
-    best_first = Window.orderBy(F.round("information_value", 9).desc(), "feature")
-    return values.withColumn("iv_rank", F.row_number().over(best_first))
+    rank = "row_number() OVER (ORDER BY round(information_value, 9) DESC, feature)"
+    return values.selectExpr(
+        "*", f"information_value > {MIN_INFORMATION_VALUE}D AS selected", f"{rank} AS iv_rank"
+    )
 
 
-def informative(table: DataFrame) -> DataFrame:
-    """The rows of a WOE ``table`` whose feature has enough information value to be selected."""
-    information_value = F.sum("iv_term").over(Window.partitionBy("feature"))
-    marked = table.withColumn("selected", information_value > MIN_INFORMATION_VALUE)
+def informative(table: DataFrame, threshold: float = MIN_INFORMATION_VALUE) -> DataFrame:
+    """The rows of a WOE ``table`` whose feature has an information value above ``threshold``."""
+    marked = table.selectExpr("*", f"sum(iv_term) {_IN_FEATURE} > {threshold}D AS selected")
     return marked.where("selected").drop("selected")
 
 
@@ -101,14 +99,16 @@ class WoeCoding:
         rows = collect_bounded(table.select("feature", "upper_edge", "woe"), MAX_CODED_BINS, "bins")
         codes = defaultdict(lambda: FeatureCode([], []))
         for feature, upper_edge, woe in sorted(rows):
-            codes[feature].upper_edges.append(upper_edge)
-            codes[feature].woes.append(woe)
+            codes[feature].upper_edges.append(float(upper_edge))
+            codes[feature].woes.append(float(woe))
         return cls(dict(codes))
 
     @classmethod
-    def fit_selected(cls, labelled: FeatureSet) -> "WoeCoding":
+    def fit_selected(
+        cls, labelled: FeatureSet, bins: int = BINS, threshold: float = MIN_INFORMATION_VALUE
+    ) -> "WoeCoding":
         """Fit all features against the label and keep the informative ones."""
-        return cls.from_table(informative(woe_table(Distribution.of(labelled))))
+        return cls.from_table(informative(woe_table(labelled, bins), threshold))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ((name, *entry) for name, code in self.codes.items() for entry in zip(*code))
@@ -119,14 +119,14 @@ class WoeCoding:
 
     def transform(self, features: FeatureSet) -> FeatureSet:
         """Replace every value by the WOE of its bin."""
-        codes = [{"cuts": code.cuts, "woes": code.woes} for code in self.of(features.names)]
-        search = cuts_below("value", "code.cuts", max((len(c["cuts"]) for c in codes), default=0))
-        woe = f"if(value IS NULL, 0D, code.woes[{search}])"
-        rows = features.rows.withColumn(
-            "_codes", constant(codes, "array<struct<cuts: array<double>, woes: array<double>>>")
+        codes = self.of(features.names)
+        table = constant(
+            [{"cuts": code.cuts, "woes": code.woes} for code in codes],
+            "array<struct<cuts: array<double>, woes: array<double>>>",
         )
-        coded = F.expr(f"zip_with(features, _codes, (value, code) -> {woe})")
-        return features.with_rows(rows.withColumn("features", coded).drop("_codes"))
+        search = cuts_below("value", "code.cuts", max((len(c.cuts) for c in codes), default=0))
+        woe = f"if(value IS NULL, 0D, code.woes[{search}])"
+        return features.with_values(f"zip_with(features, {table}, (value, code) -> {woe})")
 
     def transform_selected(self, features: FeatureSet) -> FeatureSet:
         """Keep only the features that have bins, and code them."""
@@ -135,59 +135,52 @@ class WoeCoding:
     def with_woe(self, values: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the ``woe`` to rows that hold one ``value`` each, and its ``slot`` in ``names``."""
         codes = self.of(names)
-        woe = by_slot([code.woes for code in codes], "array<double>")[F.col("bin")]
+        woes = by_slot([code.woes for code in codes], "array<double>")
         binned = with_bin(values, [code.cuts for code in codes])
-        return binned.withColumn("woe", F.when(F.isnotnull("value"), woe).otherwise(0.0))
+        return binned.selectExpr("*", f"if(value IS NULL, 0D, {woes}[bin]) AS woe")
 
 
 def out_of_fold(labelled: FeatureSet, folds: int) -> DataFrame:
     """Code each row's features with bins and weights fitted without the row's ``fold``.
 
-    All fits share their passes: every pair of a left-out fold and a feature is a feature of its
-    own, and equal values are counted before they are handed to the fits that use them.
+    All fits share their passes: every pair of a left-out fold and a feature is a feature of its own.
     """
     width = len(labelled.names)
     fits = tuple(f"{fold}:{name}" for fold in range(1, folds + 1) for name in labelled.names)
-    counts = (
-        labelled.by_slot()
-        .where(HAS_VALUE)
-        .groupBy("slot", "value", "fold")
-        .agg(F.count("*").alias("weight"), F.sum(LABEL).alias("bad"))
-    )
-    training = (
-        materialize(counts)
-        .withColumn("left_out", F.expr(f"explode(array_remove(sequence(1, {folds}), fold))"))
-        .selectExpr(f"(left_out - 1) * {width} + slot AS slot", "value", "weight", "bad")
-    )
-    coding = WoeCoding.from_table(woe_table(Distribution(training, fits)))
+    other_folds = F.expr(f"explode(array_remove(sequence(1, {folds}), fold))")
+    training = Distribution.of(labelled.with_column("left_out", other_folds)).rows
+    training = training.withColumn("slot", F.expr(f"(left_out - 1) * {width} + slot"))
+    coding = WoeCoding.from_table(weigh(quantile_bins(Distribution(training, fits))))
     values = labelled.long("value").withColumn("slot", F.expr(f"(fold - 1) * {width} + slot"))
     return coding.with_woe(values, fits)
 
 
 def population_drift(coding: WoeCoding, fitted: FeatureSet, scored: FeatureSet) -> DataFrame:
-    """Per binned feature, how far the bin shares of ``scored`` lie from those of ``fitted``."""
+    """Per binned feature, how far the bin shares of ``scored`` lie from those of ``fitted``.
+
+    Both measures are null if ``scored`` has no rows.
+    """
     names = [name for name in scored.names if name in coding.codes]
     codes = coding.of(names)
 
-    def values(features: FeatureSet, is_scored: bool) -> DataFrame:
-        by_feature = features.select(names).by_slot()
-        return by_feature.select("slot", "value", F.lit(is_scored).alias("is_scored"))
+    def values(features: FeatureSet, is_scored: int) -> DataFrame:
+        return features.select(names).by_slot().selectExpr("slot", "value", f"{is_scored} AS scored")
 
     def share(count: str) -> str:
         return f"try_divide({count}, sum({count}) OVER (PARTITION BY slot))"
 
-    term = "if(p > 0 AND r > 0, (r - p) * ln(r / p), 0 * (r - p))"
-    drift = (
-        with_bin(values(fitted, False).unionByName(values(scored, True)), [c.cuts for c in codes])
-        .groupBy("slot", "bin")
-        .agg(F.expr("count_if(NOT is_scored) AS fitted"), F.expr("count_if(is_scored) AS scored"))
-        .selectExpr("slot", f"{share('fitted')} AS p", f"{share('scored')} AS r")
-        .groupBy("slot")
-        .agg(F.expr(f"sum({term}) AS stability_index"), F.expr("max(abs(r - p)) AS max_share_gap"))
+    binned = with_bin(values(fitted, 0).unionByName(values(scored, 1)), [c.cuts for c in codes])
+    counts = aggregate(binned, ["slot", "bin"], fitted="sum(1 - scored)", scored="sum(scored)")
+    drift = aggregate(
+        counts.selectExpr("slot", f"coalesce({share('fitted')}, 0) AS p", f"{share('scored')} AS r"),
+        ["slot"],
+        stability_index="sum(if(p > 0 AND r > 0, (r - p) * ln(r / p), 0)) FILTER (WHERE r >= 0)",
+        max_share_gap="max(abs(r - p))",
     )
     features = small_frame(
         drift.sparkSession,
         ((slot, name, len(codes[slot].woes)) for slot, name in enumerate(names)),
         "slot int, feature string, bins int",
     )
+    # There is at most one row of drift per feature.
     return features.join(F.broadcast(drift), "slot", "left").drop("slot")

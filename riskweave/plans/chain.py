@@ -4,15 +4,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave.execution import output_or_scratch
 from riskweave.models import store
-from riskweave.models.forest_training import grow_forest
+from riskweave.models.forest_training import ForestTrainer
 from riskweave.operators import export_records
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.metrics import predicted_label
-from riskweave.operators.splits import with_split
+from riskweave.operators.splits import split_of
 from riskweave.plans.evidence import store_processed
 from riskweave.plans.ingest import store_export
 from riskweave.schemas import LABEL
@@ -56,22 +55,18 @@ def _store_features(release: Release, lines: Release) -> None:
 
 def _store_model(release: Release, features: Release) -> None:
     table = ProcessedTable.read(features)
-    split = table.coded.with_rows(release.write("customers", with_split(table.coded.rows)))
-    store.save_forest(release, grow_forest(split.where("split = 'train'")), split.names, table.coding)
+    customers = table.coded.with_column("split", split_of(table.coded.rows))
+    customers = customers.with_rows(release.write("customers", customers.rows))
+    nodes = ForestTrainer(customers.where("split = 'train'"), table.coding).grow()
+    store.save_forest(release, nodes, customers.names, table.coding)
 
 
 def _store_scores(release: Release, features: Release, model: Release) -> None:
     forest = store.load_forest(release.spark, model.location)
-    customers = FeatureSet(model.read("customers"), forest.forest.names)
-    scores = forest.score_coded(customers, "customer_id").join(features.read("segments"), "customer_id")
-    release.write(
-        "scores",
-        scores.select(
-            "customer_id",
-            "cluster_no",
-            LABEL,
-            "split",
-            F.col("probability").alias("risk_probability"),
-            predicted_label("probability").alias("prediction"),
-        ),
+    scores = forest.score_coded(FeatureSet(model.read("customers"), forest.features))
+    scores = scores.join(features.read("segments"), "customer_id").selectExpr(
+        *("customer_id", "cluster_no", LABEL, "split"),
+        "probability AS risk_probability",
+        f"{predicted_label('probability')} AS prediction",
     )
+    release.write("scores", scores)

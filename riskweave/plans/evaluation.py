@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskweave.execution import union_all
 from riskweave.models import store
 from riskweave.models.scorers import score
-from riskweave.operators import metrics
-from riskweave.schemas import LABEL, REQUEST_FEATURES
+from riskweave.operators import metrics, screening
+from riskweave.schemas import LABEL, LOGISTIC_REGRESSION, RANDOM_FOREST
 from riskweave.sources.tables import HOLDOUT_SCORES, read_labelled
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,21 @@ def roc_curve_points(spark: SparkSession, source: str) -> DataFrame:
     return metrics.roc_curve(HOLDOUT_SCORES.read(spark, source), _MODEL)
 
 
+def lending_cutoffs(spark: SparkSession, source: str) -> DataFrame:
+    """The threshold at which each model best separates good from bad customers, and how well."""
+    return metrics.best_cutoffs(roc_curve_points(spark, source), _MODEL)
+
+
+def model_swap_sets(spark: SparkSession, source: str) -> DataFrame:
+    """Count whom a change between scorecard and forest would treat differently, and their risk."""
+    return metrics.swap_sets(HOLDOUT_SCORES.read(spark, source), LOGISTIC_REGRESSION, RANDOM_FOREST)
+
+
+def single_feature_auc(spark: SparkSession, source: str) -> DataFrame:
+    """Each labelled feature's own ROC-AUC: the mark that a model must beat, and a test for leaks."""
+    return screening.separating_power(read_labelled(spark, source))
+
+
 def score_calibration_bands(spark: SparkSession, source: str) -> DataFrame:
     """Check whether each model's probabilities match the observed share of high-risk customers."""
     return metrics.calibration_bands(HOLDOUT_SCORES.read(spark, source), _MODEL)
@@ -52,13 +67,11 @@ def backtest_saved_models(spark: SparkSession, source: str, model: str | None =
         models.append(store.load_forest(spark, location))
     except store.ModelUnavailableError as error:
         log.warning("Testing the scorecard alone: %s", error)
-    labelled = read_labelled(spark, source, REQUEST_FEATURES)
+    labelled = read_labelled(spark, source)
     # Rounding keeps summation noise from breaking ties.
-    probability = F.round("probability", 9).alias("probability")
+    probability = "round(probability, 9) AS probability"
     scores = (
-        score(saved, labelled, "customer_id").select(
-            F.lit(saved.name).alias("model_name"), LABEL, probability
-        )
+        score(saved, labelled).selectExpr(f"'{saved.name}' AS model_name", LABEL, probability)
         for saved in models
     )
     return metrics.compare_models(union_all(scores))

@@ -1,7 +1,7 @@
 """What the evaluation jobs compute, stated in DuckDB SQL. The tests hold the jobs to it."""
 
-from riskweave.plans.evidence_sql import LABELLED_VALUES
 from riskweave.plans.scoring_sql import forest_probabilities, scorecard_probabilities
+from riskweave.plans.training_sql import LABELLED_VALUES
 from riskweave.schemas import REQUEST_FEATURES
 
 _USABLE = "is_high_risk IN (0, 1) AND probability BETWEEN 0 AND 1"
@@ -54,6 +54,40 @@ FROM (
 )
 """
 
+LENDING_CUTOFFS = f"""
+SELECT model_name, round(recall - false_positive_rate, 12) AS ks_statistic, * EXCLUDE (model_name)
+FROM ({ROC_CURVE_POINTS})
+QUALIFY 1 = row_number() OVER (PARTITION BY model_name ORDER BY ks_statistic DESC, threshold DESC)
+"""
+
+MODEL_SWAP_SETS = """
+WITH verdicts AS (
+    SELECT customer_id, model_name, max(prediction) AS prediction,
+        max(max(is_high_risk) FILTER (is_high_risk IN (0, 1))) OVER (PARTITION BY customer_id)
+            AS outcome
+    FROM holdout_scores WHERE prediction IN (0, 1) GROUP BY customer_id, model_name
+)
+SELECT a.prediction AS logistic_regression_prediction, b.prediction AS random_forest_prediction,
+    count(*) AS customers, count(a.outcome) AS known_outcomes,
+    count(*) FILTER (a.outcome = 1) AS bad, avg(a.outcome) AS bad_rate
+FROM verdicts a JOIN verdicts b USING (customer_id)
+WHERE a.model_name = 'logistic_regression' AND b.model_name = 'random_forest' GROUP BY ALL
+"""
+
+SINGLE_FEATURE_AUC = f"""
+SELECT feature, (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
+    AS roc_auc, abs(2 * roc_auc - 1) AS gini
+FROM (
+    SELECT feature, sum(mid_rank * is_high_risk) AS rank_sum,
+        sum(is_high_risk) AS positives, sum(1 - is_high_risk) AS negatives
+    FROM (
+        SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
+            + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid_rank
+        FROM ({LABELLED_VALUES})
+    ) GROUP BY feature
+)
+"""
+
 SCORE_CALIBRATION_BANDS = f"""
 SELECT model_name, least(floor(probability * 10), 9)::INT AS band, count(*) AS scored,
     sum(is_high_risk)::BIGINT AS bad, avg(probability) AS mean_probability,

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.execution import in_parallel, materialize
 from riskweave.operators import binning, rfm, screening, woe
 from riskweave.operators.binning import Distribution
-from riskweave.operators.customer_features import customer_features
+from riskweave.operators.customer_features import customer_features, features_with_rfm
 from riskweave.operators.requests import valid_requests
-from riskweave.operators.splits import FOLDS, with_fold
+from riskweave.operators.splits import FOLDS, fold_of
 from riskweave.plans.features import store_scaled
 from riskweave.plans.labels import label_by_new_segments, label_by_saved_segments
 from riskweave.schemas import LABEL, REQUEST_FEATURES
@@ -16,32 +16,55 @@ from riskweave.sources.releases import Release, current_folder, publish
 from riskweave.sources.tables import SAVED_BINS, read_labelled, read_requests, read_transactions
 
 
+def build_processed_dataset(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """The feature build: from transactions to coded features and a clustered proxy label.
+
+    Returns one row per customer and selected feature. Publishes the processed table as CSV, with
+    the selected features, their bins, the segments and the standardised features.
+    """
+    with publish(spark, output) as release:
+        processed = store_processed(release, read_transactions(spark, source))
+    return processed.long("cluster_no")
+
+
+def processed_dataset_saved_clusters(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Rebuild and publish the processed table, with the saved segments as the label's source."""
+    dated = features_with_rfm(read_transactions(spark, source)).where("recency IS NOT NULL")
+    labelled = dated.with_rows(label_by_saved_segments(dated.rows, model or source))
+    processed = ProcessedTable.fit(labelled.keeping("customer_id", LABEL))
+    with publish(spark, output) as release:
+        processed.write(release)
+    return processed.long()
+
+
 def woe_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fit five quantile bins per labelled feature, and each bin's weight of evidence.
 
     Publishes the table; ``output`` can then serve as the ``model`` of the jobs that apply bins.
     """
-    table = woe.woe_table(Distribution.of(read_labelled(spark, source)))
+    table = woe.woe_table(read_labelled(spark, source))
     with publish(spark, output) as release:
         return release.write(SAVED_BINS.file_name, table)
 
 
 def approx_woe_table(spark: SparkSession, source: str) -> DataFrame:
     """Fit weights of evidence in two passes, with sketched edges and exact counts."""
-    labelled = read_labelled(spark, source)
-    return woe.woe_table(Distribution.of(labelled), binning.sketched_quantile_bins(labelled))
+    return woe.weigh(binning.sketched_quantile_bins(Distribution.of(read_labelled(spark, source))))
 
 
 def information_value_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank the labelled features by information value and select those above 0.02."""
     labelled = read_labelled(spark, source)
-    return woe.information_values(woe.woe_table(Distribution.of(labelled)), labelled.names)
+    return woe.information_values(woe.woe_table(labelled), labelled.names)
 
 
 def feature_equal_width_bins(spark: SparkSession, source: str) -> DataFrame:
     """Count good and bad customers in equal-width bins, the fallback to quantile bins."""
-    values = Distribution.of(read_labelled(spark, source))
-    return binning.count_bins(values, binning.equal_width_bins(values)).selectExpr(
+    return binning.equal_width_bins(Distribution.of(read_labelled(spark, source))).selectExpr(
         "feature", "bin_no", "lower_edge", "upper_edge", "weight - bad AS good", "bad"
     )
 
@@ -60,7 +83,7 @@ def woe_encode_selected(spark: SparkSession, source: str, output: str | None = N
 def woe_out_of_fold(spark: SparkSession, source: str) -> DataFrame:
     """Code each customer with weights fitted without their fold, so that no label leaks."""
     labelled = read_labelled(spark, source)
-    coded = woe.out_of_fold(labelled.with_rows(with_fold(labelled.rows)), FOLDS)
+    coded = woe.out_of_fold(labelled.with_column("fold", fold_of(labelled.rows)), FOLDS)
     return coded.select("customer_id", "feature", "fold", "woe")
 
 
@@ -71,7 +94,9 @@ def woe_apply_saved_bins(spark: SparkSession, source: str, model: str | None = N
     return coded.selectExpr("request_id", "feature", "value AS feature_value", "woe")
 
 
-def request_population_drift(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+def request_population_drift(
+    spark: SparkSession, source: str, model: str | None = None
+) -> DataFrame:
     """Measure over the saved bins how far the requests have drifted from the labelled customers."""
     return woe.population_drift(
         _load_coding(spark, model or source),
@@ -86,38 +111,14 @@ def constant_feature_screen(spark: SparkSession, source: str) -> DataFrame:
     return screening.constant_screen(features.keeping().rounded())
 
 
-def build_processed_dataset(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The feature build: from transactions to coded features and a clustered proxy label.
-
-    Returns one row per customer and selected feature. Publishes the processed table as CSV, with
-    the selected features, their bins, the segments and the standardised features.
-    """
-    with publish(spark, output) as release:
-        processed = store_processed(release, read_transactions(spark, source))
-    return processed.long("cluster_no")
-
-
-def processed_dataset_saved_clusters(
-    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
-) -> DataFrame:
-    """Rebuild and publish the processed table, with the saved segments as the label's source."""
-    features = customer_features(read_transactions(spark, source))
-    dated = features.where("recency IS NOT NULL").rounded()
-    labelled = dated.with_rows(label_by_saved_segments(dated.rows, model or source))
-    processed = ProcessedTable.fit(labelled.keeping("customer_id", LABEL))
-    with publish(spark, output) as release:
-        processed.write(release)
-    return processed.long()
-
-
 def store_processed(release: Release, transactions: DataFrame) -> ProcessedTable:
     """Run the feature build on ``transactions`` and add all its tables to ``release``.
 
     One aggregation yields both a customer's features and the measures behind their label, so the
-    two meet in the same row without a join. Standardising moves no customer to another bin; bins
-    are therefore fitted in the features' own units, where people can read them.
+    two meet in the same row without a second shuffle. Standardising moves no customer to another
+    bin; bins are therefore fitted in the features' own units, where people can read them.
     """
-    features = customer_features(transactions).rounded().materialized()
+    features = features_with_rfm(transactions).materialized()
 
     def store_coded() -> ProcessedTable:
         dated = features.rows.where("recency IS NOT NULL")

@@ -4,16 +4,9 @@ from riskweave.plans.features_sql import CUSTOMER_FEATURE_TABLE
 from riskweave.plans.labels_sql import ASSIGN_SAVED_CLUSTERS
 from riskweave.plans.profiles_sql import quantile_bins
 from riskweave.plans.scoring_sql import VALID_REQUEST_VALUES, scorecard_terms
-from riskweave.plans.training_sql import STRATIFIED_FOLDS
+from riskweave.plans.training_sql import LABELLED_VALUES, STRATIFIED_FOLDS
 from riskweave.schemas import REQUEST_FEATURES
 
-LABELLED_VALUES = """
-UNPIVOT (
-    SELECT customer_id, is_high_risk, COLUMNS(* EXCLUDE (customer_id, is_high_risk))::DOUBLE
-    FROM labelled_customers
-) ON COLUMNS(* EXCLUDE (customer_id, is_high_risk)) INTO NAME feature VALUE value
-"""
-
 _CUSTOMER_VALUES = f"""
 SELECT customer_id, feature, round(feature_value, 6) AS value FROM ({CUSTOMER_FEATURE_TABLE})
 """

@@ -1,26 +1,24 @@
 """From transactions to features: calendar fields, categories, customer statistics and scaling."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskweave.execution import materialize
-from riskweave.functions.times import calendar_fields
+from riskweave.execution import aggregate, materialize
+from riskweave.functions.times import CALENDAR_FIELDS
 from riskweave.operators import categories, customer_totals, rfm
 from riskweave.operators.customer_features import customer_features
-from riskweave.operators.feature_set import FeatureSet, column_names
-from riskweave.operators.requests import request_body
+from riskweave.operators.feature_set import FeatureSet
+from riskweave.operators.requests import as_requests
 from riskweave.operators.scaling import Scaler, scaler_statistics
 from riskweave.schemas import REQUEST_FEATURES
-from riskweave.sources.releases import Release, publish
+from riskweave.sources.releases import Release, current, publish
 from riskweave.sources.tables import read_transactions
 
 
 def transaction_time_features(spark: SparkSession, source: str) -> DataFrame:
     """Add the calendar fields that the customer features build on to every transaction."""
+    fields = (f"{field} AS {name}" for name, field in CALENDAR_FIELDS.items())
     transactions = read_transactions(spark, source)
-    return transactions.select("transaction_id", "customer_id", "start_time").withColumns(
-        calendar_fields()
-    )
+    return transactions.selectExpr("transaction_id", "customer_id", "start_time", *fields)
 
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
@@ -48,10 +46,16 @@ def category_vocabulary(spark: SparkSession, source: str, output: str | None = N
         return release.write("vocabulary", vocabulary)
 
 
-def transaction_one_hot(spark: SparkSession, source: str) -> DataFrame:
-    """One-hot encode every transaction in sparse form: the place of each category column's 1."""
+def transaction_one_hot(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """One-hot encode every transaction in sparse form: the place of each category column's 1.
+
+    The vocabulary is that of the transactions, or the one published at ``model``.
+    """
     transactions = read_transactions(spark, source)
-    vocabulary = materialize(categories.fit_vocabulary(transactions))
+    if model:
+        vocabulary = current(spark, model).read("vocabulary")
+    else:
+        vocabulary = materialize(categories.fit_vocabulary(transactions))
     encoded = categories.one_hot(transactions, vocabulary)
     return encoded.select("transaction_id", *categories.SLOT_COLUMNS.values(), "width")
 
@@ -59,11 +63,8 @@ def transaction_one_hot(spark: SparkSession, source: str) -> DataFrame:
 def customer_category_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count how often each customer used each category value, without storing zeros."""
     transactions = read_transactions(spark, source).where("customer_id IS NOT NULL")
-    return (
-        categories.category_values(transactions, "customer_id")
-        .groupBy("customer_id", "column_name", "category")
-        .agg(F.count("*").alias("transactions"))
-    )
+    values = categories.category_values(transactions, "customer_id")
+    return aggregate(values, ["customer_id", "column_name", "category"], transactions="count(*)")
 
 
 def customer_aggregates(spark: SparkSession, source: str) -> DataFrame:
@@ -72,14 +73,16 @@ def customer_aggregates(spark: SparkSession, source: str) -> DataFrame:
     return customer_totals.statistics(totals)
 
 
-def customer_feature_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def customer_feature_table(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Every customer's fixed statistics and count of each category value, zeros included.
 
     Returns one row per customer and feature. Publishes ``features`` with one row per customer, and
     ``feature_columns``, which says what each of its columns holds.
     """
     with publish(spark, output) as release:
-        features = store_wide(release, "features", _features(spark, source))
+        features = _store_wide(release, "features", _features(spark, source))
     return features.long("feature_value").selectExpr(
         "customer_id", "feature", "slot + 1 AS feature_no", "feature_value"
     )
@@ -87,46 +90,54 @@ def customer_feature_table(spark: SparkSession, source: str, output: str | None
 
 def feature_scaler_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fit the mean and population deviation of every customer feature; publishes ``scaler``."""
-    statistics = scaler_statistics(_features(spark, source))
     with publish(spark, output) as release:
-        return release.write("scaler", statistics)
+        return _store_scaler(release, _features(spark, source))
 
 
 def customer_features_scaled(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Turn transactions into standardised customer features.
 
-    Returns one row per customer and feature. Publishes the ``scaler``, and ``scaled_features`` with
-    one row per customer.
+    Returns one row per customer and feature, and publishes ``scaled_features`` with one row per
+    customer. The scaler is fitted and published too, unless ``model`` says where an earlier one is.
     """
-    features = _features(spark, source).materialized()
     with publish(spark, output) as release:
-        scaled = store_scaled(release, features)
+        if model:
+            fitted = current(spark, model)
+            scaler = Scaler.from_table(fitted.read("scaler"))
+            features = _features(spark, source, fitted.notes["scaled_features"])
+            scaled = _store_wide(release, "scaled_features", scaler.transform(features))
+        else:
+            scaled = store_scaled(release, _features(spark, source).materialized())
     return scaled.long("z").select("customer_id", "feature", "z")
 
 
-def customer_request_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def customer_request_fields(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Build every customer's scoring request; publishes ``requests``, with each JSON ``body``."""
-    customers = customer_totals.request_features(read_transactions(spark, source))
-    requests = customers.select("customer_id", *REQUEST_FEATURES, request_body().alias("body"))
+    requests = as_requests(_features(spark, source, REQUEST_FEATURES))
     with publish(spark, output) as release:
         return release.write("requests", requests).drop("body")
 
 
 def store_scaled(release: Release, features: FeatureSet) -> FeatureSet:
     """Fit a scaler on stored ``features``, and add it and the scaled features to ``release``."""
-    scaler = Scaler.from_table(release.write("scaler", scaler_statistics(features)))
-    return store_wide(release, "scaled_features", scaler.transform(features))
+    scaler = Scaler.from_table(_store_scaler(release, features))
+    return _store_wide(release, "scaled_features", scaler.transform(features))
+
+
+def _store_scaler(release: Release, features: FeatureSet) -> DataFrame:
+    release.notes["scaled_features"] = features.names
+    return release.write("scaler", scaler_statistics(features))
 
 
-def store_wide(release: Release, table: str, features: FeatureSet) -> FeatureSet:
+def _store_wide(release: Release, table: str, features: FeatureSet) -> FeatureSet:
     """Add features to ``release`` with one column each, and return the stored copy."""
-    release.write_all({table: features.wide(), "feature_columns": features.dictionary().coalesce(1)})
-    columns = column_names(features.names)
-    stored = FeatureSet.from_columns(release.read(table), columns, features.other_columns)
-    return features.with_rows(stored.rows)
+    release.write_all({table: features.wide(), "feature_columns": features.dictionary()})
+    return FeatureSet.from_wide(release.read(table), features.names, features.other_columns)
 
 
-def _features(spark: SparkSession, source: str) -> FeatureSet:
-    return customer_features(read_transactions(spark, source)).keeping("customer_id")
+def _features(spark: SparkSession, source: str, names: tuple[str, ...] | None = None) -> FeatureSet:
+    return customer_features(read_transactions(spark, source), names).keeping("customer_id")

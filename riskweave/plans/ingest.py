@@ -1,23 +1,23 @@
-"""Bring transactions in: parse the CSV export, merge deliveries, and refresh customer statistics."""
+"""Bring transactions in: parse the CSV export, merge deliveries, refresh customer statistics."""
 
+import math
+from collections.abc import Callable
 from datetime import date
-from itertools import batched
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, materialize, output_or_scratch, sized
+from riskweave.execution import collect_bounded, materialize, output_or_scratch
 from riskweave.operators import export_records, versions
 from riskweave.operators.customer_totals import add_totals, customer_totals, statistics
+from riskweave.operators.prefilter import possibly_among
 from riskweave.schemas import EXPORT_RECORD
-from riskweave.sources.keyed import DELETED, KeyedTables
+from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.releases import Release, publish
-from riskweave.sources.tables import TRANSACTIONS, read_export_lines, use_all_cores
+from riskweave.sources.tables import TRANSACTIONS, read_export_lines
 
-_MAX_DELIVERIES = 100_000
-_TRANSACTION_KEYS = {"transactions": ["transaction_id"]}
-_CUSTOMER_KEYS = {**_TRANSACTION_KEYS, "customer_totals": ["customer_id"]}
+_DAYS_IN_CALENDAR = date.max.toordinal()
+_KEYS = {"transactions": "transaction_id", "customer_totals": "customer_id"}
 
 
 def ingest_transaction_export(
@@ -33,29 +33,17 @@ def ingest_transaction_export(
     return lines.where("outcome != 'skipped'").select("line_id", "status", *EXPORT_RECORD.names)
 
 
-def store_export(release: Release, source: str) -> DataFrame:
-    """Add the judged lines of the export at ``source`` to ``release``."""
-    lines = use_all_cores(read_export_lines(release.spark, source))
-    return release.write("lines", export_records.judge_lines(lines), partition_by=["outcome"])
-
-
 def merge_transaction_deliveries(
     spark: SparkSession, source: str, output: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Merge the daily deliveries into a stored table of each transaction's current version.
 
-    The deliveries are committed in ``runs`` groups, so that a stop loses one group's work at most.
-    Merging a delivery again, or out of order, gives the same table.
+    The deliveries not yet merged are committed in ``runs`` groups, so that a stop loses one group's
+    work at most. Merging a delivery again, or out of order, gives the same table.
     """
-    transactions = TRANSACTIONS.read(spark, source)
-    tables = KeyedTables(spark, output_or_scratch(spark, output), _TRANSACTION_KEYS)
-    for dates in _groups(_delivery_dates(transactions), runs, tables):
-        incoming = versions.latest_versions(transactions.where(F.col("load_date").isin(dates)))
-        if not tables.exists:
-            tables.commit({"transactions": incoming}, progress={})
-        elif not (changed := _changes(tables, incoming, dates[0])).isEmpty():
-            tables.commit({"transactions": changed.select(*versions.COLUMNS)}, progress={})
-    return tables.read("transactions")
+    tables = KeyedTables(spark, output_or_scratch(spark, output), _KEYS)
+    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs)
+    return tables.read("transactions").select(*versions.COLUMNS)
 
 
 def incremental_customer_aggregates(
@@ -67,57 +55,59 @@ def incremental_customer_aggregates(
     taken back, so the customers that a correction touches, and only they, are summed anew.
     Transactions, totals and the list of applied deliveries are committed together.
     """
-    transactions = TRANSACTIONS.read(spark, source)
-    tables = KeyedTables(spark, output_or_scratch(spark, output), _CUSTOMER_KEYS)
-    applied = set(tables.progress.get("deliveries", ()))
-    pending = [day for day in _delivery_dates(transactions) if day.isoformat() not in applied]
-    for dates in _groups(pending, runs, tables):
-        incoming = versions.latest_versions(transactions.where(F.col("load_date").isin(dates)))
-        if tables.exists:
-            changed = _changes(tables, incoming, dates[0])
-            totals = _changed_totals(tables, changed)
-        else:
-            changed = materialize(incoming)
-            totals = customer_totals(changed)
-        applied.update(day.isoformat() for day in dates)
-        tables.commit(
-            {"transactions": changed.select(*versions.COLUMNS), "customer_totals": totals},
-            progress={"deliveries": sorted(applied)},
-        )
-    return statistics(tables.read("customer_totals"))
+    tables = KeyedTables(spark, output_or_scratch(spark, output), _KEYS)
 
+    def refresh_totals(changed: DataFrame) -> None:
+        tables.upsert("customer_totals", _changed_totals(tables, changed))
 
-def _delivery_dates(transactions: DataFrame) -> list[date]:
-    dates = transactions.select("load_date").distinct()
-    return sorted(row.load_date for row in collect_bounded(dates, _MAX_DELIVERIES, "deliveries"))
-
-
-def _groups(dates: list[date], runs: int, tables: KeyedTables) -> list[list[date]]:
-    """Consecutive groups of ``dates``. Without any, one empty group creates missing tables."""
-    if not dates:
-        return [] if tables.exists else [[]]
-    return [list(group) for group in batched(dates, ceil(len(dates) / runs))]
+    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs, refresh_totals)
+    return statistics(tables.read("customer_totals"))
 
 
-def _changes(tables: KeyedTables, incoming: DataFrame, earliest: date) -> DataFrame:
-    incoming = materialize(incoming)
-    ids = sized(incoming.select("transaction_id"))
-    stored = tables.read("transactions", lambda rows: rows.join(ids, "transaction_id", "semi"))
-    return materialize(versions.changes(incoming, stored, earliest))
+def store_export(release: Release, source: str) -> DataFrame:
+    """Add the judged lines of the export at ``source`` to ``release``."""
+    judged = export_records.judge_lines(read_export_lines(release.spark, source))
+    return release.write("lines", judged, partition_by=["outcome"])
+
+
+def _apply_deliveries(
+    tables: KeyedTables,
+    transactions: DataFrame,
+    runs: int,
+    follow_up: Callable[[DataFrame], None] = lambda changed: None,
+) -> None:
+    """Merge the new and the grown deliveries, and ``follow_up`` on the changes in each commit."""
+    sizes = transactions.groupBy("load_date").count()
+    sizes = dict(collect_bounded(sizes, _DAYS_IN_CALENDAR, "deliveries"))
+    applied = tables.progress.get("deliveries", {})
+    pending = sorted(day for day, size in sizes.items() if applied.get(str(day)) != size)
+    per_run = max(math.ceil(len(pending) / runs), 1)
+    groups = [pending[first : first + per_run] for first in range(0, len(pending), per_run)]
+    if not groups and not tables.has("transactions"):
+        groups = [[]]
+
+    for days in groups:
+        applied = {**applied, **{str(day): sizes[day] for day in days}}
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        delivered = transactions.where(f"load_date IN ({listed})")
+        stored = None
+        if tables.has("transactions"):
+            stored = possibly_among(tables.read("transactions"), delivered, "transaction_id")
+        changed = versions.changes(delivered, stored, earliest=min(days, default=date.max))
+        with tables.commit({"deliveries": applied}):
+            follow_up(tables.upsert("transactions", changed))
 
 
 def _changed_totals(tables: KeyedTables, changed: DataFrame) -> DataFrame:
-    """The upserts and deletions of customer totals that follow from changed transactions."""
+    """The changes to the customer totals that follow from newly stored changes to transactions."""
+    if not tables.has("customer_totals"):
+        return customer_totals(tables.read("transactions")).withColumn("action", F.lit("insert"))
     corrected = materialize(versions.corrected_customers(changed))
-    is_corrected = sized(corrected)
-
-    def of_corrected(rows: DataFrame) -> DataFrame:
-        return rows.join(is_corrected, "customer_id", "semi")
-
-    kept = tables.read("transactions", of_corrected)
-    kept = kept.join(changed.where("NOT is_new"), "transaction_id", "anti")
-    recounted = customer_totals(kept.unionByName(of_corrected(changed.select(*versions.COLUMNS))))
-    recounted = corrected.join(recounted, "customer_id", "left")
-    additions = customer_totals(changed).join(is_corrected, "customer_id", "anti")
-    grown = add_totals(additions, tables.read("customer_totals"))
-    return recounted.unionByName(grown).withColumn(DELETED, F.isnull("row_count"))
+    their_rows = possibly_among(tables.read("transactions"), corrected, "customer_id")
+    recounted = corrected.join(customer_totals(their_rows), "customer_id", "left")
+    grown = add_totals(
+        customer_totals(changed).join(corrected, "customer_id", "anti"),
+        possibly_among(tables.read("customer_totals"), changed, "customer_id"),
+    )
+    action = F.expr("if(row_count IS NULL, 'delete', 'update')")
+    return recounted.unionByName(grown).withColumn("action", action)

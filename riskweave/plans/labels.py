@@ -1,22 +1,21 @@
-"""A proxy for default: customers in the least engaged segment count as high risk."""
+"""A proxy for default: customers in the least engaged segment count as high risk.
 
-import logging
+``model`` is where saved segment centres lie; by default beside the input tables.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import in_parallel, materialize, small_frame
+from riskweave.execution import aggregate, materialize, small_frame
 from riskweave.functions.numbers import sum_or_zero
-from riskweave.operators import rfm
+from riskweave.operators import rfm, segments
 from riskweave.operators.categories import category_values
 from riskweave.operators.kmeans import fit_kmeans
-from riskweave.operators.segments import Centres, refine, segment_profile, with_label
+from riskweave.operators.segments import Centres, segment_profile, with_label
 from riskweave.schemas import LABEL
 from riskweave.sources.releases import Release, current_folder, publish
 from riskweave.sources.tables import SAVED_CENTRES, read_transactions
 
-log = logging.getLogger(__name__)
-
 SWEPT_COUNTS = range(2, 7)
 
 
@@ -25,7 +24,7 @@ def proxy_risk_labels(spark: SparkSession, source: str, output: str | None = Non
 
     Publishes each segment's mean measures as ``cluster_profile``, and the fitted centres.
     """
-    customers = materialize(rfm.dated_customers(read_transactions(spark, source)))
+    customers = materialize(_customers(spark, source))
     with publish(spark, output) as release:
         labelled = label_by_new_segments(release, customers, customers)
     return labelled.select("customer_id", *rfm.MEASURES, "cluster_no", LABEL)
@@ -33,8 +32,8 @@ def proxy_risk_labels(spark: SparkSession, source: str, output: str | None = Non
 
 def cluster_count_sweep(spark: SparkSession, source: str) -> DataFrame:
     """Cluster the customers into two to six segments, to check whether three suit the data."""
-    customers = materialize(rfm.dated_customers(read_transactions(spark, source)).drop("customer_id"))
-    space, fits = fit_kmeans(customers, SWEPT_COUNTS)
+    measures = materialize(_customers(spark, source).select(*rfm.MEASURES))
+    space, fits = fit_kmeans(measures, SWEPT_COUNTS)
     return small_frame(
         spark,
         (
@@ -49,15 +48,13 @@ def cluster_count_sweep(spark: SparkSession, source: str) -> DataFrame:
 
 def assign_saved_clusters(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Place today's customers in the saved segments and flag the riskiest, without refitting."""
-    customers = rfm.dated_customers(read_transactions(spark, source))
-    labelled = label_by_saved_segments(customers, model or source)
+    labelled = label_by_saved_segments(_customers(spark, source), model or source)
     return labelled.select("customer_id", "cluster_id", "squared_distance", LABEL)
 
 
 def cluster_risk_profile(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Each saved segment's size, mean behaviour and risk score, to verify which is high risk."""
-    customers = rfm.dated_customers(read_transactions(spark, source))
-    return segment_profile(load_centres(spark, model or source).assign(customers))
+    return segment_profile(load_centres(spark, model or source).assign(_customers(spark, source)))
 
 
 def refine_saved_centres(
@@ -67,44 +64,17 @@ def refine_saved_centres(
 
     Publishes the new centres; ``output`` can then serve as the ``model`` of the other jobs here.
     """
-    customers = materialize(rfm.dated_customers(read_transactions(spark, source)).drop("customer_id"))
-    fit = refine(customers, load_centres(spark, model or source))
+    measures = materialize(_customers(spark, source).select(*rfm.MEASURES))
+    fit = segments.refine(measures, load_centres(spark, model or source))
     with publish(spark, output) as release:
-        _save_centres(release, fit.moved)
-    return small_frame(
-        spark,
-        ((i, size, *at) for i, size, at in zip(fit.moved.ids, fit.sizes, fit.moved.positions)),
-        "cluster_id bigint, customers bigint, recency double, frequency double, monetary double",
-    )
+        release.write(SAVED_CENTRES.file_name, fit.moved.to_table(spark))
+    return fit.to_table(spark)
 
 
 def risk_label_migration(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Count the customers who move into and out of high risk from one month's end to the next."""
     snapshots = rfm.monthly_snapshots(read_transactions(spark, source))
-    earlier_cluster = F.lag("cluster_id").over(Window.partitionBy("customer_id").orderBy("snapshot"))
-    # Moves between segments are counted first. The months' labels then follow from this small table.
-    moves = materialize(
-        load_centres(spark, model or source)
-        .assign(snapshots)
-        .withColumn("earlier_cluster", earlier_cluster)
-        .groupBy("snapshot", "snapshot_month", "earlier_cluster", "cluster_id")
-        .agg(F.count("*").alias("moved"), *(F.sum(m).alias(m) for m in rfm.MEASURES))
-    )
-    riskiest = segment_profile(moves, within=["snapshot"], weight=F.col("moved")).where(f"{LABEL} = 1")
-    now = riskiest.selectExpr("snapshot", "cluster_id AS riskiest")
-    before = riskiest.selectExpr("snapshot + 1 AS snapshot", "cluster_id AS earlier_riskiest")
-    from_state = (
-        F.when(F.isnull("earlier_cluster"), "new")
-        .when(F.expr("earlier_cluster = earlier_riskiest"), "high")
-        .otherwise("other")
-    )
-    to_state = F.when(F.expr("cluster_id = riskiest"), "high").otherwise("other")
-    return (
-        moves.join(now, "snapshot")
-        .join(before, "snapshot", "left")
-        .groupBy("snapshot_month", from_state.alias("from_state"), to_state.alias("to_state"))
-        .agg(F.sum("moved").alias("customers"))
-    )
+    return segments.label_migration(load_centres(spark, model or source).assign(snapshots))
 
 
 def risk_share_by_category(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
@@ -114,28 +84,24 @@ def risk_share_by_category(spark: SparkSession, source: str, model: str | None =
     with many rows is no hot key in the join, and counting rows counts distinct customers.
     """
     transactions = read_transactions(spark, source)
-    labels = label_by_saved_segments(rfm.dated_customers(transactions), model or source)
-    usage = (
-        category_values(transactions, "customer_id", "txn_value", "fraud_result")
-        .groupBy("customer_id", "column_name", "category")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("txn_value").alias("spent"),
-            F.sum("fraud_result").alias("frauds"),
-            F.count("fraud_result").alias("checked"),
-        )
+    labels = assign_saved_clusters(spark, source, model).select("customer_id", LABEL)
+    usage = aggregate(
+        category_values(transactions, "customer_id", "txn_value", "fraud_result"),
+        ["customer_id", "column_name", "category"],
+        uses="count(*)",
+        spent="sum(txn_value)",
+        frauds="sum(fraud_result)",
+        checked="count(fraud_result)",
     )
-    return (
-        usage.join(labels.select("customer_id", LABEL), "customer_id")
-        .groupBy("column_name", "category")
-        .agg(
-            F.sum("rows").alias("transactions"),
-            F.count("*").alias("customers"),
-            F.sum(LABEL).alias("high_risk_customers"),
-            F.avg(LABEL).alias("high_risk_share"),
-            sum_or_zero("spent").alias("value_sum"),
-            F.try_divide(F.sum("frauds"), F.sum("checked")).alias("fraud_rate"),
-        )
+    return aggregate(
+        usage.join(labels, "customer_id"),
+        ["column_name", "category"],
+        transactions="sum(uses)",
+        customers="count(*)",
+        high_risk_customers=f"sum({LABEL})",
+        high_risk_share=f"avg({LABEL})",
+        value_sum=sum_or_zero("spent"),
+        fraud_rate="try_divide(sum(frauds), sum(checked))",
     )
 
 
@@ -147,23 +113,18 @@ def load_centres(spark: SparkSession, location: str) -> Centres:
 def label_by_saved_segments(customers: DataFrame, location: str) -> DataFrame:
     """Add each customer's segment among the centres at ``location``, and the segment's label."""
     members = materialize(load_centres(customers.sparkSession, location).assign(customers))
-    return with_label(members, segment_profile(members).collect())
+    return with_label(members, segment_profile(members))
 
 
 def label_by_new_segments(release: Release, measures: DataFrame, customers: DataFrame) -> DataFrame:
     """Label ``customers`` by segments fitted on their stored ``measures``, kept in ``release``."""
     _, [fit] = fit_kmeans(measures)
-    report = segment_profile(fit.centres.assign(measures))
-    profile, _ = in_parallel(
-        release.spark,
-        lambda: release.write("cluster_profile", report).collect(),
-        lambda: _save_centres(release, fit.centres),
-    )
-    for segment in profile:
-        log.info("Segment %s", segment.asDict())
+    profile = segment_profile(fit.to_table(release.spark), weight="customers")
+    centres = fit.centres.to_table(release.spark)
+    release.write_all({"cluster_profile": profile, SAVED_CENTRES.file_name: centres})
     labelled = with_label(fit.centres.assign(customers), profile)
-    return labelled.withColumn("cluster_no", F.col("cluster_id").cast("int"))
+    return labelled.withColumn("cluster_no", F.expr("int(cluster_id)"))
 
 
-def _save_centres(release: Release, centres: Centres) -> None:
-    release.write(SAVED_CENTRES.file_name, centres.to_table(release.spark).coalesce(1))
+def _customers(spark: SparkSession, source: str) -> DataFrame:
+    return rfm.dated_customers(read_transactions(spark, source))

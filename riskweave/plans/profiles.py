@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.execution import in_parallel, materialize
-from riskweave.operators import binning, profiling, screening
+from riskweave.execution import in_parallel, materialize, small_frame
+from riskweave.operators import binning, charts, profiling, screening
 from riskweave.schemas import LABEL, LABELLED_FEATURES
 from riskweave.sources import files
-from riskweave.sources.releases import publish
+from riskweave.sources.releases import Release, publish
 from riskweave.sources.tables import read_labelled, read_transactions
 
 PREVIEW_ROWS = 5
@@ -20,33 +20,19 @@ def profile_transactions(spark: SparkSession, source: str, output: str | None =
     the table's shape and what it is missing.
     """
     transactions = read_transactions(spark, source)
-    overview, numbers = in_parallel(
-        spark,
-        lambda: materialize(profiling.column_overview(transactions)),
-        lambda: profiling.numeric_distribution(transactions),
-    )
-    quartiles = numbers.quantiles(4)
-    summary = profiling.column_summary(overview, numbers, quartiles)
-    missing = profiling.missing_values(overview)
-    preview = transactions.orderBy(*transactions.columns).limit(PREVIEW_ROWS)
     with publish(spark, output) as release:
-        in_parallel(
+        quartiles, overview, _ = in_parallel(
             spark,
-            lambda: release.write("density_curves", profiling.density_curves(numbers)),
+            lambda: _store_charts(release, transactions),
+            lambda: _store_overview(release, transactions),
             lambda: release.write("correlations", profiling.pairwise_correlations(transactions)),
-            lambda: release.write("histograms", _histograms(numbers)),
-            lambda: release.write("box_plots", profiling.box_plots(numbers, quartiles)),
-            lambda: release.write("summary", summary),
-            lambda: release.write("missing_values", missing),
-            lambda: release.write("preview", preview),
-            lambda: files.create_text(spark, release.path("report.txt"), _report(overview, missing)),
         )
-    return release.read("summary")
+        return release.write("summary", profiling.with_quartiles(overview, quartiles))
 
 
 def missing_value_report(spark: SparkSession, source: str) -> DataFrame:
     """List the transaction columns that have missing values, worst first."""
-    return profiling.missing_values(profiling.null_counts(read_transactions(spark, source)))
+    return profiling.missing_values(profiling.column_overview(read_transactions(spark, source)))
 
 
 def numeric_summary_by_category(spark: SparkSession, source: str) -> DataFrame:
@@ -57,31 +43,30 @@ def numeric_summary_by_category(spark: SparkSession, source: str) -> DataFrame:
 
 def transaction_quantile_bins(spark: SparkSession, source: str) -> DataFrame:
     """Cut each numeric transaction column into five exact quantile bins, keeping ties together."""
-    numbers = _numbers(spark, source)
-    counts = binning.count_bins(numbers, binning.quantile_bins(numbers))
-    return counts.withColumnsRenamed({"feature": "column_name", "weight": "transactions"})
+    bins = binning.quantile_bins(_numbers(spark, source)).drop("bad")
+    return bins.withColumnsRenamed({"feature": "column_name", "weight": "transactions"})
 
 
 def numeric_histograms(spark: SparkSession, source: str) -> DataFrame:
     """The 30-bin histogram of every numeric transaction column."""
-    return _histograms(_numbers(spark, source))
+    return charts.histograms(_numbers(spark, source))
 
 
 def numeric_density_curves(spark: SparkSession, source: str) -> DataFrame:
     """The smooth density curve over each numeric column's histogram, from all transactions."""
-    return profiling.density_curves(_numbers(spark, source))
+    return charts.density_curves(_numbers(spark, source))
 
 
 def boxplot_stats(spark: SparkSession, source: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every numeric transaction column."""
     numbers = _numbers(spark, source)
-    return profiling.box_plots(numbers, numbers.quantiles(4))
+    return charts.box_plots(numbers, numbers.quantiles(4))
 
 
 def boxplot_outlier_rows(spark: SparkSession, source: str) -> DataFrame:
-    """List the transactions that the box plots show as outliers, so that someone can look at them."""
+    """List the transactions that the box plots show as outliers, for someone to look at."""
     transactions = read_transactions(spark, source)
-    return profiling.outlier_rows(transactions, keep=["transaction_id", "customer_id"])
+    return charts.outlier_rows(transactions, keep=["transaction_id", "customer_id"])
 
 
 def numeric_correlations(spark: SparkSession, source: str) -> DataFrame:
@@ -90,7 +75,7 @@ def numeric_correlations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate the labelled features with each other and the label, to expose redundancy and leaks."""
+    """Correlate the labelled features with each other and the label, to find twins and leaks."""
     return screening.correlations(read_labelled(spark, source, (*LABELLED_FEATURES, LABEL)))
 
 
@@ -105,18 +90,40 @@ def approx_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _numbers(spark: SparkSession, source: str) -> binning.Distribution:
-    return profiling.numeric_distribution(read_transactions(spark, source))
+    return charts.numeric_distribution(read_transactions(spark, source))
+
 
+def _store_charts(release: Release, transactions: DataFrame) -> dict[str, list[float] | None]:
+    """Add the numeric columns' charts to ``release``, and return the columns' quartiles."""
+    numbers = charts.numeric_distribution(transactions)
 
-def _histograms(numbers: binning.Distribution) -> DataFrame:
-    return profiling.histograms(numbers).withColumnRenamed("weight", "transactions")
+    def store_box_plots() -> charts.Quartiles:
+        quartiles = numbers.quantiles(4)
+        release.write("box_plots", charts.box_plots(numbers, quartiles))
+        return quartiles
 
+    found, *_ = in_parallel(
+        release.spark,
+        store_box_plots,
+        lambda: release.write("histograms", charts.histograms(numbers)),
+        lambda: release.write("density_curves", charts.density_curves(numbers)),
+    )
+    return dict(zip(numbers.names, found))
+
+
+def _store_overview(release: Release, transactions: DataFrame) -> DataFrame:
+    """Add the preview, shape and missing values to ``release``, and return the column overview."""
+    numeric = profiling.numeric_columns(transactions)
+    overview = materialize(profiling.column_overview(transactions, numeric))
+    preview = small_frame(release.spark, transactions.take(PREVIEW_ROWS), transactions.schema)
+    missing = profiling.missing_values(overview)
+    release.write_all({"preview": preview, "missing_values": missing})
 
-def _report(overview: DataFrame, missing: DataFrame) -> str:
-    columns = overview.collect()
+    shape = f"{overview.first().total_rows:,} rows, {len(transactions.columns)} columns"
     gaps = [
-        f"{row.column_name}: {row.null_count:,} missing ({row.null_percent:.2f}%)"
-        for row in missing.orderBy("missing_rank").collect()
+        f"{column.column_name}: {column.null_count:,} missing ({column.null_percent:.2f}%)"
+        for column in missing.orderBy("missing_rank").collect()
     ]
-    shape = f"{columns[0].total_rows:,} rows, {len(columns)} columns"
-    return "\n".join([shape, *(gaps or ["Every column is complete."]), ""])
+    report = "\n".join([shape, *(gaps or ["Every column is complete."]), ""])
+    files.create_text(release.spark, release.path("report.txt"), report)
+    return overview

@@ -8,22 +8,30 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import output_or_scratch
+from riskweave.execution import aggregate, output_or_scratch
 from riskweave.models import store
-from riskweave.models.scorers import Scorer, answer, credit_score
-from riskweave.models.tuning import tune_forest
+from riskweave.models.scorers import POINTS_AT_EVEN_ODDS, Scorer, answer, points
 from riskweave.operators import requests
-from riskweave.operators.customer_totals import request_features
+from riskweave.operators.customer_features import customer_features
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.plans import training
 from riskweave.schemas import LABEL, REQUEST_FEATURES
-from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import publish
 from riskweave.sources.tables import read_labelled, read_requests, read_transactions
 
 log = logging.getLogger(__name__)
 
 
+def score_request_batch(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Answer every request once, with a risk label and probability or an error.
+
+    Publishes ``replies``. Neither a bad request nor a model that fails to load stops the job.
+    """
+    return _reply(spark, source, output, store.try_load_model(spark, model or source))
+
+
 def validate_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Parse the JSON requests into a typed table, and set the invalid ones aside with reasons.
 
@@ -39,33 +47,28 @@ def validate_requests(spark: SparkSession, source: str, output: str | None = Non
 
 def request_error_summary(spark: SparkSession, source: str) -> DataFrame:
     """Show which request fields fail, how and how often, so that callers can be corrected."""
-    return (
-        requests.field_problems(read_requests(spark, source))
-        .groupBy("field", "problem")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
+    return aggregate(
+        requests.field_problems(read_requests(spark, source)),
+        ["field", "problem"],
+        requests="count(*)",
+        first_seen="min(received_at)",
+        last_seen="max(received_at)",
     )
 
 
-def score_request_batch(
-    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+def scorecard_credit_scores(
+    spark: SparkSession, source: str, model: str | None = None
 ) -> DataFrame:
-    """Answer every request once, with a risk label and probability or an error.
+    """Answer the requests with the saved scorecard: a probability, a label and a credit score.
 
-    Publishes ``replies``. Neither a bad request nor a model that fails to load stops the job.
+    The score is 600 points at even odds, and 20 more whenever the odds of high risk halve.
     """
-    return _reply(spark, source, output, store.try_load_model(spark, model or source))
-
-
-def scorecard_credit_scores(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
-    """Answer the requests with the saved scorecard: a probability, a label and a credit score."""
     scorecard = store.load_scorecard(spark, model or source)
-    replies = answer(scorecard, requests.distinct_requests(read_requests(spark, source)), "request_id")
-    points = F.when(F.isnull("error"), credit_score("log_odds")).alias("credit_score")
-    return replies.select("request_id", LABEL, "risk_probability", points, "error")
+    replies = answer(scorecard, requests.as_features(read_requests(spark, source)))
+    credit_score = f"if(error IS NULL, {POINTS_AT_EVEN_ODDS} + {points('log_odds')}, NULL)"
+    return requests.once_each(replies).selectExpr(
+        "request_id", LABEL, "risk_probability", f"{credit_score} AS credit_score", "error"
+    )
 
 
 def scorecard_risk_factors(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
@@ -74,12 +77,25 @@ def scorecard_risk_factors(spark: SparkSession, source: str, model: str | None =
     return scorecard.risk_factors(requests.valid_requests(read_requests(spark, source)))
 
 
+def scorecard_points_table(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """The saved scorecard as points per bin, with the labelled customers in each, for audit.
+
+    A credit score is the sum of a customer's points and a base that is the same for all. The outer
+    edges are null, as those bins are open-ended.
+    """
+    return store.load_scorecard(spark, model or source).points_table(read_labelled(spark, source))
+
+
 def score_customers_from_transactions(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Score the whole customer base straight from its transactions; publishes ``scores``."""
-    customers = request_features(read_transactions(spark, source))
-    scores = score_customers(store.try_load_model(spark, model or source), customers)
+    """Score the whole customer base straight from its transactions; publishes ``scores``.
+
+    Exactly the features that the model was trained on are computed.
+    """
+    scorer = store.try_load_model(spark, model or source)
+    names = scorer.features if scorer else ()
+    scores = score_customers(scorer, customer_features(read_transactions(spark, source), names))
     with publish(spark, output) as release:
         return release.write("scores", scores.drop("last_start"))
 
@@ -106,25 +122,24 @@ def serve_newly_trained_forest(
     ``<output>/replies``.
     """
     output = output_or_scratch(spark, output)
-    table = training.with_folds(ProcessedTable.fit(read_labelled(spark, source, REQUEST_FEATURES)))
-    search, nodes = tune_forest(table.coded)
-    log.info("Best forest: %s, mean ROC-AUC %.4f", search.best, search.mean_auc(search.best))
+    table = training.coded_with_folds(read_labelled(spark, source, REQUEST_FEATURES))
     with publish(spark, f"{output}/model") as release:
-        store.save_forest(release, nodes, table.coded.names, table.coding)
+        training.store_tuned_forest(release, table)
     return _reply(spark, source, f"{output}/replies", store.load_model(spark, release.location))
 
 
-def score_customers(model: Scorer | None, customers: DataFrame) -> DataFrame:
-    """Score the rows of ``request_features``. Without a model they get -1."""
-    keep = ["customer_id", "transaction_count", "last_start"]
-    features = FeatureSet.from_columns(customers, REQUEST_FEATURES, keep).rounded()
-    return answer(model, features, "customer_id").select(*keep, "risk_probability", LABEL)
+def score_customers(model: Scorer | None, customers: FeatureSet) -> DataFrame:
+    """Score the rows of ``customer_features``. Without a model they get -1."""
+    return answer(model, customers.rounded()).selectExpr(
+        "customer_id", "frequency AS transaction_count", "last_start", "risk_probability", LABEL
+    )
 
 
 def _reply(spark: SparkSession, source: str, output: str | None, model: Scorer | None) -> DataFrame:
-    replies = answer(model, requests.distinct_requests(read_requests(spark, source)), "request_id")
+    replies = answer(model, requests.as_features(read_requests(spark, source)))
+    replies = requests.once_each(replies.select("request_id", LABEL, "risk_probability", "error"))
     with publish(spark, output) as release:
-        stored = release.write("replies", replies.select("request_id", LABEL, "risk_probability", "error"))
-    total, failed = stored.agg(F.count("*"), F.count("error")).first()
+        stored = release.write("replies", replies)
+    [(total, failed)] = stored.selectExpr("count(*)", "count(error)").collect()
     log.info("Answered %d requests: %d succeeded, %d failed", total, total - failed, failed)
     return stored

@@ -1,7 +1,8 @@
 """What the scoring jobs compute, stated in DuckDB SQL. The tests hold the jobs to it."""
 
 from riskweave.plans.features_sql import CUSTOMER_REQUEST_FIELDS
-from riskweave.schemas import REQUEST_COUNTS, REQUEST_FIELDS
+from riskweave.plans.training_sql import LABELLED_VALUES
+from riskweave.schemas import REQUEST_COUNTS, REQUEST_FEATURES, REQUEST_FIELDS
 
 
 def forest_probabilities(values: str) -> str:
@@ -139,6 +140,22 @@ SELECT id AS request_id,
 FROM ({scorecard_terms(VALID_REQUEST_VALUES)}) WHERE contribution > 0 QUALIFY factor_rank <= 3
 """
 
+SCORECARD_POINTS_TABLE = f"""
+WITH bins AS (
+    SELECT feature, (row_number() OVER in_feature)::INT AS bin_no,
+        lag(saved.upper_edge) OVER in_feature AS lower_edge,
+        if(lead(woe) OVER in_feature IS NULL, NULL, saved.upper_edge) AS upper_edge,
+        -20 * woe * coalesce(weight, 0) / ln(2) AS points
+    FROM saved_woe_bins saved LEFT JOIN saved_weights USING (feature)
+    WHERE feature IN {REQUEST_FEATURES}
+    WINDOW in_feature AS (PARTITION BY feature ORDER BY saved.upper_edge)
+)
+SELECT bins.*, count(value) AS customers, avg(is_high_risk) AS bad_rate
+FROM bins LEFT JOIN ({LABELLED_VALUES}) cells ON cells.feature = bins.feature
+    AND value > coalesce(lower_edge, '-inf') AND value <= coalesce(upper_edge, 'inf')
+GROUP BY ALL
+"""
+
 _CUSTOMER_VALUES = f"""
 UNPIVOT (
     SELECT customer_id AS id, round(COLUMNS(* EXCLUDE (customer_id))::DOUBLE, 6)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.execution import in_parallel, small_frame, union_all
+from riskweave.functions.constants import constant
 from riskweave.models import store
 from riskweave.models.boosting import boosted_probabilities, fit_boosted_trees
 from riskweave.models.forest import Forest
-from riskweave.models.forest_training import grow_forest
+from riskweave.models.forest_training import ForestTrainer
 from riskweave.models.logistic import LogisticSettings, fit_logistic
-from riskweave.models.scorers import ForestScorer, Scorecard, Scorer
+from riskweave.models.scorers import ForestScorer, Scorecard
 from riskweave.models.tuning import Search, tune_forest, tune_logistic
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.metrics import compare_models, predicted_label
-from riskweave.operators.splits import require_both_classes, with_fold, with_split
+from riskweave.operators.splits import fold_of, require_both_classes, split_of
 from riskweave.schemas import LABEL
 from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import Release, find_current, publish
@@ -27,12 +28,34 @@ log = logging.getLogger(__name__)
 _HELD_OUT, _NOT_HELD_OUT = "fold = 1", "fold != 1"
 
 
+def train_and_select_model(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """The training run: tune both models on 80% of the customers and compare them on the rest.
+
+    ``source`` is where a processed table was published, or holds labelled customers to process
+    first. Publishes both models and their ``comparison``; scoring jobs load the winner.
+    """
+    upstream = find_current(spark, source)
+    with publish(spark, output) as release:
+        if upstream is None:
+            ProcessedTable.fit(read_labelled(spark, source)).write(release)
+        comparison = _tune_and_compare(release, ProcessedTable.read(upstream or release))
+        comparison = release.write("comparison", comparison)
+        for model in comparison.collect():
+            log.info("Held-out result: %s", model.asDict())
+            if model.is_best:
+                store.prefer(release, model.model_name)
+    return comparison
+
+
 def stratified_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the labelled customers 80/20 at random, keeping the class shares exact.
 
     Publishes ``customers`` with all features, partitioned into ``split=train`` and ``split=test``.
     """
-    customers = with_split(LABELLED_CUSTOMERS.read(spark, source))
+    customers = LABELLED_CUSTOMERS.read(spark, source)
+    customers = customers.withColumn("split", split_of(customers))
     with publish(spark, output) as release:
         stored = release.write("customers", customers, partition_by=["split"])
     return stored.select("customer_id", LABEL, "split")
@@ -40,10 +63,13 @@ def stratified_split(spark: SparkSession, source: str, output: str | None = None
 
 def stratified_folds(spark: SparkSession, source: str) -> DataFrame:
     """Assign the labelled customers to five cross-validation folds with equal class shares."""
-    return with_fold(LABELLED_CUSTOMERS.read(spark, source).select("customer_id", LABEL))
+    customers = LABELLED_CUSTOMERS.read(spark, source).select("customer_id", LABEL)
+    return customers.withColumn("fold", fold_of(customers))
 
 
-def logistic_scorecard_fit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def logistic_scorecard_fit(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Fit and publish the interpretable model, and return its weights for audit."""
     with publish(spark, output) as release:
         scorecard, objective = store_scorecard(release, read_labelled(spark, source))
@@ -51,35 +77,32 @@ def logistic_scorecard_fit(spark: SparkSession, source: str, output: str | None
 
 
 def logistic_grid_search(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Tune logistic regression by cross-validated ROC-AUC; publishes the refitted best candidate."""
-    table = with_folds(ProcessedTable.fit(read_labelled(spark, source)))
+    """Tune logistic regression by cross-validated ROC-AUC; publishes the refitted best."""
     with publish(spark, output) as release:
-        search, _ = store_tuned_scorecard(release, table)
+        search, _ = store_tuned_scorecard(release, coded_with_folds(read_labelled(spark, source)))
     return small_frame(
         spark,
-        ((*settings, search.mean_auc(settings), settings == search.best) for settings in search.fold_aucs),
+        ((*tried, search.mean_auc(tried), tried == search.best) for tried in search.fold_aucs),
         "c double, max_iter int, mean_auc double, is_best boolean",
     )
 
 
 def random_forest_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Train and publish the default forest, and score the fold that it has not seen."""
-    table = with_folds(ProcessedTable.fit(read_labelled(spark, source)))
+    table = coded_with_folds(read_labelled(spark, source))
+    nodes = ForestTrainer(table.coded.where(_NOT_HELD_OUT), table.coding).grow()
     with publish(spark, output) as release:
-        nodes = grow_forest(table.coded.where(_NOT_HELD_OUT))
         store.save_forest(release, nodes, table.coded.names, table.coding)
     forest = store.load_forest(spark, release.location)
-    return _predictions(forest.score_coded(table.coded.where(_HELD_OUT), "customer_id"))
+    return _predictions(forest.score_coded(table.coded.where(_HELD_OUT)))
 
 
 def random_forest_grid_search(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Tune the forest by cross-validated ROC-AUC; publishes the refitted best candidate."""
-    table = with_folds(ProcessedTable.fit(read_labelled(spark, source)))
-    search, nodes = tune_forest(table.coded)
+    """Tune the forest by cross-validated ROC-AUC; publishes the refitted best."""
     with publish(spark, output) as release:
-        store.save_forest(release, nodes, table.coded.names, table.coding)
+        search, _ = store_tuned_forest(release, coded_with_folds(read_labelled(spark, source)))
     return small_frame(
         spark,
         (
@@ -95,64 +118,28 @@ def random_forest_grid_search(
 def gradient_boosting_challenger(spark: SparkSession, source: str) -> DataFrame:
     """Train boosted trees on the uncoded features, and score the fold that they have not seen."""
     labelled = read_labelled(spark, source)
-    folded = labelled.with_rows(with_fold(labelled.rows))
+    folded = labelled.with_column("fold", fold_of(labelled.rows))
     model = fit_boosted_trees(folded.where(_NOT_HELD_OUT))
     return _predictions(boosted_probabilities(model, folded.where(_HELD_OUT)))
 
 
-def train_and_select_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The training run: tune both models on 80% of the customers and compare them on the rest.
-
-    ``source`` is where a processed table was published, or holds labelled customers to process
-    first. Publishes both models and their ``comparison``; scoring jobs load the winner.
-    """
-    upstream = find_current(spark, source)
-    if ProcessedTable.is_in(upstream):
-        table = ProcessedTable.read(upstream)
-    else:
-        table = ProcessedTable.fit(read_labelled(spark, source))
-    split = table.coded.with_rows(with_split(table.coded.rows))
-    training = with_folds(ProcessedTable(split.where("split = 'train'"), table.coding))
-
-    def held_out(search: Search, model: Scorer) -> tuple[tuple[str, str], DataFrame]:
-        scores = model.score_coded(split.where("split = 'test'"), "customer_id")
-        scores = scores.select(F.lit(model.name).alias("model_name"), LABEL, "probability")
-        return (model.name, json.dumps(search.best._asdict())), scores
-
-    with publish(spark, output) as release:
-        results = in_parallel(
-            spark,
-            lambda: held_out(*store_tuned_scorecard(release, training)),
-            lambda: held_out(*store_tuned_forest(release, training)),
-        )
-        settings, scores = zip(*results)
-        comparison = (
-            small_frame(spark, settings, "model_name string, best_params string")
-            .join(compare_models(union_all(scores)), "model_name")
-            .withColumn("test_rows", F.expr("tp + fp + tn + fn"))
-        )
-        leading = ["model_name", "best_params", "test_rows"]
-        others = [column for column in comparison.columns if column not in leading]
-        comparison = release.write("comparison", comparison.select(*leading, *others))
-        for model in comparison.collect():
-            log.info("Held-out result: %s", model.asDict())
-            if model.is_best:
-                store.prefer(release, model.model_name)
-    return comparison
-
-
-def with_folds(table: ProcessedTable) -> ProcessedTable:
-    """The table with each customer's fold, stored for the many passes that training makes."""
-    folded = table.coded.with_rows(with_fold(table.coded.rows))
-    return ProcessedTable(folded.materialized(), table.coding)
+def coded_with_folds(labelled: FeatureSet) -> ProcessedTable:
+    """The processed table of ``labelled`` customers, with each customer's ``fold``."""
+    table, fold = in_parallel(
+        labelled.rows.sparkSession,
+        lambda: ProcessedTable.fit(labelled),
+        lambda: fold_of(labelled.rows),
+    )
+    return ProcessedTable(table.coded.with_column("fold", fold), table.coding)
 
 
 def store_scorecard(release: Release, labelled: FeatureSet) -> tuple[Scorecard, float]:
-    """Fit bins and weights with the default settings, add them to ``release``; return the objective too."""
-    require_both_classes(labelled.rows)
+    """Add a scorecard with the default settings to ``release``; return it and its objective."""
     table = ProcessedTable.fit(labelled)
-    [fit] = fit_logistic(table.coded.materialized(), [(LogisticSettings(), None)])
-    scorecard = Scorecard.from_fit(table.coding, table.coded.names, fit)
+    training = table.coded.keeping(LABEL).materialized()
+    require_both_classes(training.rows)
+    [fit] = fit_logistic(training, [(LogisticSettings(), None)])
+    scorecard = Scorecard.from_fit(table.coding, training.names, fit)
     store.save_scorecard(release, scorecard)
     return scorecard, fit.objective
 
@@ -160,18 +147,45 @@ def store_scorecard(release: Release, labelled: FeatureSet) -> tuple[Scorecard,
 def store_tuned_scorecard(release: Release, table: ProcessedTable) -> tuple[Search, Scorecard]:
     """Tune logistic regression on a table with folds, and add the best to ``release``."""
     search, fit = tune_logistic(table.coded)
+    log.info("Best scorecard: %s, mean ROC-AUC %.4f", search.best, search.mean_auc(search.best))
     scorecard = Scorecard.from_fit(table.coding, table.coded.names, fit)
     store.save_scorecard(release, scorecard)
     return search, scorecard
 
 
-def store_tuned_forest(release: Release, table: ProcessedTable) -> tuple[Search, ForestScorer]:
-    """Tune the forest on a table with folds, and add the best to ``release``."""
-    search, nodes = tune_forest(table.coded)
-    stored = store.save_forest(release, nodes, table.coded.names, table.coding)
-    return search, ForestScorer(Forest(stored, table.coded.names), table.coding)
+def store_tuned_forest(release: Release, table: ProcessedTable) -> tuple[Search, DataFrame]:
+    """Tune the forest on a table with folds, and add the best one's nodes to ``release``."""
+    search, nodes = tune_forest(table.coded, table.coding)
+    log.info("Best forest: %s, mean ROC-AUC %.4f", search.best, search.mean_auc(search.best))
+    return search, store.save_forest(release, nodes, table.coded.names, table.coding)
+
+
+def _tune_and_compare(release: Release, table: ProcessedTable) -> DataFrame:
+    customers = table.coded.materialized()
+    customers = customers.with_column("split", split_of(customers.rows))
+    train, test = customers.where("split = 'train'"), customers.where("split = 'test'")
+    training = ProcessedTable(train.with_column("fold", fold_of(train.rows)), table.coding)
+
+    (scorecard_search, scorecard), (forest_search, nodes) = in_parallel(
+        release.spark,
+        lambda: store_tuned_scorecard(release, training),
+        lambda: store_tuned_forest(release, training),
+    )
+    forest = ForestScorer(Forest(nodes, train.names), table.coding)
+    best = {scorecard.name: scorecard_search.best, forest.name: forest_search.best}
+    best_params = {name: json.dumps(settings._asdict()) for name, settings in best.items()}
+    scores = union_all(
+        model.score_coded(test).selectExpr(f"'{model.name}' AS model_name", LABEL, "probability")
+        for model in (scorecard, forest)
+    )
+    return compare_models(scores).selectExpr(
+        "model_name",
+        f"{constant(best_params, 'map<string, string>')}[model_name] AS best_params",
+        "tp + fp + tn + fn AS test_rows",
+        "* EXCEPT (model_name)",
+    )
 
 
 def _predictions(scores: DataFrame) -> DataFrame:
-    prediction = predicted_label("probability").alias("prediction")
-    return scores.select("customer_id", LABEL, "probability", prediction)
+    prediction = f"{predicted_label('probability')} AS prediction"
+    return scores.selectExpr("customer_id", LABEL, "probability", prediction)

@@ -12,6 +12,8 @@ def struct(**columns: T.DataType) -> T.StructType:
 
 
 LABEL = "is_high_risk"
+# The seed of every random draw: splits, cluster seeds and bootstrap samples.
+SEED = 42
 LOGISTIC_REGRESSION, RANDOM_FOREST = "logistic_regression", "random_forest"
 
 # The fields of one record of the CSV export, in file order. Times are UTC.
@@ -32,6 +34,12 @@ EXPORT_RECORD = struct(
 )
 TRANSACTION = T.StructType([*EXPORT_RECORD, T.StructField("load_date", DATE)])
 
+# The header line of the export: the names that the shop gives to the fields above.
+EXPORT_HEADER = (
+    "TransactionId,CustomerId,TransactionStartTime,Amount,Value,ProviderId,ProductId,"
+    "ProductCategory,ChannelId,PricingStrategy,FraudResult,CountryCode,CurrencyCode"
+)
+
 CATEGORY_COLUMNS = (
     "provider_id",
     "product_id",
@@ -42,12 +50,26 @@ CATEGORY_COLUMNS = (
 
 # The fields of a scoring request as callers spell them, in schema order: measures, then counts.
 REQUEST_MEASURES = (
-    *(f"{of}_{stat}" for of in ("Amount", "Value") for stat in "sum mean std min max".split()),
-    *(
-        f"{part}_{stat}"
-        for part in ("Hour", "Day", "Month", "WeekDay", "DayOfYear")
-        for stat in ("mean", "std")
-    ),
+    "Amount_sum",
+    "Amount_mean",
+    "Amount_std",
+    "Amount_min",
+    "Amount_max",
+    "Value_sum",
+    "Value_mean",
+    "Value_std",
+    "Value_min",
+    "Value_max",
+    "Hour_mean",
+    "Hour_std",
+    "Day_mean",
+    "Day_std",
+    "Month_mean",
+    "Month_std",
+    "WeekDay_mean",
+    "WeekDay_std",
+    "DayOfYear_mean",
+    "DayOfYear_std",
 )
 # The transaction column and value that each category count of a request refers to.
 REQUEST_CATEGORIES = {
@@ -70,7 +92,9 @@ REQUEST_COUNTS = (*REQUEST_CATEGORIES, "Transaction_Count")
 REQUEST_FIELDS = REQUEST_MEASURES + REQUEST_COUNTS
 
 # Tables and saved models spell the request fields in lower case.
-REQUEST_TYPES = {name.lower(): LONG if name in REQUEST_COUNTS else DOUBLE for name in REQUEST_FIELDS}
+REQUEST_TYPES = {
+    name.lower(): LONG if name in REQUEST_COUNTS else DOUBLE for name in REQUEST_FIELDS
+}
 REQUEST_FEATURES = tuple(REQUEST_TYPES)
 
 LABELLED_TYPES = {
@@ -82,3 +106,16 @@ LABELLED_TYPES = {
     "fraudresult_mean": DOUBLE,
 }
 LABELLED_FEATURES = tuple(LABELLED_TYPES)
+
+# Requests and labelled customers name a category count in one way, the feature build in another.
+_BUILT_NAMES = {
+    **{name.lower(): "_".join(category) for name, category in REQUEST_CATEGORIES.items()},
+    "providerid_providerid_2": "provider_id_ProviderId_2",
+    "productid_productid_17": "product_id_ProductId_17",
+    "channelid_channelid_5": "channel_id_ChannelId_5",
+}
+
+
+def built_name(feature: str) -> str:
+    """What the feature build calls a feature; for a category count, column and value."""
+    return _BUILT_NAMES.get(feature, feature)

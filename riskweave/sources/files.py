@@ -1,6 +1,6 @@
 """Listings and small text files on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -26,6 +26,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

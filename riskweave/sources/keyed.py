@@ -1,99 +1,112 @@
 """Upserts into stored Parquet tables, for jobs that keep a table current.
 
-A commit publishes only the changed rows, as a new layer over the earlier ones; a key's row is that
-of its newest layer. Piled-up layers are folded together, and into the oldest only once they rival it
-in size, so the cost of a commit follows the size of the change rather than that of the table.
+A commit stores only the changed rows, so it costs as much as its change and not as much as the
+table. A table is the union of these parts, less the rows that a later part replaces. When parts have
+piled up, the small ones are rewritten as one.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.execution import join_null_safe, union_all
+from riskweave.execution import fits_broadcast, union_all
+from riskweave.operators.prefilter import certainly_not_among, possibly_among
 from riskweave.sources import files
 from riskweave.sources.releases import find_current, publish, release_folder
 
-# An optional column of a change: true removes the row's key from the table.
-DELETED = "_deleted"
-MAX_LAYERS = 8
+MAX_PARTS = 8
+
+# The number of the release that holds a part, and its name there.
+Part = tuple[int, str]
 
 
 class KeyedTables:
-    """Tables at one ``location`` that change together, each with the ``keys`` of its rows."""
+    """Tables at one ``location`` that change together. ``keys`` names each one's non-null key."""
 
-    def __init__(self, spark: SparkSession, location: str, keys: Mapping[str, Sequence[str]]):
-        self._spark, self._location, self._keys = spark, location, keys
+    def __init__(self, spark: SparkSession, location: str, keys: Mapping[str, str] | None = None):
+        self._spark, self._location = spark, location
         self._release = find_current(spark, location)
-
-    @property
-    def exists(self) -> bool:
-        return self._release is not None
+        self._keys = dict(keys or self._note("keys"))
 
     @property
     def progress(self) -> dict:
         """What the last commit recorded about the input that the tables reflect."""
-        return self._release.notes["progress"] if self._release else {}
-
-    def read(self, table: str, having: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those that the filter ``having`` keeps.
-
-        The filter meets the oldest and largest layer first, so only kept rows of it are shuffled.
+        return self._note("progress")
+
+    def has(self, table: str) -> bool:
+        return table in self._note("parts")
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of ``table``."""
+        if not self.has(table):
+            raise FileNotFoundError(f"No table {table!r} has been stored at {self._location}.")
+        latest = self._latest_rows(table, self._note("parts")[table])
+        return latest.where("action != 'delete'").drop("action")
+
+    @contextmanager
+    def commit(self, progress: dict) -> Iterator[None]:
+        """Publish the block's upserts together with ``progress``, or nothing if it fails."""
+        earlier = self._release
+        try:
+            with publish(self._spark, self._location) as release:
+                parts = dict(self._note("parts"))
+                release.notes.update(keys=self._keys, parts=parts, progress=progress)
+                release.schemas.update(earlier.schemas if earlier else {})
+                self._release = release
+                yield
+                release.builds_on.extend({number for kept in parts.values() for number, _ in kept})
+        except BaseException:
+            self._release = earlier
+            raise
+
+    def upsert(self, table: str, changes: DataFrame) -> DataFrame:
+        """Within a commit, apply one row per changed key and return the stored ``changes``.
+
+        Their ``action`` is ``update``, ``delete``, or ``insert`` for a key that is known to be new.
         """
-        if self._release is None:
-            raise FileNotFoundError(f"Nothing has been stored at {self._location}.")
-        having = having or (lambda rows: rows)
-        oldest, *newer = self._layers(table)
-        rows = having(oldest)
-        if newer:
-            changes = self._fold(table, newer)
-            unchanged = join_null_safe(rows, changes, self._keys[table], "anti")
-            rows = unchanged.unionByName(having(changes.where(~F.col(DELETED))))
-        return rows.select(*oldest.columns).drop(DELETED)
-
-    def commit(self, changes: Mapping[str, DataFrame], progress: dict) -> None:
-        """Apply one row per changed key to every table and record ``progress``, all or nothing."""
-        with publish(self._spark, self._location) as release:
-            layers, top = {}, {}
-            for table in self._keys:
-                kept, top[table] = self._next_layer(table, changes[table])
-                layers[table] = [*kept, release.number]
-                release.builds_on.extend(kept)
-            release.write_all(top)
-            release.notes.update(layers=layers, progress=progress)
-        self._release = release
-
-    def _next_layer(self, table: str, changes: DataFrame) -> tuple[list[int], DataFrame]:
-        """Which of the present layers stay, and the rows of the layer to put on them."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if self._release is None:
-            return [], changes.where(~F.col(DELETED))
-        numbers = self._release.notes["layers"][table]
-        if len(numbers) < MAX_LAYERS:
-            return numbers, changes
-        sizes = [files.size_in_bytes(self._spark, path) for path in self._paths(table)]
-        kept = 0
-        while kept < len(sizes) - 1 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
-            kept += 1
-        folded = self._fold(table, [*self._layers(table)[kept:], changes])
-        return numbers[:kept], folded if kept else folded.where(~F.col(DELETED))
-
-    def _fold(self, table: str, layers: Sequence[DataFrame]) -> DataFrame:
-        """The newest row of every key in ``layers``, which come oldest first."""
-        if len(layers) == 1:
-            return layers[0]
-        keys, columns = self._keys[table], layers[0].columns
-        values = [column for column in columns if column not in keys]
-        stacked = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(layers))
-        newest = stacked.groupBy(*keys).agg(F.min_by(F.struct(*values), "_age").alias("_row"))
-        return newest.select(*keys, "_row.*").select(*columns)
-
-    def _paths(self, table: str) -> list[str]:
-        numbers = self._release.notes["layers"][table]
-        return [f"{release_folder(self._location, number)}/{table}" for number in numbers]
-
-    def _layers(self, table: str) -> list[DataFrame]:
+        release, parts = self._release, self._note("parts").get(table, [])
+        if len(parts) >= MAX_PARTS:
+            parts = self._compact(table, parts)
+        stored = release.write(table, changes)
+        release.notes["parts"][table] = [*parts, (release.number, table)]
+        return stored
+
+    def _compact(self, table: str, parts: Sequence[Part]) -> list[Part]:
+        """Rewrite the later parts as one, sparing those that are far larger than all after them."""
+        sizes = [files.size_in_bytes(self._spark, self._path(part)) for part in parts]
+        spared = 0
+        while spared < len(parts) - 2 and sizes[spared] > 2 * sum(sizes[spared + 1 :]):
+            spared += 1
+        rows = self._latest_rows(table, parts[spared:])
+        name = f"{table}-compacted"
+        self._release.write(name, rows if spared else rows.where("action != 'delete'"))
+        return [*parts[:spared], (self._release.number, name)]
+
+    def _latest_rows(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of ``parts`` that no later one replaces. Untouched rows are not shuffled."""
+        key = self._keys[table]
         reader = self._spark.read.schema(StructType.fromJson(self._release.schemas[table]))
-        return [reader.parquet(path) for path in self._paths(table)]
+        rows = union_all(
+            reader.parquet(self._path(part)).selectExpr("*", f"{position} AS _part")
+            for position, part in enumerate(parts)
+        )
+        later = rows.where("_part > 0 AND action != 'insert'")
+        count = later.count() if len(parts) > 1 else 0
+        replacing = later.selectExpr(f"{key} AS _key", "_part AS _later_part")
+        is_replaced = F.expr(f"{key} = _key AND _part < _later_part")
+        if not fits_broadcast(count):
+            doubtful = possibly_among(rows, later, key).join(replacing, is_replaced, "anti")
+            rows = certainly_not_among(rows, later, key).unionByName(doubtful)
+        elif count:
+            rows = rows.join(F.broadcast(replacing), is_replaced, "anti")
+        return rows.drop("_part")
+
+    def _note(self, name: str) -> dict:
+        return self._release.notes[name] if self._release else {}
+
+    def _path(self, part: Part) -> str:
+        number, name = part
+        return f"{release_folder(self._location, number)}/{name}"

@@ -5,24 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskweave.execution import in_parallel
 from riskweave.operators.feature_set import FeatureSet, column_names
 from riskweave.operators.woe import WoeCoding
 from riskweave.schemas import DOUBLE, INT, LABEL, STRING, struct
+from riskweave.sources.csv_files import STRICT_CSV
 from riskweave.sources.releases import Release
 
 log = logging.getLogger(__name__)
 
-# With these options every customer id reads back as it was written, spaces and quotes included.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
+# With these options every customer id reads back as it was written, line breaks included.
+_CSV = {**STRICT_CSV, "multiLine": True, "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -37,31 +30,29 @@ class ProcessedTable:
         """Bin and weigh all features, and code the customers with the informative ones."""
         coding = WoeCoding.fit_selected(labelled)
         coded = coding.transform_selected(labelled)
-        log.info("Selected %d of %d features: %s", len(coded.names), len(labelled.names), coded.names)
+        log.info("Selected features, out of %d: %s", len(labelled.names), ", ".join(coded.names))
         return cls(coded, coding)
 
-    @staticmethod
-    def is_in(release: Release | None) -> bool:
-        return release is not None and "selected_features" in release.notes
-
     @classmethod
     def read(cls, release: Release) -> "ProcessedTable":
-        names = tuple(release.notes["selected_features"])
-        columns = column_names(names)
-        schema = struct(customer_id=STRING, **dict.fromkeys(columns, DOUBLE), is_high_risk=INT)
+        """Read the CSV back, with the schema that the release's list of features declares."""
+        if "selected_features" not in release.notes:
+            raise FileNotFoundError(f"{release.folder} holds no processed table.")
+        names = release.notes["selected_features"]
+        doubles = dict.fromkeys(column_names(names), DOUBLE)
+        schema = struct(customer_id=STRING, **doubles, is_high_risk=INT)
         table = release.spark.read.schema(schema).options(**_CSV).csv(release.path("processed"))
-        rows = FeatureSet.from_columns(table.fillna(""), columns, ("customer_id", LABEL)).rows
-        return cls(FeatureSet(rows, names), WoeCoding.from_table(release.read("woe_bins")))
+        coded = FeatureSet.from_wide(table.fillna(""), names, ("customer_id", LABEL))
+        return cls(coded, WoeCoding.from_table(release.read("woe_bins")))
 
     def write(self, release: Release) -> None:
         """Add the table as CSV with a header, beside its bins and its list of features."""
-        columns = ["customer_id", *column_names(self.coded.names), LABEL]
-        self.coded.wide().select(*columns).write.options(**_CSV).csv(release.path("processed"))
-        release.write_all(
-            {
-                "woe_bins": self.coding.to_table(release.spark).coalesce(1),
-                "selected_features": self.coded.dictionary().coalesce(1),
-            }
+        table = self.coded.wide().selectExpr("customer_id", *column_names(self.coded.names), LABEL)
+        in_parallel(
+            release.spark,
+            lambda: table.write.options(**_CSV).csv(release.path("processed")),
+            lambda: release.write("woe_bins", self.coding.to_table(release.spark)),
+            lambda: release.write("selected_features", self.coded.dictionary()),
         )
         release.notes["selected_features"] = self.coded.names
 

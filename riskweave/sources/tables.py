@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskweave import schemas
 from riskweave.operators import export_records
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.schemas import DOUBLE, INT, LONG, STRING, TIME, struct
+from riskweave.sources import csv_files, files
+from riskweave.sources.keyed import KeyedTables
+from riskweave.sources.releases import find_current
 
 _SMALL_SCAN_BYTES_PER_CORE = 8 << 20
 _MICRO_BATCH_BYTES_PER_CORE = 512 << 20
@@ -78,37 +80,34 @@ SAVED_CENTRES = Table(
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a table of a few row groups before costly per-row work; leave a larger one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if size < cores * _SMALL_SCAN_BYTES_PER_CORE else scan
+    is_small = files.scanned_bytes(scan) < cores * _SMALL_SCAN_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small else scan
 
 
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     """Export lines, from their table or from the text files at a ``.csv`` path or pattern."""
-    if not _is_csv(source):
-        return EXPORT_LINES.read(spark, source)
-    return spark.read.text(source, lineSep="\n").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    if csv_files.is_csv(source):
+        return csv_files.read_lines(spark, source)
+    return use_all_cores(EXPORT_LINES.read(spark, source))
 
 
 def export_fingerprint(spark: SparkSession, source: str) -> str:
     """A digest of the names, sizes and times of the export's files; it reads none of them."""
-    path = source if _is_csv(source) else EXPORT_LINES.path(source)
+    path = source if csv_files.is_csv(source) else EXPORT_LINES.path(source)
     listing = spark.read.format("binaryFile").load(path)
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
 def read_transactions(spark: SparkSession, source: str) -> DataFrame:
-    """Transactions, from their table or from CSV files with a header.
-
-    A CSV record that does not fit the schema fails the job. Files that may hold such records go
-    through ``ingest_transaction_export`` first, which sets them aside.
-    """
-    if _is_csv(source):
-        return export_records.parse_strictly(read_export_lines(spark, source))
-    return TRANSACTIONS.read(spark, source)
+    """Transactions, from their table, from CSV files with a header, or from an ingest job."""
+    if csv_files.is_csv(source):
+        return csv_files.read_transactions(spark, source)
+    release = find_current(spark, source)
+    if release is None:
+        return TRANSACTIONS.read(spark, source)
+    if "lines" in release.schemas:
+        return export_records.accepted(release.read("lines"))
+    return KeyedTables(spark, source).read("transactions").select(*TRANSACTIONS.schema.names)
 
 
 def read_requests(spark: SparkSession, source: str) -> DataFrame:
@@ -120,9 +119,5 @@ def read_labelled(
     spark: SparkSession, source: str, features: tuple[str, ...] = schemas.LABELLED_FEATURES
 ) -> FeatureSet:
     """The id, label and ``features`` of every labelled customer."""
-    customers = LABELLED_CUSTOMERS.read(spark, source)
+    customers = use_all_cores(LABELLED_CUSTOMERS.read(spark, source))
     return FeatureSet.from_columns(customers, features, keep=("customer_id", schemas.LABEL))
-
-
-def _is_csv(source: str) -> bool:
-    return source.rstrip("/").endswith((".csv", ".csv.gz"))

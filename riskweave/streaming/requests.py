@@ -7,20 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.execution import aggregate
 from riskweave.functions.times import start_of_hour
 from riskweave.models import store
 from riskweave.models.scorers import Scorer, answer
-from riskweave.operators.requests import as_features
+from riskweave.operators.requests import as_features, once_each
 from riskweave.schemas import LABEL
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.tables import REQUESTS
 from riskweave.streaming.sinks import keep_current
 
 _HOURLY_SUMS = {
-    "requests": "1",
-    "failed": "int(error IS NOT NULL)",
-    "high_risk": f"int({LABEL} = 1)",
-    "probability_sum": "if(error IS NULL, risk_probability, 0)",
+    "requests": "count(*)",
+    "failed": "count(error)",
+    "high_risk": f"count_if({LABEL} = 1)",
+    "probability_sum": "sum(if(error IS NULL, risk_probability, 0))",
 }
 
 
@@ -36,10 +37,11 @@ def score_request_stream(
     return keep_current(
         _first_arrivals(spark, source),
         "replies",
-        ["request_id"],
+        "request_id",
         output,
         every,
         changes=lambda batch, _: _replies(scorer, batch),
+        action="insert",
     )
 
 
@@ -54,27 +56,25 @@ def stream_request_health(
     scorer = store.try_load_model(spark, model or source)
 
     def changed_hours(batch: DataFrame, tables: KeyedTables) -> DataFrame:
-        hours = (
-            _replies(scorer, batch)
-            .groupBy(start_of_hour("received_at").alias("hour_start"))
-            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _HOURLY_SUMS.items()))
-        )
-        if not tables.exists:
+        hour = F.expr(f"{start_of_hour('received_at')} AS hour_start")
+        hours = aggregate(_replies(scorer, batch), [hour], **_HOURLY_SUMS)
+        if not tables.has("hours"):
             return hours
         both = hours.alias("new").join(tables.read("hours").alias("old"), "hour_start", "left")
         added = (f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _HOURLY_SUMS)
         return both.selectExpr("hour_start", *added)
 
     arrivals = _first_arrivals(spark, source)
-    hours = keep_current(arrivals, "hours", ["hour_start"], output, every, changed_hours)
-    mean = F.expr("try_divide(probability_sum, requests - failed)")
-    return hours.withColumn("mean_probability", mean).drop("probability_sum")
+    return keep_current(arrivals, "hours", "hour_start", output, every, changed_hours).selectExpr(
+        "* EXCEPT (probability_sum)",
+        "try_divide(probability_sum, requests - failed) AS mean_probability",
+    )
 
 
 def _first_arrivals(spark: SparkSession, source: str) -> DataFrame:
     """The stream of requests whose id has not been seen before."""
     arriving = REQUESTS.stream(spark, source)
-    return arriving.mapInArrow(_drop_nearby_copies, arriving.schema).dropDuplicates(["request_id"])
+    return once_each(arriving.mapInArrow(_drop_nearby_copies, arriving.schema))
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,5 +85,5 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _replies(model: Scorer | None, requests: DataFrame) -> DataFrame:
-    replies = answer(model, as_features(requests), "request_id")
+    replies = answer(model, as_features(requests))
     return replies.select("request_id", "received_at", LABEL, "risk_probability", "error")

@@ -1,34 +1,29 @@
 """Run a stream into stored tables, with every micro-batch applied exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.execution import output_or_scratch, small_frame
 from riskweave.sources.keyed import KeyedTables
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-type Changes = Callable[[DataFrame, KeyedTables], DataFrame]
+# State has a row per customer or request, so it is kept on disk and saved as a log of changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
-    """Run a stream, with its progress under ``output``, until it has caught up or is stopped.
-
-    State has a row per customer or request, so it goes to RocksDB unless the session says otherwise.
-    """
+    """Run a stream, with its progress under ``output``, until it has caught up or is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger)
-    is_unset = spark.conf.get(_STATE_STORE, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = writer.start()
-    finally:
-        if is_unset:
-            spark.conf.unset(_STATE_STORE)
+    with _state_settings(spark):
+        query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -38,25 +33,42 @@ def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str |
 def keep_current(
     stream: DataFrame,
     table: str,
-    keys: Sequence[str],
+    key: str,
     output: str | None,
     every: str | None,
-    changes: Changes = lambda batch, tables: batch,
+    changes: Callable[[DataFrame, KeyedTables], DataFrame] = lambda batch, tables: batch,
+    action: str = "update",
 ) -> DataFrame:
     """Upsert the ``changes`` of every micro-batch into a stored ``table``, and return the table.
 
-    A commit records its batch number, so a batch that is replayed after a stop is not applied again.
+    A commit records its batch number, so a batch that is replayed after a stop is applied once.
     """
     spark = stream.sparkSession
     output = output_or_scratch(spark, output)
-    tables = KeyedTables(spark, output, {table: keys})
+    tables = KeyedTables(spark, output, {table: key})
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > tables.progress.get("batch", -1):
-            tables.commit({table: changes(batch, tables)}, progress={"batch": number})
+            with tables.commit({"batch": number}):
+                tables.upsert(table, changes(batch, tables).withColumn("action", F.lit(action)))
         else:
             # The stream's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     run(spark, stream.writeStream.outputMode("update").foreachBatch(apply), output, every)
-    return tables.read(table) if tables.exists else changes(small_frame(spark, [], stream.schema), tables)
+    if not tables.has(table):
+        return changes(small_frame(spark, [], stream.schema), tables)
+    return tables.read(table)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts, fill in the state settings that the session leaves open."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

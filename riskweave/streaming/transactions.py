@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import output_or_scratch
-from riskweave.functions.numbers import spread_aggregates, sum_or_zero
+from riskweave.execution import aggregate, output_or_scratch
+from riskweave.functions.numbers import spread, sum_or_zero
+from riskweave.functions.records import records
 from riskweave.models import store
 from riskweave.operators import export_records, rfm
-from riskweave.operators.customer_totals import request_features
+from riskweave.operators.customer_features import customer_features
 from riskweave.operators.profiling import numeric_columns
 from riskweave.plans.scoring import score_customers
+from riskweave.schemas import LABELLED_FEATURES
 from riskweave.sources.tables import EXPORT_LINES, TRANSACTIONS
 from riskweave.streaming.sinks import keep_current, run
 
@@ -26,11 +28,12 @@ def stream_export_ingest(
     judged = export_records.judge_lines(EXPORT_LINES.stream(spark, source))
     sink = judged.writeStream.format("parquet").partitionBy("outcome")
     run(spark, sink.option("path", f"{output}/lines"), output, every)
-    stored = spark.read.schema(judged.schema).parquet(f"{output}/lines")
-    return stored.groupBy("file_name", "status").agg(
-        F.count("*").alias("line_count"),
-        F.when(F.col("status") == "ok", sum_or_zero("txn_value")).alias("value_sum"),
-        F.max("start_time").alias("latest_start"),
+    return aggregate(
+        spark.read.schema(judged.schema).parquet(f"{output}/lines"),
+        ["file_name", "status"],
+        line_count="count(*)",
+        value_sum=f"if(status = 'ok', {sum_or_zero('txn_value')}, NULL)",
+        latest_start="max(start_time)",
     )
 
 
@@ -42,9 +45,9 @@ def stream_customer_rfm(
     Recency changes for everyone with each new day, so it is derived on reading. The stored
     ``activity`` has one more row, for transactions without customer, as they too move the clock.
     """
-    arriving = TRANSACTIONS.stream(spark, source)
-    activity = arriving.groupBy("customer_id").agg(*rfm.activity_aggregates())
-    stored = keep_current(activity, "activity", ["customer_id"], output, every)
+    activity = aggregate(TRANSACTIONS.stream(spark, source), ["customer_id"], **rfm.ACTIVITY)
+    keyed = activity.withColumn("key", F.struct("customer_id"))
+    stored = keep_current(keyed, "activity", "key", output, every)
     customers = rfm.with_recency(stored, stored.select("last_start"))
     return customers.select("customer_id", "last_start", *rfm.MEASURES)
 
@@ -56,16 +59,19 @@ def stream_customer_rescoring(
     model: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Rescore customers whenever their transactions arrive, keeping ``scores`` of current risk."""
+    """Rescore customers whenever their transactions arrive, keeping ``scores`` of current risk.
+
+    The state holds the totals behind a fixed set of features, so the model may change on a restart.
+    """
     scorer = store.try_load_model(spark, model or source)
-    customers = request_features(TRANSACTIONS.stream(spark, source))
+    customers = customer_features(TRANSACTIONS.stream(spark, source), LABELLED_FEATURES)
     return keep_current(
-        customers,
+        customers.rows,
         "scores",
-        ["customer_id"],
+        "customer_id",
         output,
         every,
-        changes=lambda batch, _: score_customers(scorer, batch),
+        changes=lambda batch, _: score_customers(scorer, customers.with_rows(batch)),
     )
 
 
@@ -74,19 +80,17 @@ def stream_daily_profile(
 ) -> DataFrame:
     """Keep each transaction day's volume, missing values and numeric spread current."""
     arriving = TRANSACTIONS.stream(spark, source)
-    profiles = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            *spread_aggregates(column),
-        )
+    profiles = records(
+        {
+            "column_name": f"'{column}'",
+            "total_rows": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            **spread(column),
+        }
         for column in numeric_columns(arriving)
-    ]
-    days = (
-        arriving.groupBy(F.col("start_time").cast("date").alias("txn_date"))
-        .agg(F.array(*profiles).alias("profiles"))
-        .select("txn_date", F.inline("profiles"))
-        .drop("value_count")
     )
-    return keep_current(days, "daily_profile", ["txn_date", "column_name"], output, every)
+    days = aggregate(arriving, [F.expr("date(start_time) AS txn_date")], profiles=profiles)
+    keyed = days.selectExpr("txn_date", "inline(profiles)").withColumn(
+        "key", F.struct("txn_date", "column_name")
+    )
+    return keep_current(keyed, "daily_profile", "key", output, every).drop("key")

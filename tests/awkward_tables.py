@@ -5,22 +5,24 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from riskweave.schemas import LABELLED_TYPES, LONG, REQUEST_COUNTS, REQUEST_FEATURES, REQUEST_FIELDS
+from riskweave.schemas import (
+    EXPORT_HEADER,
+    LABELLED_TYPES,
+    LONG,
+    REQUEST_COUNTS,
+    REQUEST_FEATURES,
+    REQUEST_FIELDS,
+)
 from riskweave.sources import tables
 from tests.support import transaction, write_table
 
-HEADER = (
-    "TransactionId,CustomerId,TransactionStartTime,Amount,Value,ProviderId,ProductId,"
-    "ProductCategory,ChannelId,PricingStrategy,FraudResult,CountryCode,CurrencyCode"
-)
-
 _CUSTOMERS = [
     *(f"C{number}" for number in range(60)),
-    *("c1", "C1 ", " C1", "", "café", "café", 'a "b", c', "two\nlines", "#7", "back\\"),
+    *("c1", "C1 ", " C1", "", "caf\u00e9", "cafe\u0301", 'a "b", c', "two\nlines", "#7", "back\\"),
 ]
 _CATEGORIES = [
     *("airtime", "Airtime", "airtime ", "financial_services", "", "tv, radio", 'say "hi"', "a.b`c"),
-    *("it's", "back\\slash", "～", "\U0001f600", "x" * 300, "${env:HOME}"),
+    *("it's", "back\\slash", "\uff5e", "\U0001f600", "x" * 300, "${env:HOME}"),
 ]
 _TIMES = [
     datetime(2023, 12, 31, 23, 59, 59, 999999),
@@ -77,7 +79,7 @@ def transactions() -> list[dict]:
 def export_record(**changes: str) -> str:
     """A well-formed export line, with the named fields replaced."""
     values = "T1,C1,2024-01-05T10:00:00Z,-10.5,10.5,P1,Pr1,airtime,Ch1,2,0,999,XTS".split(",")
-    return ",".join({**dict(zip(HEADER.split(","), values)), **changes}.values())
+    return ",".join({**dict(zip(EXPORT_HEADER.split(","), values)), **changes}.values())
 
 
 # Deliberately damaged lines, and the status that each deserves.
@@ -87,11 +89,11 @@ JUDGED_LINES = [
     (export_record() + "\r\r", "ok"),
     (export_record(CurrencyCode='"XTS"') + "\r", "ok"),
     (export_record(CurrencyCode='"XTS"') + "\r\r", "bad_shape"),
-    (HEADER, "skipped"),
+    (EXPORT_HEADER, "skipped"),
     ("TransactionId,", "skipped"),
     ("", "skipped"),
     (" \t\r", "skipped"),
-    (" ", "bad_shape"),
+    ("\u00a0", "bad_shape"),
     ("T1" + "," * 12, "ok"),
     ("," * 12, "no_id"),
     (export_record(TransactionId='""', Amount="ten"), "no_id"),
@@ -100,7 +102,7 @@ JUDGED_LINES = [
     (export_record(ProductCategory='"tv, ""radio"""'), "ok"),
     (export_record(ProductCategory='""""'), "ok"),
     (export_record(ProductCategory='"' + 'a""' * 20_000 + '"'), "ok"),
-    (export_record(ProductCategory="\U0001f600  "), "ok"),
+    (export_record(ProductCategory="\U0001f600\u2028 "), "ok"),
     (export_record(ProductCategory='5" screen'), "bad_shape"),
     (export_record(ProductCategory='"open'), "bad_shape"),
     (export_record(ProductCategory='"a"b'), "bad_shape"),
@@ -121,7 +123,7 @@ JUDGED_LINES = [
     (export_record(FraudResult="0" * 30 + "1"), "ok"),
     *(
         (export_record(Value=text), "bad_number")
-        for text in ("1e3", "+1", ".5", "5.", " 5", "NaN", "1d", "-", "٥", '"1,5"')
+        for text in ("1e3", "+1", ".5", "5.", " 5", "NaN", "1d", "-", "\u0665", '"1,5"')
     ),
     *(
         (export_record(CountryCode=text), "bad_number")

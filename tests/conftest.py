@@ -47,3 +47,36 @@ def odd_tables(tmp_path_factory):
 def empty_tables(tmp_path_factory):
     """Saved models, but no transactions, requests, customers or scores."""
     return awkward_tables.write_models_only(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small tables spread over many tasks, as large ones are."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch, many_partitions):
+    """Lower the size limits, so that small tables take the routes meant for very large ones."""
+    limits = {
+        "execution.MAX_BROADCAST_ROWS": 0,
+        "execution.FAN_IN": 2,
+        "models.forest.MAX_BROADCAST_NODES": 0,
+        "models.forest.NODES_PER_BUNDLE": 40,
+        "models.forest.ROWS_PER_BUNDLE_COPY": 50,
+        "operators.categories.MAX_FREQUENT_VALUES": 5,
+        "operators.customer_features.MAX_COUNTED_IN_PLACE": 20,
+        "operators.prefilter.FILTER_WORDS": 3,
+        "operators.quantiles.MAX_ROWS_BY_VALUE": 1,
+        "operators.quantiles.PARTS_PER_CELL": 4,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"riskweave.{name}", value)

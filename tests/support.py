@@ -7,11 +7,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskweave.operators.feature_set import FeatureSet
+from riskweave.schemas import LABEL
 from riskweave.sources.tables import Table
 
 
@@ -35,6 +38,14 @@ def transaction(number: int, customer: str | None, **columns) -> dict:
     return {**defaults, "customer_id": customer, **columns}
 
 
+def feature_set(spark: SparkSession, columns: Mapping, labels: Iterable | int = 0) -> FeatureSet:
+    """Labelled customers ``C0``, ``C1`` and so on, with one feature per entry of ``columns``."""
+    table = pd.DataFrame(columns, dtype=float)
+    table = table.assign(customer_id=[f"C{number}" for number in table.index], **{LABEL: labels})
+    rows = spark.createDataFrame(pa.Table.from_pandas(table))
+    return FeatureSet.from_columns(rows, list(columns), keep=["customer_id", LABEL])
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as database:
@@ -62,6 +73,11 @@ def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return float((np.sign(gaps).mean() + 1) / 2)
 
 
+def best_single_auc(labels: np.ndarray, features: pd.DataFrame) -> float:
+    """The highest ROC-AUC of any one feature or its negative."""
+    return max(0.5 + abs(pairwise_auc(labels, values) - 0.5) for _, values in features.items())
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

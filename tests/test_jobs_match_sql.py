@@ -1,36 +1,43 @@
 """Every job that has a SQL statement returns what the statement does."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from riskweave.cli import jobs
 from tests.support import assert_same_rows, run_sql
 
-_MODULES = (
-    "plans.ingest",
-    "plans.features",
-    "plans.labels",
-    "plans.evidence",
-    "plans.profiles",
-    "plans.training",
-    "plans.evaluation",
-    "plans.scoring",
-    "streaming.transactions",
-    "streaming.requests",
-)
+JOBS = jobs()
 
 
-def _stated_jobs():
-    for name in _MODULES:
-        jobs, statements = import_module(f"riskweave.{name}"), import_module(f"riskweave.{name}_sql")
-        for job_name, job in vars(jobs).items():
-            is_job = getattr(job, "__module__", None) == jobs.__name__ and job_name[0] != "_"
-            if is_job and hasattr(statements, job_name.upper()):
-                yield pytest.param(job, getattr(statements, job_name.upper()), id=job_name)
+def statement_of(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
-@pytest.mark.parametrize(("job", "statement"), list(_stated_jobs()))
-def test_job_matches_its_statement(spark, request, job, statement, tables):
+@pytest.mark.parametrize("name", list(filter(statement_of, JOBS)))
+def test_job_matches_its_statement(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, folder), run_sql(statement, folder))
+    assert_same_rows(JOBS[name](spark, folder), run_sql(statement_of(name), folder))
+
+
+@pytest.mark.usefixtures("tiny_limits")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_customer_aggregates",
+        "transaction_one_hot",
+        "customer_feature_table",
+        "numeric_summary_by_category",
+        "feature_correlations",
+        "woe_table",
+        "stratified_folds",
+        "roc_auc_model_choice",
+        "roc_curve_points",
+        "score_request_batch",
+    ],
+)
+def test_routes_for_very_large_tables_give_the_same_result(spark, odd_tables, name):
+    assert_same_rows(JOBS[name](spark, odd_tables), run_sql(statement_of(name), odd_tables))
