@@ -22,6 +22,8 @@ MAX_BROADCAST_ROWS = 250_000
 MAX_PARALLEL_JOBS = 8
 # How many partial sums are added up in one place.
 FAN_IN = 16
+MIN_BYTES_PER_TASK = 128 << 10
+_SMALL_BYTES_PER_CORE = 8 << 20
 
 T = TypeVar("T")
 Sums = Sequence[np.ndarray]
@@ -31,6 +33,11 @@ class TooLargeError(ValueError):
     """A table that has to fit on one machine, such as a model's parameters, does not."""
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every machine can reach.
 
@@ -40,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="riskweave-")
     folder = folder.rstrip("/")
@@ -60,6 +67,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def tasks_for(frame: DataFrame) -> int | None:
+    """How many tasks costly work on a small table deserves; ``None`` for a large table.
+
+    Spark sizes tasks by bytes, which leaves most cores idle on a few well-compressed megabytes.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = size < cores * _SMALL_BYTES_PER_CORE
+    return min(size // MIN_BYTES_PER_TASK + 1, cores) if is_small else None
+
+
+def use_all_cores(frame: DataFrame) -> DataFrame:
+    """Deal out a small table before costly per-row work; leave a large one as it is."""
+    tasks = tasks_for(frame) or 1
+    return frame.repartition(tasks) if tasks > 1 else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of ``frame``, or a ``TooLargeError`` if there are more than ``limit``."""
     rows = frame.take(limit + 1)
@@ -86,8 +110,14 @@ def fits_broadcast(rows: int) -> bool:
 
 def broadcast_model(spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of checked size. Tasks call the result to get their copy."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(pickled.value)
+    pickled, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(model)), []
+
+    def get() -> T:
+        if not loaded:
+            loaded.append(pickle.loads(pickled.value))
+        return loaded[0]
+
+    return get
 
 
 def aggregate(frame: DataFrame, keys: Sequence[Column | str], /, **named: str) -> DataFrame:

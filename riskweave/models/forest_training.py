@@ -4,16 +4,17 @@ A forest of depth 20 has about twenty nodes per training row. Spark ML builds al
 machine, and cannot limit the size of a node that may split. This follows PLANET (Panda et al.,
 2009) instead:
 
-1. While a node holds too many rows for a task, a pass over all rows counts its classes, and the
-   counts decide its split. These few nodes form the crown.
-2. The rows below are shuffled by tree and node. Each such group has a bounded size and is grown
-   into a branch where it lands. Branches go straight to storage.
+1. The top nodes of all trees, the *crown*, are split on class counts that a pass over the rows adds
+   up. Passes continue until every node is small.
+2. The rows are then shuffled to the nodes that they reach. Each such group has a bounded size and
+   is grown into a *branch* where it lands. Branches go straight to storage.
 
 A large node that cannot split, such as a crowd of identical customers, stays a leaf of the crown,
 and its rows are never gathered.
 """
 
-import math
+import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -37,15 +38,20 @@ from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
 from riskweave.operators.woe import WoeCoding
 from riskweave.schemas import LABEL, SEED
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_BRANCH = 1_000_000
 MAX_LEVELS = 256
 MAX_DEPTH = 62
 MAX_COUNTS_PER_PASS = 2_000_000
-_MAX_TREES_PER_GROUP = 16
+_MAX_BRANCHES_PER_GROUP = 16
+_SAMPLE_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 100_000
 # Small samples of several trees are grown together, in arrays of about this length.
 _ROWS_PER_STEP = 60_000
 
+Report = Callable[[Iterable[Growth], np.ndarray], pa.Table]
+
 
 class ForestTrainer:
     """Labelled, ``coded`` customers, packed into stored blocks of one byte per feature.
@@ -63,7 +69,9 @@ class ForestTrainer:
         if self._levels > MAX_LEVELS:
             raise ValueError(f"A forest's features can have {MAX_LEVELS} bins at most.")
         self._blocks = materialize(_pack(coded, self._thresholds, seed))
-        self._rows = self._blocks.selectExpr("coalesce(sum(rows), 0)").first()[0]
+        self._rows = self._blocks.selectExpr("coalesce(sum(size), 0)").first()[0]
+        if not self._rows:
+            log.warning("There are no customers to train on; every tree will give even odds")
 
     def grow(self, shape: ForestShape = ForestShape()) -> DataFrame:
         """The node table of a forest on all customers; see ``Forest`` for its layout."""
@@ -88,61 +96,54 @@ class ForestTrainer:
         """
         per_fold = max(shape.n_estimators for shape in shapes)
         crown = self._grow_crown(shapes, np.arange(per_fold, (folds + 1) * per_fold))
-        schema = f"id bigint, fold int, {LABEL} int, votes array<bigint>"
-        votes = self._grow_branches(crown, _votes_of, schema)
-        if self._needs_crown:
-            shared = broadcast_model(votes.sparkSession, crown)
+        shared = broadcast_model(self._blocks.sparkSession, crown)
 
-            def votes_in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                grown = shared()
-                for batch in batches:
-                    yield from _votes_of([grown], _unpack(batch, grown.rules.width)).to_batches()
+        def votes_in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grown = shared()
+            for batch in batches:
+                yield from _votes_of([grown], _unpack(batch, grown.rules.width)).to_batches()
 
-            votes = votes.unionByName(self._blocks.mapInArrow(votes_in_crown, schema))
+        schema = f"id bigint, fold int, {LABEL} int, votes array<bigint>"
+        votes = self._grow_branches(crown, _votes_of, schema)
+        votes = votes.unionByName(self._blocks.mapInArrow(votes_in_crown, schema))
         means = (mean_share(f"sum(votes[{i}])", s.n_estimators) for i, s in enumerate(shapes))
         return aggregate(votes, ["id", "fold", LABEL], probabilities=f"array({', '.join(means)})")
 
-    @property
-    def _needs_crown(self) -> bool:
-        return self._rows > ROWS_PER_BRANCH
-
     def _grow_crown(self, shapes: Sequence[ForestShape], trees: np.ndarray) -> Growth:
         rules = Rules(shapes, max(len(self._names), 1), self._levels, self._seed)
         if rules.largest.max_depth > MAX_DEPTH:
             raise ValueError(f"Trees can be {MAX_DEPTH} levels deep at most.")
         crown = Growth.of_trees(rules, trees)
-        if not self._needs_crown:
-            crown.open, crown.pending = crown.pending, crown.open
         nodes_per_pass = max(MAX_COUNTS_PER_PASS // (2 * rules.levels * rules.per_split), 1)
-        while len(crown.open):
+        while self._rows and len(crown.open):
             if len(crown.tree) > MAX_CROWN_NODES:
                 raise TooLargeError(f"The forest's crown exceeds {MAX_CROWN_NODES:,} nodes.")
             counts = _count_in_crown(self._blocks, crown, crown.open[:nodes_per_pass])
             crown.split(*counts, hand_over=ROWS_PER_BRANCH)
         return crown
 
-    def _grow_branches(self, crown: Growth, report: Callable, schema: str) -> DataFrame:
+    def _grow_branches(self, crown: Growth, report: Report, schema: str) -> DataFrame:
         """Send the rows to the crown's pending nodes, grow the branches, and ``report`` on them."""
-        spark = self._blocks.sparkSession
-        if self._needs_crown:
-            groups = max(len(crown.pending), 1)
-            dealt = _deal(self._blocks, crown)
-        else:
-            # Every branch is a whole tree, so several can share one copy of the rows.
-            fewest = math.ceil(len(crown.pending) / _MAX_TREES_PER_GROUP)
-            groups = min(max(fewest, spark.sparkContext.defaultParallelism), len(crown.pending))
-            dealt = self._blocks.selectExpr(f"explode(sequence(0, {groups - 1})) AS group", "records")
-        shared = broadcast_model(spark, crown)
+        spark, group_of = self._blocks.sparkSession, _group_pending(crown)
+        shared = broadcast_model(spark, (crown, group_of))
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            above, groups = shared()
+            for batch in batches:
+                yield from _parcels(above, groups, _unpack(batch, above.rules.width))
 
         def grow(parcels: pa.Table) -> pa.Table:
-            above, group = shared(), parcels["group"][0].as_py()
-            first, end = (len(above.pending) * at // groups for at in (group, group + 1))
+            above, groups = shared()
+            nodes = above.pending[groups == parcels["group_no"][0].as_py()]
             records = _unpack(parcels, above.rules.width)
-            steps = _in_steps(above.pending[first:end], len(records))
+            steps = _in_steps(nodes, len(records))
             return report((above.below(tops).finish(records) for tops in steps), records)
 
-        spread = dealt.repartitionById(min(groups, _MAX_TASKS), "group")
-        return spread.groupBy("group").applyInArrow(grow, schema)
+        wanted = self._rows * len(crown.tops) // _SAMPLE_ROWS_PER_TASK
+        most = min(int(group_of.max(initial=0)) + 1, _MAX_TASKS)
+        tasks = min(max(wanted, spark.sparkContext.defaultParallelism), most)
+        dealt = self._blocks.mapInArrow(deal, "group_no int, records binary")
+        return dealt.repartitionById(tasks, "group_no").groupBy("group_no").applyInArrow(grow, schema)
 
 
 def _record_type(width: int) -> np.dtype:
@@ -160,7 +161,7 @@ def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -
                 records[column] = batch[column].to_numpy()
             for slot, values in enumerate(as_matrix(batch["features"], len(thresholds)).T):
                 records["codes"][:, slot] = np.searchsorted(thresholds[slot], values)
-            yield pa.record_batch({"rows": [len(records)], "records": [records.tobytes()]})
+            yield pa.record_batch({"size": [len(records)], "records": [records.tobytes()]})
 
     columns = coded.rows.selectExpr(
         "monotonically_increasing_id() AS id",
@@ -169,7 +170,7 @@ def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -
         "fold" if "fold" in coded.rows.columns else "1 AS fold",
         "features",
     )
-    return columns.mapInArrow(pack, "rows bigint, records binary")
+    return columns.mapInArrow(pack, "size bigint, records binary")
 
 
 def _unpack(blocks: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
@@ -202,25 +203,39 @@ def _count_in_crown(blocks: DataFrame, crown: Growth, nodes: np.ndarray) -> Sums
     return sum_over_batches(blocks, count)
 
 
-def _deal(blocks: DataFrame, crown: Growth) -> DataFrame:
-    """Parcels of the ``records`` that reach a pending node, whose position is the ``group``."""
-    shared = broadcast_model(blocks.sparkSession, crown)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        growth = shared()
-        group_of = growth.places(growth.pending).astype(np.int32)
-        for batch in batches:
-            records = _unpack(batch, growth.rules.width)
-            codes = np.ascontiguousarray(records["codes"])
-            for top in growth.tops[:, None]:
-                rows = growth.sample(records, top).row
-                groups = group_of[growth.splits.walk(codes, rows, top)]
-                order = groups.argsort(kind="stable")[np.count_nonzero(groups < 0) :]
-                found, starts = np.unique(groups[order], return_index=True)
-                parcels = [p.tobytes() for p in np.split(records.take(rows[order]), starts)[1:]]
-                yield pa.record_batch({"group": found, "records": pa.array(parcels, pa.binary())})
-
-    return blocks.mapInArrow(deal, "group int, records binary")
+def _group_pending(crown: Growth) -> np.ndarray:
+    """A group number for each pending node. Nodes behind the same tests share a copy of the rows."""
+    features, cuts, children = (column.tolist() for column in crown.splits)
+    route_of, routes = [0] * len(features), {}
+    for node, pair in enumerate(children):
+        for side, child in enumerate(pair if pair[0] != node else ()):
+            turn = (route_of[node], features[node], cuts[node], side)
+            route_of[child] = routes.setdefault(turn, len(routes) + 1)
+
+    members, groups, group_of = Counter(), {}, []
+    for route in (route_of[node] for node in crown.pending):
+        group = (route, members[route] // _MAX_BRANCHES_PER_GROUP)
+        members[route] += 1
+        group_of.append(groups.setdefault(group, len(groups)))
+    return np.array(group_of, np.int32)
+
+
+def _parcels(crown: Growth, group_of: np.ndarray, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each group, the ``records`` that reach it; for a lone branch, only those it has drawn."""
+    groups, firsts, sizes = np.unique(group_of, return_index=True, return_counts=True)
+    group_at = np.full(len(crown.tree), -1, np.int32)
+    is_shared = np.zeros(len(crown.tree), bool)
+    group_at[crown.pending[firsts]], is_shared[crown.pending[firsts]] = groups, sizes > 1
+    codes, everyone = np.ascontiguousarray(records["codes"]), np.arange(len(records))
+    for top in np.unique(crown.tree[group_at >= 0] - crown.tree[0])[:, None]:
+        reached = crown.splits.walk(codes, everyone, top)
+        is_needed = is_shared[reached]
+        is_needed[crown.sample(records, top).row] = True
+        rows = np.flatnonzero(is_needed & (group_at[reached] >= 0))
+        rows = rows[reached[rows].argsort()]
+        nodes, starts = np.unique(reached[rows], return_index=True)
+        parcels = [parcel.tobytes() for parcel in np.split(records.take(rows), starts)[1:]]
+        yield pa.record_batch({"group_no": group_at[nodes], "records": pa.array(parcels, "binary")})
 
 
 def _nodes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:

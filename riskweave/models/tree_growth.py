@@ -79,7 +79,8 @@ class Growth:
 
     @classmethod
     def of_trees(cls, rules: Rules, trees: np.ndarray) -> "Growth":
-        return cls(rules, trees, np.ones_like(trees), np.zeros((len(trees), len(rules.depths))))
+        even_odds = np.full((len(trees), len(rules.depths)), 0.5)
+        return cls(rules, trees, np.ones_like(trees), even_odds)
 
     def below(self, nodes: np.ndarray) -> "Growth":
         """The branches that start at pending ``nodes``."""

@@ -10,15 +10,17 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.execution import in_parallel
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.rfm import MEASURES
 from riskweave.operators.scaling import Scale, Scaler
-from riskweave.operators.segments import MAX_ITERATIONS, Assignment, Centres, Point, assign_all
+from riskweave.operators.segments import MAX_ITERATIONS, Assignment, Centres, Point, iterate
 from riskweave.schemas import SEED
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,7 @@ class Space:
 def fit_kmeans(
     customers: DataFrame, counts: Sequence[int] = (SEGMENTS,), seed: int = SEED
 ) -> tuple[Space, list[Assignment]]:
-    """Fit one solution per cluster count, all in the same passes over stored ``customers``.
+    """Fit one solution per cluster count to stored ``customers``.
 
     Every cluster has members; there are fewer clusters only if there are fewer distinct points.
     """
@@ -61,26 +63,19 @@ def fit_kmeans(
     scaler = Scaler.fit(points)
     space = Space(tuple(scaler.scales.get(measure, Scale()) for measure in MEASURES))
     cells, weights = _grid(scaler.transform(points))
-    seeds = [
-        space.centres([space.restore(at) for at in _seeds(cells, weights, count, seed)])
-        for count in counts
-    ]
-    fits = assign_all(customers, [(centres, centres) for centres in seeds])
-
-    unsettled = list(range(len(counts)))
-    for _ in range(MAX_ITERATIONS):
-        steps = [
-            (fits[i].centres, _advance(customers, space, fits[i], counts[i])) for i in unsettled
-        ]
-        following = dict(zip(unsettled, assign_all(customers, steps)))
-        unsettled = [i for i in unsettled if not _is_settled(space, fits[i], following[i])]
-        if not unsettled:
-            break
-        for i in unsettled:
-            fits[i] = following[i]
-    else:
+
+    def settle(count: int) -> Assignment:
+        start = space.centres([space.restore(at) for at in _seeds(cells, weights, count, seed)])
+        fit = iterate(customers, start, start)
+        for _ in range(MAX_ITERATIONS):
+            following = iterate(customers, fit.centres, _advance(customers, space, fit, count))
+            if _is_settled(space, fit, following):
+                return fit
+            fit = following
         log.warning("K-means has not settled after %d iterations", MAX_ITERATIONS)
-    return space, fits
+        return fit
+
+    return space, in_parallel(customers.sparkSession, *(partial(settle, k) for k in counts))
 
 
 def _is_settled(space: Space, fit: Assignment, following: Assignment) -> bool:

@@ -1,7 +1,10 @@
 """Check JSON scoring requests against the request schema, and write customers as requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from riskweave.functions.constants import constant
 from riskweave.operators.feature_set import FeatureSet
@@ -11,6 +14,8 @@ from riskweave.schemas import (
     REQUEST_FIELDS,
     REQUEST_MEASURES,
     REQUEST_TYPES,
+    STRING,
+    struct,
 )
 
 MALFORMED = "malformed"
@@ -18,17 +23,11 @@ MALFORMED = "malformed"
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _NUMBER = rf"{_INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NUMBER_IN_SPACES = rf"\A *+{_NUMBER} *+\z"
-_COUNT_FIELD = rf'("(?:{"|".join(REQUEST_COUNTS)})"\s*+:\s*+)(?=-?\d++[.eE])({_NUMBER})(?=[\s,}}])'
-# The joined fields of a request that plainly passes, as most do. They need no check one by one.
-_SHORT = r"-?(?:0|[1-9]\d{0,17}+)"
-_PLAINLY_VALID = (
-    rf"\A(?:{_SHORT}(?:\.\d++)?+(?:E-?\d\d?)?+,){{{len(REQUEST_MEASURES)}}}"
-    rf"{_SHORT}(?:,{_SHORT}){{{len(REQUEST_COUNTS) - 1}}}\z"
-)
+_NUMBER_AFTER_NAME = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})(?=[\s,}}])'
 
 _FIELD_NAMES = constant(REQUEST_FIELDS, "array<string>")
-_OBJECT = ", ".join(f"{name}: string" for name in (*REQUEST_FIELDS, "mark"))
-_ENVELOPE = f"objects array<struct<{_OBJECT}>>, unreadable string"
+_AS_NUMBERS = dict(zip(REQUEST_FIELDS, REQUEST_TYPES.values()))
+_AS_TEXTS = dict.fromkeys(REQUEST_FIELDS, STRING)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,23 +36,35 @@ _STRICT_JSON = {
 
 
 def check_bodies(requests: DataFrame) -> DataFrame:
-    """Add each body's ``texts``, ``features``, exact ``counts`` and ``error``.
+    """Add each body's ``features``, exact ``counts`` and ``error``.
 
     A field passes if it is a finite JSON number, or a string holding one; a count must also be
     whole and fit 64 bits. A failing field is null among the features and named in the error.
+
+    Most bodies parse straight into the declared types. Only the others are read again, with every
+    field as the text in which it was written, and checked field by field.
     """
-    measure_texts = f"slice(texts, 1, {len(REQUEST_MEASURES)})"
-    count_texts = f"slice(texts, {len(REQUEST_MEASURES) + 1}, {len(REQUEST_COUNTS)})"
-    measures = f"transform({measure_texts}, text -> {_finite_number('text')})"
-    counts = f"transform({count_texts}, text -> {_whole_number('text')})"
-    features = f"concat({measures}, counts)"
+    total = " + ".join(f"double(plain.{name})" for name in REQUEST_FIELDS)
+    is_plain = f"coalesce(abs({total}) < double('Infinity'), false)"
+    quoted = f"""regexp_replace(if(is_plain, NULL, body), r'{_NUMBER_AFTER_NAME}', '$1"$2"')"""
+    parsed = _with_object(requests, "plain", "body", _AS_NUMBERS)
+    parsed = _with_object(parsed.withColumn("is_plain", F.expr(is_plain)), "odd", quoted, _AS_TEXTS)
+
+    def fields(request: str, names: Sequence[str]) -> str:
+        return f"if({request} IS NULL, NULL, array({', '.join(f'{request}.{n}' for n in names)}))"
+
+    measures = f"transform({fields('odd', REQUEST_MEASURES)}, text -> {_finite_number('text')})"
+    counts = f"transform({fields('odd', REQUEST_COUNTS)}, text -> {_whole_number('text')})"
     failing = f"zip_with(features, {_FIELD_NAMES}, (value, name) -> if(value IS NULL, name, NULL))"
     error = f"coalesce(array_join({failing}, ','), '{MALFORMED}')"
     return (
-        _with_field_texts(requests)
-        .selectExpr("*", f"array_join(texts, ',', '?') RLIKE r'{_PLAINLY_VALID}' AS is_plain")
-        .selectExpr("*", f"if(is_plain, CAST({count_texts} AS array<bigint>), {counts}) AS counts")
-        .selectExpr("*", f"if(is_plain, CAST(texts AS array<double>), {features}) AS features")
+        parsed.selectExpr(
+            "* EXCEPT (plain, odd)",
+            f"{fields('odd', REQUEST_FIELDS)} AS texts",
+            f"if(is_plain, {fields('plain', REQUEST_MEASURES)}, {measures}) AS measures",
+            f"if(is_plain, {fields('plain', REQUEST_COUNTS)}, {counts}) AS counts",
+        )
+        .selectExpr("*", "concat(measures, counts) AS features")
         .selectExpr("*", f"if(is_plain, NULL, nullif({error}, '')) AS error")
     )
 
@@ -96,7 +107,7 @@ def field_problems(requests: DataFrame) -> DataFrame:
     """
     verdict = f"named_struct('field', name, 'problem', {problem})"
     verdicts = f"""
-        CASE WHEN texts IS NULL THEN array(named_struct('field', 'body', 'problem', '{MALFORMED}'))
+        CASE WHEN features IS NULL THEN array(named_struct('field', 'body', 'problem', error))
         WHEN error IS NOT NULL THEN transform({_FIELD_NAMES}, (name, slot) -> {verdict}) END
     """
     judged = check_bodies(requests).selectExpr("request_id", "received_at", f"{verdicts} AS verdicts")
@@ -115,26 +126,23 @@ def as_requests(customers: FeatureSet) -> DataFrame:
     return columns.selectExpr("*", f"to_json(named_struct({fields})) AS body")
 
 
-def _with_field_texts(requests: DataFrame) -> DataFrame:
-    """Add ``texts``: each field's value as text, or null unless the body is one JSON object.
+def _with_object(rows: DataFrame, name: str, text: str, types: dict[str, DataType]) -> DataFrame:
+    """Add the struct ``name``, which is null unless ``text`` is one JSON object of these ``types``.
 
-    ``from_json`` stops after the first value, so the body is parsed between two objects marked with
-    its own hash, which it cannot imitate: anything but one object between the marks is malformed.
-    Counts written with a fraction or exponent are quoted first, or they would be rounded to doubles.
+    ``from_json`` stops after the first value, so the text is parsed between two objects marked with
+    the body's hash, which it cannot imitate: anything but one object between the marks is refused.
     """
-    body = f"""regexp_replace(body, r'{_COUNT_FIELD}', '$1"$2"')"""
     marker = """concat('{"mark":"', mark, '"}')"""
-    envelope = F.expr(f"""concat('{{"objects":[', {marker}, ',', {body}, ',', {marker}, ']}}')""")
+    envelope = F.expr(f"""concat('{{"objects":[', {marker}, ',', {text}, ',', {marker}, ']}}')""")
+    schema = struct(objects=ArrayType(struct(**types, mark=STRING)), unreadable=STRING)
     is_one_object = """
-        parsed.unreadable IS NULL AND size(parsed.objects) = 3 AND get(parsed.objects, 1) IS NOT NULL
+        parsed.unreadable IS NULL AND size(parsed.objects) = 3
         AND get(parsed.objects, 0).mark = mark AND get(parsed.objects, 2).mark = mark
     """
-    fields = ", ".join(f"request.{name}" for name in REQUEST_FIELDS)
     return (
-        requests.selectExpr("*", "string(xxhash64(body)) AS mark")
-        .withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-        .selectExpr(*requests.columns, f"if({is_one_object}, get(parsed.objects, 1), NULL) AS request")
-        .selectExpr(*requests.columns, f"if(request IS NULL, NULL, array({fields})) AS texts")
+        rows.selectExpr("*", "string(xxhash64(body)) AS mark")
+        .withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
+        .selectExpr(*rows.columns, f"if({is_one_object}, get(parsed.objects, 1), NULL) AS {name}")
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, materialize
+from riskweave.execution import aggregate, materialize, tasks_for
 
 SLICE = "_slice"
 
@@ -18,7 +18,9 @@ Order = Sequence[Column | str]
 
 def in_slices(frame: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Add the column ``SLICE``, which cuts the sorted rows into runs of about one task's size."""
-    return frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+    count = [tasks] if (tasks := tasks_for(frame)) else []
+    ranged = frame.repartitionByRange(*count, *groups, *order)
+    return ranged.withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(

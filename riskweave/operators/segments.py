@@ -44,26 +44,21 @@ class Centres:
         doubles = ", ".join(f"{column} double" for column in (*MEASURES, *_SCALES))
         return small_frame(spark, rows, f"cluster_id bigint, {doubles}")
 
-    @property
-    def flat(self) -> list[float]:
-        """Each centre's position and scales in turn.
-
-        Read from a literal array, new centres leave the generated code as it is, so the code is
-        compiled once for all iterations.
-        """
-        return [x for at, scale in zip(self.positions, self.scales) for x in (*at, *scale)]
+    def with_distances(self, customers: DataFrame, name: str) -> DataFrame:
+        """Add the array ``name`` of each customer's squared, scaled distances to the centres."""
+        flat = [x for at, scale in zip(self.positions, self.scales) for x in (*at, *scale)]
+        # Passed as a column, new centres leave the generated code as it is, so it is compiled once.
+        centres = constant([flat] if flat else [], "array<array<double>>")
+        return customers.selectExpr("*", f"explode({centres}) AS centres").selectExpr(
+            "* EXCEPT (centres)", f"{_distances(len(self.ids))} AS {name}"
+        )
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the nearest centre's ``cluster_id``, the lowest on ties, and ``squared_distance``."""
-        return (
-            customers.where(F.lit(bool(self.ids)))
-            .selectExpr("*", f"{constant(self.flat, 'array<double>')} AS centres")
-            .selectExpr("*", f"{_distances('centres', len(self.ids))} AS distances")
-            .selectExpr(
-                *customers.columns,
-                f"{by_slot(self.ids, 'bigint', _nearest('distances'))} AS cluster_id",
-                "array_min(distances) AS squared_distance",
-            )
+        return self.with_distances(customers, "distances").selectExpr(
+            "* EXCEPT (distances)",
+            f"{by_slot(self.ids, 'bigint', _nearest('distances'))} AS cluster_id",
+            "array_min(distances) AS squared_distance",
         )
 
 
@@ -91,49 +86,37 @@ class Assignment:
         )
 
 
-def assign_all(customers: DataFrame, steps: Sequence[tuple[Centres, Centres]]) -> list[Assignment]:
-    """One k-means iteration for several pairs of earlier and current centres, in a single pass.
+def iterate(customers: DataFrame, earlier: Centres, centres: Centres) -> Assignment:
+    """One k-means iteration over stored ``customers``.
 
-    Memberships are recomputed from the earlier centres rather than stored, so an iteration writes
-    nothing and shuffles one row per task and centre.
+    Memberships are recomputed from the ``earlier`` centres rather than stored, so an iteration
+    writes nothing and shuffles one row per task and centre.
     """
-    most = max(len(centres.ids) for step in steps for centres in step)
-    solutions = constant(
-        [{"solution": i, "earlier": a.flat, "centres": b.flat} for i, (a, b) in enumerate(steps)],
-        "array<struct<solution: int, earlier: array<double>, centres: array<double>>>",
-    )
-    measured = customers.selectExpr(*MEASURES, f"inline({solutions})").selectExpr(
-        "*", f"{_distances('earlier', most)} AS before", f"{_distances('centres', most)} AS now"
-    )
     summary = aggregate(
-        measured,
-        ["solution", F.expr(f"{_nearest('now')} AS nearest")],
+        centres.with_distances(earlier.with_distances(customers, "before"), "now"),
+        [F.expr(f"{_nearest('now')} AS nearest")],
         size="count(*)",
         mean=f"array({', '.join(f'avg({measure})' for measure in MEASURES)})",
-        squared_distance="sum(array_min(now))",
+        spread="sum(array_min(now))",
         switched=f"sum(int({_nearest('before')} != {_nearest('now')}))",
     )
-    found = {(row.solution, row.nearest): row for row in summary.collect()}
-
-    def assignment(solution: int, centres: Centres) -> Assignment:
-        rows = [found.get((solution, nearest)) for nearest in range(len(centres.ids))]
-        means = (tuple(row.mean) if row else at for row, at in zip(rows, centres.positions))
-        return Assignment(
-            centres,
-            moved=replace(centres, positions=tuple(means)),
-            sizes=tuple(row.size if row else 0 for row in rows),
-            squared_distances=tuple(row.squared_distance if row else 0.0 for row in rows),
-            switched=sum(row.switched for row in rows if row),
-        )
-
-    return [assignment(solution, centres) for solution, (_, centres) in enumerate(steps)]
+    found = {row.nearest: row for row in summary.collect()}
+    rows = [found.get(nearest) for nearest in range(len(centres.ids))]
+    means = (tuple(row.mean) if row else at for row, at in zip(rows, centres.positions))
+    return Assignment(
+        centres,
+        moved=replace(centres, positions=tuple(means)),
+        sizes=tuple(row.size if row else 0 for row in rows),
+        squared_distances=tuple(row.spread if row else 0.0 for row in rows),
+        switched=sum(row.switched for row in rows if row),
+    )
 
 
 def refine(customers: DataFrame, centres: Centres) -> Assignment:
     """Move the centres to their members' means until no customer of a stored table switches."""
-    [last] = assign_all(customers, [(centres, centres)])
+    last = iterate(customers, centres, centres)
     for _ in range(MAX_ITERATIONS - 1):
-        [last] = assign_all(customers, [(last.centres, last.moved)])
+        last = iterate(customers, last.centres, last.moved)
         if not last.switched:
             break
     return last
@@ -194,12 +177,12 @@ def label_migration(members: DataFrame) -> DataFrame:
     return aggregate(states, ["snapshot_month", "from_state", "to_state"], customers="sum(moved)")
 
 
-def _distances(centres: str, count: int) -> str:
-    """SQL for the squared scaled distances to ``count`` flat centres; null beyond the last one."""
+def _distances(count: int) -> str:
+    """SQL for the squared, scaled distances to ``count`` centres: positions and scales in turn."""
     width = len(MEASURES)
 
     def square(index: int, measure: str) -> str:
-        return f"pow(({measure} - get({centres}, {index})) / get({centres}, {index + width}), 2D)"
+        return f"pow((double({measure}) - centres[{index}]) / centres[{index + width}], 2D)"
 
     sums = (
         " + ".join(square(2 * width * centre + axis, m) for axis, m in enumerate(MEASURES))
@@ -209,4 +192,4 @@ def _distances(centres: str, count: int) -> str:
 
 
 def _nearest(distances: str) -> str:
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    return f"array_position({distances}, array_min({distances})) - 1"

@@ -17,7 +17,7 @@ _DECIDING = ("load_date", "fraud_result", "txn_value")
 _PRECEDENCE = (*_DECIDING, *(name for name in TRANSACTION.names[1:] if name not in _DECIDING))
 _VERSION = f"struct({', '.join(_PRECEDENCE)})"
 # Ids share their first letters, which makes sorting by them slow. A leading hash tells them apart.
-_ID_HASH = "xxhash64(transaction_id) AS id_hash"
+_ID_HASH = "hash(transaction_id) AS id_hash"
 _ID = ["id_hash", "transaction_id"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskweave import schemas
+from riskweave.execution import materialize, use_all_cores
 from riskweave.operators import export_records
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.schemas import DOUBLE, INT, LONG, STRING, TIME, struct
@@ -13,7 +14,6 @@ from riskweave.sources import csv_files, files
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.releases import find_current
 
-_SMALL_SCAN_BYTES_PER_CORE = 8 << 20
 _MICRO_BATCH_BYTES_PER_CORE = 512 << 20
 
 
@@ -77,13 +77,6 @@ SAVED_CENTRES = Table(
 )
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a table of a few row groups before costly per-row work; leave a larger one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = files.scanned_bytes(scan) < cores * _SMALL_SCAN_BYTES_PER_CORE
-    return scan.repartition(cores) if is_small else scan
-
-
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     """Export lines, from their table or from the text files at a ``.csv`` path or pattern."""
     if csv_files.is_csv(source):
@@ -119,5 +112,9 @@ def read_labelled(
     spark: SparkSession, source: str, features: tuple[str, ...] = schemas.LABELLED_FEATURES
 ) -> FeatureSet:
     """The id, label and ``features`` of every labelled customer."""
-    customers = use_all_cores(LABELLED_CUSTOMERS.read(spark, source))
+    scan = LABELLED_CUSTOMERS.read(spark, source)
+    customers = use_all_cores(scan)
+    if customers is not scan:
+        # Fitting makes several passes, and each would deal the rows out again.
+        customers = materialize(customers)
     return FeatureSet.from_columns(customers, features, keep=("customer_id", schemas.LABEL))

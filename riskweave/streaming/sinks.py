@@ -7,22 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskweave.execution import output_or_scratch, small_frame
+from riskweave.execution import is_local, output_or_scratch, small_frame
 from riskweave.sources.keyed import KeyedTables
 
-# State has a row per customer or request, so it is kept on disk and saved as a log of changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
     """Run a stream, with its progress under ``output``, until it has caught up or is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(spark):
+    with _state_settings(spark, keeps_running=bool(every)):
         query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -62,11 +57,22 @@ def keep_current(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """While a stream starts, fill in the state settings that the session leaves open."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
+    """While a stream starts, fill in the state settings that the session leaves open.
+
+    State has a row per customer or request, so it is kept on disk. Its partitions are fixed for the
+    life of the stream, and every core should get one.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = "spark.sql.shuffle.partitions"
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
+        partitions: cores if is_local(spark) else max(cores, int(spark.conf.get(partitions))),
+    }
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

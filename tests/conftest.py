@@ -50,8 +50,9 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(spark, monkeypatch):
     """Keep small tables spread over many tasks, as large ones are."""
+    monkeypatch.setattr("riskweave.execution.MIN_BYTES_PER_TASK", 1)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

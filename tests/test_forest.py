@@ -33,7 +33,7 @@ def _trainer(coded, seed: int = 42) -> ForestTrainer:
     return ForestTrainer(coded, WoeCoding(dict.fromkeys(coded.names, _CODE)), seed)
 
 
-def _use_a_crown(monkeypatch) -> None:
+def _use_a_deep_crown(monkeypatch) -> None:
     monkeypatch.setattr("riskweave.models.forest_training.ROWS_PER_BRANCH", 150)
     monkeypatch.setattr("riskweave.models.forest_training.MAX_COUNTS_PER_PASS", 700)
 
@@ -83,14 +83,14 @@ def test_the_forest_learns_what_no_single_feature_shows(customers):
 def test_trees_depend_on_the_seed_but_not_on_the_division_of_work(customers, monkeypatch):
     whole = _trainer(customers).grow(_SHAPE).drop("branch").toArrow()
     assert _trainer(customers, seed=1).grow(_SHAPE).count() != len(whole)
-    _use_a_crown(monkeypatch)
+    _use_a_deep_crown(monkeypatch)
     divided = materialize(_trainer(customers.with_rows(customers.rows.repartition(3))).grow(_SHAPE))
     assert divided.select("branch").distinct().count() > 5
     assert_same_rows(divided.drop("branch"), whole)
 
 
 def test_a_forest_too_large_to_broadcast_scores_the_same(customers, monkeypatch):
-    _use_a_crown(monkeypatch)
+    _use_a_deep_crown(monkeypatch)
     nodes = materialize(_trainer(customers).grow(_SHAPE))
     expected = Forest(nodes, customers.names).probabilities(customers).toArrow()
     monkeypatch.setattr("riskweave.models.forest.MAX_BROADCAST_NODES", 0)
@@ -99,13 +99,13 @@ def test_a_forest_too_large_to_broadcast_scores_the_same(customers, monkeypatch)
     assert_same_rows(Forest(nodes, customers.names).probabilities(customers), expected)
 
 
-@pytest.mark.parametrize("with_crown", [False, True])
-def test_shared_cross_validation_equals_separate_forests(customers, monkeypatch, with_crown):
+@pytest.mark.parametrize("deep_crown", [False, True])
+def test_shared_cross_validation_equals_separate_forests(customers, monkeypatch, deep_crown):
     shapes = [ForestShape(2, 2, 6), ForestShape(7, 40, 3), ForestShape(5, 3, 4)]
     trainer, held_out = _trainer(customers.where("fold != 2")), customers.where("fold = 2")
     separate = [Forest(materialize(trainer.grow(shape)), customers.names) for shape in shapes]
-    if with_crown:
-        _use_a_crown(monkeypatch)
+    if deep_crown:
+        _use_a_deep_crown(monkeypatch)
     shared = materialize(_trainer(customers).cross_validate(shapes, folds=3))
     assert shared.count() == customers.rows.count()
     for position, forest in enumerate(separate):
