@@ -24,7 +24,7 @@ from riskweave.streaming import requests, transactions
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (ingest, profiles, features, labels, evidence, training, evaluation, scoring, chain)
+_PLANS = (ingest, profiles, features, labels, evidence, training, evaluation, scoring, chain)
 _OPTIONS = {
     "model": {"help": "where the saved model lies"},
     "runs": {"type": int, "help": "in how many commits to apply the new deliveries"},
@@ -36,7 +36,7 @@ def jobs() -> dict[str, Job]:
     """All jobs by name: the public functions that take a session and a source."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, transactions, requests)
+        for module in (*_PLANS, transactions, requests)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 def constant(value: Sequence | Mapping, data_type: str) -> str:
     """A nested list or dict as one literal, which Catalyst parses once per query.
 
-    Quotes and dollar signs are escaped, so text from the data is never read as SQL or as a variable.
+    Quotes and dollar signs are escaped, so that no text is read as SQL or as a variable.
     """
     text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
     return f"from_json(r'{text}', '{data_type}')"

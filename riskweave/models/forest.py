@@ -26,7 +26,7 @@ from riskweave.operators.running_totals import running_totals
 MAX_BROADCAST_NODES = 1_000_000
 MAX_CROWN_NODES = 8_000_000
 NODES_PER_BUNDLE = 500_000
-ROWS_PER_BUNDLE_COPY = 100_000
+ROWS_PER_BUNDLE_COPY = 500_000
 # The ``branch`` of a node above all branches; other nodes hold the path of their branch's top.
 IN_CROWN = ""
 _NODE_COLUMNS = ("tree_id", "node_path", "feature", "threshold", "risk_share")
@@ -99,7 +99,8 @@ class Forest:
         loads = sent.groupBy("bundle").count().collect()
         needed = {bundle: math.ceil(load / ROWS_PER_BUNDLE_COPY) for bundle, load in loads}
         copies = f"{constant(needed, 'map<string, int>')}[string(bundle)]"
-        tops = self._crown.where("bundle >= 0").selectExpr("tree_id", "node_path AS branch", "bundle")
+        stubs = self._crown.where("bundle >= 0")
+        tops = stubs.selectExpr("tree_id", "node_path AS branch", "bundle")
         bundled = self.nodes.join(tops, ["tree_id", "branch"]).selectExpr(
             *_NODE_COLUMNS, "bundle", f"explode(sequence(0, {copies} - 1)) AS copy"
         )
@@ -108,7 +109,7 @@ class Forest:
 
 
 def _checked_crown(nodes: DataFrame) -> DataFrame:
-    """The crown, with a leaf in place of every branch that does not vote but names its ``bundle``."""
+    """The crown, and for every branch a stub: a leaf without vote that names its ``bundle``."""
     in_crown = f"branch = '{IN_CROWN}'"
     branches = aggregate(
         nodes.where(f"NOT {in_crown}"),

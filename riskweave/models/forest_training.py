@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskweave.execution import (
-    Sums,
     TooLargeError,
     aggregate,
     broadcast_model,
@@ -32,7 +31,8 @@ from riskweave.execution import (
 )
 from riskweave.functions.constants import by_slot
 from riskweave.models.forest import IN_CROWN, MAX_CROWN_NODES
-from riskweave.models.tree_growth import Growth, Rules
+from riskweave.models.gini import NodeCounts
+from riskweave.models.tree_growth import Growth, Rules, record_type
 from riskweave.models.trees import ROOT, ForestShape, mean_share
 from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
 from riskweave.operators.woe import WoeCoding
@@ -114,12 +114,13 @@ class ForestTrainer:
         if rules.largest.max_depth > MAX_DEPTH:
             raise ValueError(f"Trees can be {MAX_DEPTH} levels deep at most.")
         crown = Growth.of_trees(rules, trees)
-        nodes_per_pass = max(MAX_COUNTS_PER_PASS // (2 * rules.levels * rules.per_split), 1)
+        counts_per_node = 2 * rules.levels * rules.candidates_per_split
+        nodes_per_pass = max(MAX_COUNTS_PER_PASS // counts_per_node, 1)
         while self._rows and len(crown.open):
             if len(crown.tree) > MAX_CROWN_NODES:
                 raise TooLargeError(f"The forest's crown exceeds {MAX_CROWN_NODES:,} nodes.")
             counts = _count_in_crown(self._blocks, crown, crown.open[:nodes_per_pass])
-            crown.split(*counts, hand_over=ROWS_PER_BRANCH)
+            crown.split(counts, hand_over=ROWS_PER_BRANCH)
         return crown
 
     def _grow_branches(self, crown: Growth, report: Report, schema: str) -> DataFrame:
@@ -143,12 +144,8 @@ class ForestTrainer:
         most = min(int(group_of.max(initial=0)) + 1, _MAX_TASKS)
         tasks = min(max(wanted, spark.sparkContext.defaultParallelism), most)
         dealt = self._blocks.mapInArrow(deal, "group_no int, records binary")
-        return dealt.repartitionById(tasks, "group_no").groupBy("group_no").applyInArrow(grow, schema)
-
-
-def _record_type(width: int) -> np.dtype:
-    codes = ("codes", np.uint8, (max(width, 1),))
-    return np.dtype([("id", "i8"), ("hash", "i8"), ("label", "u1"), ("fold", "u1"), codes])
+        spread = dealt.repartitionById(tasks, "group_no")
+        return spread.groupBy("group_no").applyInArrow(grow, schema)
 
 
 def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -> DataFrame:
@@ -156,7 +153,7 @@ def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = np.zeros(len(batch), _record_type(len(thresholds)))
+            records = np.zeros(len(batch), record_type(max(len(thresholds), 1)))
             for column in ("id", "hash", "label", "fold"):
                 records[column] = batch[column].to_numpy()
             for slot, values in enumerate(as_matrix(batch["features"], len(thresholds)).T):
@@ -174,37 +171,36 @@ def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -
 
 
 def _unpack(blocks: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks["records"].to_pylist()), _record_type(width))
+    return np.frombuffer(b"".join(blocks["records"].to_pylist()), record_type(width))
 
 
 def _in_steps(tops: np.ndarray, rows: int) -> list[np.ndarray]:
     return np.array_split(tops, min(len(tops) * rows // _ROWS_PER_STEP + 1, len(tops)))
 
 
-def _count_in_crown(blocks: DataFrame, crown: Growth, nodes: np.ndarray) -> Sums:
+def _count_in_crown(blocks: DataFrame, crown: Growth, nodes: np.ndarray) -> NodeCounts:
     """One pass over all rows: the class counts of the open ``nodes``."""
     shared = broadcast_model(blocks.sparkSession, (crown, nodes))
 
-    def count(batch: pa.RecordBatch) -> Sums:
+    def count(batch: pa.RecordBatch) -> NodeCounts:
         growth, wanted = shared()
         records = _unpack(batch, growth.rules.width)
-        codes, place_of = np.ascontiguousarray(records["codes"]), growth.places(wanted)
+        codes, is_wanted = np.ascontiguousarray(records["codes"]), growth.places(wanted) >= 0
         top_of = growth.tree[wanted] - growth.tree[0]
         counts = []
         for tops in _in_steps(np.unique(top_of), len(records)):
-            first, end = top_of.searchsorted([tops[0], tops[-1] + 1])
             sample = growth.sample(records, tops)
-            places = place_of[growth.splits.walk(codes, sample.row, sample.node)]
-            sample, places = sample.only(places >= 0), places[places >= 0]
-            counts.append(growth.count(wanted[first:end], codes, sample, places - first))
-        classes, rows = zip(*counts)
-        return np.concatenate(classes, axis=1), np.concatenate(rows)
+            reached = growth.splits.walk(codes, sample.row, sample.node)
+            sample = sample._replace(node=reached).only(is_wanted[reached])
+            counts.append(growth.count(wanted[np.isin(top_of, tops)], codes, sample))
+        classes, *rows = zip(*counts)
+        return NodeCounts(np.concatenate(classes, axis=1), *map(np.concatenate, rows))
 
-    return sum_over_batches(blocks, count)
+    return NodeCounts(*sum_over_batches(blocks, count))
 
 
 def _group_pending(crown: Growth) -> np.ndarray:
-    """A group number for each pending node. Nodes behind the same tests share a copy of the rows."""
+    """Each pending node's group. Nodes behind the same tests share one copy of their rows."""
     features, cuts, children = (column.tolist() for column in crown.splits)
     route_of, routes = [0] * len(features), {}
     for node, pair in enumerate(children):

@@ -72,7 +72,7 @@ class Scorecard:
         )
 
     def points_table(self, labelled: FeatureSet) -> DataFrame:
-        """What each bin adds to a credit score, and how the ``labelled`` customers fill the bins."""
+        """What each bin adds to a credit score, and the ``labelled`` customers in it."""
         codes = dict(zip(self.features, self.coding.of(self.features)))
         edges = {
             slot: Edges([None, *code.cuts, None], code.cuts)

@@ -1,8 +1,8 @@
-"""Choose Gini splits from class counts, one tree level at a time.
+"""Trees under construction, grown one level at a time from class counts.
 
-The counts come from a Spark pass over all rows, or from the rows of one branch within a task. Random
-choices are hashes of the seed, tree, node and row, so both ways grow the same trees, and so does a
-task that is run again.
+The counts come from a Spark pass over all rows, or from the rows of one branch within a task.
+Random choices are hashes of the seed, tree, node and row, so both ways grow the same trees, and so
+does a task that is run again.
 """
 
 import math
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from riskweave.models.gini import NodeCounts, bad_share, best_splits
 from riskweave.models.trees import ForestShape, Splits, as_votes
 
 _FEATURE_ORDERS = 1 << 10
@@ -20,24 +21,31 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 _DRAWS = _POISSON_CDF.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
+def record_type(width: int) -> np.dtype:
+    """A training row: a unique id, the hash that seeds its draws, and one code per feature."""
+    codes = ("codes", np.uint8, (width,))
+    return np.dtype([("id", "i8"), ("hash", "i8"), ("label", "u1"), ("fold", "u1"), codes])
+
+
 class Rules:
     """How trees grow on ``width`` features of ``levels`` codes, to contain all ``shapes``.
 
-    A smaller forest is the first trees of the ``largest``, cut off where its own limits would have
-    stopped the growth. Tree ``t`` leaves out the fold ``t // n_estimators``; there is no fold 0.
+    A smaller forest is the first trees of the ``largest``, cut off where its own *limit* of depth
+    and node size would have stopped the growth.
     """
 
     def __init__(self, shapes: Sequence[ForestShape], width: int, levels: int, seed: int):
-        depths, smallest_splits, self.sizes = np.array(shapes).T
-        self.largest = ForestShape(depths.max(), smallest_splits.min(), self.sizes.max())
-        limits = list(dict.fromkeys(shape[:2] for shape in (self.largest, *shapes)))
-        self.limit_of_shape = [limits.index(shape[:2]) for shape in shapes]
-        self.depths, self.smallest_splits = np.array(limits).T
         self.width, self.levels, self.seed = width, levels, seed
-        self.per_split = math.isqrt(width)
+        self.candidates_per_split = math.isqrt(width)
         self.feature_orders = _mix(np.arange(_FEATURE_ORDERS)[:, None], np.arange(width)).argsort()
 
+        depths, smallest_splits, self.tree_counts = np.array(shapes).T
+        self.largest = ForestShape(depths.max(), smallest_splits.min(), self.tree_counts.max())
+        self.limits = list(dict.fromkeys(shape[:2] for shape in (self.largest, *shapes)))
+        self.limit_of_shape = [self.limits.index(shape[:2]) for shape in shapes]
+
     def left_out(self, trees: np.ndarray) -> np.ndarray:
+        """The fold that each tree must not see. Folds count from 1, so the first trees see all."""
         return trees // self.largest.n_estimators
 
     def rank(self, trees: np.ndarray) -> np.ndarray:
@@ -46,7 +54,8 @@ class Rules:
 
     def may_split(self, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Per node and limit, the largest shape's first, whether the node may have children."""
-        return (numbers[:, None] >> self.depths == 0) & (rows[:, None] >= self.smallest_splits)
+        depths, smallest_splits = np.array(self.limits).T
+        return (numbers[:, None] >> depths == 0) & (rows[:, None] >= smallest_splits)
 
 
 class Sample(NamedTuple):
@@ -63,7 +72,7 @@ class Sample(NamedTuple):
 
 
 class Growth:
-    """Trees or branches under construction; the first nodes are their tops.
+    """The nodes of several trees or branches, beginning with their ``tops``.
 
     Nodes are numbered as in a heap: a root is 1, and node n has children 2n and 2n + 1. ``shares``
     holds what a walk that ends at a node yields under each limit. ``open`` lists the nodes that are
@@ -79,7 +88,7 @@ class Growth:
 
     @classmethod
     def of_trees(cls, rules: Rules, trees: np.ndarray) -> "Growth":
-        even_odds = np.full((len(trees), len(rules.depths)), 0.5)
+        even_odds = np.full((len(trees), len(rules.limits)), 0.5)
         return cls(rules, trees, np.ones_like(trees), even_odds)
 
     def below(self, nodes: np.ndarray) -> "Growth":
@@ -101,46 +110,47 @@ class Growth:
         places[nodes] = np.arange(len(nodes))
         return places
 
-    def count(self, nodes: np.ndarray, codes: np.ndarray, sample: Sample, places: np.ndarray):
-        """For ``nodes``, the draws per candidate feature, class and code, and the rows present.
+    def count(self, nodes: np.ndarray, codes: np.ndarray, sample: Sample) -> NodeCounts:
+        """Count a sample whose rows are all at one of ``nodes``."""
+        places, levels = self.places(nodes).take(sample.node), self.rules.levels
+        cells, starts = (2 * places + sample.label) * levels, sample.row * codes.shape[1]
 
-        ``places`` says which of the nodes each row of the sample is at.
-        """
-        shape = (len(nodes), 2, self.rules.levels)
-        cells, starts = (2 * places + sample.label) * shape[2], sample.row * codes.shape[1]
-        classes = [
-            np.bincount(cells + codes.take(starts + at.take(places)), sample.draws, math.prod(shape))
-            for at in self._candidates(nodes)
-        ]
-        rows = np.bincount(2 * places + (sample.draws > 0), minlength=2 * len(nodes))
-        return np.reshape(classes, (len(classes), *shape)), rows.reshape(-1, 2)
-
-    def split(self, classes: np.ndarray, rows: np.ndarray, hand_over: int = 0) -> None:
-        """Decide the first open nodes, given their ``count``.
+        def draws_by_code(features: np.ndarray) -> np.ndarray:
+            code = codes.take(starts + features.take(places))
+            draws = np.bincount(cells + code, sample.draws, len(nodes) * 2 * levels)
+            return draws.reshape(len(nodes), 2, levels)
+
+        rows = np.bincount(2 * places + (sample.draws > 0), minlength=2 * len(nodes)).reshape(-1, 2)
+        classes = np.stack([draws_by_code(features) for features in self._candidates(nodes)])
+        return NodeCounts(classes, drawn_rows=rows[:, 1], all_rows=rows[:, 0] + rows[:, 1])
+
+    def split(self, counts: NodeCounts, hand_over: int = 0) -> None:
+        """Decide the first open nodes, given their ``counts``.
 
         A node whose candidates are all constant stays open, to try others. The children of a node
         with at most ``hand_over`` rows become pending.
         """
-        nodes, waiting = np.split(self.open, [len(rows)])
-        left = np.ascontiguousarray(classes.transpose(2, 0, 3, 1), float).cumsum(axis=2)
-        totals, right = left[:, 0, -1], left[:, :, -1:] - left
+        nodes, waiting = np.split(self.open, [len(counts.all_rows)])
+        totals, best = counts.totals, best_splits(counts)
         is_root = self.number[nodes] == 1
-        self.shares[nodes[is_root]] = _share(totals[:, is_root])[:, None]
-
-        purity = (_purity(left[:, :, :-1]) + _purity(right[:, :, :-1])).reshape(-1, len(nodes))
-        may_split = self.rules.may_split(self.number[nodes], rows[:, 1])
-        is_wanted, is_possible = may_split[:, 0] & totals.all(axis=0), purity.max(axis=0) >= 0
-        chosen = np.flatnonzero(is_wanted & is_possible)
-        best, cut = np.divmod(purity.argmax(axis=0)[chosen], self.rules.levels - 1)
-        sides = np.stack([side[:, best, cut, chosen] for side in (left, right)], axis=2)
-        feature = self._candidates(nodes)[best, chosen]
-        children = self._add_children(nodes[chosen], feature, cut, sides, may_split[chosen])
+        self.shares[nodes[is_root]] = bad_share(totals[:, is_root])[:, None]
+
+        may_split = self.rules.may_split(self.number[nodes], counts.drawn_rows)
+        wants_split = may_split[:, 0] & totals.all(axis=0)
+        chosen = np.flatnonzero(wants_split & best.exists)
+        parents, sides = nodes[chosen], best.sides[:, chosen]
+        own_shares, parent_shares = bad_share(sides)[:, :, None], self.shares[parents, None]
+        children = self._add_children(
+            parents,
+            feature=self._candidates(nodes)[best.candidate[chosen], chosen],
+            cut=best.cut[chosen],
+            shares=np.where(may_split[chosen, None], own_shares, parent_shares),
+        )
 
         self._attempts[nodes] += 1
-        has_untried = self._attempts[nodes] * self.rules.per_split < self.rules.width
-        is_mixed = sides.all(axis=0)
-        is_small = (rows[chosen].sum(axis=1) <= hand_over)[:, None]
-        retrying = nodes[is_wanted & ~is_possible & has_untried]
+        has_untried = self._attempts[nodes] * self.rules.candidates_per_split < self.rules.width
+        retrying = nodes[wants_split & ~best.exists & has_untried]
+        is_mixed, is_small = sides.all(axis=0), counts.all_rows[chosen, None] <= hand_over
         still_open = np.concatenate([waiting, retrying, children[is_mixed & ~is_small]])
         self.open = still_open[self.tree[still_open].argsort(kind="stable")]
         self.pending = np.concatenate([self.pending, children[is_mixed & is_small]])
@@ -151,25 +161,26 @@ class Growth:
         sample = self.sample(records, self.tops)
         sample = sample.only(sample.draws > 0)
         while len(self.open):
-            place_of = self.places(self.open)
-            sample = sample.only(place_of.take(sample.node) >= 0)
-            self.split(*self.count(self.open, codes, sample, place_of.take(sample.node)))
-            sample = sample._replace(node=self.splits.step(codes, sample.row, sample.node))
+            self.split(self.count(self.open, codes, sample))
+            reached = self.splits.step(codes, sample.row, sample.node)
+            sample = sample._replace(node=reached).only(self.places(self.open).take(reached) >= 0)
         return self
 
     def held_out_votes(self, records: np.ndarray) -> np.ndarray:
         """Per row and shape, the votes of the trees that left the row out."""
-        codes, node_votes = np.ascontiguousarray(records["codes"]), as_votes(self.shares)
+        rules, codes = self.rules, np.ascontiguousarray(records["codes"])
+        node_votes = as_votes(self.shares)
         node_votes[self.pending] = 0
-        rules, votes = self.rules, np.zeros((len(records), len(self.rules.sizes)), np.int64)
+        votes = np.zeros((len(records), len(rules.tree_counts)), np.int64)
         for top, tree in zip(self.tops, self.tree):
             rows = np.flatnonzero(records["fold"] == rules.left_out(tree))
             by_limit = node_votes.take(self.splits.walk(codes, rows, top), axis=0)
-            votes[rows] += by_limit[:, rules.limit_of_shape] * (rules.rank(tree) < rules.sizes)
+            is_in_shape = rules.rank(tree) < rules.tree_counts
+            votes[rows] += by_limit[:, rules.limit_of_shape] * is_in_shape
         return votes
 
     def to_table(self) -> pa.Table:
-        """The decided nodes, with each test as a feature's ``slot`` and the last code to go left."""
+        """The decided nodes, each test as a feature's ``slot`` and the last code that goes left."""
         is_leaf = self.splits.children[:, 0] == np.arange(len(self.tree))
         nodes = {
             "tree_id": self.tree,
@@ -181,28 +192,30 @@ class Growth:
         return pa.table(nodes).filter(self.places(self.pending) < 0)
 
     def _candidates(self, nodes: np.ndarray) -> np.ndarray:
-        """One column per node: the square root of all features, drawn at random."""
-        rules = self.rules
+        """One column per node: the features that it tries next, in a random order of its own."""
+        rules, count = self.rules, self.rules.candidates_per_split
         luck = _mix(_mix(rules.rank(self.tree[nodes]), rules.seed), self.number[nodes])
-        turns = self._attempts[nodes] * rules.per_split + np.arange(rules.per_split)[:, None]
+        turns = self._attempts[nodes] * count + np.arange(count)[:, None]
         return rules.feature_orders[luck % _FEATURE_ORDERS, turns % rules.width]
 
-    def _add_children(self, parents, feature, cut, sides, may_split) -> np.ndarray:
+    def _add_children(
+        self, parents: np.ndarray, feature: np.ndarray, cut: np.ndarray, shares: np.ndarray
+    ) -> np.ndarray:
+        """Give each parent its test and two new leaves, and return these in pairs."""
         children = len(self.tree) + np.arange(2 * len(parents))
         for column, values in zip(self.splits, (feature, cut, children.reshape(-1, 2))):
             column[parents] = values
         numbers = 2 * self.number[parents, None] + [0, 1]
-        shares = np.where(may_split[:, None], _share(sides)[..., None], self.shares[parents, None])
         self.splits = Splits(*map(np.concatenate, zip(self.splits, _leaves(children))))
         self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
         self.number = np.concatenate([self.number, numbers.ravel()])
-        self.shares = np.concatenate([self.shares, shares.reshape(-1, self.shares.shape[1])])
+        self.shares = np.concatenate([self.shares, shares.reshape(-1, len(self.rules.limits))])
         self._attempts = np.concatenate([self._attempts, np.zeros_like(children)])
         return children.reshape(-1, 2)
 
 
 def _mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """SplitMix64 (Steele et al., 2014): output number ``salt`` of the streams seeded by ``keys``."""
+    """Output number ``salt`` of the SplitMix64 streams (Steele et al., 2014) that ``keys`` seed."""
     x = keys.astype(np.uint64) + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
     x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9
     x = (x ^ (x >> 27)) * 0x94D049BB133111EB
@@ -211,15 +224,3 @@ def _mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
 
 def _leaves(nodes: np.ndarray) -> Splits:
     return Splits(np.zeros_like(nodes), np.zeros_like(nodes, np.uint8), np.stack([nodes] * 2, 1))
-
-
-def _share(draws: np.ndarray) -> np.ndarray:
-    """The bad share of good and bad ``draws``; one half where there are none."""
-    good, bad = draws
-    return np.where(good + bad > 0, bad / np.maximum(good + bad, 1), 0.5)
-
-
-def _purity(draws: np.ndarray) -> np.ndarray:
-    """A side's term in the sum that the split of least Gini impurity maximises."""
-    good, bad = draws
-    return np.where(good + bad > 0, bad * bad / np.maximum(good + bad, 1), -np.inf)

@@ -1,6 +1,6 @@
 """Customer features: the fixed statistics, plus counts of the category values a customer used."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,21 +34,15 @@ def customer_features(transactions: DataFrame, names: Sequence[str] | None = Non
     later data in the same way; with them, this works on streams too.
     """
     names = feature_names(transactions) if names is None else tuple(names)
-    counted = [name for name in names if name not in STATISTICS]
-    categories = [_category_of(name) for name in counted]
-    if len(categories) <= MAX_COUNTED_IN_PLACE:
-        totals, count = customer_totals(transactions, categories), "category_{}"
-    else:
-        used = _used_categories(transactions, categories)
-        totals = customer_totals(transactions).join(used, "customer_id", "left")
-        count = "coalesce(used[{}], 0)"
-    formulas = STATISTICS | {name: count.format(i) for i, name in enumerate(counted)}
+    categories = {at: _category_of(name) for at, name in enumerate(names) if name not in STATISTICS}
+    is_narrow = len(categories) <= MAX_COUNTED_IN_PLACE
+    totals = (_count_in_place if is_narrow else _count_sparsely)(transactions, names, categories)
     customers = totals.selectExpr(
         "customer_id",
         "time_max AS last_start",
         "row_count AS frequency",
         "value_total AS monetary",
-        f"{feature_array([formulas[name] for name in names])} AS features",
+        "features",
     )
     return FeatureSet(customers, names)
 
@@ -68,15 +62,33 @@ def _category_of(feature: str) -> Category:
     raise ValueError(f"The feature {feature!r} cannot be computed from transactions.")
 
 
-def _used_categories(transactions: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    """Per customer, a map from a position in ``categories`` to its count, without zeros."""
-    positions = small_frame(
+def _count_in_place(
+    transactions: DataFrame, names: Sequence[str], categories: Mapping[int, Category]
+) -> DataFrame:
+    """Totals and ``features`` from one aggregation, with a counter for each slot's category."""
+    counts = {f"count_{slot}": category for slot, category in categories.items()}
+    values = feature_array([STATISTICS.get(name, f"count_{at}") for at, name in enumerate(names)])
+    return customer_totals(transactions, **counts).selectExpr("*", f"{values} AS features")
+
+
+def _count_sparsely(
+    transactions: DataFrame, names: Sequence[str], categories: Mapping[int, Category]
+) -> DataFrame:
+    """The same, by counting only what each customer used and filling in the zeros afterwards."""
+    slots = small_frame(
         transactions.sparkSession,
-        ((*category, position) for position, category in enumerate(categories)),
-        "column_name string, category string, position int",
+        ((slot, *category) for slot, category in categories.items()),
+        "slot int, column_name string, category string",
     )
     values = category_values(transactions.where("customer_id IS NOT NULL"), "customer_id")
-    known = values.join(F.broadcast(positions), ["column_name", "category"])
-    counts = aggregate(known, ["customer_id", "position"], uses="count(*)")
-    entries = "collect_list(struct(position, uses))"
-    return aggregate(counts, ["customer_id"], used=f"map_from_entries({entries})")
+    known = values.join(F.broadcast(slots), ["column_name", "category"])
+    counts = aggregate(known, ["customer_id", "slot"], uses="count(*)")
+    used = aggregate(counts, ["customer_id"], used="map_from_entries(collect_list((slot, uses)))")
+    fixed = (f"{at}, {STATISTICS[name]}" for at, name in enumerate(names) if name in STATISTICS)
+    dense = f"transform(sequence(0, {len(names) - 1}), at -> coalesce(fixed[at], used[at], 0D))"
+    return (
+        customer_totals(transactions)
+        .selectExpr("*", f"CAST(map({', '.join(fixed)}) AS map<int, double>) AS fixed")
+        .join(used, "customer_id", "left")
+        .selectExpr("*", f"{dense} AS features")
+    )

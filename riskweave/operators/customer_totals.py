@@ -5,8 +5,6 @@ keep the same totals and derive their statistics from them in the same way. Spar
 before the shuffle, so a customer with a third of all rows costs one row per task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from riskweave.execution import aggregate
@@ -78,12 +76,12 @@ _TOTALS = _totals()
 STATISTICS = _statistics()
 
 
-def customer_totals(transactions: DataFrame, categories: Sequence[Category] = ()) -> DataFrame:
+def customer_totals(transactions: DataFrame, **categories: Category) -> DataFrame:
     """One row of totals per customer; works on streams too.
 
-    ``category_0``, ``category_1`` and so on count the customer's rows in the given ``categories``.
+    Each of the named ``categories`` adds a column that counts the customer's rows in it.
     """
-    counts = {f"category_{i}": _count_of(*category) for i, category in enumerate(categories)}
+    counts = {name: _count_of(*category) for name, category in categories.items()}
     fields = (f"{field} AS {name}" for name, field in CALENDAR_FIELDS.items())
     known = transactions.where("customer_id IS NOT NULL").selectExpr("*", *fields)
     return aggregate(known, ["customer_id"], **_TOTALS, **counts)

@@ -15,7 +15,7 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _HEADER_OR_BLANK = r"\A(?:TransactionId,|[ \t\r]*+\z)"
 _NUMBERS = {DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?\z", INT: r"\A-?[0-9]++\z"}
 
-_WITHOUT_RETURN = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+_WITHOUT_RETURN = r"if(endswith(line_text, '\r'), left(line_text, len(line_text) - 1), line_text)"
 # A record's unquoted fields, or null if a quote is out of place.
 _FIELDS = f"""
 CASE WHEN NOT contains(record, '"') THEN split(record, ',')

@@ -1,7 +1,7 @@
 """Thin out a large table before it is shuffled to meet a set of keys.
 
 The keys are folded into a blocked Bloom filter (Putze et al., 2007) of fixed size, which can be
-broadcast however many keys there are. It may let other rows through, so an exact join has to follow.
+broadcast however many keys there are. It may let other rows through, so an exact join must follow.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ def certainly_not_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame
 
 
 def _test(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    word = f"pmod(shiftright(xxhash64({key}), 12), {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (0, 6))
+    hashed = f"xxhash64({key})"
+    word = f"pmod(shiftright({hashed}, 12), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6))
     words = aggregate(keys, [F.expr(f"{word} AS _word")], _bits=f"bit_or({bits})")
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)

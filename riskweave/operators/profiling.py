@@ -46,8 +46,9 @@ def missing_values(overview: DataFrame) -> DataFrame:
     """The columns of an overview that hold nulls, ranked worst first."""
     # One row per column is all that this window sees.
     rank = "row_number() OVER (ORDER BY null_count DESC, column_name)"
-    missing = overview.where("null_count > 0")
-    return missing.selectExpr("column_name", "null_count", "null_percent", f"{rank} AS missing_rank")
+    return overview.where("null_count > 0").selectExpr(
+        "column_name", "null_count", "null_percent", f"{rank} AS missing_rank"
+    )
 
 
 def with_quartiles(overview: DataFrame, quartiles: Mapping[str, list[float] | None]) -> DataFrame:
@@ -60,7 +61,7 @@ def with_quartiles(overview: DataFrame, quartiles: Mapping[str, list[float] | No
 def summary_by_group(frame: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of ``columns`` within each group.
 
-    Equal values are counted first. Running totals then rank them, for any number and size of groups.
+    Equal values are counted first. Running totals then rank them, in groups of any size.
     """
     keys = [group, "column_name"]
     values = frame.unpivot(group, list(columns), "column_name", "value")
@@ -90,15 +91,35 @@ def summary_by_group(frame: DataFrame, group: str, columns: Sequence[str]) -> Da
 
 
 def pairwise_correlations(frame: DataFrame) -> DataFrame:
-    """Pearson's coefficient of all numeric columns, each pair over the rows where both are set."""
-    pairs = list(combinations_with_replacement(numeric_columns(frame), 2))
-    points = records({"x": f"double(`{a}`)", "y": f"double(`{b}`)"} for a, b in pairs)
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    """Pearson's coefficient of all numeric columns, each pair over the rows where both are set.
+
+    One scan finds the moments within each pattern of nulls. A pair pools the patterns that suit it.
+    """
+    columns = numeric_columns(frame)
+    pairs = list(combinations_with_replacement(columns, 2))
+
+    def moments(a: str, b: str) -> dict[str, str]:
+        found = {"n": "count(*)", "covariance": f"covar_pop(`{a}`, `{b}`)"}
+        for axis, value in (("x", f"double(`{a}`)"), ("y", f"double(`{b}`)")):
+            found |= {f"{axis}_{f}": f"{f}({value})" for f in ("avg", "min", "max")}
+            found[f"{axis}_variance"] = f"covar_pop({value}, {value})"
+        return found
+
+    patterns = aggregate(
+        frame,
+        [F.isnull(frame[column]) for column in columns],
+        pairs=records(moments(a, b) for a, b in pairs),
+    )
+    parts = patterns.selectExpr("posexplode(pairs) AS (pair, part)").select("pair", "part.*")
+    pooled = "OVER (PARTITION BY pair)"
+    gaps = (f"{v}_avg - sum(n * {v}_avg) {pooled} / sum(n) {pooled} AS {v}_gap" for v in "xy")
+    norms = " * ".join(f"sqrt(sum(n * ({v}_variance + {v}_gap * {v}_gap)))" for v in "xy")
+    pearson = f"try_divide(sum(n * (covariance + x_gap * y_gap)), {norms})"
     found = aggregate(
-        frame.selectExpr(f"posexplode({points}) AS (pair, at)").select("pair", "at.*").dropna(),
+        parts.dropna().selectExpr("*", *gaps),
         ["pair"],
-        n="count(*)",
-        both_vary="min(x) < max(x) AND min(y) < max(y)",
+        n="sum(n)",
+        both_vary="min(x_min) < max(x_max) AND min(y_min) < max(y_max)",
         pearson=f"greatest(-1D, least(1D, {pearson}))",
     )
     matrix = small_frame(

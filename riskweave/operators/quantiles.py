@@ -34,7 +34,7 @@ class Quantile(NamedTuple):
 
 
 class _Cell(NamedTuple):
-    """The values from ``low`` to ``high``, at ranks ``start`` to ``end - 1`` of a feature's ``n``."""
+    """A feature's values from ``low`` to ``high``, at ranks ``start`` to ``end - 1`` of ``n``."""
 
     slot: int
     n: int

@@ -110,7 +110,7 @@ def field_problems(requests: DataFrame) -> DataFrame:
         CASE WHEN features IS NULL THEN array(named_struct('field', 'body', 'problem', error))
         WHEN error IS NOT NULL THEN transform({_FIELD_NAMES}, (name, slot) -> {verdict}) END
     """
-    judged = check_bodies(requests).selectExpr("request_id", "received_at", f"{verdicts} AS verdicts")
+    judged = check_bodies(requests).withColumn("verdicts", F.expr(verdicts))
     fields = once_each(judged).selectExpr("received_at", "inline(verdicts)")
     return fields.where("problem IS NOT NULL")
 

@@ -44,7 +44,8 @@ def running_totals(
         return sliced.withColumns(sums).drop(SLICE)
 
     summed = sliced.repartitionById(slices, SLICE).withColumns({**sums, "_piece": F.struct(*piece)})
-    return summed.join(F.broadcast(_carries(sliced, groups, measures)), "_piece", "left").selectExpr(
+    carries = F.broadcast(_carries(sliced, groups, measures))
+    return summed.join(carries, "_piece", "left").selectExpr(
         *(f"`{column}`" for column in frame.columns),
         *(f"{name} + coalesce({name}_carry, 0) AS {name}" for name in sums),
     )

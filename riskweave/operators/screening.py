@@ -47,8 +47,8 @@ def correlations(features: FeatureSet) -> DataFrame:
     """
     names, width = features.names, len(features.names)
     means, varies = np.zeros(width), np.zeros(width, bool)
-    found = Distribution.of(features).per_feature(mean="avg(value)", varies="min(value) < max(value)")
-    for feature in found:
+    values = Distribution.of(features)
+    for feature in values.per_feature(mean="avg(value)", varies="min(value) < max(value)"):
         means[feature.slot], varies[feature.slot] = feature.mean, feature.varies
 
     def centred_products(batch: pa.RecordBatch) -> Sums:

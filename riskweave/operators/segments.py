@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.execution import aggregate, collect_bounded, materialize, small_frame
 from riskweave.functions.constants import by_slot, constant
 from riskweave.operators.rfm import MEASURES
-from riskweave.schemas import LABEL
+from riskweave.schemas import DOUBLE, LABEL, LONG, struct
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ class Centres:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ((i, *at, *scale) for i, at, scale in zip(self.ids, self.positions, self.scales))
-        doubles = ", ".join(f"{column} double" for column in (*MEASURES, *_SCALES))
-        return small_frame(spark, rows, f"cluster_id bigint, {doubles}")
+        doubles = dict.fromkeys((*MEASURES, *_SCALES), DOUBLE)
+        return small_frame(spark, rows, struct(cluster_id=LONG, **doubles))
 
     def with_distances(self, customers: DataFrame, name: str) -> DataFrame:
         """Add the array ``name`` of each customer's squared, scaled distances to the centres."""
@@ -82,7 +82,7 @@ class Assignment:
         return small_frame(
             spark,
             ((cluster_id, size, *mean) for cluster_id, size, mean in segments),
-            "cluster_id bigint, customers bigint, recency double, frequency double, monetary double",
+            struct(cluster_id=LONG, customers=LONG, **dict.fromkeys(MEASURES, DOUBLE)),
         )
 
 

@@ -7,14 +7,14 @@ that places any row by comparing it with them, so the features are never shuffle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded
+from riskweave.execution import aggregate, collect_bounded
 from riskweave.functions.constants import constant
 from riskweave.operators.running_totals import ranked
 from riskweave.schemas import LABEL, SEED
 
 FOLDS = 5
 TEST_PERCENT = 20
-_MAX_BOUNDARIES = 1_000
+_MAX_CLASSES = 100
 
 
 def split_of(customers: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> Column:
@@ -47,13 +47,15 @@ def require_both_classes(customers: DataFrame, at_least: int = 1) -> int:
 
 
 def _block(customers: DataFrame, draw: str, starts: str) -> str:
-    """SQL for how many of the ranks ``starts`` a row has reached, by ``draw`` and id in its class."""
+    """SQL for how many of the ranks ``starts`` a row has reached in its class, by draw and id."""
     order = ["draw", "customer_id"]
     positions = customers.selectExpr(f"int({LABEL}) AS class", f"{draw} AS draw", "customer_id")
     firsts = ranked(positions, ["class"], order).where(f"array_contains({starts}, rank)")
-    found = collect_bounded(firsts.select("class", *order), _MAX_BOUNDARIES, "class boundaries")
+    listed = "collect_list(struct(class, draw, customer_id))"
+    per_class = aggregate(firsts, ["class"], firsts=listed)
+    classes = collect_bounded(per_class, _MAX_CLASSES, "classes")
     boundaries = constant(
-        [first.asDict() for first in found],
+        [first.asDict() for row in classes for first in row.firsts],
         "array<struct<class: int, draw: bigint, customer_id: string>>",
     )
     is_reached = f"if(b.draw = {draw}, b.customer_id <= customer_id, b.draw < {draw})"

@@ -143,7 +143,7 @@ class WoeCoding:
 def out_of_fold(labelled: FeatureSet, folds: int) -> DataFrame:
     """Code each row's features with bins and weights fitted without the row's ``fold``.
 
-    All fits share their passes: every pair of a left-out fold and a feature is a feature of its own.
+    All fits share their passes: each pair of a left-out fold and a feature has a slot of its own.
     """
     width = len(labelled.names)
     fits = tuple(f"{fold}:{name}" for fold in range(1, folds + 1) for name in labelled.names)
@@ -164,15 +164,16 @@ def population_drift(coding: WoeCoding, fitted: FeatureSet, scored: FeatureSet)
     codes = coding.of(names)
 
     def values(features: FeatureSet, is_scored: int) -> DataFrame:
-        return features.select(names).by_slot().selectExpr("slot", "value", f"{is_scored} AS scored")
+        return features.select(names).keeping().by_slot().withColumn("scored", F.lit(is_scored))
 
     def share(count: str) -> str:
         return f"try_divide({count}, sum({count}) OVER (PARTITION BY slot))"
 
     binned = with_bin(values(fitted, 0).unionByName(values(scored, 1)), [c.cuts for c in codes])
     counts = aggregate(binned, ["slot", "bin"], fitted="sum(1 - scored)", scored="sum(scored)")
+    p, r = f"coalesce({share('fitted')}, 0)", share("scored")
     drift = aggregate(
-        counts.selectExpr("slot", f"coalesce({share('fitted')}, 0) AS p", f"{share('scored')} AS r"),
+        counts.selectExpr("slot", f"{p} AS p", f"{r} AS r"),
         ["slot"],
         stability_index="sum(if(p > 0 AND r > 0, (r - p) * ln(r / p), 0)) FILTER (WHERE r >= 0)",
         max_share_gap="max(abs(r - p))",

@@ -50,7 +50,7 @@ def model_swap_sets(spark: SparkSession, source: str) -> DataFrame:
 
 
 def single_feature_auc(spark: SparkSession, source: str) -> DataFrame:
-    """Each labelled feature's own ROC-AUC: the mark that a model must beat, and a test for leaks."""
+    """Each labelled feature's own ROC-AUC: the mark for a model to beat, and a test for leaks."""
     return screening.separating_power(read_labelled(spark, source))
 
 

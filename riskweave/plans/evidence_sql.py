@@ -56,8 +56,9 @@ WITH cells AS (FROM ({_CUSTOMER_VALUES}) JOIN ({ASSIGN_SAVED_CLUSTERS}) USING (c
 """
 
 WOE_OUT_OF_FOLD = f"""
-WITH folded AS (FROM ({LABELLED_VALUES}) JOIN ({STRATIFIED_FOLDS}) USING (customer_id, is_high_risk)),
-cells AS (
+WITH folded AS (
+    FROM ({LABELLED_VALUES}) JOIN ({STRATIFIED_FOLDS}) USING (customer_id, is_high_risk)
+), cells AS (
     SELECT left_out || feature AS feature, value, is_high_risk
     FROM (SELECT *, unnest(range(1, 6)) AS left_out FROM folded) WHERE left_out != fold
 ), bins AS (
@@ -72,7 +73,8 @@ FEATURE_EQUAL_WIDTH_BINS = f"""
 WITH cells AS (
     SELECT feature, value::VARCHAR::DECIMAL(30, 10) AS value, is_high_risk FROM ({LABELLED_VALUES})
 ), ranges AS (
-    SELECT feature, min(value) AS low, max(value) - low AS span, least(count(DISTINCT value), 5) AS k
+    SELECT feature, min(value) AS low, max(value) - low AS span,
+        least(count(DISTINCT value), 5) AS k
     FROM cells GROUP BY feature HAVING k > 1
 ), placed AS (
     SELECT *, (value - low) * k <= span * bin_no

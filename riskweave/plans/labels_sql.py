@@ -45,7 +45,8 @@ RISK_LABEL_MIGRATION = f"""
 SELECT snapshot_month, from_state, to_state, count(*) AS customers
 FROM (
     SELECT snapshot_month, if(is_high_risk = 1, 'high', 'other') AS to_state,
-        lag(to_state, 1, 'new') OVER (PARTITION BY customer_id ORDER BY snapshot_month) AS from_state
+        lag(to_state, 1, 'new') OVER (PARTITION BY customer_id ORDER BY snapshot_month)
+            AS from_state
     FROM ({_labelled(RFM_MONTHLY_SNAPSHOTS)})
 ) GROUP BY ALL
 """

@@ -2,10 +2,11 @@
 
 
 def quantile_bins(values: str) -> str:
-    """The quantile bins of each ``feature`` among ``values``; a bin holds ``(above, upper_edge]``."""
+    """The quantile bins of each ``feature`` in ``values``; each holds ``(above, upper_edge]``."""
     return f"""
-    WITH sorted AS (SELECT feature, list(value ORDER BY value) AS v FROM ({values}) GROUP BY feature),
-    quantiles AS (
+    WITH sorted AS (
+        SELECT feature, list(value ORDER BY value) AS v FROM ({values}) GROUP BY feature
+    ), quantiles AS (
         SELECT feature, list_sort(list_distinct([
             v[p // 5 + 1] + (v[(p + 4) // 5 + 1] - v[p // 5 + 1]) * (p % 5 / 5)
             FOR p IN [(len(v) - 1) * step FOR step IN range(6)]

@@ -6,7 +6,7 @@ from riskweave.schemas import REQUEST_COUNTS, REQUEST_FEATURES, REQUEST_FIELDS
 
 
 def forest_probabilities(values: str) -> str:
-    """The saved forest's ``probability`` per ``id``, from rows of ``id, feature, feature_value``."""
+    """The saved forest's ``probability`` per ``id``, given ``id, feature, feature_value``."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED ({values}),
     walks AS (
@@ -31,7 +31,9 @@ def scorecard_terms(values: str) -> str:
     return f"""
     SELECT *, woe * coalesce(weight, 0) AS contribution FROM (
         SELECT id, feature, feature_value, coalesce(
-            arg_min(woe, upper_edge) FILTER (upper_edge >= feature_value), arg_max(woe, upper_edge), 0
+            arg_min(woe, upper_edge) FILTER (upper_edge >= feature_value),
+            arg_max(woe, upper_edge),
+            0
         ) AS woe
         FROM ({values}) LEFT JOIN saved_woe_bins USING (feature) GROUP BY ALL
     ) LEFT JOIN saved_weights USING (feature)
@@ -43,7 +45,8 @@ def scorecard_probabilities(values: str) -> str:
     return f"""
     SELECT *, 1 / (1 + exp(-log_odds)) AS probability FROM (
         SELECT id, sum(contribution)
-            + coalesce((SELECT weight FROM saved_weights WHERE feature = 'intercept'), 0) AS log_odds
+            + coalesce((SELECT weight FROM saved_weights WHERE feature = 'intercept'), 0)
+            AS log_odds
         FROM ({scorecard_terms(values)}) GROUP BY id
     )
     """

@@ -1,8 +1,8 @@
 """Upserts into stored Parquet tables, for jobs that keep a table current.
 
 A commit stores only the changed rows, so it costs as much as its change and not as much as the
-table. A table is the union of these parts, less the rows that a later part replaces. When parts have
-piled up, the small ones are rewritten as one.
+table. A table is the union of these parts, less the rows that a later part replaces. When parts
+have piled up, the small ones are rewritten as one.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -10,7 +10,7 @@ from riskweave.execution import materialize, use_all_cores
 from riskweave.operators import export_records
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.schemas import DOUBLE, INT, LONG, STRING, TIME, struct
-from riskweave.sources import csv_files, files
+from riskweave.sources import csv_files
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.releases import find_current
 

@@ -7,7 +7,8 @@ from riskweave.plans.scoring_sql import SCORE_CUSTOMERS_FROM_TRANSACTIONS
 
 STREAM_EXPORT_INGEST = f"""
 SELECT file_name, status, count(*) AS line_count,
-    if(status = 'ok', coalesce(sum(txn_value), 0), NULL) AS value_sum, max(start_time) AS latest_start
+    if(status = 'ok', coalesce(sum(txn_value), 0), NULL) AS value_sum,
+    max(start_time) AS latest_start
 FROM ({JUDGED_LINES}) GROUP BY file_name, status
 """
 

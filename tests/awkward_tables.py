@@ -41,8 +41,9 @@ def transactions() -> list[dict]:
     def fresh(number: int) -> dict:
         value = draw.choice([0.0, 0.1, 3.6, 500.0, 500.0, 1e7, draw.randrange(10**6) / 100])
         moment = datetime(2023, 11, 1) + timedelta(seconds=draw.randrange(150 * 86400))
+        known_so_far = _CUSTOMERS[: number // 4 + 1]
         columns = {
-            "customer_id": "reseller" if number % 3 == 0 else draw.choice(_CUSTOMERS[: number // 4 + 1]),
+            "customer_id": "reseller" if number % 3 == 0 else draw.choice(known_so_far),
             "start_time": draw.choice(_TIMES) if number % 9 == 0 else moment,
             "amount": draw.choice([value, value, -value]),
             "txn_value": value,
@@ -154,12 +155,12 @@ def request_body(seed: int = 0, **raw: str | None) -> str:
 def requests() -> list[dict]:
     """Valid, invalid and deliberately broken bodies; a third of the rows repeat one request."""
     values = ["null", "true", "[1]", '{"a": 1}', '"ten"', '""', '" 2.5 "', '"3"', "3.0", "3.7"]
-    values += ["-2", "1e2", "1e30", '"NaN"', '"0x10"', '"+1"', '"1e999"', "9223372036854775807", None]
+    values += ["-2", "1e2", "1e30", '"NaN"', '"0x10"', '"+1"', '"1e999"', str(2**63 - 1), None]
     bodies = [
         *(request_body(seed) for seed in range(40)),
         *(request_body(1, Amount_sum=text) for text in values),
         *(request_body(2, Hour_std=text, Transaction_Count=text) for text in values),
-        request_body(3, Transaction_Count="9223372036854775808"),
+        request_body(3, Transaction_Count=str(2**63)),
         request_body(4, Amount_sum=None, amount_sum="1", nested='{"Amount_sum": 1}'),
         request_body(5, Day_std='"ten"')[:-1] + ', "Day_std": 1.5}',
         request_body(6)[:-1] + ', "Day_std": null}',
@@ -213,7 +214,8 @@ def holdout_scores() -> list[dict]:
         for model in ("logistic_regression", "random_forest", "Random_Forest"):
             rows.append({**row, "model_name": model, "is_high_risk": label})
         rows.append({**row, "model_name": "one class", "is_high_risk": 0})
-        rows.append({**row, "model_name": "", "is_high_risk": 1, "prediction": -1, "probability": -1})
+        failed = {**row, "prediction": -1, "probability": -1}
+        rows.append({**failed, "model_name": "", "is_high_risk": 1})
     return rows + rows[:50]
 
 

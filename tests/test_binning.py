@@ -39,7 +39,8 @@ def test_quantile_bins_hold_the_rows_that_pandas_puts_there(spark):
     distribution = Distribution.of(feature_set(spark, columns, labels.astype(int)))
     found = binning.quantile_bins(distribution).toPandas().sort_values("bin_no")
     for name, values in columns.items():
-        bins, mine = pd.qcut(values, 5, labels=False, duplicates="drop"), found[found.feature == name]
+        bins = pd.qcut(values, 5, labels=False, duplicates="drop")
+        mine = found[found.feature == name]
         assert mine.weight.tolist() == np.bincount(bins).tolist()
         assert mine.bad.tolist() == np.bincount(bins, labels).tolist()
 

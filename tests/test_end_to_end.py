@@ -44,12 +44,15 @@ def test_the_feature_build_codes_against_its_own_segments(spark, request, tables
     assert set(selected.feature) == set(expected["feature"].to_pylist())
 
 
-def test_the_chain_resumes_at_the_first_unfinished_stage(spark, sample_tables, tmp_path, monkeypatch):
+def test_the_chain_resumes_at_the_first_unfinished_stage(
+    spark, sample_tables, tmp_path, monkeypatch
+):
     output = str(tmp_path / "out")
 
     def finished() -> list[int | None]:
-        stages = (find_current(spark, f"{output}/{s}") for s in ("ingest", "features", "model", "scores"))
-        return [release and release.number for release in stages]
+        stages = ("ingest", "features", "model", "scores")
+        releases = (find_current(spark, f"{output}/{stage}") for stage in stages)
+        return [release and release.number for release in releases]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(chain, "ForestTrainer", lambda *_: 1 / 0)
@@ -84,13 +87,15 @@ def test_build_train_and_score_from_the_command_line(spark, tiny_tables, tmp_pat
     cli.main(["build_processed_dataset", tiny_tables, "--output", built], spark)
     cli.main(["train_and_select_model", built, "--output", model], spark)
 
-    cli.main(["score_customers_from_transactions", tiny_tables, "--model", model, "--output", scores], spark)
+    with_model = [tiny_tables, "--model", model, "--output"]
+    cli.main(["score_customers_from_transactions", *with_model, scores], spark)
     assert "absent features" not in caplog.text
     labelled = ProcessedTable.read(current(spark, built)).coded.rows.select("customer_id", LABEL)
-    scored = current(spark, scores).read("scores").drop(LABEL).join(labelled, "customer_id").toPandas()
+    stored = current(spark, scores).read("scores")
+    scored = stored.drop(LABEL).join(labelled, "customer_id").toPandas()
     assert pairwise_auc(scored[LABEL], scored.risk_probability) > 0.9
 
-    cli.main(["score_request_batch", tiny_tables, "--model", model, "--output", replies], spark)
+    cli.main(["score_request_batch", *with_model, replies], spark)
     answered = current(spark, replies).read("replies").where("error IS NULL").toPandas()
     assert set(answered[LABEL]) == {0, 1}
     [warning] = [message for message in caplog.messages if "absent features" in message]

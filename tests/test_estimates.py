@@ -47,8 +47,8 @@ def test_distinct_estimates_are_within_five_percent(spark, tables):
 
 
 def test_a_column_without_values_is_constant(spark):
-    [row] = profiling.sketched_distinct_counts(spark.range(3).selectExpr("int(NULL) AS x")).collect()
-    assert tuple(row) == ("x", 0, 0, True)
+    nulls = spark.range(3).selectExpr("int(NULL) AS x")
+    assert profiling.sketched_distinct_counts(nulls).collect() == [("x", 0, 0, True)]
 
 
 def test_sketched_bins_have_close_edges_and_exact_counts(spark, tables):

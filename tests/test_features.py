@@ -51,7 +51,8 @@ def test_the_wide_table_keeps_look_alike_features_apart(spark, odd_tables, tmp_p
 
 def test_later_data_is_encoded_with_the_stored_vocabulary(spark, odd_tables, tmp_path):
     model = str(tmp_path / "vocabulary")
-    slots = {r.feature: r.slot for r in features.category_vocabulary(spark, odd_tables, model).collect()}
+    vocabulary = features.category_vocabulary(spark, odd_tables, model)
+    slots = {row.feature: row.slot for row in vocabulary.collect()}
     later = [transaction(1, "A", product_category="Airtime", channel_id="never seen")]
     source = write_table(tmp_path, TRANSACTIONS, later)
     [row] = features.transaction_one_hot(spark, source, model).collect()
@@ -60,13 +61,13 @@ def test_later_data_is_encoded_with_the_stored_vocabulary(spark, odd_tables, tmp
 
 def test_later_data_is_scaled_with_the_stored_scaler(spark, odd_tables, tmp_path):
     model = str(tmp_path / "scaler")
-    scales = {r.feature: r for r in features.feature_scaler_stats(spark, odd_tables, model).collect()}
+    scales = features.feature_scaler_stats(spark, odd_tables, model).toPandas().set_index("feature")
     later = [transaction(1, "A", amount=7.0, channel_id="never seen")]
     source = write_table(tmp_path, TRANSACTIONS, later)
-    scaled = {r.feature: r.z for r in features.customer_features_scaled(spark, source, model=model).collect()}
-    assert scaled.keys() == scales.keys()
-    for feature, value in {"amount_sum": 7, "channel_id_ChannelId_2": 0}.items():
-        assert scaled[feature] == pytest.approx((value - scales[feature].mean) / scales[feature].std)
+    scaled = features.customer_features_scaled(spark, source, model=model).toPandas()
+    restored = scaled.set_index("feature").z * scales["std"] + scales["mean"]
+    assert sorted(scaled.feature) == sorted(scales.index)
+    assert restored[["amount_sum", "channel_id_ChannelId_2"]].tolist() == pytest.approx([7, 0])
 
 
 def test_sums_that_differ_only_by_rounding_noise_scale_to_zero(spark, tmp_path):
@@ -97,6 +98,7 @@ def test_the_profile_publishes_the_data_behind_every_chart(spark, odd_tables, tm
 
 def test_the_profile_says_when_nothing_is_missing(spark, odd_tables, tmp_path):
     complete = read_table(odd_tables, TRANSACTIONS).drop_null().to_pylist()
-    profiles.profile_transactions(spark, write_table(tmp_path, TRANSACTIONS, complete), f"{tmp_path}/out")
-    report = Path(current(spark, f"{tmp_path}/out").path("report.txt")).read_text()
+    output = str(tmp_path / "out")
+    profiles.profile_transactions(spark, write_table(tmp_path, TRANSACTIONS, complete), output)
+    report = Path(current(spark, output).path("report.txt")).read_text()
     assert "Every column is complete." in report

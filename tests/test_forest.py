@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.execution import materialize
 from riskweave.models.forest import Forest
 from riskweave.models.forest_training import ForestTrainer
-from riskweave.models.tree_growth import Growth, Rules
+from riskweave.models.tree_growth import Growth, Rules, record_type
 from riskweave.models.trees import ForestShape
 from riskweave.operators.woe import FeatureCode, WoeCoding
 from riskweave.schemas import LABEL
@@ -20,7 +20,7 @@ _CODE = FeatureCode([0, 1, 2, 3], [0, 1, 2, 3])
 
 @pytest.fixture(scope="module")
 def customers(spark):
-    """A noisy interaction of two features. A third of the customers are identical but for labels."""
+    """A noisy interaction of two features. A third of the customers differ only in label."""
     draw = np.random.default_rng(0)
     table = pd.DataFrame(draw.integers(0, 4, (1200, 5)), columns=list("abcde")).assign(e=2)
     table.iloc[:400] = 2
@@ -40,12 +40,13 @@ def _use_a_deep_crown(monkeypatch) -> None:
 
 def test_every_split_is_the_purest_for_its_feature_and_within_the_limits():
     draw = np.random.default_rng(1)
-    records = np.zeros(500, [("hash", "i8"), ("label", "u1"), ("fold", "u1"), ("codes", "u1", (4,))])
+    records = np.zeros(500, record_type(4))
     records["hash"], records["fold"] = draw.integers(0, 2**62, 500), 1
     records["codes"] = draw.integers(0, [4, 4, 1, 2], (500, 4))
     records["label"] = draw.random(500) < records["codes"][:, 0] / 4
     growth = Growth.of_trees(Rules([_SHAPE], width=4, levels=4, seed=0), np.arange(1))
-    sample, nodes = growth.sample(records, growth.tops), growth.finish(records).to_table().to_pylist()
+    sample = growth.sample(records, growth.tops)
+    nodes = growth.finish(records).to_table().to_pylist()
     codes = records["codes"][sample.row]
     assert len(sample.row) / 500 == pytest.approx(1 - np.exp(-1), abs=0.05)
 

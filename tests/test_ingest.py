@@ -6,7 +6,7 @@ import pytest
 
 from riskweave.operators import export_records
 from riskweave.plans import features, features_sql, ingest, ingest_sql
-from riskweave.schemas import EXPORT_HEADER
+from riskweave.schemas import EXPORT_HEADER, EXPORT_RECORD
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.releases import current
 from riskweave.sources.tables import TRANSACTIONS, read_transactions
@@ -50,9 +50,9 @@ def test_csv_fields_are_found_by_their_header(spark, tmp_path):
     times = ["2024-03-10T02:30:00Z", "2024-03-10 05:30:00.000+03:00", "2024-03-10", ""]
     records = [reordered(export_record(TransactionStartTime=time), "7") for time in times]
     rows = read_transactions(spark, _csv(tmp_path, reordered(EXPORT_HEADER, "BatchId"), *records))
-    assert rows.dtypes == TRANSACTIONS.read(spark, write_table(tmp_path, TRANSACTIONS, [])).dtypes[:13]
+    assert rows.schema == EXPORT_RECORD
     expected = [datetime(2024, 3, 10, 2, 30)] * 2 + [datetime(2024, 3, 10), None]
-    assert [(row.start_time, row.amount) for row in rows.collect()] == [(t, -10.5) for t in expected]
+    assert rows.select("start_time", "amount").collect() == [(time, -10.5) for time in expected]
 
 
 def test_a_table_gives_the_same_features_as_csv(spark, tiny_tables, tmp_path):
@@ -79,7 +79,8 @@ def test_csv_that_does_not_fit_fails_the_job(spark, tmp_path, lines, message):
 def test_deliveries_merge_alike_out_of_order_and_twice(spark, odd_tables, tmp_path):
     output = str(tmp_path / "out")
     last = _deliveries(8)
-    for number, rows in enumerate([last[::2], _deliveries(5, 6, 7), _deliveries(1, 2, 3, 4, 5), last]):
+    arrivals = [last[::2], _deliveries(5, 6, 7), _deliveries(1, 2, 3, 4, 5), last]
+    for number, rows in enumerate(arrivals):
         source = write_table(tmp_path / str(number), TRANSACTIONS, rows)
         merged = ingest.merge_transaction_deliveries(spark, source, output, runs=1)
     assert_same_rows(merged, run_sql(ingest_sql.MERGE_TRANSACTION_DELIVERIES, odd_tables))

@@ -14,6 +14,7 @@ from riskweave.sources.tables import REQUESTS
 from tests.awkward_tables import request_body
 from tests.support import write_table
 
+_NUMBER = re.compile(r" *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *")
 _NUMBERS = [
     *("0", "-0", "-0.0", "0e9", "3.0", "30e-1", "3.000000000000000000001", "1e-400", "1e400"),
     *("0.5", "1E+2", "1e18", "1e19", "9007199254740993.0", "-9223372036854775808", "9" * 400),
@@ -30,7 +31,7 @@ def _expected(body: str) -> tuple:
 
     def value_of(name: str) -> float | int | None:
         value = request.get(name)
-        if isinstance(value, str) and re.fullmatch(r" *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *", value):
+        if isinstance(value, str) and _NUMBER.fullmatch(value):
             value = Decimal(value)
         if not isinstance(value, Decimal) or math.isinf(value):
             return None
@@ -64,14 +65,16 @@ def _assert_as_expected(spark, folder, bodies: list[str]) -> None:
 
 def test_numbers_in_every_spelling(spark, tmp_path):
     spellings = [form.format(text) for text in _NUMBERS for form in ("{}", '"{}"', '"  {} "')]
-    bodies = [request_body(**{f: text}) for text in spellings for f in ("Day_std", REQUEST_COUNTS[0])]
+    fields = ("Day_std", "Transaction_Count")
+    bodies = [request_body(**{field: text}) for text in spellings for field in fields]
     _assert_as_expected(spark, tmp_path, bodies)
 
 
 def test_only_one_well_formed_object_passes(spark, tmp_path):
     body = request_body()
+    tails = ("}", "]", "]}", ",", ",{}", ",null", body, '],"objects":[{},{}')
     bodies = [
-        *(body + tail for tail in ("}", "]", "]}", ",", ",{}", ",null", body, '],"objects":[{},{}')),
+        *(body + tail for tail in tails),
         *(f"null,{body}", f"[{body}]", body.replace('"', "'"), body[:-1] + ",}", json.dumps(body)),
         *(request_body(note=text) for text in ("NaN", '"a\tb"', '"\\x"', "[1,]", "/* */ 1", "tru")),
         request_body(mark='"1"', unreadable='"x"', objects="[1]", note=json.dumps(body * 20)),
@@ -97,7 +100,8 @@ def test_invalid_requests_are_quarantined_with_body_and_error(spark, odd_tables,
     checked = scoring.validate_requests(spark, odd_tables, str(tmp_path))
     folder = current(spark, str(tmp_path)).path("requests")
     accepted = spark.read.parquet(f"{folder}/outcome=accepted")
-    quarantine = {r.body: r.error for r in spark.read.parquet(f"{folder}/outcome=quarantined").collect()}
+    rejected = spark.read.parquet(f"{folder}/outcome=quarantined")
+    quarantine = dict(rejected.select("body", "error").collect())
     assert accepted.dropna(subset=REQUEST_FEATURES).count() == checked.where("is_valid").count()
     assert quarantine["7"] == "malformed"
     assert quarantine[request_body(1, Amount_sum='"ten"')] == "Amount_sum"

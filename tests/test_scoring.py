@@ -50,7 +50,8 @@ def test_an_absent_model_is_logged_and_answered_with_an_error(spark, odd_tables,
 def test_a_retrained_scorecard_answers_from_its_saved_tables(spark, tiny_tables, tmp_path):
     replies = scoring.retrain_and_score_requests(spark, tiny_tables, str(tmp_path))
     requests = run_sql(scoring_sql.VALIDATE_REQUESTS, tiny_tables)
-    assert_same_rows(replies.select("request_id", "error"), requests.select(["request_id", "error"]))
+    verdict = ["request_id", "error"]
+    assert_same_rows(replies.select(verdict), requests.select(verdict))
 
     saved = current(spark, str(tmp_path / "model")).path(LOGISTIC_REGRESSION)
     weights = read_table(saved, tables.SAVED_WEIGHTS).to_pandas().set_index("feature").weight

@@ -84,13 +84,13 @@ def test_refined_centres_follow_lloyds_iteration(spark, tables, tmp_path):
     points = run_sql(features_sql.CUSTOMER_RFM, tables).to_pandas().dropna()[_MEASURES].to_numpy()
     saved = read_table(tables, SAVED_CENTRES).sort_by("cluster_id").to_pandas()
     centres, scales = saved[_MEASURES].to_numpy(), saved.filter(like="_scale").to_numpy()
-    members = None
-    while not np.array_equal(members, nearest := _squared_distances(points, centres, scales).argmin(1)):
-        members = nearest
+    for _ in range(300):
+        members = _squared_distances(points, centres, scales).argmin(axis=1)
         for cluster in np.unique(members):
             centres[cluster] = points[members == cluster].mean(axis=0)
 
-    refined = labels.refine_saved_centres(spark, tables, str(tmp_path)).sort("cluster_id").toPandas()
+    refined = labels.refine_saved_centres(spark, tables, str(tmp_path))
+    refined = refined.sort("cluster_id").toPandas()
     assert refined.customers.tolist() == np.bincount(members, minlength=len(saved)).tolist()
     assert refined[_MEASURES].to_numpy() == pytest.approx(centres)
     stored = read_table(current(spark, str(tmp_path)).folder, SAVED_CENTRES).to_pandas()

@@ -1,10 +1,12 @@
 """Streams end at the same table whatever the arrival order, and across crashes."""
 
 import random
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskweave.operators import export_records
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.tables import EXPORT_LINES, REQUESTS, TRANSACTIONS
 from riskweave.streaming import requests, requests_sql, transactions, transactions_sql
@@ -26,32 +28,32 @@ def _arrivals(folder: str, table) -> list[list[dict]]:
     return [rows[part::3] for part in range(3)]
 
 
-class _Crash:
-    """Stands in for a commit, and stops the stream just before or just after it is published."""
+def _crashing_commit(is_published: bool):
+    """A commit that stops the stream just after, or just before, it is published."""
+    commit = KeyedTables.commit
 
-    def __init__(self, commit, is_published: bool):
-        self._commit, self._is_published = commit, is_published
+    @contextmanager
+    def crashing(tables: KeyedTables, progress: dict):
+        with commit(tables, progress):
+            yield
+            if not is_published:
+                raise RuntimeError("stopped on purpose")
+        raise RuntimeError("stopped on purpose")
 
-    def __enter__(self):
-        self._commit.__enter__()
-
-    def __exit__(self, *_):
-        crash = RuntimeError("stopped on purpose")
-        failure = (None, None, None) if self._is_published else (RuntimeError, crash, None)
-        self._commit.__exit__(*failure)
-        raise crash
+    return crashing
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), _STATEFUL, ids=[s[0].__name__ for s in _STATEFUL])
 def test_no_row_is_lost_or_counted_twice(spark, odd_tables, tmp_path, monkeypatch, job, table, sql):
     awkward_tables.write_models(tmp_path)
-    source, output, commit = str(tmp_path), str(tmp_path / "out"), KeyedTables.commit
+    source, output = str(tmp_path), str(tmp_path / "out")
     *interrupted, last = _arrivals(odd_tables, table)
     for rows, is_published in zip(interrupted, (True, False)):
         write_table(tmp_path, table, rows)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
-            patch.setattr(KeyedTables, "commit", lambda *a, p=is_published: _Crash(commit(*a), p))
-            job(spark, source, output)
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTables, "commit", _crashing_commit(is_published))
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                job(spark, source, output)
     write_table(tmp_path, table, last)
     expected = run_sql(getattr(sql, job.__name__.upper()), odd_tables)
     assert_same_rows(job(spark, source, output), expected)
@@ -63,14 +65,18 @@ def test_export_lines_are_stored_once_over_several_runs(spark, odd_tables, tmp_p
         source = write_table(tmp_path, EXPORT_LINES, rows)
         counts = transactions.stream_export_ingest(spark, source, str(tmp_path / "out"))
     assert_same_rows(counts, run_sql(transactions_sql.STREAM_EXPORT_INGEST, odd_tables))
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "lines")).where("outcome = 'quarantined'")
+    stored = spark.read.parquet(str(tmp_path / "out" / "lines"))
+    quarantine = export_records.quarantined(stored).select("line_text", "status")
     rejected = [line for line in awkward_tables.JUDGED_LINES if line[1] not in ("ok", "skipped")]
-    assert sorted(map(tuple, quarantine.select("line_text", "status").collect())) == sorted(rejected)
+    assert sorted(quarantine.collect()) == sorted(rejected)
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(transactions.stream_customer_rfm, TRANSACTIONS), (transactions.stream_export_ingest, EXPORT_LINES)],
+    [
+        (transactions.stream_customer_rfm, TRANSACTIONS),
+        (transactions.stream_export_ingest, EXPORT_LINES),
+    ],
 )
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, job, table):
     (tmp_path / table.file_name).mkdir()

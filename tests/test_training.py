@@ -87,12 +87,14 @@ def test_the_scorecard_reaches_the_optimum_and_is_saved(spark, request, tables,
     best = _optimum(design.to_numpy(), labels, c=1)
     log_odds = design.to_numpy() @ best
     fitted = training.logistic_scorecard_fit(spark, folder, str(tmp_path)).toPandas()
-    assert dict(zip(fitted.feature, fitted.weight)) == pytest.approx(dict(zip(design, best)), abs=1e-4)
+    weights = dict(zip(fitted.feature, fitted.weight))
+    assert weights == pytest.approx(dict(zip(design, best)), abs=1e-4)
     objective = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + best[:-1] @ best[:-1] / 2
     assert fitted.objective.to_numpy() == pytest.approx(objective, rel=1e-9)
 
     scores = score(store.load_model(spark, str(tmp_path)), read_labelled(spark, folder))
-    assert scores.sort("customer_id").toPandas().log_odds.to_numpy() == pytest.approx(log_odds, abs=1e-3)
+    reloaded = scores.sort("customer_id").toPandas()
+    assert reloaded.log_odds.to_numpy() == pytest.approx(log_odds, abs=1e-3)
 
 
 def test_a_fit_stops_at_its_iteration_limit(spark):
@@ -123,7 +125,8 @@ def test_logistic_search_matches_separate_fits(spark, sample_tables, customers,
     ("job", "bad"), [(training.logistic_scorecard_fit, 0), (training.logistic_grid_search, 4)]
 )
 def test_too_small_a_class_fails_clearly(spark, tmp_path, job, bad):
-    rows = [{**row, LABEL: int(n < bad)} for n, row in enumerate(awkward_tables.labelled_customers(30))]
+    few = awkward_tables.labelled_customers(30)
+    rows = [{**row, LABEL: int(number < bad)} for number, row in enumerate(few)]
     with pytest.raises(ValueError, match=f"{bad} bad"):
         job(spark, write_table(tmp_path, LABELLED_CUSTOMERS, rows))
 
@@ -140,8 +143,8 @@ def test_the_default_forest_predicts_unseen_customers(
     saved = store.load_forest(spark, str(tmp_path))
     assert saved.forest.tree_count == 100
     assert saved.forest.nodes.selectExpr("max(length(node_path))").first()[0] <= 21
-    from_raw = score(saved, read_labelled(spark, sample_tables)).join(predicted, "customer_id", "semi")
-    assert_same_rows(from_raw, predicted.drop("prediction"))
+    from_raw = score(saved, read_labelled(spark, sample_tables))
+    assert_same_rows(from_raw.join(predicted, "customer_id", "semi"), predicted.drop("prediction"))
 
 
 def test_boosted_trees_predict_unseen_customers(spark, sample_tables, customers, auc_to_beat):
@@ -179,7 +182,8 @@ def test_the_training_run_reports_what_its_saved_models_do(
         assert json.loads(row.best_params) in [candidate._asdict() for candidate in grid]
         assert [row.tn, row.fp, row.fn, row.tp] == np.bincount(cells).tolist()
         assert row.test_rows == len(scores)
-        assert auc_to_beat <= row.roc_auc == pytest.approx(pairwise_auc(scores[LABEL], scores.probability))
+        assert row.roc_auc == pytest.approx(pairwise_auc(scores[LABEL], scores.probability))
+        assert row.roc_auc >= auc_to_beat
 
     scorecard_wins = report[LOGISTIC_REGRESSION].roc_auc > report[RANDOM_FOREST].roc_auc
     winner = LOGISTIC_REGRESSION if scorecard_wins else RANDOM_FOREST
