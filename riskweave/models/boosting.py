@@ -15,9 +15,9 @@ _MIN_PARTITIONS, _MAX_PARTITIONS = 8, 20_000
 
 def fit_boosted_trees(
     training: FeatureSet,
-    trees: int = 20,
-    depth: int = 4,
-    learning_rate: float = 0.2,
+    trees: int = 15,
+    depth: int = 3,
+    learning_rate: float = 0.4,
     seed: int = SEED,
 ) -> GBTClassificationModel:
     """Fit on labelled customers.

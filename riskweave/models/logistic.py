@@ -23,9 +23,9 @@ _TOLERANCE = 1e-12
 
 
 class LogisticSettings(NamedTuple):
-    """The weight ``c`` of the summed log-loss against the penalty, and the iteration limit."""
+    """The weight ``C`` of the summed log-loss against the penalty, and the iteration limit."""
 
-    c: float = 1.0
+    C: float = 1.0
     max_iter: int = 100
 
 
@@ -34,7 +34,7 @@ class LogisticFit:
     """A fit on all rows but those of the fold ``left_out``.
 
     ``coefficients`` are the feature weights followed by the intercept. ``objective`` is the summed
-    log-loss at them, plus the sum of the squared feature weights over ``2 * c``.
+    log-loss at them, plus the sum of the squared feature weights over ``2 * C``.
     """
 
     settings: LogisticSettings
@@ -46,7 +46,7 @@ class LogisticFit:
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Given the loss and its derivatives at ``trial``, choose the next trial or finish."""
-        penalty = np.append(np.full(len(gradient) - 1, 1 / self.settings.c), 0)
+        penalty = np.append(np.full(len(gradient) - 1, 1 / self.settings.C), 0)
         objective = loss + penalty @ self.trial**2 / 2
         if objective > self.objective * (1 + _TOLERANCE):
             self.trial = (self.coefficients + self.trial) / 2

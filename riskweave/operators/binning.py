@@ -17,7 +17,8 @@ from riskweave.execution import aggregate, materialize, small_frame
 from riskweave.functions.constants import by_slot
 from riskweave.functions.numbers import cuts_below
 from riskweave.operators.feature_set import FeatureSet
-from riskweave.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from riskweave.operators.quantiles import exact_quantiles
+from riskweave.operators.sketches import sketched_quantiles
 from riskweave.schemas import LABEL
 
 BINS = 5
@@ -108,13 +109,11 @@ def quantile_bins(distribution: Distribution, count: int = BINS) -> DataFrame:
 
 def sketched_quantile_bins(distribution: Distribution, count: int = BINS) -> DataFrame:
     """Bins between the exact extremes and sketched quantiles: two passes, whatever the size."""
-    shares = ", ".join(f"{step / count}D" for step in range(1, count))
-    sketches = distribution.per_feature(
-        low="min(value)",
-        inner=f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})",
-        high="max(value)",
-    )
-    edges = {slot: Edges.between([low, *inner, high]) for slot, low, inner, high in sketches}
+    shares = [step / count for step in range(1, count)]
+    edges = {
+        feature.slot: Edges.between([feature.low, *feature.estimates, feature.high])
+        for feature in sketched_quantiles(distribution.rows, "slot", shares).collect()
+    }
     return count_bins(distribution, edges)
 
 
@@ -125,10 +124,9 @@ def equal_width_bins(distribution: Distribution, count: int = BINS) -> DataFrame
         even = Edges.equal_width(low, high, min(count, values), upper_included=True)
         return Edges([low - (high - low) * 0.001, *even.reported[1:]], even.cuts)
 
-    # A theta sketch keeps every hash until it has seen thousands, so small counts are exact.
-    ranges = distribution.per_feature(
-        low="min(value)", high="max(value)", n="theta_sketch_estimate(theta_sketch_agg(value))"
-    )
+    # A theta sketch keeps every hash until it is full, so counts up to its size are exact.
+    distinct = f"theta_sketch_estimate(theta_sketch_agg(value, {count.bit_length() + 4}))"
+    ranges = distribution.per_feature(low="min(value)", high="max(value)", n=distinct)
     varying = {slot: edges(low, high, n) for slot, low, high, n in ranges if low < high}
     return count_bins(distribution, varying)
 

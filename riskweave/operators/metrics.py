@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, materialize
-from riskweave.functions.constants import constant
 from riskweave.functions.numbers import ratio
-from riskweave.operators.quantiles import SKETCH_ACCURACY
 from riskweave.operators.running_totals import SLICE, in_slices, running_totals
+from riskweave.operators.sketches import sketched_roc_auc
 from riskweave.schemas import LABEL, RANDOM_FOREST
 
 _USABLE = f"{LABEL} IN (0, 1) AND probability >= 0 AND probability <= 1"
@@ -26,7 +25,6 @@ _RATES = (
     f"{ratio('tp', 'tp + fn')} AS recall",
     f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1",
 )
-_SKETCH_POINTS = 2_000
 _BANDS = 10
 
 
@@ -110,33 +108,10 @@ def area_under_curve(counts: DataFrame, keys: Sequence[str], **totals: str) -> D
     )
 
 
-def sketched_roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """ROC-AUC to within 0.001 from one pass, shuffling only sketches.
-
-    Each class is stood in for by evenly spaced quantiles of its probabilities. That misplaces its
-    distribution by at most half a step plus the sketch's rank error, however the values crowd.
-    """
-    shares = constant([(i + 0.5) / _SKETCH_POINTS for i in range(_SKETCH_POINTS)], "array<double>")
-    sketch = f"percentile_approx(probability, {shares}, {SKETCH_ACCURACY})"
-    members = {name: f"FILTER (WHERE {_USABLE} AND {LABEL} = {y})" for name, y in _CLASSES.items()}
-    sketches = aggregate(
-        scores,
-        keys,
-        **{name: f"count(*) {member}" for name, member in members.items()},
-        points=f"concat({sketch} {members['positives']}, {sketch} {members['negatives']})",
-    )
-    counts = aggregate(
-        sketches.selectExpr(*keys, *_CLASSES, "posexplode_outer(points) AS (place, threshold)"),
-        [*keys, *_CLASSES, "threshold"],
-        hits=f"sum(int(place < {_SKETCH_POINTS}))",
-        misses=f"sum(int(place >= {_SKETCH_POINTS}))",
-    )
-    above = f"sum(hits) OVER (PARTITION BY {', '.join(keys)} ORDER BY threshold DESC)"
-    return aggregate(
-        counts.selectExpr("*", f"{above} AS through"),
-        [*keys, *_CLASSES],
-        auc_estimate=f"sum(misses * (through - hits / 2)) / {_SKETCH_POINTS**2}",
-    )
+def estimated_roc_auc(scores: DataFrame, key: str) -> DataFrame:
+    """ROC-AUC to within 0.001 from one pass, shuffling only sketches."""
+    value = f"if({_USABLE}, probability, NULL) AS value"
+    return sketched_roc_auc(scores.selectExpr(key, f"{LABEL} <=> 1 AS is_positive", value), key)
 
 
 def calibration_bands(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate
 
-# The filter has at most this many rows of 64 bits, which serves some tens of millions of keys.
+# The filter has at most this many rows of 64 bits. Beyond its capacity it lets most rows through.
 FILTER_WORDS = 1 << 21
+FILTER_CAPACITY = 32 * FILTER_WORDS
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Describe the columns of a table: missing values, summary statistics and correlations."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskweave.execution import aggregate, small_frame
-from riskweave.functions.constants import constant, text_constant
+from riskweave.functions.constants import by_slot, constant, text_constant
 from riskweave.functions.numbers import ratio, spread
 from riskweave.functions.records import records
-from riskweave.operators.quantiles import SKETCH_ACCURACY
+from riskweave.operators.binning import Distribution
+from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.running_totals import running_totals
+from riskweave.operators.sketches import sketched_quantiles
 
-# 2^15 registers give distinct counts a standard error of 0.6%.
-_LOG_REGISTERS = 15
 _QUARTILES = {"q25": 1, "median": 2, "q75": 3}
 
 
@@ -39,7 +39,8 @@ def column_overview(frame: DataFrame, described: Sequence[str] = ()) -> DataFram
             **(statistics if name in described else dict.fromkeys(statistics, "double(NULL)")),
         }
 
-    return _in_one_scan(frame, (describe(no, *column) for no, column in enumerate(frame.dtypes, 1)))
+    columns = records(describe(no, *column) for no, column in enumerate(frame.dtypes, 1))
+    return frame.selectExpr(f"{columns} AS columns").selectExpr("inline(columns)")
 
 
 def missing_values(overview: DataFrame) -> DataFrame:
@@ -136,48 +137,13 @@ def pairwise_correlations(frame: DataFrame) -> DataFrame:
     )
 
 
-def sketched_quantiles(frame: DataFrame, percents: Sequence[int]) -> DataFrame:
+def estimated_quantiles(frame: DataFrame, percents: Sequence[int]) -> DataFrame:
     """One-pass estimates of the numeric columns' quantiles, with a bounded rank error."""
-    shares = constant([percent / 100 for percent in percents], "array<double>")
-    sketches = (
-        {
-            "column_name": text_constant(name),
-            "value_count": f"count(`{name}`)",
-            "estimates": f"percentile_approx(double(`{name}`), {shares}, {SKETCH_ACCURACY})",
-        }
-        for name in numeric_columns(frame)
+    numbers = Distribution.of(FeatureSet.from_columns(frame, numeric_columns(frame)))
+    found = sketched_quantiles(numbers.rows, "slot", [percent / 100 for percent in percents])
+    return found.selectExpr("*", "posexplode(estimates) AS (at, estimate)").selectExpr(
+        f"{by_slot(numbers.names, 'string')} AS column_name",
+        f"{by_slot(percents, 'int', 'at')} AS pct",
+        "size AS value_count",
+        "estimate",
     )
-    each = f"explode(map_from_arrays({constant(percents, 'array<int>')}, estimates))"
-    estimates = _in_one_scan(frame, sketches).selectExpr("*", f"{each} AS (pct, estimate)")
-    return estimates.select("column_name", "pct", "value_count", "estimate")
-
-
-def sketched_distinct_counts(frame: DataFrame) -> DataFrame:
-    """Estimates of every column's distinct values, and exactly whether it is constant.
-
-    Two different hashes prove that a column varies. Only the others are read a second time.
-    """
-
-    def sketch(name: str) -> dict[str, str]:
-        hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        return {
-            "column_name": text_constant(name),
-            "value_count": f"count(`{name}`)",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_LOG_REGISTERS}))",
-        }
-
-    columns = _in_one_scan(frame, map(sketch, frame.columns)).collect()
-    is_constant = {name: estimate == 0 for name, _, estimate in columns}
-    if doubtful := [name for name, _, estimate in columns if estimate == 1]:
-        [verdicts] = frame.selectExpr(*(f"min(`{c}`) = max(`{c}`)" for c in doubtful)).collect()
-        is_constant.update(zip(doubtful, verdicts))
-    return small_frame(
-        frame.sparkSession,
-        ((*column, is_constant[column.column_name]) for column in columns),
-        "column_name string, value_count bigint, distinct_estimate bigint, is_constant boolean",
-    )
-
-
-def _in_one_scan(frame: DataFrame, summaries: Iterable[Mapping[str, str]]) -> DataFrame:
-    """One row per set of named aggregates."""
-    return frame.selectExpr(f"{records(summaries)} AS summaries").selectExpr("inline(summaries)")

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, small_frame
 
-# Sketched quantiles are off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 4_000
 # A cell with up to this many rows is counted value by value; a larger one in equal parts.
 MAX_ROWS_BY_VALUE = 65_536
 PARTS_PER_CELL = 4_096

@@ -31,7 +31,7 @@ def roc_auc_model_choice(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each model's ROC-AUC in one pass, for frequent checks on very large logs."""
-    return metrics.sketched_roc_auc(HOLDOUT_SCORES.read(spark, source), _MODEL)
+    return metrics.estimated_roc_auc(HOLDOUT_SCORES.read(spark, source), "model_name")
 
 
 def roc_curve_points(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.execution import collect_bounded, materialize, output_or_scratch
 from riskweave.operators import export_records, versions
 from riskweave.operators.customer_totals import add_totals, customer_totals, statistics
-from riskweave.operators.prefilter import possibly_among
+from riskweave.operators.prefilter import FILTER_CAPACITY, possibly_among
 from riskweave.schemas import EXPORT_RECORD
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.releases import Release, publish
@@ -90,9 +90,9 @@ def _apply_deliveries(
         applied = {**applied, **{str(day): sizes[day] for day in days}}
         listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
         delivered = transactions.where(f"load_date IN ({listed})")
-        stored = None
-        if tables.has("transactions"):
-            stored = possibly_among(tables.read("transactions"), delivered, "transaction_id")
+        stored = tables.read("transactions") if tables.has("transactions") else None
+        if stored is not None and sum(sizes[day] for day in days) <= FILTER_CAPACITY:
+            stored = possibly_among(stored, delivered, "transaction_id")
         changed = versions.changes(delivered, stored, earliest=min(days, default=date.max))
         with tables.commit({"deliveries": applied}):
             follow_up(tables.upsert("transactions", changed))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.execution import in_parallel, materialize, small_frame
-from riskweave.operators import binning, charts, profiling, screening
+from riskweave.operators import binning, charts, profiling, screening, sketches
 from riskweave.schemas import LABEL, LABELLED_FEATURES
 from riskweave.sources import files
 from riskweave.sources.releases import Release, publish
@@ -81,12 +81,12 @@ def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate quartiles and bin edges in one pass, to within 0.1% of the ranks."""
-    return profiling.sketched_quantiles(read_transactions(spark, source), ESTIMATED_PERCENTS)
+    return profiling.estimated_quantiles(read_transactions(spark, source), ESTIMATED_PERCENTS)
 
 
 def approx_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
     """Estimate every column's distinct values, to spot constants and judge one-hot widths."""
-    return profiling.sketched_distinct_counts(read_transactions(spark, source))
+    return sketches.sketched_distinct_counts(read_transactions(spark, source))
 
 
 def _numbers(spark: SparkSession, source: str) -> binning.Distribution:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from riskweave.operators import profiling
+from riskweave.operators import sketches
 from riskweave.plans import evaluation, evidence, profiles
 from riskweave.schemas import LABEL
 from riskweave.sources.tables import HOLDOUT_SCORES, LABELLED_CUSTOMERS, TRANSACTIONS
@@ -17,6 +17,11 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True, params=[sketches.TASKS_PER_RUN, 1], ids=["one shard", "many shards"])
+def shards(request, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_RUN", request.param)
+
+
 def _rank_window(values: np.ndarray, share: float) -> tuple[float, float]:
     """The values a thousandth of the ranks, plus one, to either side of a quantile."""
     ordered, n = np.sort(values), len(values)
@@ -35,6 +40,17 @@ def test_quantile_estimates_are_within_the_rank_error(spark, tables):
         assert low <= row.estimate <= high
 
 
+def test_estimates_hold_when_shards_differ_in_size_and_values(spark):
+    cubes = spark.range(0, 300_000, numPartitions=6).union(spark.range(300_000, 300_010))
+    values = cubes.selectExpr("0 AS slot", "pow(id, 3) AS value")
+    shares = np.arange(1, 100) / 100
+    [found] = sketches.sketched_quantiles(values, "slot", shares.tolist()).collect()
+    assert found.size == 300_010
+    assert np.cbrt(found.estimates) / found.size == pytest.approx(shares, abs=0.0005)
+    _, distinct = sketches.sketched_distinct_counts(values).collect()
+    assert distinct.distinct_estimate == pytest.approx(300_010, rel=0.02)
+
+
 def test_distinct_estimates_are_within_five_percent(spark, tables):
     transactions = read_table(tables, TRANSACTIONS)
     estimates = profiles.approx_distinct_counts(spark, tables).collect()
@@ -48,7 +64,7 @@ def test_distinct_estimates_are_within_five_percent(spark, tables):
 
 def test_a_column_without_values_is_constant(spark):
     nulls = spark.range(3).selectExpr("int(NULL) AS x")
-    assert profiling.sketched_distinct_counts(nulls).collect() == [("x", 0, 0, True)]
+    assert sketches.sketched_distinct_counts(nulls).collect() == [("x", 0, 0, True)]
 
 
 def test_sketched_bins_have_close_edges_and_exact_counts(spark, tables):
@@ -76,7 +92,9 @@ def test_auc_estimates_hold_for_crowded_tied_and_rare_scores(spark, odd_tables,
         for label, probability in zip(*columns)
     ]
     rows += read_table(odd_tables, HOLDOUT_SCORES).to_pylist()
-    folder = write_table(tmp_path, HOLDOUT_SCORES, rows)
+    rows.sort(key=lambda row: row["probability"])
+    for part in (rows[:5_000], rows[5_000:45_000], rows[45_000:]):
+        folder = write_table(tmp_path, HOLDOUT_SCORES, part)
     exact = evaluation.roc_auc_model_choice(spark, folder).sort("model_name").collect()
     estimates = evaluation.approx_roc_auc(spark, folder).sort("model_name").collect()
     for estimate, truth in zip(estimates, exact, strict=True):

@@ -96,6 +96,14 @@ def test_randomly_damaged_bodies(spark, tmp_path):
     _assert_as_expected(spark, tmp_path, bodies)
 
 
+def test_hostile_bodies_fail_alone(spark, tmp_path):
+    values = ["[" * 20_000, "[" * 9_000 + "]" * 9_000, "9" * 20_000, f'"1e{"9" * 20_000}"']
+    bodies = [request_body(Transaction_Count=value) for value in values]
+    bodies += ['{"a":' * 9_000, '"' * 20_001, "\0", request_body()]
+    errors = [error for error, *_ in _validate(spark, tmp_path, bodies)]
+    assert [error is None for error in errors] == [False] * 7 + [True]
+
+
 def test_invalid_requests_are_quarantined_with_body_and_error(spark, odd_tables, tmp_path):
     checked = scoring.validate_requests(spark, odd_tables, str(tmp_path))
     folder = current(spark, str(tmp_path)).path("requests")

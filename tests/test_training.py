@@ -99,7 +99,7 @@ def test_the_scorecard_reaches_the_optimum_and_is_saved(spark, request, tables,
 
 def test_a_fit_stops_at_its_iteration_limit(spark):
     separable = feature_set(spark, {"x": [-20, -1, 1, 30], "twin": [-20, -1, 1, 30]}, [0, 0, 1, 1])
-    problems = [(LogisticSettings(c=100, max_iter=limit), None) for limit in (2, 100)]
+    problems = [(LogisticSettings(C=100, max_iter=limit), None) for limit in (2, 100)]
     stopped, converged = fit_logistic(separable, problems)
     assert converged.objective < stopped.objective < 4 * np.log(2)
 
