@@ -1,7 +1,10 @@
 """Streams end at the same table whatever the arrival order, and across crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,6 +31,13 @@ def _arrivals(folder: str, table) -> list[list[dict]]:
     return [rows[part::3] for part in range(3)]
 
 
+def _wait_until(condition, seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def _crashing_commit(is_published: bool):
     """A commit that stops the stream just after, or just before, it is published."""
     commit = KeyedTables.commit
@@ -60,6 +70,22 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_tables, tmp_path, monkeypatc
     assert_same_rows(job(spark, source, output), expected)
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd_tables, tmp_path):
+    source, output = str(tmp_path), str(tmp_path / "out")
+    staged = Path(odd_tables) / TRANSACTIONS.file_name
+    (tmp_path / TRANSACTIONS.file_name).mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(transactions.stream_customer_rfm, spark, source, output, "1 second")
+        try:
+            for batch, file in enumerate(staged.iterdir()):
+                (tmp_path / TRANSACTIONS.file_name / file.name).symlink_to(file)
+                _wait_until(lambda: KeyedTables(spark, output).progress == {"batch": batch})
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_same_rows(job.result(), run_sql(transactions_sql.STREAM_CUSTOMER_RFM, odd_tables))
+
+
 def test_export_lines_are_stored_once_over_several_runs(spark, odd_tables, tmp_path):
     for rows in _arrivals(odd_tables, EXPORT_LINES):
         source = write_table(tmp_path, EXPORT_LINES, rows)
