@@ -35,7 +35,7 @@ class TooLargeError(ValueError):
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -116,7 +116,7 @@ def _loading(what: str, location: str, quiet: bool = False) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError, OSError, KeyError, TypeError, ValueError) as error:
-        reason = f"{type(error).__name__}: {str(error).splitlines()[0]}"
+        reason = f"{type(error).__name__}: {error}".splitlines()[0]
         raise ModelUnavailableError(f"No usable {what} at {location} ({reason})") from error
     if not quiet:
         log.info("Loaded the %s at %s", what, location)

@@ -76,7 +76,7 @@ def as_features(requests: DataFrame) -> FeatureSet:
 
 
 def once_each(rows: DataFrame) -> DataFrame:
-    """One row per request. Jobs drop repeats late, so that no valid body is shuffled."""
+    """One row per request. Batch jobs call this after parsing, so no valid body is shuffled."""
     return rows.dropDuplicates(["request_id"])
 
 

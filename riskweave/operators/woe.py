@@ -110,6 +110,12 @@ class WoeCoding:
         """Fit all features against the label and keep the informative ones."""
         return cls.from_table(informative(woe_table(labelled, bins), threshold))
 
+    @classmethod
+    def of_coded(cls, coded: FeatureSet) -> "WoeCoding":
+        """The coding that leaves features as they are, given that they hold only a few WOEs."""
+        woes = coded.long("woe").select("feature", "woe").dropna().distinct()
+        return cls.from_table(woes.withColumn("upper_edge", F.col("woe")))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ((name, *entry) for name, code in self.codes.items() for entry in zip(*code))
         return small_frame(spark, rows, "feature string, upper_edge double, woe double")

@@ -4,11 +4,12 @@
 """
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, output_or_scratch
+from riskweave.execution import aggregate, output_or_scratch, small_frame
 from riskweave.models import store
 from riskweave.models.scorers import POINTS_AT_EVEN_ODDS, Scorer, answer, points
 from riskweave.operators import requests
@@ -17,10 +18,12 @@ from riskweave.operators.feature_set import FeatureSet
 from riskweave.plans import training
 from riskweave.schemas import LABEL, REQUEST_FEATURES
 from riskweave.sources.releases import publish
-from riskweave.sources.tables import read_labelled, read_requests, read_transactions
+from riskweave.sources.tables import REQUESTS, read_labelled, read_requests, read_transactions
 
 log = logging.getLogger(__name__)
 
+_REPLY = ("request_id", LABEL, "risk_probability", "error")
+
 
 def score_request_batch(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
@@ -128,6 +131,12 @@ def serve_newly_trained_forest(
     return _reply(spark, source, f"{output}/replies", store.load_model(spark, release.location))
 
 
+def answer_bodies(spark: SparkSession, model: Scorer | None, bodies: Iterable[str]) -> DataFrame:
+    """Answer a few JSON requests at hand, numbered from 0, without storing anything."""
+    asked = small_frame(spark, ((n, None, body) for n, body in enumerate(bodies)), REQUESTS.schema)
+    return answer(model, requests.as_features(asked)).select(*_REPLY)
+
+
 def score_customers(model: Scorer | None, customers: FeatureSet) -> DataFrame:
     """Score the rows of ``customer_features``. Without a model they get -1."""
     return answer(model, customers.rounded()).selectExpr(
@@ -137,9 +146,8 @@ def score_customers(model: Scorer | None, customers: FeatureSet) -> DataFrame:
 
 def _reply(spark: SparkSession, source: str, output: str | None, model: Scorer | None) -> DataFrame:
     replies = answer(model, requests.as_features(read_requests(spark, source)))
-    replies = requests.once_each(replies.select("request_id", LABEL, "risk_probability", "error"))
     with publish(spark, output) as release:
-        stored = release.write("replies", replies)
+        stored = release.write("replies", requests.once_each(replies.select(*_REPLY)))
     [(total, failed)] = stored.selectExpr("count(*)", "count(error)").collect()
     log.info("Answered %d requests: %d succeeded, %d failed", total, total - failed, failed)
     return stored

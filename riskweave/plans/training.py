@@ -19,6 +19,7 @@ from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.metrics import compare_models, predicted_label
 from riskweave.operators.splits import fold_of, require_both_classes, split_of
 from riskweave.schemas import LABEL
+from riskweave.sources.csv_files import is_csv
 from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import Release, find_current, publish
 from riskweave.sources.tables import LABELLED_CUSTOMERS, read_labelled
@@ -33,14 +34,12 @@ def train_and_select_model(
 ) -> DataFrame:
     """The training run: tune both models on 80% of the customers and compare them on the rest.
 
-    ``source`` is where a processed table was published, or holds labelled customers to process
-    first. Publishes both models and their ``comparison``; scoring jobs load the winner.
+    ``source`` is where a processed table was published, or is such a table as CSV, or holds
+    labelled customers to process first. Publishes both models and their ``comparison``; scoring
+    jobs load the winner.
     """
-    upstream = find_current(spark, source)
     with publish(spark, output) as release:
-        if upstream is None:
-            ProcessedTable.fit(read_labelled(spark, source)).write(release)
-        comparison = _tune_and_compare(release, ProcessedTable.read(upstream or release))
+        comparison = _tune_and_compare(release, _read_processed(release, source))
         comparison = release.write("comparison", comparison)
         for model in comparison.collect():
             log.info("Held-out result: %s", model.asDict())
@@ -160,6 +159,15 @@ def store_tuned_forest(release: Release, table: ProcessedTable) -> tuple[Search,
     return search, store.save_forest(release, nodes, table.coded.names, table.coding)
 
 
+def _read_processed(release: Release, source: str) -> ProcessedTable:
+    if is_csv(source):
+        return ProcessedTable.read_foreign(release.spark, source)
+    if upstream := find_current(release.spark, source):
+        return ProcessedTable.read(upstream)
+    ProcessedTable.fit(read_labelled(release.spark, source)).write(release)
+    return ProcessedTable.read(release)
+
+
 def _tune_and_compare(release: Release, table: ProcessedTable) -> DataFrame:
     customers = table.coded.materialized()
     customers = customers.with_column("split", split_of(customers.rows))

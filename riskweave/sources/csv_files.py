@@ -9,6 +9,7 @@ from riskweave.schemas import EXPORT_HEADER, EXPORT_RECORD, STRING, TRANSACTION,
 STRICT_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "enforceSchema": False,

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.execution import in_parallel
 from riskweave.operators.feature_set import FeatureSet, column_names
@@ -38,12 +38,22 @@ class ProcessedTable:
         """Read the CSV back, with the schema that the release's list of features declares."""
         if "selected_features" not in release.notes:
             raise FileNotFoundError(f"{release.folder} holds no processed table.")
-        names = release.notes["selected_features"]
-        doubles = dict.fromkeys(column_names(names), DOUBLE)
-        schema = struct(customer_id=STRING, **doubles, is_high_risk=INT)
-        table = release.spark.read.schema(schema).options(**_CSV).csv(release.path("processed"))
-        coded = FeatureSet.from_wide(table.fillna(""), names, ("customer_id", LABEL))
-        return cls(coded, WoeCoding.from_table(release.read("woe_bins")))
+        names = tuple(release.notes["selected_features"])
+        header = ["customer_id", *column_names(names), LABEL]
+        rows = _read_csv(release.spark, release.path("processed"), header, _CSV).rows
+        return cls(FeatureSet(rows, names), WoeCoding.from_table(release.read("woe_bins")))
+
+    @classmethod
+    def read_foreign(cls, spark: SparkSession, path: str) -> "ProcessedTable":
+        """Read a CSV of id, coded features and label that was made elsewhere.
+
+        Its bins are unknown, so models trained on it take features that are already coded.
+        """
+        header = spark.read.options(**STRICT_CSV).csv(path).columns
+        if len(header) < 2 or header[-1] != LABEL:
+            raise ValueError(f"The header at {path} must start with an id and end with {LABEL}.")
+        coded = _read_csv(spark, path, header, STRICT_CSV)
+        return cls(coded, WoeCoding.of_coded(coded))
 
     def write(self, release: Release) -> None:
         """Add the table as CSV with a header, beside its bins and its list of features."""
@@ -59,3 +69,11 @@ class ProcessedTable:
     def long(self, *extra: str) -> DataFrame:
         """One row per customer and selected feature."""
         return self.coded.long("woe").select("customer_id", "feature", "woe", *extra, LABEL)
+
+
+def _read_csv(spark: SparkSession, path: str, header: list[str], options: dict) -> FeatureSet:
+    id_column, *columns, _ = header
+    schema = struct(**{id_column: STRING}, **dict.fromkeys(columns, DOUBLE), is_high_risk=INT)
+    table = spark.read.schema(schema).options(**options).csv(path)
+    customers = table.withColumnRenamed(id_column, "customer_id").fillna("")
+    return FeatureSet.from_columns(customers, columns, keep=("customer_id", LABEL))

@@ -38,6 +38,13 @@ def test_a_forest_without_roots_counts_as_not_loaded(spark, rootless_tables, job
     assert_same_rows(job(spark, rootless_tables), expected)
 
 
+def test_requests_at_hand_get_the_replies_of_the_batch(spark, odd_tables):
+    bodies = [awkward_tables.request_body(seed) for seed in range(3)]
+    replies = scoring.answer_bodies(spark, store.load_model(spark, odd_tables), bodies)
+    expected = run_sql(f"{scoring_sql.SCORE_REQUEST_BATCH} WHERE request_id < 3", odd_tables)
+    assert_same_rows(replies, expected)
+
+
 def test_an_absent_model_is_logged_and_answered_with_an_error(spark, odd_tables, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "riskweave"):
         replies = scoring.score_request_batch(spark, odd_tables, model=str(tmp_path)).collect()

@@ -13,8 +13,12 @@ from riskweave.execution import (
     shared_folder,
     small_frame,
 )
+from riskweave.operators.feature_set import FeatureSet
+from riskweave.operators.woe import WoeCoding
 from riskweave.sources.keyed import KeyedTables
+from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import current, find_current, publish, superseded
+from tests.support import assert_same_rows
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
@@ -52,6 +56,17 @@ def test_only_a_finished_run_replaces_the_output(spark, tmp_path):
     assert superseded(spark, location) == [first.folder, stopped.folder]
 
 
+def test_any_customer_id_survives_the_processed_csv(spark, tmp_path):
+    pieces = ["", " ", "a", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "customer_id", "\xe9"]
+    ids = sorted({a + b + c for a in pieces for b in pieces for c in pieces})
+    schema = "customer_id string, is_high_risk int, features array<double>"
+    rows = small_frame(spark, ((text, 1, [0.1 + 0.2]) for text in ids), schema)
+    table = ProcessedTable(FeatureSet(rows, ('odd, "name"',)), WoeCoding({}))
+    with publish(spark, str(tmp_path)) as release:
+        table.write(release)
+    assert_same_rows(ProcessedTable.read(current(spark, str(tmp_path))).long(), table.long())
+
+
 def test_upserts_behave_like_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("riskweave.sources.keyed.MAX_PARTS", 3)
     draw, expected = random.Random(0), {}

@@ -189,3 +189,12 @@ def test_the_training_run_reports_what_its_saved_models_do(
     winner = LOGISTIC_REGRESSION if scorecard_wins else RANDOM_FOREST
     assert [name for name, row in report.items() if row.is_best] == [winner]
     assert store.load_model(spark, str(tmp_path)).name == winner
+
+
+def test_training_takes_a_processed_table_made_elsewhere(spark, tiny_tables, tmp_path):
+    design, _ = _design(tiny_tables)
+    features = [name for name in LABELLED_FEATURES if name in design]
+    table = design.reset_index().rename(columns={"customer_id": "CustomerId"})
+    table[["CustomerId", *features, LABEL]].to_csv(tmp_path / "processed.csv", index=False)
+    foreign = training.train_and_select_model(spark, str(tmp_path / "processed.csv"))
+    assert_same_rows(foreign, training.train_and_select_model(spark, tiny_tables))
