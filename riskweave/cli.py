@@ -27,6 +27,9 @@ Job = Callable[..., DataFrame]
 _PLANS = (ingest, profiles, features, labels, evidence, training, evaluation, scoring, chain)
 _OPTIONS = {
     "model": {"help": "where the saved model lies"},
+    "segments": {"type": int, "help": "how many segments to cluster the customers into"},
+    "seed": {"type": int, "help": "the seed of the clustering"},
+    "bins": {"type": int, "help": "how many quantile bins to cut each feature into"},
     "runs": {"type": int, "help": "in how many commits to apply the new deliveries"},
     "every": {"help": "keep running, and look for new input at this interval, such as '1 minute'"},
 }

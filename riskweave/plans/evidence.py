@@ -2,30 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.execution import in_parallel, materialize
-from riskweave.operators import binning, rfm, screening, woe
-from riskweave.operators.binning import Distribution
+from riskweave.execution import in_parallel
+from riskweave.operators import binning, screening, woe
+from riskweave.operators.binning import BINS, Distribution
 from riskweave.operators.customer_features import customer_features, features_with_rfm
+from riskweave.operators.kmeans import SEGMENTS
 from riskweave.operators.requests import valid_requests
 from riskweave.operators.splits import FOLDS, fold_of
 from riskweave.plans.features import store_scaled
 from riskweave.plans.labels import label_by_new_segments, label_by_saved_segments
-from riskweave.schemas import LABEL, REQUEST_FEATURES
+from riskweave.schemas import LABEL, REQUEST_FEATURES, SEED
 from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import Release, current_folder, publish
 from riskweave.sources.tables import SAVED_BINS, read_labelled, read_requests, read_transactions
 
 
 def build_processed_dataset(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    segments: int = SEGMENTS,
+    seed: int = SEED,
+    bins: int = BINS,
 ) -> DataFrame:
     """The feature build: from transactions to coded features and a clustered proxy label.
 
     Returns one row per customer and selected feature. Publishes the processed table as CSV, with
     the selected features, their bins, the segments and the standardised features.
     """
+    transactions = read_transactions(spark, source)
     with publish(spark, output) as release:
-        processed = store_processed(release, read_transactions(spark, source))
+        processed = store_processed(release, transactions, segments, seed, bins)
     return processed.long("cluster_no")
 
 
@@ -41,12 +48,14 @@ def processed_dataset_saved_clusters(
     return processed.long()
 
 
-def woe_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Fit five quantile bins per labelled feature, and each bin's weight of evidence.
+def woe_table(
+    spark: SparkSession, source: str, output: str | None = None, bins: int = BINS
+) -> DataFrame:
+    """Fit quantile bins for each labelled feature, and each bin's weight of evidence.
 
     Publishes the table; ``output`` can then serve as the ``model`` of the jobs that apply bins.
     """
-    table = woe.woe_table(read_labelled(spark, source))
+    table = woe.woe_table(read_labelled(spark, source), bins)
     with publish(spark, output) as release:
         return release.write(SAVED_BINS.file_name, table)
 
@@ -111,7 +120,13 @@ def constant_feature_screen(spark: SparkSession, source: str) -> DataFrame:
     return screening.constant_screen(features.keeping().rounded())
 
 
-def store_processed(release: Release, transactions: DataFrame) -> ProcessedTable:
+def store_processed(
+    release: Release,
+    transactions: DataFrame,
+    segments: int = SEGMENTS,
+    seed: int = SEED,
+    bins: int = BINS,
+) -> ProcessedTable:
     """Run the feature build on ``transactions`` and add all its tables to ``release``.
 
     One aggregation yields both a customer's features and the measures behind their label, so the
@@ -122,10 +137,8 @@ def store_processed(release: Release, transactions: DataFrame) -> ProcessedTable
 
     def store_coded() -> ProcessedTable:
         dated = features.rows.where("recency IS NOT NULL")
-        labelled = label_by_new_segments(release, materialize(dated.select(*rfm.MEASURES)), dated)
-        processed = ProcessedTable.fit(
-            features.with_rows(labelled).keeping("customer_id", "cluster_no", LABEL)
-        )
+        labelled = features.with_rows(label_by_new_segments(release, dated, segments, seed))
+        processed = ProcessedTable.fit(labelled.keeping("customer_id", "cluster_no", LABEL), bins)
         processed.write(release)
         return processed
 

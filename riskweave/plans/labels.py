@@ -8,25 +8,37 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, materialize, small_frame
 from riskweave.functions.numbers import sum_or_zero
-from riskweave.operators import rfm, segments
+from riskweave.operators import rfm
 from riskweave.operators.categories import category_values
-from riskweave.operators.kmeans import fit_kmeans
-from riskweave.operators.segments import Centres, segment_profile, with_label
-from riskweave.schemas import LABEL
+from riskweave.operators.kmeans import SEGMENTS, fit_kmeans
+from riskweave.operators.segments import (
+    Centres,
+    label_migration,
+    refine,
+    segment_profile,
+    with_label,
+)
+from riskweave.schemas import LABEL, SEED
 from riskweave.sources.releases import Release, current_folder, publish
 from riskweave.sources.tables import SAVED_CENTRES, read_transactions
 
 SWEPT_COUNTS = range(2, 7)
 
 
-def proxy_risk_labels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Cluster customers into three segments and flag the least engaged one as high risk.
+def proxy_risk_labels(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    segments: int = SEGMENTS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Cluster customers into segments and flag the least engaged one as high risk.
 
     Publishes each segment's mean measures as ``cluster_profile``, and the fitted centres.
     """
     customers = materialize(_customers(spark, source))
     with publish(spark, output) as release:
-        labelled = label_by_new_segments(release, customers, customers)
+        labelled = label_by_new_segments(release, customers, segments, seed)
     return labelled.select("customer_id", *rfm.MEASURES, "cluster_no", LABEL)
 
 
@@ -65,7 +77,7 @@ def refine_saved_centres(
     Publishes the new centres; ``output`` can then serve as the ``model`` of the other jobs here.
     """
     measures = materialize(_customers(spark, source).select(*rfm.MEASURES))
-    fit = segments.refine(measures, load_centres(spark, model or source))
+    fit = refine(measures, load_centres(spark, model or source))
     with publish(spark, output) as release:
         release.write(SAVED_CENTRES.file_name, fit.moved.to_table(spark))
     return fit.to_table(spark)
@@ -74,7 +86,7 @@ def refine_saved_centres(
 def risk_label_migration(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Count the customers who move into and out of high risk from one month's end to the next."""
     snapshots = rfm.monthly_snapshots(read_transactions(spark, source))
-    return segments.label_migration(load_centres(spark, model or source).assign(snapshots))
+    return label_migration(load_centres(spark, model or source).assign(snapshots))
 
 
 def risk_share_by_category(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
@@ -116,9 +128,11 @@ def label_by_saved_segments(customers: DataFrame, location: str) -> DataFrame:
     return with_label(members, segment_profile(members))
 
 
-def label_by_new_segments(release: Release, measures: DataFrame, customers: DataFrame) -> DataFrame:
-    """Label ``customers`` by segments fitted on their stored ``measures``, kept in ``release``."""
-    _, [fit] = fit_kmeans(measures)
+def label_by_new_segments(
+    release: Release, customers: DataFrame, segments: int, seed: int
+) -> DataFrame:
+    """Label stored ``customers`` by newly fitted segments, and add the segments to ``release``."""
+    _, [fit] = fit_kmeans(materialize(customers.select(*rfm.MEASURES)), [segments], seed)
     profile = segment_profile(fit.to_table(release.spark), weight="customers")
     centres = fit.centres.to_table(release.spark)
     release.write_all({"cluster_profile": profile, SAVED_CENTRES.file_name: centres})

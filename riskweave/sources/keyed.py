@@ -105,7 +105,7 @@ class KeyedTables:
         return rows.drop("_part")
 
     def _note(self, name: str) -> dict:
-        return self._release.notes[name] if self._release else {}
+        return self._release.notes.get(name, {}) if self._release else {}
 
     def _path(self, part: Part) -> str:
         number, name = part

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.execution import in_parallel
+from riskweave.operators.binning import BINS
 from riskweave.operators.feature_set import FeatureSet, column_names
 from riskweave.operators.woe import WoeCoding
 from riskweave.schemas import DOUBLE, INT, LABEL, STRING, struct
@@ -26,9 +27,9 @@ class ProcessedTable:
     coding: WoeCoding
 
     @classmethod
-    def fit(cls, labelled: FeatureSet) -> "ProcessedTable":
+    def fit(cls, labelled: FeatureSet, bins: int = BINS) -> "ProcessedTable":
         """Bin and weigh all features, and code the customers with the informative ones."""
-        coding = WoeCoding.fit_selected(labelled)
+        coding = WoeCoding.fit_selected(labelled, bins)
         coded = coding.transform_selected(labelled)
         log.info("Selected features, out of %d: %s", len(labelled.names), ", ".join(coded.names))
         return cls(coded, coding)

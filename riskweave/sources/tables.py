@@ -10,9 +10,9 @@ from riskweave.execution import materialize, use_all_cores
 from riskweave.operators import export_records
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.schemas import DOUBLE, INT, LONG, STRING, TIME, struct
-from riskweave.sources import csv_files
+from riskweave.sources import csv_files, files
 from riskweave.sources.keyed import KeyedTables
-from riskweave.sources.releases import find_current
+from riskweave.sources.releases import current_folder
 
 _MICRO_BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -95,12 +95,13 @@ def read_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Transactions, from their table, from CSV files with a header, or from an ingest job."""
     if csv_files.is_csv(source):
         return csv_files.read_transactions(spark, source)
-    release = find_current(spark, source)
-    if release is None:
-        return TRANSACTIONS.read(spark, source)
-    if "lines" in release.schemas:
-        return export_records.accepted(release.read("lines"))
-    return KeyedTables(spark, source).read("transactions").select(*TRANSACTIONS.schema.names)
+    folder = current_folder(spark, source)
+    if files.exists(spark, f"{folder}/lines"):
+        judged = StructType([*schemas.EXPORT_RECORD, *struct(outcome=STRING)])
+        return export_records.accepted(spark.read.schema(judged).parquet(f"{folder}/lines"))
+    if folder != source:
+        return KeyedTables(spark, source).read("transactions").select(*TRANSACTIONS.schema.names)
+    return TRANSACTIONS.read(spark, source)
 
 
 def read_requests(spark: SparkSession, source: str) -> DataFrame:

@@ -102,6 +102,14 @@ def test_build_train_and_score_from_the_command_line(spark, tiny_tables, tmp_pat
     assert "channel_id_ChannelId_2" not in warning
 
 
+def test_the_numbers_of_segments_and_bins_can_be_chosen(spark, tiny_tables, tmp_path):
+    options = ["--segments", "4", "--bins", "3", "--seed", "7", "--output", str(tmp_path)]
+    cli.main(["build_processed_dataset", tiny_tables, *options], spark)
+    release = current(spark, str(tmp_path))
+    assert release.read("cluster_profile").count() == 4
+    assert release.read("woe_bins").toPandas().feature.value_counts().max() == 3
+
+
 def test_the_command_line_stores_any_result_and_lists_all_jobs(spark, odd_tables, tmp_path, capsys):
     cli.main(["classification_metrics", odd_tables, "--output", str(tmp_path)], spark)
     assert current(spark, str(tmp_path)).read("result").count() == 5

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskweave.operators import export_records
+from riskweave.plans import ingest_sql
+from riskweave.schemas import EXPORT_RECORD
 from riskweave.sources.keyed import KeyedTables
-from riskweave.sources.tables import EXPORT_LINES, REQUESTS, TRANSACTIONS
+from riskweave.sources.tables import EXPORT_LINES, REQUESTS, TRANSACTIONS, read_transactions
 from riskweave.streaming import requests, requests_sql, transactions, transactions_sql
 from tests import awkward_tables
 from tests.support import assert_same_rows, read_table, run_sql, write_table
@@ -91,6 +93,9 @@ def test_export_lines_are_stored_once_over_several_runs(spark, odd_tables, tmp_p
         source = write_table(tmp_path, EXPORT_LINES, rows)
         counts = transactions.stream_export_ingest(spark, source, str(tmp_path / "out"))
     assert_same_rows(counts, run_sql(transactions_sql.STREAM_EXPORT_INGEST, odd_tables))
+    typed = run_sql(f"{ingest_sql.JUDGED_LINES} WHERE status = 'ok'", odd_tables)
+    accepted = read_transactions(spark, str(tmp_path / "out"))
+    assert_same_rows(accepted, typed.select(EXPORT_RECORD.names))
     stored = spark.read.parquet(str(tmp_path / "out" / "lines"))
     quarantine = export_records.quarantined(stored).select("line_text", "status")
     rejected = [line for line in awkward_tables.JUDGED_LINES if line[1] not in ("ok", "skipped")]
