@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, collect_bounded, small_frame
+from riskweave.functions.numbers import six_decimals
 from riskweave.operators import rfm
 from riskweave.operators.categories import VOCABULARY_ORDER, category_counts, category_values
 from riskweave.operators.customer_totals import STATISTICS, Category, customer_totals
-from riskweave.operators.feature_set import FeatureSet, feature_array
+from riskweave.operators.feature_set import FeatureSet, computed_array
 from riskweave.schemas import CATEGORY_COLUMNS, built_name
 
 # A value per customer and category stops making sense well before this. The sparse forms in
@@ -47,9 +48,14 @@ def customer_features(transactions: DataFrame, names: Sequence[str] | None = Non
     return FeatureSet(customers, names)
 
 
+def rounded(features: FeatureSet) -> FeatureSet:
+    """Round away summation noise, which could move a statistic across an edge or a threshold."""
+    return features.mapped(lambda name, value: six_decimals(value) if name in STATISTICS else value)
+
+
 def features_with_rfm(transactions: DataFrame) -> FeatureSet:
     """All features, rounded, beside the measures that a customer's segment is found from."""
-    features = customer_features(transactions).rounded()
+    features = rounded(customer_features(transactions))
     measured = rfm.with_recency(features.rows, transactions.select("start_time"))
     return features.with_rows(measured).keeping("customer_id", *rfm.MEASURES)
 
@@ -67,7 +73,7 @@ def _count_in_place(
 ) -> DataFrame:
     """Totals and ``features`` from one aggregation, with a counter for each slot's category."""
     counts = {f"count_{slot}": category for slot, category in categories.items()}
-    values = feature_array([STATISTICS.get(name, f"count_{at}") for at, name in enumerate(names)])
+    values = computed_array([STATISTICS.get(name, f"count_{at}") for at, name in enumerate(names)])
     return customer_totals(transactions, **counts).selectExpr("*", f"{values} AS features")
 
 

@@ -1,14 +1,13 @@
 """Rows with a vector of named numbers: the form in which features pass between operators.
 
 Feature names come from the data. They may differ only in case, or hold commas and quotes, which
-makes them unfit as column names. One array column also keeps plans small for any number of
-features.
+makes them unfit as column names.
 """
 
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import materialize, small_frame
 from riskweave.functions.constants import by_slot
-from riskweave.functions.numbers import six_decimals
 from riskweave.schemas import built_name
 
 _MAX_COLUMN_NAME = 80
@@ -78,9 +76,10 @@ class FeatureSet:
         values = ["NULL" if slot is None else f"features[{slot}]" for slot in self.slots_of(names)]
         return FeatureSet(self.with_values(feature_array(values)).rows, tuple(names))
 
-    def rounded(self) -> "FeatureSet":
-        """Round away summation noise, which could move a value across an edge or a threshold."""
-        return self.with_values(f"transform(features, value -> {six_decimals('value')})")
+    def mapped(self, formula: Callable[[str, str], str]) -> "FeatureSet":
+        """Replace every value by the SQL that ``formula`` makes of the feature's name and value."""
+        values = [formula(name, f"features[{slot}]") for slot, name in enumerate(self.names)]
+        return self.with_values(computed_array(values))
 
     def by_slot(self) -> DataFrame:
         """One row per input row and feature, with its ``slot`` and ``value``."""
@@ -113,6 +112,15 @@ def feature_array(values: Sequence[str]) -> str:
     return f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
 
 
+def computed_array(formulas: Sequence[str]) -> str:
+    """Like ``feature_array``, for formulas that add up to a lot of code.
+
+    Whole-stage code generation would put them all in one method, too long for the JVM to compile.
+    A higher-order function makes Spark generate this step on its own instead, in short methods.
+    """
+    return f"if(exists(array(true), always -> always), {feature_array(formulas)}, NULL)"
+
+
 def column_names(names: Sequence[str]) -> list[str]:
     """A distinct plain column name for every feature.
 

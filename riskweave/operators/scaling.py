@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskweave.execution import MAX_BROADCAST_ROWS, aggregate, collect_bounded
-from riskweave.functions.constants import by_slot, constant
+from riskweave.functions.constants import by_slot
 from riskweave.operators.feature_set import FeatureSet
 
 # Values that lie closer together than this differ only by the order in which they were summed.
@@ -51,9 +51,9 @@ class Scaler:
 
     def transform(self, features: FeatureSet) -> FeatureSet:
         """Replace values by z-scores. A feature that was constant or absent in the fit gives 0."""
-        scales = constant(
-            [self.scales.get(name, Scale())._asdict() for name in features.names],
-            "array<struct<mean: double, std: double>>",
-        )
-        z = "if(scale.std > 0, (value - scale.mean) / scale.std, 0D)"
-        return features.with_values(f"zip_with(features, {scales}, (value, scale) -> {z})")
+
+        def z_score(name: str, value: str) -> str:
+            mean, std = self.scales.get(name, Scale())
+            return f"({value} - {mean}D) / {std}D" if std else "0D"
+
+        return features.mapped(z_score)

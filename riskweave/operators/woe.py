@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, collect_bounded, small_frame
-from riskweave.functions.constants import by_slot, constant
-from riskweave.functions.numbers import cuts_below
+from riskweave.functions.constants import by_slot
 from riskweave.operators.binning import BINS, Distribution, quantile_bins, with_bin
 from riskweave.operators.feature_set import FeatureSet
 
@@ -79,6 +78,18 @@ class FeatureCode(NamedTuple):
     def cuts(self) -> Sequence[float]:
         return self.upper_edges[:-1]
 
+    def woe_of(self, value: str) -> str:
+        """SQL that finds the bin of ``value`` by halving, and gives its WOE."""
+
+        def search(low: int, high: int) -> str:
+            if low == high:
+                return f"{self.woes[low]}D"
+            middle = (low + high) // 2
+            below, above = search(low, middle), search(middle + 1, high)
+            return f"if({value} <= {self.upper_edges[middle]}D, {below}, {above})"
+
+        return f"if({value} IS NULL, 0D, {search(0, len(self.woes) - 1)})"
+
 
 _NO_EVIDENCE = FeatureCode((), (0.0,))
 
@@ -125,14 +136,7 @@ class WoeCoding:
 
     def transform(self, features: FeatureSet) -> FeatureSet:
         """Replace every value by the WOE of its bin."""
-        codes = self.of(features.names)
-        table = constant(
-            [{"cuts": code.cuts, "woes": code.woes} for code in codes],
-            "array<struct<cuts: array<double>, woes: array<double>>>",
-        )
-        search = cuts_below("value", "code.cuts", max((len(c.cuts) for c in codes), default=0))
-        woe = f"if(value IS NULL, 0D, code.woes[{search}])"
-        return features.with_values(f"zip_with(features, {table}, (value, code) -> {woe})")
+        return features.mapped(lambda name, value: self.codes.get(name, _NO_EVIDENCE).woe_of(value))
 
     def transform_selected(self, features: FeatureSet) -> FeatureSet:
         """Keep only the features that have bins, and code them."""

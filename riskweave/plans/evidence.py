@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.execution import in_parallel
 from riskweave.operators import binning, screening, woe
 from riskweave.operators.binning import BINS, Distribution
-from riskweave.operators.customer_features import customer_features, features_with_rfm
+from riskweave.operators.customer_features import customer_features, features_with_rfm, rounded
 from riskweave.operators.kmeans import SEGMENTS
 from riskweave.operators.requests import valid_requests
 from riskweave.operators.splits import FOLDS, fold_of
@@ -117,7 +117,7 @@ def request_population_drift(
 def constant_feature_screen(spark: SparkSession, source: str) -> DataFrame:
     """Find the customer features that are constant or too sparse to bin, before any label."""
     features = customer_features(read_transactions(spark, source))
-    return screening.constant_screen(features.keeping().rounded())
+    return screening.constant_screen(rounded(features.keeping()))
 
 
 def store_processed(

@@ -13,7 +13,7 @@ from riskweave.execution import aggregate, output_or_scratch, small_frame
 from riskweave.models import store
 from riskweave.models.scorers import POINTS_AT_EVEN_ODDS, Scorer, answer, points
 from riskweave.operators import requests
-from riskweave.operators.customer_features import customer_features
+from riskweave.operators.customer_features import customer_features, rounded
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.plans import training
 from riskweave.schemas import LABEL, REQUEST_FEATURES
@@ -139,7 +139,7 @@ def answer_bodies(spark: SparkSession, model: Scorer | None, bodies: Iterable[st
 
 def score_customers(model: Scorer | None, customers: FeatureSet) -> DataFrame:
     """Score the rows of ``customer_features``. Without a model they get -1."""
-    return answer(model, customers.rounded()).selectExpr(
+    return answer(model, rounded(customers)).selectExpr(
         "customer_id", "frequency AS transaction_count", "last_start", "risk_probability", LABEL
     )
 

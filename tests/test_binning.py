@@ -84,3 +84,5 @@ def test_new_values_are_coded_with_the_fitted_edges(spark, bins):
     features = feature_set(spark, {"x": [-9, 0, 0.01, 1, 1e9, None], "unbinned": [1] * 6})
     coded = [row.features for row in coding.transform(features).rows.sort("customer_id").collect()]
     assert coded == [[0.5, 0], [0.5, 0], [1.5, 0], [1.5, 0], [bins - 0.5, 0], [0, 0]]
+    one_by_one = coding.with_woe(features.by_slot(), features.names).sort("customer_id", "slot")
+    assert [row.woe for row in one_by_one.collect()] == np.ravel(coded).tolist()

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from riskweave.operators.customer_features import rounded
 from riskweave.plans import features, profiles, profiles_sql
 from riskweave.sources.releases import current
 from riskweave.sources.tables import TRANSACTIONS
@@ -33,9 +34,9 @@ def test_rounding_takes_decimal_halves_away_from_zero(spark):
     draw = np.random.default_rng(0)
     halves = [float(f"{n}.{n % 999_983:06d}5") for n in draw.integers(-(10**7), 10**7, 300)]
     values = [*halves, *draw.normal(0, 10.0 ** draw.integers(-7, 13, 300)).tolist(), 0.1 + 0.2]
-    rounded = feature_set(spark, {"x": values}).rounded().wide().toPandas().x
+    found = rounded(feature_set(spark, {"amount_sum": values})).wide().toPandas().amount_sum
     expected = [float(Decimal(repr(x)).quantize(Decimal("1e-6"), ROUND_HALF_UP)) for x in values]
-    assert rounded.tolist() == expected
+    assert found.tolist() == expected
 
 
 def test_the_wide_table_keeps_look_alike_features_apart(spark, odd_tables, tmp_path):
