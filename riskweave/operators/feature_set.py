@@ -53,12 +53,14 @@ class FeatureSet:
         return self.with_rows(self.rows.withColumn(name, column))
 
     def with_values(self, expression: str) -> "FeatureSet":
+        """The same features, with the array that the SQL ``expression`` gives as their values."""
         return self.with_column("features", F.expr(expression))
 
     def where(self, condition: Column | str) -> "FeatureSet":
         return self.with_rows(self.rows.where(condition))
 
     def keeping(self, *columns: str) -> "FeatureSet":
+        """The features, with only these ``columns`` beside them."""
         return self.with_rows(self.rows.select(*columns, "features"))
 
     def materialized(self) -> "FeatureSet":

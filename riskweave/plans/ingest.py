@@ -1,7 +1,6 @@
 """Bring transactions in: parse the CSV export, merge deliveries, refresh customer statistics."""
 
 import math
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,8 @@ def merge_transaction_deliveries(
     work at most. Merging a delivery again, or out of order, gives the same table.
     """
     tables = KeyedTables(spark, output_or_scratch(spark, output), _KEYS)
-    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs)
+    with_totals = tables.has("customer_totals")
+    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs, with_totals)
     return tables.read("transactions").select(*versions.COLUMNS)
 
 
@@ -56,11 +56,7 @@ def incremental_customer_aggregates(
     Transactions, totals and the list of applied deliveries are committed together.
     """
     tables = KeyedTables(spark, output_or_scratch(spark, output), _KEYS)
-
-    def refresh_totals(changed: DataFrame) -> None:
-        tables.upsert("customer_totals", _changed_totals(tables, changed))
-
-    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs, refresh_totals)
+    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs, with_totals=True)
     return statistics(tables.read("customer_totals"))
 
 
@@ -71,19 +67,17 @@ def store_export(release: Release, source: str) -> DataFrame:
 
 
 def _apply_deliveries(
-    tables: KeyedTables,
-    transactions: DataFrame,
-    runs: int,
-    follow_up: Callable[[DataFrame], None] = lambda changed: None,
+    tables: KeyedTables, transactions: DataFrame, runs: int, with_totals: bool
 ) -> None:
-    """Merge the new and the grown deliveries, and ``follow_up`` on the changes in each commit."""
+    """Merge the deliveries that are new or have grown, and keep the customer totals in step."""
     sizes = transactions.groupBy("load_date").count()
     sizes = dict(collect_bounded(sizes, _DAYS_IN_CALENDAR, "deliveries"))
     applied = tables.progress.get("deliveries", {})
     pending = sorted(day for day, size in sizes.items() if applied.get(str(day)) != size)
     per_run = max(math.ceil(len(pending) / runs), 1)
     groups = [pending[first : first + per_run] for first in range(0, len(pending), per_run)]
-    if not groups and not tables.has("transactions"):
+    if not groups and not tables.has("customer_totals" if with_totals else "transactions"):
+        # A run without deliveries still creates the tables.
         groups = [[]]
 
     for days in groups:
@@ -95,7 +89,9 @@ def _apply_deliveries(
             stored = possibly_among(stored, delivered, "transaction_id")
         changed = versions.changes(delivered, stored, earliest=min(days, default=date.max))
         with tables.commit({"deliveries": applied}):
-            follow_up(tables.upsert("transactions", changed))
+            changed = tables.upsert("transactions", changed)
+            if with_totals:
+                tables.upsert("customer_totals", _changed_totals(tables, changed))
 
 
 def _changed_totals(tables: KeyedTables, changed: DataFrame) -> DataFrame:

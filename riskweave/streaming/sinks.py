@@ -1,5 +1,6 @@
 """Run a stream into stored tables, with every micro-batch applied exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.execution import is_local, output_or_scratch, small_frame
+from riskweave.sources import files
 from riskweave.sources.keyed import KeyedTables
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -37,14 +39,18 @@ def keep_current(
     """Upsert the ``changes`` of every micro-batch into a stored ``table``, and return the table.
 
     A commit records its batch number, so a batch that is replayed after a stop is applied once.
+    A stream that has lost its progress would number its batches anew, so it is refused.
     """
     spark = stream.sparkSession
     output = output_or_scratch(spark, output)
     tables = KeyedTables(spark, output, {table: key})
 
     def apply(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(files.read_text(spark, f"{output}/progress/metadata"))["id"]
+        if tables.progress.get("stream", stream_id) != stream_id:
+            raise RuntimeError(f"The progress under {output} is not that of the tables there.")
         if number > tables.progress.get("batch", -1):
-            with tables.commit({"batch": number}):
+            with tables.commit({"stream": stream_id, "batch": number}):
                 tables.upsert(table, changes(batch, tables).withColumn("action", F.lit(action)))
         else:
             # The stream's own state only advances when the batch is computed.

@@ -120,3 +120,12 @@ def test_a_stopped_refresh_leaves_the_tables_and_resumes(spark, odd_tables, tmp_
 
     resumed = ingest.incremental_customer_aggregates(spark, source, output, runs=1)
     assert_same_rows(resumed, run_sql(ingest_sql.INCREMENTAL_CUSTOMER_AGGREGATES, odd_tables))
+
+
+def test_totals_stay_in_step_when_both_jobs_share_a_location(spark, odd_tables, tmp_path):
+    output = str(tmp_path / "out")
+    for days in ((1, 2, 3, 4), (5, 6, 7, 8)):
+        source = write_table(tmp_path, TRANSACTIONS, _deliveries(*days))
+        ingest.merge_transaction_deliveries(spark, source, output, runs=1)
+        totals = ingest.incremental_customer_aggregates(spark, source, output)
+    assert_same_rows(totals, run_sql(ingest_sql.INCREMENTAL_CUSTOMER_AGGREGATES, odd_tables))

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,13 +82,20 @@ def test_a_running_stream_picks_up_new_files(spark, odd_tables, tmp_path):
         try:
             for batch, file in enumerate(staged.iterdir()):
                 (tmp_path / TRANSACTIONS.file_name / file.name).symlink_to(file)
-                _wait_until(lambda: KeyedTables(spark, output).progress == {"batch": batch})
+                _wait_until(lambda: KeyedTables(spark, output).progress.get("batch") == batch)
         finally:
             for query in spark.streams.active:
                 query.stop()
         assert_same_rows(job.result(), run_sql(transactions_sql.STREAM_CUSTOMER_RFM, odd_tables))
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, odd_tables, tmp_path):
+    transactions.stream_customer_rfm(spark, odd_tables, str(tmp_path / "whole"))
+    copytree(tmp_path / "whole", tmp_path / "tables", ignore=ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="is not that of the tables"):
+        transactions.stream_customer_rfm(spark, odd_tables, str(tmp_path / "tables"))
+
+
 def test_export_lines_are_stored_once_over_several_runs(spark, odd_tables, tmp_path):
     for rows in _arrivals(odd_tables, EXPORT_LINES):
         source = write_table(tmp_path, EXPORT_LINES, rows)
