@@ -35,7 +35,7 @@ class TooLargeError(ValueError):
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,13 +67,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def size_in_bytes(frame: DataFrame) -> int:
+    """The size of ``frame`` as Spark estimates it, without reading a row."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def tasks_for(frame: DataFrame) -> int | None:
     """How many tasks costly work on a small table deserves; ``None`` for a large table.
 
     Spark sizes tasks by bytes, which leaves most cores idle on a few well-compressed megabytes.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = size_in_bytes(frame)
     is_small = size < cores * _SMALL_BYTES_PER_CORE
     return min(size // MIN_BYTES_PER_TASK + 1, cores) if is_small else None
 

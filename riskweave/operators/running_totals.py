@@ -32,7 +32,7 @@ def running_totals(
     """
     # The ranges come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(in_slices(frame, groups, order))
-    slices = sliced.rdd.getNumPartitions()
+    slices = 1 + (sliced.agg(F.max(SLICE)).first()[0] or 0)
     piece = [SLICE, *groups]
 
     in_piece = Window.partitionBy(*piece).orderBy(*order)

@@ -27,7 +27,7 @@ class KeyedTables:
     """Tables at one ``location`` that change together. ``keys`` names each one's non-null key."""
 
     def __init__(self, spark: SparkSession, location: str, keys: Mapping[str, str] | None = None):
-        self._spark, self._location = spark, location
+        self._spark, self.location = spark, location
         self._release = find_current(spark, location)
         self._keys = dict(keys or self._note("keys"))
 
@@ -42,7 +42,7 @@ class KeyedTables:
     def read(self, table: str) -> DataFrame:
         """The current rows of ``table``."""
         if not self.has(table):
-            raise FileNotFoundError(f"No table {table!r} has been stored at {self._location}.")
+            raise FileNotFoundError(f"No table {table!r} has been stored at {self.location}.")
         latest = self._latest_rows(table, self._note("parts")[table])
         return latest.where("action != 'delete'").drop("action")
 
@@ -51,7 +51,7 @@ class KeyedTables:
         """Publish the block's upserts together with ``progress``, or nothing if it fails."""
         earlier = self._release
         try:
-            with publish(self._spark, self._location) as release:
+            with publish(self._spark, self.location) as release:
                 parts = dict(self._note("parts"))
                 release.notes.update(keys=self._keys, parts=parts, progress=progress)
                 release.schemas.update(earlier.schemas if earlier else {})
@@ -109,4 +109,4 @@ class KeyedTables:
 
     def _path(self, part: Part) -> str:
         number, name = part
-        return f"{release_folder(self._location, number)}/{name}"
+        return f"{release_folder(self.location, number)}/{name}"

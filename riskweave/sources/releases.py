@@ -50,9 +50,15 @@ class Release:
         schema = StructType.fromJson(self.schemas[name])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """Store ``frame`` as Parquet and return the stored copy."""
-        frame.write.partitionBy(*partition_by).parquet(self.path(name))
+        frame.write.options(**options or {}).partitionBy(*partition_by).parquet(self.path(name))
         self.schemas[name] = frame.schema.jsonValue()
         return self.read(name)
 

@@ -36,11 +36,13 @@ class Table:
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(source)).select(*self.schema.names)
 
-    def stream(self, spark: SparkSession, source: str) -> DataFrame:
-        """The table's files as they arrive, in micro-batches sized to the cluster."""
+    def stream(self, spark: SparkSession, source: str, in_one_batch: bool = False) -> DataFrame:
+        """The table's files as they arrive, in batches sized to the cluster or of all that wait."""
         parent, slash, name = self.path(source).rpartition("/")
         batch_bytes = spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = spark.readStream.schema(self.schema)
+        if not in_one_batch:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A plain path has to be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 

@@ -27,23 +27,15 @@ def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str |
         query.stop()
 
 
-def keep_current(
-    stream: DataFrame,
-    table: str,
-    key: str,
-    output: str | None,
-    every: str | None,
-    changes: Callable[[DataFrame, KeyedTables], DataFrame] = lambda batch, tables: batch,
-    action: str = "update",
-) -> DataFrame:
-    """Upsert the ``changes`` of every micro-batch into a stored ``table``, and return the table.
+def commit_batches(
+    stream: DataFrame, tables: KeyedTables, record: Callable[[DataFrame], None], every: str | None
+) -> None:
+    """Let ``record`` upsert every micro-batch into ``tables``, each within one commit.
 
-    A commit records its batch number, so a batch that is replayed after a stop is applied once.
+    A commit notes its batch number, so a batch that is replayed after a stop is applied once.
     A stream that has lost its progress would number its batches anew, so it is refused.
     """
-    spark = stream.sparkSession
-    output = output_or_scratch(spark, output)
-    tables = KeyedTables(spark, output, {table: key})
+    spark, output = stream.sparkSession, tables.location
 
     def apply(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_text(spark, f"{output}/progress/metadata"))["id"]
@@ -51,12 +43,31 @@ def keep_current(
             raise RuntimeError(f"The progress under {output} is not that of the tables there.")
         if number > tables.progress.get("batch", -1):
             with tables.commit({"stream": stream_id, "batch": number}):
-                tables.upsert(table, changes(batch, tables).withColumn("action", F.lit(action)))
+                record(batch)
         else:
             # The stream's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     run(spark, stream.writeStream.outputMode("update").foreachBatch(apply), output, every)
+
+
+def keep_current(
+    stream: DataFrame,
+    table: str,
+    key: str,
+    output: str | None,
+    every: str | None,
+    changes: Callable[[DataFrame, KeyedTables], DataFrame] = lambda batch, tables: batch,
+    action: str = "update",
+) -> DataFrame:
+    """Upsert the ``changes`` of every micro-batch into a stored ``table``, and return the table."""
+    spark = stream.sparkSession
+    tables = KeyedTables(spark, output_or_scratch(spark, output), {table: key})
+
+    def record(batch: DataFrame) -> None:
+        tables.upsert(table, changes(batch, tables).withColumn("action", F.lit(action)))
+
+    commit_batches(stream, tables, record, every)
     if not tables.has(table):
         return changes(small_frame(spark, [], stream.schema), tables)
     return tables.read(table)
@@ -66,14 +77,17 @@ def keep_current(
 def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """While a stream starts, fill in the state settings that the session leaves open.
 
-    State has a row per customer or request, so it is kept on disk. Its partitions are fixed for the
-    life of the stream, and every core should get one.
+    State has a row per customer or request, so it is kept on disk. An executor's stores share one
+    memory budget and reserve no disk ahead. Their number is fixed for the life of the stream, and
+    every core should get one.
     """
     cores = spark.sparkContext.defaultParallelism
     partitions = "spark.sql.shuffle.partitions"
     settings = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
+        f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": True,
+        f"{_STATE_STORE}.rocksdb.allowFAllocate": False,
         partitions: cores if is_local(spark) else max(cores, int(spark.conf.get(partitions))),
     }
     unset = [name for name in settings if spark.conf.get(name, None) is None]
