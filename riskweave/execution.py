@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskweave.errors import TooLargeError
+
 MAX_BROADCAST_ROWS = 250_000
 MAX_PARALLEL_JOBS = 8
 # How many partial sums are added up in one place.
@@ -29,10 +31,6 @@ T = TypeVar("T")
 Sums = Sequence[np.ndarray]
 
 
-class TooLargeError(ValueError):
-    """A table that has to fit on one machine, such as a model's parameters, does not."""
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -113,6 +111,11 @@ def fits_broadcast(rows: int) -> bool:
     return rows <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
+    """A stored, narrow ``frame``, marked for broadcast if its number of ``rows`` allows that."""
+    return F.broadcast(frame) if fits_broadcast(frame.count() if rows is None else rows) else frame
+
+
 def broadcast_model(spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of checked size. Tasks call the result to get their copy."""
     pickled, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(model)), []

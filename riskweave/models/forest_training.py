@@ -22,13 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskweave.execution import (
-    TooLargeError,
-    aggregate,
-    broadcast_model,
-    materialize,
-    sum_over_batches,
-)
+from riskweave.errors import TooLargeError
+from riskweave.execution import aggregate, broadcast_model, materialize, sum_over_batches
 from riskweave.functions.constants import by_slot
 from riskweave.models.forest import IN_CROWN, MAX_CROWN_NODES
 from riskweave.models.gini import NodeCounts
@@ -143,7 +138,7 @@ class ForestTrainer:
         wanted = self._rows * len(crown.tops) // _SAMPLE_ROWS_PER_TASK
         most = min(int(group_of.max(initial=0)) + 1, _MAX_TASKS)
         tasks = min(max(wanted, spark.sparkContext.defaultParallelism), most)
-        dealt = self._blocks.mapInArrow(deal, "group_no int, records binary")
+        dealt = self._blocks.mapInArrow(deal, "group_no int, size bigint, records binary")
         spread = dealt.repartitionById(tasks, "group_no")
         return spread.groupBy("group_no").applyInArrow(grow, schema)
 
@@ -158,7 +153,12 @@ def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -
                 records[column] = batch[column].to_numpy()
             for slot, values in enumerate(as_matrix(batch["features"], len(thresholds)).T):
                 records["codes"][:, slot] = np.searchsorted(thresholds[slot], values)
-            yield pa.record_batch({"size": [len(records)], "records": [records.tobytes()]})
+            # Similar rows side by side, with rising ids, compress best.
+            records = records[
+                np.lexsort([*records["codes"].T[::-1], records["label"], records["fold"]])
+            ]
+            records["id"].sort()
+            yield pa.record_batch({"size": [len(records)], "records": [_compress(records)]})
 
     columns = coded.rows.selectExpr(
         "monotonically_increasing_id() AS id",
@@ -170,8 +170,19 @@ def _pack(coded: FeatureSet, thresholds: Sequence[Sequence[float]], seed: int) -
     return columns.mapInArrow(pack, "size bigint, records binary")
 
 
+def _compress(records: np.ndarray) -> bytes:
+    """The ``records`` column by column, entropy-coded: a code takes about two bits."""
+    columns = records.view(np.uint8).reshape(len(records), records.itemsize).T
+    return pa.compress(columns.tobytes(), "zstd", asbytes=True)
+
+
 def _unpack(blocks: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks["records"].to_pylist()), record_type(width))
+    record = record_type(width)
+    columns = [
+        np.frombuffer(pa.decompress(packed, size * record.itemsize, "zstd"), "u1").reshape(-1, size)
+        for size, packed in zip(blocks["size"].to_pylist(), blocks["records"].to_pylist())
+    ]
+    return np.frombuffer(np.hstack(columns).T.tobytes(), record)
 
 
 def _in_steps(tops: np.ndarray, rows: int) -> list[np.ndarray]:
@@ -228,10 +239,10 @@ def _parcels(crown: Growth, group_of: np.ndarray, records: np.ndarray) -> Iterat
         is_needed = is_shared[reached]
         is_needed[crown.sample(records, top).row] = True
         rows = np.flatnonzero(is_needed & (group_at[reached] >= 0))
-        rows = rows[reached[rows].argsort()]
-        nodes, starts = np.unique(reached[rows], return_index=True)
-        parcels = [parcel.tobytes() for parcel in np.split(records.take(rows), starts)[1:]]
-        yield pa.record_batch({"group_no": group_at[nodes], "records": pa.array(parcels, "binary")})
+        rows = rows[reached[rows].argsort(kind="stable")]
+        nodes, starts, counts = np.unique(reached[rows], return_index=True, return_counts=True)
+        parcels = pa.array(map(_compress, np.split(records.take(rows), starts)[1:]), "binary")
+        yield pa.record_batch({"group_no": group_at[nodes], "size": counts, "records": parcels})
 
 
 def _nodes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:

@@ -22,9 +22,13 @@ _DRAWS = _POISSON_CDF.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astyp
 
 
 def record_type(width: int) -> np.dtype:
-    """A training row: a unique id, the hash that seeds its draws, and one code per feature."""
+    """A training row: a unique id, the hash that seeds its draws, and one code per feature.
+
+    Sixteen bits of hash keep the row small. The rows that share them are an arbitrary 1 in 65,536,
+    so drawing them together leaves the variance of a bootstrap sample as it is.
+    """
     codes = ("codes", np.uint8, (width,))
-    return np.dtype([("id", "i8"), ("hash", "i8"), ("label", "u1"), ("fold", "u1"), codes])
+    return np.dtype([("id", "i8"), ("hash", "u2"), ("label", "u1"), ("fold", "u1"), codes])
 
 
 class Rules:
