@@ -20,7 +20,7 @@ from riskweave.plans import (
 )
 from riskweave.session import create_session
 from riskweave.sources.releases import publish
-from riskweave.streaming import requests, transactions
+from riskweave.streaming import outcomes, requests, transactions
 
 Job = Callable[..., DataFrame]
 
@@ -30,6 +30,7 @@ _OPTIONS = {
     "segments": {"type": int, "help": "how many segments to cluster the customers into"},
     "seed": {"type": int, "help": "the seed of the clustering"},
     "bins": {"type": int, "help": "how many quantile bins to cut each feature into"},
+    "for_requests": {"action": "store_true", "help": "use only the features that a request holds"},
     "runs": {"type": int, "help": "in how many commits to apply the new deliveries"},
     "every": {"help": "keep running, and look for new input at this interval, such as '1 minute'"},
 }
@@ -39,7 +40,7 @@ def jobs() -> dict[str, Job]:
     """All jobs by name: the public functions that take a session and a source."""
     return {
         name: function
-        for module in (*_PLANS, transactions, requests)
+        for module in (*_PLANS, transactions, requests, outcomes)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -75,6 +76,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="where to publish; by default in scratch space")
         for option in inspect.signature(job).parameters:
             if option in _OPTIONS:
-                command.add_argument(f"--{option}", **_OPTIONS[option])
+                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser

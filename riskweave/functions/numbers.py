@@ -13,6 +13,11 @@ def sum_or_zero(value: str) -> str:
     return f"coalesce(sum({value}), 0)"
 
 
+def is_finite(value: str) -> str:
+    """Whether a number is neither infinite nor NaN; null for null."""
+    return f"abs({value}) < double('Infinity')"
+
+
 def spread(value: str) -> dict[str, str]:
     """Aggregates for the mean, sample deviation, minimum and maximum of the non-null values.
 

@@ -10,20 +10,23 @@ walk the crown and are then shuffled to the bundles they reach.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import TooLargeError, aggregate, broadcast_model, materialize
+from riskweave.errors import ModelUnavailableError, TooLargeError
+from riskweave.execution import aggregate, broadcast_model, materialize
 from riskweave.functions.constants import constant
 from riskweave.models.trees import ROOT, Trees, mean_share, node_keys, positions
 from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
 from riskweave.operators.running_totals import running_totals
 
-MAX_BROADCAST_NODES = 1_000_000
+# A linked node takes 40 bytes, and a broadcast forest at most 128 MB.
+MAX_BROADCAST_NODES = (128 << 20) // 40
 MAX_CROWN_NODES = 8_000_000
 NODES_PER_BUNDLE = 500_000
 ROWS_PER_BUNDLE_COPY = 500_000
@@ -31,6 +34,9 @@ ROWS_PER_BUNDLE_COPY = 500_000
 IN_CROWN = ""
 _NODE_COLUMNS = ("tree_id", "node_path", "feature", "threshold", "risk_share")
 
+# From trees, feature values, rows and their starting nodes to some sums of votes per row.
+Tally = Callable[[Trees, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 class Forest:
     """A stored table of ``nodes`` that tests the features ``names``."""
@@ -41,28 +47,40 @@ class Forest:
         self._crown = None if nodes.count() <= MAX_BROADCAST_NODES else _checked_crown(self.nodes)
         top = (nodes.select(*_NODE_COLUMNS) if self._crown is None else self._crown).toArrow()
         if top["risk_share"].null_count:
-            raise ValueError("a node has no risk share")
+            raise ModelUnavailableError("a node has no risk share")
         trees = Trees.link(top, self.names)
-        self.tree_count = len(trees.roots)
+        self.tree_count, self._root_votes = len(trees.roots), int(trees.votes[trees.roots].sum())
         index = None if self._crown is None else top.select(["tree_id", "node_path", "bundle"])
         self._shared = broadcast_model(nodes.sparkSession, (trees, index))
 
     def probabilities(self, features: FeatureSet) -> DataFrame:
         """Replace each row's features by its ``probability`` of high risk."""
+        probability = mean_share(f"({self._root_votes} + gains[0])", self.tree_count)
+        walked = self._walk(features, Trees.gains, 1)
+        return walked.selectExpr(*features.other_columns, f"{probability} AS probability")
+
+    def contributions(self, features: FeatureSet) -> DataFrame:
+        """Replace each row's features by their ``contributions``, followed by the roots' mean."""
+        width = len(self.names)
+        votes = f"array_append(slice(gains, 1, {width}), {self._root_votes}L)"
+        shares = f"transform({votes}, votes -> {mean_share('votes', self.tree_count)})"
+        walked = self._walk(features, Trees.gains_by_feature, max(width, 1))
+        return walked.selectExpr(*features.other_columns, f"{shares} AS contributions")
+
+    def _walk(self, features: FeatureSet, tally: Tally, columns: int) -> DataFrame:
+        """Add the array ``gains``: the ``columns`` of ``tally``, summed over all trees."""
         shared, width = self._shared, len(self.names)
 
-        @F.arrow_udf("bigint")
-        def votes_at_top(batch: pa.Array) -> pa.Array:
-            (trees, _), values = shared(), _values(batch, width)
-            return pa.array(sum(trees.votes[trees.ends(values, root)] for root in trees.roots))
+        @F.arrow_udf("array<bigint>")
+        def gains_at_top(batch: pa.Array) -> pa.Array:
+            (trees, _), values, rows = shared(), _values(batch, width), np.arange(len(batch))
+            starts = (np.full(len(rows), root) for root in trees.roots)
+            return as_lists(sum(tally(trees, values, rows, start) for start in starts))
 
-        voted = features.select(self.names).rows.withColumn("votes", votes_at_top("features"))
-        if self._crown is not None:
-            voted = self._add_votes_of_branches(voted)
-        probability = mean_share("votes", self.tree_count)
-        return voted.selectExpr(*features.other_columns, f"{probability} AS probability")
+        walked = features.select(self.names).rows.withColumn("gains", gains_at_top("features"))
+        return walked if self._crown is None else self._walk_branches(walked, tally, columns)
 
-    def _add_votes_of_branches(self, rows: DataFrame) -> DataFrame:
+    def _walk_branches(self, rows: DataFrame, tally: Tally, columns: int) -> DataFrame:
         shared, names = self._shared, self.names
 
         @F.arrow_udf("array<bigint>")
@@ -76,21 +94,29 @@ class Forest:
             values = _values(arrived["features"].combine_chunks(), len(names))
             entrance = positions(node_keys(index), node_keys(nodes))
             is_present = np.isin(index["tree_id"].take(crown.roots), nodes["tree_id"].unique())
-            votes = np.zeros(len(values), np.int64)
+            gains = np.zeros((len(values), columns), np.int64)
             for root in crown.roots[is_present]:
                 starts = entrance[crown.ends(values, root)]
                 entering = np.flatnonzero(starts >= 0)
-                ends = bundle.splits.walk(values, entering, starts[entering])
-                votes[entering] += bundle.votes[ends]
-            return pa.table({"_row": arrived["_row"], "votes": votes})
+                gains[entering] += tally(bundle, values, entering, starts[entering])
+            return pa.table({"_row": arrived["_row"], "gains": as_lists(gains)})
 
         bundles = F.array_remove(F.array_distinct(bundles_reached("features")), -1)
         routes = {"_row": F.monotonically_increasing_id(), "bundles": bundles}
         routed = materialize(rows.withColumns(routes))
-        votes = self._meet_bundles(routed).applyInArrow(walk_bundle, "_row bigint, votes bigint")
-        below = aggregate(votes, ["_row"], below="sum(votes)")
-        summed = F.expr("votes + coalesce(below, 0)")
-        return routed.join(below, "_row", "left").withColumn("votes", summed)
+        gains = self._meet_bundles(routed).applyInArrow(walk_bundle, "_row long, gains array<long>")
+        sums = ", ".join(f"sum(gains[{column}])" for column in range(columns))
+        below = aggregate(gains, ["_row"], below=f"array({sums})")
+        summed = F.expr("coalesce(zip_with(gains, below, (top, rest) -> top + rest), gains)")
+        return routed.join(below, "_row", "left").withColumn("gains", summed)
+
+    @cached_property
+    def _bundled(self) -> DataFrame:
+        """The nodes of the branches with their ``bundle``, stored once for all calls."""
+        tops = self._crown.where("bundle >= 0").selectExpr(
+            "tree_id", "node_path AS branch", "bundle"
+        )
+        return materialize(self.nodes.join(tops, ["tree_id", "branch"]).drop("branch"))
 
     def _meet_bundles(self, routed: DataFrame):
         """Cogroup the rows with the bundles they reach. A busy bundle is copied to more tasks."""
@@ -99,28 +125,25 @@ class Forest:
         loads = sent.groupBy("bundle").count().collect()
         needed = {bundle: math.ceil(load / ROWS_PER_BUNDLE_COPY) for bundle, load in loads}
         copies = f"{constant(needed, 'map<string, int>')}[string(bundle)]"
-        stubs = self._crown.where("bundle >= 0")
-        tops = stubs.selectExpr("tree_id", "node_path AS branch", "bundle")
-        bundled = self.nodes.join(tops, ["tree_id", "branch"]).selectExpr(
-            *_NODE_COLUMNS, "bundle", f"explode(sequence(0, {copies} - 1)) AS copy"
-        )
+        bundled = self._bundled.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
         dealt = sent.selectExpr("*", f"int(pmod(xxhash64(_row), {copies})) AS copy")
         return dealt.groupBy("bundle", "copy").cogroup(bundled.groupBy("bundle", "copy"))
 
 
 def _checked_crown(nodes: DataFrame) -> DataFrame:
-    """The crown, and for every branch a stub: a leaf without vote that names its ``bundle``."""
+    """The crown, and for every branch a stub: its top as a leaf that names its ``bundle``."""
     in_crown = f"branch = '{IN_CROWN}'"
     branches = aggregate(
         nodes.where(f"NOT {in_crown}"),
         ["tree_id", "branch"],
         size="count(*)",
         has_top="any(node_path = branch)",
+        risk_share="max(risk_share) FILTER (WHERE node_path = branch)",
     ).where("has_top")
     stubs = running_totals(branches, [], ["tree_id", "branch"], ["size"]).selectExpr(
         "tree_id",
         "branch AS node_path",
-        "0D AS risk_share",
+        "risk_share",
         "size",
         f"(size_running - size) div {NODES_PER_BUNDLE} AS bundle",
     )

@@ -1,6 +1,5 @@
 """The two kinds of risk model. Both take raw features and do their own coding."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,19 +8,19 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.errors import ModelMismatchError
 from riskweave.execution import small_frame
-from riskweave.functions.constants import constant
+from riskweave.functions.constants import by_slot, constant
 from riskweave.models.forest import Forest
 from riskweave.models.logistic import LogisticFit
 from riskweave.operators.binning import Distribution, Edges, count_bins
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.metrics import predicted_label
 from riskweave.operators.woe import WoeCoding
-from riskweave.schemas import LABEL, LOGISTIC_REGRESSION, RANDOM_FOREST
-
-log = logging.getLogger(__name__)
+from riskweave.schemas import LABEL, LOGISTIC_REGRESSION, RANDOM_FOREST, built_name
 
 INTERCEPT = "intercept"
+BASELINE = "baseline"
 MODEL_NOT_LOADED = "Model not loaded"
 POINTS_AT_EVEN_ODDS = 600
 POINTS_TO_HALVE_ODDS = 20
@@ -72,7 +71,10 @@ class Scorecard:
         )
 
     def points_table(self, labelled: FeatureSet) -> DataFrame:
-        """What each bin adds to a credit score, and the ``labelled`` customers in it."""
+        """What each bin adds to a credit score, and the ``labelled`` customers in it.
+
+        The row ``intercept`` holds the points that every customer starts from.
+        """
         codes = dict(zip(self.features, self.coding.of(self.features)))
         edges = {
             slot: Edges([None, *code.cuts, None], code.cuts)
@@ -81,12 +83,20 @@ class Scorecard:
         }
         terms = {name: [self.weights[name] * woe for woe in codes[name].woes] for name in codes}
         term = f"{constant(terms, 'map<string, array<double>>')}[feature][bin_no - 1]"
-        return count_bins(Distribution.of(_inputs(self, labelled)), edges).selectExpr(
+        bins = count_bins(Distribution.of(_inputs(self, labelled)), edges).selectExpr(
             "* EXCEPT (weight, bad)",
             f"{points(term)} AS points",
             "weight AS customers",
             "try_divide(bad, weight) AS bad_rate",
         )
+        base = labelled.rows.selectExpr(
+            f"'{INTERCEPT}' AS feature",
+            "1 AS bin_no",
+            f"{POINTS_AT_EVEN_ODDS} + {points(f'{self.intercept}D')} AS points",
+            "count(*) AS customers",
+            f"avg({LABEL}) AS bad_rate",
+        )
+        return bins.unionByName(base, allowMissingColumns=True)
 
     @property
     def _contributions(self) -> str:
@@ -110,6 +120,21 @@ class ForestScorer:
         """Replace each row's coded features by its ``probability``."""
         return self.forest.probabilities(coded)
 
+    def explain(self, features: FeatureSet) -> DataFrame:
+        """Per row, the ``contribution`` of every raw feature and of the baseline.
+
+        They add up to the row's probability.
+        """
+        inputs = _inputs(self, features.with_column("raw", F.col("features")))
+        rows = self.forest.contributions(self.coding.transform(inputs) if self.coding else inputs)
+        places = constant([*inputs.slots_of(features.names), len(self.features)], "array<int>")
+        return rows.selectExpr("*", f"posexplode({places}) AS (slot, place)").selectExpr(
+            *features.other_columns,
+            f"{by_slot([*features.names, BASELINE], 'string')} AS feature",
+            "get(raw, slot) AS feature_value",
+            "coalesce(contributions[place], 0D) AS contribution",
+        )
+
 
 Scorer = Scorecard | ForestScorer
 
@@ -146,10 +171,21 @@ def points(log_odds: str) -> str:
     return f"-{POINTS_TO_HALVE_ODDS} * {log_odds} / {math.log(2)}D"
 
 
+def require_inputs(model: Scorer, names: Sequence[str]) -> None:
+    """Refuse a model that could not score the raw features ``names`` as it was trained to."""
+    if model.coding and model.coding.is_for_coded_input:
+        raise ModelMismatchError(
+            "The model was trained on a table that was coded elsewhere. Its bins are unknown, so "
+            "it scores coded features only; train on the output of build_processed_dataset."
+        )
+    available = set(map(built_name, names))
+    if absent := [name for name in model.features if built_name(name) not in available]:
+        raise ModelMismatchError(
+            f"The model needs the features {', '.join(absent)}, which this input lacks. To answer "
+            "requests, train on a table that was built with for_requests."
+        )
+
+
 def _inputs(model: Scorer, features: FeatureSet) -> FeatureSet:
-    slots = zip(model.features, features.slots_of(model.features))
-    if absent := [name for name, slot in slots if slot is None]:
-        if model.coding is None:
-            raise ValueError(f"The model needs the features {', '.join(absent)}.")
-        log.warning("Scoring without evidence from the absent features %s", ", ".join(absent))
+    require_inputs(model, features.names)
     return features.select(model.features)

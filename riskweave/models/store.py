@@ -5,6 +5,7 @@ the tables ``saved_forest``, ``saved_woe_bins`` and ``saved_weights``. In such a
 belong to the scorecard, a missing weight counts as 0, and the forest reads raw request features.
 """
 
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,9 +14,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.errors import ModelUnavailableError
 from riskweave.execution import MAX_BROADCAST_ROWS, collect_bounded
 from riskweave.models.forest import Forest
-from riskweave.models.scorers import INTERCEPT, ForestScorer, Scorecard, Scorer
+from riskweave.models.scorers import INTERCEPT, ForestScorer, Scorecard, Scorer, require_inputs
 from riskweave.operators.woe import WoeCoding
 from riskweave.schemas import LOGISTIC_REGRESSION, RANDOM_FOREST, REQUEST_FEATURES
 from riskweave.sources.releases import Release, find_current
@@ -23,9 +25,10 @@ from riskweave.sources.tables import SAVED_BINS, SAVED_FOREST, SAVED_WEIGHTS
 
 log = logging.getLogger(__name__)
 
-
-class ModelUnavailableError(RuntimeError):
-    """A saved model is absent or broken."""
+# What Spark says of a table that is missing or damaged, as opposed to one that it failed to reach.
+_ABSENT_OR_DAMAGED = (
+    "PATH_NOT_FOUND", "is not a Parquet file", "PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+)
 
 
 def save_scorecard(release: Release, scorecard: Scorecard) -> None:
@@ -35,7 +38,7 @@ def save_scorecard(release: Release, scorecard: Scorecard) -> None:
         SAVED_WEIGHTS.path(LOGISTIC_REGRESSION): scorecard.weight_table(release.spark),
     }
     release.write_all(tables)
-    _note_model(release, LOGISTIC_REGRESSION, scorecard.features)
+    _note_model(release, LOGISTIC_REGRESSION, scorecard.features, scorecard.coding)
 
 
 def save_forest(
@@ -44,7 +47,7 @@ def save_forest(
     """Add a forest and the coding of its features to ``release``; return the stored nodes."""
     forest, bins = SAVED_FOREST.path(RANDOM_FOREST), SAVED_BINS.path(RANDOM_FOREST)
     release.write_all({forest: nodes, bins: coding.to_table(release.spark)})
-    _note_model(release, RANDOM_FOREST, names)
+    _note_model(release, RANDOM_FOREST, names, coding)
     return release.read(forest)
 
 
@@ -57,11 +60,14 @@ def load_scorecard(spark: SparkSession, location: str) -> Scorecard:
     """The scorecard at a model location."""
     with _loading(LOGISTIC_REGRESSION, location):
         release = find_current(spark, location)
+        features = _note(release, LOGISTIC_REGRESSION) if release else REQUEST_FEATURES
         folder = release.path(LOGISTIC_REGRESSION) if release else location
-        table = SAVED_WEIGHTS.read(spark, folder)
-        weights = {f: float(w) for f, w in collect_bounded(table, MAX_BROADCAST_ROWS, "weights")}
-        coding = WoeCoding.from_table(SAVED_BINS.read(spark, folder))
-        features = release.notes[LOGISTIC_REGRESSION] if release else REQUEST_FEATURES
+        weights = dict(
+            collect_bounded(SAVED_WEIGHTS.read(spark, folder), MAX_BROADCAST_ROWS, "weights")
+        )
+        if None in weights.values():
+            raise ModelUnavailableError("a weight is null")
+        coding = _load_coding(SAVED_BINS.read(spark, folder), release)
         if release:
             _require(features, coding.codes, "bins")
             _require([*features, INTERCEPT], weights, "weights")
@@ -73,14 +79,14 @@ def load_forest(spark: SparkSession, location: str) -> ForestScorer:
     """The forest at a model location."""
     with _loading(RANDOM_FOREST, location):
         if release := find_current(spark, location):
-            features = release.notes[RANDOM_FOREST]
-            coding = WoeCoding.from_table(release.read(SAVED_BINS.path(RANDOM_FOREST)))
+            features = _note(release, RANDOM_FOREST)
+            coding = _load_coding(release.read(SAVED_BINS.path(RANDOM_FOREST)), release)
             _require(features, coding.codes, "bins")
             forest = Forest(release.read(SAVED_FOREST.path(RANDOM_FOREST)), features)
         else:
             forest, coding = Forest(SAVED_FOREST.read(spark, location), REQUEST_FEATURES), None
         if not forest.tree_count:
-            raise ValueError("no tree has a root")
+            raise ModelUnavailableError("no tree has a root")
         return ForestScorer(forest, coding)
 
 
@@ -88,35 +94,56 @@ def load_model(spark: SparkSession, location: str) -> Scorer:
     """The model that the training job preferred; the forest if the location is a plain folder."""
     with _loading("model", location, quiet=True):
         release = find_current(spark, location)
-        preferred = release.notes["preferred"] if release else RANDOM_FOREST
+        preferred = _note(release, "preferred") if release else RANDOM_FOREST
     return (load_forest if preferred == RANDOM_FOREST else load_scorecard)(spark, location)
 
 
-def try_load_model(spark: SparkSession, location: str) -> Scorer | None:
-    """Like ``load_model``, for jobs that answer with an error rather than stop."""
+def try_load_model(
+    spark: SparkSession, location: str, inputs: Sequence[str] | None = None
+) -> Scorer | None:
+    """Like ``load_model``, but ``None`` if the model is absent, damaged or without a rooted tree.
+
+    Any other failure, such as one of storage or a size limit, is raised: replies that say "not
+    loaded" would replace good ones. So is a model that cannot score these raw ``inputs``.
+    """
     try:
-        return load_model(spark, location)
+        model = load_model(spark, location)
     except ModelUnavailableError as error:
         log.error("%s", error)
         return None
+    require_inputs(model, model.features if inputs is None else inputs)
+    return model
+
+
+def _note_model(release: Release, name: str, features: Sequence[str], coding: WoeCoding) -> None:
+    release.notes.update({name: list(features), "is_for_coded_input": coding.is_for_coded_input})
+    prefer(release, name)
+
+
+def _note(release: Release, name: str) -> str | list[str]:
+    if name not in release.notes:
+        raise ModelUnavailableError(f"{release.folder} holds none")
+    return release.notes[name]
 
 
-def _note_model(release: Release, model_name: str, features: Sequence[str]) -> None:
-    release.notes[model_name] = list(features)
-    prefer(release, model_name)
+def _load_coding(bins: DataFrame, release: Release | None) -> WoeCoding:
+    return WoeCoding.from_table(bins, bool(release and release.notes.get("is_for_coded_input")))
 
 
 def _require(features: Sequence[str], found: dict, what: str) -> None:
     if lacking := [feature for feature in features if feature not in found]:
-        raise ValueError(f"no {what} for {', '.join(lacking)}")
+        raise ModelUnavailableError(f"no {what} for {', '.join(lacking)}")
 
 
 @contextmanager
 def _loading(what: str, location: str, quiet: bool = False) -> Iterator[None]:
     try:
         yield
-    except (PySparkException, Py4JJavaError, OSError, KeyError, TypeError, ValueError) as error:
-        reason = f"{type(error).__name__}: {error}".splitlines()[0]
-        raise ModelUnavailableError(f"No usable {what} at {location} ({reason})") from error
+    except (ModelUnavailableError, json.JSONDecodeError) as error:
+        raise ModelUnavailableError(f"No usable {what} at {location} ({error})") from error
+    except (PySparkException, Py4JJavaError) as error:
+        if not (signs := [sign for sign in _ABSENT_OR_DAMAGED if sign in str(error)]):
+            raise
+        raise ModelUnavailableError(f"No usable {what} at {location} ({signs[0]})") from error
     if not quiet:
         log.info("Loaded the %s at %s", what, location)

@@ -72,6 +72,18 @@ class Trees(NamedTuple):
         """Where every row's walk through one tree ends."""
         return self.splits.walk(values, np.arange(len(values)), root)
 
+    def gains(self, values: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """As one column, by how many votes each walk from ``start`` changes a row's risk."""
+        return (self.votes[self.splits.walk(values, rows, start)] - self.votes[start])[:, None]
+
+    def gains_by_feature(self, values: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The same, with each step's change in the column of the feature that it tested."""
+        gains, walks = np.zeros((len(rows), values.shape[1]), np.int64), np.arange(len(rows))
+        while ((reached := self.splits.step(values, rows, at)) != at).any():
+            gains[walks, self.splits.feature[at]] += self.votes[reached] - self.votes[at]
+            at = reached
+        return gains
+
 
 def as_votes(shares: np.ndarray) -> np.ndarray:
     """Shares of high risk as whole numbers of ``VOTE_UNIT``."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, materialize, small_frame
 from riskweave.functions.constants import by_slot
-from riskweave.functions.numbers import cuts_below
+from riskweave.functions.numbers import cuts_below, is_finite
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.quantiles import exact_quantiles
 from riskweave.operators.sketches import sketched_quantiles
@@ -28,7 +28,7 @@ _BIN_SCHEMA = "feature string, bin_no int, lower_edge double, upper_edge double"
 
 @dataclass(frozen=True)
 class Distribution:
-    """The non-null values of several features.
+    """The finite values of several features.
 
     ``rows`` holds a feature's ``slot`` in ``names``, a ``value``, and the number of rows it stands
     for as ``weight``. If those rows are labelled, ``bad`` counts the high-risk ones.
@@ -40,7 +40,7 @@ class Distribution:
     @classmethod
     def of(cls, features: FeatureSet) -> "Distribution":
         bad = LABEL if LABEL in features.rows.columns else "0"
-        values = features.by_slot().where("value IS NOT NULL AND NOT isnan(value)")
+        values = features.by_slot().where(is_finite("value"))
         return cls(values.selectExpr("*", "1 AS weight", f"{bad} AS bad"), features.names)
 
     def condensed(self) -> "Distribution":
@@ -71,7 +71,7 @@ class Edges:
     @classmethod
     def between(cls, points: Iterable[float]) -> "Edges":
         """Bins between the distinct ``points``, each with its upper edge. One point is one bin."""
-        edges = sorted(set(map(_finite, points)))
+        edges = sorted(set(points))
         return cls(edges * 2 if len(edges) == 1 else edges, edges[1:-1])
 
     @classmethod
@@ -100,7 +100,7 @@ def quantile_bins(distribution: Distribution, count: int = BINS) -> DataFrame:
     for slot, (lowest, *others) in exact_quantiles(distribution.rows, count).items():
         uppers = sorted({upper for upper in others if upper.value > lowest.value}) or others[-1:]
         for bin_no, (lower, upper) in enumerate(pairwise([lowest, *uppers]), 1):
-            edges = _finite(lower.value), _finite(upper.value)
+            edges = lower.value, upper.value
             counts = upper.weight - lower.weight, upper.bad - lower.bad
             bins.append((distribution.names[slot], bin_no, *edges, *counts))
     schema = f"{_BIN_SCHEMA}, weight bigint, bad bigint"
@@ -166,10 +166,4 @@ def count_bins(distribution: Distribution, edges: Mapping[int, Edges]) -> DataFr
 
 
 def _as_decimal(value: float) -> Fraction:
-    return Fraction(repr(_finite(value)))
-
-
-def _finite(value: float) -> float:
-    if not math.isfinite(value):
-        raise ValueError("A feature with infinite values cannot be cut into bins.")
-    return value
+    return Fraction(repr(value))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, fits_broadcast
-from riskweave.functions.constants import constant
 from riskweave.operators.running_totals import ranked
 from riskweave.schemas import CATEGORY_COLUMNS
 
@@ -16,7 +15,7 @@ SLOT_COLUMNS = {
     "pricing_strategy": "pricing_slot",
 }
 # By column and then by code point; pricing strategies are ordered as numbers.
-VOCABULARY_ORDER = ("column_no", "as_number", "category")
+VOCABULARY_ORDER = ("column_no", "as_number", "feature")
 # A value is frequent if it holds more than one part in this many of its column's rows.
 MAX_FREQUENT_VALUES = 100_000
 
@@ -35,11 +34,19 @@ def category_counts(transactions: DataFrame) -> DataFrame:
     """
     combinations = aggregate(transactions, CATEGORY_COLUMNS, uses="count(*)")
     values = category_values(combinations, "uses")
-    return aggregate(values, ["column_name", "category"], transactions="sum(uses)").selectExpr(
+    counts = aggregate(values, ["column_name", "category"], transactions="sum(uses)")
+    named = counts.selectExpr("*", "concat(column_name, '_', category) AS feature")
+    return with_vocabulary_order(named)
+
+
+def with_vocabulary_order(features: DataFrame) -> DataFrame:
+    """Add the columns of ``VOCABULARY_ORDER`` to rows that name a category count as ``feature``."""
+    cases = (f"WHEN startswith(feature, '{c}_') THEN {no}" for no, c in enumerate(CATEGORY_COLUMNS))
+    strategy = "int(substring_index(feature, '_', -1))"
+    return features.selectExpr(
         "*",
-        "concat(column_name, '_', category) AS feature",
-        f"array_position({constant(CATEGORY_COLUMNS, 'array<string>')}, column_name) AS column_no",
-        "if(column_name = 'pricing_strategy', int(category), 0) AS as_number",
+        f"CASE {' '.join(cases)} END AS column_no",
+        f"if(startswith(feature, 'pricing_strategy_'), {strategy}, 0) AS as_number",
     )
 
 

@@ -22,9 +22,14 @@ _NEGLIGIBLE_COUNT = 1e-9
 Quartiles = Sequence[list[float] | None]
 
 
+def numeric_values(frame: DataFrame) -> Distribution:
+    """The values of all numeric columns, as they are scanned."""
+    return Distribution.of(FeatureSet.from_columns(frame, numeric_columns(frame)))
+
+
 def numeric_distribution(frame: DataFrame) -> Distribution:
-    """Count the distinct values of all numeric columns in one scan; every chart starts from it."""
-    return Distribution.of(FeatureSet.from_columns(frame, numeric_columns(frame))).condensed()
+    """Count the distinct values of all numeric columns in one scan, for charts of many passes."""
+    return numeric_values(frame).condensed()
 
 
 def histograms(numbers: Distribution, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -1,51 +1,34 @@
-"""Customer features: the fixed statistics, plus counts of the category values a customer used."""
+"""The features that a model takes: fixed statistics, and counts of named category values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, collect_bounded, small_frame
+from riskweave.errors import ModelMismatchError
 from riskweave.functions.numbers import six_decimals
-from riskweave.operators import rfm
-from riskweave.operators.categories import VOCABULARY_ORDER, category_counts, category_values
-from riskweave.operators.customer_totals import STATISTICS, Category, customer_totals
+from riskweave.operators.customer_totals import (
+    ACTIVITY_COLUMNS,
+    STATISTICS,
+    Category,
+    customer_totals,
+)
 from riskweave.operators.feature_set import FeatureSet, computed_array
 from riskweave.schemas import CATEGORY_COLUMNS, built_name
 
-# A value per customer and category stops making sense well before this. The sparse forms in
-# ``categories`` have no limit.
-MAX_DENSE_CATEGORIES = 50_000
-# Up to here, comparing every row with every category is cheaper than a second shuffle.
-MAX_COUNTED_IN_PLACE = 256
 
+def customer_features(transactions: DataFrame, names: Sequence[str]) -> FeatureSet:
+    """Every customer's features ``names``, beside ``last_start``, ``frequency`` and ``monetary``.
 
-def feature_names(transactions: DataFrame) -> tuple[str, ...]:
-    """The features that ``transactions`` give rise to: statistics, category counts, row count."""
-    values = category_counts(transactions).select(*VOCABULARY_ORDER, "feature")
-    found = sorted(collect_bounded(values, MAX_DENSE_CATEGORIES, "category values"))
-    *leading, last = STATISTICS
-    return (*leading, *(value.feature for value in found), last)
-
-
-def customer_features(transactions: DataFrame, names: Sequence[str] | None = None) -> FeatureSet:
-    """Every customer's features, beside ``last_start``, ``frequency`` and ``monetary``.
-
-    By default these are all features of ``transactions``. The ``names`` of an earlier run lay out
-    later data in the same way; with them, this works on streams too.
+    This is one aggregation, with a counter per named category, so it works on streams too.
+    ``SparseFeatures`` gives all features that the transactions have.
     """
-    names = feature_names(transactions) if names is None else tuple(names)
-    categories = {at: _category_of(name) for at, name in enumerate(names) if name not in STATISTICS}
-    is_narrow = len(categories) <= MAX_COUNTED_IN_PLACE
-    totals = (_count_in_place if is_narrow else _count_sparsely)(transactions, names, categories)
-    customers = totals.selectExpr(
-        "customer_id",
-        "time_max AS last_start",
-        "row_count AS frequency",
-        "value_total AS monetary",
-        "features",
-    )
-    return FeatureSet(customers, names)
+    counts = {
+        f"count_{at}": _category_of(name) for at, name in enumerate(names) if name not in STATISTICS
+    }
+    values = computed_array([STATISTICS.get(name, f"count_{at}") for at, name in enumerate(names)])
+    totals = customer_totals(transactions, **counts)
+    rows = totals.selectExpr("customer_id", *ACTIVITY_COLUMNS, f"{values} AS features")
+    return FeatureSet(rows, tuple(names))
 
 
 def rounded(features: FeatureSet) -> FeatureSet:
@@ -53,48 +36,9 @@ def rounded(features: FeatureSet) -> FeatureSet:
     return features.mapped(lambda name, value: six_decimals(value) if name in STATISTICS else value)
 
 
-def features_with_rfm(transactions: DataFrame) -> FeatureSet:
-    """All features, rounded, beside the measures that a customer's segment is found from."""
-    features = rounded(customer_features(transactions))
-    measured = rfm.with_recency(features.rows, transactions.select("start_time"))
-    return features.with_rows(measured).keeping("customer_id", *rfm.MEASURES)
-
-
 def _category_of(feature: str) -> Category:
     name = built_name(feature)
     for column in CATEGORY_COLUMNS:
         if name.startswith(f"{column}_"):
             return column, name.removeprefix(f"{column}_")
-    raise ValueError(f"The feature {feature!r} cannot be computed from transactions.")
-
-
-def _count_in_place(
-    transactions: DataFrame, names: Sequence[str], categories: Mapping[int, Category]
-) -> DataFrame:
-    """Totals and ``features`` from one aggregation, with a counter for each slot's category."""
-    counts = {f"count_{slot}": category for slot, category in categories.items()}
-    values = computed_array([STATISTICS.get(name, f"count_{at}") for at, name in enumerate(names)])
-    return customer_totals(transactions, **counts).selectExpr("*", f"{values} AS features")
-
-
-def _count_sparsely(
-    transactions: DataFrame, names: Sequence[str], categories: Mapping[int, Category]
-) -> DataFrame:
-    """The same, by counting only what each customer used and filling in the zeros afterwards."""
-    slots = small_frame(
-        transactions.sparkSession,
-        ((slot, *category) for slot, category in categories.items()),
-        "slot int, column_name string, category string",
-    )
-    values = category_values(transactions.where("customer_id IS NOT NULL"), "customer_id")
-    known = values.join(F.broadcast(slots), ["column_name", "category"])
-    counts = aggregate(known, ["customer_id", "slot"], uses="count(*)")
-    used = aggregate(counts, ["customer_id"], used="map_from_entries(collect_list((slot, uses)))")
-    fixed = (f"{at}, {STATISTICS[name]}" for at, name in enumerate(names) if name in STATISTICS)
-    dense = f"transform(sequence(0, {len(names) - 1}), at -> coalesce(fixed[at], used[at], 0D))"
-    return (
-        customer_totals(transactions)
-        .selectExpr("*", f"CAST(map({', '.join(fixed)}) AS map<int, double>) AS fixed")
-        .join(used, "customer_id", "left")
-        .selectExpr("*", f"{dense} AS features")
-    )
+    raise ModelMismatchError(f"The feature {feature!r} cannot be computed from transactions.")

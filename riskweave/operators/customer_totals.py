@@ -5,6 +5,8 @@ keep the same totals and derive their statistics from them in the same way. Spar
 before the shuffle, so a customer with a third of all rows costs one row per task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskweave.execution import aggregate
@@ -74,36 +76,40 @@ def _statistics() -> dict[str, str]:
 _TOTALS = _totals()
 # SQL for each of the 23 statistics over the totals. An undefined statistic is 0.
 STATISTICS = _statistics()
+ACTIVITY_COLUMNS = ("time_max AS last_start", "row_count AS frequency", "value_total AS monetary")
 
 
-def customer_totals(transactions: DataFrame, **categories: Category) -> DataFrame:
-    """One row of totals per customer; works on streams too.
+def totals_by(transactions: DataFrame, keys: Sequence[str], **categories: Category) -> DataFrame:
+    """One row of totals per value of ``keys``; works on streams too.
 
-    Each of the named ``categories`` adds a column that counts the customer's rows in it.
+    Each of the named ``categories`` adds a column that counts the rows in it.
     """
     counts = {name: _count_of(*category) for name, category in categories.items()}
     fields = (f"{field} AS {name}" for name, field in CALENDAR_FIELDS.items())
-    known = transactions.where("customer_id IS NOT NULL").selectExpr("*", *fields)
-    return aggregate(known, ["customer_id"], **_TOTALS, **counts)
+    return aggregate(transactions.selectExpr("*", *fields), keys, **_TOTALS, **counts)
+
+
+def customer_totals(transactions: DataFrame, **categories: Category) -> DataFrame:
+    """The totals of every customer; transactions without one are left out."""
+    return totals_by(transactions.where("customer_id IS NOT NULL"), ["customer_id"], **categories)
 
 
-def add_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The totals of the customers in ``new``, merged with what ``stored`` has for them."""
+def merge_totals(parts: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` from the few rows of totals that ``parts`` has for it."""
 
     def merged(name: str) -> str:
         prefix, _, kind = name.rpartition("_")
-        if kind in ("min", "max"):
-            return f"{'least' if kind == 'min' else 'greatest'}(new.{name}, old.{name})"
-        added = f"new.{name} + coalesce(old.{name}, 0)"
         if kind != "scatter":
-            return added
-        # Squared deviations also grow by the distance between the two means (Chan et al., 1979).
-        n, m = f"new.{prefix}_count", f"old.{prefix}_count"
-        gap = f"new.{prefix}_total / {n} - old.{prefix}_total / {m}"
-        return f"{added} + if({n} > 0 AND {m} > 0, pow({gap}, 2) * {n} * {m} / ({n} + {m}), 0)"
-
-    both = new.alias("new").join(stored.alias("old"), "customer_id", "left")
-    return both.selectExpr("customer_id", *(f"{merged(name)} AS {name}" for name in _TOTALS))
+            return f"{kind if kind in ('min', 'max') else 'sum'}({name})"
+        # Squared deviations also grow by each part's distance from the mean (Chan et al., 1979).
+        gap = f"try_divide({prefix}_total, {prefix}_count) - {prefix}_mean"
+        return f"sum({name} + coalesce({prefix}_count * pow({gap}, 2), 0))"
+
+    whole = f"OVER (PARTITION BY {key})"
+    means = (
+        f"try_divide(sum({n}_total) {whole}, sum({n}_count) {whole}) AS {n}_mean" for n in _MONEY
+    )
+    return aggregate(parts.selectExpr("*", *means), [key], **{n: merged(n) for n in _TOTALS})
 
 
 def statistics(totals: DataFrame) -> DataFrame:

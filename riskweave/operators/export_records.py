@@ -12,7 +12,8 @@ from riskweave.schemas import DOUBLE, EXPORT_RECORD, INT, TIME
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_HEADER_OR_BLANK = r"\A(?:TransactionId,|[ \t\r]*+\z)"
+BLANK_LINE = r"\A[ \t\r]*+\z"
+_HEADER_OR_BLANK = rf"\A(?:TransactionId,|{BLANK_LINE})"
 _NUMBERS = {DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?\z", INT: r"\A-?[0-9]++\z"}
 
 _WITHOUT_RETURN = r"if(endswith(line_text, '\r'), left(line_text, len(line_text) - 1), line_text)"
@@ -26,6 +27,12 @@ WHEN record RLIKE r'{_RECORD}' THEN transform(
 """
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's unquoted ``fields``, or null if a quote is out of place."""
+    records = lines.selectExpr("*", f"{_WITHOUT_RETURN} AS record")
+    return records.selectExpr("*", f"{_FIELDS} AS fields")
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Give every line a ``status`` and an ``outcome``; type the accepted, keep the others' text.
 
@@ -44,8 +51,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         ELSE 'ok' END
     """
     return (
-        lines.selectExpr("*", f"{_WITHOUT_RETURN} AS record")
-        .selectExpr("*", f"{_FIELDS} AS fields")
+        with_fields(lines)
         .selectExpr("*", *texts)
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in EXPORT_RECORD))
         .selectExpr("*", f"{status} AS status")

@@ -7,7 +7,7 @@ makes them unfit as column names.
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,11 +37,6 @@ class FeatureSet:
         values = feature_array([f"`{column}`" for column in columns])
         return cls(frame.selectExpr(*keep, f"{values} AS features"), tuple(columns))
 
-    @classmethod
-    def from_wide(cls, frame: DataFrame, names: Sequence[str], keep: Sequence[str]) -> "FeatureSet":
-        """Gather the features ``names`` from a table that ``wide`` has laid out."""
-        return cls(cls.from_columns(frame, column_names(names), keep).rows, tuple(names))
-
     @property
     def other_columns(self) -> list[str]:
         return [column for column in self.rows.columns if column != "features"]
@@ -109,12 +104,12 @@ class FeatureSet:
         return small_frame(self.rows.sparkSession, entries, schema)
 
 
-def feature_array(values: Sequence[str]) -> str:
+def feature_array(values: Iterable[str]) -> str:
     """SQL for the ``features`` column that holds these numeric expressions."""
     return f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
 
 
-def computed_array(formulas: Sequence[str]) -> str:
+def computed_array(formulas: Iterable[str]) -> str:
     """Like ``feature_array``, for formulas that add up to a lot of code.
 
     Whole-stage code generation would put them all in one method, too long for the JVM to compile.

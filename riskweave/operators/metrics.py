@@ -19,7 +19,7 @@ _USABLE = f"{LABEL} IN (0, 1) AND probability >= 0 AND probability <= 1"
 _CLASSES = {"positives": 1, "negatives": 0}
 _CLASS_SUMS = {name: f"sum({name})" for name in _CLASSES}
 _OUTCOME_AND_PREDICTION = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
-_RATES = (
+RATES = (
     f"{ratio('tp + tn', 'tp + fp + tn + fn')} AS accuracy",
     f"{ratio('tp', 'tp + fp')} AS precision",
     f"{ratio('tp', 'tp + fn')} AS recall",
@@ -40,7 +40,7 @@ def confusion_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
         for name, (outcome, prediction) in _OUTCOME_AND_PREDICTION.items()
     }
     counts = aggregate(predictions, keys, **cells, scored="count(*)")
-    return counts.selectExpr(*keys, *cells, "scored - (tp + fp + tn + fn) AS skipped", *_RATES)
+    return counts.selectExpr(*keys, *cells, "scored - (tp + fp + tn + fn) AS skipped", *RATES)
 
 
 def roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,11 +61,16 @@ def roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 def best_cutoffs(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The point of a ``roc_curve`` that separates the classes best, the highest one on ties.
 
-    The gap there between the flagged shares of both classes is the Kolmogorov-Smirnov statistic.
+    The gap there between the flagged shares of both classes is the Kolmogorov-Smirnov statistic. It
+    is one-sided, so a model that ranks the wrong way round gets 0, and null if a class is absent.
     """
     gap = "round(recall - false_positive_rate, 12) AS ks_statistic"
     point = f"struct({gap}, threshold, tp, fp, recall, false_positive_rate, precision)"
-    return aggregate(curve, keys, best=f"max({point})").select(*keys, "best.*")
+    found = aggregate(curve, keys, best=f"max({point})", has_both="max(tp) > 0 AND max(fp) > 0")
+    best = found.select(*keys, "best.*", "has_both")
+    return best.withColumn(
+        "ks_statistic", F.expr("if(has_both, ks_statistic, NULL)")
+    ).drop("has_both")
 
 
 def roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,7 +172,7 @@ def compare_models(scores: DataFrame) -> DataFrame:
         tn=f"negatives * (1 - {flagged})",
         fn=f"positives * (1 - {flagged})",
     )
-    return with_best_model(models.selectExpr(*keys, *_OUTCOME_AND_PREDICTION, *_RATES, "roc_auc"))
+    return with_best_model(models.selectExpr(*keys, *_OUTCOME_AND_PREDICTION, *RATES, "roc_auc"))
 
 
 def _count_by_probability(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,10 +7,10 @@ broadcast however many keys there are. It may let other rows through, so an exac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate
+from riskweave.execution import MAX_BROADCAST_ROWS, aggregate
 
 # The filter has at most this many rows of 64 bits. Beyond its capacity it lets most rows through.
-FILTER_WORDS = 1 << 21
+FILTER_WORDS = MAX_BROADCAST_ROWS
 FILTER_CAPACITY = 32 * FILTER_WORDS
 
 

@@ -60,14 +60,19 @@ def with_quartiles(overview: DataFrame, quartiles: Mapping[str, list[float] | No
 
 
 def summary_by_group(frame: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of ``columns`` within each group.
-
-    Equal values are counted first. Running totals then rank them, in groups of any size.
-    """
+    """Count, mean, deviation, extremes and exact quartiles of ``columns`` within each group."""
     keys = [group, "column_name"]
     values = frame.unpivot(group, list(columns), "column_name", "value")
-    counts = aggregate(values, [*keys, "value"], weight="count(value)", mass="sum(value)")
-    ranked = running_totals(counts, keys, ["value"], ["weight", "mass"])
+    return summary_of_counts(aggregate(values, [*keys, "value"], weight="count(value)"), keys)
+
+
+def summary_of_counts(counts: DataFrame, keys: Sequence[str], **others: str) -> DataFrame:
+    """The same from each distinct ``value`` and its ``weight``, beside ``others`` SQL aggregates.
+
+    Running totals rank the values, in groups of any size.
+    """
+    weighed = counts.selectExpr("*", "weight * value AS mass")
+    ranked = running_totals(weighed, keys, ["value"], ["weight", "mass"])
 
     def quartile(part: int) -> str:
         position = f"(weight_total - 1) * {part}"
@@ -88,6 +93,7 @@ def summary_by_group(frame: DataFrame, group: str, columns: Sequence[str]) -> Da
         min_value="min(value)",
         **{name: quartile(part) for name, part in _QUARTILES.items()},
         max_value="max(value)",
+        **others,
     )
 
 

@@ -23,7 +23,8 @@ MALFORMED = "malformed"
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _NUMBER = rf"{_INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NUMBER_IN_SPACES = rf"\A *+{_NUMBER} *+\z"
-_NUMBER_AFTER_NAME = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})(?=[\s,}}])'
+# The next number that is a value, and all since the last one; strings are skipped whole.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 _FIELD_NAMES = constant(REQUEST_FIELDS, "array<string>")
 _AS_NUMBERS = dict(zip(REQUEST_FIELDS, REQUEST_TYPES.values()))
@@ -42,11 +43,12 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     whole and fit 64 bits. A failing field is null among the features and named in the error.
 
     Most bodies parse straight into the declared types. Only the others are read again, with every
-    field as the text in which it was written, and checked field by field.
+    field as the text in which it was written, and checked field by field. A body that is nested
+    about 1,000 levels deep exceeds the JSON parser's limit and counts as malformed.
     """
     total = " + ".join(f"double(plain.{name})" for name in REQUEST_FIELDS)
     is_plain = f"coalesce(abs({total}) < double('Infinity'), false)"
-    quoted = f"""regexp_replace(if(is_plain, NULL, body), r'{_NUMBER_AFTER_NAME}', '$1"$2"')"""
+    quoted = f"""regexp_replace(if(is_plain, NULL, body), r'{_NEXT_NUMBER}', '$1"$2"')"""
     parsed = _with_object(requests, "plain", "body", _AS_NUMBERS)
     parsed = _with_object(parsed.withColumn("is_plain", F.expr(is_plain)), "odd", quoted, _AS_TEXTS)
 

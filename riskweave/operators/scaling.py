@@ -1,16 +1,47 @@
-"""Standardise features by mean and population standard deviation."""
+"""Standardise features by mean and population standard deviation.
+
+Spark ML's scaler would divide by the sample deviation.
+"""
 
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskweave.execution import MAX_BROADCAST_ROWS, aggregate, collect_bounded
-from riskweave.functions.constants import by_slot
+from riskweave.execution import aggregate
+from riskweave.functions.numbers import is_finite
 from riskweave.operators.feature_set import FeatureSet
+from riskweave.operators.sparse_features import SparseFeatures
+
+
+def _differ(high: str, low: str) -> str:
+    """SQL for whether two values lie further apart than the order of summation can explain."""
+    return f"abs({high} - {low}) > 1e-12 + 1e-14 * abs({high})"
+
 
-# Values that lie closer together than this differ only by the order in which they were summed.
-_ROUNDING_NOISE = "1e-12 + 1e-14 * abs(max(value))"
+# The z-score of a ``value`` beside its feature's row of ``scaler_statistics``. A feature that was
+# constant in the fit is divided by 1.
+Z_SCORE = f"if(std > 0, (value - mean) / std, if({_differ('value', 'mean')}, value - mean, 0D))"
+
+
+def scaler_statistics(features: SparseFeatures) -> DataFrame:
+    """Each feature's number of ``customers``, ``mean`` and ``std``; no rows without customers.
+
+    The customers who lack a feature are pooled with the others as one group of zeros.
+    """
+    n = features.customer_count
+    values = features.values().selectExpr("feature", f"if({is_finite('value')}, value, NULL) AS x")
+    zero = f"if(count(x) < {n}, 0D, NULL)"
+    low, high = f"least(min(x), {zero})", f"greatest(max(x), {zero})"
+    share = f"(count(x) / {max(n, 1)})"
+    variance = f"{share} * (var_pop(x) + (1 - {share}) * pow(avg(x), 2))"
+    return aggregate(
+        values.where(f"{n} > 0"),
+        ["feature"],
+        customers=f"{n}L",
+        mean=f"coalesce({share} * avg(x), 0D)",
+        std=f"if({_differ(high, low)}, sqrt({variance}), 0D)",
+    )
 
 
 class Scale(NamedTuple):
@@ -20,34 +51,17 @@ class Scale(NamedTuple):
     std: float = 0.0
 
 
-def scaler_statistics(features: FeatureSet) -> DataFrame:
-    """Each feature's number of ``customers``, ``mean`` and ``std``."""
-    statistics = aggregate(
-        features.by_slot(),
-        ["slot"],
-        customers="count(value)",
-        mean="avg(value)",
-        std=f"if(max(value) - min(value) > {_ROUNDING_NOISE}, stddev_pop(value), 0D)",
-    )
-    name = by_slot(features.names, "string")
-    return statistics.selectExpr(f"{name} AS feature", "customers", "mean", "std")
-
-
 @dataclass(frozen=True)
 class Scaler:
-    """Fitted scales by feature name. Spark ML's scaler would divide by the sample deviation."""
+    """The fitted scales of a few dense features, by name."""
 
     scales: dict[str, Scale]
 
     @classmethod
     def fit(cls, features: FeatureSet) -> "Scaler":
-        return cls.from_table(scaler_statistics(features))
-
-    @classmethod
-    def from_table(cls, statistics: DataFrame) -> "Scaler":
-        """Load what ``scaler_statistics`` returned or stored."""
-        rows = collect_bounded(statistics, MAX_BROADCAST_ROWS, "scaled features")
-        return cls({row.feature: Scale(row.mean, row.std) for row in rows})
+        std = f"if({_differ('max(value)', 'min(value)')}, stddev_pop(value), 0D)"
+        found = aggregate(features.by_slot(), ["slot"], mean="avg(value)", std=std).collect()
+        return cls({features.names[row.slot]: Scale(row.mean, row.std) for row in found})
 
     def transform(self, features: FeatureSet) -> FeatureSet:
         """Replace values by z-scores. A feature that was constant or absent in the fit gives 0."""

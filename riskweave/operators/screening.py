@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import Sums, aggregate, small_frame, sum_over_batches
 from riskweave.functions.constants import by_slot
-from riskweave.operators.binning import Distribution, quantile_bins
+from riskweave.operators.binning import BINS, Distribution, quantile_bins
+from riskweave.operators.customer_features import rounded
 from riskweave.operators.feature_set import FeatureSet, as_matrix
 from riskweave.operators.metrics import area_under_curve, count_by_threshold
+from riskweave.operators.sparse_features import SparseFeatures, binnable_categories, with_counts
 
 
-def constant_screen(features: FeatureSet) -> DataFrame:
-    """Each feature's distinct values, share of zeros, and populated quantile bins."""
-    values = Distribution.of(features).condensed()
+def constant_screen(features: SparseFeatures) -> DataFrame:
+    """Each rounded feature's distinct values, share of zeros, and populated quantile bins."""
+    n = features.customer_count
+    features = SparseFeatures(rounded(features.statistics.with_rows(features.rows)).rows)
+    counts = aggregate(features.values(), ["feature", "value"], weight="count(nullif(value, 0))")
     variety = aggregate(
-        values.rows,
-        [F.expr(f"{by_slot(values.names, 'string')} AS feature")],
-        distinct_values="count(*)",
-        zero_share="sum(if(value = 0, weight, 0)) / sum(weight)",
+        counts.where(f"{n} > 0"),
+        ["feature"],
+        distinct_values=f"count_if(weight > 0) + int(sum(weight) < {n})",
+        zero_share=f"({n} - sum(weight)) / {max(n, 1)}",
     )
-    populated = aggregate(
-        quantile_bins(values), ["feature"], populated_bins="int(count_if(weight > 0))"
-    )
-    # Both sides have one row per feature.
-    screen = variety.join(F.broadcast(populated), "feature")
+    customers = features.statistics
+    binnable = with_counts(customers, binnable_categories(customers.rows, BINS)).keeping()
+    bins = quantile_bins(Distribution.of(binnable.materialized()))
+    populated = aggregate(bins, ["feature"], populated_bins="int(count_if(weight > 0))")
+    screen = variety.join(F.broadcast(populated), "feature", "left").fillna(1, ["populated_bins"])
     return screen.selectExpr("*", "populated_bins = 1 AS is_constant")
 
 

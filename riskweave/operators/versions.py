@@ -24,8 +24,9 @@ _ID = ["id_hash", "transaction_id"]
 def changes(delivered: DataFrame, stored: DataFrame | None, earliest: date) -> DataFrame:
     """The rows to insert or update so that ``stored`` also reflects the ``delivered`` rows.
 
-    ``action`` says which; an update names the ``previous_customer_id``. A stored version older than
-    the ``earliest`` of the deliveries loses anyway, so only four of its columns are read.
+    ``action`` says which; an update names its ``previous_customer_id`` and ``previous_load_date``.
+    A stored version older than the ``earliest`` of the deliveries loses anyway, so only four of its
+    columns are read.
     """
     incoming = aggregate(
         delivered.selectExpr("*", _ID_HASH), _ID, new=f"max({_VERSION})", new_first="min(load_date)"
@@ -48,12 +49,7 @@ def changes(delivered: DataFrame, stored: DataFrame | None, earliest: date) -> D
             *(f"version.{name}" for name in TRANSACTION.names[1:]),
             "least(new_first, old_first) AS first_load_date",
             "old.customer_id AS previous_customer_id",
+            "old.load_date AS previous_load_date",
             "if(old IS NULL, 'insert', 'update') AS action",
         )
     )
-
-
-def corrected_customers(changed: DataFrame) -> DataFrame:
-    """The customers that ``changes`` takes a stored transaction from, or gives one to."""
-    both = "explode(array(customer_id, previous_customer_id)) AS customer_id"
-    return changed.where("action = 'update'").selectExpr(both).dropna().distinct()

@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, collect_bounded, small_frame
+from riskweave.errors import ModelUnavailableError
+from riskweave.execution import aggregate, collect_bounded, materialize, small_frame
 from riskweave.functions.constants import by_slot
+from riskweave.functions.numbers import is_finite
 from riskweave.operators.binning import BINS, Distribution, quantile_bins, with_bin
 from riskweave.operators.feature_set import FeatureSet
 
@@ -88,7 +90,7 @@ class FeatureCode(NamedTuple):
             below, above = search(low, middle), search(middle + 1, high)
             return f"if({value} <= {self.upper_edges[middle]}D, {below}, {above})"
 
-        return f"if({value} IS NULL, 0D, {search(0, len(self.woes) - 1)})"
+        return f"if({is_finite(value)}, {search(0, len(self.woes) - 1)}, 0D)"
 
 
 _NO_EVIDENCE = FeatureCode((), (0.0,))
@@ -99,20 +101,24 @@ class WoeCoding:
     """Fitted bins by feature name.
 
     New data is coded with these edges, never with its own quantiles, and the outer bins are
-    open-ended. A null value, like a feature without bins, carries no evidence and gives 0.
+    open-ended. A null or infinite value, like a feature without bins, is no evidence and gives 0.
+    With ``is_for_coded_input`` the true edges are unknown, so raw features cannot be coded.
     """
 
     codes: dict[str, FeatureCode]
+    is_for_coded_input: bool = False
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "WoeCoding":
+    def from_table(cls, table: DataFrame, is_for_coded_input: bool = False) -> "WoeCoding":
         """Load any table with a ``feature``, ``upper_edge`` and ``woe`` per bin."""
         rows = collect_bounded(table.select("feature", "upper_edge", "woe"), MAX_CODED_BINS, "bins")
+        if any(None in row for row in rows):
+            raise ModelUnavailableError("a bin lacks its feature, edge or weight of evidence")
         codes = defaultdict(lambda: FeatureCode([], []))
         for feature, upper_edge, woe in sorted(rows):
             codes[feature].upper_edges.append(float(upper_edge))
             codes[feature].woes.append(float(woe))
-        return cls(dict(codes))
+        return cls(dict(codes), is_for_coded_input)
 
     @classmethod
     def fit_selected(
@@ -125,7 +131,7 @@ class WoeCoding:
     def of_coded(cls, coded: FeatureSet) -> "WoeCoding":
         """The coding that leaves features as they are, given that they hold only a few WOEs."""
         woes = coded.long("woe").select("feature", "woe").dropna().distinct()
-        return cls.from_table(woes.withColumn("upper_edge", F.col("woe")))
+        return cls.from_table(woes.withColumn("upper_edge", F.col("woe")), is_for_coded_input=True)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ((name, *entry) for name, code in self.codes.items() for entry in zip(*code))
@@ -147,18 +153,21 @@ class WoeCoding:
         codes = self.of(names)
         woes = by_slot([code.woes for code in codes], "array<double>")
         binned = with_bin(values, [code.cuts for code in codes])
-        return binned.selectExpr("*", f"if(value IS NULL, 0D, {woes}[bin]) AS woe")
+        return binned.selectExpr("*", f"if({is_finite('value')}, {woes}[bin], 0D) AS woe")
 
 
 def out_of_fold(labelled: FeatureSet, folds: int) -> DataFrame:
     """Code each row's features with bins and weights fitted without the row's ``fold``.
 
-    All fits share their passes: each pair of a left-out fold and a feature has a slot of its own.
+    Values are counted once per fold. All fits then share their passes over these counts: each pair
+    of a left-out fold and a feature has a slot of its own.
     """
     width = len(labelled.names)
     fits = tuple(f"{fold}:{name}" for fold in range(1, folds + 1) for name in labelled.names)
     other_folds = F.expr(f"explode(array_remove(sequence(1, {folds}), fold))")
-    training = Distribution.of(labelled.with_column("left_out", other_folds)).rows
+    cells = Distribution.of(labelled).rows
+    counts = aggregate(cells, ["fold", "slot", "value"], weight="sum(weight)", bad="sum(bad)")
+    training = materialize(counts).withColumn("left_out", other_folds)
     training = training.withColumn("slot", F.expr(f"(left_out - 1) * {width} + slot"))
     coding = WoeCoding.from_table(weigh(quantile_bins(Distribution(training, fits))))
     values = labelled.long("value").withColumn("slot", F.expr(f"(fold - 1) * {width} + slot"))

@@ -1,23 +1,34 @@
-"""All stages in one restartable chain, from the CSV export to a risk score per customer."""
+"""All stages in one chain, from raw transactions to a saved forest and its scores."""
 
+import json
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.execution import output_or_scratch
 from riskweave.models import store
 from riskweave.models.forest_training import ForestTrainer
+from riskweave.models.scorers import ForestScorer, answer
 from riskweave.operators import export_records
 from riskweave.operators.feature_set import FeatureSet
-from riskweave.operators.metrics import predicted_label
-from riskweave.operators.splits import split_of
+from riskweave.operators.metrics import predicted_label, roc_auc
+from riskweave.operators.requests import as_features, once_each
+from riskweave.operators.splits import fold_of, split_of
+from riskweave.operators.woe import WoeCoding
 from riskweave.plans.evidence import store_processed
 from riskweave.plans.ingest import store_export
+from riskweave.plans.training import store_tuned_forest
 from riskweave.schemas import LABEL
 from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import Release, find_current, publish
-from riskweave.sources.tables import export_fingerprint
+from riskweave.sources.tables import (
+    REQUEST_OUTCOMES,
+    export_fingerprint,
+    read_requests,
+    read_transactions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -42,31 +53,92 @@ def export_to_risk_scores(spark: SparkSession, source: str, output: str | None =
         return release
 
     lines = stage("ingest", export_fingerprint(spark, source), lambda r: store_export(r, source))
-    features = stage("features", lines.folder, lambda r: _store_features(r, lines))
+    accepted = export_records.accepted(lines.read("lines"))
+    features = stage("features", lines.folder, lambda r: _store_features(r, accepted))
     model = stage("model", features.folder, lambda r: _store_model(r, features))
     scores = stage("scores", model.folder, lambda r: _store_scores(r, features, model))
     return scores.read("scores")
 
 
-def _store_features(release: Release, lines: Release) -> None:
-    processed = store_processed(release, export_records.accepted(lines.read("lines")))
+def score_with_built_model(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Build the request features, tune a forest on 80%, and score all customers and requests.
+
+    The stages publish under ``<output>/features``, ``model`` and ``scores``. The last holds the
+    ``scores``, and a ``report`` of the best parameters and two ROC-AUCs: of held-out customers
+    against their proxy label, and of the replies against the reported outcomes.
+    """
+    output = output_or_scratch(spark, output)
+    with publish(spark, f"{output}/features") as features:
+        _store_features(features, read_transactions(spark, source), for_requests=True)
+    with publish(spark, f"{output}/model") as model:
+        train, coding = _store_split(model, features)
+        folded = ProcessedTable(train.with_column("fold", fold_of(train.rows)), coding)
+        search, _ = store_tuned_forest(model, folded)
+
+    forest = store.load_forest(spark, model.location)
+    customers = _scored_customers(forest, features, model).selectExpr(
+        "'customer' AS source",
+        "customer_id AS subject_id",
+        "cluster_no",
+        f"{LABEL} AS proxy_label",
+        "split",
+        f"prediction AS {LABEL}",
+        "risk_probability",
+    )
+    replies = once_each(answer(forest, as_features(read_requests(spark, source)))).selectExpr(
+        "'request' AS source",
+        "string(request_id) AS subject_id",
+        *(LABEL, "risk_probability", "error"),
+    )
+    with publish(spark, f"{output}/scores") as release:
+        scores = release.write("scores", customers.unionByName(replies, allowMissingColumns=True))
+        aucs = _judged(scores, REQUEST_OUTCOMES.read(spark, source))
+        best = F.lit(json.dumps(search.best._asdict()))
+        for result in release.write("report", aucs.withColumn("best_params", best)).collect():
+            log.info("Result: %s", result.asDict())
+    return scores
+
+
+def _judged(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The ROC-AUC of each ``source`` of scores."""
+    known = once_each(outcomes).selectExpr("string(request_id) AS subject_id", "outcome AS truth")
+    requests = scores.where("source = 'request'").join(known, "subject_id")
+    held_out = scores.where("split = 'test'").withColumn("truth", F.col("proxy_label"))
+    both = requests.unionByName(held_out).selectExpr(
+        "source", f"truth AS {LABEL}", "risk_probability AS probability"
+    )
+    return roc_auc(both, ["source"])
+
+
+def _store_features(release: Release, transactions: DataFrame, for_requests: bool = False) -> None:
+    processed = store_processed(release, transactions, for_requests=for_requests)
     release.write("segments", processed.coded.rows.select("customer_id", "cluster_no"))
 
 
-def _store_model(release: Release, features: Release) -> None:
+def _store_split(release: Release, features: Release) -> tuple[FeatureSet, WoeCoding]:
+    """Add the processed ``customers`` and their split; return the training part and coding."""
     table = ProcessedTable.read(features)
     customers = table.coded.with_column("split", split_of(table.coded.rows))
     customers = customers.with_rows(release.write("customers", customers.rows))
-    nodes = ForestTrainer(customers.where("split = 'train'"), table.coding).grow()
-    store.save_forest(release, nodes, customers.names, table.coding)
+    return customers.where("split = 'train'"), table.coding
+
+
+def _store_model(release: Release, features: Release) -> None:
+    train, coding = _store_split(release, features)
+    store.save_forest(release, ForestTrainer(train, coding).grow(), train.names, coding)
 
 
 def _store_scores(release: Release, features: Release, model: Release) -> None:
     forest = store.load_forest(release.spark, model.location)
+    release.write("scores", _scored_customers(forest, features, model))
+
+
+def _scored_customers(forest: ForestScorer, features: Release, model: Release) -> DataFrame:
     scores = forest.score_coded(FeatureSet(model.read("customers"), forest.features))
-    scores = scores.join(features.read("segments"), "customer_id").selectExpr(
+    return scores.join(features.read("segments"), "customer_id").selectExpr(
         *("customer_id", "cluster_no", LABEL, "split"),
         "probability AS risk_probability",
         f"{predicted_label('probability')} AS prediction",
     )
-    release.write("scores", scores)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.errors import ModelUnavailableError
 from riskweave.execution import union_all
 from riskweave.models import store
 from riskweave.models.scorers import score
@@ -65,7 +66,7 @@ def backtest_saved_models(spark: SparkSession, source: str, model: str | None =
     models = [store.load_scorecard(spark, location)]
     try:
         models.append(store.load_forest(spark, location))
-    except store.ModelUnavailableError as error:
+    except ModelUnavailableError as error:
         log.warning("Testing the scorecard alone: %s", error)
     labelled = read_labelled(spark, source)
     # Rounding keeps summation noise from breaking ties.

@@ -55,9 +55,13 @@ FROM (
 """
 
 LENDING_CUTOFFS = f"""
-SELECT model_name, round(recall - false_positive_rate, 12) AS ks_statistic, * EXCLUDE (model_name)
-FROM ({ROC_CURVE_POINTS})
-QUALIFY 1 = row_number() OVER (PARTITION BY model_name ORDER BY ks_statistic DESC, threshold DESC)
+SELECT model_name,
+    if(roc_auc IS NULL, NULL, round(recall - false_positive_rate, 12)) AS ks_statistic,
+    curve.* EXCLUDE (model_name)
+FROM ({ROC_CURVE_POINTS}) curve JOIN ({ROC_AUC_MODEL_CHOICE}) USING (model_name)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY model_name ORDER BY round(recall - false_positive_rate, 12) DESC, threshold DESC
+)
 """
 
 MODEL_SWAP_SETS = """

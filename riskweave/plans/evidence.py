@@ -1,15 +1,18 @@
 """Bins, weights of evidence and information values, and the processed training table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.execution import in_parallel
-from riskweave.operators import binning, screening, woe
+from riskweave.operators import binning, rfm, screening, woe
 from riskweave.operators.binning import BINS, Distribution
-from riskweave.operators.customer_features import customer_features, features_with_rfm, rounded
+from riskweave.operators.customer_features import rounded
+from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.kmeans import SEGMENTS
 from riskweave.operators.requests import valid_requests
+from riskweave.operators.sparse_features import SparseFeatures, binnable_categories, with_counts
 from riskweave.operators.splits import FOLDS, fold_of
-from riskweave.plans.features import store_scaled
+from riskweave.plans.features import store_scaled_sparsely
 from riskweave.plans.labels import label_by_new_segments, label_by_saved_segments
 from riskweave.schemas import LABEL, REQUEST_FEATURES, SEED
 from riskweave.sources.processed import ProcessedTable
@@ -24,15 +27,19 @@ def build_processed_dataset(
     segments: int = SEGMENTS,
     seed: int = SEED,
     bins: int = BINS,
+    for_requests: bool = False,
 ) -> DataFrame:
     """The feature build: from transactions to coded features and a clustered proxy label.
 
     Returns one row per customer and selected feature. Publishes the processed table as CSV, with
     the selected features, their bins, the segments and the standardised features.
+
+    A model that is to answer requests needs ``for_requests``, which holds the selection to the 35
+    features that a request supplies.
     """
     transactions = read_transactions(spark, source)
     with publish(spark, output) as release:
-        processed = store_processed(release, transactions, segments, seed, bins)
+        processed = store_processed(release, transactions, segments, seed, bins, for_requests)
     return processed.long("cluster_no")
 
 
@@ -40,7 +47,7 @@ def processed_dataset_saved_clusters(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Rebuild and publish the processed table, with the saved segments as the label's source."""
-    dated = features_with_rfm(read_transactions(spark, source)).where("recency IS NOT NULL")
+    dated = _binnable(SparseFeatures.of(read_transactions(spark, source)), BINS)
     labelled = dated.with_rows(label_by_saved_segments(dated.rows, model or source))
     processed = ProcessedTable.fit(labelled.keeping("customer_id", LABEL))
     with publish(spark, output) as release:
@@ -116,8 +123,7 @@ def request_population_drift(
 
 def constant_feature_screen(spark: SparkSession, source: str) -> DataFrame:
     """Find the customer features that are constant or too sparse to bin, before any label."""
-    features = customer_features(read_transactions(spark, source))
-    return screening.constant_screen(rounded(features.keeping()))
+    return screening.constant_screen(SparseFeatures.of(read_transactions(spark, source)))
 
 
 def store_processed(
@@ -126,26 +132,40 @@ def store_processed(
     segments: int = SEGMENTS,
     seed: int = SEED,
     bins: int = BINS,
+    for_requests: bool = False,
 ) -> ProcessedTable:
     """Run the feature build on ``transactions`` and add all its tables to ``release``.
 
-    One aggregation yields both a customer's features and the measures behind their label, so the
-    two meet in the same row without a second shuffle. Standardising moves no customer to another
-    bin; bins are therefore fitted in the features' own units, where people can read them.
+    One stored row holds both a customer's features and the measures behind their label, so the two
+    meet without another shuffle. Standardising moves no customer to another bin; bins are therefore
+    fitted in the features' own units, where people can read them.
     """
-    features = features_with_rfm(transactions).materialized()
+    features = SparseFeatures.of(transactions)
 
     def store_coded() -> ProcessedTable:
-        dated = features.rows.where("recency IS NOT NULL")
-        labelled = features.with_rows(label_by_new_segments(release, dated, segments, seed))
+        dated = _binnable(features, bins, for_requests).materialized()
+        labelled = dated.with_rows(label_by_new_segments(release, dated.rows, segments, seed))
         processed = ProcessedTable.fit(labelled.keeping("customer_id", "cluster_no", LABEL), bins)
         processed.write(release)
         return processed
 
-    processed, _ = in_parallel(
-        release.spark, store_coded, lambda: store_scaled(release, features.keeping("customer_id"))
-    )
-    return processed
+    return in_parallel(
+        release.spark, store_coded, lambda: store_scaled_sparsely(release, features)
+    )[0]
+
+
+def _binnable(features: SparseFeatures, bins: int, for_requests: bool = False) -> FeatureSet:
+    """The dated customers, with their measures and the rounded features worth binning."""
+    dated = rounded(features.statistics.where("last_start IS NOT NULL"))
+    dense = with_counts(dated, binnable_categories(dated.rows, bins))
+    if for_requests:
+        slots = zip(REQUEST_FEATURES, dense.slots_of(REQUEST_FEATURES))
+        dense = dense.select([name for name, slot in slots if slot is not None])
+    # A sum that has overflowed stays the farthest outlier, but can still be squared.
+    monetary = F.expr("greatest(least(nanvl(monetary, 0D), 1e100), -1e100)")
+    measured = rfm.with_recency(dense.rows, features.rows.select("last_start"))
+    measured = dense.with_rows(measured.withColumn("monetary", monetary))
+    return measured.keeping("customer_id", *rfm.MEASURES)
 
 
 def _load_coding(spark: SparkSession, location: str) -> woe.WoeCoding:

@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.execution import aggregate, materialize
+from riskweave.execution import (
+    aggregate,
+    broadcast_if_small,
+    in_parallel,
+    materialize,
+    output_or_scratch,
+)
 from riskweave.functions.times import CALENDAR_FIELDS
-from riskweave.operators import categories, customer_totals, rfm
+from riskweave.operators import categories, customer_totals, export_records, rfm
 from riskweave.operators.customer_features import customer_features
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.requests import as_requests
-from riskweave.operators.scaling import Scaler, scaler_statistics
+from riskweave.operators.scaling import Z_SCORE, Scaler, scaler_statistics
+from riskweave.operators.sparse_features import SparseFeatures
 from riskweave.schemas import REQUEST_FEATURES
 from riskweave.sources.releases import Release, current, publish
-from riskweave.sources.tables import read_transactions
+from riskweave.sources.tables import read_export_lines, read_transactions
 
 
 def transaction_time_features(spark: SparkSession, source: str) -> DataFrame:
@@ -78,20 +85,26 @@ def customer_feature_table(
 ) -> DataFrame:
     """Every customer's fixed statistics and count of each category value, zeros included.
 
-    Returns one row per customer and feature. Publishes ``features`` with one row per customer, and
-    ``feature_columns``, which says what each of its columns holds.
+    Returns one row per customer and feature. Publishes ``features``, with one row per customer and
+    the counts as a map without zeros, and ``feature_names``, which lists all features in order.
     """
+    features = SparseFeatures.of(read_transactions(spark, source))
     with publish(spark, output) as release:
-        features = _store_wide(release, "features", _features(spark, source))
-    return features.long("feature_value").selectExpr(
-        "customer_id", "feature", "slot + 1 AS feature_no", "feature_value"
+        names, _ = in_parallel(
+            spark,
+            lambda: release.write("feature_names", features.dictionary()),
+            lambda: release.write("features", features.per_customer()),
+        )
+    return features.with_zeros(names).selectExpr(
+        "customer_id", "feature", "feature_no", "value AS feature_value"
     )
 
 
 def feature_scaler_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fit the mean and population deviation of every customer feature; publishes ``scaler``."""
+    features = SparseFeatures.of(read_transactions(spark, source))
     with publish(spark, output) as release:
-        return _store_scaler(release, _features(spark, source))
+        return release.write("scaler", scaler_statistics(features))
 
 
 def customer_features_scaled(
@@ -102,42 +115,62 @@ def customer_features_scaled(
     Returns one row per customer and feature, and publishes ``scaled_features`` with one row per
     customer. The scaler is fitted and published too, unless ``model`` says where an earlier one is.
     """
+    features = SparseFeatures.of(read_transactions(spark, source))
     with publish(spark, output) as release:
-        if model:
-            fitted = current(spark, model)
-            scaler = Scaler.from_table(fitted.read("scaler"))
-            features = _features(spark, source, fitted.notes["scaled_features"])
-            scaled = _store_wide(release, "scaled_features", scaler.transform(features))
-        else:
-            scaled = store_scaled(release, _features(spark, source).materialized())
-    return scaled.long("z").select("customer_id", "feature", "z")
+        if not model:
+            release.write("scaler", scaler_statistics(features))
+        scaler = (current(spark, model) if model else release).read("scaler")
+        return _store_scaled(release, features.with_zeros(scaler)).drop("feature_value")
+
+
+def scale_later_transactions(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Standardise the customers of the CSV export with a vocabulary and scaler fitted earlier.
+
+    Category values that the fit never saw add no feature. Publishes ``scaled_features`` under
+    ``<output>/features``. Without a ``model``, one is fitted on the transaction table first and
+    published under ``<output>/model``; with one, that table is not needed.
+    """
+    output = output_or_scratch(spark, output)
+    if not model:
+        model, fitted = f"{output}/model", read_transactions(spark, source)
+        with publish(spark, model) as release:
+            in_parallel(
+                spark,
+                lambda: release.write("vocabulary", categories.fit_vocabulary(fitted)),
+                lambda: release.write("scaler", scaler_statistics(SparseFeatures.of(fitted))),
+            )
+    later = export_records.accepted(export_records.judge_lines(read_export_lines(spark, source)))
+    values = SparseFeatures.of(materialize(later)).with_zeros(current(spark, model).read("scaler"))
+    with publish(spark, f"{output}/features") as release:
+        return _store_scaled(release, values)
 
 
 def customer_request_fields(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Build every customer's scoring request; publishes ``requests``, with each JSON ``body``."""
-    requests = as_requests(_features(spark, source, REQUEST_FEATURES))
+    customers = customer_features(read_transactions(spark, source), REQUEST_FEATURES)
     with publish(spark, output) as release:
-        return release.write("requests", requests).drop("body")
+        return release.write("requests", as_requests(customers.keeping("customer_id"))).drop("body")
 
 
-def store_scaled(release: Release, features: FeatureSet) -> FeatureSet:
-    """Fit a scaler on stored ``features``, and add it and the scaled features to ``release``."""
-    scaler = Scaler.from_table(_store_scaler(release, features))
-    return _store_wide(release, "scaled_features", scaler.transform(features))
+def store_scaled_sparsely(release: Release, features: SparseFeatures) -> None:
+    """Add a ``scaler`` to ``release``, and ``scaled_features`` without the unused categories.
 
-
-def _store_scaler(release: Release, features: FeatureSet) -> DataFrame:
-    release.notes["scaled_features"] = features.names
-    return release.write("scaler", scaler_statistics(features))
-
-
-def _store_wide(release: Release, table: str, features: FeatureSet) -> FeatureSet:
-    """Add features to ``release`` with one column each, and return the stored copy."""
-    release.write_all({table: features.wide(), "feature_columns": features.dictionary()})
-    return FeatureSet.from_wide(release.read(table), features.names, features.other_columns)
+    Their z-score is the same for every customer, and follows from the scaler.
+    """
+    scaler = release.write("scaler", scaler_statistics(features))
+    used = features.values().where("customer_id IS NOT NULL")
+    _store_scaled(release, used.join(broadcast_if_small(scaler), "feature"))
 
 
-def _features(spark: SparkSession, source: str, names: tuple[str, ...] | None = None) -> FeatureSet:
-    return customer_features(read_transactions(spark, source), names).keeping("customer_id")
+def _store_scaled(release: Release, values: DataFrame) -> DataFrame:
+    """Scale ``values`` that stand beside their scale; add a map per customer to ``release``."""
+    scaled = values.selectExpr(
+        "customer_id", "feature", "value AS feature_value", f"{Z_SCORE} AS z"
+    )
+    by_feature = "map_from_entries(collect_list(struct(feature, z)))"
+    release.write("scaled_features", aggregate(scaled, ["customer_id"], z=by_feature))
+    return scaled

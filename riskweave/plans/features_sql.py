@@ -1,5 +1,7 @@
 """What the feature jobs compute, stated in DuckDB SQL. The tests hold the jobs to it."""
 
+from riskweave.operators.export_records_sql import JUDGED_LINES
+
 CATEGORY_VALUES = """
 SELECT * FROM (
     SELECT *,
@@ -155,6 +157,20 @@ SELECT customer_id, feature,
 FROM ({CUSTOMER_FEATURE_TABLE}) WINDOW in_feature AS (PARTITION BY feature)
 """
 
+SCALE_LATER_TRANSACTIONS = f"""
+WITH scaler AS MATERIALIZED ({FEATURE_SCALER_STATS}),
+later AS MATERIALIZED (
+    WITH raw_transactions AS MATERIALIZED (FROM ({JUDGED_LINES}) WHERE status = 'ok')
+    FROM ({CUSTOMER_FEATURE_TABLE})
+)
+SELECT customer_id, feature, coalesce(later.feature_value, 0) AS feature_value,
+    (coalesce(later.feature_value, 0) - mean) / if(std > 0, std, 1) AS z
+FROM (
+    SELECT customer_id, unnest((SELECT list(scaler) FROM scaler), recursive := true)
+    FROM (SELECT DISTINCT customer_id FROM later)
+) LEFT JOIN later USING (customer_id, feature)
+"""
+
 CUSTOMER_REQUEST_FIELDS = f"""
 SELECT customer_id, {_REQUEST_MEASURES},
     count(*) FILTER (provider_id = 'ProviderId_1') AS providerid_providerid_1,

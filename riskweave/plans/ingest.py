@@ -1,22 +1,29 @@
 """Bring transactions in: parse the CSV export, merge deliveries, refresh customer statistics."""
 
+import hashlib
 import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import collect_bounded, materialize, output_or_scratch
+from riskweave.execution import collect_bounded, materialize, output_or_scratch, small_frame
 from riskweave.operators import export_records, versions
-from riskweave.operators.customer_totals import add_totals, customer_totals, statistics
+from riskweave.operators.customer_totals import merge_totals, statistics, totals_by
 from riskweave.operators.prefilter import FILTER_CAPACITY, possibly_among
 from riskweave.schemas import EXPORT_RECORD
+from riskweave.sources import files
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.releases import Release, publish
 from riskweave.sources.tables import TRANSACTIONS, read_export_lines
 
 _DAYS_IN_CALENDAR = date.max.toordinal()
-_KEYS = {"transactions": "transaction_id", "customer_totals": "customer_id"}
+_KEYS = {
+    "transactions": "transaction_id",
+    "applied_files": "version",
+    "monthly_totals": "month",
+    "customer_totals": "customer_id",
+}
 
 
 def ingest_transaction_export(
@@ -37,12 +44,13 @@ def merge_transaction_deliveries(
 ) -> DataFrame:
     """Merge the daily deliveries into a stored table of each transaction's current version.
 
-    The deliveries not yet merged are committed in ``runs`` groups, so that a stop loses one group's
-    work at most. Merging a delivery again, or out of order, gives the same table.
+    Only files that are new or rewritten are read. Their deliveries are committed in ``runs``
+    groups, so that a stop loses one group's work at most. Merging a delivery again, in parts or out
+    of order gives the same table.
     """
     tables = KeyedTables(spark, output_or_scratch(spark, output), _KEYS)
     with_totals = tables.has("customer_totals")
-    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs, with_totals)
+    _apply_new_files(spark, source, tables, runs, with_totals)
     return tables.read("transactions").select(*versions.COLUMNS)
 
 
@@ -51,12 +59,12 @@ def incremental_customer_aggregates(
 ) -> DataFrame:
     """Refresh stored customer statistics from the deliveries not yet applied, in ``runs`` groups.
 
-    New transactions are added to their customers' stored totals. A minimum or maximum cannot be
-    taken back, so the customers that a correction touches, and only they, are summed anew.
-    Transactions, totals and the list of applied deliveries are committed together.
+    Totals are kept per customer and month of delivery, and new transactions are added to them. A
+    minimum or maximum cannot be taken back, so the months that a correction touches, and only they,
+    are summed anew. Transactions, totals and the record of applied files are committed together.
     """
     tables = KeyedTables(spark, output_or_scratch(spark, output), _KEYS)
-    _apply_deliveries(tables, TRANSACTIONS.read(spark, source), runs, with_totals=True)
+    _apply_new_files(spark, source, tables, runs, with_totals=True)
     return statistics(tables.read("customer_totals"))
 
 
@@ -66,44 +74,89 @@ def store_export(release: Release, source: str) -> DataFrame:
     return release.write("lines", judged, partition_by=["outcome"])
 
 
-def _apply_deliveries(
-    tables: KeyedTables, transactions: DataFrame, runs: int, with_totals: bool
+def _apply_new_files(
+    spark: SparkSession, source: str, tables: KeyedTables, runs: int, with_totals: bool
 ) -> None:
-    """Merge the deliveries that are new or have grown, and keep the customer totals in step."""
+    """Merge the files that ``applied_files`` does not list, and keep the customer totals in step.
+
+    The files are listed there by the last commit. Until then the commits note the days that are
+    done, for as long as the same files are waiting.
+    """
+    waiting = files.listing(spark, TRANSACTIONS.path(source))
+    if tables.has("applied_files"):
+        waiting = waiting.join(tables.read("applied_files"), "version", "anti")
+    waiting = sorted(waiting.select("path", "version").collect())
+    if not waiting and tables.has("customer_totals" if with_totals else "transactions"):
+        return
+    paths = (files.literal(file.path) for file in waiting)
+    reader = spark.read.schema(TRANSACTIONS.schema)
+    if any("/load_date=" in file.path for file in waiting):
+        reader = reader.option("basePath", TRANSACTIONS.path(source))
+    transactions = reader.parquet(*paths)
+
+    batch = hashlib.sha256(repr(waiting).encode()).hexdigest()
+    done = tables.progress["days"] if tables.progress.get("batch") == batch else []
     sizes = transactions.groupBy("load_date").count()
     sizes = dict(collect_bounded(sizes, _DAYS_IN_CALENDAR, "deliveries"))
-    applied = tables.progress.get("deliveries", {})
-    pending = sorted(day for day, size in sizes.items() if applied.get(str(day)) != size)
+    pending = sorted(day for day in sizes if str(day) not in done)
     per_run = max(math.ceil(len(pending) / runs), 1)
-    groups = [pending[first : first + per_run] for first in range(0, len(pending), per_run)]
-    if not groups and not tables.has("customer_totals" if with_totals else "transactions"):
-        # A run without deliveries still creates the tables.
-        groups = [[]]
-
+    groups = [pending[first : first + per_run] for first in range(0, len(pending) or 1, per_run)]
     for days in groups:
-        applied = {**applied, **{str(day): sizes[day] for day in days}}
-        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        delivered = transactions.where(f"load_date IN ({listed})")
+        done = [*done, *map(str, days)]
+        delivered = transactions.where(F.col("load_date").isin(days))
         stored = tables.read("transactions") if tables.has("transactions") else None
         if stored is not None and sum(sizes[day] for day in days) <= FILTER_CAPACITY:
             stored = possibly_among(stored, delivered, "transaction_id")
         changed = versions.changes(delivered, stored, earliest=min(days, default=date.max))
-        with tables.commit({"deliveries": applied}):
-            changed = tables.upsert("transactions", changed)
+        with tables.commit({"batch": batch, "days": done}):
+            # In this order, Parquet's statistics let a reader of some days skip the others.
+            changed = tables.upsert("transactions", changed.sortWithinPartitions("load_date"))
             if with_totals:
-                tables.upsert("customer_totals", _changed_totals(tables, changed))
-
-
-def _changed_totals(tables: KeyedTables, changed: DataFrame) -> DataFrame:
-    """The changes to the customer totals that follow from newly stored changes to transactions."""
-    if not tables.has("customer_totals"):
-        return customer_totals(tables.read("transactions")).withColumn("action", F.lit("insert"))
-    corrected = materialize(versions.corrected_customers(changed))
-    their_rows = possibly_among(tables.read("transactions"), corrected, "customer_id")
-    recounted = corrected.join(customer_totals(their_rows), "customer_id", "left")
-    grown = add_totals(
-        customer_totals(changed).join(corrected, "customer_id", "anti"),
-        possibly_among(tables.read("customer_totals"), changed, "customer_id"),
-    )
+                _refresh_totals(tables, changed)
+            if days is groups[-1]:
+                applied = small_frame(spark, waiting, "path string, version string")
+                tables.upsert("applied_files", applied.withColumn("action", F.lit("insert")))
+
+
+def _refresh_totals(tables: KeyedTables, changed: DataFrame) -> None:
+    """Bring the monthly and the customer totals in line with newly stored changes."""
     action = F.expr("if(row_count IS NULL, 'delete', 'update')")
-    return recounted.unionByName(grown).withColumn("action", action)
+    if tables.has("monthly_totals"):
+        months = _changed_months(tables, changed)
+    else:
+        months = totals_by(_with_month(tables.read("transactions")), ["month"])
+    months = tables.upsert("monthly_totals", months.withColumn("action", action))
+
+    customers = months.select("month.customer_id").distinct()
+    their_months = tables.read("monthly_totals").select("month.customer_id", "*")
+    merged = merge_totals(possibly_among(their_months, customers, "customer_id"), "customer_id")
+    totals = customers.join(merged, "customer_id", "left")
+    tables.upsert("customer_totals", totals.withColumn("action", action))
+
+
+def _changed_months(tables: KeyedTables, changed: DataFrame) -> DataFrame:
+    """The new totals of every customer's ``month`` that changes; null where no row is left."""
+    updates = changed.where("action = 'update'")
+    replaced = updates.select("previous_customer_id", "previous_load_date")
+    both = updates.select("customer_id", "load_date").union(replaced)
+    stale = materialize(_with_month(both).select("month").distinct())
+
+    firsts = collect_bounded(
+        stale.select("month.first_day").distinct(), _DAYS_IN_CALENDAR, "months"
+    )
+    spans = (f"load_date BETWEEN DATE '{day}' AND last_day(DATE '{day}')" for [day] in firsts)
+    rows = _with_month(tables.read("transactions").where(" OR ".join(spans) or "false"))
+    recounted = stale.join(
+        totals_by(possibly_among(rows, stale, "month"), ["month"]), "month", "left"
+    )
+
+    added = materialize(totals_by(_with_month(changed), ["month"]).join(stale, "month", "anti"))
+    earlier = possibly_among(tables.read("monthly_totals"), added, "month")
+    grown = merge_totals(added.unionByName(earlier.join(added, "month", "semi")), "month")
+    return recounted.unionByName(grown)
+
+
+def _with_month(transactions: DataFrame) -> DataFrame:
+    """The rows that have a customer, with the key of that customer's ``month`` of delivery."""
+    month = "struct(customer_id, trunc(load_date, 'month') AS first_day) AS month"
+    return transactions.where("customer_id IS NOT NULL").selectExpr("*", month)

@@ -1,13 +1,18 @@
 """Exploratory reports on the transactions and on the labelled features."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.execution import in_parallel, materialize, small_frame
 from riskweave.operators import binning, charts, profiling, screening, sketches
+from riskweave.operators.csv_profile import CsvProfile
 from riskweave.schemas import LABEL, LABELLED_FEATURES
 from riskweave.sources import files
 from riskweave.sources.releases import Release, publish
-from riskweave.sources.tables import read_labelled, read_transactions
+from riskweave.sources.tables import read_export_lines, read_labelled, read_transactions
+
+log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 ESTIMATED_PERCENTS = (20, 25, 40, 50, 60, 75, 80)
@@ -30,6 +35,24 @@ def profile_transactions(spark: SparkSession, source: str, output: str | None =
         return release.write("summary", profiling.with_quartiles(overview, quartiles))
 
 
+def profile_csv_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """A first look at CSV files without a schema: type, nulls and statistics of every column.
+
+    ``source`` names the files, or holds their lines as a table. Publishes the ``profile``, and
+    ``report.txt`` with the numbers of records, columns and skipped lines.
+    """
+    found = CsvProfile.of(read_export_lines(spark, source))
+    with publish(spark, output) as release:
+        profile = release.write("profile", found.columns)
+        report = (
+            f"{found.records:,} records and {profile.count():,} columns under "
+            f"{found.headers:,} headers; {found.skipped_lines:,} lines skipped"
+        )
+        files.create_text(spark, release.path("report.txt"), f"{report}\n")
+    log.info("%s", report)
+    return profile
+
+
 def missing_value_report(spark: SparkSession, source: str) -> DataFrame:
     """List the transaction columns that have missing values, worst first."""
     return profiling.missing_values(profiling.column_overview(read_transactions(spark, source)))
@@ -49,7 +72,7 @@ def transaction_quantile_bins(spark: SparkSession, source: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, source: str) -> DataFrame:
     """The 30-bin histogram of every numeric transaction column."""
-    return charts.histograms(_numbers(spark, source))
+    return charts.histograms(charts.numeric_values(read_transactions(spark, source)))
 
 
 def numeric_density_curves(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.errors import ModelUnavailableError
 from riskweave.execution import aggregate, output_or_scratch, small_frame
 from riskweave.models import store
 from riskweave.models.scorers import POINTS_AT_EVEN_ODDS, Scorer, answer, points
@@ -30,9 +31,30 @@ def score_request_batch(
 ) -> DataFrame:
     """Answer every request once, with a risk label and probability or an error.
 
-    Publishes ``replies``. Neither a bad request nor a model that fails to load stops the job.
+    Publishes ``replies``. Neither a bad request nor an absent or damaged model stops the job. A
+    storage fault, or a model that needs more than a request holds, does, and earlier replies stay.
     """
-    return _reply(spark, source, output, store.try_load_model(spark, model or source))
+    scorer = store.try_load_model(spark, model or source, REQUEST_FEATURES)
+    return _reply(spark, source, output, scorer)
+
+
+def explain_forest_replies(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Break each valid request's risk down into the forest's baseline and every feature's part.
+
+    A step in a tree credits the tested feature with the change in risk. Publishes ``explanations``,
+    which is empty if the requests get no score for want of a model.
+    """
+    valid = requests.valid_requests(read_requests(spark, source))
+    try:
+        explanations = store.load_forest(spark, model or source).explain(valid)
+    except ModelUnavailableError as error:
+        log.error("%s", error)
+        schema = "request_id long, feature string, feature_value double, contribution double"
+        explanations = small_frame(spark, [], schema)
+    with publish(spark, output) as release:
+        return release.write("explanations", explanations)
 
 
 def validate_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -83,8 +105,8 @@ def scorecard_risk_factors(spark: SparkSession, source: str, model: str | None =
 def scorecard_points_table(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """The saved scorecard as points per bin, with the labelled customers in each, for audit.
 
-    A credit score is the sum of a customer's points and a base that is the same for all. The outer
-    edges are null, as those bins are open-ended.
+    A credit score is the sum of the points of a customer's bins and of the row ``intercept``. The
+    outer edges are null, as those bins are open-ended.
     """
     return store.load_scorecard(spark, model or source).points_table(read_labelled(spark, source))
 

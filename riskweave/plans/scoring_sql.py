@@ -5,8 +5,8 @@ from riskweave.plans.training_sql import LABELLED_VALUES
 from riskweave.schemas import REQUEST_COUNTS, REQUEST_FEATURES, REQUEST_FIELDS
 
 
-def forest_probabilities(values: str) -> str:
-    """The saved forest's ``probability`` per ``id``, given ``id, feature, feature_value``."""
+def _walks(values: str) -> str:
+    """A clause that names the ``inputs``, and as ``walks`` every ``node`` an ``id`` visits."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED ({values}),
     walks AS (
@@ -19,6 +19,13 @@ def forest_probabilities(values: str) -> str:
             AND child.node_path = node.node_path || if(feature_value <= node.threshold, 'L', 'R')
         WHERE node.threshold IS NOT NULL
     )
+    """
+
+
+def forest_probabilities(values: str) -> str:
+    """The saved forest's ``probability`` per ``id``, given ``id, feature, feature_value``."""
+    return f"""
+    {_walks(values)}
     SELECT id, avg(risk_share) AS probability FROM (
         SELECT id, arg_max(node.risk_share, length(node.node_path)) AS risk_share
         FROM walks GROUP BY id, node.tree_id
@@ -127,6 +134,21 @@ FROM ({_VERDICTS}) LEFT JOIN ({forest_probabilities(VALID_REQUEST_VALUES)}) ON i
 
 SCORE_REQUEST_BATCH = f"SELECT * EXCLUDE (received_at) FROM ({FOREST_REPLIES})"
 
+EXPLAIN_FOREST_REPLIES = f"""
+{_walks(VALID_REQUEST_VALUES)}, roots AS (
+    SELECT count(*) AS trees, avg(risk_share) AS baseline FROM saved_forest WHERE node_path = 'T'
+), credits AS (
+    SELECT id, parent.feature, sum(node.risk_share - parent.risk_share) AS credit
+    FROM walks JOIN saved_forest parent
+        ON parent.tree_id = node.tree_id AND parent.node_path = node.node_path[:-2]
+    GROUP BY ALL
+)
+SELECT id AS request_id, feature, feature_value, coalesce(credit, 0) / trees AS contribution
+FROM inputs LEFT JOIN credits USING (id, feature) JOIN roots ON trees > 0
+UNION ALL
+SELECT DISTINCT id, 'baseline', NULL, baseline FROM inputs JOIN roots ON trees > 0
+"""
+
 SCORECARD_CREDIT_SCORES = f"""
 SELECT request_id,
     coalesce((probability > 0.5)::INT, -1) AS is_high_risk,
@@ -157,6 +179,11 @@ SELECT bins.*, count(value) AS customers, avg(is_high_risk) AS bad_rate
 FROM bins LEFT JOIN ({LABELLED_VALUES}) cells ON cells.feature = bins.feature
     AND value > coalesce(lower_edge, '-inf') AND value <= coalesce(upper_edge, 'inf')
 GROUP BY ALL
+UNION ALL
+SELECT 'intercept', 1, NULL, NULL,
+    600 - 20 * coalesce((SELECT weight FROM saved_weights WHERE feature = 'intercept'), 0) / ln(2),
+    count(*), avg(is_high_risk)
+FROM labelled_customers
 """
 
 _CUSTOMER_VALUES = f"""

@@ -16,6 +16,8 @@ STRICT_CSV = {
     "mode": "FAILFAST",
 }
 _COLUMN_OF = dict(zip(EXPORT_HEADER.split(","), EXPORT_RECORD.names))
+# No feature is built from these, so a file may lack them.
+_OPTIONAL = ("country_code", "currency_code")
 # Times are read as text, because the CSV reader cannot apply an offset to a zone-less time.
 _TYPE_OF = {field.name: field.dataType for field in TRANSACTION} | {"start_time": STRING}
 
@@ -26,9 +28,11 @@ def is_csv(source: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files as they stand, each with a unique ``line_id``."""
+    """The lines of the files as they stand, each with its file's path and a rising ``line_id``."""
     return spark.read.text(path, lineSep="\n").selectExpr(
-        "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file_name",
+        "value AS line_text",
     )
 
 
@@ -41,7 +45,7 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """
     header = spark.read.options(**STRICT_CSV).csv(path).columns
     columns = [_COLUMN_OF.get(field, field) for field in header]
-    if lacking := [name for name in EXPORT_RECORD.names if name not in columns]:
+    if lacking := [name for name in EXPORT_RECORD.names if name not in (*columns, *_OPTIONAL)]:
         raise ValueError(f"The header at {path} has no field for {', '.join(lacking)}.")
     schema = struct(**{field: _TYPE_OF.get(name, STRING) for field, name in zip(header, columns)})
     records = spark.read.schema(schema).options(**STRICT_CSV).csv(path).toDF(*columns)

@@ -1,6 +1,8 @@
 """Listings and small text files on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -20,6 +22,17 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of every data file, and a ``version`` that changes when it is rewritten."""
+    version = "concat_ws(' ', path, length, unix_micros(modificationTime)) AS version"
+    return spark.read.format("binaryFile").load(path).selectExpr("path", version)
+
+
+def literal(path: str) -> str:
+    """``path`` in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _resolve(spark, path)

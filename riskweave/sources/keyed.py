@@ -51,7 +51,7 @@ class KeyedTables:
         """Publish the block's upserts together with ``progress``, or nothing if it fails."""
         earlier = self._release
         try:
-            with publish(self._spark, self.location) as release:
+            with publish(self._spark, self.location, after=earlier) as release:
                 parts = dict(self._note("parts"))
                 release.notes.update(keys=self._keys, parts=parts, progress=progress)
                 release.schemas.update(earlier.schemas if earlier else {})

@@ -73,10 +73,20 @@ def release_folder(location: str, number: int) -> str:
 
 
 @contextmanager
-def publish(spark: SparkSession, location: str | None) -> Iterator[Release]:
-    """Open the next release at ``location``; it becomes current if the block ends without error."""
+def publish(
+    spark: SparkSession, location: str | None, after: Release | None = None
+) -> Iterator[Release]:
+    """Open the next release at ``location``; it becomes current if the block ends without error.
+
+    A writer that knows the current release passes it as ``after``, which spares listing them all.
+    """
     location = output_or_scratch(spark, location)
-    release = Release(spark, location, max(_numbers(spark, location), default=0) + 1)
+    number = 1 + (after.number if after else max(_numbers(spark, location), default=0))
+    while after and files.exists(spark, release_folder(location, number)):
+        if files.exists(spark, f"{release_folder(location, number)}/{_MANIFEST}"):
+            raise FileExistsError(f"Another job has published at {location} meanwhile.")
+        number += 1
+    release = Release(spark, location, number)
     yield release
     manifest = {"schemas": release.schemas, "notes": release.notes, "builds_on": release.builds_on}
     files.create_text(spark, release.path(_MANIFEST), json.dumps(manifest))

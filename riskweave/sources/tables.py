@@ -50,6 +50,7 @@ class Table:
 TRANSACTIONS = Table("raw_transactions", schemas.TRANSACTION)
 EXPORT_LINES = Table("export_lines", struct(line_id=LONG, file_name=STRING, line_text=STRING))
 REQUESTS = Table("score_requests", struct(request_id=LONG, received_at=TIME, body=STRING))
+REQUEST_OUTCOMES = Table("request_outcomes", struct(request_id=LONG, reported_at=TIME, outcome=INT))
 LABELLED_CUSTOMERS = Table(
     "labelled_customers", struct(customer_id=STRING, **schemas.LABELLED_TYPES, is_high_risk=INT)
 )
@@ -89,8 +90,7 @@ def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
 def export_fingerprint(spark: SparkSession, source: str) -> str:
     """A digest of the names, sizes and times of the export's files; it reads none of them."""
     path = source if csv_files.is_csv(source) else EXPORT_LINES.path(source)
-    listing = spark.read.format("binaryFile").load(path)
-    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+    return str(files.listing(spark, path).selectExpr("bit_xor(xxhash64(version))").first()[0])
 
 
 def read_transactions(spark: SparkSession, source: str) -> DataFrame:

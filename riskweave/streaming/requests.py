@@ -11,8 +11,9 @@ from riskweave.execution import aggregate
 from riskweave.functions.times import start_of_hour
 from riskweave.models import store
 from riskweave.models.scorers import Scorer, answer
+from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.requests import as_features, once_each
-from riskweave.schemas import LABEL
+from riskweave.schemas import LABEL, REQUEST_FEATURES
 from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.tables import REQUESTS
 from riskweave.streaming.sinks import keep_current
@@ -33,14 +34,14 @@ def score_request_stream(
     every: str | None = None,
 ) -> DataFrame:
     """Answer arriving requests, once each across stops and restarts, adding to ``replies``."""
-    scorer = store.try_load_model(spark, model or source)
+    scorer = store.try_load_model(spark, model or source, REQUEST_FEATURES)
     return keep_current(
-        _first_arrivals(spark, source),
+        new_requests(spark, source),
         "replies",
         "request_id",
         output,
         every,
-        changes=lambda batch, _: _replies(scorer, batch),
+        changes=lambda batch, _: replies_to(scorer, batch),
         action="insert",
     )
 
@@ -53,28 +54,38 @@ def stream_request_health(
     every: str | None = None,
 ) -> DataFrame:
     """Monitor scoring hour by hour: traffic, failures and the level of predicted risk."""
-    scorer = store.try_load_model(spark, model or source)
+    scorer = store.try_load_model(spark, model or source, REQUEST_FEATURES)
 
     def changed_hours(batch: DataFrame, tables: KeyedTables) -> DataFrame:
         hour = F.expr(f"{start_of_hour('received_at')} AS hour_start")
-        hours = aggregate(_replies(scorer, batch), [hour], **_HOURLY_SUMS)
+        hours = aggregate(replies_to(scorer, batch), [hour], **_HOURLY_SUMS)
         if not tables.has("hours"):
             return hours
         both = hours.alias("new").join(tables.read("hours").alias("old"), "hour_start", "left")
         added = (f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _HOURLY_SUMS)
         return both.selectExpr("hour_start", *added)
 
-    arrivals = _first_arrivals(spark, source)
+    arrivals = new_requests(spark, source)
     return keep_current(arrivals, "hours", "hour_start", output, every, changed_hours).selectExpr(
         "* EXCEPT (probability_sum)",
         "try_divide(probability_sum, requests - failed) AS mean_probability",
     )
 
 
-def _first_arrivals(spark: SparkSession, source: str) -> DataFrame:
-    """The stream of requests whose id has not been seen before."""
-    arriving = REQUESTS.stream(spark, source)
-    return once_each(arriving.mapInArrow(_drop_nearby_copies, arriving.schema))
+def new_requests(spark: SparkSession, source: str) -> DataFrame:
+    """The stream of requests whose id has not been seen, parsed first so that no body moves on."""
+    return first_arrivals(as_features(REQUESTS.stream(spark, source)).rows)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """The rows of ``stream`` whose ``request_id`` has not been seen before."""
+    return once_each(stream.mapInArrow(_drop_nearby_copies, stream.schema))
+
+
+def replies_to(model: Scorer | None, parsed: DataFrame) -> DataFrame:
+    """Answer a batch of ``new_requests``."""
+    replies = answer(model, FeatureSet(parsed, REQUEST_FEATURES))
+    return replies.select("request_id", "received_at", LABEL, "risk_probability", "error")
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +93,3 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
         yield batch.take(firsts)
-
-
-def _replies(model: Scorer | None, requests: DataFrame) -> DataFrame:
-    replies = answer(model, as_features(requests))
-    return replies.select("request_id", "received_at", LABEL, "risk_probability", "error")

@@ -1,5 +1,8 @@
 """Streams over arriving export lines and transactions."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +10,14 @@ from riskweave.execution import aggregate, output_or_scratch
 from riskweave.functions.numbers import spread, sum_or_zero
 from riskweave.functions.records import records
 from riskweave.models import store
+from riskweave.models.scorers import require_inputs
 from riskweave.operators import export_records, rfm
 from riskweave.operators.customer_features import customer_features
+from riskweave.operators.customer_totals import STATISTICS
 from riskweave.operators.profiling import numeric_columns
 from riskweave.plans.scoring import score_customers
-from riskweave.schemas import LABELLED_FEATURES
+from riskweave.schemas import REQUEST_FEATURES, built_name
+from riskweave.sources import files
 from riskweave.sources.tables import EXPORT_LINES, TRANSACTIONS
 from riskweave.streaming.sinks import keep_current, run
 
@@ -61,10 +67,15 @@ def stream_customer_rescoring(
 ) -> DataFrame:
     """Rescore customers whenever their transactions arrive, keeping ``scores`` of current risk.
 
-    The state holds the totals behind a fixed set of features, so the model may change on a restart.
+    The state counts the categories of the first model and of a request. A restart may bring another
+    model, but is refused if that needs other categories, whose earlier rows were never counted.
     """
+    output = output_or_scratch(spark, output)
     scorer = store.try_load_model(spark, model or source)
-    customers = customer_features(TRANSACTIONS.stream(spark, source), LABELLED_FEATURES)
+    names = _features_in_state(spark, output, scorer.features if scorer else ())
+    if scorer:
+        require_inputs(scorer, names)
+    customers = customer_features(TRANSACTIONS.stream(spark, source), names)
     return keep_current(
         customers.rows,
         "scores",
@@ -94,3 +105,12 @@ def stream_daily_profile(
         "key", F.struct("txn_date", "column_name")
     )
     return keep_current(keyed, "daily_profile", "key", output, every).drop("key")
+
+
+def _features_in_state(spark: SparkSession, output: str, wanted: Sequence[str]) -> list[str]:
+    """The features that the stream at ``output`` keeps, which its first start has fixed."""
+    path = f"{output}/features.json"
+    if not files.exists(spark, path):
+        names = dict.fromkeys(map(built_name, (*STATISTICS, *REQUEST_FEATURES, *wanted)))
+        files.create_text(spark, path, json.dumps(list(names)))
+    return json.loads(files.read_text(spark, path))

@@ -175,6 +175,20 @@ def requests() -> list[dict]:
     return rows + rows[35:60] + rows[:1] * 60
 
 
+def request_outcomes() -> list[dict]:
+    """Repeated, unknown and impossible outcomes, some of them for requests that were never made."""
+    draw = random.Random(6)
+    rows = [
+        {
+            "request_id": n,
+            "reported_at": datetime(2024, 5, 1),
+            "outcome": draw.choice([0, 1, 0, 1, 2, None]),
+        }
+        for n in (*range(5, 100), -1, 5000)
+    ]
+    return rows + rows[:20]
+
+
 def labelled_customers(count: int = 203) -> list[dict]:
     """Tied, sparse and constant features, and one that separates the classes perfectly."""
     draw = random.Random(2)
@@ -270,6 +284,7 @@ _GROWING = {
     tables.TRANSACTIONS: transactions,
     tables.EXPORT_LINES: export_lines,
     tables.REQUESTS: requests,
+    tables.REQUEST_OUTCOMES: request_outcomes,
     tables.LABELLED_CUSTOMERS: labelled_customers,
     tables.HOLDOUT_SCORES: holdout_scores,
 }

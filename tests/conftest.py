@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from riskweave.models.forest_training import ForestTrainer
+from riskweave.plans import training
 from riskweave.session import create_session
 from tests import awkward_tables
 
@@ -49,6 +51,26 @@ def empty_tables(tmp_path_factory):
     return awkward_tables.write_models_only(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def trained_on(monkeypatch) -> list[set[str]]:
+    """The ids of the customers that each learner is given during the test."""
+    seen = []
+
+    def watch(owner: object, name: str, position: int) -> None:
+        learner = getattr(owner, name)
+
+        def watched(*arguments):
+            seen.append({row.customer_id for row in arguments[position].rows.collect()})
+            return learner(*arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(ForestTrainer, "__init__", 1)
+    watch(training, "tune_logistic", 0)
+    watch(training, "fit_boosted_trees", 0)
+    return seen
+
+
 @pytest.fixture
 def many_partitions(spark, monkeypatch):
     """Keep small tables spread over many tasks, as large ones are."""
@@ -74,10 +96,10 @@ def tiny_limits(monkeypatch, many_partitions):
         "models.forest.NODES_PER_BUNDLE": 40,
         "models.forest.ROWS_PER_BUNDLE_COPY": 50,
         "operators.categories.MAX_FREQUENT_VALUES": 5,
-        "operators.customer_features.MAX_COUNTED_IN_PLACE": 20,
         "operators.prefilter.FILTER_WORDS": 3,
         "operators.quantiles.MAX_ROWS_BY_VALUE": 1,
         "operators.quantiles.PARTS_PER_CELL": 4,
+        "operators.sparse_features.FEATURES_PER_PAGE": 5,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"riskweave.{name}", value)

@@ -45,11 +45,13 @@ def test_quantile_bins_hold_the_rows_that_pandas_puts_there(spark):
         assert mine.bad.tolist() == np.bincount(bins, labels).tolist()
 
 
-def test_nulls_are_ignored_and_infinity_is_refused(spark):
+def test_null_and_infinite_values_are_no_evidence(spark):
     gaps = Distribution.of(feature_set(spark, {"some": [1, None, 3], "none": [None] * 3}))
     assert gaps.quantiles(2) == [[1, 2, 3], None]
-    with pytest.raises(ValueError, match="infinite"):
-        binning.quantile_bins(Distribution.of(feature_set(spark, {"x": [1, 2, math.inf]})))
+    features = feature_set(spark, {"x": [1, 3, math.inf, -math.inf]})
+    assert Distribution.of(features).quantiles(2) == [[1, 2, 3]]
+    coded = WoeCoding({"x": FeatureCode([2, 3], [0.5, 1.5])}).transform(features).wide()
+    assert coded.toPandas().x.tolist() == [0.5, 1.5, 0, 0]
 
 
 def test_a_value_on_an_equal_width_edge_is_compared_as_a_decimal(spark):

@@ -1,17 +1,36 @@
 """The stages together: from transactions to a model to scores, also from the command line."""
 
+import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from riskweave import cli
-from riskweave.plans import chain, evidence, evidence_sql, features_sql, ingest_sql, labels
-from riskweave.schemas import LABEL
+from riskweave.errors import ModelMismatchError
+from riskweave.operators.export_records_sql import JUDGED_LINES
+from riskweave.plans import (
+    chain,
+    evidence,
+    evidence_sql,
+    features,
+    features_sql,
+    labels,
+    scoring_sql,
+)
+from riskweave.schemas import LABEL, REQUEST_FEATURES
+from riskweave.sources.keyed import KeyedTables
 from riskweave.sources.processed import ProcessedTable
 from riskweave.sources.releases import current, find_current
-from riskweave.sources.tables import EXPORT_LINES, SAVED_CENTRES, TRANSACTIONS
+from riskweave.sources.tables import (
+    EXPORT_LINES,
+    REQUEST_OUTCOMES,
+    REQUESTS,
+    SAVED_CENTRES,
+    TRANSACTIONS,
+)
 from tests import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -45,7 +64,7 @@ def test_the_feature_build_codes_against_its_own_segments(spark, request, tables
 
 
 def test_the_chain_resumes_at_the_first_unfinished_stage(
-    spark, sample_tables, tmp_path, monkeypatch
+    spark, sample_tables, tmp_path, monkeypatch, trained_on
 ):
     output = str(tmp_path / "out")
 
@@ -60,8 +79,9 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(
     assert finished() == [1, 1, None, None]
     scores = chain.export_to_risk_scores(spark, sample_tables, output).toPandas()
     assert finished() == [1, 1, 2, 1]
+    assert trained_on == [set(scores.customer_id[scores.split == "train"])]
 
-    accepted = run_sql(f"FROM ({ingest_sql.JUDGED_LINES}) WHERE status = 'ok'", sample_tables)
+    accepted = run_sql(f"FROM ({JUDGED_LINES}) WHERE status = 'ok'", sample_tables)
     pq.write_table(accepted, tmp_path / TRANSACTIONS.file_name)
     dated = run_sql(features_sql.CUSTOMER_RFM, str(tmp_path)).drop_null()["customer_id"]
     assert sorted(scores.customer_id) == sorted(dated.to_pylist())
@@ -82,24 +102,74 @@ def test_the_chain_starts_over_when_the_export_grows(spark, tmp_path):
         assert scores.count() == number + 1
 
 
-def test_build_train_and_score_from_the_command_line(spark, tiny_tables, tmp_path, caplog):
-    built, model, replies, scores = (str(tmp_path / name) for name in "abcd")
+def test_an_overflowing_amount_costs_no_customer_their_score(spark, tmp_path):
+    amounts = ["9" * 400, "-" + "9" * 200, *map(str, range(20))]
+    lines = [
+        awkward_tables.export_record(CustomerId=f"C{n % 11}", Amount=amount, Value=amount)
+        for n, amount in enumerate(amounts)
+    ]
+    rows = ({"line_id": number, "line_text": line} for number, line in enumerate(lines))
+    scores = chain.export_to_risk_scores(spark, write_table(tmp_path, EXPORT_LINES, rows))
+    assert scores.where("risk_probability BETWEEN 0 AND 1").count() == 11
+
+
+def test_a_built_model_scores_customers_and_their_requests_alike(
+    spark, sample_tables, tmp_path, trained_on
+):
+    features.customer_request_fields(spark, sample_tables, str(tmp_path / "own"))
+    own = current(spark, str(tmp_path / "own")).read("requests").toPandas()
+    bodies = [
+        json.dumps({k: round(v, 6) for k, v in json.loads(b).items()}) for b in own.body[:200]
+    ]
+    asked = [{"request_id": -1 - number, "body": body} for number, body in enumerate(bodies)]
+    source = write_table(
+        tmp_path, REQUESTS, asked + read_table(sample_tables, REQUESTS).to_pylist()
+    )
+    for table in (TRANSACTIONS, REQUEST_OUTCOMES):
+        (tmp_path / table.file_name).symlink_to(Path(sample_tables) / table.file_name)
+
+    scores = chain.score_with_built_model(spark, source, str(tmp_path / "out")).toPandas()
+    customers, replies = (part.set_index("subject_id") for _, part in scores.groupby("source"))
+    assert trained_on == [set(customers.index[customers.split == "train"])]
+    as_customer = customers.risk_probability.reindex(own.customer_id[:200]).to_numpy()
+    as_request = replies.risk_probability[[str(row["request_id"]) for row in asked]].to_numpy()
+    assert ((as_customer == as_request) | np.isnan(as_customer)).all()
+    errors = run_sql(scoring_sql.VALIDATE_REQUESTS, source).to_pandas()
+    assert replies.error[errors.request_id.astype(str)].tolist() == errors.error.tolist()
+
+    test = customers[customers.split == "test"]
+    outcomes = read_table(source, REQUEST_OUTCOMES).to_pandas().drop_duplicates().dropna()
+    judged = errors.query("is_valid").merge(outcomes)
+    risks = replies.risk_probability[judged.request_id.astype(str)]
+    aucs = {
+        "customer": pairwise_auc(test.proxy_label, test.risk_probability),
+        "request": pairwise_auc(judged.outcome, risks),
+    }
+    report = current(spark, str(tmp_path / "out" / "scores")).read("report")
+    assert dict(report.select("source", "roc_auc").collect()) == pytest.approx(aucs)
+    assert aucs["customer"] > 0.9
+    assert aucs["request"] >= best_single_auc(judged.outcome, judged[list(REQUEST_FEATURES)]) - 0.05
+
+
+def test_build_train_and_score_from_the_command_line(spark, tiny_tables, tmp_path):
+    built, model, live, scores = (str(tmp_path / name) for name in "abcd")
     cli.main(["build_processed_dataset", tiny_tables, "--output", built], spark)
     cli.main(["train_and_select_model", built, "--output", model], spark)
 
     with_model = [tiny_tables, "--model", model, "--output"]
     cli.main(["score_customers_from_transactions", *with_model, scores], spark)
-    assert "absent features" not in caplog.text
     labelled = ProcessedTable.read(current(spark, built)).coded.rows.select("customer_id", LABEL)
     stored = current(spark, scores).read("scores")
     scored = stored.drop(LABEL).join(labelled, "customer_id").toPandas()
     assert pairwise_auc(scored[LABEL], scored.risk_probability) > 0.9
 
-    cli.main(["score_request_batch", *with_model, replies], spark)
-    answered = current(spark, replies).read("replies").where("error IS NULL").toPandas()
-    assert set(answered[LABEL]) == {0, 1}
-    [warning] = [message for message in caplog.messages if "absent features" in message]
-    assert "channel_id_ChannelId_2" not in warning
+    cli.main(["stream_customer_rescoring", *with_model, live], spark)
+    assert_same_rows(KeyedTables(spark, live).read("scores").drop("last_start"), stored)
+
+    with pytest.raises(ModelMismatchError, match="for_requests"):
+        cli.main(["score_request_batch", *with_model, str(tmp_path / "replies")], spark)
+    cli.main(["build_processed_dataset", tiny_tables, "--for-requests", "--output", built], spark)
+    assert set(ProcessedTable.read(current(spark, built)).coded.names) <= set(REQUEST_FEATURES)
 
 
 def test_the_numbers_of_segments_and_bins_can_be_chosen(spark, tiny_tables, tmp_path):

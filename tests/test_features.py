@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from riskweave.operators.customer_features import rounded
-from riskweave.plans import features, profiles, profiles_sql
+from riskweave.plans import evidence, features, profiles, profiles_sql
 from riskweave.sources.releases import current
-from riskweave.sources.tables import TRANSACTIONS
+from riskweave.sources.tables import EXPORT_LINES, TRANSACTIONS
+from tests.awkward_tables import export_record
 from tests.support import (
     assert_same_rows,
     feature_set,
@@ -39,15 +40,36 @@ def test_rounding_takes_decimal_halves_away_from_zero(spark):
     assert found.tolist() == expected
 
 
-def test_the_wide_table_keeps_look_alike_features_apart(spark, odd_tables, tmp_path):
-    long = features.customer_feature_table(spark, odd_tables, str(tmp_path)).toPandas()
+def test_the_row_per_customer_keeps_look_alike_features_apart(spark, odd_tables, tmp_path):
+    long = features.customer_feature_table(spark, odd_tables, str(tmp_path)).collect()
     release = current(spark, str(tmp_path))
-    wide = release.read("features").toPandas().set_index("customer_id").sort_index()
-    columns = release.read("feature_columns").sort("feature_no").toPandas()
-    assert wide.columns.tolist() == columns.column_name.tolist()
-    assert columns.column_name.str.lower().is_unique
-    expected = long.pivot(index="customer_id", columns="feature", values="feature_value")
-    assert np.array_equal(wide, expected[columns.feature])
+    stored = {
+        r.customer_id: r.asDict() | r.category_counts for r in release.read("features").collect()
+    }
+    assert all(stored[r.customer_id].get(r.feature, 0) == r.feature_value for r in long)
+    assert dict(release.read("feature_names").collect()) == {r.feature: r.feature_no for r in long}
+
+
+def test_any_number_of_category_values_is_counted_scaled_and_screened(spark, tmp_path):
+    products, start = 60_000, datetime(2024, 3, 1)
+    rows = [
+        transaction(n, f"C{n % 8}", product_id=f"P{n}", start_time=start) for n in range(products)
+    ]
+    rows += [transaction(0, f"C{n % 4}", product_id="P0", txn_value=9.0) for n in range(7)]
+    source = write_table(tmp_path, TRANSACTIONS, rows)
+
+    table = features.customer_feature_table(spark, source).where("feature LIKE 'product%'")
+    totals = table.selectExpr("count(*)", "sum(feature_value)", "max(feature_no)").first()
+    assert totals == (8 * products, len(rows), 22 + products)
+    screen = evidence.constant_feature_screen(spark, source).where("feature LIKE 'product%'")
+    assert dict(screen.groupBy("is_constant").count().collect()) == {False: 1, True: products - 1}
+
+    built = evidence.build_processed_dataset(spark, source, str(tmp_path / "out"))
+    assert "product_id_P0" in {row.feature for row in built.collect()}
+    scaler = current(spark, str(tmp_path / "out")).read("scaler")
+    once = scaler.where("feature = 'product_id_P59999'").first()
+    assert scaler.count() == 23 + products
+    assert (once.mean, once.std) == pytest.approx((1 / 8, np.std([1] + [0] * 7)))
 
 
 def test_later_data_is_encoded_with_the_stored_vocabulary(spark, odd_tables, tmp_path):
@@ -71,6 +93,21 @@ def test_later_data_is_scaled_with_the_stored_scaler(spark, odd_tables, tmp_path
     assert restored[["amount_sum", "channel_id_ChannelId_2"]].tolist() == pytest.approx([7, 0])
 
 
+def test_a_feature_that_was_constant_in_the_fit_is_divided_by_one(spark, tmp_path):
+    fitted = [
+        transaction(1, "A", amount=2.0, txn_value=5.0),
+        transaction(2, "B", amount=6.0, txn_value=5.0),
+    ]
+    model = str(tmp_path / "model")
+    features.feature_scaler_stats(spark, write_table(tmp_path / "fit", TRANSACTIONS, fitted), model)
+    line = {"line_id": 1, "line_text": export_record(Amount="10", Value="8")}
+    later = features.scale_later_transactions(
+        spark, write_table(tmp_path, EXPORT_LINES, [line]), model=model
+    )
+    z = dict(later.select("feature", "z").collect())
+    assert (len(z), z["amount_sum"], z["value_sum"], z["transaction_count"]) == (23, 3, 3, 0)
+
+
 def test_sums_that_differ_only_by_rounding_noise_scale_to_zero(spark, tmp_path):
     amounts = {"A": [0.1, 0.2, 0.3], "B": [0.3, 0.2, 0.1]}
     rows = [transaction(0, customer, amount=x) for customer in amounts for x in amounts[customer]]

@@ -1,5 +1,6 @@
 """Reading exports, and merging deliveries over several runs."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -40,7 +41,7 @@ def test_a_rerun_replaces_table_and_quarantine(spark, odd_tables, tmp_path):
     [kept] = read_transactions(spark, output).collect()
     [rejected] = export_records.quarantined(current(spark, output).read("lines")).collect()
     assert kept.start_time == datetime(2024, 3, 1, 3, 29, 59)
-    assert rejected[1:] == ("export.csv", "torn", "bad_shape")
+    assert rejected[1:] == (f"file:{tmp_path}/export.csv", "torn", "bad_shape")
 
 
 def test_csv_fields_are_found_by_their_header(spark, tmp_path):
@@ -87,14 +88,40 @@ def test_deliveries_merge_alike_out_of_order_and_twice(spark, odd_tables, tmp_pa
     assert_same_rows(read_transactions(spark, output), merged.drop("first_load_date"))
 
     before = current(spark, output).number
-    ingest.merge_transaction_deliveries(spark, odd_tables, output)
+    ingest.merge_transaction_deliveries(spark, source, output)
     assert current(spark, output).number == before
+    assert_same_rows(ingest.merge_transaction_deliveries(spark, odd_tables, output), merged)
+
+
+def test_files_of_equal_length_are_merged_and_old_ones_are_not_read(spark, tmp_path):
+    def merge() -> dict:
+        merged = ingest.merge_transaction_deliveries(spark, source, str(tmp_path / "out"))
+        return dict(merged.select("transaction_id", "txn_value").collect())
+
+    def delivery(*values: tuple[int, float]) -> list[dict]:
+        return [transaction(number, "A", txn_value=value) for number, value in values]
+
+    folder = tmp_path / "odd name 100%"
+    source = write_table(folder, TRANSACTIONS, delivery((1, 1.0), (2, 2.0)))
+    assert merge() == {"T1": 1, "T2": 2}
+
+    # The applied file is deliberately garbled, but keeps its size and time.
+    [applied] = (folder / TRANSACTIONS.file_name).iterdir()
+    status = applied.stat()
+    applied.write_bytes(bytes(status.st_size))
+    os.utime(applied, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_table(folder, TRANSACTIONS, delivery((3, 3.0), (4, 4.0)))
+    assert merge() == {"T1": 1, "T2": 2, "T3": 3, "T4": 4}
+
+    write_table(tmp_path, TRANSACTIONS, delivery((1, 1.0), (2, 9.0)))
+    applied.write_bytes(next((tmp_path / TRANSACTIONS.file_name).iterdir()).read_bytes())
+    assert merge() == {"T1": 1, "T2": 9, "T3": 3, "T4": 4}
 
 
 def test_a_correction_takes_back_extremes_and_emptied_customers(spark, tmp_path):
-    def refresh(day: int, *rows: tuple) -> dict:
+    def refresh(month: int, *rows: tuple) -> dict:
         delivery = (
-            transaction(number, customer, amount=amount, load_date=date(2024, 4, day))
+            transaction(number, customer, amount=amount, load_date=date(2024, month, 28))
             for number, customer, amount in rows
         )
         source = write_table(tmp_path, TRANSACTIONS, delivery)
@@ -104,6 +131,7 @@ def test_a_correction_takes_back_extremes_and_emptied_customers(spark, tmp_path)
     assert refresh(1, (1, "A", 9e9), (2, "A", 0.1), (3, "B", 2.0)).keys() == {"A", "B"}
     assert refresh(2, (1, "C", 1.0), (3, None, 2.0)) == {"A": (0.1, 0.1), "C": (1, 1)}
     assert refresh(3, (4, "B", 5.0), (5, "C", 2.0)) == {"A": (0.1, 0.1), "B": (5, 5), "C": (2, 3)}
+    assert refresh(3, (6, "C", 4.0), (4, "B", 6.0)) == {"A": (0.1, 0.1), "B": (6, 6), "C": (4, 7)}
 
 
 def test_a_stopped_refresh_leaves_the_tables_and_resumes(spark, odd_tables, tmp_path, monkeypatch):
@@ -114,7 +142,7 @@ def test_a_stopped_refresh_leaves_the_tables_and_resumes(spark, odd_tables, tmp_
 
     write_table(tmp_path, TRANSACTIONS, _deliveries(5, 6, 7, 8))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(ingest, "add_totals", lambda *_: 1 / 0)
+        patch.setattr(ingest, "merge_totals", lambda *_: 1 / 0)
         ingest.incremental_customer_aggregates(spark, source, output, runs=1)
     assert_same_rows(KeyedTables(spark, output).read("transactions"), before)
 

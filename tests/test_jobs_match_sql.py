@@ -37,6 +37,7 @@ def test_job_matches_its_statement(spark, request, name, tables):
         "roc_auc_model_choice",
         "roc_curve_points",
         "score_request_batch",
+        "explain_forest_replies",
     ],
 )
 def test_routes_for_very_large_tables_give_the_same_result(spark, odd_tables, name):

@@ -9,6 +9,7 @@ from riskweave.models.scorers import answer
 from riskweave.operators import requests
 from riskweave.operators.customer_features import customer_features
 from riskweave.plans import evaluation, features, training
+from riskweave.schemas import REQUEST_FEATURES
 from riskweave.sources.tables import REQUESTS, TRANSACTIONS
 
 
@@ -34,8 +35,8 @@ def test_rfm_reads_only_the_columns_it_needs(spark, tiny_tables, plan_of):
     assert _steps(plan, "Join") == 0
 
 
-def test_all_customer_features_take_one_combined_shuffle(spark, tiny_tables, plan_of):
-    plan = plan_of(customer_features(TRANSACTIONS.read(spark, tiny_tables)).rows)
+def test_the_features_of_a_model_take_one_combined_shuffle(spark, tiny_tables, plan_of):
+    plan = plan_of(customer_features(TRANSACTIONS.read(spark, tiny_tables), REQUEST_FEATURES).rows)
     assert (_steps(plan, "Exchange"), _steps(plan, "HashAggregate")) == (1, 2)
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 

@@ -21,6 +21,7 @@ _NUMBERS = [
     *("9223372036854775807.0", "9223372036854775808", "123456789.123456789", "4.9e-324"),
     *("01", "1.", ".5", "+1", "1e", "0x1p3", "1d", "1_000", "NaN", "Infinity", "-Infinity", "1,2"),
 ]
+_AROUND_A_LONG_NUMBER = ["[N]", '["a, 1]", [-N.5 ]]', '{"a b?": N}', "[0N]", "{N: 1}", "[N N]"]
 
 
 def _expected(body: str) -> tuple:
@@ -80,6 +81,7 @@ def test_only_one_well_formed_object_passes(spark, tmp_path):
         request_body(mark='"1"', unreadable='"x"', objects="[1]", note=json.dumps(body * 20)),
         request_body(Transaction_Count="3.0").replace(": ", " :\n\t").replace(", ", "\r\n,"),
         request_body(Day_std=None, Day_mean='"1,2"'),
+        *(request_body(note=form.replace("N", "9" * 1200)) for form in _AROUND_A_LONG_NUMBER),
         body.replace("Amount_sum", "\\" + "u0041mount_sum"),
     ]
     _assert_as_expected(spark, tmp_path, bodies)

@@ -2,15 +2,19 @@
 
 import logging
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
+from riskweave.errors import ModelUnavailableError, TooLargeError
 from riskweave.models import store
 from riskweave.plans import evaluation, evaluation_sql, scoring, scoring_sql
 from riskweave.schemas import LABEL, LOGISTIC_REGRESSION
 from riskweave.sources import tables
 from riskweave.sources.releases import current
+from riskweave.streaming import requests as request_streams
 from tests import awkward_tables
 from tests.support import assert_same_rows, pairwise_auc, read_table, run_sql, write_table
 
@@ -30,6 +34,7 @@ def rootless_tables(odd_tables, tmp_path_factory):
     [
         (scoring.score_request_batch, scoring_sql),
         (scoring.score_customers_from_transactions, scoring_sql),
+        (scoring.explain_forest_replies, scoring_sql),
         (evaluation.backtest_saved_models, evaluation_sql),
     ],
 )
@@ -54,6 +59,60 @@ def test_an_absent_model_is_logged_and_answered_with_an_error(spark, odd_tables,
     assert f"0 succeeded, {len(replies)} failed" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("faults", "error"),
+    [
+        (
+            {"models.forest.MAX_BROADCAST_NODES": 0, "models.forest.MAX_CROWN_NODES": 1},
+            TooLargeError,
+        ),
+        ({"models.store.Forest": Mock(side_effect=OSError("unreachable"))}, OSError),
+        (
+            {"models.store.Forest": Mock(side_effect=PySparkException("executor lost"))},
+            PySparkException,
+        ),
+    ],
+)
+def test_size_and_storage_faults_stop_a_job_before_it_replies(
+    spark, odd_tables, tmp_path, monkeypatch, faults, error
+):
+    batch, stream = str(tmp_path / "batch"), str(tmp_path / "stream")
+    replies = scoring.score_request_batch(spark, odd_tables, batch)
+    with monkeypatch.context() as patch:
+        for name, value in faults.items():
+            patch.setattr(f"riskweave.{name}", value)
+        with pytest.raises(error):
+            scoring.score_request_batch(spark, odd_tables, batch)
+        with pytest.raises(error):
+            request_streams.score_request_stream(spark, odd_tables, stream)
+        with pytest.raises(error):
+            evaluation.backtest_saved_models(spark, odd_tables)
+    assert current(spark, batch).number == 1
+    restarted = request_streams.score_request_stream(spark, odd_tables, stream)
+    assert_same_rows(restarted.drop("received_at"), replies)
+
+
+def test_credit_scores_can_be_rebuilt_from_the_points_table(spark, tiny_tables):
+    table = scoring.scorecard_points_table(spark, tiny_tables).toPandas()
+    table = table.fillna({"lower_edge": -np.inf, "upper_edge": np.inf})
+    valid = scoring.validate_requests(spark, tiny_tables).where("is_valid").toPandas()
+    scores = scoring.scorecard_credit_scores(spark, tiny_tables).toPandas()
+    scored = valid.merge(scores, on="request_id").assign(intercept=0)
+    rebuilt = sum(
+        row.points * scored[row.feature].between(row.lower_edge, row.upper_edge, "right")
+        for row in table.itertuples()
+    )
+    assert rebuilt.to_numpy() == pytest.approx(scored.credit_score.to_numpy())
+
+
+def test_contributions_add_up_to_the_reply(spark, tiny_tables):
+    parts = scoring.explain_forest_replies(spark, tiny_tables).toPandas().groupby("request_id")
+    replies = scoring.score_request_batch(spark, tiny_tables).where("error IS NULL")
+    expected = dict(replies.select("request_id", "risk_probability").collect())
+    assert set(parts.size()) == {36}
+    assert parts.contribution.sum().to_dict() == pytest.approx(expected, abs=1e-10)
+
+
 def test_a_retrained_scorecard_answers_from_its_saved_tables(spark, tiny_tables, tmp_path):
     replies = scoring.retrain_and_score_requests(spark, tiny_tables, str(tmp_path))
     requests = run_sql(scoring_sql.VALIDATE_REQUESTS, tiny_tables)
@@ -73,7 +132,7 @@ def test_a_retrained_scorecard_answers_from_its_saved_tables(spark, tiny_tables,
 
     # The weights are deliberately damaged.
     next(Path(saved).glob("saved_weights.parquet/*.parquet")).write_bytes(b"not parquet")
-    with pytest.raises(store.ModelUnavailableError):
+    with pytest.raises(ModelUnavailableError):
         store.load_model(spark, str(tmp_path / "model"))
 
 

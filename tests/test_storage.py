@@ -6,13 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskweave.execution import (
-    TooLargeError,
-    collect_bounded,
-    materialize,
-    shared_folder,
-    small_frame,
-)
+from riskweave.errors import TooLargeError
+from riskweave.execution import collect_bounded, materialize, shared_folder, small_frame
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.woe import WoeCoding
 from riskweave.sources.keyed import KeyedTables
@@ -56,6 +51,20 @@ def test_only_a_finished_run_replaces_the_output(spark, tmp_path):
     assert superseded(spark, location) == [first.folder, stopped.folder]
 
 
+def test_a_commit_lists_no_releases_but_steps_over_abandoned_ones(spark, tmp_path, monkeypatch):
+    tables = KeyedTables(spark, str(tmp_path), {"table": "id"})
+    with tables.commit({"step": 1}):
+        (tmp_path / "release-00000002").mkdir()
+    outdated = KeyedTables(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr("riskweave.sources.files.matching_names")
+        with tables.commit({"step": 2}):
+            pass
+    assert current(spark, str(tmp_path)).number == 3
+    with pytest.raises(FileExistsError), outdated.commit({"step": 2}):
+        pass
+
+
 def test_any_customer_id_survives_the_processed_csv(spark, tmp_path):
     pieces = ["", " ", "a", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "customer_id", "\xe9"]
     ids = sorted({a + b + c for a in pieces for b in pieces for c in pieces})

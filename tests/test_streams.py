@@ -1,5 +1,6 @@
 """Streams end at the same table whatever the arrival order, and across crashes."""
 
+import math
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,14 +11,32 @@ from shutil import copytree, ignore_patterns
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskweave.errors import ModelMismatchError
+from riskweave.models import store
+from riskweave.models.scorers import Scorecard
 from riskweave.operators import export_records
-from riskweave.plans import ingest_sql
+from riskweave.operators.export_records_sql import JUDGED_LINES
+from riskweave.operators.woe import FeatureCode, WoeCoding
 from riskweave.schemas import EXPORT_RECORD
 from riskweave.sources.keyed import KeyedTables
-from riskweave.sources.tables import EXPORT_LINES, REQUESTS, TRANSACTIONS, read_transactions
-from riskweave.streaming import requests, requests_sql, transactions, transactions_sql
+from riskweave.sources.releases import publish
+from riskweave.sources.tables import (
+    EXPORT_LINES,
+    REQUEST_OUTCOMES,
+    REQUESTS,
+    TRANSACTIONS,
+    read_transactions,
+)
+from riskweave.streaming import (
+    outcomes,
+    outcomes_sql,
+    requests,
+    requests_sql,
+    transactions,
+    transactions_sql,
+)
 from tests import awkward_tables
-from tests.support import assert_same_rows, read_table, run_sql, write_table
+from tests.support import assert_same_rows, read_table, run_sql, transaction, write_table
 
 _STATEFUL = [
     (transactions.stream_customer_rfm, TRANSACTIONS, transactions_sql),
@@ -73,6 +92,44 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_tables, tmp_path, monkeypatc
     assert_same_rows(job(spark, source, output), expected)
 
 
+def test_outcomes_meet_their_replies_in_either_order(spark, odd_tables, tmp_path, monkeypatch):
+    awkward_tables.write_models(tmp_path)
+    source, output = str(tmp_path), str(tmp_path / "out")
+    arrivals = zip(_arrivals(odd_tables, REQUESTS), _arrivals(odd_tables, REQUEST_OUTCOMES))
+    for (asked, reported), is_published in zip(arrivals, (True, True, False)):
+        write_table(tmp_path, REQUESTS, asked)
+        write_table(tmp_path, REQUEST_OUTCOMES, reported)
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTables, "commit", _crashing_commit(is_published))
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                outcomes.stream_reply_outcomes(spark, source, output)
+    expected = run_sql(outcomes_sql.STREAM_REPLY_OUTCOMES, odd_tables)
+    assert_same_rows(outcomes.stream_reply_outcomes(spark, source, output), expected)
+
+
+def test_request_bodies_go_no_further_than_the_parser(spark, odd_tables):
+    assert "body" not in requests.new_requests(spark, odd_tables).columns
+
+
+def test_rescoring_keeps_every_category_of_its_model_and_refuses_others(spark, tmp_path):
+    def publish_model(products: range) -> None:
+        names = [f"product_id_P{number}" for number in products]
+        coding = WoeCoding(dict.fromkeys(names, FeatureCode([0, 1], [0, 1])))
+        with publish(spark, model) as release:
+            store.save_scorecard(release, Scorecard(coding, dict.fromkeys(names, 0.01), -1.0))
+
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+    rows = [transaction(n, "AB"[n < 100], product_id=f"P{n}") for n in range(310)]
+    source = write_table(tmp_path, TRANSACTIONS, rows)
+    publish_model(range(300))
+    scores = transactions.stream_customer_rescoring(spark, source, output, model)
+    risks = dict(scores.select("customer_id", "risk_probability").collect())
+    assert risks == pytest.approx({"A": 1 / (1 + math.exp(-1)), "B": 0.5})
+    publish_model(range(299, 301))
+    with pytest.raises(ModelMismatchError, match="product_id_P300"):
+        transactions.stream_customer_rescoring(spark, source, output, model)
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_tables, tmp_path):
     source, output = str(tmp_path), str(tmp_path / "out")
     staged = Path(odd_tables) / TRANSACTIONS.file_name
@@ -101,7 +158,7 @@ def test_export_lines_are_stored_once_over_several_runs(spark, odd_tables, tmp_p
         source = write_table(tmp_path, EXPORT_LINES, rows)
         counts = transactions.stream_export_ingest(spark, source, str(tmp_path / "out"))
     assert_same_rows(counts, run_sql(transactions_sql.STREAM_EXPORT_INGEST, odd_tables))
-    typed = run_sql(f"{ingest_sql.JUDGED_LINES} WHERE status = 'ok'", odd_tables)
+    typed = run_sql(f"{JUDGED_LINES} WHERE status = 'ok'", odd_tables)
     accepted = read_transactions(spark, str(tmp_path / "out"))
     assert_same_rows(accepted, typed.select(EXPORT_RECORD.names))
     stored = spark.read.parquet(str(tmp_path / "out" / "lines"))

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskweave.errors import ModelMismatchError
 from riskweave.models import store
 from riskweave.models.logistic import LogisticSettings, fit_logistic
 from riskweave.models.scorers import score
 from riskweave.models.tuning import FOREST_GRID, LOGISTIC_GRID
-from riskweave.plans import evidence_sql, training, training_sql
+from riskweave.plans import evidence_sql, scoring, training, training_sql
 from riskweave.schemas import LABEL, LABELLED_FEATURES, LOGISTIC_REGRESSION, RANDOM_FOREST
 from riskweave.sources.releases import current
 from riskweave.sources.tables import LABELLED_CUSTOMERS, read_labelled
@@ -132,11 +133,12 @@ def test_too_small_a_class_fails_clearly(spark, tmp_path, job, bad):
 
 
 def test_the_default_forest_predicts_unseen_customers(
-    spark, sample_tables, customers, auc_to_beat, tmp_path
+    spark, sample_tables, customers, auc_to_beat, tmp_path, trained_on
 ):
     predicted = training.random_forest_holdout(spark, sample_tables, str(tmp_path))
     scores = predicted.toPandas()
     assert sorted(scores.customer_id) == customers.index[customers.fold == 1].tolist()
+    assert trained_on == [set(customers.index[customers.fold != 1])]
     assert pairwise_auc(scores[LABEL], scores.probability) >= auc_to_beat
     assert (scores.prediction == (scores.probability > 0.5)).all()
 
@@ -147,9 +149,12 @@ def test_the_default_forest_predicts_unseen_customers(
     assert_same_rows(from_raw.join(predicted, "customer_id", "semi"), predicted.drop("prediction"))
 
 
-def test_boosted_trees_predict_unseen_customers(spark, sample_tables, customers, auc_to_beat):
+def test_boosted_trees_predict_unseen_customers(
+    spark, sample_tables, customers, auc_to_beat, trained_on
+):
     scores = training.gradient_boosting_challenger(spark, sample_tables).toPandas()
     assert sorted(scores.customer_id) == customers.index[customers.fold == 1].tolist()
+    assert trained_on == [set(customers.index[customers.fold != 1])]
     assert pairwise_auc(scores[LABEL], scores.probability) >= auc_to_beat
     assert scores.probability.mean() == pytest.approx(scores[LABEL].mean(), abs=0.06)
 
@@ -169,12 +174,13 @@ def test_forest_search_reports_every_fold_and_refits_the_best(
 
 
 def test_the_training_run_reports_what_its_saved_models_do(
-    spark, sample_tables, auc_to_beat, tmp_path
+    spark, sample_tables, customers, auc_to_beat, tmp_path, trained_on
 ):
     report = training.train_and_select_model(spark, sample_tables, str(tmp_path)).collect()
     report = {row.model_name: row for row in report}
     labelled = read_labelled(spark, sample_tables)
     test = training.stratified_split(spark, sample_tables).where("split = 'test'")
+    assert trained_on == [set(customers.index) - {row.customer_id for row in test.collect()}] * 2
     for load, grid in ((store.load_scorecard, LOGISTIC_GRID), (store.load_forest, FOREST_GRID)):
         model = load(spark, str(tmp_path))
         scores = score(model, labelled).join(test, "customer_id", "semi").toPandas()
@@ -196,5 +202,9 @@ def test_training_takes_a_processed_table_made_elsewhere(spark, tiny_tables, tmp
     features = [name for name in LABELLED_FEATURES if name in design]
     table = design.reset_index().rename(columns={"customer_id": "CustomerId"})
     table[["CustomerId", *features, LABEL]].to_csv(tmp_path / "processed.csv", index=False)
-    foreign = training.train_and_select_model(spark, str(tmp_path / "processed.csv"))
+    model = str(tmp_path / "model")
+    foreign = training.train_and_select_model(spark, str(tmp_path / "processed.csv"), model)
     assert_same_rows(foreign, training.train_and_select_model(spark, tiny_tables))
+    for job in (scoring.score_request_batch, scoring.score_customers_from_transactions):
+        with pytest.raises(ModelMismatchError, match="coded features only"):
+            job(spark, tiny_tables, model=model)
