@@ -26,10 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line in its first document. A document that thereby loses all words goes."""
-    cleaned = LineIndex(spark).insert_and_clean(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    """Leave each repeated line in its first document. One that thereby loses all words goes."""
+    cleaned = LineIndex(spark).insert_and_clean(
+        docs.select("doc_id", "text", F.struct("*").alias("row"))
+    )
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    row = F.col("row").withField("text", F.col("text")).withField(
+        "n_chars", F.length("text").cast("long")
+    )
     return left.select(row.alias("row")).select("row.*")
 
 
@@ -39,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2 and 1 in turn. A document that is taken twice becomes two equal rows."""
+    """Weigh the sources 5, 2 and 1 in turn. A document taken twice becomes two equal rows."""
     return apply_mix(docs, plan_mix(docs, weights=(5, 2, 1), total_share=1.5, max_copies=2))
 
 

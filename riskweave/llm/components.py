@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate
-from riskweave.llm.corpus import small_side, stored
+from riskweave.execution import aggregate, broadcast_if_small
+from riskweave.llm.corpus import stored
 from riskweave.llm.ragged import at_least
 
 LINKS_PER_TASK = 500_000
@@ -21,7 +21,7 @@ LABELS = "node long, label long"
 
 
 def local_labels(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within a task, turn pairs of nodes into ``LABELS``: the smallest node known to be connected."""
+    """Within a task, turn pairs of nodes into ``LABELS``: the smallest connected node."""
     for pairs in at_least(LINKS_PER_TASK, links):
         nodes, ends = np.unique([side.to_numpy() for side in pairs.columns], return_inverse=True)
         root = np.arange(len(nodes))
@@ -40,12 +40,14 @@ def reconcile(labels: DataFrame, depth: int = 0) -> DataFrame:
     if disputed.isEmpty():
         return least.selectExpr("node", "least AS label")
 
-    rivals = labels.join(small_side(disputed), "node").where("label > least")
+    rivals = labels.join(broadcast_if_small(disputed), "node").where("label > least")
     links = stored(rivals.select("label", "least").distinct())
     tasks = math.ceil(links.count() / LINKS_PER_TASK)
     # Links meet at their end of lower hash, so even a long chain shrinks by a fixed share.
     meeting_point = F.expr(f"least(xxhash64(label, {depth}), xxhash64(least, {depth}))")
     links = links.repartition(tasks, meeting_point) if tasks > 1 else links.coalesce(1)
     merged = reconcile(stored(links.mapInArrow(local_labels, LABELS)), depth + 1)
-    relabelled = least.join(small_side(merged.withColumnRenamed("node", "least")), "least", "left")
+    relabelled = least.join(
+        broadcast_if_small(merged.withColumnRenamed("node", "least")), "least", "left"
+    )
     return stored(relabelled.selectExpr("node", "coalesce(label, least) AS label"))

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import fits_broadcast, output_or_scratch, size_in_bytes, tasks_for
+from riskweave.execution import broadcast_if_small, output_or_scratch, size_in_bytes, tasks_for
 from riskweave.schemas import LONG, STRING, struct
 from riskweave.sources.tables import Table
 
@@ -47,22 +47,19 @@ def stored(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def small_side(frame: DataFrame) -> DataFrame:
-    """A stored, narrow ``frame``, marked for broadcast if its row count allows that."""
-    return F.broadcast(frame) if fits_broadcast(frame.count()) else frame
-
-
 def replicate(documents: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """Apply ``verdicts``: per ``key``, how many ``rows`` have it and how many ``copies`` are wanted.
+    """Apply ``verdicts``: per ``key``, the ``rows`` that have it and the ``copies`` wanted.
 
     A key without a verdict stays as it is. Only the verdicts that change something are joined.
     """
     changes = stored(verdicts.where("rows != copies"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    result = rows.join(small_side(changes), "key", "left").where("coalesce(rows, 1) = 1")
+    result = rows.join(broadcast_if_small(changes), "key", "left").where("coalesce(rows, 1) = 1")
     repeats = changes.where("rows > 1")
     if not repeats.isEmpty():
-        result = result.unionByName(rows.join(small_side(repeats), "key").dropDuplicates(["key"]))
+        result = result.unionByName(
+            rows.join(broadcast_if_small(repeats), "key").dropDuplicates(["key"])
+        )
     copies = F.explode(F.expr("array_repeat(0, int(coalesce(copies, 1)))"))
     return result.select("document", copies).select("document.*")
 

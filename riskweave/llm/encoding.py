@@ -81,7 +81,9 @@ class Encoder:
         is_plain = np.array(pc.match_substring_regex(texts.take(new), r"^ \pL+$"), bool)
         plain, others = texts.take(new[is_plain]), texts.take(new[~is_plain])
         encoded = [self._encode_joined(plain[span]) for span in block_spans(plain, _BYTES_PER_CALL)]
-        encoded += [self._encode_each(others[span]) for span in block_spans(others, _BYTES_PER_CALL)]
+        encoded += [
+            self._encode_each(others[span]) for span in block_spans(others, _BYTES_PER_CALL)
+        ]
 
         new = np.concatenate([new[is_plain], new[~is_plain]])
         self._entry_at[slots[new]] = entries[new] = len(self._words) + np.arange(len(new))

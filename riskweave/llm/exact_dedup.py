@@ -2,21 +2,22 @@
 
 Texts are equal if they are the same after deleting all ASCII white space. RocksDB holds a row per
 SHA-256 digest: how many documents have it, which of them stays, and the id and *locator* (file and
-row) of the first. It holds no text. When a digest is hit again, the newcomers and that first document
-are fetched by their locators and compared byte for byte, so a digest alone never drops a document.
+row) of the first. It holds no text. When a digest is hit again, the newcomers and that first
+document are fetched by their locators and compared byte for byte, so a digest alone never drops a
+document.
 
 Everything here is a DataFrame expression. Copies are combined before each shuffle, so one text may
 make up any share of the corpus. The source's files must stay where they are, and unchanged.
 """
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, output_or_scratch, small_frame
-from riskweave.llm.corpus import BLANKS, small_side, stored
+from riskweave.execution import aggregate, broadcast_if_small, output_or_scratch, small_frame
+from riskweave.llm.corpus import BLANKS, stored
+from riskweave.sources import files
 from riskweave.sources.keyed import KeyedTables
 from riskweave.streaming import sinks
 
@@ -66,9 +67,9 @@ class ExactDedup:
         if not self._tables.has("arrivals"):
             return small_frame(self._spark, [], _VERDICTS)
         arrivals, groups = self._tables.read("arrivals"), self._tables.read("groups")
-        judged = arrivals.join(small_side(groups), "digest", "left")
+        judged = arrivals.join(broadcast_if_small(groups), "digest", "left")
         if self._tables.has("collisions"):
-            collided = small_side(self._tables.read("collisions"))
+            collided = broadcast_if_small(self._tables.read("collisions"))
             suspects = stored(arrivals.join(collided, "digest", "semi"))
             suspects = suspects.join(self._fetch(suspects.select("locator")), "locator")
             by_bytes = suspects.join(stored(aggregate(suspects, ["content"], **_GROUP)), "content")
@@ -82,14 +83,18 @@ class ExactDedup:
         )
 
     def _record(self, batch: DataFrame) -> None:
-        """Store a batch's documents and the digests that it hit, and check the bytes behind those."""
+        """Store a batch's documents and the digests that it hit, and check their bytes."""
         batch = stored(batch, self._spark)
         new = batch.where("group_size IS NULL").select("doc_id", "n_chars", "digest", "locator")
         new = self._tables.upsert("arrivals", new.withColumn("action", F.lit("insert")))
         hits = batch.where("group_size > 1")
-        self._tables.upsert("groups", hits.select("digest", *_GROUP, F.lit("update").alias("action")))
+        self._tables.upsert(
+            "groups", hits.select("digest", *_GROUP, F.lit("update").alias("action"))
+        )
 
-        newcomers = new.join(small_side(hits.select("digest")), "digest", "semi").select("locator")
+        newcomers = new.join(
+            broadcast_if_small(hits.select("digest")), "digest", "semi"
+        ).select("locator")
         wanted = stored(newcomers.union(hits.select("first.locator")))
         variants = self._fetch(wanted).select("content").distinct()
         counted = aggregate(variants, [self._digest(F.col("content"))], variants="count(*)")
@@ -100,9 +105,9 @@ class ExactDedup:
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The normalised ``content`` at stored ``locators``. Only the files they name are read."""
         names = [row.file for row in locators.select("locator.file").distinct().collect()]
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in names]
+        paths = [files.literal(unquote(name)) for name in names]
         rows = self._spark.read.schema("text string").parquet(*paths).select("text", _locator())
-        found = rows.join(small_side(locators), "locator", "semi")
+        found = rows.join(broadcast_if_small(locators), "locator", "semi")
         return found.select("locator", _normalised().alias("content"))
 
     def _digest(self, content: Column) -> Column:

@@ -53,7 +53,7 @@ def word_hashes(texts: Ragged) -> Ragged:
 
 
 def window_hashes(words: Ragged, width: int) -> Ragged:
-    """The hash of every ``width`` words in a row. A shorter text has one window, of all its words."""
+    """The hash of every ``width`` words in a row. A shorter text is a single window."""
     gap, lengths = width - 1, words.lengths
     starts = words.bounds[:-1] + gap * np.arange(len(words))
     spaced = np.zeros(len(words.values) + gap * (len(words) + 1), np.uint64)

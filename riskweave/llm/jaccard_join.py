@@ -1,12 +1,13 @@
 """An exact Jaccard self-join on word shingles, by the grouped prefix join (Bouros et al., 2012).
 
 With shingles ordered from rare to frequent, two similar sets share a shingle in their short
-prefixes. Sets of the same size and prefix form a *group*. Candidates are found and filtered as pairs
-of groups; only then are the groups expanded, in blocks of bounded size, and their members verified.
+prefixes. Sets of the same size and prefix form a *group*. Candidates are found and filtered as
+pairs of groups; only then are the groups expanded, in blocks of bounded size, and their members
+verified.
 
 Three things keep the work near linear without losing a link:
 
-- A text with too many shingles that no other text has is set aside before anything else is shuffled.
+- A text with too many shingles that no other text has is set aside at once.
 - Texts with equal sets are represented by one of them.
 - For components, each group is first verified against the most typical group of each of its prefix
   shingles. Pairs that this has already connected are never formed, so a crowd of near copies costs
@@ -23,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate
+from riskweave.execution import aggregate, broadcast_if_small
 from riskweave.llm.components import LABELS, local_labels, reconcile
-from riskweave.llm.corpus import replicate, small_side, stored, texts_of
+from riskweave.llm.corpus import replicate, stored, texts_of
 from riskweave.llm.shingles import overlaps, shingle_sets
 
 MAX_BLOCK_SETS = 128
@@ -52,7 +53,9 @@ class JaccardJoin:
         self._rows = stored(screened.withColumn("row", F.monotonically_increasing_id()))
         self._classes = stored(aggregate(self._not_alone(), ["digest"], doc_id="min(doc_id)"))
 
-        represented = texts.join(small_side(self._classes.select("doc_id")), "doc_id", "semi")
+        represented = texts.join(
+            broadcast_if_small(self._classes.select("doc_id")), "doc_id", "semi"
+        )
         sets = shingle_sets(represented, width).drop("digest")
         sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
         members = stored(self._with_prefixes(sets))
@@ -60,8 +63,8 @@ class JaccardJoin:
         self._blocks = stored(_blocks(sets, members, self._groups))
 
     def membership(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and the ``representative`` of all with an equal set."""
-        classes = small_side(self._classes.withColumnRenamed("doc_id", "first_id"))
+        """Per row: ``doc_id``, ``n_shingles`` and the ``representative`` of its set."""
+        classes = broadcast_if_small(self._classes.withColumnRenamed("doc_id", "first_id"))
         return self._rows.join(classes, "digest", "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS representative"
         )
@@ -78,14 +81,16 @@ class JaccardJoin:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest reachable id."""
         labels = reconcile(self._connect(self._anchor_pairs(), first_block_only=True))
         members = self._blocks.select("group", F.explode("doc_ids").alias("node"))
-        members = members.join(small_side(labels), "node", "left")
+        members = members.join(broadcast_if_small(labels), "node", "left")
         own = "coalesce(label, node)"
-        settled = aggregate(members, ["group"], label=f"if(min({own}) = max({own}), min({own}), NULL)")
+        settled = aggregate(
+            members, ["group"], label=f"if(min({own}) = max({own}), min({own}), NULL)"
+        )
         remaining = stored(self._open_pairs(stored(self._groups.join(settled, "group"))))
         if not remaining.isEmpty():
             labels = reconcile(labels.unionByName(self._connect(remaining)))
 
-        labels = small_side(labels.withColumnRenamed("node", "representative"))
+        labels = broadcast_if_small(labels.withColumnRenamed("node", "representative"))
         return self.membership().join(labels, "representative", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(label, representative) AS component_id"
         )
@@ -116,7 +121,7 @@ class JaccardJoin:
         held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
         frequencies = stored(aggregate(held, ["shingle"], n="count(*)").where("n > 1"))
         shared = aggregate(
-            held.join(small_side(frequencies), "shingle"),
+            held.join(broadcast_if_small(frequencies), "shingle"),
             ["set_id", "size"],
             by_rarity="sort_array(collect_list(struct(n, shingle)))",
             n_shared="count(*)",
@@ -139,7 +144,9 @@ class JaccardJoin:
         """Each group with the most typical group of each prefix shingle, and with itself."""
         postings = _postings(self._groups, "typicality")
         anchors = aggregate(postings, ["shingle"], b="max(a)", n="count(*)").where("n > 1")
-        pairs = postings.join(small_side(stored(anchors)), "shingle").where("a.group != b.group")
+        pairs = postings.join(
+            broadcast_if_small(stored(anchors)), "shingle"
+        ).where("a.group != b.group")
         return self._group_pairs(pairs, self._groups)
 
     def _open_pairs(self, groups: DataFrame) -> DataFrame:
@@ -150,8 +157,10 @@ class JaccardJoin:
         """
         postings = _postings(groups, "typicality", "label")
         party = "struct(a.label, if(a.label IS NULL, a.group, 0))"
-        anchors = aggregate(postings, ["shingle"], anchor="max(a).label", split=f"min({party}) != max({party})")
-        contested = postings.join(small_side(stored(anchors.where("split"))), "shingle")
+        anchors = aggregate(
+            postings, ["shingle"], anchor="max(a).label", split=f"min({party}) != max({party})"
+        )
+        contested = postings.join(broadcast_if_small(stored(anchors.where("split"))), "shingle")
         contested = contested.withColumn("is_stray", F.expr("coalesce(a.label != anchor, true)"))
         strays = contested.where("is_stray").select("shingle", "a")
         pairs = strays.join(contested.withColumnRenamed("a", "b"), "shingle").where(
@@ -165,7 +174,7 @@ class JaccardJoin:
         return pairs.union(with_themselves.where("n_members > 1").select("group", "group"))
 
     def _block_pairs(self, group_pairs: DataFrame, first_block_only: bool = False) -> DataFrame:
-        """Expand both groups into their blocks. The right, maybe popular, one is never shuffled twice."""
+        """Expand both groups into their blocks. Copies of the right ones are not shuffled."""
 
         def side(name: str) -> DataFrame:
             return self._blocks.toDF(*(f"{name}_{column}" for column in self._blocks.columns))
@@ -174,7 +183,11 @@ class JaccardJoin:
         once = "left_group != right_group OR right_block <= left_block"
         return pairs.where("right_block = 0" if first_block_only else once).selectExpr(
             "left_group = right_group AND left_block = right_block AS is_one_block",
-            *(f"{name}_{column}" for name in ("left", "right") for column in ("doc_ids", "shingles")),
+            *(
+                f"{name}_{column}"
+                for name in ("left", "right")
+                for column in ("doc_ids", "shingles")
+            ),
         )
 
     def _connect(self, group_pairs: DataFrame, first_block_only: bool = False) -> DataFrame:
@@ -182,19 +195,25 @@ class JaccardJoin:
         threshold = self._threshold
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return local_labels(links.drop_columns("jaccard") for links in _verified(threshold, batches))
+            return local_labels(
+                links.drop_columns("jaccard") for links in _verified(threshold, batches)
+            )
 
         return stored(self._block_pairs(group_pairs, first_block_only).mapInArrow(task, LABELS))
 
 
-def keep_one_per_component(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def keep_one_per_component(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """One row, with all its columns, for the smallest ``doc_id`` of every component.
 
     Rows without an id stay, and so does each document without words.
     """
     rows = JaccardJoin(documents, width, threshold).components().where("doc_id IS NOT NULL")
     key = F.col("doc_id").alias("key")
-    verdicts = aggregate(rows, [key], rows="count(*)", copies="int(min(component_id) = min(doc_id))")
+    verdicts = aggregate(
+        rows, [key], rows="count(*)", copies="int(min(component_id) = min(doc_id))"
+    )
     return replicate(documents, key, verdicts)
 
 
@@ -212,11 +231,15 @@ def _groups(members: DataFrame) -> DataFrame:
 
 def _blocks(sets: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of each group, dealt by hash into blocks. The most typical one is in block 0."""
-    layout = small_side(groups.select("group", "n_blocks", "leader"))
+    layout = broadcast_if_small(groups.select("group", "n_blocks", "leader"))
     placed = members.select("set_id", "group").join(layout, "group").join(sets, "set_id")
     block = F.expr("pmod(bigint(hash(set_id)) - hash(leader), n_blocks) AS block")
-    gathered = aggregate(placed, ["group", block, "size"], sets="collect_list(struct(doc_id, shingles))")
-    return gathered.selectExpr("group", "block", "sets.doc_id AS doc_ids", "flatten(sets.shingles) AS shingles")
+    gathered = aggregate(
+        placed, ["group", block, "size"], sets="collect_list(struct(doc_id, shingles))"
+    )
+    return gathered.selectExpr(
+        "group", "block", "sets.doc_id AS doc_ids", "flatten(sets.shingles) AS shingles"
+    )
 
 
 def _postings(groups: DataFrame, *fields: str) -> DataFrame:

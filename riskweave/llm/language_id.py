@@ -1,8 +1,8 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984).
 
-Every language has a tree of byte contexts with the counts of the bytes that followed them. A byte is
-coded in the longest context that has seen it, after an escape from each longer one (method C, with
-exclusion). The counts are frozen, so a text's code length depends on that text alone, and the
+Every language has a tree of byte contexts with the counts of the bytes that followed them. A byte
+is coded in the longest context that has seen it, after an escape from each longer one (method C,
+with exclusion). The counts are frozen, so a text's code length depends on that text alone, and the
 language that codes it in the fewest bits wins.
 
 A string of bytes is held as one integer: each byte plus one takes nine bits, the last byte lowest.
@@ -46,6 +46,9 @@ class ContextTree:
         in_shorter, _ = _find(self._ngrams, _last(self._ngrams, _length(self._ngrams) - 1))
         self._ruled_out = np.add.reduceat(self._counts[in_shorter], firsts)
 
+    def __len__(self) -> int:
+        return len(self._ngrams)
+
     def code_lengths(self, ngrams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each n-gram, given the bytes before it."""
         probability = np.ones(len(ngrams))
@@ -54,8 +57,7 @@ class ContextTree:
         for length in range(lengths.max(initial=0), 0, -1):
             rows = np.flatnonzero(is_open & (lengths >= length))
             node, has_context = _find(self._contexts, _last(ngrams[rows], length) >> _BITS)
-            predicts = has_context & (self._distinct[node] > excluded_bytes[rows])
-            rows, node = rows[predicts], node[predicts]
+            rows, node = rows[has_context], node[has_context]
             entry, is_seen = _find(self._ngrams, _last(ngrams[rows], length))
             escapes = self._distinct[node]
             weight = np.where(is_seen, self._counts[entry], escapes)
@@ -74,11 +76,13 @@ class LanguageModel:
     order: int
 
     @classmethod
-    def fit(cls, labelled: DataFrame, order: int = 3, max_ngrams: int = 2_000_000) -> "LanguageModel":
+    def fit(
+        cls, labelled: DataFrame, order: int = 3, max_ngrams: int = 2_000_000
+    ) -> "LanguageModel":
         """Count the n-grams of every whole ``text`` that has a ``lang``; repeated rows count again.
 
-        The model is broadcast, so the languages share ``max_ngrams`` evenly. One that has more keeps
-        its single bytes and its most frequent n-grams, and escapes where the others occur. A
+        The model is broadcast, so the languages share ``max_ngrams`` evenly. One that has more
+        keeps its single bytes and its most frequent n-grams, and escapes where the others occur. A
         language whose texts are all null or empty is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
@@ -87,7 +91,9 @@ class LanguageModel:
         found = collect_bounded(known.select("lang").distinct(), MAX_LANGUAGES, "languages")
         names = sorted(row.lang for row in found)
         partial = known.mapInArrow(
-            lambda batches: _partial_counts(batches, names, order), "language int, ngram long, n long"
+            lambda batches: _partial_counts(
+                batches, names, order
+            ), "language int, ngram long, n long"
         )
         counts = materialize(aggregate(partial, ["language", "ngram"], n="sum(n)"))
         table = _most_frequent(counts, max_ngrams // max(len(names), 1)).toArrow()
@@ -112,7 +118,9 @@ class LanguageModel:
         tied languages the first by name wins. A text that is null or has no letter is ``und`` with
         score 0 and null bits, and so is every text if no language was learned.
         """
-        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(f"struct<{_VERDICT}>")
+        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(
+            f"struct<{_VERDICT}>"
+        )
         if not self.trees:
             return undetermined
         model = once_per_worker(spark, lambda: self)
@@ -150,7 +158,9 @@ def keep_identified(
     even the best one cannot compress it, as happens with a language that was never learned.
     """
     verdict = model.verdict(documents.sparkSession, F.col("text"))
-    return documents.where((verdict.score >= min_score) & (verdict.bits_per_byte <= max_bits_per_byte))
+    return documents.where(
+        (verdict.score >= min_score) & (verdict.bits_per_byte <= max_bits_per_byte)
+    )
 
 
 def _ngrams(texts: Ragged, order: int) -> np.ndarray:
@@ -169,7 +179,7 @@ def _ngrams(texts: Ragged, order: int) -> np.ndarray:
 def _partial_counts(
     batches: Iterator[pa.RecordBatch], names: list[str], order: int
 ) -> Iterator[pa.RecordBatch]:
-    """A task's counts. Only the longest n-grams are counted; their suffixes follow from the sums."""
+    """A task's counts. Only the longest n-grams are counted; their suffixes follow."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:
         groups = pa.concat_tables(tables).group_by(["language", "ngram"], use_threads=False)
@@ -189,7 +199,9 @@ def _partial_counts(
         for language in np.unique(languages):
             texts = Ragged.of_bytes(block["text"].filter(languages == language))
             ngrams, n = np.unique(_ngrams(texts, order), return_counts=True)
-            waiting.append(pa.table({"language": np.full(len(n), language), "ngram": ngrams, "n": n}))
+            waiting.append(
+                pa.table({"language": np.full(len(n), language), "ngram": ngrams, "n": n})
+            )
         if sum(map(len, waiting)) > _NGRAMS_PER_PARTIAL_COUNT:
             waiting = [summed(waiting)]
             if len(waiting[0]) > _NGRAMS_PER_PARTIAL_COUNT // 2:

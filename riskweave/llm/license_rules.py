@@ -47,7 +47,9 @@ SYNONYMS = {
 UNKNOWN = "unknown"
 
 # From the freest to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
+CATEGORIES = (
+    "public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved"
+)
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,9 @@ class Rule:
     sentences: tuple[str, ...]
 
 
-_GNU_VERSIONS = {"agpl": ("3.0",), "lgpl": ("3.0", "2.1", "2.0"), "gpl": ("3.0", "2.0"), "gfdl": ("1.3", "1.2")}
+_GNU_VERSIONS = {
+    "agpl": ("3.0",), "lgpl": ("3.0", "2.1", "2.0"), "gpl": ("3.0", "2.0"), "gfdl": ("1.3", "1.2")
+}
 _CC_TERMS = {
     "by-nc-nd": "non_commercial",
     "by-nc-sa": "non_commercial",
@@ -86,19 +90,29 @@ def _number(version: str) -> str:
 
 
 def _named_licenses() -> list[tuple[str, str, str]]:
-    """Licence, category and pattern of the names that one sentence can grant, most specific first."""
+    """Licence, category and pattern of the names that a sentence can grant, most specific first."""
     named = []
     for family, versions in _GNU_VERSIONS.items():
-        stem = f"{family} (?:{family} |license )?(?:as published by the free software foundation )?(?:either )?"
+        stem = f"{family} (?:{family} |license )?"
+        stem += "(?:as published by the free software foundation )?(?:either )?"
         for version in versions:
             name, pattern = f"{family.upper()}-{version}", stem + _number(version)
             later = " (?:of the license )?or (?:at your option )?(?:any )?later"
-            named += [(f"{name}-or-later", "copyleft", pattern + later), (f"{name}-only", "copyleft", pattern)]
+            named += [
+                (f"{name}-or-later", "copyleft", pattern + later),
+                (f"{name}-only", "copyleft", pattern),
+            ]
         named.append((f"LicenseRef-{family.upper()}", "copyleft", family))
     for terms, category in _CC_TERMS.items():
         stem = f"cc {terms.replace('-', ' ')}"
         for version in _CC_VERSIONS:
-            named.append((f"CC-{terms.upper()}-{version}", category, f"{stem} (?:license )?{_number(version)}"))
+            named.append(
+                (
+                    f"CC-{terms.upper()}-{version}",
+                    category,
+                    f"{stem} (?:license )?{_number(version)}",
+                )
+            )
         named.append((f"LicenseRef-CC-{terms.upper()}", category, stem))
     return [
         *named,
@@ -124,8 +138,11 @@ SENTENCES = {
     "denial": rf"(?:not|never|no longer) (?:be |been )?(?:\w+ )?{_GRANTED}\w+",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
-    "isc_notice": "provided that the above copyright notice and this permission notice appear in all copies",
+    "isc_grant": (
+        "permission to use copy modify and (?:or )?distribute this software for any purpose "
+        "with or without fee"
+    ),
+    "isc_notice": "the above copyright notice and this permission notice appear in all copies",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -146,7 +163,11 @@ _BSD_OPENING = ("rights_reserved?", "bsd_grant", "bsd_source", "bsd_binary")
 
 # Where several rules match at one place, the first takes the sentences.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", (*_BSD_OPENING, "bsd_advertising", "bsd_endorsement", "as_is?")),
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        (*_BSD_OPENING, "bsd_advertising", "bsd_endorsement", "as_is?"),
+    ),
     Rule("BSD-3-Clause", "permissive", (*_BSD_OPENING, "bsd_endorsement", "as_is?")),
     Rule("BSD-2-Clause", "permissive", (*_BSD_OPENING, "as_is?")),
     Rule("MIT", "permissive", ("mit_grant", "mit_notice", "as_is?")),

@@ -2,8 +2,8 @@
 
 A text is split into sentences, the legal ones are normalised and mapped to identifiers, and the
 sequence of identifiers is matched against ordered rules. Licences that share most of their wording,
-such as the BSD family, are thus told apart by the sentences that they have and their order. The scan
-is one pass of SQL expressions and shuffles nothing.
+such as the BSD family, are thus told apart by the sentences that they have and their order. The
+scan is one pass of SQL expressions and shuffles nothing.
 """
 
 import re
@@ -24,7 +24,11 @@ from riskweave.llm.license_rules import (
 )
 
 # A single line break ends nothing, as licence texts are wrapped; nor does the point in "v. 2.0".
-_SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)\s|\n[^\p{L}\p{N}\n]{0,80}\n"
+_SENTENCE_END = (
+    r"[.!?](?<!\bv\.)(?<!\bver\.)\s"
+    r"|\n[^\p{L}\p{N}\n]{0,80}\n"
+    r"|\n(?<=(?:license|identifier):[^\n]{1,80}\n)"
+)
 
 
 def scan_licenses(
@@ -51,7 +55,9 @@ def scan_licenses(
     sequence = F.concat(F.array_join("sentence_ids", " "), F.lit(" "))
     found = _labels(sequence, [(F.lit(rule.license), _rule_pattern(rule)) for rule in rules])
     licenses = F.when(F.size("sentence_ids") > 0, F.array_distinct(found)).otherwise(F.array())
-    category_of = F.create_map(*(F.lit(x) for pair in {r.license: r.category for r in rules}.items() for x in pair))
+    category_of = F.create_map(
+        *(F.lit(x) for pair in {r.license: r.category for r in rules}.items() for x in pair)
+    )
 
     def strictness(name: Column) -> Column:
         return F.array_position(F.lit(list(CATEGORIES[:-1])), category_of[name])

@@ -6,7 +6,7 @@ change in one commit, know enough to apply this rule:
 
 - ``documents``: the key digests of each document, so that an id alone can take it out again;
 - ``references``: per key, the exact number of documents that hold it, and the owner;
-- ``filters``: per shard of the keys, a cuckoo filter that holds a key once per document, up to twice.
+- ``filters``: per shard, a cuckoo filter that holds a key once per document, up to twice.
 
 The filters are a tenth of the size of the references. They tell for certain that a key is new, or
 that it is not repeated, so that only the few other keys are looked up in the references.
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, output_or_scratch, small_frame
-from riskweave.llm.corpus import shuffle_width, small_side, stored, texts_of
+from riskweave.execution import aggregate, broadcast_if_small, output_or_scratch, small_frame
+from riskweave.llm.corpus import shuffle_width, stored, texts_of
 from riskweave.llm.cuckoo import CuckooFilter
 from riskweave.llm.ragged import block_spans
 from riskweave.sources.keyed import KeyedTables
@@ -63,17 +63,18 @@ class LineIndex:
         self._insert(self._keyed(documents))
 
     def delete(self, documents: DataFrame) -> None:
-        """Take out every ``doc_id`` in ``documents``; their lines pass to the next smallest holder."""
+        """Take out every ``doc_id`` in ``documents``; their lines pass to the next holder."""
         ids = documents.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
         self._apply(stored(ids.withColumn("keys", F.lit(None).cast("array<binary>"))))
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """Every row with its ``text`` freed of the repeated lines that another document owns.
 
-        The other columns stay. ``n_lines``, before dropping, and ``n_dropped`` are added or replaced.
-        A null text is one empty line and becomes empty. A row without an id loses nothing, and a
-        line that is repeated only within one document stays. Given the original texts, the result
-        after any insertions and deletions is that of a new index of the remaining documents.
+        The other columns stay. ``n_lines``, before dropping, and ``n_dropped`` are added or
+        replaced. A null text is one empty line and becomes empty. A row without an id loses
+        nothing, and a line that is repeated only within one document stays. Given the original
+        texts, the result after any insertions and deletions is that of a new index of the remaining
+        documents.
         """
         return self._clean(documents, self._keyed(documents))
 
@@ -99,7 +100,9 @@ class LineIndex:
         @F.arrow_udf("array<binary>")
         def line_keys(texts: pa.Array) -> pa.Array:
             blocks = (texts[span].cast(pa.binary()).to_pylist() for span in block_spans(texts))
-            return pa.array((digests(text) for block in blocks for text in block), pa.list_(pa.binary()))
+            return pa.array(
+                (digests(text) for block in blocks for text in block), pa.list_(pa.binary())
+            )
 
         identified = texts_of(documents).where("doc_id IS NOT NULL")
         return stored(identified.select(_row().alias("row"), line_keys("text").alias("keys")))
@@ -122,11 +125,13 @@ class LineIndex:
             action = F.expr("if(n_docs = 0, 'delete', if(before = 0, 'insert', 'update'))")
             references = self._with_heirs(recounted).withColumn("action", action)
             self._tables.upsert("references", references.drop("before"))
-            self._tables.upsert("filters", self._refreshed(recounted).withColumn("action", F.lit("update")))
+            self._tables.upsert(
+                "filters", self._refreshed(recounted).withColumn("action", F.lit("update"))
+            )
 
     def _recounted(self, changes: DataFrame) -> DataFrame:
         """The changed keys, with ``n_docs`` now and ``before``. An owner that has left is null."""
-        ids = small_side(changes.select("doc_id"))
+        ids = broadcast_if_small(changes.select("doc_id"))
         leaving = self._read("documents").join(ids, "doc_id", "semi").withColumn("step", F.lit(-1))
         moves = changes.withColumn("step", F.lit(1)).unionByName(leaving)
         deltas = aggregate(
@@ -136,11 +141,12 @@ class LineIndex:
             first_in="min(if(step > 0, doc_id, NULL))",
             first_out="min(if(step < 0, doc_id, NULL))",
         )
+        has_left = "owner = first_out AND NOT coalesce(first_in <= owner, false)"
         return deltas.join(self._look_up(deltas.select("key"), 1), "key", "left").selectExpr(
             "key",
             "coalesce(n_docs, 0) AS before",
             "before + change AS n_docs",
-            "if(owner = first_out AND NOT coalesce(first_in <= owner, false), NULL, least(owner, first_in)) AS owner",
+            f"if({has_left}, NULL, least(owner, first_in)) AS owner",
         )
 
     def _with_heirs(self, recounted: DataFrame) -> DataFrame:
@@ -149,14 +155,18 @@ class LineIndex:
         if orphans.isEmpty():
             return recounted
         holders = self._read("documents").withColumn("key", F.explode("keys"))
-        heirs = aggregate(holders.join(small_side(orphans), "key"), ["key"], heir="min(doc_id)")
+        heirs = aggregate(
+            holders.join(broadcast_if_small(orphans), "key"), ["key"], heir="min(doc_id)"
+        )
         inherited = recounted.join(heirs, "key", "left")
         return inherited.withColumn("owner", F.coalesce("owner", "heir")).drop("heir")
 
     def _refreshed(self, recounted: DataFrame) -> DataFrame:
         """The filters that change. One without room is built anew, larger, from the references."""
         held = f"least(n_docs, {_REPEATED})"
-        moves = self._sharded(recounted.withColumn("copies", F.expr(f"{held} - least(before, {_REPEATED})")))
+        moves = self._sharded(
+            recounted.withColumn("copies", F.expr(f"{held} - least(before, {_REPEATED})"))
+        )
         moves = moves.where("copies != 0").select("shard", "hash", "copies")
         growth = aggregate(moves, ["shard"], growth="sum(copies)")
         touched = stored(growth.join(self._read("filters"), "shard", "left"))
@@ -164,8 +174,10 @@ class LineIndex:
         outgrown = touched.where("room IS NULL OR growth > room").select("shard")
         if not outgrown.isEmpty():
             everything = self._sharded(self._read("references").withColumn("copies", F.expr(held)))
-            refill = everything.join(small_side(outgrown), "shard").select(moves.columns)
-            moves = moves.join(small_side(roomy.select("shard")), "shard").unionByName(refill)
+            refill = everything.join(broadcast_if_small(outgrown), "shard").select(moves.columns)
+            moves = moves.join(
+                broadcast_if_small(roomy.select("shard")), "shard"
+            ).unionByName(refill)
         return _by_shard(moves, roomy).applyInArrow(_moved, _SCHEMAS["filters"])
 
     def _look_up(self, keys: DataFrame, least: int) -> DataFrame:
@@ -180,19 +192,20 @@ class LineIndex:
 
         probed = _by_shard(self._sharded(keys), self._read("filters"))
         likely = stored(probed.applyInArrow(passing, "key binary"))
-        return references.join(small_side(likely), "key", "semi")
+        return references.join(broadcast_if_small(likely), "key", "semi")
 
     def _clean(self, documents: DataFrame, keyed: DataFrame) -> DataFrame:
         lines = keyed.select("row", F.posexplode("keys").alias("line", "key")).dropna()
         repeated = stored(self._look_up(lines.select("key").distinct(), _REPEATED))
-        foreign = lines.join(small_side(repeated), "key").where("row.doc_id != owner")
+        foreign = lines.join(broadcast_if_small(repeated), "key").where("row.doc_id != owner")
         drops = stored(aggregate(foreign, ["row"], dropped="collect_set(line)"))
 
         rows = documents.select(_row().alias("row"), F.struct("*").alias("document"))
         # The outer transform names the lines, so that the text is split once and not per line.
         outcome = r"""transform(array(split(coalesce(document.text, ''), '\n')), lines -> struct(
             array_join(transform(
-                array_except(sequence(0, size(lines) - 1), coalesce(dropped, array())), i -> lines[i]
+                array_except(sequence(0, size(lines) - 1), coalesce(dropped, array())),
+                i -> lines[i]
             ), '\n') AS text,
             bigint(size(lines)) AS n_lines,
             bigint(coalesce(array_size(dropped), 0)) AS n_dropped))"""

@@ -1,9 +1,9 @@
 """Mix sources to target weights by Pareto order sampling (Rosén, 1997).
 
-A source that is wanted 1.6 times gives every document once, for certain, and a sample that holds the
-remaining 0.6 of its words. Each document has an inclusion probability ``p`` and a uniform number
-``u``, and is ranked by ``(u / (1 - u)) / (p / (1 - p))``. The sample is the first ranks, and their
-number is fixed beforehand as the sum of the probabilities.
+A source that is wanted 1.6 times gives every document once, for certain, and a sample that holds
+the remaining 0.6 of its words. Each document has an inclusion probability ``p`` and a uniform
+number ``u``, and is ranked by ``(u / (1 - u)) / (p / (1 - p))``. The sample is the first ranks, and
+their number is fixed beforehand as the sum of the probabilities.
 
 Everything here is a DataFrame expression. Sources are never collected, and ranks are computed in
 ordered slices, so any number of sources and any share of one source will do.
@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate
-from riskweave.llm.corpus import WORD, replicate, small_side, stored
+from riskweave.execution import aggregate, broadcast_if_small
+from riskweave.llm.corpus import WORD, replicate, stored
 from riskweave.operators.running_totals import ranked, running_totals
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -34,7 +34,9 @@ def source_targets(
         named = (F.when(F.col("source").eqNullSafe(name), w) for name, w in weights.items())
         weighted = sizes.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     else:
-        weight = F.lit([float(w) for w in weights])[((F.col("rank") - 1) % len(weights)).cast("int")]
+        weight = F.lit([float(w) for w in weights])[
+            ((F.col("rank") - 1) % len(weights)).cast("int")
+        ]
         weighted = ranked(sizes, [], [F.asc_nulls_last("source")]).withColumn("weight", weight)
     weighted = stored(weighted.withColumn("room", F.col("source_size") * max_copies))
     words = weighted.agg(F.sum("source_size")).first()[0] or 0
@@ -63,13 +65,22 @@ def plan_mix(
     priority gets only the whole copies. Repeated rows each count, and ties go to the smaller
     ``doc_id``. Draws are hashes of id, text and ``seed``, so reruns agree.
 
-    Columns: ``doc_id``, ``source``, ``text_hash``, ``size``, ``source_size``, ``target`` and ``copies``.
+    Columns: ``doc_id``, ``source``, ``text_hash``, ``size``, ``source_size``, ``target`` and
+    ``copies``.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     given = F.lit(None) if priority is None else F.nanvl(priority.cast("double"), F.lit(0.0))
-    sized = documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size.alias("size"), given.alias("priority"))
+    sized = documents.select(
+        "doc_id",
+        "source",
+        F.xxhash64("text").alias("text_hash"),
+        size.alias("size"),
+        given.alias("priority"),
+    )
     worth = F.col("size" if priority is None else "priority").cast("double")
-    sized = stored(sized.withColumn("priority", F.when(F.expr("size > 0") & (worth > 0), worth).otherwise(0.0)))
+    sized = stored(
+        sized.withColumn("priority", F.when(F.expr("size > 0") & (worth > 0), worth).otherwise(0.0))
+    )
 
     sizes = aggregate(sized, ["source"], source_size="sum(size)")
     targets = source_targets(sizes, weights, total_share, max_copies).selectExpr(
@@ -83,22 +94,32 @@ def plan_mix(
     levels = _fill_level(by_priority.withColumn("weight", F.expr("room * priority")), ["source"])
     # Single precision hides the order in which the sums behind a level were added.
     chance = F.least(F.coalesce(F.expr("float(level)"), F.lit(0.0)) * F.col("priority"), F.lit(1.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / 2**52
+    uniform = (
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5
+    ) / 2**52
     odds_ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
-    drawn = _with_source(rows, levels).withColumns({"chance": chance, "odds_ratio": odds_ratio, "one": F.lit(1)})
+    drawn = _with_source(rows, levels).withColumns(
+        {"chance": chance, "odds_ratio": odds_ratio, "one": F.lit(1)}
+    )
 
     order = [F.asc_nulls_last("odds_ratio"), "doc_id", "text_hash"]
-    in_order = running_totals(drawn.drop("level", "priority"), ["source"], order, ["one", "size", "chance"])
+    in_order = running_totals(
+        drawn.drop("level", "priority"), ["source"], order, ["one", "size", "chance"]
+    )
     overshoot, margin = "size_running - size / 2 - amount", f"{tolerance}D * target"
     is_sampled = f"""chance > 0 AND {overshoot} <= {margin}
         AND (one_running <= round(float(chance_total)) OR {overshoot} <= -{margin})"""
     copies = f"whole_copies + int({is_sampled}) AS copies"
-    return in_order.selectExpr("doc_id", "source", "text_hash", "size", "source_size", "target", copies)
+    return in_order.selectExpr(
+        "doc_id", "source", "text_hash", "size", "source_size", "target", copies
+    )
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row as often as ``plan`` takes it, with all its columns."""
-    verdicts = aggregate(plan, [_identity(F.col("text_hash"))], rows="count(*)", copies="sum(copies)")
+    verdicts = aggregate(
+        plan, [_identity(F.col("text_hash"))], rows="count(*)", copies="sum(copies)"
+    )
     return replicate(documents, _identity(F.xxhash64("text")), verdicts)
 
 
@@ -115,9 +136,11 @@ def _fill_level(vessels: DataFrame, groups: list[str]) -> DataFrame:
     open_to_filling = vessels.where("weight > 0")
     last_first = [F.desc(F.expr("room / weight")), "weight"]
     summed = running_totals(open_to_filling, groups, last_first, ["room", "weight"])
-    return aggregate(summed, groups, level="max((amount - (room_total - room_running)) / weight_running)")
+    return aggregate(
+        summed, groups, level="max((amount - (room_total - room_running)) / weight_running)"
+    )
 
 
 def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    other = small_side(stored(per_source.withColumnRenamed("source", "_source")))
+    other = broadcast_if_small(stored(per_source.withColumnRenamed("source", "_source")))
     return rows.join(other, F.expr("source <=> _source"), "left").drop("_source")

@@ -25,7 +25,7 @@ _SEQUENCE_BITS = 33
 
 
 class OpenBins:
-    """At most ``limit`` open bins. Bit ``n`` of a bitset tells whether one has ``n`` places free."""
+    """At most ``limit`` open bins. Bit ``n`` of a bitset says that one has ``n`` free."""
 
     def __init__(self, capacity: int, limit: int, first_number: int = 0):
         self._capacity, self._limit, self._next_number = capacity, limit, first_number

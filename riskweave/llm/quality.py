@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate
+from riskweave.execution import aggregate, broadcast_if_small
 from riskweave.llm import hashing
-from riskweave.llm.corpus import small_side, stored, texts_of
+from riskweave.llm.corpus import stored, texts_of
 from riskweave.llm.ragged import Ragged, in_blocks, ranges
 
 MIN_WORDS = 20
@@ -96,7 +96,9 @@ def sketch(
     measured: DataFrame, groups: Sequence[str], signals: Mapping[str, Signal] = SIGNALS
 ) -> DataFrame:
     """Per group, ``signal`` and ``bucket``, the number ``n`` of documents that have a word."""
-    values = [F.struct(F.lit(name).alias("signal"), s.value.alias("value")) for name, s in signals.items()]
+    values = [
+        F.struct(F.lit(name).alias("signal"), s.value.alias("value")) for name, s in signals.items()
+    ]
     long = measured.where("n_words > 0").select(*groups, F.inline(F.array(*values)))
     bucket = F.ceil(F.ln(F.greatest("value", F.lit(_SMALLEST_VALUE))) / math.log(_GROWTH))
     return aggregate(long, [*groups, "signal", bucket.alias("bucket")], n="count(*)")
@@ -119,11 +121,14 @@ def quartiles(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     def quantile(share: float) -> str:
         bucket = f"""aggregate(buckets, struct(0L AS bucket, 0L AS n), (seen, next) ->
-            if(seen.n >= {share}D * documents, seen, struct(next.bucket AS bucket, seen.n + next.n AS n))
+            if(seen.n >= {share}D * documents, seen,
+                struct(next.bucket AS bucket, seen.n + next.n AS n))
         ).bucket"""
         return f"2 * power({_GROWTH}D, {bucket}) / {_GROWTH + 1}D"
 
-    return gathered.withColumns({"q25": F.expr(quantile(0.25)), "q75": F.expr(quantile(0.75))}).drop("buckets")
+    return gathered.withColumns(
+        {"q25": F.expr(quantile(0.25)), "q75": F.expr(quantile(0.75))}
+    ).drop("buckets")
 
 
 def assess(
@@ -136,10 +141,10 @@ def assess(
     """``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the ``outliers`` of every row.
 
     ``base_failed`` marks texts that are too short or too repetitive for any group, null and empty
-    ones among them. ``outliers`` names the signals that lie more than ``spreads`` times the distance
-    between the quartiles beyond them; a value on a threshold passes. A group with fewer than
-    ``min_peers`` documents takes the thresholds of the next coarser one: of its language, and then
-    of the corpus. Null is a group like any other, and repeated rows each count.
+    ones among them. ``outliers`` names the signals that lie more than ``spreads`` times the
+    distance between the quartiles beyond them; a value on a threshold passes. A group with fewer
+    than ``min_peers`` documents takes the thresholds of the next coarser one: of its language, and
+    then of the corpus. Null is a group like any other, and repeated rows each count.
     """
     measured = stored(measure(documents, groups))
     sketches = stored(sketch(measured, groups, signals))
@@ -155,11 +160,15 @@ def assess(
         known = known.where(F.col("documents") >= (min_peers if keys else 0))
         by_signal = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
         fences = known.groupBy(peers.alias("_peers")).agg(by_signal.alias(f"_fences{level}"))
-        judged = judged.join(small_side(stored(fences)), peers == F.col("_peers"), "left").drop("_peers")
+        judged = judged.join(
+            broadcast_if_small(stored(fences)), peers == F.col("_peers"), "left"
+        ).drop("_peers")
 
     fences = F.coalesce(*(f"_fences{level}" for level in levels))
     outliers = [
-        F.when((s.value > fences[name].high) | (s.may_be_too_low & (s.value < fences[name].low)), name)
+        F.when(
+            (s.value > fences[name].high) | (s.may_be_too_low & (s.value < fences[name].low)), name
+        )
         for name, s in signals.items()
     ]
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -178,7 +187,9 @@ def _counts(texts: Ragged) -> dict[str, np.ndarray]:
 
     line_starts, line_ends = hashing.runs(texts, content != ord("\n"))
     lines = Ragged(hashing.span_hashes(content, line_starts.values, line_ends), line_starts.bounds)
-    has_word = np.diff(np.searchsorted(starts.values, [line_starts.values, line_ends]), axis=0)[0] > 0
+    has_word = np.diff(
+        np.searchsorted(starts.values, [line_starts.values, line_ends]), axis=0
+    )[0] > 0
     lines = lines.where(has_word)
     _, firsts = np.unique(_within_text(lines), return_index=True)
 
@@ -189,7 +200,9 @@ def _counts(texts: Ragged) -> dict[str, np.ndarray]:
         "n_words": words.lengths,
         "word_chars": starts.sums(ends - starts.values) - number_of(content & 0xC0 == 0x80),
         "n_symbols": number_of(np.logical_or.reduce([content == symbol for symbol in SYMBOLS])),
-        "n_dup_lines": lines.lengths - np.bincount(lines.row_numbers()[firsts], minlength=len(texts)),
+        "n_dup_lines": lines.lengths - np.bincount(
+            lines.row_numbers()[firsts], minlength=len(texts)
+        ),
         "n_repeat_words": words.sums(_in_repeated_window(words)),
         "n_lines": lines.lengths,
         "n_capitals": number_of((content >= ord("A")) & (content <= ord("Z"))),

@@ -26,7 +26,7 @@ _HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's language. A quarter are ``held_out`` of the learning, to measure accuracy."""
+    """Every document's language. A quarter are ``held_out`` of learning, to measure accuracy."""
     documents = DOCUMENTS.read(spark, source)
     model = LanguageModel.fit(documents.where(f"NOT {_HELD_OUT}"))
     return identify(documents, model).selectExpr(
@@ -50,18 +50,24 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     The mix is half as large again as the corpus, and takes no document more than twice.
     """
     plan = plan_mix(DOCUMENTS.read(spark, source), weights=(5, 2, 1), total_share=1.5, max_copies=2)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+    return plan.selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies"
+    )
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    pieces = pack(DOCUMENTS.read(spark, source), tokenizer_definition(WORD_TOKENIZER), capacity=2048)
+    pieces = pack(
+        DOCUMENTS.read(spark, source), tokenizer_definition(WORD_TOKENIZER), capacity=2048
+    )
     return _with_checksum(pieces)
 
 
 def stored_token_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the corpus as compressed token ids, and describe every document as it is read back."""
-    store = TokenStore.write(DOCUMENTS.read(spark, source), tokenizer_definition(BYTE_TOKENIZER), output)
+    store = TokenStore.write(
+        DOCUMENTS.read(spark, source), tokenizer_definition(BYTE_TOKENIZER), output
+    )
     return _with_checksum(TokenStore.open(spark, store.release.location).documents())
 
 

@@ -131,7 +131,7 @@ def _replace(
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``chosen`` pairs occur, and which. One that loses its hash slot waits for a later pass."""
+    """Where ``chosen`` pairs occur, and which. One without a hash slot waits a pass."""
     bits = 8 * pairs.itemsize
     multiplier = (GOLDEN >> (64 - bits)).astype(pairs.dtype)
 

@@ -21,7 +21,9 @@ def shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             content = Ragged.of_bytes(block["text"])
-            lower = Ragged(np.frombuffer(content.values.tobytes().lower(), np.uint8), content.bounds)
+            lower = Ragged(
+                np.frombuffer(content.values.tobytes().lower(), np.uint8), content.bounds
+            )
             sets = _distinct(window_hashes(word_hashes(lower), width))
             listed = sets.where(sets.values <= highest)
             yield pa.record_batch(

@@ -1,9 +1,10 @@
 """Exact token counts from a compiled transducer, without building a single token.
 
 Texts are cut into chunks of equal length, and all chunks of a block run side by side, one table
-lookup per byte. A chunk is a map from the state at its entry to the state at its exit and the tokens
-emitted between. Such maps compose associatively, so a prefix scan gives every text's count in a
-logarithmic number of steps, however long the text is (Mytkowicz et al., 2014). Nothing is shuffled.
+lookup per byte. A chunk is a map from the state at its entry to the state at its exit and the
+tokens emitted between. Such maps compose associatively, so a prefix scan gives every text's count
+in a logarithmic number of steps, however long the text is (Mytkowicz et al., 2014). Nothing is
+shuffled.
 """
 
 from collections.abc import Iterator
@@ -57,7 +58,9 @@ class CompiledCounter:
         """
         starts = chunks.values
         lengths = np.diff(starts, append=len(symbols))
-        lookback = np.minimum(starts - starts[chunks.bounds[:-1]].repeat(chunks.lengths), LOOKBACK_BYTES)
+        lookback = np.minimum(
+            starts - starts[chunks.bounds[:-1]].repeat(chunks.lengths), LOOKBACK_BYTES
+        )
         likely, _ = self._run(symbols, starts - lookback, lookback, np.zeros_like(starts))
         is_last = symbols[starts + lengths - 1] == END
 

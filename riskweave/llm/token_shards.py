@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskweave.execution import aggregate
-from riskweave.llm.corpus import small_side
+from riskweave.execution import aggregate, broadcast_if_small
 from riskweave.llm.encoding import document_ids
 from riskweave.llm.ragged import Ragged, bounds_of
 from riskweave.llm.re_pair import Grammar, symbol_type
@@ -107,7 +106,9 @@ class TokenStore:
 
     def document(self, doc_id: int) -> DataFrame:
         """The documents with this id. Only their own symbols are expanded."""
-        shards = self._shards().where(F.lit(doc_id).between(F.col("min_doc_id"), F.col("max_doc_id")))
+        shards = self._shards().where(
+            F.lit(doc_id).between(F.col("min_doc_id"), F.col("max_doc_id"))
+        )
 
         def length_where(condition: str) -> Column:
             lengths = f"zip_with(doc_ids, doc_lengths, (id, n) -> if({condition}, n, 0))"
@@ -117,12 +118,14 @@ class TokenStore:
         return _decoded(shards, before, before + length_where(f"id = {doc_id:d}"))
 
     def between(self, start: int, stop: int) -> DataFrame:
-        """The ids from place ``start`` up to ``stop``; the documents at both ends are cut to fit."""
+        """The ids from place ``start`` up to ``stop``; the outer documents are cut to fit."""
         shards = self._shards().where(f"start < {stop:d} AND start + n_tokens > {start:d}")
         return _decoded(shards, start - F.col("start"), stop - F.col("start"))
 
     def _shards(self) -> DataFrame:
-        shards = self.release.read("shards").join(small_side(self.release.read("parts")), "part")
+        shards = self.release.read("shards").join(
+            broadcast_if_small(self.release.read("parts")), "part"
+        )
         return shards.withColumn("start", F.expr("part_start + start_in_part"))
 
 
