@@ -1,9 +1,10 @@
-"""Run a credit-risk job from the command line."""
+"""Run a job from the command line."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from riskweave.streaming import outcomes, requests, transactions
 Job = Callable[..., DataFrame]
 
 _PLANS = (ingest, profiles, features, labels, evidence, training, evaluation, scoring, chain)
+_MODULES = (*_PLANS, transactions, requests, outcomes)
 _OPTIONS = {
     "model": {"help": "where the saved model lies"},
     "segments": {"type": int, "help": "how many segments to cluster the customers into"},
@@ -36,11 +38,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """All jobs by name: the public functions that take a session and a source."""
     return {
         name: function
-        for module in (*_PLANS, transactions, requests, outcomes)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -49,10 +51,16 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+) -> None:
     """Run the job that the ``arguments`` name, and print the first rows of its result."""
-    options = {k: v for k, v in vars(_parser().parse_args(arguments)).items() if v is not None}
-    job, shown_rows = jobs()[options.pop("job")], options.pop("show")
+    offered = jobs(modules)
+    parsed = vars(_parser(offered).parse_args(arguments))
+    options = {name: value for name, value in parsed.items() if value is not None}
+    job, shown_rows = offered[options.pop("job")], options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskweave").setLevel(logging.INFO)
     spark = spark or create_session()
@@ -65,10 +73,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result.show(shown_rows)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskweave", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
