@@ -27,13 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each repeated line in its first document. One that thereby loses all words goes."""
-    cleaned = LineIndex(spark).insert_and_clean(
-        docs.select("doc_id", "text", F.struct("*").alias("row"))
-    )
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cleaned = LineIndex(spark).insert_and_clean(rows)
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
-    row = F.col("row").withField("text", F.col("text")).withField(
-        "n_chars", F.length("text").cast("long")
-    )
+    row = F.col("row").withField("text", F.col("text"))
+    row = row.withField("n_chars", F.length("text").cast("long"))
     return left.select(row.alias("row")).select("row.*")
 
 
@@ -49,7 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their token ids and their places in sequences of 2,048."""
-    return pack(docs, tokenizer_definition(WORD_TOKENIZER), capacity=2048)
+    pieces = pack(docs, tokenizer_definition(WORD_TOKENIZER), capacity=2048)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

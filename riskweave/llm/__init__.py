@@ -1,6 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Each operator takes a DataFrame with ``doc_id`` and ``text``, reads only the columns that it names,
-and so tolerates any others. ``queries`` applies them to the table ``documents``. Nothing outside
-this subpackage depends on it.
+Each operator takes a DataFrame with ``doc_id`` and ``text``. It reads texts whole however long they
+are, gives no rows for an empty table, and reads only the columns that it names, so that others may
+have any name. Its docstring says what becomes of nulls, ties and repeated rows. ``queries`` applies
+the operators to the table ``documents``. Nothing outside this subpackage depends on it.
 """

@@ -1,4 +1,4 @@
-"""The documents table, and the ways in which the corpus operators store and join their rows."""
+"""The documents table, and what all corpus operators need to read, store and share."""
 
 import math
 import os
@@ -8,10 +8,10 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import broadcast_if_small, output_or_scratch, size_in_bytes, tasks_for
+from riskweave.execution import output_or_scratch, size_in_bytes, tasks_for
 from riskweave.schemas import LONG, STRING, struct
 from riskweave.sources.tables import Table
 
@@ -47,23 +47,6 @@ def stored(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def replicate(documents: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """Apply ``verdicts``: per ``key``, the ``rows`` that have it and the ``copies`` wanted.
-
-    A key without a verdict stays as it is. Only the verdicts that change something are joined.
-    """
-    changes = stored(verdicts.where("rows != copies"))
-    rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    result = rows.join(broadcast_if_small(changes), "key", "left").where("coalesce(rows, 1) = 1")
-    repeats = changes.where("rows > 1")
-    if not repeats.isEmpty():
-        result = result.unionByName(
-            rows.join(broadcast_if_small(repeats), "key").dropDuplicates(["key"])
-        )
-    copies = F.explode(F.expr("array_repeat(0, int(coalesce(copies, 1)))"))
-    return result.select("document", copies).select("document.*")
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

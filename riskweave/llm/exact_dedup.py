@@ -14,15 +14,20 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweave.execution import aggregate, broadcast_if_small, output_or_scratch, small_frame
 from riskweave.llm.corpus import BLANKS, stored
+from riskweave.llm.joins import among, look_up
 from riskweave.sources import files
 from riskweave.sources.keyed import KeyedTables
 from riskweave.streaming import sinks
 
 _KEYS = {"arrivals": "locator", "groups": "digest", "collisions": "digest"}
-_VERDICTS = "doc_id long, keep_id long, group_size long, kept boolean, digest binary"
+_VERDICTS = (
+    "doc_id long, keep_id long, group_size long, kept boolean, digest binary, "
+    "locator struct<file: string, row: long>"
+)
 _GROUP = {
     "group_size": "count(*)",
     "keeper": "min(struct(-n_chars AS brevity, doc_id IS NULL AS is_nameless, doc_id, locator))",
@@ -62,53 +67,65 @@ class ExactDedup:
 
         Of equal texts, the one with the most code points before normalising stays, and of those the
         smallest id; a null id comes last. Of rows that are repeated whole, exactly one is ``kept``.
-        A null text is empty. Arrival order, batch boundaries and restarts make no difference.
+        A null text is empty, and a long one is compared whole. Other columns, arrival order, batch
+        boundaries and restarts make no difference. Before any document there are no rows.
         """
+        return self._judged().drop("locator")
+
+    def kept_documents(self, schema: StructType | str) -> DataFrame:
+        """The rows that stay, read from their files with ``schema``."""
+        kept = stored(self._judged().where("kept").select("locator"))
+        return self._fetch(kept, schema).select("document.*")
+
+    def _judged(self) -> DataFrame:
         if not self._tables.has("arrivals"):
             return small_frame(self._spark, [], _VERDICTS)
         arrivals, groups = self._tables.read("arrivals"), self._tables.read("groups")
-        judged = arrivals.join(broadcast_if_small(groups), "digest", "left")
+        judged = look_up(arrivals, groups, "digest", "group_size", "left")
         if self._tables.has("collisions"):
             collided = broadcast_if_small(self._tables.read("collisions"))
-            suspects = stored(arrivals.join(collided, "digest", "semi"))
-            suspects = suspects.join(self._fetch(suspects.select("locator")), "locator")
-            by_bytes = suspects.join(stored(aggregate(suspects, ["content"], **_GROUP)), "content")
-            judged = judged.join(collided, "digest", "anti").unionByName(by_bytes.drop("content"))
+            regrouped = self._by_bytes(stored(arrivals.join(collided, "digest", "semi")))
+            judged = judged.join(collided, "digest", "anti").unionByName(regrouped)
         return judged.selectExpr(
             "doc_id",
-            "coalesce(keeper.doc_id, doc_id) AS keep_id",
+            "if(keeper IS NULL, doc_id, keeper.doc_id) AS keep_id",
             "coalesce(group_size, 1) AS group_size",
             "coalesce(keeper.locator = locator, true) AS kept",
             "digest",
+            "locator",
         )
 
+    def _by_bytes(self, suspects: DataFrame) -> DataFrame:
+        """Group the arrivals whose digest stands for several texts by the texts themselves."""
+        suspects = suspects.join(self._contents(suspects), "locator")
+        groups = stored(aggregate(suspects, ["content"], **_GROUP))
+        return suspects.join(groups, "content").drop("content")
+
     def _record(self, batch: DataFrame) -> None:
         """Store a batch's documents and the digests that it hit, and check their bytes."""
-        batch = stored(batch, self._spark)
+        batch, update = stored(batch, self._spark), F.lit("update").alias("action")
         new = batch.where("group_size IS NULL").select("doc_id", "n_chars", "digest", "locator")
         new = self._tables.upsert("arrivals", new.withColumn("action", F.lit("insert")))
         hits = batch.where("group_size > 1")
-        self._tables.upsert(
-            "groups", hits.select("digest", *_GROUP, F.lit("update").alias("action"))
-        )
+        self._tables.upsert("groups", hits.select("digest", *_GROUP, update))
 
-        newcomers = new.join(
-            broadcast_if_small(hits.select("digest")), "digest", "semi"
-        ).select("locator")
+        newcomers = among(new, hits, "digest").select("locator")
         wanted = stored(newcomers.union(hits.select("first.locator")))
-        variants = self._fetch(wanted).select("content").distinct()
+        variants = self._contents(wanted).select("content").distinct()
         counted = aggregate(variants, [self._digest(F.col("content"))], variants="count(*)")
-        collisions = stored(counted.where("variants > 1").select("digest"))
+        collisions = stored(counted.where("variants > 1").select("digest", update))
         if not collisions.isEmpty():
-            self._tables.upsert("collisions", collisions.withColumn("action", F.lit("update")))
+            self._tables.upsert("collisions", collisions)
+
+    def _contents(self, locators: DataFrame) -> DataFrame:
+        texts = self._fetch(locators, "text string").select("locator", "document.text")
+        return texts.select("locator", _normalised().alias("content"))
 
-    def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised ``content`` at stored ``locators``. Only the files they name are read."""
+    def _fetch(self, locators: DataFrame, schema: StructType | str) -> DataFrame:
+        """The ``document`` at each stored ``locator``. Only the files that they name are read."""
         names = [row.file for row in locators.select("locator.file").distinct().collect()]
-        paths = [files.literal(unquote(name)) for name in names]
-        rows = self._spark.read.schema("text string").parquet(*paths).select("text", _locator())
-        found = rows.join(broadcast_if_small(locators), "locator", "semi")
-        return found.select("locator", _normalised().alias("content"))
+        rows = self._spark.read.schema(schema).parquet(*(files.literal(unquote(n)) for n in names))
+        return among(rows.select(F.struct("*").alias("document"), _locator()), locators, "locator")
 
     def _digest(self, content: Column) -> Column:
         return F.substring(F.unhex(F.sha2(content, 256)), 1, self._digest_bytes).alias("digest")

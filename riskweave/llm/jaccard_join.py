@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, broadcast_if_small
 from riskweave.llm.components import LABELS, local_labels, reconcile
-from riskweave.llm.corpus import replicate, stored, texts_of
+from riskweave.llm.corpus import stored, texts_of
+from riskweave.llm.joins import among, look_up, replicate
 from riskweave.llm.shingles import overlaps, shingle_sets
 
 MAX_BLOCK_SETS = 128
@@ -41,7 +42,8 @@ class JaccardJoin:
     A set holds the distinct runs of ``width`` words of a whole text, with A-Z in lower case. A
     shorter text has one shingle; a null text or one without words has none and links with nothing.
     Rows that share a ``doc_id`` are one document. A row without an id links nothing, but joins the
-    component of a document with the same set.
+    component of a document with the same set. A pair exactly on the threshold links. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, documents: DataFrame, width: int = 5, threshold: float = 0.8):
@@ -51,12 +53,10 @@ class JaccardJoin:
         texts = texts_of(documents)
         screened = shingle_sets(texts, width, SCREEN_MARGIN * (1 - threshold))
         self._rows = stored(screened.withColumn("row", F.monotonically_increasing_id()))
-        self._classes = stored(aggregate(self._not_alone(), ["digest"], doc_id="min(doc_id)"))
+        classes = aggregate(self._not_alone(), ["digest"], doc_id="min(doc_id)", n="count(*)")
+        self._classes = stored(classes)
 
-        represented = texts.join(
-            broadcast_if_small(self._classes.select("doc_id")), "doc_id", "semi"
-        )
-        sets = shingle_sets(represented, width).drop("digest")
+        sets = shingle_sets(among(texts, self._classes, "doc_id"), width).drop("digest")
         sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
         members = stored(self._with_prefixes(sets))
         self._groups = stored(_groups(members))
@@ -64,10 +64,7 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the ``representative`` of its set."""
-        classes = broadcast_if_small(self._classes.withColumnRenamed("doc_id", "first_id"))
-        return self._rows.join(classes, "digest", "left").selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS representative"
-        )
+        return self._per_row(self._classes.withColumnRenamed("doc_id", "label"), "representative")
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives once: ``left_id``, ``right_id`` and ``jaccard``."""
@@ -82,17 +79,21 @@ class JaccardJoin:
         labels = reconcile(self._connect(self._anchor_pairs(), first_block_only=True))
         members = self._blocks.select("group", F.explode("doc_ids").alias("node"))
         members = members.join(broadcast_if_small(labels), "node", "left")
-        own = "coalesce(label, node)"
-        settled = aggregate(
-            members, ["group"], label=f"if(min({own}) = max({own}), min({own}), NULL)"
-        )
+        low, high = "min(coalesce(label, node))", "max(coalesce(label, node))"
+        settled = aggregate(members, ["group"], label=f"if({low} = {high}, {low}, NULL)")
         remaining = stored(self._open_pairs(stored(self._groups.join(settled, "group"))))
         if not remaining.isEmpty():
             labels = reconcile(labels.unionByName(self._connect(remaining)))
 
-        labels = broadcast_if_small(labels.withColumnRenamed("node", "representative"))
-        return self.membership().join(labels, "representative", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(label, representative) AS component_id"
+        classes = self._classes.join(broadcast_if_small(labels), F.expr("doc_id = node"), "left")
+        labelled = classes.selectExpr("digest", "n", "coalesce(label, doc_id) AS label")
+        return self._per_row(stored(labelled), "component_id")
+
+    def _per_row(self, classes: DataFrame, name: str) -> DataFrame:
+        """Every row with the ``label`` of its set under this ``name``, or else with its own id."""
+        rows = self._rows.select("doc_id", "size", "digest")
+        return look_up(rows, classes, "digest", "n", "left").selectExpr(
+            "doc_id", "size AS n_shingles", f"coalesce(label, doc_id) AS {name}"
         )
 
     def _not_alone(self) -> DataFrame:
@@ -121,7 +122,7 @@ class JaccardJoin:
         held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
         frequencies = stored(aggregate(held, ["shingle"], n="count(*)").where("n > 1"))
         shared = aggregate(
-            held.join(broadcast_if_small(frequencies), "shingle"),
+            look_up(held, frequencies, "shingle", "n"),
             ["set_id", "size"],
             by_rarity="sort_array(collect_list(struct(n, shingle)))",
             n_shared="count(*)",
@@ -144,9 +145,7 @@ class JaccardJoin:
         """Each group with the most typical group of each prefix shingle, and with itself."""
         postings = _postings(self._groups, "typicality")
         anchors = aggregate(postings, ["shingle"], b="max(a)", n="count(*)").where("n > 1")
-        pairs = postings.join(
-            broadcast_if_small(stored(anchors)), "shingle"
-        ).where("a.group != b.group")
+        pairs = look_up(postings, stored(anchors), "shingle", "n").where("a.group != b.group")
         return self._group_pairs(pairs, self._groups)
 
     def _open_pairs(self, groups: DataFrame) -> DataFrame:
@@ -157,10 +156,11 @@ class JaccardJoin:
         """
         postings = _postings(groups, "typicality", "label")
         party = "struct(a.label, if(a.label IS NULL, a.group, 0))"
+        is_split = f"min({party}) != max({party})"
         anchors = aggregate(
-            postings, ["shingle"], anchor="max(a).label", split=f"min({party}) != max({party})"
+            postings, ["shingle"], anchor="max(a).label", n="count(*)", is_split=is_split
         )
-        contested = postings.join(broadcast_if_small(stored(anchors.where("split"))), "shingle")
+        contested = look_up(postings, stored(anchors.where("is_split")), "shingle", "n")
         contested = contested.withColumn("is_stray", F.expr("coalesce(a.label != anchor, true)"))
         strays = contested.where("is_stray").select("shingle", "a")
         pairs = strays.join(contested.withColumnRenamed("a", "b"), "shingle").where(
@@ -183,11 +183,7 @@ class JaccardJoin:
         once = "left_group != right_group OR right_block <= left_block"
         return pairs.where("right_block = 0" if first_block_only else once).selectExpr(
             "left_group = right_group AND left_block = right_block AS is_one_block",
-            *(
-                f"{name}_{column}"
-                for name in ("left", "right")
-                for column in ("doc_ids", "shingles")
-            ),
+            *("left_doc_ids", "left_shingles", "right_doc_ids", "right_shingles"),
         )
 
     def _connect(self, group_pairs: DataFrame, first_block_only: bool = False) -> DataFrame:
@@ -231,8 +227,9 @@ def _groups(members: DataFrame) -> DataFrame:
 
 def _blocks(sets: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of each group, dealt by hash into blocks. The most typical one is in block 0."""
-    layout = broadcast_if_small(groups.select("group", "n_blocks", "leader"))
-    placed = members.select("set_id", "group").join(layout, "group").join(sets, "set_id")
+    layout = groups.select("group", "n_members", "n_blocks", "leader")
+    placed = look_up(members.select("set_id", "group"), layout, "group", "n_members")
+    placed = placed.join(sets, "set_id")
     block = F.expr("pmod(bigint(hash(set_id)) - hash(leader), n_blocks) AS block")
     gathered = aggregate(
         placed, ["group", block, "size"], sets="collect_list(struct(doc_id, shingles))"

@@ -25,6 +25,7 @@ from riskweave.llm.ragged import Ragged, block_spans, in_blocks
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 MAX_ORDER = 6
+SPAN_BYTES = 2 << 20
 
 _BITS = 9
 _BYTE_VALUES = 256
@@ -106,10 +107,13 @@ class LanguageModel:
 
     def code_lengths(self, texts: Ragged) -> np.ndarray:
         """The bits of each whole text (a row) under each language (a column)."""
-        ngrams = pa.array(_ngrams(texts, self.order)).dictionary_encode()
-        distinct, places = ngrams.dictionary.to_numpy(), ngrams.indices.to_numpy().astype(np.intp)
-        costs = (tree.code_lengths(distinct) for tree in self.trees.values())
-        return np.column_stack([texts.sums(bits.take(places), np.float64) for bits in costs])
+        bits = np.zeros((len(texts), len(self.trees)))
+        for ngrams in _ngrams(texts, self.order):
+            coded = pa.array(ngrams.values).dictionary_encode()
+            distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            for language, tree in enumerate(self.trees.values()):
+                bits[:, language] += ngrams.sums(tree.code_lengths(distinct).take(places), float)
+        return bits
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``bits_per_byte`` for a column of texts.
@@ -144,7 +148,11 @@ class LanguageModel:
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of ``LanguageModel.verdict`` for every row, repeats included."""
+    """``doc_id`` and the fields of ``LanguageModel.verdict`` for every row.
+
+    Repeated rows and null ids are kept, other columns are ignored, and an empty table gives no
+    rows.
+    """
     verdict = model.verdict(documents.sparkSession, F.col("text")).alias("verdict")
     return texts_of(documents).select("doc_id", verdict).select("doc_id", "verdict.*")
 
@@ -163,17 +171,23 @@ def keep_identified(
     )
 
 
-def _ngrams(texts: Ragged, order: int) -> np.ndarray:
-    """Every byte with the ``order`` bytes before it, or with as many as its text has."""
-    symbols = texts.values.astype(np.int16) + 1
-    ngrams = np.zeros(len(symbols), np.int64)
-    for back in range(min(order, len(symbols)), -1, -1):
-        ngrams <<= _BITS
-        ngrams[back:] |= symbols[: len(symbols) - back]
-    for position in range(order):
-        places = texts.bounds[:-1][texts.lengths > position] + position
-        ngrams[places] = _last(ngrams[places], position + 1)
-    return ngrams
+def _ngrams(texts: Ragged, order: int) -> Iterator[Ragged]:
+    """Every byte with the ``order`` bytes before it, or with as many as its text has.
+
+    They come span by span, so that a text of any length takes bounded memory.
+    """
+    for start in range(0, len(texts.values), SPAN_BYTES):
+        lead = min(order, start)
+        span = texts.between(start - lead, start + SPAN_BYTES)
+        symbols = span.values.astype(np.int16) + 1
+        ngrams = np.zeros(len(symbols), np.int64)
+        for back in range(min(order, len(symbols)), -1, -1):
+            ngrams <<= _BITS
+            ngrams[back:] |= symbols[: len(symbols) - back]
+        for position in range(order):
+            places = span.bounds[:-1][span.lengths > position] + position
+            ngrams[places] = _last(ngrams[places], position + 1)
+        yield Ragged(ngrams, span.bounds).between(lead, len(ngrams))
 
 
 def _partial_counts(
@@ -198,10 +212,10 @@ def _partial_counts(
         languages = pc.index_in(block["lang"], pa.array(names, block["lang"].type)).to_numpy()
         for language in np.unique(languages):
             texts = Ragged.of_bytes(block["text"].filter(languages == language))
-            ngrams, n = np.unique(_ngrams(texts, order), return_counts=True)
-            waiting.append(
-                pa.table({"language": np.full(len(n), language), "ngram": ngrams, "n": n})
-            )
+            for span in _ngrams(texts, order):
+                ngrams, n = np.unique(span.values, return_counts=True)
+                counted = {"language": np.full(len(n), language), "ngram": ngrams, "n": n}
+                waiting.append(pa.table(counted))
         if sum(map(len, waiting)) > _NGRAMS_PER_PARTIAL_COUNT:
             waiting = [summed(waiting)]
             if len(waiting[0]) > _NGRAMS_PER_PARTIAL_COUNT // 2:

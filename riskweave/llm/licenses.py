@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.constants import constant
 from riskweave.llm.corpus import texts_of
 from riskweave.llm.license_rules import (
     CATEGORIES,
@@ -39,12 +40,13 @@ def scan_licenses(
     ``sentence_ids`` lists the legal sentences in order, with ``unknown`` for those that match no
     pattern. ``licenses`` lists the distinct results of the rules. ``license`` and ``category`` are
     those of the most restrictive one, and of equals the first; a reservation of all rights counts
-    only where nothing is granted. Without a licence, as in a null or empty text, both are null.
+    only where nothing is granted. Without a licence, as in a null or empty text, both are null. A
+    null ``doc_id`` is kept, other columns are ignored, and an empty table gives no rows.
     """
     lower = texts_of(documents).select("doc_id", F.lower("text").alias("text"))
     legal = F.filter(F.split("text", _SENTENCE_END), _has_keyword)
     normalised = F.when(_has_keyword(F.col("text")), F.transform(legal, _normalised))
-    patterns = [(F.lit(name), rf"\b(?:{pattern})\b") for name, pattern in sentences.items()]
+    patterns = [(name, rf"(?:{pattern})\b") for name, pattern in sentences.items()]
 
     def identifiers(sentence: Column) -> Column:
         return F.coalesce(F.nullif(_labels(sentence, patterns), F.array()), F.lit([UNKNOWN]))
@@ -53,11 +55,10 @@ def scan_licenses(
     identified = lower.select("doc_id", sentence_ids.alias("sentence_ids"))
 
     sequence = F.concat(F.array_join("sentence_ids", " "), F.lit(" "))
-    found = _labels(sequence, [(F.lit(rule.license), _rule_pattern(rule)) for rule in rules])
+    found = _labels(sequence, [(rule.license, _rule_pattern(rule)) for rule in rules])
     licenses = F.when(F.size("sentence_ids") > 0, F.array_distinct(found)).otherwise(F.array())
-    category_of = F.create_map(
-        *(F.lit(x) for pair in {r.license: r.category for r in rules}.items() for x in pair)
-    )
+    categories = {rule.license: rule.category for rule in rules}
+    category_of = F.expr(constant(categories, "map<string, string>"))
 
     def strictness(name: Column) -> Column:
         return F.array_position(F.lit(list(CATEGORIES[:-1])), category_of[name])
@@ -87,12 +88,12 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(sentence)
 
 
-def _labels(text: Column, patterns: Sequence[tuple[Column, str]]) -> Column:
+def _labels(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
     """The labels of the matches in ``text``, from left to right and without overlap.
 
-    Where several patterns match at one place, the first wins.
+    A match starts with a word. Where several patterns match at one place, the first wins.
     """
-    anything = "|".join(f"(?:{pattern})" for _, pattern in patterns)
+    anything = rf"(?<!\S)(?:{'|'.join(pattern for _, pattern in patterns)})"
 
     def label(match: Column) -> Column:
         return F.coalesce(*(F.when(match.rlike(f"^(?:{p})$"), name) for name, p in patterns))
@@ -106,4 +107,4 @@ def _rule_pattern(rule: Rule) -> str:
         f"(?:{re.escape(name.removesuffix('?'))} (?:{UNKNOWN} ){{0,3}})" + "?" * name.endswith("?")
         for name in rule.sentences
     )
-    return r"(?<!\S)" + "".join(steps)
+    return "".join(steps)

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, broadcast_if_small, output_or_scratch, small_frame
+from riskweave.execution import aggregate, output_or_scratch, small_frame
 from riskweave.llm.corpus import shuffle_width, stored, texts_of
 from riskweave.llm.cuckoo import CuckooFilter
+from riskweave.llm.joins import among, look_up
 from riskweave.llm.ragged import block_spans
 from riskweave.sources.keyed import KeyedTables
 
@@ -74,7 +75,7 @@ class LineIndex:
         replaced. A null text is one empty line and becomes empty. A row without an id loses
         nothing, and a line that is repeated only within one document stays. Given the original
         texts, the result after any insertions and deletions is that of a new index of the remaining
-        documents.
+        documents. Lines and texts may have any length, and an empty table gives no rows.
         """
         return self._clean(documents, self._keyed(documents))
 
@@ -131,8 +132,7 @@ class LineIndex:
 
     def _recounted(self, changes: DataFrame) -> DataFrame:
         """The changed keys, with ``n_docs`` now and ``before``. An owner that has left is null."""
-        ids = broadcast_if_small(changes.select("doc_id"))
-        leaving = self._read("documents").join(ids, "doc_id", "semi").withColumn("step", F.lit(-1))
+        leaving = among(self._read("documents"), changes, "doc_id").withColumn("step", F.lit(-1))
         moves = changes.withColumn("step", F.lit(1)).unionByName(leaving)
         deltas = aggregate(
             moves.withColumn("key", F.explode("keys")),
@@ -142,7 +142,7 @@ class LineIndex:
             first_out="min(if(step < 0, doc_id, NULL))",
         )
         has_left = "owner = first_out AND NOT coalesce(first_in <= owner, false)"
-        return deltas.join(self._look_up(deltas.select("key"), 1), "key", "left").selectExpr(
+        return deltas.join(self._references(deltas.select("key"), 1), "key", "left").selectExpr(
             "key",
             "coalesce(n_docs, 0) AS before",
             "before + change AS n_docs",
@@ -151,36 +151,31 @@ class LineIndex:
 
     def _with_heirs(self, recounted: DataFrame) -> DataFrame:
         """Give the keys that lost their owner to the smallest document that still holds them."""
-        orphans = recounted.where("n_docs > 0 AND owner IS NULL").select("key")
+        orphans = recounted.where("n_docs > 0 AND owner IS NULL").select("key", "n_docs")
         if orphans.isEmpty():
             return recounted
-        holders = self._read("documents").withColumn("key", F.explode("keys"))
-        heirs = aggregate(
-            holders.join(broadcast_if_small(orphans), "key"), ["key"], heir="min(doc_id)"
-        )
+        holders = self._read("documents").select("doc_id", F.explode("keys").alias("key"))
+        heirs = aggregate(look_up(holders, orphans, "key", "n_docs"), ["key"], heir="min(doc_id)")
         inherited = recounted.join(heirs, "key", "left")
         return inherited.withColumn("owner", F.coalesce("owner", "heir")).drop("heir")
 
     def _refreshed(self, recounted: DataFrame) -> DataFrame:
         """The filters that change. One without room is built anew, larger, from the references."""
         held = f"least(n_docs, {_REPEATED})"
-        moves = self._sharded(
-            recounted.withColumn("copies", F.expr(f"{held} - least(before, {_REPEATED})"))
-        )
+        gained = F.expr(f"{held} - least(before, {_REPEATED})")
+        moves = self._sharded(recounted.withColumn("copies", gained))
         moves = moves.where("copies != 0").select("shard", "hash", "copies")
         growth = aggregate(moves, ["shard"], growth="sum(copies)")
         touched = stored(growth.join(self._read("filters"), "shard", "left"))
         roomy = touched.where("growth <= room")
-        outgrown = touched.where("room IS NULL OR growth > room").select("shard")
+        outgrown = touched.where("room IS NULL OR growth > room")
         if not outgrown.isEmpty():
             everything = self._sharded(self._read("references").withColumn("copies", F.expr(held)))
-            refill = everything.join(broadcast_if_small(outgrown), "shard").select(moves.columns)
-            moves = moves.join(
-                broadcast_if_small(roomy.select("shard")), "shard"
-            ).unionByName(refill)
+            refill = among(everything, outgrown, "shard").select(moves.columns)
+            moves = among(moves, roomy, "shard").unionByName(refill)
         return _by_shard(moves, roomy).applyInArrow(_moved, _SCHEMAS["filters"])
 
-    def _look_up(self, keys: DataFrame, least: int) -> DataFrame:
+    def _references(self, keys: DataFrame, least: int) -> DataFrame:
         """The references of those distinct ``keys`` that at ``least`` so many documents hold."""
         references = self._read("references").where(F.col("n_docs") >= least)
         if not self._tables.has("filters"):
@@ -192,12 +187,12 @@ class LineIndex:
 
         probed = _by_shard(self._sharded(keys), self._read("filters"))
         likely = stored(probed.applyInArrow(passing, "key binary"))
-        return references.join(broadcast_if_small(likely), "key", "semi")
+        return among(references, likely, "key")
 
     def _clean(self, documents: DataFrame, keyed: DataFrame) -> DataFrame:
         lines = keyed.select("row", F.posexplode("keys").alias("line", "key")).dropna()
-        repeated = stored(self._look_up(lines.select("key").distinct(), _REPEATED))
-        foreign = lines.join(broadcast_if_small(repeated), "key").where("row.doc_id != owner")
+        repeated = stored(self._references(lines.select("key").distinct(), _REPEATED))
+        foreign = look_up(lines, repeated, "key", "n_docs").where("row.doc_id != owner")
         drops = stored(aggregate(foreign, ["row"], dropped="collect_set(line)"))
 
         rows = documents.select(_row().alias("row"), F.struct("*").alias("document"))

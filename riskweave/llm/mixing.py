@@ -14,8 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, broadcast_if_small
-from riskweave.llm.corpus import WORD, replicate, stored
+from riskweave.execution import aggregate
+from riskweave.functions.numbers import is_finite
+from riskweave.llm.corpus import WORD, stored
+from riskweave.llm.joins import look_up, replicate
 from riskweave.operators.running_totals import ranked, running_totals
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -34,15 +36,15 @@ def source_targets(
         named = (F.when(F.col("source").eqNullSafe(name), w) for name, w in weights.items())
         weighted = sizes.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     else:
-        weight = F.lit([float(w) for w in weights])[
-            ((F.col("rank") - 1) % len(weights)).cast("int")
-        ]
+        weight = F.get(
+            F.lit(list(map(float, weights))), F.expr(f"int((rank - 1) % {len(weights)})")
+        )
         weighted = ranked(sizes, [], [F.asc_nulls_last("source")]).withColumn("weight", weight)
     weighted = stored(weighted.withColumn("room", F.col("source_size") * max_copies))
     words = weighted.agg(F.sum("source_size")).first()[0] or 0
     filled = _fill_level(weighted.withColumn("amount", F.lit(total_share * words)), []).first()
     target = F.least("room", F.col("weight") * (filled.level or 0.0))
-    return weighted.select("source", "source_size", target.alias("target"))
+    return weighted.select(*sizes.columns, target.alias("target"))
 
 
 def plan_mix(
@@ -63,49 +65,34 @@ def plan_mix(
 
     A null text has size 0, and a null source is a source. A row without words or without a positive
     priority gets only the whole copies. Repeated rows each count, and ties go to the smaller
-    ``doc_id``. Draws are hashes of id, text and ``seed``, so reruns agree.
+    ``doc_id``. Draws are hashes of id, text and ``seed``, so reruns agree. Texts of any length are
+    sized whole, other columns are ignored, and an empty table gives no rows.
 
     Columns: ``doc_id``, ``source``, ``text_hash``, ``size``, ``source_size``, ``target`` and
     ``copies``.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    given = F.lit(None) if priority is None else F.nanvl(priority.cast("double"), F.lit(0.0))
-    sized = documents.select(
-        "doc_id",
-        "source",
-        F.xxhash64("text").alias("text_hash"),
-        size.alias("size"),
-        given.alias("priority"),
-    )
-    worth = F.col("size" if priority is None else "priority").cast("double")
-    sized = stored(
-        sized.withColumn("priority", F.when(F.expr("size > 0") & (worth > 0), worth).otherwise(0.0))
-    )
-
-    sizes = aggregate(sized, ["source"], source_size="sum(size)")
+    sized = stored(_sized(documents, priority))
+    sizes = aggregate(sized, ["source"], source_size="sum(size)", rows="count(*)")
     targets = source_targets(sizes, weights, total_share, max_copies).selectExpr(
         "*",
         "int(coalesce(floor(try_divide(target, source_size)), 0)) AS whole_copies",
         "target - whole_copies * source_size AS amount",
     )
-    rows = _with_source(sized, targets)
-
-    by_priority = aggregate(rows, ["source", "priority"], room="sum(size)", amount="max(amount)")
+    by_priority = _with_source(aggregate(sized, ["source", "priority"], room="sum(size)"), targets)
     levels = _fill_level(by_priority.withColumn("weight", F.expr("room * priority")), ["source"])
-    # Single precision hides the order in which the sums behind a level were added.
-    chance = F.least(F.coalesce(F.expr("float(level)"), F.lit(0.0)) * F.col("priority"), F.lit(1.0))
-    uniform = (
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5
-    ) / 2**52
-    odds_ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
-    drawn = _with_source(rows, levels).withColumns(
-        {"chance": chance, "odds_ratio": odds_ratio, "one": F.lit(1)}
+    sources = targets.join(levels.toDF("name", "level"), F.expr("source <=> name"), "left")
+
+    bits = f"shiftrightunsigned(xxhash64({seed:d}, doc_id, text_hash), 12)"
+    drawn = _with_source(sized, sources).selectExpr(
+        "* EXCEPT (name, rows, level, priority)",
+        # Single precision hides the order in which the sums behind a level were added.
+        "least(coalesce(float(level), 0) * priority, 1) AS chance",
+        f"({bits} + 0.5D) / power(2, 52) AS uniform",
+        "try_divide(uniform * (1 - chance), (1 - uniform) * chance) AS odds_ratio",
+        "1 AS one",
     )
-
     order = [F.asc_nulls_last("odds_ratio"), "doc_id", "text_hash"]
-    in_order = running_totals(
-        drawn.drop("level", "priority"), ["source"], order, ["one", "size", "chance"]
-    )
+    in_order = running_totals(drawn.drop("uniform"), ["source"], order, ["one", "size", "chance"])
     overshoot, margin = "size_running - size / 2 - amount", f"{tolerance}D * target"
     is_sampled = f"""chance > 0 AND {overshoot} <= {margin}
         AND (one_running <= round(float(chance_total)) OR {overshoot} <= -{margin})"""
@@ -123,6 +110,20 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return replicate(documents, _identity(F.xxhash64("text")), verdicts)
 
 
+def _sized(documents: DataFrame, priority: Column | None) -> DataFrame:
+    """The narrow rows that the plan is made from. A priority that cannot be used becomes 0."""
+    rows = documents.select(
+        "doc_id",
+        "source",
+        F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (F.lit(None) if priority is None else priority).alias("priority"),
+    )
+    worth = f"double({'size' if priority is None else 'priority'})"
+    is_usable = f"size > 0 AND {worth} > 0 AND {is_finite(worth)}"
+    return rows.withColumn("priority", F.expr(f"if({is_usable}, {worth}, 0D)"))
+
+
 def _identity(text_hash: Column) -> Column:
     return F.struct("doc_id", "source", text_hash.alias("text_hash")).alias("key")
 
@@ -142,5 +143,6 @@ def _fill_level(vessels: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    other = broadcast_if_small(stored(per_source.withColumnRenamed("source", "_source")))
-    return rows.join(other, F.expr("source <=> _source"), "left").drop("_source")
+    """Join on the source. It is wrapped in a struct, so that null matches null."""
+    table = stored(per_source.withColumn("key", F.struct("source")).drop("source"))
+    return look_up(rows.withColumn("key", F.struct("source")), table, "key", "rows").drop("key")

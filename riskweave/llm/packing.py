@@ -73,6 +73,7 @@ def pack(
     A document is its ids and then ``end_id``, so a null or empty text is one token. Only documents
     longer than ``capacity`` are cut. Repeated rows are each packed, and a null ``doc_id`` is kept.
     Pieces reach the bins about ``lookahead`` at a time, longest first and equal ones by ``doc_id``.
+    Other columns are ignored, and an empty table gives no rows.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length``, ``ids``
     (little-endian 32-bit), ``sequence_id`` and ``offset`` (in the sequence, without gaps).

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskweave.execution import aggregate, broadcast_if_small
 from riskweave.llm import hashing
 from riskweave.llm.corpus import stored, texts_of
+from riskweave.llm.joins import look_up
 from riskweave.llm.ragged import Ragged, in_blocks, ranges
 
 MIN_WORDS = 20
@@ -62,6 +63,10 @@ class Signal:
     def value(self) -> Column:
         return F.try_divide(self.numerator, self.denominator)
 
+    def is_beyond(self, fence: Column) -> Column:
+        is_high = self.value > fence.high
+        return is_high | (self.value < fence.low) if self.may_be_too_low else is_high
+
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.6, may_be_too_low=True),
@@ -126,9 +131,9 @@ def quartiles(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
         ).bucket"""
         return f"2 * power({_GROWTH}D, {bucket}) / {_GROWTH + 1}D"
 
-    return gathered.withColumns(
-        {"q25": F.expr(quantile(0.25)), "q75": F.expr(quantile(0.75))}
-    ).drop("buckets")
+    return gathered.selectExpr(
+        "* EXCEPT (buckets)", f"{quantile(0.25)} AS q25", f"{quantile(0.75)} AS q75"
+    )
 
 
 def assess(
@@ -144,7 +149,8 @@ def assess(
     ones among them. ``outliers`` names the signals that lie more than ``spreads`` times the
     distance between the quartiles beyond them; a value on a threshold passes. A group with fewer
     than ``min_peers`` documents takes the thresholds of the next coarser one: of its language, and
-    then of the corpus. Null is a group like any other, and repeated rows each count.
+    then of the corpus. Null is a group like any other, and repeated rows each count. Texts of any
+    length are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     measured = stored(measure(documents, groups))
     sketches = stored(sketch(measured, groups, signals))
@@ -155,22 +161,18 @@ def assess(
     judged, levels = measured, range(len(groups), -1, -1)
     for level in levels:
         keys = list(groups[:level])
-        peers = F.struct(F.lit(level), *keys)
+        peers = F.struct(F.lit(level), *keys).alias("_peers")
         known = quartiles(merge(sketches, keys), keys)
         known = known.where(F.col("documents") >= (min_peers if keys else 0))
         by_signal = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
-        fences = known.groupBy(peers.alias("_peers")).agg(by_signal.alias(f"_fences{level}"))
-        judged = judged.join(
-            broadcast_if_small(stored(fences)), peers == F.col("_peers"), "left"
-        ).drop("_peers")
+        fences = known.groupBy(peers).agg(
+            by_signal.alias(f"_fences{level}"), F.max("documents").alias("_size")
+        )
+        judged = look_up(judged.select("*", peers), stored(fences), "_peers", "_size", "left")
+        judged = judged.drop("_peers", "_size")
 
     fences = F.coalesce(*(f"_fences{level}" for level in levels))
-    outliers = [
-        F.when(
-            (s.value > fences[name].high) | (s.may_be_too_low & (s.value < fences[name].low)), name
-        )
-        for name, s in signals.items()
-    ]
+    outliers = [F.when(signal.is_beyond(fences[name]), name) for name, signal in signals.items()]
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     judged = judged.withColumns(
         {"base_failed": F.expr(base_failed), "outliers": F.array_compact(F.array(*outliers))}
@@ -179,6 +181,12 @@ def assess(
     return judged.selectExpr("doc_id", *COUNTS, "base_failed", kept, "outliers")
 
 
+def keep_passing(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``doc_id`` has not failed in ``verdicts``."""
+    failed = stored(verdicts.where("NOT kept").select("doc_id"))
+    return documents.join(broadcast_if_small(failed), "doc_id", "anti")
+
+
 def _counts(texts: Ragged) -> dict[str, np.ndarray]:
     content = texts.values
     in_word = hashing.in_word(content)
@@ -187,10 +195,8 @@ def _counts(texts: Ragged) -> dict[str, np.ndarray]:
 
     line_starts, line_ends = hashing.runs(texts, content != ord("\n"))
     lines = Ragged(hashing.span_hashes(content, line_starts.values, line_ends), line_starts.bounds)
-    has_word = np.diff(
-        np.searchsorted(starts.values, [line_starts.values, line_ends]), axis=0
-    )[0] > 0
-    lines = lines.where(has_word)
+    words_before, words_through = np.searchsorted(starts.values, [line_starts.values, line_ends])
+    lines = lines.where(words_through > words_before)
     _, firsts = np.unique(_within_text(lines), return_index=True)
 
     def number_of(mask: np.ndarray) -> np.ndarray:

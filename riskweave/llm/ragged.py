@@ -63,6 +63,10 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def between(self, start: int, stop: int) -> "Ragged":
+        """The same rows with only the values from place ``start`` up to ``stop``."""
+        return Ragged(self.values[start:stop], self.bounds.clip(start, stop) - start)
+
     def take(self, rows: np.ndarray) -> "Ragged":
         starts = self.bounds[rows]
         places = ranges(starts, self.bounds[rows + 1] - starts)

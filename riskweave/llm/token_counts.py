@@ -132,7 +132,8 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the JSON definition of a byte-level BPE. Counts equal those of the
     ``tokenizers`` library without added special tokens; the string of a special token inside a text
-    counts as one. A null text has no bytes and no tokens, and a null ``doc_id`` is kept.
+    counts as one. A null text has no bytes and no tokens, and a null ``doc_id`` is kept. Texts of
+    any length are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     counter = once_per_worker(documents.sparkSession, lambda: CompiledCounter(tokenizer))
 

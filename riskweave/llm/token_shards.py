@@ -75,6 +75,7 @@ class TokenStore:
         A document is its ids and then ``end_id``, so a null or empty text is one token. A shard
         ends with the document that brings it to ``shard_tokens``; no document is divided. Null ids
         come first, and rows with the same id are all written, in the order of their text hashes.
+        Other columns are ignored, and an empty table gives a store without shards.
         """
         spark = documents.sparkSession
         encode = document_ids(spark, tokenizer, end_id)

@@ -38,4 +38,5 @@ def word_bpe() -> str:
 def no_broadcasts(monkeypatch, many_partitions):
     """Make small corpora take the routes of very large ones."""
     monkeypatch.setattr("riskweave.execution.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("riskweave.llm.joins.MIN_ROWS_PER_SALT", 8)
     monkeypatch.setattr("riskweave.llm.ragged.BLOCK_BYTES", 5_000)

@@ -56,3 +56,5 @@ def test_a_row_without_id_loses_ties_and_extra_columns_do_no_harm(spark, tmp_pat
     rows = documents(["a b"], doc_id=None) + documents(["ab "], first_id=5)
     frame(spark, rows).write.parquet(str(tmp_path / DOCUMENTS.file_name))
     assert _consume(spark, tmp_path) == [(None, 5, 2, False), (5, 5, 2, True)]
+    kept = ExactDedup(spark, str(tmp_path / "state")).kept_documents("text string, locator string")
+    assert kept.collect() == [("ab ", "extra")]

@@ -50,7 +50,9 @@ def model(spark):
     return _fit(spark)
 
 
-def test_code_lengths_equal_those_of_a_plain_coder(model):
+@pytest.mark.parametrize("span_bytes", [2, 7, 1000])
+def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, span_bytes):
+    monkeypatch.setattr("riskweave.llm.language_id.SPAN_BYTES", span_bytes)
     texts = ["abracadabra", "", "a", "brücken", "dab rab cab", "xyz😀", "\0"]
     expected = [[_bits(training, text, 3) for training in _TRAINING.values()] for text in texts]
     assert list(model.trees) == ["aa", "bb"]

@@ -66,7 +66,10 @@ def test_one_text_passes_among_its_like_and_fails_elsewhere(spark):
             [_prose(random.Random(1), 12)], 1000 + number, lang=lang, source=source
         )
     ]
-    found = quality.assess(frame(spark, rows + probes)).sort("doc_id").collect()
+    given = frame(spark, rows + probes)
+    verdicts = quality.assess(given)
+    assert quality.keep_passing(given, verdicts).count() == len(rows) + 2
+    found = verdicts.sort("doc_id").collect()
     assert all(row.kept for row in found[:-5])
     assert [row.outliers for row in found[-5:]] == [
         [], ["word_length"], ["word_length"], [], ["word_length"]
