@@ -131,8 +131,8 @@ class Growth:
     def split(self, counts: NodeCounts, hand_over: int = 0) -> None:
         """Decide the first open nodes, given their ``counts``.
 
-        A node whose candidates are all constant stays open, to try others. The children of a node
-        with at most ``hand_over`` rows become pending.
+        A node whose candidates are all constant stays open, to try others. A node with at most
+        ``hand_over`` rows becomes pending, or if it is a root, its children do.
         """
         nodes, waiting = np.split(self.open, [len(counts.all_rows)])
         totals, best = counts.totals, best_splits(counts)
@@ -140,7 +140,8 @@ class Growth:
         self.shares[nodes[is_root]] = bad_share(totals[:, is_root])[:, None]
 
         may_split = self.rules.may_split(self.number[nodes], counts.drawn_rows)
-        wants_split = may_split[:, 0] & totals.all(axis=0)
+        is_handed_over = (counts.all_rows <= hand_over) & ~is_root
+        wants_split = may_split[:, 0] & totals.all(axis=0) & ~is_handed_over
         chosen = np.flatnonzero(wants_split & best.exists)
         parents, sides = nodes[chosen], best.sides[:, chosen]
         own_shares, parent_shares = bad_share(sides)[:, :, None], self.shares[parents, None]
@@ -157,7 +158,8 @@ class Growth:
         is_mixed, is_small = sides.all(axis=0), counts.all_rows[chosen, None] <= hand_over
         still_open = np.concatenate([waiting, retrying, children[is_mixed & ~is_small]])
         self.open = still_open[self.tree[still_open].argsort(kind="stable")]
-        self.pending = np.concatenate([self.pending, children[is_mixed & is_small]])
+        handed_over = nodes[is_handed_over], children[is_mixed & is_small]
+        self.pending = np.concatenate([self.pending, *handed_over])
 
     def finish(self, records: np.ndarray) -> "Growth":
         """Grow to the end on ``records``, which are all the rows that reach the tops."""
