@@ -39,6 +39,7 @@ ROWS_PER_BRANCH = 1_000_000
 MAX_LEVELS = 256
 MAX_DEPTH = 62
 MAX_COUNTS_PER_PASS = 2_000_000
+# How a group treats a row has to fit in 64 bits, at four per branch.
 _MAX_BRANCHES_PER_GROUP = 16
 _SAMPLE_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 100_000
@@ -228,21 +229,37 @@ def _group_pending(crown: Growth) -> np.ndarray:
 
 
 def _parcels(crown: Growth, group_of: np.ndarray, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each group, the ``records`` that reach it; for a lone branch, only those it has drawn."""
+    """For each group, the compressed ``records`` that reach it and that its trees need."""
     groups, firsts, sizes = np.unique(group_of, return_index=True, return_counts=True)
+    trees_of = np.split(crown.tree[crown.pending[group_of.argsort()]], sizes.cumsum())
     group_at = np.full(len(crown.tree), -1, np.int32)
-    is_shared = np.zeros(len(crown.tree), bool)
-    group_at[crown.pending[firsts]], is_shared[crown.pending[firsts]] = groups, sizes > 1
+    group_at[crown.pending[firsts]] = groups
     codes, everyone = np.ascontiguousarray(records["codes"]), np.arange(len(records))
-    for top in np.unique(crown.tree[group_at >= 0] - crown.tree[0])[:, None]:
-        reached = crown.splits.walk(codes, everyone, top)
-        is_needed = is_shared[reached]
-        is_needed[crown.sample(records, top).row] = True
-        rows = np.flatnonzero(is_needed & (group_at[reached] >= 0))
-        rows = rows[reached[rows].argsort(kind="stable")]
-        nodes, starts, counts = np.unique(reached[rows], return_index=True, return_counts=True)
-        parcels = pa.array(map(_compress, np.split(records.take(rows), starts)[1:]), "binary")
-        yield pa.record_batch({"group_no": group_at[nodes], "size": counts, "records": parcels})
+    for top in np.unique(crown.tree[group_at >= 0] - crown.tree[0]):
+        reached = group_at[crown.splits.walk(codes, everyone, top)]
+        rows = reached.argsort(kind="stable")
+        found, starts = np.unique(reached[rows], return_index=True)
+        parcels = [
+            {"group_no": group, "size": len(needed), "records": _compress(needed)}
+            for group, arrived in zip(found, np.split(records.take(rows), starts[1:]))
+            if group >= 0 and len(needed := _needed(crown.rules, trees_of[group], arrived))
+        ]
+        if parcels:
+            yield pa.RecordBatch.from_pylist(parcels)
+
+
+def _needed(rules: Rules, trees: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """The ``records`` that any of the ``trees`` draws or leaves out, made easy to compress.
+
+    Only left-out rows keep their id, and rows that all these trees treat alike share one hash.
+    """
+    draws, is_left_out = rules.draws(records, trees)
+    digits = np.where(is_left_out, 15, draws)
+    treatment = (digits << 4 * np.arange(len(trees))[:, None]).sum(axis=0)
+    _, examples, kinds = np.unique(treatment, return_index=True, return_inverse=True)
+    records["hash"] = records["hash"][examples][kinds]
+    records["id"] *= is_left_out.any(axis=0)
+    return records[treatment != 0]
 
 
 def _nodes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:

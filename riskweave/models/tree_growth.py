@@ -56,6 +56,12 @@ class Rules:
         """Each tree's position in its own forest, which is what seeds its draws."""
         return trees % self.largest.n_estimators
 
+    def draws(self, records: np.ndarray, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree and row, how often the row is drawn, and whether its fold is left out."""
+        is_left_out = records["fold"] == self.left_out(trees[:, None])
+        luck = _mix(records["hash"], self.rank(trees[:, None])) >> 48
+        return _DRAWS.take(luck.view(np.intp)) * ~is_left_out, is_left_out
+
     def may_split(self, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Per node and limit, the largest shape's first, whether the node may have children."""
         depths, smallest_splits = np.array(self.limits).T
@@ -101,10 +107,7 @@ class Growth:
 
     def sample(self, records: np.ndarray, tops: np.ndarray) -> Sample:
         """The bootstrap samples of the trees of ``tops``, and with no draws their left-out rows."""
-        trees = self.tree[tops, None]
-        is_left_out = records["fold"] == self.rules.left_out(trees)
-        luck = _mix(records["hash"], self.rules.rank(trees)) >> 48
-        draws = _DRAWS.take(luck.view(np.intp)) * ~is_left_out
+        draws, is_left_out = self.rules.draws(records, self.tree[tops])
         top, row = np.nonzero((draws > 0) | is_left_out)
         return Sample(tops[top], row, records["label"][row], draws[top, row].astype(float))
 
