@@ -4,8 +4,9 @@ import math
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 from urllib.parse import urlparse
@@ -59,6 +60,19 @@ def output_or_scratch(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, where it outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -1,14 +1,13 @@
 """Run a stream into stored tables, with every micro-batch applied exactly once."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskweave.execution import is_local, output_or_scratch, small_frame
+from riskweave.execution import default_settings, is_local, output_or_scratch, small_frame
 from riskweave.sources import files
 from riskweave.sources.keyed import KeyedTables
 
@@ -19,7 +18,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
     """Run a stream, with its progress under ``output``, until it has caught up or is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(spark, keeps_running=bool(every)):
+    with default_settings(spark, _state_settings(spark, keeps_running=bool(every))):
         query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -73,9 +72,8 @@ def keep_current(
     return tables.read(table)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
-    """While a stream starts, fill in the state settings that the session leaves open.
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, object]:
+    """How a stream keeps its state unless the session says otherwise.
 
     State has a row per customer or request, so it is kept on disk. An executor's stores share one
     memory budget and reserve no disk ahead. Their number is fixed for the life of the stream, and
@@ -83,18 +81,10 @@ def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """
     cores = spark.sparkContext.defaultParallelism
     partitions = "spark.sql.shuffle.partitions"
-    settings = {
+    return {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
         f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": True,
         f"{_STATE_STORE}.rocksdb.allowFAllocate": False,
         partitions: cores if is_local(spark) else max(cores, int(spark.conf.get(partitions))),
     }
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
