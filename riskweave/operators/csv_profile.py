@@ -46,7 +46,8 @@ class CsvProfile:
         whole_lines = counts.where("column_name IS NULL").select("cells", "filled").first()
         total, records = whole_lines or (0, 0)
         named = headers.selectExpr("explode(names) AS column_name", "0L AS weight").distinct()
-        by_column = counts.where("column_name IS NOT NULL").unionByName(named, True)
+        cells = counts.where("column_name IS NOT NULL")
+        by_column = cells.unionByName(named, allowMissingColumns=True)
         return cls(_described(by_column, records), records, files, total - records - files)
 
 

@@ -67,10 +67,9 @@ def best_cutoffs(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     gap = "round(recall - false_positive_rate, 12) AS ks_statistic"
     point = f"struct({gap}, threshold, tp, fp, recall, false_positive_rate, precision)"
     found = aggregate(curve, keys, best=f"max({point})", has_both="max(tp) > 0 AND max(fp) > 0")
-    best = found.select(*keys, "best.*", "has_both")
-    return best.withColumn(
-        "ks_statistic", F.expr("if(has_both, ks_statistic, NULL)")
-    ).drop("has_both")
+    statistic = F.when(F.col("has_both"), F.col("best.ks_statistic"))
+    best = F.col("best").withField("ks_statistic", statistic)
+    return found.withColumn("best", best).select(*keys, "best.*")
 
 
 def roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

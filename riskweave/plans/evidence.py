@@ -149,9 +149,10 @@ def store_processed(
         processed.write(release)
         return processed
 
-    return in_parallel(
+    processed, _ = in_parallel(
         release.spark, store_coded, lambda: store_scaled_sparsely(release, features)
-    )[0]
+    )
+    return processed
 
 
 def _binnable(features: SparseFeatures, bins: int, for_requests: bool = False) -> FeatureSet:

@@ -53,14 +53,21 @@ def stream_reply_outcomes(
             "true AS is_new_request",
         )
         outcomes = batch.where("is_reported").select(reports.columns)
-        pairs = _paired(tables, materialize(replies.unionByName(outcomes, True)))
+        pairs = _paired(
+            tables, materialize(replies.unionByName(outcomes, allowMissingColumns=True))
+        )
         by_score = ["request_date", F.expr("probability AS threshold")]
         counts = aggregate(pairs.where("request_date IS NOT NULL"), by_score, **_COUNTS)
         counts = tables.upsert("score_counts", counts.withColumn("action", F.lit("insert")))
         touched = tables.read("score_counts").join(counts, "request_date", "semi")
         tables.upsert("days", _daily_metrics(touched).withColumn("action", F.lit("update")))
 
-    commit_batches(new_requests(spark, source).unionByName(reports, True), tables, record, every)
+    commit_batches(
+        new_requests(spark, source).unionByName(reports, allowMissingColumns=True),
+        tables,
+        record,
+        every,
+    )
     if not tables.has("days"):
         schema = ", ".join(["request_date date, threshold double", *map("{} long".format, _COUNTS)])
         return _daily_metrics(small_frame(spark, [], schema))
@@ -72,7 +79,9 @@ def _paired(tables: KeyedTables, arrived: DataFrame) -> DataFrame:
     halves = arrived.withColumn("is_stored", F.lit(False))
     if tables.has("waiting"):
         earlier = possibly_among(tables.read("waiting"), arrived, "request_id")
-        halves = halves.unionByName(earlier.withColumn("is_stored", F.lit(True)), True)
+        halves = halves.unionByName(
+            earlier.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+        )
     merged = {name: f"max({name})" for name in (*_KNOWN, "is_new_request", "is_stored")}
     pairs = aggregate(
         halves, ["request_id"], **merged, has_news="NOT min(is_stored)", halves="count(*)"

@@ -115,9 +115,8 @@ def test_population_drift(spark):
     fitted, scored = (feature_set(spark, {"x": x}) for x in ([1, 1, 2, 3], [0, 2, 2, 2]))
     [drift] = population_drift(coding, fitted, scored).collect()
     index = -0.25 * math.log(0.25 / 0.5) + 0.5 * math.log(0.75 / 0.25)
-    assert (
-        drift.bins, drift.stability_index, drift.max_share_gap
-    ) == pytest.approx((3, index, 0.5))
+    assert (drift.bins, drift.max_share_gap) == (3, 0.5)
+    assert drift.stability_index == pytest.approx(index)
 
 
 def test_label_migration(spark, tiny_tables, transactions):
