@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate, broadcast_if_small
+from riskweave.functions.constants import constant
 from riskweave.llm import hashing
 from riskweave.llm.corpus import stored, texts_of
 from riskweave.llm.joins import look_up
@@ -154,24 +155,19 @@ def assess(
     """
     measured = stored(measure(documents, groups))
     sketches = stored(sketch(measured, groups, signals))
-    min_spread = F.create_map(*(F.lit(x) for n, s in signals.items() for x in (n, s.min_spread)))
-    reach = spreads * F.greatest(F.expr("q75 - q25"), min_spread[F.col("signal")])
-    fence = F.struct((F.col("q25") - reach).alias("low"), (F.col("q75") + reach).alias("high"))
-
-    judged, levels = measured, range(len(groups), -1, -1)
-    for level in levels:
-        keys = list(groups[:level])
-        peers = F.struct(F.lit(level), *keys).alias("_peers")
-        known = quartiles(merge(sketches, keys), keys)
-        known = known.where(F.col("documents") >= (min_peers if keys else 0))
-        by_signal = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
-        fences = known.groupBy(peers).agg(
-            by_signal.alias(f"_fences{level}"), F.max("documents").alias("_size")
-        )
-        judged = look_up(judged.select("*", peers), stored(fences), "_peers", "_size", "left")
+    judged, choices = measured, []
+    for level in range(len(groups), 0, -1):
+        keys, name = groups[:level], f"_fences{level}"
+        peers = F.struct(*keys).alias("_peers")
+        own = _fences(sketches, keys, signals, spreads).where(F.col("_size") >= min_peers)
+        own = stored(own.select(peers, "_size", F.col("_fences").alias(name)))
+        judged = look_up(judged.select("*", peers), own, "_peers", "_size", "left")
         judged = judged.drop("_peers", "_size")
+        choices.append(name)
 
-    fences = F.coalesce(*(f"_fences{level}" for level in levels))
+    fences = F.coalesce(
+        *choices, _fences(sketches, [], signals, spreads).select("_fences").scalar()
+    )
     outliers = [F.when(signal.is_beyond(fences[name]), name) for name, signal in signals.items()]
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     judged = judged.withColumns(
@@ -187,6 +183,21 @@ def keep_passing(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return documents.join(broadcast_if_small(failed), "doc_id", "anti")
 
 
+def _fences(
+    sketches: DataFrame, groups: Sequence[str], signals: Mapping[str, Signal], spreads: float
+) -> DataFrame:
+    """Per group, its ``_size`` and as ``_fences`` the ``low`` and ``high`` limit of each signal."""
+    floors = constant({name: s.min_spread for name, s in signals.items()}, "map<string, double>")
+    reach = f"{spreads}D * greatest(q75 - q25, {floors}[signal])"
+    fence = f"struct(q25 - {reach} AS low, q75 + {reach} AS high)"
+    return aggregate(
+        quartiles(merge(sketches, groups), groups),
+        groups,
+        _size="max(documents)",
+        _fences=f"map_from_entries(collect_list(struct(signal, {fence})))",
+    )
+
+
 def _counts(texts: Ragged) -> dict[str, np.ndarray]:
     content = texts.values
     in_word = hashing.in_word(content)

@@ -27,11 +27,14 @@ def _prose(draw: random.Random, word_length: int) -> str:
     return " ".join("".join(draw.choices("abcdefgh", k=length)) for length in lengths)
 
 
-def test_counts_equal_those_of_plain_python(spark, corpus_rows):
+def test_counts_equal_those_of_plain_python(spark, corpus_rows, capsys):
     draw = random.Random(0)
     repetitive = ["".join(draw.choices(["a ", "a ", "b\n", " "], k=length)) for length in range(80)]
     rows = corpus_rows + documents(garbled_texts(300) + repetitive, first_id=2000)
-    found = quality.assess(frame(spark, rows + rows[:3])).collect()
+    verdicts = quality.assess(frame(spark, rows + rows[:3]))
+    verdicts.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+    found = verdicts.collect()
     expected = [(row["doc_id"], *_counts(row["text"])) for row in rows + rows[:3]]
     assert sorted(row[:6] for row in found) == sorted(expected)
     for row in found:
