@@ -106,13 +106,8 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     for terms, category in _CC_TERMS.items():
         stem = f"cc {terms.replace('-', ' ')}"
         for version in _CC_VERSIONS:
-            named.append(
-                (
-                    f"CC-{terms.upper()}-{version}",
-                    category,
-                    f"{stem} (?:license )?{_number(version)}",
-                )
-            )
+            pattern = f"{stem} (?:license )?{_number(version)}"
+            named.append((f"CC-{terms.upper()}-{version}", category, pattern))
         named.append((f"LicenseRef-CC-{terms.upper()}", category, stem))
     return [
         *named,
@@ -150,6 +145,8 @@ SENTENCES = {
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "apache_title": "apache license 2 0 january 2004",
+    "agpl3_title": "agpl 3 19 november 2007",
+    "lgpl3_title": "lgpl 3 29 june 2007",
     "gpl3_title": "gpl 3 29 june 2007",
     "gpl2_title": "gpl 2 june 1991",
     "as_is": r"software is provided (?:by (?:\w+ ){1,8})?as is",
@@ -177,6 +174,8 @@ RULES = (
     Rule("0BSD", "permissive", ("isc_grant", "as_is?")),
     Rule("Unlicense", "public_domain", ("unlicense_grant",)),
     Rule("Apache-2.0", "permissive", ("apache_title",)),
+    Rule("AGPL-3.0-only", "copyleft", ("agpl3_title",)),
+    Rule("LGPL-3.0-only", "copyleft", ("lgpl3_title",)),
     Rule("GPL-3.0-only", "copyleft", ("gpl3_title",)),
     Rule("GPL-2.0-only", "copyleft", ("gpl2_title",)),
     *(Rule(name, category, (f"under:{name}",)) for name, category, _ in _NAMED),

@@ -49,9 +49,8 @@ def _crowded_texts() -> list[str]:
             copy = list(base)
             for _ in range(draw.randint(0, 3)):
                 at = draw.randrange(len(copy))
-                copy[at : at + draw.randint(0, 1)] = [
-                    f"w{draw.randrange(300)}"
-                ] * draw.randint(0, 1)
+                inserted = [f"w{draw.randrange(300)}"] * draw.randint(0, 1)
+                copy[at : at + draw.randint(0, 1)] = inserted
             texts.append(" ".join(copy))
             base = copy if drifts else base
     return draw.sample(texts, len(texts))

@@ -43,6 +43,7 @@ _NOTICES = {
     "# the Free Software Foundation; either version 2 of the License, or (at your option) "
     "any later version.": ["GPL-2.0-or-later"],
     "Distributed under the GNU Lesser General Public License v2.1": ["LGPL-2.1-only"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0-only"],
     "released under GPLv3": ["GPL-3.0-only"],
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],

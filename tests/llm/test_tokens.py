@@ -45,9 +45,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(request, monkeypatch, toke
     definition = request.getfixturevalue(tokenizer)
     encoder, texts = Encoder(definition), garbled_texts(4000) + ODD_TEXTS
     for block in (texts[:500], texts[:900], [None], texts, texts[::2]):
-        assert encoder.encode(
-            pa.array(block, "string")
-        ).to_lists().to_pylist() == _ids(definition, block)
+        found = encoder.encode(pa.array(block, "string"))
+        assert found.to_lists().to_pylist() == _ids(definition, block)
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_bpe):
