@@ -48,13 +48,14 @@ class ExactDedup:
     def consume(self, documents: DataFrame, every: str | None = None) -> "ExactDedup":
         """Take in the files that are new since the last run, and go on if ``every`` is given."""
         arrivals = documents.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
+            F.col("doc_id").cast("long").alias("id"),
             F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
             self._digest(_normalised()),
             _locator(),
         )
         # Both branches below read this shuffle of narrow rows, so the texts are digested once.
-        arrivals = arrivals.repartition("locator")
+        # An alias of the same name would be optimised away in one only, and prevent the reuse.
+        arrivals = arrivals.repartition("locator").withColumnRenamed("id", "doc_id")
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
         first = "min(struct(batch_time, doc_id, locator))"
         state = aggregate(timed, ["digest"], **_GROUP, first=first)

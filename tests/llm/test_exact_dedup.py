@@ -58,3 +58,17 @@ def test_a_row_without_id_loses_ties_and_extra_columns_do_no_harm(spark, tmp_pat
     assert _consume(spark, tmp_path) == [(None, 5, 2, False), (5, 5, 2, True)]
     kept = ExactDedup(spark, str(tmp_path / "state")).kept_documents("text string, locator string")
     assert kept.collect() == [("ab ", "extra")]
+
+
+def test_a_batch_is_digested_once_into_state_on_disk(spark, tmp_path, monkeypatch, capsys):
+    record = ExactDedup._record
+
+    def explained(dedup: ExactDedup, batch) -> None:
+        record(dedup, batch)
+        spark.streams.active[0].explain()
+
+    monkeypatch.setattr(ExactDedup, "_record", explained)
+    write_table(tmp_path, DOCUMENTS, documents(["a"]))
+    assert _consume(spark, tmp_path) == [(0, 0, 1, True)]
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert any((tmp_path / "state" / "progress" / "state").rglob("1.zip"))
