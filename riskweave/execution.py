@@ -95,9 +95,12 @@ def tasks_for(frame: DataFrame) -> int | None:
     return min(size // MIN_BYTES_PER_TASK + 1, cores) if is_small else None
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Deal out a small table before costly per-row work; leave a large one as it is."""
-    tasks = tasks_for(frame) or 1
+def use_all_cores(frame: DataFrame, derived_from: DataFrame | None = None) -> DataFrame:
+    """Deal out a small table before costly per-row work; leave a large one as it is.
+
+    Spark cannot tell the size of a join, so that is judged by the table it is ``derived_from``.
+    """
+    tasks = tasks_for(frame if derived_from is None else derived_from) or 1
     return frame.repartition(tasks) if tasks > 1 else frame
 
 

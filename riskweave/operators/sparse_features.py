@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, broadcast_if_small, materialize
+from riskweave.execution import aggregate, broadcast_if_small, materialize, use_all_cores
 from riskweave.functions.constants import constant
 from riskweave.operators.categories import VOCABULARY_ORDER, category_values, with_vocabulary_order
 from riskweave.operators.customer_totals import ACTIVITY_COLUMNS, STATISTICS, totals_by
@@ -46,7 +46,8 @@ class SparseFeatures:
         )
         counts = counts.withColumnRenamed("customer_id", "user")
         both = totals.join(counts, F.expr("customer_id <=> user"), "left").drop("user")
-        return cls(materialize(both.withColumn("counts", F.expr("coalesce(counts, map())"))))
+        rows = both.withColumn("counts", F.expr("coalesce(counts, map())"))
+        return cls(materialize(use_all_cores(rows, derived_from=transactions)))
 
     @property
     def statistics(self) -> FeatureSet:
