@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import output_or_scratch, size_in_bytes, tasks_for
+from riskweave.execution import default_settings, output_or_scratch, size_in_bytes, tasks_for
 from riskweave.schemas import LONG, STRING, struct
 from riskweave.sources.tables import Table
 
@@ -39,11 +39,13 @@ def texts_of(documents: DataFrame, *others: str) -> DataFrame:
 def stored(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared scratch space, and read it from there.
 
-    Unlike a checkpoint, the copy is compressed, counted from its footers and read by column.
+    Unlike a checkpoint, the copy is compressed, counted from its footers and read by column. The
+    shuffle files behind it are freed at once, instead of at the next garbage collection.
     """
     spark = reader or frame.sparkSession
     folder = output_or_scratch(spark, None)
-    frame.write.parquet(folder)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
