@@ -12,7 +12,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, broadcast_if_small, materialize, use_all_cores
+from riskweave.execution import (
+    MAX_BROADCAST_ROWS,
+    aggregate,
+    broadcast_if_small,
+    fits_broadcast,
+    materialize,
+    small_frame,
+    use_all_cores,
+)
 from riskweave.functions.constants import constant
 from riskweave.operators.categories import VOCABULARY_ORDER, category_values, with_vocabulary_order
 from riskweave.operators.customer_totals import ACTIVITY_COLUMNS, STATISTICS, totals_by
@@ -69,8 +77,14 @@ class SparseFeatures:
     def dictionary(self) -> DataFrame:
         """Every ``feature`` and its ``feature_no``: statistics, category counts, then row count."""
         *leading, last = STATISTICS
-        categories = self.rows.selectExpr("explode(map_keys(counts)) AS feature").distinct()
-        numbered = ranked(with_vocabulary_order(categories), [], VOCABULARY_ORDER)
+        used = self.rows.selectExpr("explode(map_keys(counts)) AS feature").distinct()
+        categories = with_vocabulary_order(used).select(*VOCABULARY_ORDER)
+        if fits_broadcast(len(few := categories.take(MAX_BROADCAST_ROWS + 1))):
+            names = (*leading, *(row.feature for row in sorted(few)), last)
+            entries = ((name, number) for number, name in enumerate(names, 1))
+            return small_frame(self.rows.sparkSession, entries, "feature string, feature_no int")
+
+        numbered = ranked(categories, [], VOCABULARY_ORDER)
         fixed = numbered.selectExpr("count(*) AS width").selectExpr(
             "width", f"posexplode({_STATISTIC_NAMES}) AS (slot, feature)"
         )
