@@ -165,9 +165,8 @@ def assess(
         judged = judged.drop("_peers", "_size")
         choices.append(name)
 
-    fences = F.coalesce(
-        *choices, _fences(sketches, [], signals, spreads).select("_fences").scalar()
-    )
+    overall = _fences(sketches, [], signals, spreads).select("_fences").scalar()
+    judged, fences = judged.withColumn("_fences", F.coalesce(*choices, overall)), F.col("_fences")
     outliers = [F.when(signal.is_beyond(fences[name]), name) for name, signal in signals.items()]
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     judged = judged.withColumns(
