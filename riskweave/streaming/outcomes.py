@@ -9,7 +9,7 @@ from riskweave.operators import metrics
 from riskweave.operators.prefilter import possibly_among
 from riskweave.schemas import LABEL, REQUEST_FEATURES
 from riskweave.sources.keyed import KeyedTables
-from riskweave.sources.tables import REQUEST_OUTCOMES
+from riskweave.sources.tables import REQUEST_OUTCOMES, REQUESTS
 from riskweave.streaming.requests import first_arrivals, new_requests, replies_to
 from riskweave.streaming.sinks import commit_batches
 
@@ -62,12 +62,8 @@ def stream_reply_outcomes(
         touched = tables.read("score_counts").join(counts, "request_date", "semi")
         tables.upsert("days", _daily_metrics(touched).withColumn("action", F.lit("update")))
 
-    commit_batches(
-        new_requests(spark, source).unionByName(reports, allowMissingColumns=True),
-        tables,
-        record,
-        every,
-    )
+    asked = new_requests(REQUESTS.stream(spark, source))
+    commit_batches(asked.unionByName(reports, allowMissingColumns=True), tables, record, every)
     if not tables.has("days"):
         schema = ", ".join(["request_date date, threshold double", *map("{} long".format, _COUNTS)])
         return _daily_metrics(small_frame(spark, [], schema))

@@ -36,7 +36,7 @@ def score_request_stream(
     """Answer arriving requests, once each across stops and restarts, adding to ``replies``."""
     scorer = store.try_load_model(spark, model or source, REQUEST_FEATURES)
     return keep_current(
-        new_requests(spark, source),
+        new_requests(REQUESTS.stream(spark, source)),
         "replies",
         "request_id",
         output,
@@ -65,16 +65,16 @@ def stream_request_health(
         added = (f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _HOURLY_SUMS)
         return both.selectExpr("hour_start", *added)
 
-    arrivals = new_requests(spark, source)
+    arrivals = new_requests(REQUESTS.stream(spark, source))
     return keep_current(arrivals, "hours", "hour_start", output, every, changed_hours).selectExpr(
         "* EXCEPT (probability_sum)",
         "try_divide(probability_sum, requests - failed) AS mean_probability",
     )
 
 
-def new_requests(spark: SparkSession, source: str) -> DataFrame:
+def new_requests(arriving: DataFrame) -> DataFrame:
     """The stream of requests whose id has not been seen, parsed first so that no body moves on."""
-    return first_arrivals(as_features(REQUESTS.stream(spark, source)).rows)
+    return first_arrivals(as_features(arriving).rows)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def test_outcomes_meet_their_replies_in_either_order(spark, odd_tables, tmp_path
 
 
 def test_request_bodies_go_no_further_than_the_parser(spark, odd_tables):
-    assert "body" not in requests.new_requests(spark, odd_tables).columns
+    assert "body" not in requests.new_requests(REQUESTS.stream(spark, odd_tables)).columns
 
 
 def test_rescoring_keeps_every_category_of_its_model_and_refuses_others(spark, tmp_path):
