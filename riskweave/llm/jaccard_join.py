@@ -5,14 +5,16 @@ prefixes. Sets of the same size and prefix form a *group*. Candidates are found
 pairs of groups; only then are the groups expanded, in blocks of bounded size, and their members
 verified.
 
-Three things keep the work near linear without losing a link:
+Four things keep the work near linear without losing a link:
 
 - A text with too many shingles that no other text has is set aside at once.
 - Texts with equal sets are represented by one of them.
+- The smaller set of a link has its first common shingle in its *head*, a yet shorter prefix (Xiao
+  et al., 2008). Pages that share a template and nothing else therefore never meet.
 - For components, each group is first verified against the most typical group of each of its prefix
   shingles. Pairs that this has already connected are never formed, so a crowd of near copies costs
   one comparison per member. Only crowds that share their rarest shingles *without* being connected
-  are compared block by block in full.
+  are compared in full, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -27,11 +29,14 @@ from pyspark.sql import functions as F
 from riskweave.execution import aggregate, broadcast_if_small
 from riskweave.llm.components import LABELS, local_labels, reconcile
 from riskweave.llm.corpus import stored, texts_of
-from riskweave.llm.joins import among, look_up, replicate
+from riskweave.llm.joins import among, look_up, replicate, salted_join
 from riskweave.llm.shingles import overlaps, shingle_sets
 
 MAX_BLOCK_SETS = 128
 MAX_BLOCK_SHINGLES = 1 << 15
+# How many blocks of a large group, and postings of a frequent shingle, are joined in one place.
+BLOCKS_PER_TILE = 128
+POSTINGS_PER_TILE = 10_000
 # How many times more shingles are counted at first than a set may lack in a partner.
 SCREEN_MARGIN = 1.6
 
@@ -81,7 +86,7 @@ class JaccardJoin:
         members = members.join(broadcast_if_small(labels), "node", "left")
         low, high = "min(coalesce(label, node))", "max(coalesce(label, node))"
         settled = aggregate(members, ["group"], label=f"if({low} = {high}, {low}, NULL)")
-        remaining = stored(self._open_pairs(stored(self._groups.join(settled, "group"))))
+        remaining = self._open_pairs(stored(self._groups.join(settled, "group")))
         if not remaining.isEmpty():
             labels = reconcile(labels.unionByName(self._connect(remaining)))
 
@@ -92,7 +97,9 @@ class JaccardJoin:
     def _per_row(self, classes: DataFrame, name: str) -> DataFrame:
         """Every row with the ``label`` of its set under this ``name``, or else with its own id."""
         rows = self._rows.select("doc_id", "size", "digest")
-        return look_up(rows, classes, "digest", "n", "left").selectExpr(
+        # Empty sets have no class, so nothing would tell that their one digest is a hot key.
+        labelled = look_up(rows.where("size > 0"), classes, "digest", "n", "left")
+        return labelled.unionByName(rows.where("size = 0"), allowMissingColumns=True).selectExpr(
             "doc_id", "size AS n_shingles", f"coalesce(label, doc_id) AS {name}"
         )
 
@@ -133,13 +140,16 @@ class JaccardJoin:
             "set_id", "size", "n_shared", "typicality", prefix, "xxhash64(size, prefix) AS group"
         )
 
-    def _may_link(self) -> Column:
+    def _may_link(self, a: str = "a", b: str = "b") -> Column:
         """The length and position filter for the postings ``a`` and ``b`` of one shingle.
 
-        If this is the first shingle that two sets share, they share no more than the ``rest``.
+        If this is the first shingle that two sets share, they share no more than the ``rest``. A
+        posting that passes against itself lies in its set's head.
         """
         top, bottom = self._threshold.as_integer_ratio()
-        return F.expr(f"{top + bottom} * least(a.rest, b.rest) >= {top} * (a.size + b.size)")
+        return F.expr(
+            f"{top + bottom} * least({a}.rest, {b}.rest) >= {top} * ({a}.size + {b}.size)"
+        )
 
     def _anchor_pairs(self) -> DataFrame:
         """Each group with the most typical group of each prefix shingle, and with itself."""
@@ -152,36 +162,65 @@ class JaccardJoin:
         """All pairs of ``groups`` that may hold a link, except those with the same ``label``.
 
         Each shingle's postings are split into those labelled like its anchor, which are connected,
-        and the strays. Only strays look for partners.
+        and the strays. Only strays look for partners, and outside their heads only among heads.
         """
         postings = _postings(groups, "typicality", "label")
+        postings = postings.withColumn("in_head", self._may_link("a", "a"))
         party = "struct(a.label, if(a.label IS NULL, a.group, 0))"
-        is_split = f"min({party}) != max({party})"
+        is_open = f"min({party}) != max({party}) AND any(in_head)"
         anchors = aggregate(
-            postings, ["shingle"], anchor="max(a).label", n="count(*)", is_split=is_split
+            postings, ["shingle"], anchor="max(a).label", n="count(*)", is_open=is_open
         )
-        contested = look_up(postings, stored(anchors.where("is_split")), "shingle", "n")
+        anchors = stored(anchors.where("is_open"))
+        contested = look_up(postings, anchors, "shingle", "n")
         contested = contested.withColumn("is_stray", F.expr("coalesce(a.label != anchor, true)"))
-        strays = contested.where("is_stray").select("shingle", "a")
-        pairs = strays.join(contested.withColumnRenamed("a", "b"), "shingle").where(
-            "coalesce(a.label != b.label, true) AND (NOT is_stray OR a.group < b.group)"
+
+        strays = contested.where("is_stray").selectExpr("shingle", "a", "in_head AS from_head")
+        partners = contested.selectExpr(
+            "shingle",
+            "a AS b",
+            "is_stray",
+            "explode(if(in_head, array(true, false), array(true))) AS for_head",
         )
-        return self._group_pairs(pairs, groups.where("label IS NULL"))
+        met = salted_join(partners, strays, anchors.select("shingle", "n"), POSTINGS_PER_TILE)
+        pairs = met.where("from_head = for_head AND coalesce(a.label != b.label, true)")
+        once = pairs.where("NOT is_stray OR a.group < b.group")
+        return self._group_pairs(once, groups.where("label IS NULL"))
 
     def _group_pairs(self, posting_pairs: DataFrame, with_themselves: DataFrame) -> DataFrame:
-        pairs = posting_pairs.where(self._may_link())
-        pairs = pairs.selectExpr("a.group AS left_group", "b.group AS right_group").distinct()
-        return pairs.union(with_themselves.where("n_members > 1").select("group", "group"))
+        """The stored pairs of groups that pass the filter, with the number of blocks of each."""
+        firsts = with_themselves.where("n_members > 1").select(_posting(F.lit(0)))
+        pairs = posting_pairs.unionByName(
+            firsts.withColumn("b", F.col("a")), allowMissingColumns=True
+        )
+        passing = pairs.where(self._may_link()).selectExpr(
+            "a.group AS left_group",
+            "a.n_blocks AS left_blocks",
+            "b.group AS right_group",
+            "b.n_blocks AS right_blocks",
+        )
+        return stored(passing.distinct())
 
     def _block_pairs(self, group_pairs: DataFrame, first_block_only: bool = False) -> DataFrame:
-        """Expand both groups into their blocks. Copies of the right ones are not shuffled."""
+        """Expand both groups into their blocks.
 
-        def side(name: str) -> DataFrame:
-            return self._blocks.toDF(*(f"{name}_{column}" for column in self._blocks.columns))
+        Each left block meets one tile of right blocks at a time, so no task gets a whole group.
+        Blocks and tiles that very many others ask for are copied to several tasks.
+        """
 
-        pairs = group_pairs.join(side("left"), "left_group").join(side("right"), "right_group")
-        once = "left_group != right_group OR right_block <= left_block"
-        return pairs.where("right_block = 0" if first_block_only else once).selectExpr(
+        def side(name: str, blocks_per_key: int) -> DataFrame:
+            named = self._blocks.toDF(*(f"{name}_{column}" for column in self._blocks.columns))
+            key = _part_of(f"{name}_group", f"{name}_block DIV {blocks_per_key}")
+            return named.withColumn(f"{name}_key", key)
+
+        left, right = side("left", 1), side("right", BLOCKS_PER_TILE)
+        if first_block_only:
+            right = right.where("right_block = 0")
+            group_pairs = group_pairs.withColumn("right_blocks", F.lit(1))
+        pairs = wanted = _tiles(group_pairs)
+        for key, blocks in (("left_key", left), ("right_key", right)):
+            pairs = salted_join(pairs, blocks, wanted.groupBy(key).count(), BLOCKS_PER_TILE)
+        return pairs.where("left_group != right_group OR right_block <= left_block").selectExpr(
             "left_group = right_group AND left_block = right_block AS is_one_block",
             *("left_doc_ids", "left_shingles", "right_doc_ids", "right_shingles"),
         )
@@ -240,10 +279,30 @@ def _blocks(sets: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame
 
 
 def _postings(groups: DataFrame, *fields: str) -> DataFrame:
-    """A row per prefix ``shingle``. The struct ``a`` tells how many shingles follow from there."""
+    """A row per prefix ``shingle``, with its posting."""
     exploded = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    rest = F.expr("n_shared - position AS rest")
-    return exploded.select("shingle", F.struct(*fields, "group", "size", rest).alias("a"))
+    return exploded.select("shingle", _posting(F.col("position"), *fields))
+
+
+def _posting(position: Column, *fields: str) -> Column:
+    """A struct ``a`` that tells how many shingles follow from this ``position`` of a prefix."""
+    rest = (F.col("n_shared") - position).alias("rest")
+    return F.struct(*fields, "group", "size", "n_blocks", rest).alias("a")
+
+
+def _tiles(group_pairs: DataFrame) -> DataFrame:
+    """The keys of each block of the left group and each tile of the right one."""
+    blocks = F.expr("explode(sequence(0, left_blocks - 1))")
+    tiles = F.expr(f"explode(sequence(0, (right_blocks - 1) DIV {BLOCKS_PER_TILE}))")
+    expanded = group_pairs.withColumn("block", blocks).withColumn("tile", tiles)
+    return expanded.select(
+        _part_of("left_group", "block").alias("left_key"),
+        _part_of("right_group", "tile").alias("right_key"),
+    )
+
+
+def _part_of(group: str, part: str) -> Column:
+    return F.expr(f"struct({group} AS group, {part} AS part)")
 
 
 def _verified(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,23 +15,37 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` with a stored ``table`` whose column ``uses`` says how many have each ``key``.
 
-    A small table is broadcast. Otherwise the rows of every hot key are salted over as many tasks
-    as they need, and each of these gets a copy of the key's entry.
+    A small table is broadcast, and a large one is joined with salt.
     """
     if fits_broadcast(table.count()):
         return rows.join(F.broadcast(table), key, how)
-    total, most = table.agg(F.sum(uses), F.max(uses)).first()
-    per_salt = max(MIN_ROWS_PER_SALT, total // MAX_HOT_KEYS)
+    return salted_join(rows, table, table.select(key, uses), MIN_ROWS_PER_SALT, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, loads: DataFrame, rows_per_salt: int, how: str = "inner"
+) -> DataFrame:
+    """Join on the first column of ``loads``, whose second says how many ``rows`` have each key.
+
+    The rows of every hot key are dealt over as many tasks as they need, and each of these gets a
+    copy of the key's entries in ``table``. At most ``MAX_HOT_KEYS`` keys count as hot.
+    """
+    key, load = loads.columns
+    total, most = loads.agg(F.sum(load), F.max(load)).fillna(0).first()
+    per_salt = max(rows_per_salt, total // MAX_HOT_KEYS)
     if most <= per_salt:
         return rows.join(table, key, how)
 
-    table = table.withColumn("_salts", F.greatest(F.ceil(F.col(uses) / per_salt), F.lit(1)))
-    hot = F.broadcast(table.where("_salts > 1").select(key, "_salts"))
+    salts = loads.select(key, F.ceil(F.col(load) / per_salt).alias("_salts"))
+    hot = F.broadcast(stored(salts.where("_salts > 1")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+
     hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    salt = F.pmod(F.xxhash64(*hashable), F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
-    copied = table.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), F.coalesce("_salts", F.lit(1))))
+    copied = salted(table, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -41,9 +41,8 @@ def _components(nodes, links) -> dict[int, int]:
 def _crowded_texts() -> list[str]:
     """Families of edited copies and of slowly drifting ones, over a small vocabulary."""
     draw, texts = random.Random(0), []
-    for length, members, drifts in [
-        (60, 150, False), (40, 60, True), (9, 40, False), (200, 30, True)
-    ]:
+    families = [(60, 150, False), (40, 60, True), (9, 40, False), (200, 30, True)]
+    for length, members, drifts in families:
         base = [f"w{draw.randrange(30)}" for _ in range(length)]
         for _ in range(members):
             copy = list(base)
@@ -70,7 +69,8 @@ def test_no_link_is_lost_in_crowds_of_near_copies(
 ):
     if at_scale:
         request.getfixturevalue("no_broadcasts")
-        monkeypatch.setattr("riskweave.llm.jaccard_join.MAX_BLOCK_SETS", 2)
+        for name in ("MAX_BLOCK_SETS", "BLOCKS_PER_TILE", "POSTINGS_PER_TILE"):
+            monkeypatch.setattr(f"riskweave.llm.jaccard_join.{name}", 2)
     texts = _crowded_texts()
     sets = {doc: _shingles(text, width) for doc, text in enumerate(texts)}
     join = JaccardJoin(frame(spark, documents(texts)), width, float(threshold))
@@ -84,6 +84,22 @@ def test_no_link_is_lost_in_crowds_of_near_copies(
     assert found == _components(sets, _links(sets, threshold))
 
 
+def test_pages_of_one_template_meet_only_the_bare_template(spark, monkeypatch):
+    expanded, block_pairs = [], JaccardJoin._block_pairs
+
+    def watched(join, group_pairs, *options):
+        expanded.extend(group_pairs.collect())
+        return block_pairs(join, group_pairs, *options)
+
+    monkeypatch.setattr(JaccardJoin, "_block_pairs", watched)
+    template = " ".join(f"t{word}" for word in range(40))
+    fillings = ([f"p{page}w{word}" for word in range(6 + page % 2)] for page in range(50))
+    texts = [template, *(" ".join([template, *filling]) for filling in fillings)]
+    links = JaccardJoin(frame(spark, documents(texts)), width=1, threshold=0.8).links()
+    assert sorted(link[:2] for link in links.collect()) == [(0, page) for page in range(1, 51)]
+    assert len(expanded) == 2
+
+
 def test_a_pair_on_the_threshold_links_and_repeated_rows_become_one(spark):
     base = "a b c d e f g h"
     rows = documents([base + " i", base, "z " + base + " y", None, "", "x"], first_id=-2)
