@@ -4,6 +4,7 @@ Patterns match normalised sentences: lower case, with one space for every run of
 letters and digits, and with the spellings of ``SYNONYMS``. So ``CC BY-NC 4.0`` is ``cc by nc 4 0``.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # A sentence without any of these is not legal text, and is not looked at further.
@@ -12,12 +13,14 @@ KEYWORDS = (
     "copyright",
     "©",
     "rights",
+    "terms",
     "permission",
     "redistribut",
     "warrant",
     "liable",
     "endorse",
     "advertising",
+    "misrepresent",
     "domain",
     "commons",
     "cc by",
@@ -45,10 +48,17 @@ SYNONYMS = {
 }
 
 UNKNOWN = "unknown"
+TITLE = "title:"
+BODY = "..."
 
 # From the freest to the most restrictive.
 CATEGORIES = (
-    "public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved"
+    "public_domain",
+    "permissive",
+    "copyleft",
+    "no_derivatives",
+    "non_commercial",
+    "reserved",
 )
 
 
@@ -56,7 +66,8 @@ CATEGORIES = (
 class Rule:
     """A licence, by its SPDX name, and the ``sentences`` that state it, in order.
 
-    A sentence that ends in ``?`` may be missing. Unknown legal sentences may stand between them.
+    A sentence that ends in ``?`` may be missing. Unknown legal sentences may stand between them,
+    and ``BODY`` stands for any number of sentences that are not the title of a licence.
     """
 
     license: str
@@ -65,7 +76,10 @@ class Rule:
 
 
 _GNU_VERSIONS = {
-    "agpl": ("3.0",), "lgpl": ("3.0", "2.1", "2.0"), "gpl": ("3.0", "2.0"), "gfdl": ("1.3", "1.2")
+    "agpl": ("3.0",),
+    "lgpl": ("3.0", "2.1", "2.0"),
+    "gpl": ("3.0", "2.0", "1.0"),
+    "gfdl": ("1.3", "1.2"),
 }
 _CC_TERMS = {
     "by-nc-nd": "non_commercial",
@@ -82,6 +96,7 @@ _GRANTED = (
     r"(?:(?:under|subject to|governed by|covered by) (?:the terms (?:and conditions )?of )?"
     r"(?:either )?(?:the |an? )?|spdx license identifier |^license |(?:^|(?<=\G ))or (?:the )?)"
 )
+_DENIED = r"(?:not|never|no longer) (?:be |been )?(?:\w+ )?|(?:not|doesn t) mean (?:\w+ ){1,6}"
 
 
 def _number(version: str) -> str:
@@ -120,7 +135,10 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("BSD-2-Clause", "permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
         ("LicenseRef-BSD", "permissive", "bsd(?: style)? license"),
         ("BSL-1.0", "permissive", "boost software license|bsl 1 0"),
+        ("Zlib", "permissive", "zlib(?: license|(?= or |$))"),
+        ("Artistic-2.0", "permissive", f"artistic (?:license )?{_number('2.0')}"),
         ("MPL-2.0", "copyleft", f"mpl {_number('2.0')}"),
+        ("MPL-1.1", "copyleft", f"mpl {_number('1.1')}"),
         ("EPL-2.0", "copyleft", f"epl {_number('2.0')}"),
         ("EPL-1.0", "copyleft", f"epl {_number('1.0')}"),
     ]
@@ -128,9 +146,25 @@ def _named_licenses() -> list[tuple[str, str, str]]:
 
 _NAMED = _named_licenses()
 
+# Licence, category and title of the long texts, and the licence that their sample notice grants.
+_LONG_TEXTS = (
+    ("Apache-2.0", "permissive", "apache license 2 0 january 2004", "Apache-2.0"),
+    ("AGPL-3.0-only", "copyleft", "agpl 3 19 november 2007", "AGPL-3.0-or-later"),
+    ("LGPL-3.0-only", "copyleft", "lgpl 3 29 june 2007", "LGPL-3.0-or-later"),
+    ("LGPL-2.1-only", "copyleft", "lgpl 2 1 february 1999", "LGPL-2.1-or-later"),
+    ("LGPL-2.0-only", "copyleft", "lgpl 2 june 1991", "LGPL-2.0-or-later"),
+    ("GPL-3.0-only", "copyleft", "gpl 3 29 june 2007", "GPL-3.0-or-later"),
+    ("GPL-2.0-only", "copyleft", "gpl 2 june 1991", "GPL-2.0-or-later"),
+    ("GPL-1.0-only", "copyleft", "gpl 1 february 1989", "GPL-1.0-or-later"),
+    ("GFDL-1.3-only", "copyleft", "gfdl 1 3 3 november 2008", "GFDL-1.3-or-later"),
+    ("GFDL-1.2-only", "copyleft", "gfdl 1 2 november 2002", "GFDL-1.2-or-later"),
+    ("MPL-2.0", "copyleft", "^mpl 2 0$", "MPL-2.0"),
+    ("MPL-1.1", "copyleft", "^mpl 1 1$", "MPL-1.1"),
+)
+
 # Identifier and pattern. The opening words of the standard licence texts identify their sentences.
 SENTENCES = {
-    "denial": rf"(?:not|never|no longer) (?:be |been )?(?:\w+ )?{_GRANTED}\w+",
+    "denial": rf"(?:{_DENIED}){_GRANTED}\w+",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice shall be included in all copies",
     "isc_grant": (
@@ -144,18 +178,34 @@ SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense_grant": "free and unencumbered software released into the public domain",
-    "apache_title": "apache license 2 0 january 2004",
-    "agpl3_title": "agpl 3 19 november 2007",
-    "lgpl3_title": "lgpl 3 29 june 2007",
-    "gpl3_title": "gpl 3 29 june 2007",
-    "gpl2_title": "gpl 2 june 1991",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "zlib_altered": "altered source versions must be plainly marked",
+    "psf_parties": "this license agreement is between the python software foundation",
+    "artistic1_intent": "to state the conditions under which a package may be copied",
+    "artistic2_intent": "the terms under which a given free software package may be copied",
+    "how_to_apply": (
+        r"how to (?:apply|use) (?:these terms|this license|the apache license)|^exhibit a \w+"
+    ),
+    "end_of_terms": "end of terms and conditions|to choose that version for the library",
     "as_is": r"software is provided (?:by (?:\w+ ){1,8})?as is",
     "public_domain": "(?:released|placed|dedicated|work is) (?:into|in|to) the public domain",
     "rights_reserved": "all rights reserved",
     "copyright": r"copyright (?:c |copyright )?\d{4}",
+    **{f"{TITLE}{name}": title for name, _, title, _ in _LONG_TEXTS},
     **{f"under:{name}": f"{_GRANTED}(?:{pattern})" for name, _, pattern in _NAMED},
 }
 
+
+def _long_text_rules() -> Iterator[Rule]:
+    """A long text is taken as far as it goes: the licences that it quotes are not granted."""
+    for name, category, _, sample in _LONG_TEXTS:
+        appendix = (BODY, "how_to_apply", BODY, f"under:{sample}", "unknown?", "rights_reserved?")
+        for rest in (appendix, (BODY, "end_of_terms"), ()):
+            yield Rule(name, category, (f"{TITLE}{name}", *rest))
+
+
 _BSD_OPENING = ("rights_reserved?", "bsd_grant", "bsd_source", "bsd_binary")
 
 # Where several rules match at one place, the first takes the sentences.
@@ -173,11 +223,12 @@ RULES = (
     Rule("ISC", "permissive", ("isc_grant", "isc_notice", "as_is?")),
     Rule("0BSD", "permissive", ("isc_grant", "as_is?")),
     Rule("Unlicense", "public_domain", ("unlicense_grant",)),
-    Rule("Apache-2.0", "permissive", ("apache_title",)),
-    Rule("AGPL-3.0-only", "copyleft", ("agpl3_title",)),
-    Rule("LGPL-3.0-only", "copyleft", ("lgpl3_title",)),
-    Rule("GPL-3.0-only", "copyleft", ("gpl3_title",)),
-    Rule("GPL-2.0-only", "copyleft", ("gpl2_title",)),
+    Rule("BSL-1.0", "permissive", ("boost_grant", "as_is?")),
+    Rule("Zlib", "permissive", ("zlib_grant", "zlib_origin", "zlib_altered")),
+    Rule("PSF-2.0", "permissive", ("psf_parties",)),
+    Rule("Artistic-1.0", "permissive", ("artistic1_intent",)),
+    Rule("Artistic-2.0", "permissive", ("artistic2_intent",)),
+    *_long_text_rules(),
     *(Rule(name, category, (f"under:{name}",)) for name, category, _ in _NAMED),
     Rule("LicenseRef-Public-Domain", "public_domain", ("public_domain",)),
     Rule("LicenseRef-All-Rights-Reserved", "reserved", ("rights_reserved",)),

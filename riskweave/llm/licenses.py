@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from riskweave.functions.constants import constant
 from riskweave.llm.corpus import texts_of
 from riskweave.llm.license_rules import (
+    BODY,
     CATEGORIES,
     KEYWORDS,
     RULES,
     SENTENCES,
     SYNONYMS,
+    TITLE,
     UNKNOWN,
     Rule,
 )
@@ -103,8 +105,11 @@ def _labels(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
 
 def _rule_pattern(rule: Rule) -> str:
     """A pattern over identifiers that are each followed by a space."""
-    steps = (
-        f"(?:{re.escape(name.removesuffix('?'))} (?:{UNKNOWN} ){{0,3}})" + "?" * name.endswith("?")
-        for name in rule.sentences
-    )
-    return "".join(steps)
+
+    def step(name: str) -> str:
+        if name == BODY:
+            return rf"(?:(?!{TITLE}).)*?(?<!\S)"
+        sentence = f"(?:{re.escape(name.removesuffix('?'))} (?:{UNKNOWN} ){{0,3}})"
+        return f"{sentence}?" if name.endswith("?") else sentence
+
+    return "".join(map(step, rule.sentences))

@@ -2,7 +2,7 @@
 
 from riskweave.llm import queries
 from riskweave.llm.corpus import DOCUMENTS
-from riskweave.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from riskweave.llm.license_rules import BODY, CATEGORIES, RULES, SENTENCES, UNKNOWN
 from riskweave.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, frame
 from tests.support import read_table
@@ -24,6 +24,19 @@ _MIT = [
     "The above copyright notice and this permission notice shall be included in all copies. ",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]
+_GPL = [
+    "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n",
+    "Other software is covered by the GNU Lesser General Public License instead. ",
+    "This License applies. " * 5_000,
+    "END OF TERMS AND CONDITIONS\n\n",
+    "How to Apply These Terms to Your New Programs\n\nYou can redistribute it under the terms of "
+    "the GNU General Public License, either version 2 of the License, or any later version. ",
+]
+_ZLIB = [
+    "Permission is granted to anyone to use this software for any purpose. ",
+    "1. The origin of this software must not be misrepresented. ",
+    "2. Altered source versions must be plainly marked as such, and must not be misrepresented.",
+]
 _ONE_LINERS = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -39,6 +52,12 @@ _NOTICES = {
     "".join([_BSD[1], _BSD[3], _BSD[2]]): [],
     "".join(_MIT): ["MIT"],
     "".join(_MIT[::2]): ["MIT-0"],
+    "".join(_GPL): ["GPL-2.0-only"],
+    "".join(_GPL[:4] + _MIT): ["GPL-2.0-only", "MIT"],
+    "".join(_GPL[1:2] + _GPL[4:]): ["LicenseRef-LGPL", "GPL-2.0-or-later"],
+    "Mozilla Public License Version 2.0\n\n" + "".join(_GPL): ["MPL-2.0", "GPL-2.0-only"],
+    "".join(_ZLIB): ["Zlib"],
+    "".join(_ZLIB[::-1]): [],
     "You can redistribute it under the terms of the GNU General Public Licence as published by\n"
     "# the Free Software Foundation; either version 2 of the License, or (at your option) "
     "any later version.": ["GPL-2.0-or-later"],
@@ -52,6 +71,7 @@ _NOTICES = {
         "CC-BY-NC-SA-3.0"
     ],
     "This file is not licensed under the MIT License.": [],
+    "That doesn't mean that we distribute it under the GPL.": [],
     "People like the MIT License or the Apache License 2.0.": [],
     "She lost her driving licence under Mitch.": [],
     "filler " * 30_000 + "ALL   RIGHTS\nRESERVED": [_RESERVED],
@@ -60,7 +80,8 @@ _NOTICES = {
 
 
 def test_rules_name_known_sentences_and_categories():
-    assert {name.removesuffix("?") for rule in RULES for name in rule.sentences} <= set(SENTENCES)
+    named = {name.removesuffix("?") for rule in RULES for name in rule.sentences}
+    assert named <= {*SENTENCES, BODY, UNKNOWN}
     assert {rule.category for rule in RULES} == set(CATEGORIES)
 
 
