@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.execution import broadcast_if_small, fits_broadcast
+from riskweave.execution import aggregate, broadcast_if_small, fits_broadcast
 from riskweave.llm.corpus import stored
 
 MIN_ROWS_PER_SALT = 200_000
@@ -56,13 +56,16 @@ def among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def replicate(documents: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """Apply ``verdicts``: per ``key``, the ``rows`` that have it and the ``copies`` wanted.
 
-    A key without a verdict stays as it is. Only the verdicts that change something are joined.
+    A key without a verdict stays as it is. Only the verdicts that change something are joined. Of
+    unequal rows with one key, the one with the lowest hash is copied, whatever their order.
     """
     changes = stored(verdicts.where("rows != copies"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
     judged = look_up(rows, changes, "key", "rows", "left")
     result = judged.where("coalesce(rows, 1) = 1")
     if not changes.where("rows > 1").isEmpty():
-        result = result.unionByName(judged.where("rows > 1").dropDuplicates(["key"]))
+        chosen = "min_by(document, xxhash64(string(document)))"
+        merged = aggregate(judged.where("rows > 1"), ["key", "rows", "copies"], document=chosen)
+        result = result.unionByName(merged)
     copies = F.explode(F.expr("array_repeat(0, int(coalesce(copies, 1)))"))
     return result.select("document", copies).select("document.*")

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.execution import small_frame
 from riskweave.llm.corpus import stored
-from riskweave.llm.joins import look_up
+from riskweave.llm.joins import look_up, replicate
 from tests.support import assert_same_rows
 
 
@@ -17,3 +18,14 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, how):
     assert_same_rows(joined, rows.join(table, "key", how))
     loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load for _, load in loads) < 700
+
+
+def test_the_row_that_stands_for_a_repeated_key_does_not_depend_on_the_order(spark):
+    rows = [(1, "a"), (1, "b"), (1, None), (2, "c")]
+    verdicts = small_frame(spark, [(1, 3, 2)], "key long, rows long, copies long")
+    forward, backward = (
+        replicate(small_frame(spark, given, "id long, text string"), F.col("id"), verdicts)
+        for given in (rows, rows[::-1])
+    )
+    assert_same_rows(forward, backward)
+    assert (forward.count(), forward.distinct().count()) == (3, 2)
