@@ -11,6 +11,7 @@ The empty context is 0, and shifting an n-gram by one byte gives its context.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,10 @@ class LanguageModel:
         known = labelled.select("lang", "text").where("lang IS NOT NULL")
         found = collect_bounded(known.select("lang").distinct(), MAX_LANGUAGES, "languages")
         names = sorted(row.lang for row in found)
-        partial = known.mapInArrow(
-            lambda batches: _partial_counts(
-                batches, names, order
-            ), "language int, ngram long, n long"
+        per_task = known.mapInArrow(
+            partial(_partial_counts, names=names, order=order), "language int, ngram long, n long"
         )
-        counts = materialize(aggregate(partial, ["language", "ngram"], n="sum(n)"))
+        counts = materialize(aggregate(per_task, ["language", "ngram"], n="sum(n)"))
         table = _most_frequent(counts, max_ngrams // max(len(names), 1)).toArrow()
         language, ngrams, n = (table[name].to_numpy() for name in ("language", "ngram", "n"))
         trees = {

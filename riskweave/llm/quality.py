@@ -208,6 +208,7 @@ def _counts(texts: Ragged) -> dict[str, np.ndarray]:
     words_before, words_through = np.searchsorted(starts.values, [line_starts.values, line_ends])
     lines = lines.where(words_through > words_before)
     _, firsts = np.unique(_within_text(lines), return_index=True)
+    distinct_lines = np.bincount(lines.row_numbers()[firsts], minlength=len(texts))
 
     def number_of(mask: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(mask), texts.bounds))
@@ -216,9 +217,7 @@ def _counts(texts: Ragged) -> dict[str, np.ndarray]:
         "n_words": words.lengths,
         "word_chars": starts.sums(ends - starts.values) - number_of(content & 0xC0 == 0x80),
         "n_symbols": number_of(np.logical_or.reduce([content == symbol for symbol in SYMBOLS])),
-        "n_dup_lines": lines.lengths - np.bincount(
-            lines.row_numbers()[firsts], minlength=len(texts)
-        ),
+        "n_dup_lines": lines.lengths - distinct_lines,
         "n_repeat_words": words.sums(_in_repeated_window(words)),
         "n_lines": lines.lengths,
         "n_capitals": number_of((content >= ord("A")) & (content <= ord("Z"))),
