@@ -45,16 +45,21 @@ class SparseFeatures:
     @classmethod
     def of(cls, transactions: DataFrame) -> "SparseFeatures":
         """Two scans of different columns, each combined per customer before it is shuffled."""
-        values = category_values(transactions, "customer_id")
-        uses = aggregate(values, ["customer_id", "column_name", "category"], uses="count(*)")
+        # A null-safe join would shuffle both sides again, so the key is spelled without nulls.
+        key = ["customer_id", "is_known"]
+        keyed = transactions.withColumn("is_known", F.isnotnull("customer_id"))
+        keyed = keyed.fillna("", ["customer_id"])
+        values = category_values(keyed, *key)
+        uses = aggregate(values, [*key, "column_name", "category"], uses="count(*)")
         entry = "struct(concat(column_name, '_', category), double(uses))"
-        counts = aggregate(uses, ["customer_id"], counts=f"map_from_entries(collect_list({entry}))")
-        totals = totals_by(transactions, ["customer_id"]).selectExpr(
-            "customer_id", *ACTIVITY_COLUMNS, f"{computed_array(STATISTICS.values())} AS features"
+        counts = aggregate(uses, key, counts=f"map_from_entries(collect_list({entry}))")
+        both = totals_by(keyed, key).join(counts, key, "left")
+        rows = both.selectExpr(
+            "if(is_known, customer_id, NULL) AS customer_id",
+            *ACTIVITY_COLUMNS,
+            f"{computed_array(STATISTICS.values())} AS features",
+            "coalesce(counts, map()) AS counts",
         )
-        counts = counts.withColumnRenamed("customer_id", "user")
-        both = totals.join(counts, F.expr("customer_id <=> user"), "left").drop("user")
-        rows = both.withColumn("counts", F.expr("coalesce(counts, map())"))
         return cls(materialize(use_all_cores(rows, derived_from=transactions)))
 
     @property
