@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from riskweave.execution import aggregate, small_frame
 from riskweave.functions.constants import by_slot, constant, text_constant
-from riskweave.functions.numbers import ratio, spread
+from riskweave.functions.numbers import ratio, sum_or_zero
 from riskweave.functions.records import records
 from riskweave.operators.binning import Distribution
 from riskweave.operators.feature_set import FeatureSet
@@ -24,23 +24,54 @@ def numeric_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
 
 
-def column_overview(frame: DataFrame, described: Sequence[str] = ()) -> DataFrame:
-    """Every column's position, type and nulls, and the ``spread`` of the ``described`` ones."""
+def null_patterns(frame: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """What one scan finds within each pattern of nulls among the ``numeric`` columns.
+
+    These are its ``rows``, the ``nulls`` of every column, and the moments of the numeric ``pairs``.
+    """
+
+    def moments(a: str, b: str) -> dict[str, str]:
+        found = {"n": "count(*)", "covariance": f"covar_pop(`{a}`, `{b}`)"}
+        for axis, value in (("x", f"double(`{a}`)"), ("y", f"double(`{b}`)")):
+            found |= {f"{axis}_{f}": f"{f}({value})" for f in ("avg", "min", "max")}
+            found[f"{axis}_variance"] = f"covar_pop({value}, {value})"
+        return found
+
+    patterns = aggregate(
+        frame,
+        [F.isnull(frame[column]) for column in numeric],
+        rows="count(*)",
+        nulls=f"array({', '.join(f'count(*) - count(`{name}`)' for name in frame.columns)})",
+        pairs=records(moments(a, b) for a, b in _pairs(numeric)),
+    )
+    return patterns.select("rows", "nulls", "pairs")
+
+
+def column_overview(
+    frame: DataFrame, described: Sequence[str] = (), patterns: DataFrame | None = None
+) -> DataFrame:
+    """Every column's position, type and nulls, and the spread of the ``described`` ones.
+
+    If their stored ``null_patterns`` are given, ``frame`` is not read.
+    """
+    own_moments = {a: f"pairs[{at}]" for at, (a, b) in enumerate(_pairs(described)) if a == b}
+    undefined = dict.fromkeys(("mean", "std", "min_value", "max_value"), "double(NULL)")
 
     def describe(position: int, name: str, data_type: str) -> dict[str, str]:
-        nulls, statistics = f"(count(*) - count(`{name}`))", spread(f"`{name}`")
+        rows, nulls = sum_or_zero("rows"), sum_or_zero(f"nulls[{position - 1}]")
         return {
             "column_name": text_constant(name),
             "column_no": str(position),
             "data_type": text_constant(data_type),
-            "total_rows": "count(*)",
+            "total_rows": rows,
             "null_count": nulls,
-            "null_percent": ratio(f"100 * {nulls}", "count(*)"),
-            **(statistics if name in described else dict.fromkeys(statistics, "double(NULL)")),
+            "null_percent": ratio(f"100 * {nulls}", rows),
+            **(_pooled_spread(own_moments[name]) if name in own_moments else undefined),
         }
 
     columns = records(describe(no, *column) for no, column in enumerate(frame.dtypes, 1))
-    return frame.selectExpr(f"{columns} AS columns").selectExpr("inline(columns)")
+    patterns = null_patterns(frame, described) if patterns is None else patterns
+    return patterns.selectExpr(f"{columns} AS columns").selectExpr("inline(columns)")
 
 
 def missing_values(overview: DataFrame) -> DataFrame:
@@ -97,26 +128,14 @@ def summary_of_counts(counts: DataFrame, keys: Sequence[str], **others: str) ->
     )
 
 
-def pairwise_correlations(frame: DataFrame) -> DataFrame:
+def pairwise_correlations(frame: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     """Pearson's coefficient of all numeric columns, each pair over the rows where both are set.
 
-    One scan finds the moments within each pattern of nulls. A pair pools the patterns that suit it.
+    A pair pools the ``null_patterns`` that suit it. If these are given, ``frame`` is not read.
     """
     columns = numeric_columns(frame)
-    pairs = list(combinations_with_replacement(columns, 2))
-
-    def moments(a: str, b: str) -> dict[str, str]:
-        found = {"n": "count(*)", "covariance": f"covar_pop(`{a}`, `{b}`)"}
-        for axis, value in (("x", f"double(`{a}`)"), ("y", f"double(`{b}`)")):
-            found |= {f"{axis}_{f}": f"{f}({value})" for f in ("avg", "min", "max")}
-            found[f"{axis}_variance"] = f"covar_pop({value}, {value})"
-        return found
-
-    patterns = aggregate(
-        frame,
-        [F.isnull(frame[column]) for column in columns],
-        pairs=records(moments(a, b) for a, b in pairs),
-    )
+    pairs = _pairs(columns)
+    patterns = null_patterns(frame, columns) if patterns is None else patterns
     parts = patterns.selectExpr("posexplode(pairs) AS (pair, part)").select("pair", "part.*")
     pooled = "OVER (PARTITION BY pair)"
     gaps = (f"{v}_avg - sum(n * {v}_avg) {pooled} / sum(n) {pooled} AS {v}_gap" for v in "xy")
@@ -153,3 +172,18 @@ def estimated_quantiles(frame: DataFrame, percents: Sequence[int]) -> DataFrame:
         "size AS value_count",
         "estimate",
     )
+
+
+def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
+    return list(combinations_with_replacement(columns, 2))
+
+
+def _pooled_spread(part: str) -> dict[str, str]:
+    """Aggregates for a column's spread, from its moments in each ``part`` where it is set."""
+    where_set = f"FILTER (WHERE {part}.x_avg IS NOT NULL)"
+    n, low, high = f"sum({part}.n) {where_set}", f"min({part}.x_min)", f"max({part}.x_max)"
+    mean = f"sum({part}.n * {part}.x_avg) / {n}"
+    scatter = f"""aggregate(collect_list({part}) {where_set}, 0D,
+        (total, p) -> total + p.n * (p.x_variance + pow(p.x_avg - {mean}, 2)))"""
+    std = f"if({n} > 1, if({low} = {high}, 0D, sqrt({scatter} / ({n} - 1))), NULL)"
+    return {"mean": mean, "std": std, "min_value": low, "max_value": high}

@@ -26,11 +26,10 @@ def profile_transactions(spark: SparkSession, source: str, output: str | None =
     """
     transactions = read_transactions(spark, source)
     with publish(spark, output) as release:
-        quartiles, overview, _ = in_parallel(
+        quartiles, overview = in_parallel(
             spark,
             lambda: _store_charts(release, transactions),
             lambda: _store_overview(release, transactions),
-            lambda: release.write("correlations", profiling.pairwise_correlations(transactions)),
         )
         return release.write("summary", profiling.with_quartiles(overview, quartiles))
 
@@ -135,12 +134,14 @@ def _store_charts(release: Release, transactions: DataFrame) -> dict[str, list[f
 
 
 def _store_overview(release: Release, transactions: DataFrame) -> DataFrame:
-    """Add the preview, shape and missing values to ``release``, and return the column overview."""
+    """Add preview, shape, missing values and correlations to ``release``; return the overview."""
     numeric = profiling.numeric_columns(transactions)
-    overview = materialize(profiling.column_overview(transactions, numeric))
+    patterns = materialize(profiling.null_patterns(transactions, numeric))
+    overview = materialize(profiling.column_overview(transactions, numeric, patterns))
+    correlations = profiling.pairwise_correlations(transactions, patterns)
     preview = small_frame(release.spark, transactions.take(PREVIEW_ROWS), transactions.schema)
     missing = profiling.missing_values(overview)
-    release.write_all({"preview": preview, "missing_values": missing})
+    release.write_all({"preview": preview, "missing_values": missing, "correlations": correlations})
 
     shape = f"{overview.first().total_rows:,} rows, {len(transactions.columns)} columns"
     gaps = [
