@@ -6,22 +6,33 @@ The table has one row per ``tree_id`` and ``node_path``: ``T`` is a root, and a
 A forest of checked size is broadcast, and scoring then shuffles nothing. Deep forests grow with
 their training data, though. Of such a forest only the *crown* is broadcast: the nodes above its
 *branches*, which are subtrees of bounded size. The branches stay on the cluster, in *bundles*. Rows
-walk the crown and are then shuffled to the bundles they reach.
+walk the crown and are then shuffled to the bundles they reach, in compressed *parcels*: a row goes
+to as many bundles as there are trees, so it has to be small.
 """
 
 import math
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.errors import ModelUnavailableError, TooLargeError
-from riskweave.execution import aggregate, broadcast_model, materialize
+from riskweave.execution import (
+    aggregate,
+    broadcast_if_small,
+    broadcast_model,
+    materialize,
+    task_count,
+)
 from riskweave.functions.constants import constant
-from riskweave.models.trees import ROOT, Trees, mean_share, node_keys, positions
+from riskweave.models.ballots import BALLOT_SCHEMA, BALLOTS, as_ballots, sum_ballots
+from riskweave.models.trees import ROOT, Splits, Trees, mean_share
 from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
 from riskweave.operators.running_totals import running_totals
 
@@ -29,6 +40,7 @@ from riskweave.operators.running_totals import running_totals
 MAX_BROADCAST_NODES = (128 << 20) // 40
 MAX_CROWN_NODES = 8_000_000
 NODES_PER_BUNDLE = 500_000
+NODES_PER_TASK = 1_000_000
 ROWS_PER_BUNDLE_COPY = 500_000
 # The ``branch`` of a node above all branches; other nodes hold the path of their branch's top.
 IN_CROWN = ""
@@ -38,6 +50,14 @@ _NODE_COLUMNS = ("tree_id", "node_path", "feature", "threshold", "risk_share")
 Tally = Callable[[Trees, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+class _Index(NamedTuple):
+    """For each node of a crown: its rising ``node_no``, its tree, and its ``bundle`` or -1."""
+
+    node_no: np.ndarray
+    tree_id: np.ndarray
+    bundle: np.ndarray
+
+
 class Forest:
     """A stored table of ``nodes`` that tests the features ``names``."""
 
@@ -45,12 +65,15 @@ class Forest:
         self.names = tuple(names)
         self.nodes = nodes if "branch" in nodes.columns else nodes.withColumn("branch", F.lit(ROOT))
         self._crown = None if nodes.count() <= MAX_BROADCAST_NODES else _checked_crown(self.nodes)
-        top = (nodes.select(*_NODE_COLUMNS) if self._crown is None else self._crown).toArrow()
+        if self._crown is None:
+            top, index = nodes.select(*_NODE_COLUMNS).toArrow(), None
+        else:
+            top = self._crown.toArrow().sort_by("node_no")
+            index = _Index(*(top[column].to_numpy() for column in _Index._fields))
         if top["risk_share"].null_count:
             raise ModelUnavailableError("a node has no risk share")
         trees = Trees.link(top, self.names)
         self.tree_count, self._root_votes = len(trees.roots), int(trees.votes[trees.roots].sum())
-        index = None if self._crown is None else top.select(["tree_id", "node_path", "bundle"])
         self._shared = broadcast_model(nodes.sparkSession, (trees, index))
 
     def probabilities(self, features: FeatureSet) -> DataFrame:
@@ -81,53 +104,116 @@ class Forest:
         return walked if self._crown is None else self._walk_branches(walked, tally, columns)
 
     def _walk_branches(self, rows: DataFrame, tally: Tally, columns: int) -> DataFrame:
-        shared, names = self._shared, self.names
-
-        @F.arrow_udf("array<bigint>")
-        def bundles_reached(batch: pa.Array) -> pa.Array:
-            (crown, index), values = shared(), _values(batch, len(names))
-            ends = np.column_stack([crown.ends(values, root) for root in crown.roots])
-            return as_lists(index["bundle"].to_numpy()[ends])
-
-        def walk_bundle(arrived: pa.Table, nodes: pa.Table) -> pa.Table:
-            (crown, index), bundle = shared(), Trees.link(nodes, names)
-            values = _values(arrived["features"].combine_chunks(), len(names))
-            entrance = positions(node_keys(index), node_keys(nodes))
-            is_present = np.isin(index["tree_id"].take(crown.roots), nodes["tree_id"].unique())
-            gains = np.zeros((len(values), columns), np.int64)
-            for root in crown.roots[is_present]:
-                starts = entrance[crown.ends(values, root)]
-                entering = np.flatnonzero(starts >= 0)
-                gains[entering] += tally(bundle, values, entering, starts[entering])
-            return pa.table({"_row": arrived["_row"], "gains": as_lists(gains)})
-
-        bundles = F.array_remove(F.array_distinct(bundles_reached("features")), -1)
-        routes = {"_row": F.monotonically_increasing_id(), "bundles": bundles}
-        routed = materialize(rows.withColumns(routes))
-        gains = self._meet_bundles(routed).applyInArrow(walk_bundle, "_row long, gains array<long>")
-        sums = ", ".join(f"sum(gains[{column}])" for column in range(columns))
-        below = aggregate(gains, ["_row"], below=f"array({sums})")
+        shared = self._shared
+
+        def walk_bundle(parcels: pa.Table, branches: pa.Table) -> pa.Table:
+            crown, index = shared()
+            linked = (_unpacked(branch) for branch in branches["nodes"])
+            bundle = Trees.joined([Trees(Splits(*parts[:3]), *parts[3:]) for parts in linked])
+            stubs = index.node_no.searchsorted(branches["node_no"].to_numpy())
+            entrance = np.full(len(crown.votes), -1)
+            entrance[stubs] = bundle.roots
+            roots = crown.roots[np.isin(index.tree_id[crown.roots], index.tree_id[stubs])]
+            ballots = []
+            for numbers, codes, firsts, distinct in map(_unpacked, parcels["rows"]):
+                values = distinct.take(np.ascontiguousarray(codes.T) + firsts)
+                gains = np.zeros((len(values), columns), np.int64)
+                for root in roots:
+                    starts = entrance[crown.ends(values, root)]
+                    entering = np.flatnonzero(starts >= 0)
+                    gains[entering] += tally(bundle, values, entering, starts[entering])
+                ballots.append(as_ballots([numbers], gains))
+            return pa.Table.from_batches(ballots, BALLOT_SCHEMA).combine_chunks()
+
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        met = self._meet_bundles(numbered.select("_row", "features"))
+        ballots = met.applyInArrow(walk_bundle, BALLOTS)
+        below = sum_ballots(ballots, ["_row"], columns, numbered.count()).toDF("_row", "below")
         summed = F.expr("coalesce(zip_with(gains, below, (top, rest) -> top + rest), gains)")
-        return routed.join(below, "_row", "left").withColumn("gains", summed)
+        return numbered.join(below, "_row", "left").withColumn("gains", summed)
 
     @cached_property
     def _bundled(self) -> DataFrame:
-        """The nodes of the branches with their ``bundle``, stored once for all calls."""
-        tops = self._crown.where("bundle >= 0").selectExpr(
-            "tree_id", "node_path AS branch", "bundle"
-        )
-        return materialize(self.nodes.join(tops, ["tree_id", "branch"]).drop("branch"))
-
-    def _meet_bundles(self, routed: DataFrame):
-        """Cogroup the rows with the bundles they reach. A busy bundle is copied to more tasks."""
-        sent = routed.selectExpr("_row", "features", "explode(bundles) AS bundle")
+        """A row per branch, with its ``bundle`` and linked ``nodes``, stored once for all calls."""
+        names = self.names
+
+        def link(nodes: pa.Table) -> pa.Table:
+            splits, votes, _ = Trees.link(nodes, names)
+            top = np.array([pc.index(nodes["is_top"], True).as_py()])
+            stub = nodes.select(["bundle", "node_no"]).take([0])
+            return stub.append_column("nodes", [[_packed(*splits, votes, top)]])
+
+        stubs = self._crown.where("bundle >= 0")
+        branches, size = stubs.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        tops = stubs.selectExpr("tree_id", "node_path AS branch", "bundle", "node_no")
+        nodes = self.nodes.join(broadcast_if_small(tops, branches), ["tree_id", "branch"])
+        spread = nodes.selectExpr(
+            *_NODE_COLUMNS, "bundle", "node_no", "node_path = branch AS is_top"
+        ).repartition(task_count(nodes.sparkSession, size, NODES_PER_TASK), "node_no")
+        schema = "bundle bigint, node_no bigint, nodes binary"
+        return materialize(spread.groupBy("node_no").applyInArrow(link, schema))
+
+    def _meet_bundles(self, rows: DataFrame):
+        """Cogroup parcels of rows with the bundles they reach. A busy one goes to more tasks."""
+        shared, width = self._shared, len(self.names)
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bundles, arrivals = _arrivals(*shared(), _values(batch["features"], width))
+                sizes = np.array(list(map(len, arrivals)), np.int64)
+                yield pa.record_batch({"bundle": bundles, "size": sizes})
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbers, values = batch["_row"].to_numpy(), _values(batch["features"], width)
+                bundles, arrivals = _arrivals(*shared(), values)
+                codes, *key = _coded(values)
+                packed = (_packed(numbers[at], codes.take(at, axis=1), *key) for at in arrivals)
+                parcels = [bundles, numbers[:1].repeat(len(bundles)), pa.array(packed, pa.binary())]
+                yield pa.record_batch(parcels, names=["bundle", "batch", "rows"])
+
+        sizes = rows.mapInArrow(weigh, "bundle bigint, size bigint")
         # There are fewer bundles than nodes in the checked crown.
-        loads = sent.groupBy("bundle").count().collect()
-        needed = {bundle: math.ceil(load / ROWS_PER_BUNDLE_COPY) for bundle, load in loads}
+        loads = aggregate(sizes, ["bundle"], rows="sum(size)", parcels="count(*)").collect()
+        needed = {b: min(math.ceil(load / ROWS_PER_BUNDLE_COPY), most) for b, load, most in loads}
         copies = f"{constant(needed, 'map<string, int>')}[string(bundle)]"
         bundled = self._bundled.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
-        dealt = sent.selectExpr("*", f"int(pmod(xxhash64(_row), {copies})) AS copy")
-        return dealt.groupBy("bundle", "copy").cogroup(bundled.groupBy("bundle", "copy"))
+        sent = rows.mapInArrow(deal, "bundle bigint, batch bigint, rows binary")
+        dealt = sent.selectExpr("*", f"int(pmod(xxhash64(batch), {copies})) AS copy")
+        nodes_sent, keys = sum(needed.values()) * NODES_PER_BUNDLE, ("bundle", "copy")
+        tasks = task_count(rows.sparkSession, nodes_sent, NODES_PER_TASK)
+        left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (dealt, bundled))
+        return left.cogroup(right)
+
+
+def _arrivals(crown: Trees, index: _Index, values: np.ndarray) -> tuple[np.ndarray, list]:
+    """The bundles that the rows reach through any tree, and for each of them its rows."""
+    visits, rows = np.empty((len(crown.roots), len(values)), np.int64), np.arange(len(values))
+    for line, root in zip(visits, crown.roots):
+        line[:] = index.bundle[crown.ends(values, root)] << 32 | rows
+    visits = np.sort(visits[visits >= 0])
+    visits = visits[np.diff(visits, prepend=-1) > 0]
+    starts = np.flatnonzero(np.diff(visits >> 32, prepend=-1))
+    return visits[starts] >> 32, np.split(visits & 0xFFFFFFFF, starts)[1:]
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Small codes by feature and row, each feature's first distinct value, and all such values."""
+    distinct, codes = zip(*(np.unique(column, return_inverse=True) for column in values.T))
+    sizes = np.array(list(map(len, distinct)))
+    codes = np.array(codes, np.min_scalar_type(sizes.max()))
+    return codes, sizes.cumsum() - sizes, np.concatenate(distinct)
+
+
+def _packed(*arrays: np.ndarray) -> bytes:
+    content = pickle.dumps(arrays)
+    return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def _unpacked(cell: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
+    packed = cell.as_buffer()
+    size = int.from_bytes(packed[:8], "little")
+    return pickle.loads(pa.decompress(packed[8:], size, "zstd", asbytes=True))
 
 
 def _checked_crown(nodes: DataFrame) -> DataFrame:
@@ -148,7 +234,8 @@ def _checked_crown(nodes: DataFrame) -> DataFrame:
         f"(size_running - size) div {NODES_PER_BUNDLE} AS bundle",
     )
     above = nodes.where(in_crown).selectExpr(*_NODE_COLUMNS, "1L AS size", "-1L AS bundle")
-    crown = materialize(above.unionByName(stubs, allowMissingColumns=True))
+    crown = above.unionByName(stubs, allowMissingColumns=True)
+    crown = materialize(crown.withColumn("node_no", F.monotonically_increasing_id()))
     if max(crown.selectExpr("count(*)", "max(size)").first()) > MAX_CROWN_NODES:
         raise TooLargeError(f"A forest's crown or branch exceeds {MAX_CROWN_NODES:,} nodes.")
     return crown

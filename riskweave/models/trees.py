@@ -68,6 +68,17 @@ class Trees(NamedTuple):
             np.flatnonzero(pc.equal(nodes["node_path"], ROOT).to_numpy()),
         )
 
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        """The nodes of all ``parts``, one after the other."""
+        firsts = np.cumsum([0, *(len(part.votes) for part in parts)]).tolist()
+        shifted = (
+            (*splits._replace(children=splits.children + first), votes, roots + first)
+            for (splits, votes, roots), first in zip(parts, firsts)
+        )
+        *splits, votes, roots = map(np.concatenate, zip(*shifted))
+        return cls(Splits(*splits), votes, roots)
+
     def ends(self, values: np.ndarray, root: int) -> np.ndarray:
         """Where every row's walk through one tree ends."""
         return self.splits.walk(values, np.arange(len(values)), root)

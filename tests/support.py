@@ -82,3 +82,19 @@ def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute ``frame``, and return how many rows its plan wrote to shuffles."""
+
+    def written(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(children.apply(child)) for child in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
