@@ -14,20 +14,20 @@ and its rows are never gathered.
 """
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskweave.errors import TooLargeError
-from riskweave.execution import aggregate, broadcast_model, materialize, sum_over_batches
+from riskweave.execution import broadcast_model, materialize, sum_over_batches, task_count
 from riskweave.functions.constants import by_slot
+from riskweave.models.ballots import BALLOTS, as_ballots, sum_ballots
 from riskweave.models.forest import IN_CROWN, MAX_CROWN_NODES
-from riskweave.models.gini import NodeCounts
-from riskweave.models.tree_growth import Growth, Rules, record_type
+from riskweave.models.gini import NodeCounts, count_classes
+from riskweave.models.tree_growth import Growth, Route, Rules, record_type
 from riskweave.models.trees import ROOT, ForestShape, mean_share
 from riskweave.operators.feature_set import FeatureSet, as_lists, as_matrix
 from riskweave.operators.woe import WoeCoding
@@ -41,12 +41,15 @@ MAX_DEPTH = 62
 MAX_COUNTS_PER_PASS = 2_000_000
 # How a group treats a row has to fit in 64 bits, at four per branch.
 _MAX_BRANCHES_PER_GROUP = 16
-_SAMPLE_ROWS_PER_TASK = 500_000
-_MAX_TASKS = 100_000
+_SAMPLE_ROWS_PER_TASK = 2_000_000
 # Small samples of several trees are grown together, in arrays of about this length.
-_ROWS_PER_STEP = 60_000
+_ROWS_PER_STEP = 300_000
+_VOTE_KEYS = ("id", "fold", "label")
+_PARCELS = pa.schema({"group_no": pa.int32(), "size": pa.int64(), "records": pa.binary()})
 
-Report = Callable[[Iterable[Growth], np.ndarray], pa.Table]
+# A route, and some pending nodes that it leads to.
+Group = tuple[Route, np.ndarray]
+Report = Callable[[Iterable[Growth], np.ndarray], Iterator[pa.RecordBatch]]
 
 
 class ForestTrainer:
@@ -96,14 +99,21 @@ class ForestTrainer:
 
         def votes_in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grown = shared()
-            for batch in batches:
-                yield from _votes_of([grown], _unpack(batch, grown.rules.width)).to_batches()
-
-        schema = f"id bigint, fold int, {LABEL} int, votes array<bigint>"
-        votes = self._grow_branches(crown, _votes_of, schema)
-        votes = votes.unionByName(self._blocks.mapInArrow(votes_in_crown, schema))
-        means = (mean_share(f"sum(votes[{i}])", s.n_estimators) for i, s in enumerate(shapes))
-        return aggregate(votes, ["id", "fold", LABEL], probabilities=f"array({', '.join(means)})")
+            voters = grown.voters()
+            for records in (_unpack(batch, grown.rules.width) for batch in batches):
+                for fold in range(1, folds + 1):
+                    tops = voters[grown.rules.left_out(grown.tree[voters]) == fold]
+                    yield _fold_votes(grown.rules, ((grown, top) for top in tops), records, fold)
+
+        ballots = self._grow_branches(crown, _votes_of, BALLOTS)
+        ballots = ballots.unionByName(self._blocks.mapInArrow(votes_in_crown, BALLOTS))
+        means = (mean_share(f"votes[{i}]", s.n_estimators) for i, s in enumerate(shapes))
+        return sum_ballots(ballots, _VOTE_KEYS, len(shapes), self._rows).selectExpr(
+            "id",
+            "int(fold) AS fold",
+            f"int(label) AS {LABEL}",
+            f"array({', '.join(means)}) AS probabilities",
+        )
 
     def _grow_crown(self, shapes: Sequence[ForestShape], trees: np.ndarray) -> Growth:
         rules = Rules(shapes, max(len(self._names), 1), self._levels, self._seed)
@@ -115,30 +125,30 @@ class ForestTrainer:
         while self._rows and len(crown.open):
             if len(crown.tree) > MAX_CROWN_NODES:
                 raise TooLargeError(f"The forest's crown exceeds {MAX_CROWN_NODES:,} nodes.")
-            counts = _count_in_crown(self._blocks, crown, crown.open[:nodes_per_pass])
-            crown.split(counts, hand_over=ROWS_PER_BRANCH)
+            nodes = crown.open[:nodes_per_pass]
+            counts = _count_in_crown(self._blocks, crown, nodes)
+            crown.split(crown.candidates(nodes), counts, hand_over=ROWS_PER_BRANCH)
         return crown
 
     def _grow_branches(self, crown: Growth, report: Report, schema: str) -> DataFrame:
         """Send the rows to the crown's pending nodes, grow the branches, and ``report`` on them."""
-        spark, group_of = self._blocks.sparkSession, _group_pending(crown)
-        shared = broadcast_model(spark, (crown, group_of))
+        spark, groups = self._blocks.sparkSession, _group_pending(crown)
+        shared = broadcast_model(spark, (crown, groups))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            above, groups = shared()
-            for batch in batches:
-                yield from _parcels(above, groups, _unpack(batch, above.rules.width))
+            above, members = shared()
+            for records in (_unpack(batch, above.rules.width) for batch in batches):
+                yield from _parcels(above, members, records)
 
-        def grow(parcels: pa.Table) -> pa.Table:
-            above, groups = shared()
-            nodes = above.pending[groups == parcels["group_no"][0].as_py()]
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (above, members), parcels = shared(), pa.Table.from_batches(batches)
+            _, nodes = members[parcels["group_no"][0].as_py()]
             records = _unpack(parcels, above.rules.width)
             steps = _in_steps(nodes, len(records))
-            return report((above.below(tops).finish(records) for tops in steps), records)
+            yield from report((above.below(tops).finish(records) for tops in steps), records)
 
-        wanted = self._rows * len(crown.tops) // _SAMPLE_ROWS_PER_TASK
-        most = min(int(group_of.max(initial=0)) + 1, _MAX_TASKS)
-        tasks = min(max(wanted, spark.sparkContext.defaultParallelism), most)
+        wanted = task_count(spark, self._rows * len(crown.tops), _SAMPLE_ROWS_PER_TASK)
+        tasks = max(min(wanted, len(groups)), 1)
         dealt = self._blocks.mapInArrow(deal, "group_no int, size bigint, records binary")
         spread = dealt.repartitionById(tasks, "group_no")
         return spread.groupBy("group_no").applyInArrow(grow, schema)
@@ -192,60 +202,68 @@ def _in_steps(tops: np.ndarray, rows: int) -> list[np.ndarray]:
 
 def _count_in_crown(blocks: DataFrame, crown: Growth, nodes: np.ndarray) -> NodeCounts:
     """One pass over all rows: the class counts of the open ``nodes``."""
-    shared = broadcast_model(blocks.sparkSession, (crown, nodes))
+    shared = broadcast_model(blocks.sparkSession, (crown, nodes, crown.routes(nodes)))
 
     def count(batch: pa.RecordBatch) -> NodeCounts:
-        growth, wanted = shared()
-        records = _unpack(batch, growth.rules.width)
-        codes, is_wanted = np.ascontiguousarray(records["codes"]), growth.places(wanted) >= 0
-        top_of = growth.tree[wanted] - growth.tree[0]
-        counts = []
-        for tops in _in_steps(np.unique(top_of), len(records)):
-            sample = growth.sample(records, tops)
-            reached = growth.splits.walk(codes, sample.row, sample.node)
-            sample = sample._replace(node=reached).only(is_wanted[reached])
-            counts.append(growth.count(wanted[np.isin(top_of, tops)], codes, sample))
-        classes, *rows = zip(*counts)
-        return NodeCounts(np.concatenate(classes, axis=1), *map(np.concatenate, rows))
+        growth, wanted, routes = shared()
+        return _count_on_routes(growth, wanted, routes, _unpack(batch, growth.rules.width))
 
     return NodeCounts(*sum_over_batches(blocks, count))
 
 
-def _group_pending(crown: Growth) -> np.ndarray:
-    """Each pending node's group. Nodes behind the same tests share one copy of their rows."""
-    features, cuts, children = (column.tolist() for column in crown.splits)
-    route_of, routes = [0] * len(features), {}
-    for node, pair in enumerate(children):
-        for side, child in enumerate(pair if pair[0] != node else ()):
-            turn = (route_of[node], features[node], cuts[node], side)
-            route_of[child] = routes.setdefault(turn, len(routes) + 1)
-
-    members, groups, group_of = Counter(), {}, []
-    for route in (route_of[node] for node in crown.pending):
-        group = (route, members[route] // _MAX_BRANCHES_PER_GROUP)
-        members[route] += 1
-        group_of.append(groups.setdefault(group, len(groups)))
-    return np.array(group_of, np.int32)
+def _count_on_routes(
+    crown: Growth, nodes: np.ndarray, routes: dict[Route, np.ndarray], records: np.ndarray
+) -> NodeCounts:
+    """Count the ``records`` at ``nodes``. Those on one route share the search for their rows."""
+    rules, candidates, places = crown.rules, crown.candidates(nodes), crown.places(nodes)
+    codes, hashes, labels, folds = _columns(records, "codes", "hash", "label", "fold")
+    classes = np.empty((*candidates.shape, 2, rules.levels))
+    drawn_rows, left_out_rows = np.empty((2, len(nodes)), np.int64)
+    for route, members in routes.items():
+        rows = _rows_on(route, codes)
+        cells, luck = labels.take(rows).astype(np.intp), (hashes.take(rows), folds.take(rows))
+        tried = {slot: codes[slot].take(rows) for slot in set(candidates[:, places[members]].flat)}
+        for some in _in_steps(members, len(rows)):
+            for at, draws, is_left_out in zip(places[some], *rules.draws(*luck, crown.tree[some])):
+                own = [tried[slot] for slot in candidates[:, at]]
+                count_classes(cells, draws, own, classes[:, at : at + 1])
+                drawn_rows[at], left_out_rows[at] = map(np.count_nonzero, (draws, is_left_out))
+    return NodeCounts(classes, drawn_rows, drawn_rows + left_out_rows)
+
+
+def _columns(records: np.ndarray, *fields: str) -> list[np.ndarray]:
+    """Each of the ``fields`` in one piece of memory; the codes with one line per feature."""
+    return [np.ascontiguousarray(records[field].T) for field in fields]
+
+
+def _rows_on(route: Route, codes: np.ndarray) -> np.ndarray:
+    """The rows that take a ``route``, given one line of ``codes`` per feature."""
+    is_on_route = np.ones(codes.shape[1], bool)
+    for feature, cut, goes_right in route:
+        is_on_route &= codes[feature] > cut if goes_right else codes[feature] <= cut
+    return np.flatnonzero(is_on_route)
+
+
+def _group_pending(crown: Growth) -> list[Group]:
+    """The pending nodes in groups. Nodes behind the same tests share one copy of their rows."""
+    return [
+        (route, nodes[first : first + _MAX_BRANCHES_PER_GROUP])
+        for route, nodes in crown.routes(crown.pending).items()
+        for first in range(0, len(nodes), _MAX_BRANCHES_PER_GROUP)
+    ]
 
 
-def _parcels(crown: Growth, group_of: np.ndarray, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _parcels(crown: Growth, groups: list[Group], records: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each group, the compressed ``records`` that reach it and that its trees need."""
-    groups, firsts, sizes = np.unique(group_of, return_index=True, return_counts=True)
-    trees_of = np.split(crown.tree[crown.pending[group_of.argsort()]], sizes.cumsum())
-    group_at = np.full(len(crown.tree), -1, np.int32)
-    group_at[crown.pending[firsts]] = groups
-    codes, everyone = np.ascontiguousarray(records["codes"]), np.arange(len(records))
-    for top in np.unique(crown.tree[group_at >= 0] - crown.tree[0]):
-        reached = group_at[crown.splits.walk(codes, everyone, top)]
-        rows = reached.argsort(kind="stable")
-        found, starts = np.unique(reached[rows], return_index=True)
-        parcels = [
-            {"group_no": group, "size": len(needed), "records": _compress(needed)}
-            for group, arrived in zip(found, np.split(records.take(rows), starts[1:]))
-            if group >= 0 and len(needed := _needed(crown.rules, trees_of[group], arrived))
-        ]
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
+    [codes], parcels, rows = _columns(records, "codes"), [], 0
+    for number, (route, nodes) in enumerate(groups):
+        needed = _needed(crown.rules, crown.tree[nodes], records.take(_rows_on(route, codes)))
+        if len(needed):
+            parcels.append({"group_no": number, "size": len(needed), "records": _compress(needed)})
+            rows += len(needed)
+        if rows >= _ROWS_PER_STEP or (parcels and number == len(groups) - 1):
+            yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
+            parcels, rows = [], 0
 
 
 def _needed(rules: Rules, trees: np.ndarray, records: np.ndarray) -> np.ndarray:
@@ -253,31 +271,45 @@ def _needed(rules: Rules, trees: np.ndarray, records: np.ndarray) -> np.ndarray:
 
     Only left-out rows keep their id, and rows that all these trees treat alike share one hash.
     """
-    draws, is_left_out = rules.draws(records, trees)
+    draws, is_left_out = rules.draws(records["hash"], records["fold"], trees)
     digits = np.where(is_left_out, 15, draws)
     treatment = (digits << 4 * np.arange(len(trees))[:, None]).sum(axis=0)
     _, examples, kinds = np.unique(treatment, return_index=True, return_inverse=True)
     records["hash"] = records["hash"][examples][kinds]
     records["id"] *= is_left_out.any(axis=0)
-    return records[treatment != 0]
+    return records.compress(treatment != 0)
 
 
-def _nodes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:
+def _nodes_of(growths: Iterable[Growth], records: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The nodes of grown branches, each with the number of its branch's ``top``."""
-    tables = ((growth.to_table(), growth.number[0]) for growth in growths)
-    return pa.concat_tables(t.append_column("top", [np.full(len(t), top)]) for t, top in tables)
+    for growth in growths:
+        nodes = growth.to_table()
+        top = growth.tree[growth.tops].searchsorted(nodes["tree_id"].to_numpy())
+        yield from nodes.append_column("top", [growth.number[top]]).to_batches()
 
 
-def _votes_of(growths: Iterable[Growth], records: np.ndarray) -> pa.Table:
-    """The summed votes for those ``records`` that any of the trees has left out."""
-    votes, folds = 0, set()
-    for growth in growths:
-        votes += growth.held_out_votes(records)
-        folds.update(growth.rules.left_out(growth.tree[growth.tops]))
-    rows = np.flatnonzero(np.isin(records["fold"], list(folds)))
-    fold, label = (records[column][rows].astype(np.int32) for column in ("fold", "label"))
-    columns = [records["id"][rows], fold, label, as_lists(votes[rows])]
-    return pa.table(columns, names=["id", "fold", LABEL, "votes"])
+def _votes_of(growths: Iterable[Growth], records: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Fold by fold, the ballots for those ``records`` that any of the trees has left out."""
+
+    def rules_and_fold(branch: tuple[Growth, int]) -> tuple[Rules, int]:
+        growth, top = branch
+        return growth.rules, int(growth.rules.left_out(growth.tree[top]))
+
+    branches = ((growth, top) for growth in growths for top in growth.tops)
+    for (rules, fold), voters in groupby(branches, rules_and_fold):
+        yield _fold_votes(rules, voters, records, fold)
+
+
+def _fold_votes(
+    rules: Rules, voters: Iterable[tuple[Growth, int]], records: np.ndarray, fold: int
+) -> pa.RecordBatch:
+    """The ballots for the ``records`` of a ``fold``, summed over the tops of some growths."""
+    held_out = records.compress(records["fold"] == fold)
+    codes = np.ascontiguousarray(held_out["codes"])
+    votes = np.zeros((len(rules.tree_counts), len(held_out)), np.int64)
+    for growth, top in voters:
+        growth.add_votes(top, codes, votes)
+    return as_ballots(_columns(held_out, *_VOTE_KEYS), np.ascontiguousarray(votes.T))
 
 
 def _path(number: str) -> str:

@@ -1,9 +1,16 @@
 """Find the splits of least Gini impurity for many tree nodes at once, from their class counts."""
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
+# Joint counts pay only while they are far fewer than the rows.
+_ROWS_PER_JOINT_COUNT = 8
+# So many counts stay in the processor's cache while their splits are compared.
+_COUNTS_PER_STEP = 40_000
+
 
 class NodeCounts(NamedTuple):
     """What some rows hold at each of several nodes. The counts of different rows add up.
@@ -19,7 +26,7 @@ class NodeCounts(NamedTuple):
     @property
     def totals(self) -> np.ndarray:
         """The draws by class and node."""
-        return self.classes[0].sum(axis=2).T
+        return np.einsum("ncl->cn", self.classes[0], order="C")
 
 
 class BestSplits(NamedTuple):
@@ -34,13 +41,43 @@ class BestSplits(NamedTuple):
     sides: np.ndarray
 
 
+def count_classes(
+    cells: np.ndarray, draws: np.ndarray, codes: Sequence[np.ndarray], classes: np.ndarray
+) -> None:
+    """Fill the ``classes`` of ``NodeCounts`` from the rows' one-byte ``codes`` for each candidate.
+
+    A row's cell is twice its node's position plus its label. In large nodes, one pass counts the
+    combinations of several candidates' codes, and each candidate's counts are sums of those.
+    """
+    _, nodes, _, levels = classes.shape
+    room = min(256, len(cells) // (2 * nodes * _ROWS_PER_JOINT_COUNT))
+    together, weights = 1 + (levels**2 <= room) + (levels**3 <= room), draws.astype(float)
+    starts, size = cells * levels**together, 2 * nodes * levels**together
+    for first in range(0, len(codes), together):
+        members = codes[first : first + together]
+        joint = reduce(lambda high, low: high * levels + low, members[::-1])
+        counts = np.bincount(starts + joint, weights, size)
+        for digit in range(len(members)):
+            by_digit = counts.reshape(nodes, 2, -1, levels, levels**digit)
+            classes[first + digit] = np.einsum("nchld->ncl", by_digit)
+
+
 def best_splits(counts: NodeCounts) -> BestSplits:
     """Try every cut of every candidate that leaves draws on both sides; the first best one wins."""
-    _, nodes, _, levels = counts.classes.shape
-    through = np.ascontiguousarray(counts.classes.transpose(2, 0, 3, 1), float).cumsum(axis=2)
+    step = max(_COUNTS_PER_STEP // counts.classes[:, 0].size, 1)
+    starts = range(0, len(counts.all_rows), step)
+    *choices, sides = zip(*(_best_splits(counts.classes[:, at : at + step]) for at in starts))
+    return BestSplits(*map(np.concatenate, choices), np.concatenate(sides, axis=1))
+
+
+def _best_splits(classes: np.ndarray) -> BestSplits:
+    _, nodes, _, levels = classes.shape
+    through = np.array(classes.transpose(2, 0, 3, 1), float, order="C")
+    for level in range(1, levels):
+        through[:, :, level] += through[:, :, level - 1]
     left = through[:, :, :-1]
     right = through[:, :, -1:] - left
-    purity = (_purity(left) + _purity(right)).reshape(-1, nodes)
+    purity = np.fmax(_purity(left) + _purity(right), -1).reshape(-1, nodes)
     best, node = purity.argmax(axis=0), np.arange(nodes)
     candidate, cut = np.divmod(best, levels - 1)
     sides = np.stack([side[:, candidate, cut, node] for side in (left, right)], axis=2)
@@ -54,7 +91,7 @@ def bad_share(draws: np.ndarray) -> np.ndarray:
 
 
 def _purity(draws: np.ndarray) -> np.ndarray:
-    """A side's term in the sum that the split of least Gini impurity maximises."""
+    """A side's term in the sum that the split of least Gini impurity maximises; NaN if empty."""
     good, bad = draws
-    size = good + bad
-    return np.where(size > 0, bad * bad / np.maximum(size, 1), -np.inf)
+    with np.errstate(invalid="ignore"):
+        return bad * bad / (good + bad)

@@ -6,19 +6,24 @@ does a task that is run again.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from riskweave.models.gini import NodeCounts, bad_share, best_splits
+from riskweave.models.node_rows import ROWS_PER_SPAN, NodeRows, Sample
 from riskweave.models.trees import ForestShape, Splits, as_votes
 
 _FEATURE_ORDERS = 1 << 10
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 # How often a row is drawn into a bootstrap sample, for each of 2^16 equally likely hashes.
 _DRAWS = _POISSON_CDF.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+_HIGHEST_CODE = np.uint8(255)
+
+# The tests that lead to a node: each a feature, its last code that goes left, and the side taken.
+Route = tuple[tuple[int, int, int], ...]
 
 
 def record_type(width: int) -> np.dtype:
@@ -41,7 +46,10 @@ class Rules:
     def __init__(self, shapes: Sequence[ForestShape], width: int, levels: int, seed: int):
         self.width, self.levels, self.seed = width, levels, seed
         self.candidates_per_split = math.isqrt(width)
-        self.feature_orders = _mix(np.arange(_FEATURE_ORDERS)[:, None], np.arange(width)).argsort()
+        orders = _mix(np.arange(_FEATURE_ORDERS)[:, None], np.arange(width)).argsort()
+        # A node's last attempt may run past the end of its order, and then starts it again.
+        self.feature_orders = np.hstack([orders, orders[:, : self.candidates_per_split]])
+        self._draws_by_hash: dict[int, np.ndarray] = {}
 
         depths, smallest_splits, self.tree_counts = np.array(shapes).T
         self.largest = ForestShape(depths.max(), smallest_splits.min(), self.tree_counts.max())
@@ -56,29 +64,22 @@ class Rules:
         """Each tree's position in its own forest, which is what seeds its draws."""
         return trees % self.largest.n_estimators
 
-    def draws(self, records: np.ndarray, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def draws(
+        self, hashes: np.ndarray, folds: np.ndarray, trees: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per tree and row, how often the row is drawn, and whether its fold is left out."""
-        is_left_out = records["fold"] == self.left_out(trees[:, None])
-        luck = _mix(records["hash"], self.rank(trees[:, None])) >> 48
-        return _DRAWS.take(luck.view(np.intp)) * ~is_left_out, is_left_out
+        ranks = self.rank(trees).tolist()
+        for rank in set(ranks) - self._draws_by_hash.keys():
+            luck = _mix(np.arange(len(_DRAWS)), rank) >> 48
+            self._draws_by_hash[rank] = _DRAWS.take(luck.view(np.intp))
+        drawn = {rank: self._draws_by_hash[rank].take(hashes) for rank in set(ranks)}
+        is_left_out = np.ascontiguousarray(folds) == self.left_out(trees[:, None]).astype(np.int16)
+        return np.stack([drawn[rank] for rank in ranks]) * ~is_left_out, is_left_out
 
     def may_split(self, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Per node and limit, the largest shape's first, whether the node may have children."""
-        depths, smallest_splits = np.array(self.limits).T
-        return (numbers[:, None] >> depths == 0) & (rows[:, None] >= smallest_splits)
-
-
-class Sample(NamedTuple):
-    """Rows on their way through trees: the ``node`` each has reached, and how often it counts."""
-
-    node: np.ndarray
-    row: np.ndarray
-    label: np.ndarray
-    draws: np.ndarray
-
-    def only(self, is_kept: np.ndarray) -> "Sample":
-        kept = np.flatnonzero(is_kept)
-        return Sample(*(column.take(kept) for column in self))
+        depths, smallest_splits = np.array(self.limits).T[:, :, None]
+        return ((numbers >> depths == 0) & (rows >= smallest_splits)).T
 
 
 class Growth:
@@ -86,11 +87,12 @@ class Growth:
 
     Nodes are numbered as in a heap: a root is 1, and node n has children 2n and 2n + 1. ``shares``
     holds what a walk that ends at a node yields under each limit. ``open`` lists the nodes that are
-    still to be decided, by tree, and ``pending`` those that are left for another task to grow.
+    still to be decided, and ``pending`` those that are left for another task to grow.
     """
 
     def __init__(self, rules: Rules, tree: np.ndarray, number: np.ndarray, shares: np.ndarray):
-        self.rules, self.tree, self.number, self.shares = rules, tree, number, shares
+        self.rules = rules
+        self.tree, self.number, self.shares = tree.copy(), number.copy(), shares.copy()
         self.tops = self.open = np.arange(len(tree))
         self.pending = np.arange(0)
         self.splits = _leaves(self.tops)
@@ -106,10 +108,11 @@ class Growth:
         return Growth(self.rules, self.tree[nodes], self.number[nodes], self.shares[nodes])
 
     def sample(self, records: np.ndarray, tops: np.ndarray) -> Sample:
-        """The bootstrap samples of the trees of ``tops``, and with no draws their left-out rows."""
-        draws, is_left_out = self.rules.draws(records, self.tree[tops])
-        top, row = np.nonzero((draws > 0) | is_left_out)
-        return Sample(tops[top], row, records["label"][row], draws[top, row].astype(float))
+        """The bootstrap samples of the trees of ``tops``."""
+        draws, _ = self.rules.draws(records["hash"], records["fold"], self.tree[tops])
+        rows = [np.flatnonzero(line > 0) for line in draws]
+        row, drawn = np.concatenate(rows), np.concatenate(list(map(np.take, draws, rows)))
+        return Sample(np.array(list(map(len, rows))), row, records["label"][row], drawn)
 
     def places(self, nodes: np.ndarray) -> np.ndarray:
         """For every node its position among ``nodes``, or -1."""
@@ -117,22 +120,28 @@ class Growth:
         places[nodes] = np.arange(len(nodes))
         return places
 
-    def count(self, nodes: np.ndarray, codes: np.ndarray, sample: Sample) -> NodeCounts:
-        """Count a sample whose rows are all at one of ``nodes``."""
-        places, levels = self.places(nodes).take(sample.node), self.rules.levels
-        cells, starts = (2 * places + sample.label) * levels, sample.row * codes.shape[1]
-
-        def draws_by_code(features: np.ndarray) -> np.ndarray:
-            code = codes.take(starts + features.take(places))
-            draws = np.bincount(cells + code, sample.draws, len(nodes) * 2 * levels)
-            return draws.reshape(len(nodes), 2, levels)
-
-        rows = np.bincount(2 * places + (sample.draws > 0), minlength=2 * len(nodes)).reshape(-1, 2)
-        classes = np.stack([draws_by_code(features) for features in self._candidates(nodes)])
-        return NodeCounts(classes, drawn_rows=rows[:, 1], all_rows=rows[:, 0] + rows[:, 1])
+    def routes(self, nodes: np.ndarray) -> dict[Route, np.ndarray]:
+        """The ``nodes`` by the route that leads to them, each route's in the order of the trees."""
+        features, cuts, children = (column.tolist() for column in self.splits)
+        route_of: list[Route] = [()] * len(features)
+        for node, pair in enumerate(children):
+            for side, child in enumerate(pair if pair[0] != node else ()):
+                route_of[child] = (*route_of[node], (features[node], cuts[node], side))
+        members = defaultdict(list)
+        for node in nodes[self.tree[nodes].argsort(kind="stable")].tolist():
+            members[tuple(sorted(route_of[node]))].append(node)
+        return {route: np.array(found) for route, found in members.items()}
+
+    def candidates(self, nodes: np.ndarray) -> np.ndarray:
+        """One column per node: the features that it tries next, in a random order of its own."""
+        rules, count = self.rules, self.rules.candidates_per_split
+        luck = _mix(_mix(rules.rank(self.tree[nodes]), rules.seed), self.number[nodes])
+        orders = (luck % _FEATURE_ORDERS).view(np.intp) * rules.feature_orders.shape[1]
+        firsts = orders + self._attempts[nodes] * count
+        return rules.feature_orders.take(firsts + np.arange(count)[:, None])
 
-    def split(self, counts: NodeCounts, hand_over: int = 0) -> None:
-        """Decide the first open nodes, given their ``counts``.
+    def split(self, candidates: np.ndarray, counts: NodeCounts, hand_over: int = 0) -> None:
+        """Decide the first open nodes, given the ``counts`` of their ``candidates``.
 
         A node whose candidates are all constant stays open, to try others. A node with at most
         ``hand_over`` rows becomes pending, or if it is a root, its children do.
@@ -150,7 +159,7 @@ class Growth:
         own_shares, parent_shares = bad_share(sides)[:, :, None], self.shares[parents, None]
         children = self._add_children(
             parents,
-            feature=self._candidates(nodes)[best.candidate[chosen], chosen],
+            feature=candidates[best.candidate[chosen], chosen],
             cut=best.cut[chosen],
             shares=np.where(may_split[chosen, None], own_shares, parent_shares),
         )
@@ -166,27 +175,38 @@ class Growth:
 
     def finish(self, records: np.ndarray) -> "Growth":
         """Grow to the end on ``records``, which are all the rows that reach the tops."""
-        codes = np.ascontiguousarray(records["codes"])
-        sample = self.sample(records, self.tops)
-        sample = sample.only(sample.draws > 0)
-        while len(self.open):
-            self.split(self.count(self.open, codes, sample))
-            reached = self.splits.step(codes, sample.row, sample.node)
-            sample = sample._replace(node=reached).only(self.places(self.open).take(reached) >= 0)
+        rows = NodeRows(records["codes"], self.sample(records, self.tops))
+        while len(nodes := self.open):
+            candidates = self.candidates(nodes)
+            self.split(candidates, rows.count(candidates, self.rules.levels))
+            features, cuts, children = (column.take(nodes, axis=0) for column in self.splits)
+            # A node that tries again is its own child, and its rows must stay on one side.
+            cuts[children[:, 0] == nodes] = _HIGHEST_CODE
+            is_open = np.zeros(len(self.tree), bool)
+            is_open[self.open] = True
+            self.open = rows.descend(features, cuts, np.where(is_open[children], children, -1))
         return self
 
-    def held_out_votes(self, records: np.ndarray) -> np.ndarray:
-        """Per row and shape, the votes of the trees that left the row out."""
-        rules, codes = self.rules, np.ascontiguousarray(records["codes"])
-        node_votes = as_votes(self.shares)
-        node_votes[self.pending] = 0
-        votes = np.zeros((len(records), len(rules.tree_counts)), np.int64)
-        for top, tree in zip(self.tops, self.tree):
-            rows = np.flatnonzero(records["fold"] == rules.left_out(tree))
-            by_limit = node_votes.take(self.splits.walk(codes, rows, top), axis=0)
-            is_in_shape = rules.rank(tree) < rules.tree_counts
-            votes[rows] += by_limit[:, rules.limit_of_shape] * is_in_shape
-        return votes
+    def add_votes(self, top: int, codes: np.ndarray, votes: np.ndarray) -> None:
+        """Add what the branch at ``top`` says of rows of ``codes`` to their ``votes`` by shape."""
+        rules = self.rules
+        is_in_shape = rules.rank(self.tree[top]) < rules.tree_counts
+        is_pending = np.zeros(len(self.tree), bool)
+        is_pending[self.pending] = True
+        for start in range(0, len(codes), ROWS_PER_SPAN):
+            span = slice(start, start + ROWS_PER_SPAN)
+            ends = self.splits.walk(codes[span], np.arange(len(codes[span])), top)
+            if not is_pending[ends].all():
+                by_limit = as_votes(self.shares.take(ends, axis=0))
+                by_limit[is_pending[ends]] = 0
+                for shape in np.flatnonzero(is_in_shape):
+                    votes[shape, span] += by_limit[:, rules.limit_of_shape[shape]]
+
+    def voters(self) -> np.ndarray:
+        """The tops below which a walk may end at a node that is not pending."""
+        is_final = self.splits.children[:, 0] == np.arange(len(self.tree))
+        is_final[self.pending] = False
+        return self.tops[np.isin(self.tree[self.tops], self.tree[is_final])]
 
     def to_table(self) -> pa.Table:
         """The decided nodes, each test as a feature's ``slot`` and the last code that goes left."""
@@ -200,13 +220,6 @@ class Growth:
         }
         return pa.table(nodes).filter(self.places(self.pending) < 0)
 
-    def _candidates(self, nodes: np.ndarray) -> np.ndarray:
-        """One column per node: the features that it tries next, in a random order of its own."""
-        rules, count = self.rules, self.rules.candidates_per_split
-        luck = _mix(_mix(rules.rank(self.tree[nodes]), rules.seed), self.number[nodes])
-        turns = self._attempts[nodes] * count + np.arange(count)[:, None]
-        return rules.feature_orders[luck % _FEATURE_ORDERS, turns % rules.width]
-
     def _add_children(
         self, parents: np.ndarray, feature: np.ndarray, cut: np.ndarray, shares: np.ndarray
     ) -> np.ndarray:
@@ -215,14 +228,24 @@ class Growth:
         for column, values in zip(self.splits, (feature, cut, children.reshape(-1, 2))):
             column[parents] = values
         numbers = 2 * self.number[parents, None] + [0, 1]
-        self.splits = Splits(*map(np.concatenate, zip(self.splits, _leaves(children))))
-        self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
-        self.number = np.concatenate([self.number, numbers.ravel()])
-        self.shares = np.concatenate([self.shares, shares.reshape(-1, len(self.rules.limits))])
-        self._attempts = np.concatenate([self._attempts, np.zeros_like(children)])
+        self.splits = Splits(*map(_extended, self.splits, _leaves(children)))
+        self.tree = _extended(self.tree, self.tree[parents].repeat(2))
+        self.number = _extended(self.number, numbers.ravel())
+        self.shares = _extended(self.shares, shares.reshape(-1, len(self.rules.limits)))
+        self._attempts = _extended(self._attempts, np.zeros_like(children))
         return children.reshape(-1, 2)
 
 
+def _extended(array: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Append to an ``array`` that owns its memory or came from here, leaving room for next time."""
+    size, room = len(array) + len(more), array.base
+    if room is None or len(room) < size:
+        room = np.empty((size * 3 // 2, *array.shape[1:]), array.dtype)
+        room[: len(array)] = array
+    room[len(array) : size] = more
+    return room[:size]
+
+
 def _mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     """Output number ``salt`` of the SplitMix64 streams (Steele et al., 2014) that ``keys`` seed."""
     x = keys.astype(np.uint64) + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
