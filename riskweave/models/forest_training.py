@@ -15,6 +15,7 @@ and its rows are never gathered.
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -36,6 +37,8 @@ from riskweave.schemas import LABEL, SEED
 log = logging.getLogger(__name__)
 
 ROWS_PER_BRANCH = 1_000_000
+# How many of its stored rows a task unpacks at once, whatever the size of its partition.
+ROWS_PER_READ = 120_000
 MAX_LEVELS = 256
 MAX_DEPTH = 62
 MAX_COUNTS_PER_PASS = 2_000_000
@@ -100,7 +103,7 @@ class ForestTrainer:
         def votes_in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grown = shared()
             voters = grown.voters()
-            for records in (_unpack(batch, grown.rules.width) for batch in batches):
+            for records in _read(batches, grown.rules.width):
                 for fold in range(1, folds + 1):
                     tops = voters[grown.rules.left_out(grown.tree[voters]) == fold]
                     yield _fold_votes(grown.rules, ((grown, top) for top in tops), records, fold)
@@ -137,7 +140,7 @@ class ForestTrainer:
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             above, members = shared()
-            for records in (_unpack(batch, above.rules.width) for batch in batches):
+            for records in _read(batches, above.rules.width):
                 yield from _parcels(above, members, records)
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +191,22 @@ def _compress(records: np.ndarray) -> bytes:
 
 
 def _unpack(blocks: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    record = record_type(width)
-    columns = [
-        np.frombuffer(pa.decompress(packed, size * record.itemsize, "zstd"), "u1").reshape(-1, size)
-        for size, packed in zip(blocks["size"].to_pylist(), blocks["records"].to_pylist())
-    ]
-    return np.frombuffer(np.hstack(columns).T.tobytes(), record)
+    sizes = blocks["size"].to_numpy()
+    records = np.empty(sizes.sum(), record_type(width))
+    rows = records.view(np.uint8).reshape(len(records), records.itemsize)
+    for part, packed in zip(np.split(rows, sizes.cumsum()), blocks["records"]):
+        columns = pa.decompress(packed.as_buffer(), part.size, "zstd", asbytes=True)
+        part[:] = np.frombuffer(columns, np.uint8).reshape(part.shape[::-1]).T
+    return records
+
+
+def _read(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The records in ``batches`` of blocks, about ``ROWS_PER_READ`` at a time."""
+    for batch in batches:
+        reads = (batch["size"].to_numpy().cumsum() - 1) // ROWS_PER_READ
+        _, firsts = np.unique(reads, return_index=True)
+        for first, end in pairwise([*firsts.tolist(), len(batch)]):
+            yield _unpack(batch[first:end], width)
 
 
 def _in_steps(tops: np.ndarray, rows: int) -> list[np.ndarray]:
@@ -206,7 +219,9 @@ def _count_in_crown(blocks: DataFrame, crown: Growth, nodes: np.ndarray) -> Node
 
     def count(batch: pa.RecordBatch) -> NodeCounts:
         growth, wanted, routes = shared()
-        return _count_on_routes(growth, wanted, routes, _unpack(batch, growth.rules.width))
+        parts = _read([batch], growth.rules.width)
+        counts = (_count_on_routes(growth, wanted, routes, records) for records in parts)
+        return reduce(lambda total, more: NodeCounts(*map(np.add, total, more)), counts)
 
     return NodeCounts(*sum_over_batches(blocks, count))
 
