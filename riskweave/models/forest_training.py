@@ -36,7 +36,8 @@ from riskweave.schemas import LABEL, SEED
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_BRANCH = 1_000_000
+# This bounds the memory of a worker. It has no effect on the trees.
+ROWS_PER_BRANCH = 400_000
 # How many of its stored rows a task unpacks at once, whatever the size of its partition.
 ROWS_PER_READ = 120_000
 MAX_LEVELS = 256

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from riskweave.models import forest_training
-from riskweave.models.tree_growth import record_type
+from riskweave.models.tree_growth import Growth, Rules, record_type
+from riskweave.models.trees import ForestShape
 
 _WIDTH = 36
 
@@ -41,3 +42,9 @@ def test_a_large_partition_is_read_whole_but_not_at_once():
 
     assert _peak_bytes(read) < len(blocks) * block.nbytes / 5
     assert sum(sizes) == len(blocks) * len(block)
+
+
+def test_the_largest_branch_grows_in_little_memory():
+    growth = Growth.of_trees(Rules([ForestShape(8)], _WIDTH, levels=5, seed=0), np.arange(1))
+    assert _peak_bytes(lambda: growth.finish(_records(forest_training.ROWS_PER_BRANCH))) < 64 << 20
+    assert len(growth.tree) > 50
