@@ -21,9 +21,13 @@ MAX_FREQUENT_VALUES = 100_000
 
 
 def category_values(transactions: DataFrame, *keep: str) -> DataFrame:
-    """One row per transaction and non-null category column: ``column_name`` and ``category``."""
-    as_text = [F.expr(f"string({column}) AS {column}") for column in CATEGORY_COLUMNS]
-    values = transactions.unpivot(list(keep), as_text, "column_name", "category")
+    """One row per transaction and non-null category column: ``column_name`` and ``category``.
+
+    Unlike ``unpivot``, this lets Spark remember how the rows are partitioned.
+    """
+    pairs = ", ".join(f"'{column}', string({column})" for column in CATEGORY_COLUMNS)
+    stacked = f"stack({len(CATEGORY_COLUMNS)}, {pairs}) AS (column_name, category)"
+    values = transactions.select(*keep, F.expr(stacked))
     return values.where("category IS NOT NULL")
 
 

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.execution import aggregate, materialize, small_frame
+from riskweave.execution import aggregate, broadcast_if_small, materialize, small_frame, task_count
 from riskweave.functions.numbers import sum_or_zero
 from riskweave.operators import rfm
 from riskweave.operators.categories import category_values
@@ -23,6 +23,7 @@ from riskweave.sources.releases import Release, current_folder, publish
 from riskweave.sources.tables import SAVED_CENTRES, read_transactions
 
 SWEPT_COUNTS = range(2, 7)
+TRANSACTIONS_PER_TASK = 250_000
 
 
 def proxy_risk_labels(
@@ -92,26 +93,34 @@ def risk_label_migration(spark: SparkSession, source: str, model: str | None = N
 def risk_share_by_category(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Show which providers, products, channels and pricing strategies draw high-risk customers.
 
-    Transactions are summed per customer and category before they meet the labels, so a customer
-    with many rows is no hot key in the join, and counting rows counts distinct customers.
+    Each task sums a bounded number of transactions per customer and category, so its memory does
+    not grow with the table. Only a customer who fills several tasks keeps their id beyond that, to
+    be counted once.
     """
-    transactions = read_transactions(spark, source)
-    labels = assign_saved_clusters(spark, source, model).select("customer_id", LABEL)
+    customers = label_by_saved_segments(_customers(spark, source), model or source)
+    labelled = _dealt_by_customer(read_transactions(spark, source), customers)
+    owner, value = ("customer_id", "part", "parts", LABEL), ("column_name", "category")
     usage = aggregate(
-        category_values(transactions, "customer_id", "txn_value", "fraud_result"),
-        ["customer_id", "column_name", "category"],
+        category_values(labelled, *owner, "txn_value", "fraud_result"),
+        [*owner, *value],
         uses="count(*)",
         spent="sum(txn_value)",
         frauds="sum(fraud_result)",
         checked="count(fraud_result)",
     )
+    pooled = aggregate(
+        usage.selectExpr("*", "if(parts > 1, customer_id, NULL) AS divided_id"),
+        ["divided_id", LABEL, *value],
+        users="if(divided_id IS NULL, count(*), 1)",
+        **{name: f"sum({name})" for name in ("uses", "spent", "frauds", "checked")},
+    )
     return aggregate(
-        usage.join(labels, "customer_id"),
-        ["column_name", "category"],
+        pooled,
+        value,
         transactions="sum(uses)",
-        customers="count(*)",
-        high_risk_customers=f"sum({LABEL})",
-        high_risk_share=f"avg({LABEL})",
+        customers="sum(users)",
+        high_risk_customers=f"sum(users * {LABEL})",
+        high_risk_share=f"sum(users * {LABEL}) / sum(users)",
         value_sum=sum_or_zero("spent"),
         fraud_rate="try_divide(sum(frauds), sum(checked))",
     )
@@ -140,5 +149,25 @@ def label_by_new_segments(
     return labelled.withColumn("cluster_no", F.expr("int(cluster_id)"))
 
 
+def _dealt_by_customer(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """The transactions of stored ``customers`` with their label, partitioned by id and ``part``.
+
+    A customer's rows are divided into as many ``parts`` as it takes for each to fit a task.
+    """
+    parts = f"ceil(frequency / {TRANSACTIONS_PER_TASK}) AS parts"
+    labels, keys = customers.selectExpr("customer_id", LABEL, parts), ["customer_id", "part"]
+    rows, divided = customers.selectExpr(
+        sum_or_zero("frequency"), f"count_if(frequency > {TRANSACTIONS_PER_TASK})"
+    ).first()
+    tasks = task_count(customers.sparkSession, rows, TRANSACTIONS_PER_TASK)
+
+    busy = broadcast_if_small(labels.where("parts > 1").drop(LABEL), divided)
+    part = F.expr("pmod(xxhash64(transaction_id, start_time), coalesce(parts, 1))")
+    dealt = transactions.join(busy, "customer_id", "left").withColumn("part", part).drop("parts")
+    copies = labels.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+    copies = copies.repartition(tasks, *keys).hint("shuffle_hash")
+    return dealt.repartition(tasks, *keys).join(copies, keys)
+
+
 def _customers(spark: SparkSession, source: str) -> DataFrame:
     return rfm.dated_customers(read_transactions(spark, source))
