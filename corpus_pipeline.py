@@ -3,12 +3,23 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. An empty input gives an empty
 output; the operators in ``riskweave.llm`` say what becomes of nulls, ties and repeated rows.
+
+The stages that send texts to Python limit the session's Arrow batches, unless it has its own limit.
+``run`` takes that back when it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.corpus import DOCUMENTS, WORD, stored, tokenizer_definition
+from riskweave.execution import default_settings
+from riskweave.llm.corpus import (
+    DOCUMENTS,
+    SMALL_BATCHES,
+    WORD,
+    stored,
+    tokenizer_definition,
+    use_small_batches,
+)
 from riskweave.llm.jaccard_join import keep_one_per_component
 from riskweave.llm.language_id import LanguageModel, keep_identified
 from riskweave.llm.line_dedup import LineIndex
@@ -22,11 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go. If no document has a label, all go.
     """
+    use_small_batches(spark)
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each repeated line in its first document. One that thereby loses all words goes."""
+    use_small_batches(spark)
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cleaned = LineIndex(spark).insert_and_clean(rows)
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
@@ -37,6 +50,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents linked by 80% of their five-word shingles."""
+    use_small_batches(spark)
     return keep_one_per_component(docs, width=5, threshold=0.8)
 
 
@@ -47,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their token ids and their places in sequences of 2,048."""
+    use_small_batches(spark)
     pieces = pack(docs, tokenizer_definition(WORD_TOKENIZER), capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -63,6 +78,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result in the shared folder."""
     docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with default_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
     return docs

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 from riskweave.llm.corpus import DOCUMENTS, stored
 from tests.llm.corpora import documents, frame, words
@@ -34,5 +36,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_rows):
     assert Counter(pieces.select("doc_id").collect()) == Counter(docs.select("doc_id").collect())
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    docs = session.range(1500, numPartitions=1).selectExpr(
+        "id AS doc_id", "repeat('word ', 4000) AS text", "string(NULL) AS lang"
+    )
+    corpus_pipeline.keep_known_languages(session, docs, "unused")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    found = [row.size for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000
+    assert max(found) < 8 << 20
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(tmp_path, DOCUMENTS, [])).collect() == []
