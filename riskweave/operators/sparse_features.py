Count common categories in the same shuffle as the totals

Symptom: scale_later_transactions wrote and read 363 MB of shuffle for 0.065 GB of input.
Evidence: SparseFeatures.of sent one row per customer and category value through a shuffle (110 MB for the fitted transactions), shuffled them again as lists (45 MB) and joined them to the totals (41 MB).
Fix: The 64 most used values, found anew in each run, get a counter each in the aggregation of the totals. Only values beyond those are still counted in rows and joined, so the vocabulary may have any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1605 -> 1276 s, shuffle 3.07 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.61 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 671 -> 319 MB; at 6 GB of input CPU 6582 -> 4712 s, shuffle 19.36 -> 5.77 GB, spill 9.90 -> 0.00 GB, read 3.82 -> 3.65 GB, longest task 108 -> 114 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1464 -> 1158 s, shuffle 2.91 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.60 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 638 -> 319 MB.

@@ -23,14 +23,17 @@ from riskweave.execution import (
 )
 from riskweave.functions.constants import constant
 from riskweave.operators.categories import VOCABULARY_ORDER, category_values, with_vocabulary_order
-from riskweave.operators.customer_totals import ACTIVITY_COLUMNS, STATISTICS, totals_by
-from riskweave.operators.feature_set import FeatureSet, computed_array
+from riskweave.operators.customer_totals import ACTIVITY_COLUMNS, STATISTICS, Category, totals_by
+from riskweave.operators.feature_set import FeatureSet, computed_array, feature_array
 from riskweave.operators.running_totals import ranked
 
 FEATURES_PER_PAGE = 1_000
+# With the totals, this many counters stay within the 100 fields of whole-stage code generation.
+MAX_COUNTERS = 64
 
 _STATISTIC_NAMES = constant(list(STATISTICS), "array<string>")
 _ENTRIES = f"map_concat(map_from_arrays({_STATISTIC_NAMES}, features), counts)"
+_FEATURE = "concat(column_name, '_', category) AS feature"
 
 
 @dataclass(frozen=True)
@@ -44,23 +47,31 @@ class SparseFeatures:
 
     @classmethod
     def of(cls, transactions: DataFrame) -> "SparseFeatures":
-        """Two scans of different columns, each combined per customer before it is shuffled."""
+        """Combine the transactions per customer before they are shuffled.
+
+        The most used category values get a counter each among the totals, and so add no row to the
+        shuffle. Any others are counted in rows of their own and joined.
+        """
         # A null-safe join would shuffle both sides again, so the key is spelled without nulls.
         key = ["customer_id", "is_known"]
         keyed = transactions.withColumn("is_known", F.isnotnull("customer_id"))
         keyed = keyed.fillna("", ["customer_id"])
         values = category_values(keyed, *key)
-        uses = aggregate(values, [*key, "column_name", "category"], uses="count(*)")
-        entry = "struct(concat(column_name, '_', category), double(uses))"
-        counts = aggregate(uses, key, counts=f"map_from_entries(collect_list({entry}))")
-        both = totals_by(keyed, key).join(counts, key, "left")
-        rows = both.selectExpr(
+        common, has_others = _most_used(values)
+        counters = {f"count_{at}": category for at, category in enumerate(common.values())}
+        totals = totals_by(keyed, key, **counters)
+        names, uses = constant(list(common), "array<string>"), feature_array(counters)
+        counts = f"map_filter(map_from_arrays({names}, {uses}), (_, uses) -> uses > 0)"
+        if has_others:
+            totals = totals.join(_other_counts(values, key, list(common)), key, "left")
+            counts = f"map_concat({counts}, coalesce(other_counts, map()))"
+        rows = use_all_cores(totals, derived_from=transactions).selectExpr(
             "if(is_known, customer_id, NULL) AS customer_id",
             *ACTIVITY_COLUMNS,
             f"{computed_array(STATISTICS.values())} AS features",
-            "coalesce(counts, map()) AS counts",
+            f"{counts} AS counts",
         )
-        return cls(materialize(use_all_cores(rows, derived_from=transactions)))
+        return cls(materialize(rows))
 
     @property
     def statistics(self) -> FeatureSet:
@@ -142,3 +153,21 @@ def with_counts(statistics: FeatureSet, categories: Sequence[str]) -> FeatureSet
     values = f"concat(slice(features, 1, {len(leading)}), {counts}, slice(features, -1, 1))"
     rows = statistics.with_values(values).rows.drop("counts")
     return FeatureSet(rows, (*leading, *categories, last))
+
+
+def _most_used(values: DataFrame) -> tuple[dict[str, Category], bool]:
+    """The category ``values`` that get a counter, by feature name, and whether there are others."""
+    uses = aggregate(values, ["column_name", "category"], uses="count(*)")
+    # Bytes that are not UTF-8 would not come back from Python as they were.
+    named = uses.selectExpr("*", _FEATURE, "is_valid_utf8(category) AS is_text")
+    top = named.sort(F.desc("uses"), "feature").take(MAX_COUNTERS + 1)
+    common = {r.feature: (r.column_name, r.category) for r in top[:MAX_COUNTERS] if r.is_text}
+    return common, len(common) < len(top)
+
+
+def _other_counts(values: DataFrame, key: Sequence[str], counted: list[str]) -> DataFrame:
+    """Per ``key``, the map ``other_counts`` of the category ``values`` not yet ``counted``."""
+    others = values.selectExpr(*key, _FEATURE).where(~F.col("feature").isin(counted))
+    uses = aggregate(others, [*key, "feature"], uses="double(count(*))")
+    by_feature = "map_from_entries(collect_list(struct(feature, uses)))"
+    return aggregate(uses, key, other_counts=by_feature)

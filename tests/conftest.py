@@ -100,6 +100,7 @@ def tiny_limits(monkeypatch, many_partitions):
         "operators.quantiles.MAX_ROWS_BY_VALUE": 1,
         "operators.quantiles.PARTS_PER_CELL": 4,
         "operators.sparse_features.FEATURES_PER_PAGE": 5,
+        "operators.sparse_features.MAX_COUNTERS": 3,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"riskweave.{name}", value)
