Build each customer's map of z-scores within their row

Symptom: customer_features_scaled spills to disk on large inputs while it stores one row of z-scores per customer.
Evidence: 120,204 customers were exploded into 9.5 million cells and regrouped with collect_list, which sorts all cells of a task and shuffled 130 MB, although each customer already had one row.
Fix: Each row meets the scaler as one broadcast map and is scaled in place, in scale_later_transactions too. A scaler beyond the existing broadcast limit still takes the regrouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 536 s, shuffle 3.23 -> 0.64 GB, spill 1.74 -> 0.00 GB, read 0.47 -> 0.44 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 671 -> 319 MB; at 6 GB of input CPU 5070 -> 2094 s, shuffle 20.21 -> 4.55 GB, spill 19.33 -> 0.00 GB, read 2.84 -> 2.66 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 930 -> 587 s, shuffle 3.02 -> 0.60 GB, spill 1.75 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 319 MB.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.execution import aggregate
 from riskweave.functions.numbers import is_finite
@@ -19,9 +20,14 @@ def _differ(high: str, low: str) -> str:
     return f"abs({high} - {low}) > 1e-12 + 1e-14 * abs({high})"
 
 
-# The z-score of a ``value`` beside its feature's row of ``scaler_statistics``. A feature that was
-# constant in the fit is divided by 1.
-Z_SCORE = f"if(std > 0, (value - mean) / std, if({_differ('value', 'mean')}, value - mean, 0D))"
+def _z_score(value: str, mean: str, std: str) -> str:
+    """SQL for a z-score. A feature that was constant in the fit is divided by 1."""
+    gap = f"({value} - {mean})"
+    return f"if({std} > 0, {gap} / {std}, if({_differ(value, mean)}, {gap}, 0D))"
+
+
+# The z-score of a ``value`` beside its feature's row of ``scaler_statistics``.
+Z_SCORE = _z_score("value", "mean", "std")
 
 
 def scaler_statistics(features: SparseFeatures) -> DataFrame:
@@ -44,6 +50,20 @@ def scaler_statistics(features: SparseFeatures) -> DataFrame:
     )
 
 
+def z_score_maps(features: SparseFeatures, scaler: DataFrame) -> DataFrame:
+    """Each customer's map ``z`` of all features in a ``scaler`` that is small enough to broadcast.
+
+    The map is built within the customer's row, so nothing is sorted or shuffled for it. As in
+    ``with_zeros``, an absent value or NaN counts as 0, and features without a scale are left out.
+    """
+    by_feature = "map_from_entries(collect_list(struct(feature, struct(mean, std))))"
+    scales = F.broadcast(aggregate(scaler, [], scales=by_feature))
+    z = _z_score("nanvl(coalesce(value, 0D), 0D)", "scale.mean", "scale.std")
+    scored = f"map_zip_with(scales, entries, (_, scale, value) -> if(scale IS NULL, NULL, {z}))"
+    fitted = f"map_filter({scored}, (_, z) -> z IS NOT NULL)"
+    return features.as_maps().crossJoin(scales).selectExpr("customer_id", f"{fitted} AS z")
+
+
 class Scale(NamedTuple):
     """A feature's mean and population deviation, which is 0 for a constant."""
 

@@ -90,6 +90,10 @@ class SparseFeatures:
         entries = self.rows.selectExpr("customer_id", f"explode({_ENTRIES}) AS (feature, value)")
         return entries.withColumn("value", F.expr("if(customer_id IS NULL, NULL, value)"))
 
+    def as_maps(self) -> DataFrame:
+        """Each customer's statistics and counts but zero, as one map of ``entries`` by feature."""
+        return self.statistics.rows.selectExpr("customer_id", f"{_ENTRIES} AS entries")
+
     def dictionary(self) -> DataFrame:
         """Every ``feature`` and its ``feature_no``: statistics, category counts, then row count."""
         *leading, last = STATISTICS

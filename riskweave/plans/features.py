@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.execution import (
     aggregate,
     broadcast_if_small,
+    fits_broadcast,
     in_parallel,
     materialize,
     output_or_scratch,
@@ -14,7 +15,7 @@ from riskweave.operators import categories, customer_totals, export_records, rfm
 from riskweave.operators.customer_features import customer_features
 from riskweave.operators.feature_set import FeatureSet
 from riskweave.operators.requests import as_requests
-from riskweave.operators.scaling import Z_SCORE, Scaler, scaler_statistics
+from riskweave.operators.scaling import Z_SCORE, Scaler, scaler_statistics, z_score_maps
 from riskweave.operators.sparse_features import SparseFeatures
 from riskweave.schemas import REQUEST_FEATURES
 from riskweave.sources.releases import Release, current, publish
@@ -120,7 +121,7 @@ def customer_features_scaled(
         if not model:
             release.write("scaler", scaler_statistics(features))
         scaler = (current(spark, model) if model else release).read("scaler")
-        return _store_scaled(release, features.with_zeros(scaler)).drop("feature_value")
+        return _store_scaled_with_zeros(release, features, scaler).drop("feature_value")
 
 
 def scale_later_transactions(
@@ -142,9 +143,10 @@ def scale_later_transactions(
                 lambda: release.write("scaler", scaler_statistics(SparseFeatures.of(fitted))),
             )
     later = export_records.accepted(export_records.judge_lines(read_export_lines(spark, source)))
-    values = SparseFeatures.of(materialize(later)).with_zeros(current(spark, model).read("scaler"))
+    features = SparseFeatures.of(materialize(later))
+    scaler = current(spark, model).read("scaler")
     with publish(spark, f"{output}/features") as release:
-        return _store_scaled(release, values)
+        return _store_scaled_with_zeros(release, features, scaler)
 
 
 def customer_request_fields(
@@ -166,11 +168,25 @@ def store_scaled_sparsely(release: Release, features: SparseFeatures) -> None:
     _store_scaled(release, used.join(broadcast_if_small(scaler), "feature"))
 
 
-def _store_scaled(release: Release, values: DataFrame) -> DataFrame:
-    """Scale ``values`` that stand beside their scale; add a map per customer to ``release``."""
+def _store_scaled_with_zeros(
+    release: Release, features: SparseFeatures, scaler: DataFrame
+) -> DataFrame:
+    """Scale every feature of a stored ``scaler``; add a map per customer to ``release``."""
+    width = scaler.count()
+    maps = z_score_maps(features, scaler) if width and fits_broadcast(width) else None
+    return _store_scaled(release, features.with_zeros(scaler), maps)
+
+
+def _store_scaled(release: Release, values: DataFrame, maps: DataFrame | None = None) -> DataFrame:
+    """Scale ``values`` that stand beside their scale; add a map per customer to ``release``.
+
+    Unless these ``maps`` are given, they are gathered from the values, which takes a shuffle.
+    """
     scaled = values.selectExpr(
         "customer_id", "feature", "value AS feature_value", f"{Z_SCORE} AS z"
     )
-    by_feature = "map_from_entries(collect_list(struct(feature, z)))"
-    release.write("scaled_features", aggregate(scaled, ["customer_id"], z=by_feature))
+    if maps is None:
+        by_feature = "map_from_entries(collect_list(struct(feature, z)))"
+        maps = aggregate(scaled, ["customer_id"], z=by_feature)
+    release.write("scaled_features", maps)
     return scaled

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import sparse_features
 from riskweave.operators.sparse_features import SparseFeatures
+from riskweave.plans import features
 from riskweave.schemas import CATEGORY_COLUMNS
+from riskweave.sources.releases import Release, current
 from riskweave.sources.tables import TRANSACTIONS
 from tests.support import shuffled_rows, transaction, write_table
 
@@ -82,3 +84,46 @@ def test_categories_that_are_not_utf8_keep_their_own_counts(spark, tmp_path):
 
 def test_no_transactions_give_no_features(spark, empty_tables):
     assert SparseFeatures.of(TRANSACTIONS.read(spark, empty_tables)).values().count() == 0
+
+
+def test_scaled_rows_are_stored_without_regrouping_the_customers(spark, tmp_path, monkeypatch):
+    frames, write = {}, Release.write
+
+    def watched(release, name, frame):
+        frames[name] = frame
+        return write(release, name, frame)
+
+    monkeypatch.setattr(Release, "write", watched)
+    features.customer_features_scaled(spark, write_table(tmp_path, TRANSACTIONS, purchases()))
+    assert frames["scaled_features"].count() == CUSTOMERS
+    # The one row is the scaler's.
+    assert shuffled_rows(frames["scaled_features"]) <= 1
+
+
+@pytest.mark.parametrize("is_scaler_large", [False, True])
+def test_the_scaled_row_of_a_customer_holds_all_their_z_scores(
+    spark, tmp_path, request, is_scaler_large
+):
+    if is_scaler_large:
+        request.getfixturevalue("tiny_limits")
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+    fitted = [*odd_purchases(), transaction(1, "A", amount=3.0)]
+    later = [
+        *odd_purchases(),
+        transaction(1, "new", amount=float("nan"), txn_value=5.0, product_id="never seen"),
+        transaction(2, "rich", amount=float("inf"), provider_id="unowned"),
+    ]
+    source = write_table(tmp_path / "fitted", TRANSACTIONS, fitted)
+    width = features.feature_scaler_stats(spark, source, model).count()
+    source = write_table(tmp_path / "later", TRANSACTIONS, later)
+    cells = features.customer_features_scaled(spark, source, output, model).collect()
+    stored = current(spark, output).read("scaled_features").collect()
+    assert [len(row.z) for row in stored] == [width] * 6
+    assert {(row.customer_id, *cell) for row in stored for cell in row.z.items()} == set(cells)
+
+
+def test_an_empty_scaler_gives_no_scaled_rows(spark, empty_tables, odd_tables, tmp_path):
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+    features.feature_scaler_stats(spark, empty_tables, model)
+    assert features.customer_features_scaled(spark, odd_tables, output, model).count() == 0
+    assert current(spark, output).read("scaled_features").count() == 0
