@@ -32,6 +32,7 @@ def test_job_matches_its_statement(spark, request, name, tables):
         "customer_feature_table",
         "numeric_summary_by_category",
         "feature_correlations",
+        "processed_dataset_saved_clusters",
         "woe_table",
         "stratified_folds",
         "roc_auc_model_choice",

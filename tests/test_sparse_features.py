@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import sparse_features
 from riskweave.operators.sparse_features import SparseFeatures
-from riskweave.plans import features
+from riskweave.plans import evidence, features
 from riskweave.schemas import CATEGORY_COLUMNS
 from riskweave.sources.releases import Release, current
 from riskweave.sources.tables import TRANSACTIONS
@@ -127,3 +127,15 @@ def test_an_empty_scaler_gives_no_scaled_rows(spark, empty_tables, odd_tables, t
     features.feature_scaler_stats(spark, empty_tables, model)
     assert features.customer_features_scaled(spark, odd_tables, output, model).count() == 0
     assert current(spark, output).read("scaled_features").count() == 0
+
+
+def test_the_processed_table_shuffles_one_row_per_customer(spark, tiny_tables, monkeypatch):
+    moved, materialize = [], sparse_features.materialize
+
+    def watched(frame):
+        moved.append(shuffled_rows(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(sparse_features, "materialize", watched)
+    evidence.processed_dataset_saved_clusters(spark, tiny_tables)
+    assert moved == [TRANSACTIONS.read(spark, tiny_tables).select("customer_id").distinct().count()]
